@@ -74,7 +74,7 @@ def cogroup_in_tiles(
             skew_join(rows, grid, keys)
             .withColumn(f"{own}_part", salt)
             .withColumn(f"{other}_part", F.expr(f"explode(sequence(0L, {other}_parts - 1))"))
-            .drop("left_parts", "right_parts")
+            .select(*rows.columns, "left_part", "right_part")
             .repartition(task_count(rows), *tile)
             .groupBy(*tile)
         )

@@ -41,7 +41,8 @@ def start_transcripts(
                 entries += [(turn, HUMAN, question)] + ([] if answer is None else [(turn, ASSISTANT, answer)])
         if entries:
             state.update((history, position + len(entries), list(handled)))
-            yield pd.DataFrame([(*key, number, *entry) for number, entry in enumerate(entries, position)])
+            rows = [(*key, number, *entry) for number, entry in enumerate(entries, position)]
+            yield pd.DataFrame(rows, columns=["conv_id", "position", "turn", "role", "content"])
 
     ship_library(spark)
     questions = messages.read(spark, "chat_messages").where(route() == QUESTION)
