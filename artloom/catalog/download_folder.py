@@ -21,7 +21,7 @@ from artloom.operators.tasks import Loader
 from artloom.sources.csv_files import read_csv, write_csv
 from artloom.sources.paths import exists, next_partition
 from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import read_or_empty
+from artloom.sources.tables import read_or_empty, writer
 
 SESSION_HEADING = "New Download Session Started"
 
@@ -85,7 +85,7 @@ class DownloadFolder:
         return read_or_empty(self.spark, f"{self.path}/log", f"{_LOG}, session int")
 
     def manifest(self) -> DataFrame:
-        return read_csv(self.spark, f"{self.path}/manifest.csv", _MANIFEST)
+        return read_csv(self.spark, f"{self.path}/manifest.csv", _MANIFEST, header=MANIFEST_COLUMNS)
 
     def replace_manifest(self, images: DataFrame) -> None:
         write_csv(images.select(*MANIFEST_COLUMNS), self.path, "manifest")
@@ -102,7 +102,7 @@ class DownloadFolder:
 
     def _store(self, rows: DataFrame, session: int, wave: int) -> DataFrame:
         path = f"{self.path}/fetches/session={session}/wave={wave}"
-        rows.write.parquet(path)
+        writer(rows).parquet(path)
         return self.spark.read.schema(_FETCHES).parquet(path)
 
     def _versions(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turning chosen artists' downloaded paintings into square, normalised pictures for training a style model."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from artloom.catalog.artists import named_artist_links
 from artloom.catalog.selection import Selection, images_by_classification
 from artloom.catalog.tables import Catalog, distinct_images
+from artloom.functions.text import text_array
 from artloom.media.pixels import resize
 from artloom.media.ppm import PPM, PictureCodec
 from artloom.operators.skew import build_side, skew_join
@@ -20,6 +22,15 @@ _PREPARED = (
 )
 
 
+class TrainingForm(NamedTuple):
+    """The side of the square, the values that black and white become, and the NumPy type they are stored in."""
+
+    side: int = 512
+    low: float = 0.0
+    high: float = 1.0
+    dtype: str = "float32"
+
+
 def training_images(
     files: DataFrame, catalog: Catalog, artists: Sequence[str], classifications: Sequence[str] = ("Painting",)
 ) -> DataFrame:
@@ -27,7 +38,7 @@ def training_images(
 
     A joint work goes to the artist who comes first in ``artists``.
     """
-    names = F.lit(list(artists)).cast("array<string>")
+    names = text_array(artists)
     chosen = catalog.constituents.where(F.col("preferreddisplayname").isin(*artists))
     first_named = F.min(F.array_position(names, F.col("preferreddisplayname"))).cast("int")
     works = named_artist_links(catalog.links, chosen).groupBy("objectid")
@@ -38,15 +49,13 @@ def training_images(
     return files.join(wanted, "path").select("uuid", "artist", "content")
 
 
-def prepare_pictures(
-    images: DataFrame, side: int = 512, value_range: tuple[float, float] = (0.0, 1.0), codec: PictureCodec = PPM
-) -> DataFrame:
-    """Resize every picture to ``side`` x ``side`` and map its values onto ``value_range``.
+def prepare_pictures(images: DataFrame, form: TrainingForm = TrainingForm(), codec: PictureCodec = PPM) -> DataFrame:
+    """Bring every picture into the given form, ignoring its proportions.
 
-    ``pixels`` holds float32 values by row, column and channel. The channel means and the mean of the top-left quarter
+    ``pixels`` holds the values by row, column and channel. The channel means and the mean of the top-left quarter
     are there to check a set without loading it. An unreadable picture has that ``status`` and nulls otherwise.
     """
-    low, high = value_range
+    side, low, high, dtype = form
 
     def prepare(content: bytes | None) -> Iterator[tuple]:
         picture, error = attempt(codec.decode, content)
@@ -54,9 +63,9 @@ def prepare_pictures(
             yield "unreadable", *[None] * 7
             return
         values = resize(low + picture * ((high - low) / 255), side, side, np.float64)
-        corner = values[: side // 2, : side // 2].mean()
+        corner = values[: side // 2, : side // 2].mean(axis=0).mean()
         height, width, _ = picture.shape
-        yield "ok", width, height, *values.mean(axis=0).mean(axis=0), corner, values.astype("<f4").tobytes()
+        yield "ok", width, height, *values.mean(axis=0).mean(axis=0), corner, values.astype(dtype).tobytes()
 
     keep = [name for name in images.columns if name != "content"]
     return map_rows(images.repartition(task_count(images), "uuid"), prepare, ["content"], _PREPARED, keep)

@@ -14,6 +14,7 @@ from artloom.catalog.fetching import FetchLimits, http_fetcher
 from artloom.catalog.reconciliation import lists_as_files
 from artloom.catalog.selection import STUDY_MATERIAL, Selection, selection_funnel
 from artloom.catalog.tables import read_catalog_csv
+from artloom.catalog.training import TrainingForm
 from artloom.functions.pictures import is_complete_jpeg, is_complete_ppm
 from artloom.media.ppm import PPM
 from artloom.plans import catalog_jobs, download, knowledge_base, reports
@@ -27,8 +28,9 @@ from artloom.session import build_session
 from artloom.sources.loose_files import write_files
 from artloom.sources.schemas import SCHEMAS
 from artloom.streaming.bot import start_bot
+from artloom.streaming.buckets import BUCKETS
 from artloom.streaming.feeds import Feed
-from artloom.streaming.uploads import BUCKETS, start_collection_updates
+from artloom.streaming.uploads import start_collection_updates
 from artloom.video.clips import lossless_encoder
 from artloom.video.styling import Stylist, edge_control
 
@@ -138,7 +140,7 @@ def _top_artists(spark: SparkSession, args: Namespace) -> DataFrame:
 def _training_set(spark: SparkSession, args: Namespace) -> DataFrame:
     """Resize and normalise the named artists' downloaded paintings."""
     files, catalog = DownloadFolder(spark, args.downloads).files(), read_catalog_csv(spark, args.catalog)
-    return build_training_set(files, catalog, args.artist, args.output, args.side, codec=args.codec)
+    return build_training_set(files, catalog, args.artist, args.output, TrainingForm(args.side), args.codec)
 
 
 @_job("paintings output", detector=_MODEL, face_model=_MODEL, sample=_number(None), face_crops=_FLAG, codec=_plugin(PPM))
@@ -192,11 +194,11 @@ def _follow_uploads(spark: SparkSession, args: Namespace) -> None:
     start_collection_updates(spark, feed, args.collection, args.encoder, args.buckets).awaitTermination()
 
 
-@_job("messages collection output", **_ASSISTANT, every={"metavar": "INTERVAL"})
+@_job("messages collection output", **_ASSISTANT, buckets=_number(BUCKETS), every={"metavar": "INTERVAL"})
 def _bot(spark: SparkSession, args: Namespace) -> None:
     """Answer the chat messages that arrive in a folder, and append the replies to an outbox."""
-    assistant = Assistant(args.encoder, args.rewriter, args.answerer)
-    start_bot(spark, Feed(args.messages, args.every), args.collection, args.output, assistant).awaitTermination()
+    feed, assistant = Feed(args.messages, args.every), Assistant(args.encoder, args.rewriter, args.answerer)
+    start_bot(spark, feed, args.collection, args.output, assistant, buckets=args.buckets).awaitTermination()
 
 
 @_job(

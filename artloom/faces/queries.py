@@ -24,7 +24,8 @@ def analyze_faces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_face_crops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut out every face, store the pictures by gender and emotion, and return their descriptions."""
     tables = (read_table(spark, sf_dir, name) for name in ("face_results", "detections", "paintings"))
-    stored = write_table(analysis.extract_face_crops(*tables), new_folder(spark, "faces"), "face_crops", ["gender", "emotion"])
+    cut_out = analysis.extract_face_crops(*tables).hint("rebalance", "gender", "emotion")
+    stored = write_table(cut_out, new_folder(spark, "faces"), "face_crops", ["gender", "emotion"])
     return stored.drop("gender", "emotion", "content")
 
 

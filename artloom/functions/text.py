@@ -1,6 +1,6 @@
 """Text expressions: white space, name patterns, labels and prompt templates."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from string import Formatter
 
 from pyspark.sql import Column
@@ -13,6 +13,16 @@ WHITE_SPACE = (
 )
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a SQL literal. It is written in hexadecimal, so no content and no parser setting can break it."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant ``array<string>``, also for no texts."""
+    return F.expr(f"CAST(array({', '.join(map(sql_text, texts))}) AS array<string>)")
+
+
 def strip(text: Column | str) -> Column:
     """``text`` without Unicode white space at either end; SQL's ``trim`` removes only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))

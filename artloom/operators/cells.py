@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from artloom.operators.tasks import map_batches
+from artloom.operators.ranking import top_rows_per_group
+from artloom.operators.tasks import append_columns
 from artloom.operators.vector_block import to_matrix
 from artloom.sources.scratch import checkpoint
 
@@ -19,7 +19,7 @@ SAMPLE_PER_CELL = 32
 MAX_SAMPLE_VALUES = 1 << 24
 
 _LLOYD_STEPS = 8
-_ROUTING_ROWS = 1024
+_FITTING_ROWS = 1024
 _SLACK = 1e-6
 
 
@@ -58,8 +58,14 @@ class Cells:
         return plane_in_reach & (np.sqrt(squared) - self.radii <= reach)
 
 
-def partition_vectors(vectors: DataFrame, count: int, dimensions: int, cells: int) -> tuple[DataFrame, Cells]:
-    """The ``count`` vectors with the ``cell`` of their nearest centre, and the description of the cells."""
+def partition_vectors(
+    vectors: DataFrame, count: int, dimensions: int, cells: int, copies: int
+) -> tuple[DataFrame, Cells]:
+    """The ``count`` vectors with the ``cell`` of their nearest centre, and the description of the cells.
+
+    Of equal vectors only the ``copies`` smallest keys are placed. A search for that many neighbours could never return
+    the others, and a vector that fills a third of the table would otherwise fill its cell.
+    """
     cells = min(cells, MAX_CELLS)
     sample_rows = min(cells * SAMPLE_PER_CELL, MAX_SAMPLE_VALUES // dimensions)
     sample = vectors.select("embedding").sample(min(1.0, sample_rows / count), seed=0).limit(2 * sample_rows).toArrow()
@@ -70,7 +76,9 @@ def partition_vectors(vectors: DataFrame, count: int, dimensions: int, cells: in
         squared = _squared_distances(to_matrix(batch["embedding"]), shared.value)
         return [squared.argmin(axis=1).astype(np.int32), np.sqrt(squared.min(axis=1))]
 
-    placed = checkpoint(_append_columns(vectors, place, "cell int, _radius double"))
+    marked = vectors.selectExpr("*", "xxhash64(0, embedding) AS _hash", "xxhash64(1, embedding) AS _rehash")
+    eligible = top_rows_per_group(marked, ["_hash", "_rehash"], vectors.drop("embedding").columns, copies)
+    placed = checkpoint(append_columns(eligible.select(vectors.columns), place, "cell int, _radius double"))
     sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
     for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("_radius")).collect():
         sizes[cell], radii[cell] = size, radius
@@ -85,19 +93,7 @@ def route(queries: DataFrame, choose: Callable[[pa.RecordBatch], np.ndarray]) ->
         offsets = np.append(0, mask.sum(axis=1).cumsum()).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, np.nonzero(mask)[1].astype(np.int32))]
 
-    return checkpoint(_append_columns(queries, chosen, "cells array<int>").select("query_id", "embedding", "cells"))
-
-
-def _append_columns(rows: DataFrame, compute: Callable[[pa.RecordBatch], list], columns: str) -> DataFrame:
-    schema = StructType(rows.schema.fields + StructType.fromDDL(columns).fields)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROUTING_ROWS):
-                step = batch.slice(start, _ROUTING_ROWS)
-                yield pa.record_batch(step.columns + compute(step), names=schema.names)
-
-    return map_batches(rows, run, schema)
+    return checkpoint(append_columns(queries, chosen, "cells array<int>").select("query_id", "embedding", "cells"))
 
 
 def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -108,7 +104,7 @@ def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
     centres = np.random.default_rng(0).permutation(np.unique(sample, axis=0))[:cells].astype(np.float64)
-    steps = np.array_split(sample, -(-len(sample) // _ROUTING_ROWS))
+    steps = np.array_split(sample, -(-len(sample) // _FITTING_ROWS))
     for _ in range(_LLOYD_STEPS):
         owners = np.concatenate([_squared_distances(step, centres).argmin(axis=1) for step in steps])
         sums, sizes = np.zeros_like(centres), np.bincount(owners, minlength=len(centres))

@@ -9,14 +9,16 @@ product and emits only the best ``k`` for each query.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from artloom.operators.cells import Cells, partition_vectors, route
 from artloom.operators.ranking import top_rows_per_group
@@ -51,140 +53,140 @@ class _Extent(NamedTuple):
         return self.rows <= self.rows_in(size_bytes)
 
 
-def nearest(
-    queries: DataFrame, vectors: DataFrame, k: int, exclude_self: bool = False, limits: SearchLimits = SearchLimits()
-) -> DataFrame:
-    """The exact ``k`` nearest vectors of every query. With ``exclude_self``, a query skips the vector of its own id.
+class NeighbourSearch:
+    """Finds ``k`` neighbours in ``vectors``. With ``exclude_self``, a query skips the vector of its own id.
 
-    A side that is measured to be small is broadcast and the other is scanned where it lies. If both are large, the
-    vectors are partitioned into cells; a query first searches its own cell and then only the cells that could still
-    hold something nearer.
+    What is measured, broadcast or partitioned for one table of queries is kept for the next.
     """
-    queries, wanted, extent = queries.select("query_id", "embedding"), k + exclude_self, _Extent.of(vectors)
-    if extent.fits(limits.broadcast_bytes):
-        hits = _without_self(_search_broadcast_vectors(queries, vectors, wanted), vectors, exclude_self)
-        listed = hits.selectExpr("query_id", f"posexplode(slice(hits, 1, {k}))")
-        return listed.selectExpr("query_id", "pos + 1 AS rank", "col.*").select(*_result_columns(vectors))
-
-    queries = checkpoint(queries)
-    if _Extent.of(queries).fits(limits.broadcast_bytes // 16):
-        hits = _search_broadcast_queries(queries.toArrow(), vectors, wanted, _hits_schema(queries, vectors))
-    else:
-        hits = _search_cells_exactly(queries, vectors, wanted, extent, limits)
-    return _merge(_without_self(hits, vectors, exclude_self), vectors, k)
-
-
-def approximate_nearest(
-    queries: DataFrame,
-    vectors: DataFrame,
-    k: int,
-    recall: float = 0.9,
-    exclude_self: bool = False,
-    limits: SearchLimits = SearchLimits(),
-) -> DataFrame:
-    """``k`` near vectors of every query with their true distances; about the share ``recall`` are the truly nearest.
-
-    Each query searches only its nearest cells. How many it takes depends on how clustered the vectors are, so the
-    number is measured on a sample of the queries and not guessed.
-    """
-    queries, wanted, extent = queries.select("query_id", "embedding"), k + exclude_self, _Extent.of(vectors)
-    if extent.rows <= wanted:
-        return nearest(queries, vectors, k, exclude_self, limits)
-    members, cells = _partition(vectors, wanted, extent, math.ceil(math.sqrt(extent.rows) / 4))
-    probes = _probes_needed(queries, members, cells, wanted, recall, skip=int(exclude_self))
-    routed = route(queries, lambda batch: cells.nearest(to_matrix(batch["embedding"]), probes, wanted))
-    hits = _search_cells(routed, members, wanted, extent.rows_in(limits.tile_bytes))
-    return _merge(_without_self(hits, vectors, exclude_self), vectors, k)
-
-
-def _keys(vectors: DataFrame) -> list[str]:
-    return [name for name in vectors.columns if name != "embedding"]
-
-
-def _result_columns(vectors: DataFrame) -> list[str]:
-    return ["query_id", "rank", *_keys(vectors), "distance"]
-
-
-def _hits_schema(queries: DataFrame, vectors: DataFrame) -> StructType:
-    hits = vectors.select(F.array(F.struct(F.lit(0.0).alias("distance"), *_keys(vectors))).alias("hits"))
-    return StructType([queries.schema["query_id"], hits.schema["hits"]]).toNullable()
-
-
-def _without_self(hits: DataFrame, vectors: DataFrame, exclude_self: bool) -> DataFrame:
-    if not exclude_self:
-        return hits
-    (key,) = _keys(vectors)
-    return hits.withColumn("hits", F.expr(f"filter(hits, hit -> hit.`{key}` != query_id)"))
-
-
-def _merge(hits: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    best = top_rows_per_group(hits.select("query_id", F.inline("hits")), ["query_id"], ["distance", *_keys(vectors)], k)
-    return best.select(*_result_columns(vectors))
-
-
-def _search_broadcast_vectors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    block = queries.sparkSession.sparkContext.broadcast(VectorBlock(vectors.toArrow(), _keys(vectors), k))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from block.value.hits(pa.table(batch)).to_batches()
-
-    return map_batches(queries, search, _hits_schema(queries, vectors))
-
-
-def _search_broadcast_queries(queries: pa.Table, vectors: DataFrame, k: int, schema: StructType) -> DataFrame:
-    shared, keys = vectors.sparkSession.sparkContext.broadcast(queries), _keys(vectors)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from VectorBlock(pa.table(batch), keys, k).hits(shared.value).to_batches()
-
-    return map_batches(vectors, search, schema)
-
-
-def _partition(vectors: DataFrame, k: int, extent: _Extent, cells: int) -> tuple[DataFrame, Cells]:
-    """Cells of the vectors that can be found at all: of equal vectors, only the ``k`` smallest keys ever win."""
-    eligible = top_rows_per_group(vectors, ["embedding"], _keys(vectors), k).select(*vectors.columns)
-    return partition_vectors(eligible, extent.rows, extent.dimensions, cells)
-
-
-def _search_cells(routed: DataFrame, members: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    vectors = members.drop("cell")
-    keys = _keys(vectors)
-
-    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return VectorBlock(residents.select([*keys, "embedding"]), keys, k).hits(visitors)
-
-    visits = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
-    return cogroup_in_tiles(visits, members, ["cell"], search, _hits_schema(routed, vectors), max(tile_rows, 1))
-
-
-def _search_cells_exactly(
-    queries: DataFrame, vectors: DataFrame, k: int, extent: _Extent, limits: SearchLimits
-) -> DataFrame:
-    tile_rows = max(extent.rows_in(limits.tile_bytes), 1)
-    members, cells = _partition(vectors, k, extent, math.ceil(2 * extent.rows / tile_rows))
-    at_home = route(queries, lambda batch: cells.nearest(to_matrix(batch["embedding"]), 1, k))
-    first_hits = checkpoint(_search_cells(at_home, members, k, tile_rows))
-    reach = _merge(first_hits, vectors, k).groupBy("query_id").agg(F.sqrt(F.max("distance")).alias("reach"))
-
-    def still_open(batch: pa.RecordBatch) -> np.ndarray:
-        mask = cells.within(to_matrix(batch["embedding"]), batch["reach"].to_numpy())
-        visitors = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["visited"]))
-        mask[visitors, pc.list_flatten(batch["visited"])] = False
-        return mask
-
-    further = route(at_home.withColumnRenamed("cells", "visited").join(reach, "query_id"), still_open)
-    return first_hits.union(_search_cells(further, members, k, tile_rows))
-
 
-def _probes_needed(queries: DataFrame, members: DataFrame, cells: Cells, k: int, recall: float, skip: int) -> int:
-    """How many nearest cells hold the share ``recall`` of the true neighbours of a sample of the queries."""
-    sample = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES).toArrow()
-    exact = _merge(_search_broadcast_queries(sample, members, k, _hits_schema(queries, members)), members, k)
-    neighbours = exact.where(f"rank > {skip}").select("query_id", "cell").toArrow()
-    if not len(neighbours):
-        return 1
-    places = cells.order(to_matrix(sample["embedding"])).argsort(axis=1)
-    needed = places[pc.index_in(neighbours["query_id"], sample["query_id"]), neighbours["cell"]]
-    return 1 + int(np.quantile(needed, recall, method="higher"))
+    def __init__(self, vectors: DataFrame, k: int, exclude_self: bool = False, limits: SearchLimits = SearchLimits()):
+        self._vectors, self._keys = vectors, vectors.drop("embedding").columns
+        self._k, self._exclude_self, self._limits = k, exclude_self, limits
+        self._wanted = k + exclude_self
+        self._extent = _Extent.of(vectors)
+        self._tile_rows = max(self._extent.rows_in(limits.tile_bytes), 1)
+
+    def exact(self, queries: DataFrame) -> DataFrame:
+        """The nearest vectors of every query.
+
+        A side that is measured to be small is broadcast and the other is scanned where it lies. If both are large,
+        the vectors are partitioned into cells; a query first searches its own cell and then only the cells that could
+        still hold something nearer.
+        """
+        queries = queries.select("query_id", "embedding")
+        if self._extent.fits(self._limits.broadcast_bytes):
+            hits = self._without_self(self._scan_queries(queries))
+            listed = hits.selectExpr("query_id", f"posexplode(slice(hits, 1, {self._k}))")
+            return self._as_result(listed.selectExpr("query_id", "pos + 1 AS rank", "col.*"))
+
+        queries = checkpoint(queries)
+        # Every batch of vectors answers every broadcast query, so far fewer queries than vectors may be broadcast.
+        if _Extent.of(queries).fits(self._limits.broadcast_bytes // 16):
+            return self._merge(self._scan_vectors(self._vectors, queries.toArrow(), queries.schema))
+        return self._merge(self._search_cells_in_reach(queries))
+
+    def approximate(self, queries: DataFrame, recall: float = 0.9) -> DataFrame:
+        """Near vectors of every query with their true distances; about the share ``recall`` are the truly nearest.
+
+        Each query searches only its nearest cells. How many it takes depends on how clustered the vectors are, so
+        the number is measured on a sample of the queries and not guessed.
+        """
+        if self._extent.rows <= self._wanted:
+            return self.exact(queries)
+        queries, (members, cells), wanted = queries.select("query_id", "embedding"), self._small_cells, self._wanted
+        probes = self._probes_needed(queries, recall)
+        routed = route(queries, lambda batch: cells.nearest(to_matrix(batch["embedding"]), probes, wanted))
+        return self._merge(self._search_cells(routed, members))
+
+    @cached_property
+    def _shared_block(self) -> Broadcast:
+        block = VectorBlock(self._vectors.toArrow(), self._keys, self._wanted)
+        return self._vectors.sparkSession.sparkContext.broadcast(block)
+
+    @cached_property
+    def _large_cells(self) -> tuple[DataFrame, Cells]:
+        """Cells of half a tile. An exact search may have to visit them all, and each visit moves the query."""
+        cells = math.ceil(2 * self._extent.rows / self._tile_rows)
+        return partition_vectors(self._vectors, *self._extent, cells, self._wanted)
+
+    @cached_property
+    def _small_cells(self) -> tuple[DataFrame, Cells]:
+        """Cells of 4 sqrt(n) vectors, at which moving a query to a cell costs about as much as searching it."""
+        cells = math.ceil(math.sqrt(self._extent.rows) / 4)
+        return partition_vectors(self._vectors, *self._extent, cells, self._wanted)
+
+    def _scan_queries(self, queries: DataFrame) -> DataFrame:
+        block = self._shared_block
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from block.value.hits(pa.table(batch)).to_batches()
+
+        return map_batches(queries, search, _hits_schema(queries.schema, self._vectors))
+
+    def _scan_vectors(self, vectors: DataFrame, queries: pa.Table, query_schema: StructType) -> DataFrame:
+        shared, keys, wanted = vectors.sparkSession.sparkContext.broadcast(queries), self._keys, self._wanted
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from VectorBlock(pa.table(batch), keys, wanted).hits(shared.value).to_batches()
+
+        return map_batches(vectors, search, _hits_schema(query_schema, vectors))
+
+    def _search_cells(self, routed: DataFrame, members: DataFrame) -> DataFrame:
+        keys, wanted = self._keys, self._wanted
+
+        def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            return VectorBlock(residents.select([*keys, "embedding"]), keys, wanted).hits(visitors)
+
+        visits = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
+        schema = _hits_schema(routed.schema, self._vectors)
+        return cogroup_in_tiles(visits, members, ["cell"], search, schema, self._tile_rows)
+
+    def _search_cells_in_reach(self, queries: DataFrame) -> DataFrame:
+        (members, cells), wanted = self._large_cells, self._wanted
+        at_home = route(queries, lambda batch: cells.nearest(to_matrix(batch["embedding"]), 1, wanted))
+        first_hits = checkpoint(self._search_cells(at_home, members))
+        reach = self._best(first_hits, wanted).groupBy("query_id").agg(F.sqrt(F.max("distance")).alias("reach"))
+
+        def still_open(batch: pa.RecordBatch) -> np.ndarray:
+            mask = cells.within(to_matrix(batch["embedding"]), batch["reach"].to_numpy())
+            visitors = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["visited"]))
+            mask[visitors, pc.list_flatten(batch["visited"])] = False
+            return mask
+
+        further = route(at_home.withColumnRenamed("cells", "visited").join(reach, "query_id"), still_open)
+        return first_hits.union(self._search_cells(further, members))
+
+    def _probes_needed(self, queries: DataFrame, recall: float) -> int:
+        """How many nearest cells hold the share ``recall`` of the true neighbours of a sample of the queries."""
+        members, cells = self._small_cells
+        sample = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES).toArrow()
+        hits = self._without_self(self._scan_vectors(members, sample, queries.schema))
+        neighbours = self._best(hits, self._k).select("query_id", "cell").toArrow()
+        if not len(neighbours):
+            return 1
+        places = cells.order(to_matrix(sample["embedding"])).argsort(axis=1)
+        needed = places[pc.index_in(neighbours["query_id"], sample["query_id"]), neighbours["cell"]]
+        return 1 + int(np.quantile(needed, recall, method="higher"))
+
+    def _without_self(self, hits: DataFrame) -> DataFrame:
+        if not self._exclude_self:
+            return hits
+        (key,) = self._keys
+        return hits.withColumn("hits", F.expr(f"filter(hits, hit -> hit.`{key}` != query_id)"))
+
+    def _best(self, hits: DataFrame, count: int) -> DataFrame:
+        listed = hits.select("query_id", F.inline("hits"))
+        return top_rows_per_group(listed, ["query_id"], ["distance", *self._keys], count)
+
+    def _merge(self, hits: DataFrame) -> DataFrame:
+        return self._as_result(self._best(self._without_self(hits), self._k))
+
+    def _as_result(self, ranked: DataFrame) -> DataFrame:
+        return ranked.select("query_id", "rank", *self._keys, "distance")
+
+
+def _hits_schema(query_schema: StructType, vectors: DataFrame) -> StructType:
+    hit = StructType([StructField("distance", DoubleType()), *vectors.drop("embedding").schema])
+    return StructType([query_schema["query_id"], StructField("hits", ArrayType(hit))]).toNullable()

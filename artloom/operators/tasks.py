@@ -29,7 +29,7 @@ Model = TypeVar("Model")
 Loader = Callable[[], Model]
 
 OUTPUT_BATCH_ROWS = 10_000
-OUTPUT_BATCH_BYTES = 8 << 20
+OUTPUT_BATCH_BYTES = 4 << 20
 MODELS_PER_WORKER = 6
 
 _loaded_models: dict[bytes, Any] = {}
@@ -93,6 +93,21 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
+def append_columns(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], list], output: str, batch_rows: int = 1024
+) -> DataFrame:
+    """Add the ``output`` columns, which ``compute`` returns as arrays for up to ``batch_rows`` rows at a time."""
+    schema = StructType(rows.schema.fields + StructType.fromDDL(output).fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), batch_rows):
+                step = batch.slice(start, batch_rows)
+                yield pa.record_batch(step.columns + compute(step), names=schema.names)
+
+    return map_batches(rows, run, schema)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[..., Iterable[tuple]], inputs: Sequence[str], output: str, keep: Sequence[str]
 ) -> DataFrame:
@@ -148,30 +163,48 @@ def map_ordered_groups(
             for key, group in groupby(stream, lambda record: record[:width])
             for result in function(record[width:] for record in group)
         )
-        for columns in _in_portions(results):
-            yield pa.record_batch(columns, schema=types)
+        yield from to_batches(results, types)
 
     return map_batches(arranged, run, schema)
 
 
 def records(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
-    return zip(*(batch[name].to_pylist() for name in columns))
+    """The rows of the given columns as tuples of Python values."""
+    return zip(*(values_of(batch[name]) for name in columns))
+
+
+def values_of(column: pa.Array) -> list:
+    """``to_pylist``, by a way that is ten times faster wherever NumPy can hold the values without changing them."""
+    is_number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
+    if _is_sized(column.type) or (is_number and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
+def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(columns, schema=schema) for columns in _in_portions(rows, schema.types))
 
 
 def extend_batch(kept: pa.RecordBatch, results: Iterable[Iterable[tuple]], added: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Repeat the n-th row of ``kept`` for every tuple in the n-th of ``results``, with that tuple as further columns."""
     numbered = ((row, *result) for row, row_results in enumerate(results) for result in row_results)
-    for origins, *columns in _in_portions(numbered):
-        arrays = kept.take(pa.array(origins)).columns + pa.record_batch(columns, schema=added).columns
+    for origins, *columns in _in_portions(numbered, [pa.int64(), *added.types]):
+        arrays = kept.take(pa.array(origins, pa.int64())).columns + pa.record_batch(columns, schema=added).columns
         yield pa.record_batch(arrays, names=kept.schema.names + added.names)
 
 
-def _in_portions(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+def _is_sized(kind: pa.DataType) -> bool:
+    return pa.types.is_string(kind) or pa.types.is_binary(kind)
+
+
+def _in_portions(rows: Iterable[tuple], types: Sequence[pa.DataType]) -> Iterator[list[tuple]]:
     """Transposed portions of bounded size: one small input row can expand into many large pictures."""
+    sized = [place for place, kind in enumerate(types) if _is_sized(kind)]
     portion, size = [], 0
     for row in rows:
         portion.append(row)
-        size += sum([len(value) for value in row if isinstance(value, (bytes, str))])
+        for place in sized:
+            size += len(row[place] or "")
         if size >= OUTPUT_BATCH_BYTES or len(portion) == OUTPUT_BATCH_ROWS:
             yield list(zip(*portion))
             portion, size = [], 0

@@ -1,13 +1,14 @@
 """The exact search that one task runs over one bounded block of vectors."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _QUERY_STEP = 256
-_MEMBER_STEP = 2048
+_SCORES_PER_STEP = 1 << 18
 _PAIR_STEP = 16_384
 # Far above the rounding error of a double-precision dot product, relative to the squared lengths involved.
 _SLACK = 1e-10
@@ -35,7 +36,6 @@ class VectorBlock:
         self.members = members.drop_columns("embedding").take(eligible)
         self.k = min(k, len(eligible))
         self._vectors = vectors[eligible]
-        self._squares = np.square(self._vectors, dtype=np.float64).sum(axis=1, keepdims=True)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers in ``members`` and distances, nearest first, as two arrays of shape queries x k."""
@@ -53,13 +53,18 @@ class VectorBlock:
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * self.k
         return pa.table({"query_id": queries["query_id"], "hits": pa.ListArray.from_arrays(offsets, entries)})
 
+    @cached_property
+    def _terms(self) -> np.ndarray:
+        """Each vector with its squared length. It is built where it is used, so a broadcast does not carry it."""
+        return np.hstack([self._vectors, np.square(self._vectors, dtype=np.float64).sum(axis=1, keepdims=True)])
+
     def _search_step(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        count, width = len(queries), max(_MEMBER_STEP, self.k)
+        count, width = len(queries), max(_SCORES_PER_STEP // len(queries), self.k)
         squares = np.square(queries).sum(axis=1)
         factors = np.hstack([-2 * queries, np.ones((count, 1))])
         best_rows, best = np.zeros((count, 0), np.intp), np.zeros((count, 0))
         for start in range(0, len(self._vectors), width):
-            scores = factors @ np.hstack([self._vectors[start : start + width], self._squares[start : start + width]]).T
+            scores = factors @ self._terms[start : start + width].T
             bound = best[:, -1] if start else np.partition(scores, self.k - 1)[:, self.k - 1] + squares
             limit = bound - squares + _SLACK * (squares + np.abs(bound))
             owners, rows = np.divmod(np.flatnonzero(scores <= limit[:, None]), scores.shape[1])

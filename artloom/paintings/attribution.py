@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from artloom.functions.text import text_array
 from artloom.paintings.features import count_vectors
 from artloom.sources.tables import side_by_side, write_table
 
@@ -28,13 +29,13 @@ class AuthorModel:
         scored = self.regression.transform(examples.withColumn("features", _features()))
         return scored.select(
             *examples.columns,
-            F.get(F.lit(list(self.authors)), F.expr("int(prediction)")).alias("predicted_author"),
+            F.get(text_array(self.authors), F.expr("int(prediction)")).alias("predicted_author"),
             F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         labels = spark.range(1, numPartitions=1).select(
-            F.lit(list(self.authors)).alias("authors"), F.lit(list(self.classes)).cast("array<string>").alias("classes")
+            text_array(self.authors).alias("authors"), text_array(self.classes).alias("classes")
         )
         side_by_side(
             spark,
@@ -65,7 +66,7 @@ def train_author_model(examples: DataFrame, authors: Sequence[str], classes: Seq
     Equal examples become one weighted row. Every author also gets the weight of one empty painting, so that an
     author without examples is still a possible answer.
     """
-    label = F.array_position(F.lit(list(authors)), F.col("author")) - 1
+    label = F.array_position(text_array(authors), F.col("author")) - 1
     smoothing = examples.sparkSession.range(len(authors), numPartitions=1)
     labelled = examples.select(label.alias("label"), "counts").union(
         smoothing.selectExpr("id", f"array_repeat(0L, {len(classes)})")

@@ -1,20 +1,25 @@
 """Discovering composition types: paintings with a similar mix of objects."""
 
-import json
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from artloom.operators.tasks import append_columns
+from artloom.operators.vector_block import to_matrix
 from artloom.paintings.features import class_names, count_vectors
 from artloom.sources.scratch import checkpoint
 
 SETTLED_SHARE = 0.97
 MAX_REFINEMENTS = 100
 
+_UNSETTLED_SHARE = "sum(if(distance > least_distance, weight, 0)) / sum(weight)"
+
 
 class Compositions(NamedTuple):
     """``members`` has each painting's cluster and squared distance to its mean; ``clusters`` the sizes and means."""
@@ -35,52 +40,45 @@ def cluster_compositions(paintings: DataFrame, detections: DataFrame, count: int
     mixes = described.groupBy("shares").agg(F.expr("double(count(*)) AS weight"))
     mixes = checkpoint(mixes.withColumn("features", array_to_vector(F.col("shares"))))
 
-    centres = [row.shares for row in mixes.select("shares").limit(count + 1).collect()]
+    centres = np.array([row.shares for row in mixes.select("shares").limit(count + 1).collect()])
+    count = min(count, len(centres))
     if len(centres) > count > 1:
-        model = KMeans(k=count, weightCol="weight", seed=seed, maxIter=10, tol=0.01).fit(mixes)
-        centres, means = _settle(mixes, [centre.tolist() for centre in model.clusterCenters()], count)
-    else:
-        centres, means = _settle(mixes, centres[:count], len(centres[:count]))
+        centres = np.array(KMeans(k=count, weightCol="weight", seed=seed, tol=0.01).fit(mixes).clusterCenters())
+    centres, means, sizes = _settle(mixes, centres[:count], count)
 
-    assigned = described.withColumn("cluster", _nearest(centres))
-    assigned = assigned.withColumn("mean", F.get(_literal(means), "cluster"))
-    members = assigned.select("image_id", "boxes", "cluster", _distance(F.col("mean")).alias("distance"))
-    mean_shares = F.map_from_arrays(F.lit(classes).cast("array<string>"), F.get(_literal(means), "cluster"))
-    sizes = mixes.groupBy(_nearest(centres).alias("cluster")).agg(F.expr("bigint(sum(weight)) AS paintings"))
-    return Compositions(members, sizes.withColumn("mean_shares", mean_shares))
+    summary = [(cluster, size, dict(zip(classes, means[cluster].tolist()))) for cluster, size in enumerate(sizes)]
+    return Compositions(
+        _placed(described, centres, means).select("image_id", "boxes", "cluster", "distance"),
+        paintings.sparkSession.createDataFrame(summary, "cluster int, paintings bigint, mean_shares map<string, double>"),
+    )
 
 
-def _settle(mixes: DataFrame, centres: list[list[float]], count: int) -> tuple[list[list[float]], list[list[float]]]:
-    """Centres that give ``count`` clusters in which nearly every painting is nearest to its own mean, and the means.
+def _settle(mixes: DataFrame, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Centres for ``count`` clusters in which nearly every painting is nearest to its own mean; the means; the sizes.
 
-    K-means guarantees neither. A cluster that is left empty restarts at the mix that is worst served.
+    K-means guarantees neither the number nor the nearness. A missing cluster starts at the mix that is worst served.
     """
+    mixes = mixes.select("shares", "weight")
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("shares")), F.col("weight")))
     for _ in range(MAX_REFINEMENTS):
-        assigned = mixes.withColumn("cluster", _nearest(centres))
-        mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight")))
-        means = [row[1] for row in sorted(assigned.groupBy("cluster").agg(mean).collect())]
-        unsettled, worst = assigned.agg(
-            F.sum(F.when(_nearest(means) != F.col("cluster"), F.col("weight"))) / F.sum("weight"),
-            F.max_by("shares", F.array_min(_distances(means))),
-        ).first()
-        if len(means) == count and (unsettled or 0) <= 1 - SETTLED_SHARE:
-            return centres, means
-        centres = means if len(means) == count else [*means, worst]
+        clusters = sorted(_placed(mixes, centres, centres).groupBy("cluster").agg(mean, F.sum("weight")).collect())
+        means = np.array([cluster[1] for cluster in clusters])
+        placed = _placed(mixes, centres[[cluster[0] for cluster in clusters]], means)
+        if len(means) < count:
+            means = np.vstack([means, placed.orderBy(F.desc("least_distance")).first().shares])
+        elif (placed.selectExpr(_UNSETTLED_SHARE).first()[0] or 0) <= 1 - SETTLED_SHARE:
+            return centres, means, [int(cluster[2]) for cluster in clusters]
+        centres = means
     raise RuntimeError(f"The clusters did not settle in {MAX_REFINEMENTS} steps.")
 
 
-def _literal(points: list[list[float]]) -> Column:
-    return F.from_json(F.lit(json.dumps(points)), "array<array<double>>")
-
-
-def _distance(point: Column) -> Column:
-    return F.aggregate(F.zip_with("shares", point, lambda a, b: a - b), F.lit(0.0), lambda total, gap: total + gap * gap)
-
-
-def _distances(points: list[list[float]]) -> Column:
-    return F.transform(_literal(points), _distance)
+def _placed(rows: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add the ``cluster`` of the nearest centre, the ``distance`` to its mean, and the ``least_distance`` to any mean."""
 
+    def place(batch: pa.RecordBatch) -> list[np.ndarray]:
+        shares = to_matrix(batch["shares"])
+        cluster = np.argmin([np.square(shares - centre).sum(axis=1) for centre in centres], axis=0)
+        distances = np.array([np.square(shares - mean).sum(axis=1) for mean in means])
+        return [cluster.astype(np.int32), distances[cluster, np.arange(len(shares))], distances.min(axis=0)]
 
-def _nearest(points: list[list[float]]) -> Column:
-    ranked = F.transform(_distances(points), lambda distance, index: F.struct(distance, index.alias("index")))
-    return F.array_min(ranked)["index"]
+    return append_columns(rows, place, "cluster int, distance double, least_distance double")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from artloom.functions.numbers import percent
+from artloom.functions.text import text_array
 from artloom.operators.ranking import top_rows_per_group
 from artloom.operators.summaries import for_each_label, with_group_figures
 from artloom.paintings.detection import PERSON
@@ -29,7 +30,7 @@ TRAIT_CLASSES = {
 
 
 def shows_any(classes: Sequence[str]) -> Column:
-    return F.arrays_overlap("classes", F.lit(list(classes)))
+    return F.arrays_overlap("classes", text_array(classes))
 
 
 def default_traits() -> dict[str, Column]:
@@ -68,7 +69,7 @@ def complexity_by_author(features: DataFrame, simple_up_to: int = 3, medium_up_t
 def category_hits(features: DataFrame, categories: Mapping[str, Sequence[str]] = CATEGORIES) -> DataFrame:
     """Per category, the pairs of painting and class that occur: two dogs and a horse in one painting count 2."""
     hits = (
-        F.sum(F.size(F.array_intersect("classes", F.lit(list(classes))))).alias(category)
+        F.sum(F.size(F.array_intersect("classes", text_array(classes)))).alias(category)
         for category, classes in categories.items()
     )
     return features.groupBy("author").agg(*hits)
@@ -92,7 +93,7 @@ def top_objects_per_author(cooccurrence: DataFrame, count: int = 5) -> DataFrame
 
 def animal_matrix(features: DataFrame, animals: Sequence[str] = ANIMALS) -> DataFrame:
     """For each animal: how many of an author's peopled paintings show it. An author without any stays, with zeros."""
-    cells = _companions(features).withColumn("animal", F.explode(F.lit(list(animals))))
+    cells = _companions(features).withColumn("animal", F.explode(text_array(animals)))
     return cells.select("animal", "author", *_companion_share("animal"))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from artloom.functions.text import text_array
 from artloom.paintings.detection import PERSON, distinct_boxes
 
 # The classes that the archive's object detector knows, in the order of their ids.
@@ -34,7 +35,7 @@ def class_counts(detections: DataFrame) -> DataFrame:
 
 def count_vectors(detections: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Per picture with a box: ``counts`` in the order of ``classes``, ``persons``, and all ``boxes`` of any class."""
-    place = F.array_position(F.lit(list(classes)).cast("array<string>"), F.col("class_name"))
+    place = F.array_position(text_array(classes), F.col("class_name"))
     counts = ", ".join(f"count_if(place = {number})" for number in range(1, len(classes) + 1))
     return (
         distinct_boxes(detections, "class_name")

@@ -61,7 +61,7 @@ def reconcile_downloads(
         *side_by_side(
             spark,
             files.where(F.col("path").endswith(IMAGE_SUFFIX)).count,
-            lambda: read_csv(spark, write_csv(export, output_folder, "dataset_info"), export.schema),
+            lambda: read_csv(spark, write_csv(export, output_folder, "dataset_info"), export.schema, header=export.columns),
             lambda: write_table(counts, output_folder, "images_per_artist"),
             lambda: write_table(reconciliation.artist_lists(entries), output_folder, "artist_lists"),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from artloom.operators.tasks import Loader, task_count
 from artloom.retrieval.answering import Assistant, answer_questions
-from artloom.retrieval.collection import CHUNKS, PASSAGE_KEY, PASSAGES, read_passages
+from artloom.retrieval.collection import CHUNKS, PASSAGE_KEY, PASSAGES, Retriever, read_passages
 from artloom.retrieval.documents import (
     CHUNK_OVERLAP,
     CHUNK_SIZE,
@@ -64,8 +64,8 @@ def write_answers(
     questions: DataFrame, collection_folder: str, output_folder: str, assistant: Assistant, concurrency: int | None = None
 ) -> DataFrame:
     """Answer rows of ``question`` and ``history`` from a collection, and return the written ``answers`` table."""
-    passages = read_passages(questions.sparkSession, collection_folder)
-    return write_table(answer_questions(questions, passages, assistant, concurrency), output_folder, "answers")
+    retriever = Retriever(read_passages(questions.sparkSession, collection_folder), assistant.passages)
+    return write_table(answer_questions(questions, retriever, assistant, concurrency), output_folder, "answers")
 
 
 def _chunks(articles: DataFrame, folder: str, indexer: Indexer) -> DataFrame:

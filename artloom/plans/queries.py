@@ -9,6 +9,7 @@ from artloom import standins
 from artloom.catalog.download_folder import DownloadFolder
 from artloom.catalog.selection import Selection
 from artloom.catalog.tables import read_catalog
+from artloom.catalog.training import TrainingForm
 from artloom.plans.attribution import attribute_held_out
 from artloom.plans.download import run_session
 from artloom.plans.knowledge_base import Indexer, build_collection, extend_collection, write_answers
@@ -48,9 +49,9 @@ def repeat_download_session(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def prepare_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write two artists' downloaded paintings at 512x512 with values from 0 to 1, and return their figures."""
+    """Write two artists' downloaded paintings as 512x512 half-precision values from 0 to 1, and return their figures."""
     files, catalog = read_table(spark, sf_dir, "image_files"), read_catalog(spark, sf_dir)
-    return build_training_set(files, catalog, TRAINING_ARTISTS, new_folder(spark, "training"))
+    return build_training_set(files, catalog, TRAINING_ARTISTS, new_folder(spark, "training"), TrainingForm(dtype="float16"))
 
 
 def analyze_collection(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from artloom.catalog.tables import Catalog
-from artloom.catalog.training import prepare_pictures, training_images
+from artloom.catalog.training import TrainingForm, prepare_pictures, training_images
 from artloom.media.ppm import PPM, PictureCodec
 from artloom.sources.tables import write_table
 
@@ -15,8 +15,7 @@ def build_training_set(
     catalog: Catalog,
     artists: Sequence[str],
     output_folder: str,
-    side: int = 512,
-    value_range: tuple[float, float] = (0.0, 1.0),
+    form: TrainingForm = TrainingForm(),
     codec: PictureCodec = PPM,
 ) -> DataFrame:
     """Write the prepared pictures with their artist, and return one row of figures per selected image.
@@ -24,5 +23,5 @@ def build_training_set(
     The set to train on is ``pictures/status=ok``. Unreadable files stay out of it; they are listed, without pixels,
     under ``pictures/status=unreadable``.
     """
-    prepared = prepare_pictures(training_images(files, catalog, artists), side, value_range, codec)
+    prepared = prepare_pictures(training_images(files, catalog, artists), form, codec)
     return write_table(prepared, output_folder, "pictures", partition_by=["status"]).drop("pixels")

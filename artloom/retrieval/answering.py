@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.functions.text import fill_template
-from artloom.operators.neighbours import SearchLimits, nearest
 from artloom.operators.tasks import Loader, call_model, per_worker, task_count
-from artloom.retrieval.collection import PASSAGE_KEY
+from artloom.retrieval.collection import Retriever
 from artloom.retrieval.embedding import Encoder, embed_texts
-from artloom.retrieval.search import assemble_context
 from artloom.sources.scratch import checkpoint
 
 REWRITE_TEMPLATE = "Rewrite for search.\nHistory: {history}\nQuestion: {question}"
@@ -69,11 +67,7 @@ def rewrite_queries(
 
 
 def answer_questions(
-    questions: DataFrame,
-    passages: DataFrame,
-    assistant: Assistant,
-    concurrency: int | None = None,
-    limits: SearchLimits = SearchLimits(),
+    questions: DataFrame, retriever: Retriever, assistant: Assistant, concurrency: int | None = None
 ) -> DataFrame:
     """Add ``rewritten_query``, ``best_docs``, ``answer`` and ``error`` to rows that have ``question`` and ``history``.
 
@@ -93,8 +87,7 @@ def answer_questions(
 
     searches = asked.selectExpr("query_id", "coalesce(rewritten_query, question) AS text")
     vectors = embed_texts(searches, assistant.load_encoder, keep=["query_id"])
-    hits = nearest(vectors, passages.select(*PASSAGE_KEY, "embedding"), assistant.passages, limits=limits)
-    informed = assemble_context(asked, hits, passages, PASSAGE_KEY).withColumn("best_docs", F.col("hits.text"))
+    informed = retriever.with_context(asked, vectors).withColumn("best_docs", F.col("hits.text"))
 
     keep = [*rewritten.columns, "best_docs"]
     informed = informed.select(*keep, "context").repartition(tasks)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from artloom.operators.neighbours import NeighbourSearch, SearchLimits
+from artloom.retrieval.search import assemble_context
+
 CHUNKS = "chunks"
 PASSAGE_KEY = ("doc_id", "chunk_idx")
 PASSAGES = "doc_id bigint, chunk_idx int, text string, embedding array<float>"
@@ -10,3 +13,15 @@ PASSAGES = "doc_id bigint, chunk_idx int, text string, embedding array<float>"
 def read_passages(spark: SparkSession, folder: str, schema: str = PASSAGES) -> DataFrame:
     """The passages of a collection, whether batch loads or the upload stream wrote it."""
     return spark.read.schema(schema).parquet(f"{folder}/{CHUNKS}").where("chunk_idx IS NOT NULL")
+
+
+class Retriever:
+    """Finds the ``count`` nearest passages for one table of queries after another; ties go to the earlier chunk."""
+
+    def __init__(self, passages: DataFrame, count: int, limits: SearchLimits = SearchLimits()):
+        self._passages = passages
+        self._search = NeighbourSearch(passages.select(*PASSAGE_KEY, "embedding"), count, limits=limits)
+
+    def with_context(self, queries: DataFrame, embeddings: DataFrame) -> DataFrame:
+        """Add ``hits`` and ``context`` to ``queries``, given the ``embedding`` of each ``query_id``."""
+        return assemble_context(queries, self._search.exact(embeddings), self._passages, PASSAGE_KEY)

@@ -7,14 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, FloatType, StructType
 
-from artloom.operators.tasks import Loader, map_batches, per_worker
+from artloom.operators.tasks import Loader, map_batches, per_worker, values_of
+
+ENCODER_BATCH = 256
 
 # Takes a list of texts and returns one vector for each, all of one length.
 Encoder = Callable[[Sequence[str]], np.ndarray | Sequence[Sequence[float]]]
 
 
 def embed_texts(
-    rows: DataFrame, load_encoder: Loader[Encoder], keep: Sequence[str] | None = None, batch_size: int = 256
+    rows: DataFrame, load_encoder: Loader[Encoder], keep: Sequence[str] | None = None, batch_size: int = ENCODER_BATCH
 ) -> DataFrame:
     """The ``keep`` columns, by default all, and the ``embedding`` of the whole ``text``; null for a null text.
 
@@ -25,7 +27,7 @@ def embed_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].drop_null().to_pylist()
+            texts = values_of(batch["text"].drop_null())
             parts = [encoder()(texts[start : start + batch_size]) for start in range(0, len(texts), batch_size)]
             vectors = np.vstack(parts).astype(np.float32) if parts else np.zeros((0, 0), np.float32)
             if len(vectors) != len(texts):
@@ -41,4 +43,7 @@ def embed_texts(
 
 def usable_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
     """The rows whose ``embedding`` has exactly ``dimensions`` values, all of them non-null and finite."""
-    return vectors.where(f"size(embedding) = {dimensions} AND forall(embedding, x -> abs(x) < float('infinity'))")
+    # array_contains is null, which drops the row, if it meets a null and not the value.
+    return vectors.where(f"""
+        size(embedding) = {dimensions} AND NOT array_contains(embedding, float('nan'))
+        AND array_min(embedding) > float('-inf') AND array_max(embedding) < float('inf')""")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from artloom.operators.skew import skew_join
+from artloom.operators.skew import build_side, skew_join
 
 PASSAGE_SEPARATOR = "\n\n"
 
@@ -23,7 +23,7 @@ def assemble_context(queries: DataFrame, hits: DataFrame, passages: DataFrame, k
 
     Texts are looked up only now, so the search never carries them. A query without hits gets empty values.
     """
-    found = skew_join(hits, passages.select(*keys, "text"), keys)
+    found = skew_join(passages.select(*keys, "text"), build_side(hits), keys)
     hit = F.struct("rank", *found.drop("query_id", "rank").columns)
     gathered = found.groupBy("query_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
     answered = queries.join(gathered, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))

@@ -6,32 +6,41 @@ A file whose fields may hold line breaks cannot be split, so a large export shou
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from artloom.functions.text import sql_text
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null. No real text
 # holds this pair of Unicode noncharacters.
 _UNUSED_TEXT = "\ufdd0\ufdd1"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, null_words: Sequence[str] = ()) -> DataFrame:
-    """The columns that ``schema`` declares, found by header name; further columns are ignored.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    null_words: Sequence[str] = (),
+    header: Sequence[str] | None = None,
+) -> DataFrame:
+    """The columns that ``schema`` declares, found by name in ``header``, by default the first file's.
 
     Unquoted empty fields and fields equal to one of ``null_words`` become null. A header that lacks a declared
-    column is rejected at once. A malformed row, a value of the wrong type, or a file whose header differs from the
-    others fails the job that reads it, so that nothing is misread in silence.
+    column is rejected at once. A malformed row, a value of the wrong type, or a file with another header fails the
+    job that reads it, so that nothing is misread in silence.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = spark.read.csv(
-        path, header=True, multiLine=True, escape='"', nullValue=_UNUSED_TEXT, enforceSchema=False, mode="FAILFAST"
+    reader = spark.read.options(
+        header=True, multiLine=True, escape='"', nullValue=_UNUSED_TEXT, enforceSchema=False, mode="FAILFAST"
     )
-    lacking = [name for name in declared.names if name not in fields.columns]
+    header = header or reader.csv(path).columns
+    lacking = [name for name in declared.names if name not in header]
     if lacking:
         raise ValueError(f"The header of {path} lacks the column(s) {', '.join(lacking)}.")
-    fields = fields.select(*declared.names)
-    if null_words:
-        fields = fields.replace(list(null_words), None)
-    return fields.select(F.struct("*").cast(declared).alias("row")).select("row.*")
+    # Fields are read as text and then given their declared types, because null words occur in number columns too.
+    fields = reader.schema(StructType([StructField(name, StringType()) for name in header])).csv(path)
+    words = ", ".join(map(sql_text, null_words)) or "NULL"
+    typed = "CAST(if(`{0}` IN ({1}), NULL, `{0}`) AS {2}) AS `{0}`"
+    return fields.selectExpr(*(typed.format(field.name, words, field.dataType.simpleString()) for field in declared))
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:

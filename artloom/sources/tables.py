@@ -6,7 +6,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,10 +34,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """``rows.write``, set up for pictures and clips if there are binary columns.
+
+    By default Parquet buffers a hundred rows before it first looks at their size, and tries to index every value.
+    """
+    options = {}
+    for name in (name for name, kind in rows.dtypes if kind == "binary"):
+        options |= {
+            "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": 100,
+            f"parquet.enable.dictionary#{name}": False,
+            f"parquet.column.statistics.enabled#{name}": False,
+        }
+    return rows.write.options(**options)
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as the Parquet table ``{folder}/{name}``, replacing its earlier version, and read it back."""
     path = f"{folder}/{name}"
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    writer(rows).option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     return _read_back(rows, path)
 
 

@@ -1,37 +1,44 @@
 """The chat bot: answers a message stream from a vector collection and appends the replies to an outbox.
 
 The outbox is also the bot's memory. It holds each question with its reply, so a chat's history and the messages that
-are already answered can be read from it after any restart. Every micro-batch writes its own partition, and reads only
-earlier ones, so a batch that runs again repeats no reply.
+are already answered can be read from it after any restart. It is partitioned by a hash of the chat and then by
+micro-batch. A batch reads only earlier batches of the buckets it touches and overwrites its own partitions, so one
+that runs again repeats no reply.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from artloom.operators.ranking import number_rows
 from artloom.operators.skew import skew_join
-from artloom.operators.tasks import attempt, map_ordered_groups, per_worker
+from artloom.operators.tasks import attempt, map_batches, per_worker, records, task_count, to_batches
 from artloom.operators.vector_block import VectorBlock
 from artloom.retrieval.answering import Assistant, answer_questions
-from artloom.retrieval.collection import PASSAGE_KEY, read_passages
+from artloom.retrieval.collection import PASSAGE_KEY, Retriever, read_passages
+from artloom.retrieval.embedding import ENCODER_BATCH
 from artloom.retrieval.history import ENTRY_SEPARATOR, continued, exchange
 from artloom.retrieval.search import PASSAGE_SEPARATOR
 from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import read_or_empty, write_table
+from artloom.sources.tables import read_or_empty
+from artloom.streaming.buckets import BUCKETS, BucketedTable
 from artloom.streaming.feeds import Feed
 from artloom.streaming.routing import GREETING_REPLY, QUESTION, route
 
-BROADCAST_BYTES = 256 << 20
+BROADCAST_BYTES = 512 << 20
 
-_ANSWER = "history_length bigint, rewritten_query string, reply string, error string"
-_OUTBOX = f"conv_id bigint, turn bigint, received_at timestamp, question string, {_ANSWER}, batch bigint"
-_CHAT_ORDER = ("batch", "received_at", "turn")
+_REPLIES = (
+    "conv_id bigint, received_at timestamp, turn bigint, question string, history_length bigint, "
+    "rewritten_query string, reply string, error string"
+)
+_OUTBOX = f"{_REPLIES}, bucket int, batch bigint"
 
 
 def start_bot(
@@ -42,78 +49,99 @@ def start_bot(
     assistant: Assistant,
     greeting: str = GREETING_REPLY,
     broadcast_bytes: int = BROADCAST_BYTES,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Reply to greetings and questions, in order of arrival within each chat, from the collection as it is now.
 
-    A collection that is measured to fit ``broadcast_bytes`` is sent to the tasks, which then work through whole chats.
-    A larger one stays distributed, and all chats advance together by one question at a time.
+    An answer enters the next question's history, so all chats advance together, by one question each at a time. If
+    the collection is measured to fit ``broadcast_bytes``, it is sent to the tasks and these steps run inside them.
+    A larger one stays distributed, and each step is a distributed search.
     """
     answer = _answering_strategy(read_passages(spark, collection_folder), assistant, broadcast_bytes)
+    outbox = BucketedTable(spark, f"{output_folder}/outbox", _OUTBOX, "conv_id", buckets)
 
     def reply(batch: DataFrame, batch_id: int) -> None:
-        sent = read_outbox(spark, output_folder).where(f"batch < {batch_id}")
+        sent = outbox.near(batch).where(f"batch < {batch_id}")
         earlier = skew_join(sent, batch.select("conv_id").distinct(), "conv_id", "left_semi")
-        deliveries = earlier.select(*batch.columns, "reply", "batch").union(batch.selectExpr("*", "NULL", f"{batch_id}L"))
-        chats = deliveries.groupBy(*batch.columns).agg(F.min("batch").alias("batch"), F.max("reply").alias("reply"))
-        greetings = chats.where(f"question IS NULL AND batch = {batch_id}").withColumn("reply", F.lit(greeting))
-        parts = [greetings.drop("batch"), *answer(chats.where("question IS NOT NULL"), batch_id)]
-        replies = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-        write_table(replies, f"{output_folder}/outbox", f"batch={batch_id}")
+        deliveries = earlier.select(*batch.columns, "reply", "batch")
+        deliveries = deliveries.union(batch.selectExpr("*", "NULL", f"{batch_id}L")).groupBy(*batch.columns)
+        known = deliveries.agg(F.min("batch").alias("batch"), F.max("reply").alias("reply"))
+
+        greetings = known.where(f"question IS NULL AND batch = {batch_id}").withColumn("reply", F.lit(greeting))
+        answers = answer(_waiting_chats(known.where("question IS NOT NULL"), batch_id))
+        replies = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), answers, greetings)
+        addressed = outbox.with_bucket(replies).withColumn("batch", F.lit(batch_id))
+        outbox.replace_partitions(addressed.hint("rebalance", "bucket"), "batch")
 
     texts = messages.read(spark, "chat_messages").where("text IS NOT NULL")
-    stream = texts.select("conv_id", "turn", "received_at", F.when(route() == QUESTION, F.col("text")).alias("question"))
-    return messages.for_each_batch(stream, output_folder, reply)
+    question = F.when(route() == QUESTION, F.col("text")).alias("question")
+    return messages.for_each_batch(texts.select("conv_id", "received_at", "turn", question), output_folder, reply)
 
 
 def read_outbox(spark: SparkSession, output_folder: str) -> DataFrame:
-    """One ``reply`` per message, addressed by ``conv_id``. Greetings have no ``question``; a failure has an ``error``."""
+    """One ``reply`` per message, addressed by ``conv_id``. A greeting has no ``question``; a failure an ``error``."""
     return read_or_empty(spark, f"{output_folder}/outbox", _OUTBOX)
 
 
+def _waiting_chats(questions: DataFrame, batch_id: int) -> DataFrame:
+    """One row per chat with new questions: its ``history`` so far, and the ``pending`` questions in order.
+
+    The row holds no more than the history that the model gets with the chat's last question.
+    """
+    is_new = F.col("batch") == batch_id
+    answered = F.struct("batch", "received_at", "turn", exchange("question", "reply").alias("text"))
+    chats = questions.groupBy("conv_id").agg(
+        F.array_join(F.sort_array(F.collect_list(F.when(~is_new, answered)))["text"], ENTRY_SEPARATOR).alias("history"),
+        F.sort_array(F.collect_list(F.when(is_new, F.struct("received_at", "turn", "question")))).alias("pending"),
+    )
+    return chats.where("size(pending) > 0")
+
+
 def _answering_strategy(
     passages: DataFrame, assistant: Assistant, broadcast_bytes: int
-) -> Callable[[DataFrame, int], Iterator[DataFrame]]:
+) -> Callable[[DataFrame], Iterator[DataFrame]]:
     size = passages.selectExpr("coalesce(sum(octet_length(text) + 4L * size(embedding) + 32), 0)").first()[0]
     if size > broadcast_bytes:
-        return partial(_answer_in_steps, passages, assistant)
+        return partial(_answer_across_cluster, Retriever(passages, assistant.passages), assistant)
     block = VectorBlock(passages.toArrow(), PASSAGE_KEY, assistant.passages)
     return partial(_answer_in_tasks, passages.sparkSession.sparkContext.broadcast(block), assistant)
 
 
-def _answer_in_tasks(block: Broadcast, assistant: Assistant, chats: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-    encoder, rewriter, answerer = map(
-        per_worker, (assistant.load_encoder, assistant.load_rewriter, assistant.load_answerer)
-    )
-
-    def context_for(text: str) -> str:
-        (rows,), _ = block.value.search(np.asarray(encoder()([text]), np.float32))
-        return PASSAGE_SEPARATOR.join(block.value.members["text"][row].as_py() for row in rows)
-
-    def converse(questions: Iterator[tuple]) -> Iterator[tuple]:
-        history = ""
-        for batch, received_at, turn, question, reply in questions:
-            if batch == batch_id:
-                rewritten, _ = attempt(rewriter(), history, question)
-                reply, error = attempt(answerer(), context_for(question if rewritten is None else rewritten), question)
-                yield turn, received_at, question, len(history), rewritten, reply, error
-            history = continued(history, question, reply)
-
-    output = f"turn bigint, received_at timestamp, question string, {_ANSWER}"
-    yield map_ordered_groups(chats, ["conv_id"], _CHAT_ORDER, converse, [*_CHAT_ORDER, "question", "reply"], output)
-
-
-def _answer_in_steps(passages: DataFrame, assistant: Assistant, chats: DataFrame, batch_id: int) -> Iterator[DataFrame]:
-    pending = number_rows(chats.where(f"batch = {batch_id}"), _CHAT_ORDER, "step", within=["conv_id"])
-    pending = checkpoint(pending.drop("batch", "reply"))
-    exchanges = F.sort_array(F.collect_list(F.struct(*_CHAT_ORDER, exchange("question", "reply").alias("text"))))
-    histories = chats.where(f"batch < {batch_id}").groupBy("conv_id")
-    histories = histories.agg(F.array_join(exchanges["text"], ENTRY_SEPARATOR).alias("history"))
-
-    for step in range(pending.agg(F.max("step")).first()[0] or 0):
-        asked = pending.where(f"step = {step + 1}").join(histories, "conv_id", "left").fillna({"history": ""})
-        asked = checkpoint(asked.drop("step").withColumn("history_length", F.expr("bigint(length(history))")))
-        answered = answer_questions(asked, passages, assistant).withColumnRenamed("answer", "reply")
-        answered = checkpoint(answered.drop("best_docs"))
-        yield answered
-        longer = F.concat_ws(ENTRY_SEPARATOR, F.expr("nullif(history, '')"), exchange("question", "reply"))
-        histories = answered.join(asked.select("conv_id", "history"), "conv_id").select("conv_id", longer.alias("history"))
+def _answer_in_tasks(block: Broadcast, assistant: Assistant, chats: DataFrame) -> Iterator[DataFrame]:
+    encoder, rewriter = per_worker(assistant.load_encoder), per_worker(assistant.load_rewriter)
+    answerer, reply_types = per_worker(assistant.load_answerer), to_arrow_schema(StructType.fromDDL(_REPLIES))
+
+    def converse(waiting: list[tuple]) -> Iterator[tuple]:
+        histories = {conv_id: history for conv_id, history, _ in waiting}
+        for step in range(max(len(pending) for _, _, pending in waiting)):
+            asked = [(conv_id, *pending[step].values()) for conv_id, _, pending in waiting if step < len(pending)]
+            rewritten = [attempt(rewriter(), histories[conv_id], question)[0] for conv_id, *_, question in asked]
+            searches = [question if query is None else query for (*_, question), query in zip(asked, rewritten)]
+            rows, _ = block.value.search(np.asarray(encoder()(searches), np.float32))
+            found = block.value.members["text"].take(rows.ravel()).to_numpy().reshape(rows.shape)
+            for (conv_id, received_at, turn, question), query, passages in zip(asked, rewritten, found):
+                reply, error = attempt(answerer(), PASSAGE_SEPARATOR.join(passages), question)
+                yield conv_id, received_at, turn, question, len(histories[conv_id]), query, reply, error
+                histories[conv_id] = continued(histories[conv_id], question, reply)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ENCODER_BATCH):
+                waiting = records(batch.slice(start, ENCODER_BATCH), ["conv_id", "history", "pending"])
+                yield from to_batches(converse(list(waiting)), reply_types)
+
+    yield map_batches(chats.repartition(task_count(chats), "conv_id"), run, _REPLIES)
+
+
+def _answer_across_cluster(retriever: Retriever, assistant: Assistant, chats: DataFrame) -> Iterator[DataFrame]:
+    chats = checkpoint(chats)
+    while not chats.isEmpty():
+        asked = chats.selectExpr("*", "history AS earlier", "inline(slice(pending, 1, 1))")
+        answered = checkpoint(answer_questions(asked, retriever, assistant).drop("best_docs"))
+        yield answered.selectExpr(
+            *("conv_id", "received_at", "turn", "question", "bigint(length(earlier)) AS history_length"),
+            *("rewritten_query", "answer AS reply", "error"),
+        )
+        history = F.concat_ws(ENTRY_SEPARATOR, F.expr("nullif(earlier, '')"), exchange("question", "answer"))
+        rest = F.expr("slice(pending, 2, size(pending)) AS pending")
+        chats = answered.where("size(pending) > 1").select("conv_id", history.alias("history"), rest)

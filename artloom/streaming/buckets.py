@@ -1,0 +1,48 @@
+"""A growing table of which each micro-batch needs only a few keys."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from artloom.sources.paths import exists, write_bytes
+from artloom.sources.tables import empty_table
+
+BUCKETS = 256
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A Parquet table partitioned by ``bucket``, a hash of ``key``. A batch lists and reads only the buckets it touches.
+
+    Choose the number of buckets so that one holds a few hundred megabytes. It cannot change once the table exists.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: str
+    buckets: int
+
+    def __post_init__(self) -> None:
+        marker = f"{self.path}.{self.buckets}-buckets"
+        if not exists(self.spark, marker):
+            if exists(self.spark, self.path):
+                raise ValueError(f"{self.path} was not made with {self.buckets} buckets.")
+            write_bytes(self.spark, marker, b"")
+
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.expr(f"pmod(hash({self.key}), {self.buckets})"))
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """All stored rows that share a bucket with one of ``rows``."""
+        touched = self.with_bucket(rows).agg(F.collect_set("bucket")).first()[0]
+        folders = [folder for bucket in touched if exists(self.spark, folder := f"{self.path}/bucket={bucket}")]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
+    def replace_partitions(self, rows: DataFrame, *within_bucket: str) -> None:
+        """Overwrite the buckets, or the given partitions within them, that ``rows`` has any row for."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite", partitionBy=["bucket", *within_bucket])

@@ -14,13 +14,12 @@ from artloom.operators.tasks import Loader, task_count
 from artloom.retrieval.collection import CHUNKS
 from artloom.retrieval.documents import CHUNK_OVERLAP, CHUNK_SIZE, chunk_documents
 from artloom.retrieval.embedding import Encoder, embed_texts
-from artloom.sources.paths import exists, is_committed, write_bytes
+from artloom.sources.paths import exists, is_committed
 from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import read_or_empty, write_table
+from artloom.streaming.buckets import BUCKETS, BucketedTable
 from artloom.streaming.feeds import Feed
 
-BUCKETS = 256
-
 _STORED = "source string, chunk_idx int, doc_id bigint, text string, embedding array<float>, added_at timestamp, bucket int"
 
 
@@ -33,30 +32,23 @@ def start_collection_updates(
     chunk_size: int = CHUNK_SIZE,
     chunk_overlap: int = CHUNK_OVERLAP,
 ) -> StreamingQuery:
-    """Keep the collection in ``folder`` current. The newest version has the latest ``added_at``, then ``doc_id``.
-
-    Choose ``buckets`` so that one holds a few hundred megabytes; it cannot change once the collection exists.
-    """
-    _fix_bucket_count(spark, folder, buckets)
+    """Keep the collection in ``folder`` current. The newest version has the latest ``added_at``, then ``doc_id``."""
+    collection = BucketedTable(spark, f"{folder}/{CHUNKS}", _STORED, "source", buckets)
 
-    def stage(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.withColumn("bucket", F.expr(f"int(pmod(xxhash64(source), {buckets}))"))
-        stored = read_or_empty(spark, f"{folder}/{CHUNKS}", _STORED)
-        changed = checkpoint(_newer_versions(arrivals, _same_buckets(stored, arrivals)))
-        kept = _same_buckets(stored, changed).join(changed, "source", "left_anti")
-        chunks = chunk_documents(changed.repartition(task_count(changed), "source"), chunk_size, chunk_overlap)
-        merged = kept.unionByName(embed_texts(chunks, load_encoder))
-        merged = merged.unionByName(changed.drop("text"), allowMissingColumns=True)
-        write_table(merged.hint("rebalance", "bucket").withColumn("batch", F.lit(batch_id)), folder, "staging", ["batch"])
+    def merged_buckets(batch: DataFrame) -> DataFrame:
+        stored = collection.near(batch)
+        changed = checkpoint(_newer_versions(batch, stored).repartition(task_count(batch), "source"))
+        chunks = embed_texts(chunk_documents(changed, chunk_size, chunk_overlap), load_encoder)
+        new = collection.with_bucket(chunks.unionByName(changed.drop("text"), allowMissingColumns=True))
+        return stored.join(changed, "source", "left_anti").unionByName(new).hint("rebalance", "bucket")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # The new buckets are complete in the staging table before the first old one is replaced. After a crash the
         # batch starts from there, so it embeds nothing again and does not depend on half-replaced buckets.
         staged = f"{folder}/staging/batch={batch_id}"
         if not (exists(spark, staged) and is_committed(spark, f"{folder}/staging")):
-            stage(batch, batch_id)
-        writer = read_or_empty(spark, staged, _STORED).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{folder}/{CHUNKS}", "overwrite", partitionBy="bucket")
+            write_table(merged_buckets(batch).withColumn("batch", F.lit(batch_id)), folder, "staging", ["batch"])
+        collection.replace_partitions(read_or_empty(spark, staged, _STORED))
 
     return uploads.for_each_batch(uploads.read(spark, "articles"), folder, update)
 
@@ -66,19 +58,6 @@ def read_current_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, f"{folder}/{CHUNKS}", _STORED).where("chunk_idx IS NOT NULL").drop("added_at", "bucket")
 
 
-def _fix_bucket_count(spark: SparkSession, folder: str, buckets: int) -> None:
-    marker = f"{folder}/buckets-{buckets}"
-    if not exists(spark, marker):
-        if exists(spark, f"{folder}/{CHUNKS}"):
-            raise ValueError(f"The collection in {folder} was not made with {buckets} buckets.")
-        write_bytes(spark, marker, b"")
-
-
-def _same_buckets(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored rows in the buckets of ``rows``. The bucket numbers are few, and as literals they prune the scan."""
-    return stored.where(F.col("bucket").isin(rows.agg(F.collect_set("bucket")).first()[0]))
-
-
 def _newer_versions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.where("chunk_idx IS NULL").selectExpr("source", "added_at", "doc_id", "true AS is_stored")
     candidates = known.unionByName(arrivals.withColumn("is_stored", F.lit(False)), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from artloom.functions.pictures import model_height, model_width
 from artloom.media.edges import edge_map
-from artloom.media.pixels import resize_bytes, to_picture, value_sum
+from artloom.media.pixels import resize, to_picture, value_sum
 from artloom.operators.tasks import map_rows
 from artloom.video.sampling import FRAME_FORMAT
 
@@ -28,7 +28,7 @@ def with_new_size(frames: DataFrame, width: int | None) -> DataFrame:
 
 def prepared_picture(inputs: Sequence) -> np.ndarray:
     """The 8-bit, channels-last, resized picture of a frame's ``PICTURE_INPUTS``."""
-    return resize_bytes(to_picture(*inputs[:-2]), *inputs[-2:])
+    return resize(to_picture(*inputs[:-2]), *inputs[-2:])
 
 
 def map_frames(

@@ -13,6 +13,7 @@ from artloom.catalog.fetching import FetchLimits, http_fetcher
 from artloom.catalog.image_folder import scan_images
 from artloom.catalog.selection import Selection, plan_download
 from artloom.catalog.tables import Catalog, write_catalog_csv
+from artloom.catalog.training import TrainingForm
 from artloom.plans import catalog_jobs
 from artloom.plans.download import download_collection, resume_session, run_session
 from artloom.plans.training_set import build_training_set
@@ -196,7 +197,7 @@ def test_loading_keeps_types_and_repeated_rows(spark, catalog, exports, tmp_path
 
 def test_the_training_set_holds_only_readable_pictures(spark, table, catalog, tmp_path):
     files = table("image_files", [("a.jpg", moment(0), PICTURE), ("b.jpg", moment(0), b""), ("c.jpg", moment(0), PICTURE)])
-    report = build_training_set(files, catalog, ["Roe, Ann", "Poe/Bo"], str(tmp_path), side=4, value_range=(-1, 1))
+    report = build_training_set(files, catalog, ["Roe, Ann", "Poe/Bo"], str(tmp_path), TrainingForm(side=4, low=-1, high=1))
     assert_rows(report.select("uuid", "artist", "status"), [("a", "Roe, Ann", "ok"), ("b", "Roe, Ann", "unreadable")])
     ((pixels,),) = rows_of(spark.read.parquet(str(tmp_path / "pictures" / "status=ok")), "pixels")
     expected = brute_force.resized(brute_force.picture(PICTURE), 4, 4) / 127.5 - 1

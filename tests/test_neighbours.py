@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from artloom.operators.cells import partition_vectors
-from artloom.operators.neighbours import SearchLimits, approximate_nearest, nearest
+from artloom.operators.neighbours import NeighbourSearch, SearchLimits
 from artloom.operators.vector_block import VectorBlock, to_matrix
 from tests.compare import assert_rows, rows_of
 
@@ -38,19 +38,21 @@ def as_table(table, key: str, points: np.ndarray):
 )
 def test_exact_search(table, shape, queries, limits):
     points = POINTS[shape]
-    found = nearest(as_table(table, "query_id", points[:queries]), as_table(table, "vec_id", points), 4, True, limits)
+    search = NeighbourSearch(as_table(table, "vec_id", points), 4, exclude_self=True, limits=limits)
+    found = search.exact(as_table(table, "query_id", points[:queries]))
     assert_rows(found, exact(points[:queries], points, 4, exclude_self=True))
 
 
 def test_cell_search_with_fewer_vectors_than_asked_for(table):
     queries, members = POINTS["uniform"][:20], POINTS["uniform"][20:23]
-    found = nearest(as_table(table, "query_id", queries), as_table(table, "vec_id", members), 5, limits=SearchLimits(0, 64))
+    search = NeighbourSearch(as_table(table, "vec_id", members), 5, limits=SearchLimits(0, 64))
+    found = search.exact(as_table(table, "query_id", queries))
     assert_rows(found, exact(queries, members, 5))
 
 
 def test_cells_out_of_reach_are_skipped(table):
     points = POINTS["clustered"]
-    _, cells = partition_vectors(as_table(table, "vec_id", points), len(points), 8, cells=30)
+    _, cells = partition_vectors(as_table(table, "vec_id", points), len(points), 8, cells=30, copies=1)
     assert cells.sizes.sum() == len(points)
     assert cells.within(points, np.full(len(points), 4.0)).mean() < 0.25
 
@@ -60,7 +62,7 @@ def test_approximate_search_reaches_its_recall(table, shape):
     points = POINTS[shape]
     reach = {query: distance for query, _, _, distance in exact(points, points, 5, exclude_self=True)}
     queries, vectors = as_table(table, "query_id", points), as_table(table, "vec_id", points)
-    found = rows_of(approximate_nearest(queries, vectors, 5, recall=0.9, exclude_self=True))
+    found = rows_of(NeighbourSearch(vectors, 5, exclude_self=True).approximate(queries, recall=0.9))
     assert len(found) == 5 * len(points)
     assert np.mean([distance <= reach[query] + 1e-9 for query, _, _, distance in found]) >= 0.9
 

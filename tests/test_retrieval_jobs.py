@@ -8,6 +8,7 @@ from artloom.operators.neighbours import SearchLimits
 from artloom.plans.knowledge_base import Indexer, build_collection, extend_collection
 from artloom.plans.queries import STANDIN_ASSISTANT, STANDIN_INDEXER
 from artloom.retrieval.answering import Assistant, answer_questions
+from artloom.retrieval.collection import Retriever
 from artloom.retrieval.embedding import embed_texts
 from artloom.retrieval.history import chat_history
 from artloom.sources.tables import read_table
@@ -58,7 +59,7 @@ def test_one_prompted_model_rewrites_and_answers_and_may_fail(table):
     passages = table("doc_id bigint, chunk_idx int, text string, embedding array<float>", [(1, 0, "aaa", brute_force.embedding("aaa"))])
     questions = table("question string, history string", [("q", "h"), ("bbb", ""), ("{aaa}", "")])
     assert_rows(
-        answer_questions(questions, passages, assistant),
+        answer_questions(questions, Retriever(passages, 3), assistant),
         [
             ("q", "R[h|q]", ["aaa"], "A[aaa|q]", None),
             ("bbb", None, ["aaa"], "A[aaa|bbb]", None),
@@ -70,5 +71,5 @@ def test_one_prompted_model_rewrites_and_answers_and_may_fail(table):
 def test_answers_do_not_depend_on_whether_the_collection_is_broadcast(spark, folders, tmp_path):
     passages = build_collection(read_table(spark, folders["odd"], "articles"), str(tmp_path), STANDIN_INDEXER)
     questions = chat_history(read_table(spark, folders["odd"], "conversations"))
-    in_cells = answer_questions(questions, passages, STANDIN_ASSISTANT, limits=SearchLimits(0, tile_bytes=1_000))
-    assert_rows(in_cells, rows_of(answer_questions(questions, passages, STANDIN_ASSISTANT)))
+    in_cells = answer_questions(questions, Retriever(passages, 3, SearchLimits(0, tile_bytes=1_000)), STANDIN_ASSISTANT)
+    assert_rows(in_cells, rows_of(answer_questions(questions, Retriever(passages, 3), STANDIN_ASSISTANT)))

@@ -140,7 +140,7 @@ def collection(spark, folders, tmp_path_factory) -> str:
     return folder
 
 
-both_strategies = pytest.mark.parametrize("broadcast_bytes", [bot.BROADCAST_BYTES, 0], ids=["in tasks", "in steps"])
+both_strategies = pytest.mark.parametrize("broadcast_bytes", [bot.BROADCAST_BYTES, 0], ids=["in tasks", "across the cluster"])
 
 
 @both_strategies
