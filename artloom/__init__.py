@@ -1,3 +1 @@
 """Spark jobs for collections of pictures, documents, chats and videos."""
-
-__version__ = "0.1.0"

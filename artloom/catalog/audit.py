@@ -23,16 +23,33 @@ def catalog_defects(catalog: Catalog, files: DataFrame) -> DataFrame:
     """``defect`` and ``n`` for each of the faults that make images drop out of a download or a reconciliation."""
     objects = catalog.objects.selectExpr("objectid", "true AS has_object")
     people = catalog.constituents.selectExpr("constituentid", "artistofngaobject <=> 1 AS flagged")
+    credited = artist_links(catalog.links).select("constituentid").distinct()
+    unflagged = people.where("NOT flagged").join(credited, "constituentid")
+    expected_files = catalog.images.select(image_filename().alias("path")).distinct()
+    strays = files.where(F.col("path").endswith(IMAGE_SUFFIX)).join(expected_files, "path", "left_anti")
+    return figures_as_rows(
+        "defect",
+        _image_defects(catalog.images, objects),
+        _link_defects(catalog.links, objects, people),
+        unflagged.selectExpr("count(*) AS artist_not_flagged"),
+        strays.selectExpr("count(*) AS file_without_image"),
+    )
+
 
-    copies = catalog.images.groupBy("uuid", F.expr("depictstmsobjectid AS objectid"), F.expr("iiifurl IS NULL AS no_url"))
-    image_defects = skew_join(copies.count(), objects, "objectid", "left").selectExpr(
+def _image_defects(images: DataFrame, objects: DataFrame) -> DataFrame:
+    rows = images.selectExpr("uuid", "depictstmsobjectid AS objectid", "iiifurl IS NULL AS no_url")
+    return skew_join(rows.groupBy(rows.columns).count(), objects, "objectid", "left").selectExpr(
         "coalesce(sum(count - 1), 0) AS image_repeated",
         "count_if(no_url) AS image_without_url",
         "count_if(has_object IS NULL) AS image_without_object",
     )
 
-    pairs = catalog.links.groupBy("objectid", "constituentid").agg(
-        F.expr("count(*) AS links"), F.expr("count_if(roletype = 'artist') AS credits")
+
+def _link_defects(links: DataFrame, objects: DataFrame, people: DataFrame) -> DataFrame:
+    pairs = links.groupBy("objectid", "constituentid").agg(
+        F.expr("count(*) AS links"),
+        F.expr("count_if(roletype = 'artist') AS credits"),
+        F.expr("objectid IS NOT NULL AND constituentid IS NOT NULL AS has_both_ids"),
     )
     per_work = (
         skew_join(pairs, people, "constituentid", "left")
@@ -40,38 +57,26 @@ def catalog_defects(catalog: Catalog, files: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(links) AS links"),
             F.expr("sum(if(flagged IS NULL, links, 0)) AS unknown_people"),
-            F.expr("sum(if(credits > 0 AND objectid IS NOT NULL AND constituentid IS NOT NULL, credits - 1, 0)) AS repeats"),
+            F.expr("sum(if(credits > 0 AND has_both_ids, credits - 1, 0)) AS repeats"),
             F.expr("bool_or(credits > 0 AND flagged IS NOT NULL) AS has_artist"),
         )
     )
-    link_defects = per_work.join(objects, "objectid", "full").selectExpr(
+    return per_work.join(objects, "objectid", "full").selectExpr(
         "coalesce(sum(links) FILTER (WHERE has_object IS NULL), 0) AS link_without_object",
         "coalesce(sum(unknown_people), 0) AS link_without_constituent",
         "coalesce(sum(repeats), 0) AS artist_link_repeated",
         "count_if(has_object AND has_artist IS NOT TRUE) AS object_without_artist",
     )
 
-    unflagged = people.where("NOT flagged").join(
-        artist_links(catalog.links).select("constituentid").distinct(), "constituentid"
-    )
-    strays = files.where(F.col("path").endswith(IMAGE_SUFFIX)).join(
-        catalog.images.select(image_filename().alias("path")).distinct(), "path", "left_anti"
-    )
-    return figures_as_rows(
-        "defect",
-        image_defects,
-        link_defects,
-        unflagged.selectExpr("count(*) AS artist_not_flagged"),
-        strays.selectExpr("count(*) AS file_without_image"),
-    )
-
 
 def object_usage(catalog: Catalog) -> DataFrame:
     """Every work with the numbers of ``images`` rows and ``links`` rows that refer to it, repeated rows included."""
     mentions = catalog.images.selectExpr("depictstmsobjectid AS objectid", "true AS is_image").union(
         catalog.links.selectExpr("objectid", "false")
     )
-    counts = mentions.groupBy("objectid").agg(F.expr("count_if(is_image) AS images"), F.expr("count_if(NOT is_image) AS links"))
+    counts = mentions.groupBy("objectid").agg(
+        F.expr("count_if(is_image) AS images"), F.expr("count_if(NOT is_image) AS links")
+    )
     return catalog.objects.join(counts, "objectid", "left").fillna(0, ["images", "links"])
 
 
@@ -101,7 +106,7 @@ def download_coverage(
 
 
 def estimate_catalog_counts(catalog: Catalog) -> DataFrame:
-    """Per work type: the exact number of artist ``links``, and HyperLogLog estimates of its ``artists`` and ``works``."""
+    """Per work type: the exact number of artist ``links``, and HyperLogLog estimates of ``artists`` and ``works``."""
     links = skew_join(artist_links(catalog.links).where("constituentid IS NOT NULL"), catalog.objects, "objectid")
     return links.groupBy(or_else("classification", UNCLASSIFIED).alias("classification")).agg(
         F.count("*").alias("links"),

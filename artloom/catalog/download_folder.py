@@ -60,7 +60,7 @@ class DownloadFolder:
         return self.spark.read.schema(_FETCHES).parquet(f"{self.path}/fetches/session={session}")
 
     def adopt(self, files: DataFrame) -> None:
-        """Take files that were obtained elsewhere (``path``, ``modified_at``, ``content``) into the store as they are."""
+        """Take files from elsewhere (``path``, ``modified_at``, ``content``) into the store as they are."""
         adopted = files.selectExpr("path AS filename", "'ADOPTED' AS status", "content", "modified_at")
         self._store(adopted, self._next_session(), wave=0)
 

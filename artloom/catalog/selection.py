@@ -87,7 +87,7 @@ def images_by_classification(images: DataFrame, objects: DataFrame, selection: S
 
 
 def images_by_artists(images: DataFrame, catalog: Catalog, selection: Selection) -> DataFrame:
-    """The rows of ``images`` whose ``objectid`` is a work by a selected artist; all of them without an artist filter."""
+    """The rows of ``images`` whose ``objectid`` is a work by a selected artist; all of them without such a filter."""
     if not selection.artists:
         return images
     return skew_join(images, works_by_artists(catalog, selection), "objectid", "left_semi")
@@ -101,7 +101,8 @@ def plan_download(catalog: Catalog, selection: Selection = Selection()) -> DataF
     """
     images, works = fetchable_images(catalog.images), _described_works(catalog, selection)
     if works is not None:
-        images = skew_join(images, works, "objectid", "inner" if selection.filters_type or selection.artists else "left")
+        is_filtered = selection.filters_type or selection.artists
+        images = skew_join(images, works, "objectid", "inner" if is_filtered else "left")
     lacking = {name: F.lit(text) for name, text in UNDESCRIBED.items() if name not in images.columns}
     return images.withColumns(lacking).select(*MANIFEST_COLUMNS, "url")
 
@@ -133,6 +134,7 @@ def _described_works(catalog: Catalog, selection: Selection) -> DataFrame | None
 def selection_funnel(catalog: Catalog, selection: Selection) -> DataFrame:
     """``stage`` and ``n``: what each filter leaves, to check a selection before anything is fetched."""
     typed = catalog.objects.where(selection.is_allowed()).select("objectid", selection.is_excluded().alias("excluded"))
+    matched = match_names(catalog.constituents, selection.artists, selection.literal)
     credited = works_by_artists(catalog, selection)
     works = typed.join(credited.withColumn("credited", F.lit(True)), "objectid", "full")
     images = skew_join(fetchable_images(catalog.images), works, "objectid", "left")
@@ -145,7 +147,7 @@ def selection_funnel(catalog: Catalog, selection: Selection) -> DataFrame:
             "count_if(excluded) AS objects_excluded",
             "count_if(NOT excluded) AS objects_left",
         ),
-        match_names(catalog.constituents, selection.artists, selection.literal).selectExpr("count(*) AS artists_matched"),
+        matched.selectExpr("count(*) AS artists_matched"),
         credited.selectExpr("count(*) AS artist_objects"),
         images.selectExpr(
             "count(*) AS images_fetchable",

@@ -2,7 +2,7 @@
 
 
 def pictures(table: str) -> str:
-    """A subquery of ``table`` with ``width``, ``height`` and ``pixels``, which are null unless it holds a complete PPM."""
+    """A subquery of ``table`` with ``width``, ``height`` and ``pixels``, null unless a row holds a complete PPM."""
     header = "'^50360A((?:3[0-9])+)20((?:3[0-9])+)0A3235350A'"
     return f"""(
         WITH parsed AS (
@@ -75,7 +75,8 @@ ARTIST_CIRCLES = """
         SELECT DISTINCT objectid, constituentid FROM objects_constituents
         WHERE roletype = 'artist' AND objectid IS NOT NULL AND constituentid IS NOT NULL),
     colleagues AS (
-        SELECT DISTINCT a.constituentid AS one, b.constituentid AS other FROM credits a JOIN credits b USING (objectid)),
+        SELECT DISTINCT a.constituentid AS one, b.constituentid AS other
+        FROM credits a JOIN credits b USING (objectid)),
     reached(origin, member) AS (
         SELECT one, one FROM colleagues GROUP BY one HAVING one = min(other)
         UNION SELECT origin, other FROM reached JOIN colleagues ON one = member AND other > origin)

@@ -47,11 +47,14 @@ def read_catalog(spark: SparkSession, folder: str, parts: Iterable[str] = TABLE_
 
 
 def read_catalog_csv(spark: SparkSession, folder: str, parts: Iterable[str] = TABLE_NAMES) -> Catalog:
-    """The given parts of a catalog exported as ``{folder}/{table}.csv``, in their declared schemas."""
+    """The given parts of a catalog exported as ``{folder}/{table}.csv``, in their declared schemas.
+
+    Links that come without a ``link_order`` are credited in the order of their file.
+    """
 
     def read(part: str) -> tuple[str, DataFrame]:
         name = TABLE_NAMES[part]
-        return part, read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], NULL_WORDS)
+        return part, read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], NULL_WORDS, order_column="link_order")
 
     return Catalog(**dict(side_by_side(spark, *(partial(read, part) for part in parts))))
 
@@ -68,7 +71,8 @@ def image_filename() -> Column:
 
 def distinct_images(images: DataFrame) -> DataFrame:
     """Each image once, with its ``filename`` and with the id of the work it shows as ``objectid``."""
-    return images.withColumnRenamed("depictstmsobjectid", "objectid").distinct().withColumn("filename", image_filename())
+    once = images.withColumnRenamed("depictstmsobjectid", "objectid").distinct()
+    return once.withColumn("filename", image_filename())
 
 
 def artist_links(links: DataFrame) -> DataFrame:

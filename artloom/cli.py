@@ -1,4 +1,4 @@
-"""The command line: ``python -m artloom JOB ...``, or ``spark-submit --py-files artloom.zip artloom/__main__.py JOB ...``.
+"""The command line: ``python -m artloom JOB ...``.
 
 Models and codecs are named as ``module:attribute``, for example ``artloom.standins:detector``.
 """
@@ -17,6 +17,7 @@ from artloom.catalog.tables import read_catalog_csv
 from artloom.catalog.training import TrainingForm
 from artloom.functions.pictures import is_complete_jpeg, is_complete_ppm
 from artloom.media.ppm import PPM
+from artloom.paintings.archive import read_archive
 from artloom.plans import catalog_jobs, download, knowledge_base, reports
 from artloom.plans.attribution import attribute_held_out
 from artloom.plans.picture_analysis import analyze_pictures
@@ -25,8 +26,9 @@ from artloom.plans.training_set import build_training_set
 from artloom.retrieval.answering import Assistant
 from artloom.retrieval.history import chat_history
 from artloom.session import build_session
-from artloom.sources.loose_files import write_files
+from artloom.sources.loose_files import list_files, read_files, write_files
 from artloom.sources.schemas import SCHEMAS
+from artloom.sources.tables import write_table
 from artloom.streaming.bot import start_bot
 from artloom.streaming.buckets import BUCKETS
 from artloom.streaming.feeds import Feed
@@ -52,7 +54,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job, paths, options in _JOBS:
-        command = commands.add_parser(job.__name__.strip("_").replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        title = job.__name__.strip("_").replace("_", "-")
+        command = commands.add_parser(title, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for path in paths.split():
             command.add_argument(path)
@@ -116,6 +119,12 @@ def _download(spark: SparkSession, args: Namespace) -> DataFrame:
     return download.download_collection(spark, args.catalog, args.output, selection, args.fetcher, limits)
 
 
+@_job("files downloads")
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Take a folder of loose image files into a download folder, so that a resumed download keeps them."""
+    DownloadFolder(spark, args.downloads).adopt(read_files(list_files(spark, args.files)))
+
+
 @_job("downloads catalog output")
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Match downloaded files to the catalog and write the export, counts and lists per artist."""
@@ -143,7 +152,21 @@ def _training_set(spark: SparkSession, args: Namespace) -> DataFrame:
     return build_training_set(files, catalog, args.artist, args.output, TrainingForm(args.side), args.codec)
 
 
-@_job("paintings output", detector=_MODEL, face_model=_MODEL, sample=_number(None), face_crops=_FLAG, codec=_plugin(PPM))
+@_job("descriptions pictures output")
+def _load_archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Pack a CSV of descriptions and the picture files it names into the table paintings.parquet."""
+    archive = read_archive(spark, args.descriptions, args.pictures)
+    return write_table(archive, args.output, "paintings.parquet").drop("content")
+
+
+@_job(
+    "paintings output",
+    detector=_MODEL,
+    face_model=_MODEL,
+    sample=_number(None),
+    face_crops=_FLAG,
+    codec=_plugin(PPM),
+)
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Detect objects in the paintings and analyse the faces of the people."""
     archive = _read(spark, args.paintings, "paintings")
@@ -155,7 +178,9 @@ def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
 def _composition_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the leading authors by what they paint."""
     tables = _read(spark, args.detections, "detections"), _read(spark, args.classes, "detector_classes")
-    written = reports.write_composition_report(spark, args.descriptions, *tables, args.output, args.authors, args.sample)
+    written = reports.write_composition_report(
+        spark, args.descriptions, *tables, args.output, args.authors, args.sample
+    )
     return written["traits"].orderBy("trait", "author_rank")
 
 
@@ -176,7 +201,8 @@ def _attribute(spark: SparkSession, args: Namespace) -> DataFrame:
 def _index(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build a vector collection from a table of doc_id and text, or add to one."""
     load = knowledge_base.extend_collection if args.extend else knowledge_base.build_collection
-    return load(spark.read.parquet(args.articles), args.collection, knowledge_base.Indexer(args.encoder, args.converter))
+    indexer = knowledge_base.Indexer(args.encoder, args.converter)
+    return load(spark.read.parquet(args.articles), args.collection, indexer)
 
 
 @_job("conversations collection output", **_ASSISTANT, concurrency=_number(None))

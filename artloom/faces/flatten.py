@@ -18,6 +18,7 @@ FACE_COLUMNS = {
     **{f"emotion_{emotion}": f"try_element_at(face.emotion, '{emotion}')" for emotion in EMOTIONS},
 }
 _ALL_COLUMNS = {**FACE_COLUMNS, "region": "face.region", "box_idx": "box_idx"}
+_CROP_KEYS = ("crop_id", "image_id", "box_idx")
 
 
 def flatten_faces(results: DataFrame, columns: Iterable[str] = FACE_COLUMNS) -> DataFrame:
@@ -29,8 +30,8 @@ def flatten_faces(results: DataFrame, columns: Iterable[str] = FACE_COLUMNS) ->
     """
     expressions = {name: _ALL_COLUMNS[name] for name in columns}
     fields = sorted(set(re.findall(r"\bface\.(\w+)", " ".join(expressions.values()))))
-    lists = results.selectExpr("crop_id", "image_id", "box_idx", *(f"faces.{field} AS {field}" for field in fields))
-    faces = lists.selectExpr("crop_id", "image_id", "box_idx", f"posexplode(arrays_zip({', '.join(fields)})) AS (at, face)")
+    lists = results.selectExpr(*_CROP_KEYS, *(f"faces.{field} AS {field}" for field in fields))
+    faces = lists.selectExpr(*_CROP_KEYS, f"posexplode(arrays_zip({', '.join(fields)})) AS (at, face)")
     return faces.selectExpr(
         "crop_id", "at + 1 AS face_id", "image_id", *(f"{text} AS {name}" for name, text in expressions.items())
     )

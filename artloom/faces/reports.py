@@ -146,7 +146,7 @@ def age_bands(faces: DataFrame) -> DataFrame:
 
 
 def emotion_by_age_band(faces: DataFrame) -> DataFrame:
-    """For every age band and each emotion that occurs in any: its faces, zeros included, and their share of the band."""
+    """For every age band and each emotion seen in any: its faces, zeros included, and their share of the band."""
     emotions = faces.where("emotion IS NOT NULL").groupBy("emotion").agg(_band_counts())
     cells = emotions.where("array_max(bands.faces) > 0").select("emotion", F.inline("bands"))
     return _with_shares(cells.select("band", "emotion", "faces"), "band")
@@ -157,7 +157,9 @@ def age_confidence_points(faces: DataFrame) -> DataFrame:
     return faces.select("crop_id", "face_id", "emotion", "age", "emotion_confidence").dropna()
 
 
-def confidence_quantiles(faces: DataFrame, percentiles: tuple[int, ...] = PERCENTILES, accuracy: int = 2_000) -> DataFrame:
+def confidence_quantiles(
+    faces: DataFrame, percentiles: tuple[int, ...] = PERCENTILES, accuracy: int = 2_000
+) -> DataFrame:
     """Observed confidences near the given percentiles of each emotion, off by at most 1/``accuracy`` in rank.
 
     Confidences are continuous, so an exact quantile would have to hold them all; a mergeable sketch does not.

@@ -27,7 +27,8 @@ GENDER_SPLIT = """
 
 def _histogram(column: str, bins: int, group: str = "'all'") -> str:
     return f"""(
-        WITH observed AS (SELECT {group} AS g, {column}::DOUBLE AS v FROM {_FACES} WHERE v IS NOT NULL AND g IS NOT NULL),
+        WITH observed AS (
+            SELECT {group} AS g, {column}::DOUBLE AS v FROM {_FACES} WHERE v IS NOT NULL AND g IS NOT NULL),
         ranges AS (
             SELECT g, if(min(v) = max(v), min(v) - 0.5, min(v)) AS lo, if(min(v) = max(v), max(v) + 0.5, max(v)) AS hi,
                    avg(v) AS mean, median(v) AS median
@@ -37,13 +38,15 @@ def _histogram(column: str, bins: int, group: str = "'all'") -> str:
                    if(i + 1 = {bins}, hi, lo + (i + 1) * ((hi - lo) / {bins})) AS upper_edge
             FROM ranges, range({bins}) numbers(i))
         SELECT edges.*, count(v) AS faces
-        FROM edges LEFT JOIN observed ON observed.g = edges.g AND v >= lower_edge AND (v < upper_edge OR bin + 1 = {bins})
+        FROM edges
+        LEFT JOIN observed ON observed.g = edges.g AND v >= lower_edge AND (v < upper_edge OR bin + 1 = {bins})
         GROUP BY ALL)"""
 
 
 ANALYZE_FACES = f"""
     WITH crops AS (
-        SELECT image_id, box_idx, {region_md5("l", "t", "r", "b")} AS c FROM {CLAMPED_BOXES} WHERE class_name = 'person'),
+        SELECT image_id, box_idx, {region_md5("l", "t", "r", "b")} AS c
+        FROM {CLAMPED_BOXES} WHERE class_name = 'person'),
     numbered AS (SELECT *, range(1, coalesce({digest_byte("c", "0")} % 3, 0) + 1) AS found FROM crops)
     SELECT image_id, box_idx, if(c IS NULL, 'failed', 'ok') AS status,
            list_transform(found, lambda j: {digest_byte("c", "j")} % 100) AS ages,
@@ -84,7 +87,8 @@ GENDER_DISTRIBUTION = f"""
     FROM {_FACES} WHERE gender IS NOT NULL GROUP BY gender"""
 
 TOP_EMOTIONS = f"""
-    SELECT rank, emotion, faces, 100 * faces / sum(faces) OVER () AS pct FROM ({EMOTION_DISTRIBUTION}) WHERE rank <= 3"""
+    SELECT rank, emotion, faces, 100 * faces / sum(faces) OVER () AS pct
+    FROM ({EMOTION_DISTRIBUTION}) WHERE rank <= 3"""
 
 EMOTION_GENDER_COUNTS = f"""
     WITH used AS (SELECT emotion, gender FROM {_FACES} WHERE emotion IS NOT NULL AND gender IS NOT NULL)
@@ -98,7 +102,8 @@ CONFIDENCE_HISTOGRAM = f"""
 AGE_HISTOGRAM = f"""
     SELECT bin, lower_edge, upper_edge, faces, mean AS mean_age, median AS median_age FROM {_histogram("age", 20)}"""
 
-AGE_HISTOGRAM_BY_GENDER = f"SELECT g AS gender, bin, lower_edge, upper_edge, faces FROM {_histogram('age', 15, 'gender')}"
+AGE_HISTOGRAM_BY_GENDER = f"""
+    SELECT g AS gender, bin, lower_edge, upper_edge, faces FROM {_histogram("age", 15, "gender")}"""
 
 FACES_PER_CROP = """
     SELECT n::INT AS n_faces, count(crop_id) AS crops
@@ -107,7 +112,8 @@ FACES_PER_CROP = """
 
 AGE_BOX_STATS = f"""
     WITH boxes AS (
-        SELECT gender, count(*) AS faces, avg(age) AS mean_age, quantile_cont(age, 0.25) AS q1, median(age) AS median_age,
+        SELECT gender, count(*) AS faces, avg(age) AS mean_age,
+               quantile_cont(age, 0.25) AS q1, median(age) AS median_age,
                quantile_cont(age, 0.75) AS q3, list(age) AS ages
         FROM {_GENDERED_AGES} GROUP BY gender),
     whiskers AS (
@@ -161,7 +167,8 @@ EMOTION_BY_OBJECT = f"""
         SELECT c.class_name, emotion,
                EXISTS (FROM detections d WHERE d.image_id = f.image_id AND d.class_name = c.class_name) AS beside
         FROM detector_classes c LEFT JOIN {_FACES} f ON emotion IS NOT NULL WHERE c.class_name != 'person')
-    SELECT class_name, count(emotion) FILTER (beside) AS faces_with, count(emotion) FILTER (NOT beside) AS faces_without,
+    SELECT class_name, count(emotion) FILTER (beside) AS faces_with,
+           count(emotion) FILTER (NOT beside) AS faces_without,
            100 * avg((emotion = 'happy')::INT) FILTER (beside) AS happy_pct_with,
            100 * avg((emotion = 'happy')::INT) FILTER (NOT beside) AS happy_pct_without
     FROM marked GROUP BY class_name"""

@@ -37,7 +37,7 @@ def edge_map(picture: np.ndarray, low: int = 100, high: int = 200) -> np.ndarray
 
     edges = np.zeros(magnitude.size, np.uint8)
     edges[ridge[is_edge[lines]]] = 255
-    return edges.reshape(-1, stride)[1:-1, 1:-1]
+    return edges.reshape(-1, stride)[1:-1, 1:-1].copy()
 
 
 def edge_picture(picture: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
-"""A vector table partitioned into cells around k-means centres, and the routing of queries to those cells."""
+"""A vector table partitioned into cells around k-means centres, and the choice of cells for a query."""
 
-from collections.abc import Callable, Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +15,10 @@ from artloom.sources.scratch import checkpoint
 
 # These bound the broadcast centres and the sample that they are fitted to.
 MAX_CELLS = 4096
-SAMPLE_PER_CELL = 32
+SAMPLE_PER_CELL = 16
 MAX_SAMPLE_VALUES = 1 << 24
 
-_LLOYD_STEPS = 8
+_LLOYD_STEPS = 4
 _FITTING_ROWS = 1024
 _SLACK = 1e-6
 
@@ -31,18 +31,18 @@ class Cells:
     sizes: np.ndarray
     radii: np.ndarray
 
-    def order(self, queries: np.ndarray) -> np.ndarray:
-        """For each query, all cells from the nearest centre to the farthest."""
-        return _squared_distances(queries, self.centres).argsort(axis=1)
+    def places(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and cell, how many cells have a nearer centre."""
+        return _squared_distances(queries, self.centres).argsort(axis=1).argsort(axis=1)
 
-    def nearest(self, queries: np.ndarray, probes: int, members: int) -> np.ndarray:
-        """A queries x cells mask of the ``probes`` nearest cells, and more until they hold ``members`` vectors."""
-        order = self.order(queries)
-        sizes = self.sizes[order]
-        wanted = (np.arange(len(self.sizes)) < probes) | (sizes.cumsum(axis=1) - sizes < members)
-        mask = np.zeros_like(wanted)
-        np.put_along_axis(mask, order, wanted, axis=1)
-        return mask
+    def enough_for(self, members: int) -> int:
+        """A number of cells that hold at least ``members`` vectors, whichever cells they are."""
+        return min(1 + int(np.searchsorted(np.sort(self.sizes).cumsum(), members)), len(self.sizes))
+
+    def nearest(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """A queries x cells mask of the ``count`` cells with the nearest centres."""
+        squared = _squared_distances(queries, self.centres)
+        return squared <= np.partition(squared, count - 1)[:, count - 1, None]
 
     def within(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
         """A queries x cells mask of the cells that could hold a vector within each query's Euclidean ``reach``.
@@ -51,29 +51,26 @@ class Cells:
         nearest centre is (Lu, Shen, Chen and Ooi, 2012).
         """
         squared = _squared_distances(queries, self.centres)
-        slack = _SLACK * (np.linalg.norm(queries.astype(float), axis=1)[:, None] + np.linalg.norm(self.centres, axis=1))
-        reach = reach[:, None] + slack
-        between = np.sqrt(_squared_distances(self.centres[squared.argmin(axis=1)], self.centres)) + slack
+        lengths = np.linalg.norm(queries.astype(float), axis=1)[:, None] + np.linalg.norm(self.centres, axis=1)
+        reach = reach[:, None] + _SLACK * lengths
+        between = np.sqrt(_squared_distances(self.centres[squared.argmin(axis=1)], self.centres)) + _SLACK * lengths
         plane_in_reach = squared - squared.min(axis=1, keepdims=True) <= 2 * between * reach
         return plane_in_reach & (np.sqrt(squared) - self.radii <= reach)
 
 
-def partition_vectors(
-    vectors: DataFrame, count: int, dimensions: int, cells: int, copies: int
-) -> tuple[DataFrame, Cells]:
-    """The ``count`` vectors with the ``cell`` of their nearest centre, and the description of the cells.
+def partition_vectors(vectors: DataFrame, count: int, dimensions: int, copies: int) -> tuple[DataFrame, Cells]:
+    """The ``count`` vectors, each with the nearest of about sqrt(count) centres as its ``cell``, and those cells.
 
     Of equal vectors only the ``copies`` smallest keys are placed. A search for that many neighbours could never return
     the others, and a vector that fills a third of the table would otherwise fill its cell.
     """
-    cells = min(cells, MAX_CELLS)
+    cells = min(math.isqrt(count), MAX_CELLS)
     sample_rows = min(cells * SAMPLE_PER_CELL, MAX_SAMPLE_VALUES // dimensions)
     sample = vectors.select("embedding").sample(min(1.0, sample_rows / count), seed=0).limit(2 * sample_rows).toArrow()
     centres = _fit_centres(to_matrix(sample["embedding"]), cells) if len(sample) else np.zeros((1, dimensions))
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def place(batch: pa.RecordBatch) -> list[np.ndarray]:
-        squared = _squared_distances(to_matrix(batch["embedding"]), shared.value)
+        squared = _squared_distances(to_matrix(batch["embedding"]), centres)
         return [squared.argmin(axis=1).astype(np.int32), np.sqrt(squared.min(axis=1))]
 
     marked = vectors.selectExpr("*", "xxhash64(0, embedding) AS _hash", "xxhash64(1, embedding) AS _rehash")
@@ -85,26 +82,17 @@ def partition_vectors(
     return placed.drop("_radius"), Cells(centres, sizes, radii)
 
 
-def route(queries: DataFrame, choose: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    """The queries with the ``cells`` that ``choose``, which returns a queries x cells mask, sends them to."""
-
-    def chosen(batch: pa.RecordBatch) -> list[pa.Array]:
-        mask = choose(batch)
-        offsets = np.append(0, mask.sum(axis=1).cumsum()).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, np.nonzero(mask)[1].astype(np.int32))]
-
-    return checkpoint(append_columns(queries, chosen, "cells array<int>").select("query_id", "embedding", "cells"))
-
-
 def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
-    squared = np.square(vectors).sum(axis=1, keepdims=True) - 2 * vectors @ centres.T + np.square(centres).sum(axis=1)
-    return np.maximum(squared, 0)
+    squared = -2 * vectors @ centres.T
+    squared += np.square(vectors).sum(axis=1, keepdims=True)
+    squared += np.square(centres).sum(axis=1)
+    return np.maximum(squared, 0, out=squared)
 
 
 def _fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
     centres = np.random.default_rng(0).permutation(np.unique(sample, axis=0))[:cells].astype(np.float64)
-    steps = np.array_split(sample, -(-len(sample) // _FITTING_ROWS))
+    steps = np.array_split(sample, math.ceil(len(sample) / _FITTING_ROWS))
     for _ in range(_LLOYD_STEPS):
         owners = np.concatenate([_squared_distances(step, centres).argmin(axis=1) for step in steps])
         sums, sizes = np.zeros_like(centres), np.bincount(owners, minlength=len(centres))

@@ -7,7 +7,7 @@ product and emits only the best ``k`` for each query.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -20,15 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from artloom.operators.cells import Cells, partition_vectors, route
+from artloom.operators.cells import Cells, partition_vectors
 from artloom.operators.ranking import top_rows_per_group
 from artloom.operators.skew import cogroup_in_tiles
-from artloom.operators.tasks import map_batches
+from artloom.operators.tasks import append_columns, in_slices, map_batches
 from artloom.operators.vector_block import VectorBlock, to_matrix
 from artloom.sources.scratch import checkpoint
 
 CALIBRATION_QUERIES = 400
 
+# Takes a batch of queries and returns a queries x cells mask of where they should search.
+CellChoice = Callable[[pa.RecordBatch], np.ndarray]
+
+_ROUTING_ROWS = 2048
+_VISITS = "visits array<struct<shard: bigint, probed: binary>>"
+
 
 @dataclass(frozen=True)
 class SearchLimits:
@@ -64,26 +70,31 @@ class NeighbourSearch:
         self._k, self._exclude_self, self._limits = k, exclude_self, limits
         self._wanted = k + exclude_self
         self._extent = _Extent.of(vectors)
-        self._tile_rows = max(self._extent.rows_in(limits.tile_bytes), 1)
+        self._is_small = self._extent.fits(limits.broadcast_bytes)
 
     def exact(self, queries: DataFrame) -> DataFrame:
         """The nearest vectors of every query.
 
         A side that is measured to be small is broadcast and the other is scanned where it lies. If both are large,
-        the vectors are partitioned into cells; a query first searches its own cell and then only the cells that could
-        still hold something nearer.
+        the vectors are partitioned into cells. A query's nearest cells tell how far its neighbours can be at most,
+        and it then searches only the cells within that reach.
         """
         queries = queries.select("query_id", "embedding")
-        if self._extent.fits(self._limits.broadcast_bytes):
-            hits = self._without_self(self._scan_queries(queries))
-            listed = hits.selectExpr("query_id", f"posexplode(slice(hits, 1, {self._k}))")
-            return self._as_result(listed.selectExpr("query_id", "pos + 1 AS rank", "col.*"))
+        if self._is_small:
+            return self._scan_queries(queries, self._shared_vectors)
 
         queries = checkpoint(queries)
         # Every batch of vectors answers every broadcast query, so far fewer queries than vectors may be broadcast.
         if _Extent.of(queries).fits(self._limits.broadcast_bytes // 16):
-            return self._merge(self._scan_vectors(self._vectors, queries.toArrow(), queries.schema))
-        return self._merge(self._search_cells_in_reach(queries))
+            return self._as_result(self._scan_vectors(self._vectors, queries.toArrow(), queries.schema))
+
+        cells = self._partitioned[1]
+        nearby = self._search_nearest_cells(queries, cells.enough_for(self._wanted)).where(f"rank = {self._k}")
+        reaching = queries.join(nearby.selectExpr("query_id", "sqrt(distance) AS reach"), "query_id", "left")
+        return self._search_cells(
+            reaching.fillna(math.inf, ["reach"]),
+            lambda batch: cells.within(to_matrix(batch["embedding"]), batch["reach"].to_numpy()),
+        )
 
     def approximate(self, queries: DataFrame, recall: float = 0.9) -> DataFrame:
         """Near vectors of every query with their true distances; about the share ``recall`` are the truly nearest.
@@ -93,82 +104,72 @@ class NeighbourSearch:
         """
         if self._extent.rows <= self._wanted:
             return self.exact(queries)
-        queries, (members, cells), wanted = queries.select("query_id", "embedding"), self._small_cells, self._wanted
-        probes = self._probes_needed(queries, recall)
-        routed = route(queries, lambda batch: cells.nearest(to_matrix(batch["embedding"]), probes, wanted))
-        return self._merge(self._search_cells(routed, members))
-
-    @cached_property
-    def _shared_block(self) -> Broadcast:
-        block = VectorBlock(self._vectors.toArrow(), self._keys, self._wanted)
-        return self._vectors.sparkSession.sparkContext.broadcast(block)
+        queries = queries.select("query_id", "embedding")
+        return self._search_nearest_cells(queries, self._cells_needed(queries, recall))
 
     @cached_property
-    def _large_cells(self) -> tuple[DataFrame, Cells]:
-        """Cells of half a tile. An exact search may have to visit them all, and each visit moves the query."""
-        cells = math.ceil(2 * self._extent.rows / self._tile_rows)
-        return partition_vectors(self._vectors, *self._extent, cells, self._wanted)
+    def _shared_vectors(self) -> Broadcast:
+        return self._broadcast(self._vectors)
 
     @cached_property
-    def _small_cells(self) -> tuple[DataFrame, Cells]:
-        """Cells of 4 sqrt(n) vectors, at which moving a query to a cell costs about as much as searching it."""
-        cells = math.ceil(math.sqrt(self._extent.rows) / 4)
-        return partition_vectors(self._vectors, *self._extent, cells, self._wanted)
+    def _partitioned(self) -> tuple[DataFrame, Cells]:
+        return partition_vectors(self._vectors, *self._extent, self._wanted)
 
-    def _scan_queries(self, queries: DataFrame) -> DataFrame:
-        block = self._shared_block
+    def _broadcast(self, vectors: DataFrame) -> Broadcast:
+        return vectors.sparkSession.sparkContext.broadcast(VectorBlock(vectors.toArrow(), self._keys, self._wanted))
 
+    def _scan_queries(self, queries: DataFrame, block: Broadcast, choose: CellChoice | None = None) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from block.value.hits(pa.table(batch)).to_batches()
+            for batch in in_slices(batches, _ROUTING_ROWS):
+                yield from block.value.hits(pa.table(batch), choose(batch) if choose else None).to_batches()
 
-        return map_batches(queries, search, _hits_schema(queries.schema, self._vectors))
+        hits = self._without_self(map_batches(queries, search, _hits_schema(queries.schema, self._vectors)))
+        listed = hits.selectExpr("query_id", f"posexplode(slice(hits, 1, {self._k}))")
+        return self._as_result(listed.selectExpr("query_id", "pos + 1 AS rank", "col.*"))
 
     def _scan_vectors(self, vectors: DataFrame, queries: pa.Table, query_schema: StructType) -> DataFrame:
-        shared, keys, wanted = vectors.sparkSession.sparkContext.broadcast(queries), self._keys, self._wanted
+        shared = vectors.sparkSession.sparkContext.broadcast(queries)
+        keys, wanted = vectors.drop("embedding").columns, self._wanted
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield from VectorBlock(pa.table(batch), keys, wanted).hits(shared.value).to_batches()
 
-        return map_batches(vectors, search, _hits_schema(query_schema, vectors))
+        return self._best(map_batches(vectors, search, _hits_schema(query_schema, vectors)))
 
-    def _search_cells(self, routed: DataFrame, members: DataFrame) -> DataFrame:
-        keys, wanted = self._keys, self._wanted
+    def _search_nearest_cells(self, queries: DataFrame, count: int) -> DataFrame:
+        cells = self._partitioned[1]
+        return self._search_cells(queries, lambda batch: cells.nearest(to_matrix(batch["embedding"]), count))
 
-        def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            return VectorBlock(residents.select([*keys, "embedding"]), keys, wanted).hits(visitors)
-
-        visits = routed.select("query_id", "embedding", F.explode("cells").alias("cell"))
-        schema = _hits_schema(routed.schema, self._vectors)
-        return cogroup_in_tiles(visits, members, ["cell"], search, schema, self._tile_rows)
+    def _search_cells(self, queries: DataFrame, choose: CellChoice) -> DataFrame:
+        """Cells are grouped into shards of a tile's size. A query travels once to a shard, with a bit for each cell."""
+        (members, cells), keys, wanted = self._partitioned, self._keys, self._wanted
+        if self._is_small:
+            return self._scan_queries(queries, self._broadcast(members), choose)
+        tile_rows = max(self._extent.rows_in(self._limits.tile_bytes), 1)
+        per_shard = max(1, min(len(cells.sizes), len(cells.sizes) * tile_rows // int(2 * cells.sizes.sum())))
 
-    def _search_cells_in_reach(self, queries: DataFrame) -> DataFrame:
-        (members, cells), wanted = self._large_cells, self._wanted
-        at_home = route(queries, lambda batch: cells.nearest(to_matrix(batch["embedding"]), 1, wanted))
-        first_hits = checkpoint(self._search_cells(at_home, members))
-        reach = self._best(first_hits, wanted).groupBy("query_id").agg(F.sqrt(F.max("distance")).alias("reach"))
-
-        def still_open(batch: pa.RecordBatch) -> np.ndarray:
-            mask = cells.within(to_matrix(batch["embedding"]), batch["reach"].to_numpy())
-            visitors = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["visited"]))
-            mask[visitors, pc.list_flatten(batch["visited"])] = False
-            return mask
+        def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            bits = np.frombuffer(b"".join(visitors["probed"].to_numpy()), np.uint8).reshape(len(visitors), -1)
+            return VectorBlock(residents, keys, wanted).hits(visitors, np.unpackbits(bits, axis=1).view(bool))
 
-        further = route(at_home.withColumnRenamed("cells", "visited").join(reach, "query_id"), still_open)
-        return first_hits.union(self._search_cells(further, members))
+        routed = append_columns(queries, lambda batch: [_visits(choose(batch), per_shard)], _VISITS, _ROUTING_ROWS)
+        visits = checkpoint(routed).select("query_id", "embedding", F.inline("visits"))
+        sharded = members.withColumn("shard", F.expr(f"cell DIV {per_shard}"))
+        sharded = sharded.withColumn("cell", F.expr(f"cell - shard * {per_shard}"))
+        schema = _hits_schema(queries.schema, self._vectors)
+        return self._as_result(self._best(cogroup_in_tiles(visits, sharded, ["shard"], search, schema, tile_rows)))
 
-    def _probes_needed(self, queries: DataFrame, recall: float) -> int:
+    def _cells_needed(self, queries: DataFrame, recall: float) -> int:
         """How many nearest cells hold the share ``recall`` of the true neighbours of a sample of the queries."""
-        members, cells = self._small_cells
+        members, cells = self._partitioned
         sample = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES).toArrow()
-        hits = self._without_self(self._scan_vectors(members, sample, queries.schema))
-        neighbours = self._best(hits, self._k).select("query_id", "cell").toArrow()
-        if not len(neighbours):
+        if not len(sample):
             return 1
-        places = cells.order(to_matrix(sample["embedding"])).argsort(axis=1)
-        needed = places[pc.index_in(neighbours["query_id"], sample["query_id"]), neighbours["cell"]]
-        return 1 + int(np.quantile(needed, recall, method="higher"))
+        neighbours = self._scan_vectors(members, sample, queries.schema).select("query_id", "cell").toArrow()
+        owners = pc.index_in(neighbours["query_id"], sample["query_id"])
+        places = cells.places(to_matrix(sample["embedding"]))[owners, neighbours["cell"]]
+        return max(1 + int(np.quantile(places, recall, method="higher")), cells.enough_for(self._wanted))
 
     def _without_self(self, hits: DataFrame) -> DataFrame:
         if not self._exclude_self:
@@ -176,17 +177,24 @@ class NeighbourSearch:
         (key,) = self._keys
         return hits.withColumn("hits", F.expr(f"filter(hits, hit -> hit.`{key}` != query_id)"))
 
-    def _best(self, hits: DataFrame, count: int) -> DataFrame:
-        listed = hits.select("query_id", F.inline("hits"))
-        return top_rows_per_group(listed, ["query_id"], ["distance", *self._keys], count)
-
-    def _merge(self, hits: DataFrame) -> DataFrame:
-        return self._as_result(self._best(self._without_self(hits), self._k))
+    def _best(self, hits: DataFrame) -> DataFrame:
+        """Merge the lists of hits that a query got from several tasks."""
+        listed = self._without_self(hits).select("query_id", F.inline("hits"))
+        return top_rows_per_group(listed, ["query_id"], ["distance", *self._keys], self._k)
 
     def _as_result(self, ranked: DataFrame) -> DataFrame:
         return ranked.select("query_id", "rank", *self._keys, "distance")
 
 
+def _visits(probed: np.ndarray, per_shard: int) -> pa.Array:
+    """For each query, the shards in which it searches any cell, each with its part of the mask as bits."""
+    by_shard = np.pad(probed, ((0, 0), (0, -probed.shape[1] % per_shard))).reshape(len(probed), -1, per_shard)
+    visited = by_shard.any(axis=2)
+    bits = pa.array(map(bytes, np.packbits(by_shard[visited], axis=1)), pa.binary())
+    entries = pa.StructArray.from_arrays([pa.array(np.nonzero(visited)[1]), bits], ["shard", "probed"])
+    return pa.ListArray.from_arrays(np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32), entries)
+
+
 def _hits_schema(query_schema: StructType, vectors: DataFrame) -> StructType:
     hit = StructType([StructField("distance", DoubleType()), *vectors.drop("embedding").schema])
     return StructType([query_schema["query_id"], StructField("hits", ArrayType(hit))]).toNullable()

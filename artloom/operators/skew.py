@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from artloom.operators.tasks import ship_library, task_count
+from artloom.operators.tasks import arrow_schema, ship_library, task_count
 from artloom.sources.scratch import checkpoint
 
 BROADCAST_ROWS = 200_000
@@ -58,7 +58,7 @@ def cogroup_in_tiles(
 
     Both sides of a large key are salted, and each part of one side meets each part of the other in a tile of its
     own. The function should reduce its tile, for example to the best matches, and the caller merges the tiles.
-    Keys that only one side has are skipped. Rows must be distinct, and each side is read twice.
+    It never gets an empty side. Rows must be distinct, and each side is read twice.
     """
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     grid = sides.groupBy(*keys).agg(
@@ -66,7 +66,7 @@ def cogroup_in_tiles(
         F.expr(f"ceil(count_if(NOT is_left) / {tile_rows}) AS right_parts"),
     )
     grid = build_side(grid.where("left_parts > 0 AND right_parts > 0"))
-    tile = [*keys, "left_part", "right_part"]
+    tile, types = [*keys, "left_part", "right_part"], arrow_schema(schema)
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         salt = F.when(F.col(f"{own}_parts") > 1, F.pmod(F.xxhash64(*rows.columns), f"{own}_parts")).otherwise(0)
@@ -79,5 +79,8 @@ def cogroup_in_tiles(
             .groupBy(*tile)
         )
 
+    def reduce_tile(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        return function(ours, theirs) if len(ours) and len(theirs) else types.empty_table()
+
     ship_library(left.sparkSession)
-    return tiled(left, "left", "right").cogroup(tiled(right, "right", "left")).applyInArrow(function, schema)
+    return tiled(left, "left", "right").cogroup(tiled(right, "right", "left")).applyInArrow(reduce_tile, schema)

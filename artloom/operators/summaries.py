@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from artloom.operators.skew import skew_join
 
+MAX_LABELS = 10_000
+
 
 def with_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
     """Add the columns of the one-row table ``figures`` to every row, through a scalar subquery."""
@@ -23,10 +25,13 @@ def with_group_figures(rows: DataFrame, by: Sequence[str], *aggregates: Column)
 def for_each_label(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Repeat every row of a report for each distinct row of ``vocabulary``, so that empty cells get a row too.
 
-    ``vocabulary`` must be a set of labels whose size does not depend on the amount of data, such as a model's classes.
+    ``vocabulary`` is a set of labels whose size does not depend on the amount of data, such as a model's classes. One
+    that turns out to be larger than ``MAX_LABELS`` fails the query before it is handed to any task.
     """
-    labels = vocabulary.agg(F.collect_set(F.struct("*"))).scalar()
-    return rows.withColumn("_labels", labels).select(*rows.columns, F.inline("_labels"))
+    labels = vocabulary.agg(F.collect_set(F.struct("*")).alias("labels")).selectExpr(
+        f"if(size(labels) <= {MAX_LABELS}, labels, raise_error('More than {MAX_LABELS} labels are no vocabulary.'))"
+    )
+    return rows.withColumn("_labels", labels.scalar()).select(*rows.columns, F.inline("_labels"))
 
 
 def figures_as_rows(label: str, *figures: DataFrame) -> DataFrame:

@@ -85,6 +85,10 @@ def status_of(error: str = "error") -> Column:
     return F.when(F.isnull(error), "ok").otherwise("failed")
 
 
+def arrow_schema(schema: str | StructType) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
@@ -100,10 +104,8 @@ def append_columns(
     schema = StructType(rows.schema.fields + StructType.fromDDL(output).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), batch_rows):
-                step = batch.slice(start, batch_rows)
-                yield pa.record_batch(step.columns + compute(step), names=schema.names)
+        for batch in in_slices(batches, batch_rows):
+            yield pa.record_batch(batch.columns + compute(batch), names=schema.names)
 
     return map_batches(rows, run, schema)
 
@@ -116,7 +118,7 @@ def map_rows(
     Only ``inputs`` become Python objects; the kept columns stay in Arrow memory.
     """
     keep, added = list(keep), StructType.fromDDL(output)
-    added_types = to_arrow_schema(added)
+    added_types = arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +156,7 @@ def map_ordered_groups(
     width = len(keys)
     arranged = rows.repartition(task_count(rows), *keys).sortWithinPartitions(*keys, *order).select(*keys, *inputs)
     schema = StructType(arranged.schema.fields[:width] + StructType.fromDDL(output).fields)
-    types = to_arrow_schema(schema)
+    types = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stream = (record for batch in batches for record in records(batch, [*keys, *inputs]))
@@ -168,6 +170,10 @@ def map_ordered_groups(
     return map_batches(arranged, run, schema)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def records(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
     """The rows of the given columns as tuples of Python values."""
     return zip(*(values_of(batch[name]) for name in columns))
@@ -185,8 +191,10 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
     return (pa.record_batch(columns, schema=schema) for columns in _in_portions(rows, schema.types))
 
 
-def extend_batch(kept: pa.RecordBatch, results: Iterable[Iterable[tuple]], added: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Repeat the n-th row of ``kept`` for every tuple in the n-th of ``results``, with that tuple as further columns."""
+def extend_batch(
+    kept: pa.RecordBatch, results: Iterable[Iterable[tuple]], added: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Repeat the n-th row of ``kept`` for every tuple in the n-th of ``results``, with that tuple as new columns."""
     numbered = ((row, *result) for row, row_results in enumerate(results) for result in row_results)
     for origins, *columns in _in_portions(numbered, [pa.int64(), *added.types]):
         arrays = kept.take(pa.array(origins, pa.int64())).columns + pa.record_batch(columns, schema=added).columns

@@ -1,17 +1,18 @@
-"""The exact search that one task runs over one bounded block of vectors."""
+"""The search that one task runs over one bounded block of vectors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_QUERY_STEP = 256
-_SCORES_PER_STEP = 1 << 18
-_PAIR_STEP = 16_384
-# Far above the rounding error of a double-precision dot product, relative to the squared lengths involved.
-_SLACK = 1e-10
+_QUERY_STEP = 2048
+_SCORES_PER_STEP = 1 << 19
+_VALUES_PER_STEP = 1 << 18
+# Products of larger values could overflow in single precision.
+_SINGLE_PRECISION_LIMIT = 1e15
 
 
 def to_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -25,8 +26,9 @@ def to_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 class VectorBlock:
     """Finds the ``k`` nearest rows of ``members`` by squared Euclidean distance; ties go to the smaller ``keys``.
 
-    A matrix product screens the members, and only those that might be among the nearest get their distance computed
-    term by term. A distance therefore depends on its two vectors alone, not on how the work was divided.
+    A single-precision matrix product screens the members, with a margin above its worst rounding error. Only those
+    that pass get their distance computed term by term in double precision. The result is exact, and a distance
+    depends on its two vectors alone and not on how the work was divided.
     """
 
     def __init__(self, members: pa.Table, keys: Sequence[str], k: int):
@@ -34,51 +36,102 @@ class VectorBlock:
         vectors = to_matrix(members["embedding"])
         eligible = _first_copies(vectors, k)
         self.members = members.drop_columns("embedding").take(eligible)
+        self._keys = list(keys)
         self.k = min(k, len(eligible))
         self._vectors = vectors[eligible]
+        cells = self.members["cell"].to_numpy() if "cell" in members.column_names else np.zeros(len(eligible), int)
+        self._by_cell = np.argsort(cells, kind="stable")
+        self._cells, self._cell_starts = np.unique(cells[self._by_cell], return_index=True)
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers in ``members`` and distances, nearest first, as two arrays of shape queries x k."""
-        rows, distances = np.zeros((len(queries), self.k), np.intp), np.zeros((len(queries), self.k))
+    def search(self, queries: np.ndarray, probed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers in ``members`` and distances, nearest first, as two arrays of shape queries x k.
+
+        ``probed`` is a queries x cells mask that confines each query to some values of the members' ``cell`` column.
+        Places that it leaves unfilled have an infinite distance.
+        """
+        rows, distances = np.zeros((len(queries), self.k), np.intp), np.full((len(queries), self.k), np.inf)
         for start in range(0, len(queries) if self.k else 0, _QUERY_STEP):
             step = slice(start, start + _QUERY_STEP)
-            rows[step], distances[step] = self._search_step(queries[step].astype(np.float64))
+            visits = self._visits(len(queries[step]), None if probed is None else probed[step])
+            self._fill(rows[step], distances[step], queries[step].astype(np.float64), visits)
         return rows, distances
 
-    def hits(self, queries: pa.Table) -> pa.Table:
-        """``query_id`` and ``hits``, a list of ``distance`` and the members' columns, for a table of queries."""
-        rows, distances = self.search(to_matrix(queries["embedding"]))
-        found = self.members.take(rows.ravel()).add_column(0, "distance", pa.array(distances.ravel()))
+    def hits(self, queries: pa.Table, probed: np.ndarray | None = None) -> pa.Table:
+        """``query_id`` and ``hits``, a list of ``distance`` and the keys, for a table of queries."""
+        rows, distances = self.search(to_matrix(queries["embedding"]), probed)
+        filled = np.isfinite(distances)
+        found = self.members.select(self._keys).take(rows[filled]).add_column(0, "distance", [distances[filled]])
         entries = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
-        offsets = np.arange(len(rows) + 1, dtype=np.int32) * self.k
+        offsets = np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32)
         return pa.table({"query_id": queries["query_id"], "hits": pa.ListArray.from_arrays(offsets, entries)})
 
+    @cached_property
+    def _origin(self) -> np.ndarray:
+        """Rounding errors grow with the distance from the origin, so it is moved into the middle of the members."""
+        return np.median(self._vectors[:: 1 + len(self._vectors) // 256].astype(np.float64), axis=0)
+
     @cached_property
     def _terms(self) -> np.ndarray:
         """Each vector with its squared length. It is built where it is used, so a broadcast does not carry it."""
-        return np.hstack([self._vectors, np.square(self._vectors, dtype=np.float64).sum(axis=1, keepdims=True)])
-
-    def _search_step(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        count, width = len(queries), max(_SCORES_PER_STEP // len(queries), self.k)
-        squares = np.square(queries).sum(axis=1)
-        factors = np.hstack([-2 * queries, np.ones((count, 1))])
-        best_rows, best = np.zeros((count, 0), np.intp), np.zeros((count, 0))
-        for start in range(0, len(self._vectors), width):
-            scores = factors @ self._terms[start : start + width].T
-            bound = best[:, -1] if start else np.partition(scores, self.k - 1)[:, self.k - 1] + squares
-            limit = bound - squares + _SLACK * (squares + np.abs(bound))
-            owners, rows = np.divmod(np.flatnonzero(scores <= limit[:, None]), scores.shape[1])
-            rows += start
-            exact = [
-                np.square(queries[owners[at : at + _PAIR_STEP]] - self._vectors[rows[at : at + _PAIR_STEP]]).sum(axis=1)
-                for at in range(0, len(rows), _PAIR_STEP)
-            ]
-            owners = np.concatenate([np.repeat(np.arange(count), best.shape[1]), owners])
-            rows, distances = np.concatenate([best_rows.ravel(), rows]), np.concatenate([best.ravel(), *exact])
-            order = np.lexsort((rows, distances, owners))
-            kept = order[np.searchsorted(owners[order], np.arange(count))[:, None] + np.arange(self.k)]
-            best_rows, best = rows[kept], distances[kept]
-        return best_rows, best
+        moved = self._vectors[self._by_cell] - self._origin
+        return np.hstack([moved, np.einsum("ij,ij->i", moved, moved)[:, None]], dtype=_screening_type(moved))
+
+    def _visits(self, count: int, probed: np.ndarray | None) -> Iterator[tuple[np.ndarray, int, int]]:
+        """The queries that meet each range of ``_terms``."""
+        if probed is None:
+            yield np.arange(count), 0, len(self._vectors)
+            return
+        ranges = pairwise([*self._cell_starts, len(self._vectors)])
+        for visiting, (start, stop) in zip(np.ascontiguousarray(probed.T)[self._cells], ranges):
+            if visiting.any():
+                yield np.flatnonzero(visiting), start, stop
+
+    def _fill(self, best_rows: np.ndarray, best: np.ndarray, queries: np.ndarray, visits: Iterator[tuple]) -> None:
+        moved = queries - self._origin
+        squares = np.square(moved).sum(axis=1)
+        factors = np.hstack([-2 * moved, np.ones((len(moved), 1))], dtype=_screening_type(moved))
+        error = 8 * (moved.shape[1] + 4) * float(np.finfo(np.float32).eps)
+        bounds, candidates, waiting = best[:, -1].copy(), [], 0
+        for visitors, first, last in visits:
+            left, own, width = factors[visitors], squares[visitors], max(_SCORES_PER_STEP // len(visitors), self.k)
+            for start in range(first, last, width):
+                scores = left @ self._terms[start : min(start + width, last)].T
+                unbounded = np.flatnonzero(np.isinf(bounds[visitors]))
+                if len(unbounded) and scores.shape[1] >= self.k:
+                    kth = np.partition(scores[unbounded], self.k - 1)[:, self.k - 1]
+                    bounds[visitors[unbounded]] = np.abs(kth + own[unbounded])
+                limits = bounds[visitors] * (1 + error) - own * (1 - error) + np.finfo(np.float32).tiny
+                limits = np.minimum(limits, np.finfo(scores.dtype).max).astype(scores.dtype)
+                passed = scores <= limits[:, None]
+                hopeful = passed.any(axis=1)
+                owners, places = np.divmod(np.flatnonzero(passed[hopeful]), scores.shape[1])
+                candidates.append((visitors[hopeful][owners], self._by_cell[start + places]))
+                waiting += len(owners)
+                if waiting > best.size:
+                    self._admit(best_rows, best, queries, *np.hstack(candidates))
+                    bounds, candidates, waiting = best[:, -1].copy(), [], 0
+        if waiting:
+            self._admit(best_rows, best, queries, *np.hstack(candidates))
+
+    def _admit(
+        self, best_rows: np.ndarray, best: np.ndarray, queries: np.ndarray, owners: np.ndarray, rows: np.ndarray
+    ) -> None:
+        """Compute the distances of the candidate pairs and merge them into the best so far."""
+        step = 1 + _VALUES_PER_STEP // queries.shape[1]
+        exact = [
+            np.square(queries[owners[at : at + step]] - self._vectors[rows[at : at + step]]).sum(axis=1)
+            for at in range(0, len(rows), step)
+        ]
+        everyone = np.arange(len(queries))
+        owners, rows = np.append(everyone.repeat(self.k), owners), np.append(best_rows, rows)
+        distances = np.concatenate([best.ravel(), *exact])
+        order = np.lexsort((rows, distances, owners))
+        kept = order[np.searchsorted(owners[order], everyone)[:, None] + np.arange(self.k)]
+        best_rows[:], best[:] = rows[kept], distances[kept]
+
+
+def _screening_type(values: np.ndarray) -> type:
+    return np.float32 if max(values.max(), -values.min()) < _SINGLE_PRECISION_LIMIT else np.float64
 
 
 def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:

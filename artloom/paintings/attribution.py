@@ -72,7 +72,9 @@ def train_author_model(examples: DataFrame, authors: Sequence[str], classes: Seq
         smoothing.selectExpr("id", f"array_repeat(0L, {len(classes)})")
     )
     weighted = labelled.groupBy("label", "counts").agg(F.count("*").alias("weight")).withColumn("features", _features())
-    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS)
+    learner = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS
+    )
     return AuthorModel(learner.fit(weighted), list(authors), list(classes))
 
 

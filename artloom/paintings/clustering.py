@@ -18,6 +18,7 @@ from artloom.sources.scratch import checkpoint
 SETTLED_SHARE = 0.97
 MAX_REFINEMENTS = 100
 
+_CLUSTERS = "cluster int, paintings bigint, mean_shares map<string, double>"
 _UNSETTLED_SHARE = "sum(if(distance > least_distance, weight, 0)) / sum(weight)"
 
 
@@ -49,7 +50,7 @@ def cluster_compositions(paintings: DataFrame, detections: DataFrame, count: int
     summary = [(cluster, size, dict(zip(classes, means[cluster].tolist()))) for cluster, size in enumerate(sizes)]
     return Compositions(
         _placed(described, centres, means).select("image_id", "boxes", "cluster", "distance"),
-        paintings.sparkSession.createDataFrame(summary, "cluster int, paintings bigint, mean_shares map<string, double>"),
+        paintings.sparkSession.createDataFrame(summary, _CLUSTERS),
     )
 
 
@@ -73,7 +74,7 @@ def _settle(mixes: DataFrame, centres: np.ndarray, count: int) -> tuple[np.ndarr
 
 
 def _placed(rows: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Add the ``cluster`` of the nearest centre, the ``distance`` to its mean, and the ``least_distance`` to any mean."""
+    """Add the nearest centre's ``cluster``, the ``distance`` to its mean, and the ``least_distance`` to any mean."""
 
     def place(batch: pa.RecordBatch) -> list[np.ndarray]:
         shares = to_matrix(batch["shares"])

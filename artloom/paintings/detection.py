@@ -56,7 +56,8 @@ def detected_boxes(findings: DataFrame) -> DataFrame:
 
 def with_class_ids(boxes: DataFrame, classes: DataFrame) -> DataFrame:
     """Add each box's ``class_id`` from the detector's vocabulary; null for a class that the vocabulary lacks."""
-    labelled = skew_join(boxes, classes.groupBy("class_name").agg(F.min("class_id").alias("class_id")), "class_name", "left")
+    ids = classes.groupBy("class_name").agg(F.min("class_id").alias("class_id"))
+    labelled = skew_join(boxes, ids, "class_name", "left")
     return labelled.select("image_id", "box_idx", "class_name", "class_id", "confidence", *CORNERS)
 
 
@@ -69,3 +70,12 @@ def picture_status(findings: DataFrame) -> DataFrame:
 def distinct_boxes(detections: DataFrame, *columns: str) -> DataFrame:
     """Each box once, with the given columns. A retried painting delivers the same rows again."""
     return detections.select("image_id", "box_idx", *columns).distinct()
+
+
+def boxes_beyond(detections: DataFrame, count: int) -> DataFrame:
+    """The boxes that come after a picture's first ``count``. If there are none, no picture is crowded.
+
+    A picture uses each ``box_idx`` once, so this bounds the size of every picture without counting or shuffling
+    anything; Parquet's statistics usually answer it without a scan.
+    """
+    return detections.where(f"box_idx >= {count} OR box_idx <= {-count}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.functions.text import text_array
+from artloom.operators.summaries import MAX_LABELS
 from artloom.paintings.detection import PERSON, distinct_boxes
 
 # The classes that the archive's object detector knows, in the order of their ids.
@@ -16,14 +17,12 @@ DETECTOR_CLASSES = (
     "clock", "basket", "candle", "lantern", "jug", "fiddle", "ladder", "mirror", "kite", "spinning wheel",
 )
 
-MAX_CLASSES = 5_000
-
 
 def class_names(rows: DataFrame) -> list[str]:
     """The distinct values of ``class_name``, sorted. Far more than any detector knows is an error, not a result."""
-    names = [row.class_name for row in rows.select("class_name").distinct().limit(MAX_CLASSES + 1).collect()]
-    if len(names) > MAX_CLASSES:
-        raise ValueError(f"More than {MAX_CLASSES} distinct class names; this is not a detector's vocabulary.")
+    names = [row.class_name for row in rows.select("class_name").distinct().limit(MAX_LABELS + 1).collect()]
+    if len(names) > MAX_LABELS:
+        raise ValueError(f"More than {MAX_LABELS} distinct class names; this is not a detector's vocabulary.")
     return sorted(names)
 
 
@@ -49,7 +48,9 @@ def count_vectors(detections: DataFrame, classes: Sequence[str]) -> DataFrame:
     )
 
 
-def class_count_matrix(paintings: DataFrame, detections: DataFrame, classes: Sequence[str] = DETECTOR_CLASSES) -> DataFrame:
+def class_count_matrix(
+    paintings: DataFrame, detections: DataFrame, classes: Sequence[str] = DETECTOR_CLASSES
+) -> DataFrame:
     """``paintings`` widened by one zero-filled count per class, ``is_person_on_image`` and ``total_objects``.
 
     The total includes people, and boxes of classes that are not listed.

@@ -1,6 +1,6 @@
 """How the boxes of a picture lie on each other: repeated detections of one figure, and objects on people.
 
-A picture that is counted to have at most ``crowd`` boxes is solved within one row by array expressions. The boxes of
+A picture that is known to have at most ``crowd`` boxes is solved within one row by array expressions. The boxes of
 any other picture are spread over tiles of bounded size, whose partial answers are merged. Both ways are exact, and
 neither turns pairs of boxes into rows.
 """
@@ -17,13 +17,15 @@ from artloom.functions.numbers import or_zero, percent
 from artloom.operators.components import connected_components
 from artloom.operators.skew import build_side, cogroup_in_tiles, skew_join
 from artloom.operators.summaries import with_figures, with_group_figures
-from artloom.paintings.detection import CORNERS, PERSON, distinct_boxes
+from artloom.paintings.detection import CORNERS, PERSON, boxes_beyond, distinct_boxes
 from artloom.sources.scratch import checkpoint
 
 CROWD = 1_000
 TILE_BOXES = 100_000
 
 _FRONTIER_STEP = 32
+
+# Whether the boxes a and b overlap, as a SQL condition.
 _SHARED_WIDTH = "(least(a.x2, b.x2) - greatest(a.x1, b.x1))"
 _SHARED_HEIGHT = "(least(a.y2, b.y2) - greatest(a.y1, b.y1))"
 _SHARED_AREA = f"({_SHARED_WIDTH} * {_SHARED_HEIGHT})"
@@ -53,16 +55,17 @@ def people_with_objects(
     counts = checkpoint(held.groupBy("class_name").count())
     everyone = counts.selectExpr(f"sum(count) FILTER (WHERE class_name = '{PERSON}') AS everyone")
     report = with_figures(classes.where(f"class_name != '{PERSON}'").join(counts, "class_name", "left"), everyone)
-    return report.select("class_name", or_zero("count").alias("people"), percent(or_zero("count"), "everyone").alias("pct"))
+    people = or_zero("count")
+    return report.select("class_name", people.alias("people"), percent(people, "everyone").alias("pct"))
 
 
 def _by_crowding(
     boxes: DataFrame, crowd: int, ordinary: Callable[[DataFrame], DataFrame], crowded: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    crowds = boxes.groupBy("image_id").count().where(f"count > {crowd}").select("image_id")
+    crowds = boxes_beyond(boxes, crowd).select("image_id")
     if crowds.isEmpty():
         return ordinary(boxes)
-    crowds = build_side(crowds)
+    crowds = build_side(crowds.distinct())
     return ordinary(skew_join(boxes, crowds, "image_id", "left_anti")).unionByName(
         crowded(skew_join(boxes, crowds, "image_id", "left_semi"))
     )
@@ -87,10 +90,12 @@ def _groups_within_rows(boxes: DataFrame) -> DataFrame:
 
 
 def _groups_across_tiles(boxes: DataFrame, tile_boxes: int) -> DataFrame:
-    boxes = checkpoint(distinct_boxes(boxes, "confidence", *CORNERS).withColumn("node", F.monotonically_increasing_id()))
+    boxes = distinct_boxes(boxes, "confidence", *CORNERS)
+    boxes = checkpoint(boxes.withColumn("node", F.monotonically_increasing_id()))
     placed = _in_grid(_in_grid(boxes.where("x2 > x1 AND y2 > y1"), "x"), "y").drop("box_idx", "confidence")
     cell = ["image_id", "x_scale", "x_cell", "y_scale", "y_cell"]
-    edges = cogroup_in_tiles(placed, placed.toDF(*placed.columns), cell, _spanning_edges, "a bigint, b bigint", tile_boxes)
+    twin = placed.toDF(*placed.columns)
+    edges = cogroup_in_tiles(placed, twin, cell, _spanning_edges, "a bigint, b bigint", tile_boxes)
     labelled = boxes.join(connected_components(edges), "node", "left")
     grouped = with_group_figures(
         checkpoint(labelled.withColumn("component", F.coalesce("component", "node"))),
@@ -111,7 +116,8 @@ def _in_grid(boxes: DataFrame, axis: str) -> DataFrame:
     length, side = f"({axis}2 - {axis}1)", f"pow(4, {axis}_scale + 1)"
     scales = f"sequence(floor(log(4, {length} / 1.5D)), floor(log(4, {length} * 1.5D)))"
     cells = f"sequence(floor(({axis}1 + {length} / 4) / {side}), floor(({axis}2 - {length} / 4) / {side}))"
-    return boxes.selectExpr("*", f"explode({scales}) AS {axis}_scale").selectExpr("*", f"explode({cells}) AS {axis}_cell")
+    scaled = boxes.selectExpr("*", f"explode({scales}) AS {axis}_scale")
+    return scaled.selectExpr("*", f"explode({cells}) AS {axis}_cell")
 
 
 def _spanning_edges(left: pa.Table, right: pa.Table) -> pa.Table:

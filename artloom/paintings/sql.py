@@ -13,7 +13,8 @@ def region_md5(left: str, top: str, right: str, bottom: str) -> str:
     """The MD5 of a rectangle of ``pixels``; null if it is empty."""
     row = f"hex(pixels[3 * (y * width + {left}) + 1 : 3 * (y * width + {right})])"
     rows = f"list_transform(range({top}, {bottom}), lambda y: {row})"
-    return f"if(pixels IS NOT NULL AND {right} > {left} AND {bottom} > {top}, md5(unhex(array_to_string({rows}, ''))), NULL)"
+    has_area = f"pixels IS NOT NULL AND {right} > {left} AND {bottom} > {top}"
+    return f"if({has_area}, md5(unhex(array_to_string({rows}, ''))), NULL)"
 
 
 BOXES = "(SELECT DISTINCT * FROM detections)"
@@ -38,7 +39,8 @@ AUTHOR_COUNTS = r"""
 
 TOP_AUTHORS = f"SELECT author, paintings, rank::INT AS author_rank FROM ({AUTHOR_COUNTS}) WHERE rank <= 5"
 
-_LEADING = f"(SELECT author, persons, boxes, classes FROM ({IMAGE_FEATURES}) JOIN ({TOP_AUTHORS}) ON author = eng_author)"
+_LEADING = f"""(
+    SELECT author, persons, boxes, classes FROM ({IMAGE_FEATURES}) JOIN ({TOP_AUTHORS}) ON author = eng_author)"""
 
 SAMPLE_PAINTINGS = """
     WITH drawn AS (
@@ -62,7 +64,8 @@ NUMBER_DETECTIONS = f"""
     FROM {BOXES}"""
 
 EXTRACT_CROPS = rf"""
-    WITH crops AS (SELECT *, {region_md5("l", "t", "r", "b")} AS pixel_md5 FROM {CLAMPED_BOXES} WHERE pixels IS NOT NULL)
+    WITH crops AS (
+        SELECT *, {region_md5("l", "t", "r", "b")} AS pixel_md5 FROM {CLAMPED_BOXES} WHERE pixels IS NOT NULL)
     SELECT image_id, box_idx, class_name, ordinal, greatest(r - l, 0) AS width, greatest(b - t, 0) AS height, pixel_md5,
            printf('%s_%s_%d_conf%.2f.jpg', regexp_replace(split_part(filename, '/', -1), '\.[^.]*$', ''),
                   class_name, ordinal, confidence) AS name

@@ -22,7 +22,7 @@ class Attribution(NamedTuple):
 def attribute_held_out(
     paintings: DataFrame, detections: DataFrame, output_folder: str, authors: int = LEADING_AUTHORS
 ) -> Attribution:
-    """Write the ``model`` (see ``AuthorModel.load``), its ``predictions`` for the held-out quarter, and their ``accuracy``."""
+    """Write the ``model`` for ``AuthorModel.load``, its ``predictions`` on a held-out quarter, and its ``accuracy``."""
     spark = paintings.sparkSession
 
     def write_results(attributed: DataFrame) -> Attribution:

@@ -56,12 +56,18 @@ def reconcile_downloads(
     files = sessions.listing() if sessions.has_sessions() else checkpoint(list_files(spark, download_folder))
     entries = checkpoint(reconciliation.entries(files, read_catalog_csv(spark, catalog_folder)))
     export = entries.select(*reconciliation.EXPORT_COLUMNS)
-    counts = entries.selectExpr("preferreddisplayname AS name").dropna().groupBy("name").agg(F.count("*").alias("images"))
+    names = entries.selectExpr("preferreddisplayname AS name").dropna()
+    counts = names.groupBy("name").agg(F.count("*").alias("images"))
+
+    def write_export() -> DataFrame:
+        path = write_csv(export, output_folder, "dataset_info")
+        return read_csv(spark, path, export.schema, header=export.columns)
+
     return Reconciliation(
         *side_by_side(
             spark,
             files.where(F.col("path").endswith(IMAGE_SUFFIX)).count,
-            lambda: read_csv(spark, write_csv(export, output_folder, "dataset_info"), export.schema, header=export.columns),
+            write_export,
             lambda: write_table(counts, output_folder, "images_per_artist"),
             lambda: write_table(reconciliation.artist_lists(entries), output_folder, "artist_lists"),
         )

@@ -61,7 +61,11 @@ def read_collection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_answers(
-    questions: DataFrame, collection_folder: str, output_folder: str, assistant: Assistant, concurrency: int | None = None
+    questions: DataFrame,
+    collection_folder: str,
+    output_folder: str,
+    assistant: Assistant,
+    concurrency: int | None = None,
 ) -> DataFrame:
     """Answer rows of ``question`` and ``history`` from a collection, and return the written ``answers`` table."""
     retriever = Retriever(read_passages(questions.sparkSession, collection_folder), assistant.passages)

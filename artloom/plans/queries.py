@@ -49,9 +49,10 @@ def repeat_download_session(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def prepare_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write two artists' downloaded paintings as 512x512 half-precision values from 0 to 1, and return their figures."""
+    """Write two artists' downloaded paintings as 512x512 half-precision values from 0 to 1; return their figures."""
     files, catalog = read_table(spark, sf_dir, "image_files"), read_catalog(spark, sf_dir)
-    return build_training_set(files, catalog, TRAINING_ARTISTS, new_folder(spark, "training"), TrainingForm(dtype="float16"))
+    form = TrainingForm(dtype="float16")
+    return build_training_set(files, catalog, TRAINING_ARTISTS, new_folder(spark, "training"), form)
 
 
 def analyze_collection(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from artloom.faces import reports as face_reports
 from artloom.faces.flatten import flatten_faces
 from artloom.paintings import composition
+from artloom.paintings.archive import read_descriptions
 from artloom.paintings.authors import LEADING_AUTHORS, by_leading_authors, restrict_to_sample
 from artloom.paintings.features import class_count_matrix, class_names, painting_features
-from artloom.sources.csv_files import read_csv
-from artloom.sources.schemas import PAINTING_DESCRIPTIONS
 from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import write_table, write_tables
 
@@ -26,7 +25,7 @@ def write_composition_report(
 
     With a ``sample_size``, the paintings are sampled first and the leading authors are those of the sample.
     """
-    descriptions = restrict_to_sample(read_csv(spark, descriptions_csv, PAINTING_DESCRIPTIONS), sample_size)
+    descriptions = restrict_to_sample(read_descriptions(spark, descriptions_csv), sample_size)
     widened = class_count_matrix(descriptions, detections, class_names(classes))
     paintings = write_table(widened, output_folder, "paintings")
     features = checkpoint(painting_features(by_leading_authors(paintings, authors), detections))

@@ -25,7 +25,8 @@ REPEAT_DOWNLOAD_SESSION = f"""
         JOIN (VALUES (1, 'Painting'), (1, 'Print'), (2, 'Print'), (2, 'Drawing')) sessions(s, classification)
              USING (classification))
     SELECT uuid, count(*) AS attempts, arg_max(status, s) AS last_status,
-           (max(s) FILTER (status = 'SUCCESS'))::VARCHAR AS stored_body, bool_or(s = 2 AND status = 'SUCCESS') AS in_manifest
+           (max(s) FILTER (status = 'SUCCESS'))::VARCHAR AS stored_body,
+           bool_or(s = 2 AND status = 'SUCCESS') AS in_manifest
     FROM logged GROUP BY uuid"""
 
 ANALYZE_COLLECTION = f"""

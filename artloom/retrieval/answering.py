@@ -57,7 +57,7 @@ def rewrite_queries(
     template: str = REWRITE_TEMPLATE,
     concurrency: int | None = None,
 ) -> DataFrame:
-    """Add the ``prompt`` filled from each question's columns, the model's ``rewritten_query``, ``error`` and ``status``.
+    """Add each question's filled ``prompt``, the model's ``rewritten_query``, ``error`` and ``status``.
 
     At most ``concurrency`` calls are open at a time, which is how a hosted model's rate limit is respected.
     """

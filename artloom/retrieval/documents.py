@@ -27,7 +27,7 @@ def convert_documents(documents: DataFrame, load_converter: Loader[Converter], c
 
 
 def chunk_documents(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP) -> DataFrame:
-    """Replace ``text`` by one row per chunk, with ``chunk_idx`` from 0 and the chunk as ``text``. Nothing is shuffled."""
+    """Replace ``text`` by one row per chunk, with ``chunk_idx`` from 0 and the chunk as ``text``. No shuffle."""
     if not 0 <= overlap < size:
         raise ValueError("The overlap must be at least 0 and smaller than the chunk size.")
     return map_rows(

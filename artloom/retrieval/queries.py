@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from artloom import standins
 from artloom.operators.neighbours import NeighbourSearch
 from artloom.retrieval import answering, documents, embedding, history, search
-from artloom.sources.scratch import new_folder
+from artloom.sources.scratch import checkpoint, new_folder
 from artloom.sources.tables import read_table, spread, write_table
 
 DIMENSIONS = 64
@@ -48,7 +48,7 @@ def rerank_context(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every stored vector, the best three of its ten nearest documents, joined into a prompt context."""
     passages = read_table(spark, sf_dir, "documents").where("text IS NOT NULL").withColumnRenamed("doc_id", "vec_id")
     queries, members = _queries(spark, sf_dir), _vectors(spark, sf_dir).join(passages, "vec_id", "left_semi")
-    best = search.rerank(NeighbourSearch(members, 10, exclude_self=True).exact(queries), keep=3)
+    best = search.rerank(NeighbourSearch(checkpoint(members), 10, exclude_self=True).exact(queries), keep=3)
     return search.assemble_context(queries.select("query_id"), best, passages, ["vec_id"]).selectExpr(
         "query_id", "hits.vec_id AS hit_ids", "get(hits.relevance, 0) AS best_relevance", "context"
     )

@@ -11,7 +11,7 @@ PASSAGE_SEPARATOR = "\n\n"
 
 
 def rerank(hits: DataFrame, keep: int = 3) -> DataFrame:
-    """Each query's ``keep`` most relevant rows of ``nearest``, with their ``relevance``, which may be negative.
+    """Each query's ``keep`` most relevant search results, with their ``relevance``, which may be negative.
 
     Relevance only rescales the distance, so it orders the hits as their rank does and no sort is needed.
     """

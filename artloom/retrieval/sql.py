@@ -31,7 +31,7 @@ EMBED_TEXTS = """
     FROM counted"""
 
 RETRIEVE_NEAREST = f"""
-    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INT AS rank, vec_id, distance
+    SELECT *, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INT AS rank
     FROM {_DISTANCES} QUALIFY rank <= 5"""
 
 RERANK_CONTEXT = f"""
@@ -46,7 +46,8 @@ RERANK_CONTEXT = f"""
     FROM {_USABLE} LEFT JOIN joined ON query_id = vec_id"""
 
 CHAT_HISTORY = r"""
-    WITH turns AS (SELECT DISTINCT * FROM conversations WHERE turn IS NOT NULL AND role IS NOT NULL AND text IS NOT NULL)
+    WITH turns AS (
+        SELECT DISTINCT * FROM conversations WHERE turn IS NOT NULL AND role IS NOT NULL AND text IS NOT NULL)
     SELECT q.conv_id, q.turn, q.text AS question,
            coalesce(string_agg(E'\nRole: ' || e.role || E'\n Content: ' || e.text, E'\n'
                                ORDER BY e.turn, e.role, e.text), '') AS history

@@ -6,6 +6,7 @@ A file whose fields may hold line breaks cannot be split, so a large export shou
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from artloom.functions.text import sql_text
@@ -21,23 +22,28 @@ def read_csv(
     schema: str | StructType,
     null_words: Sequence[str] = (),
     header: Sequence[str] | None = None,
+    order_column: str | None = None,
 ) -> DataFrame:
     """The columns that ``schema`` declares, found by name in ``header``, by default the first file's.
 
     Unquoted empty fields and fields equal to one of ``null_words`` become null. A header that lacks a declared
     column is rejected at once. A malformed row, a value of the wrong type, or a file with another header fails the
     job that reads it, so that nothing is misread in silence.
+
+    Only ``order_column`` may be absent. It is then filled with unique numbers that rise in the order of the file.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.options(
         header=True, multiLine=True, escape='"', nullValue=_UNUSED_TEXT, enforceSchema=False, mode="FAILFAST"
     )
     header = header or reader.csv(path).columns
-    lacking = [name for name in declared.names if name not in header]
+    lacking = [name for name in declared.names if name not in header and name != order_column]
     if lacking:
         raise ValueError(f"The header of {path} lacks the column(s) {', '.join(lacking)}.")
     # Fields are read as text and then given their declared types, because null words occur in number columns too.
     fields = reader.schema(StructType([StructField(name, StringType()) for name in header])).csv(path)
+    if order_column in declared.names and order_column not in header:
+        fields = fields.withColumn(order_column, F.expr("string(monotonically_increasing_id())"))
     words = ", ".join(map(sql_text, null_words)) or "NULL"
     typed = "CAST(if(`{0}` IN ({1}), NULL, `{0}`) AS {2}) AS `{0}`"
     return fields.selectExpr(*(typed.format(field.name, words, field.dataType.simpleString()) for field in declared))

@@ -14,12 +14,19 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from artloom.operators.skew import skew_join
-from artloom.operators.tasks import attempt, map_batches, per_worker, records, task_count, to_batches
+from artloom.operators.tasks import (
+    arrow_schema,
+    attempt,
+    in_slices,
+    map_batches,
+    per_worker,
+    records,
+    task_count,
+    to_batches,
+)
 from artloom.operators.vector_block import VectorBlock
 from artloom.retrieval.answering import Assistant, answer_questions
 from artloom.retrieval.collection import PASSAGE_KEY, Retriever, read_passages
@@ -109,7 +116,7 @@ def _answering_strategy(
 
 def _answer_in_tasks(block: Broadcast, assistant: Assistant, chats: DataFrame) -> Iterator[DataFrame]:
     encoder, rewriter = per_worker(assistant.load_encoder), per_worker(assistant.load_rewriter)
-    answerer, reply_types = per_worker(assistant.load_answerer), to_arrow_schema(StructType.fromDDL(_REPLIES))
+    answerer, reply_types = per_worker(assistant.load_answerer), arrow_schema(_REPLIES)
 
     def converse(waiting: list[tuple]) -> Iterator[tuple]:
         histories = {conv_id: history for conv_id, history, _ in waiting}
@@ -125,10 +132,8 @@ def _answer_in_tasks(block: Broadcast, assistant: Assistant, chats: DataFrame) -
                 histories[conv_id] = continued(histories[conv_id], question, reply)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), ENCODER_BATCH):
-                waiting = records(batch.slice(start, ENCODER_BATCH), ["conv_id", "history", "pending"])
-                yield from to_batches(converse(list(waiting)), reply_types)
+        for batch in in_slices(batches, ENCODER_BATCH):
+            yield from to_batches(converse(list(records(batch, ["conv_id", "history", "pending"]))), reply_types)
 
     yield map_batches(chats.repartition(task_count(chats), "conv_id"), run, _REPLIES)
 

@@ -13,7 +13,7 @@ BUCKETS = 256
 
 @dataclass(frozen=True)
 class BucketedTable:
-    """A Parquet table partitioned by ``bucket``, a hash of ``key``. A batch lists and reads only the buckets it touches.
+    """A Parquet table partitioned by ``bucket``, a hash of ``key``. A batch lists and reads only its own buckets.
 
     Choose the number of buckets so that one holds a few hundred megabytes. It cannot change once the table exists.
     """

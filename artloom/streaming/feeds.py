@@ -28,7 +28,8 @@ class Feed:
 
     def append_to(self, stream: DataFrame, output_folder: str, name: str) -> StreamingQuery:
         """Start appending ``stream`` to the Parquet table ``{output_folder}/{name}``, each row exactly once."""
-        return self._start(stream.writeStream.format("parquet").option("path", f"{output_folder}/{name}"), output_folder)
+        writer = stream.writeStream.format("parquet").option("path", f"{output_folder}/{name}")
+        return self._start(writer, output_folder)
 
     def for_each_batch(
         self, stream: DataFrame, output_folder: str, handle: Callable[[DataFrame, int], None]

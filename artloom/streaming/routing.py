@@ -32,7 +32,9 @@ def route_messages(messages: DataFrame, greeting: str = GREETING_REPLY) -> DataF
     )
 
 
-def start_routing(spark: SparkSession, messages: Feed, output_folder: str, greeting: str = GREETING_REPLY) -> StreamingQuery:
+def start_routing(
+    spark: SparkSession, messages: Feed, output_folder: str, greeting: str = GREETING_REPLY
+) -> StreamingQuery:
     """Append every message to the ``routed`` table once, however late or often it is delivered."""
     return messages.append_to(route_messages(messages.read(spark, "chat_messages"), greeting), output_folder, "routed")
 

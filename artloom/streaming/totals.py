@@ -23,7 +23,7 @@ _SLOTS = 3
 
 @dataclass(frozen=True)
 class Totals:
-    """A small table to which every micro-batch adds its own figures. Columns are summed unless ``merge`` says otherwise.
+    """A table to which every micro-batch adds its own figures. Columns are summed unless ``merge`` says otherwise.
 
     Batch N reads the totals of batch N - 1 and writes its own into the next of a few rotating slots. A batch that
     runs again therefore starts from the same totals and counts nothing twice, and readers never see a half-written
@@ -48,7 +48,8 @@ class Totals:
             before = spark.read.schema(self.schema).parquet(f"{output_folder}/totals/slot-{(batch_id - 1) % _SLOTS}")
         else:
             before = empty_table(spark, self.schema)
-        merged = (F.expr(f"{self.merge.get(name, 'sum')}({name}) AS {name}") for name in before.drop(*self.keys).columns)
+        measures = before.drop(*self.keys).columns
+        merged = (F.expr(f"{self.merge.get(name, 'sum')}({name}) AS {name}") for name in measures)
         totals = before.unionByName(figures).groupBy(*self.keys).agg(*merged, F.expr(f"{batch_id}L AS batch"))
         write_table(totals, f"{output_folder}/totals", f"slot-{batch_id % _SLOTS}")
 
@@ -67,7 +68,9 @@ def start_artist_totals(spark: SparkSession, files: Feed, catalog: Catalog, outp
     return files.for_each_batch(files.read(spark, "image_files").drop("content"), output_folder, count)
 
 
-def start_object_totals(spark: SparkSession, detections: Feed, paintings: DataFrame, output_folder: str) -> StreamingQuery:
+def start_object_totals(
+    spark: SparkSession, detections: Feed, paintings: DataFrame, output_folder: str
+) -> StreamingQuery:
     """Keep ``OBJECT_TOTALS`` current: per author and class, the boxes and the paintings that have any.
 
     Every row makes two claims, "this box exists" and "this painting shows this class". Only the first arrival of a
@@ -78,7 +81,7 @@ def start_object_totals(spark: SparkSession, detections: Feed, paintings: DataFr
         per_painting = claims.groupBy("image_id", "class_name").agg(
             F.expr("count(box_idx) AS boxes"), F.expr("count_if(box_idx IS NULL) AS paintings")
         )
-        figures = per_painting.join(authored(paintings), "image_id").select("author", "class_name", "boxes", "paintings")
+        figures = per_painting.join(authored(paintings), "image_id").drop("image_id", "filename")
         OBJECT_TOTALS.add(spark, output_folder, figures, batch_id)
 
     boxes = detections.read(spark, "detections")

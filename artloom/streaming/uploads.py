@@ -20,7 +20,9 @@ from artloom.sources.tables import read_or_empty, write_table
 from artloom.streaming.buckets import BUCKETS, BucketedTable
 from artloom.streaming.feeds import Feed
 
-_STORED = "source string, chunk_idx int, doc_id bigint, text string, embedding array<float>, added_at timestamp, bucket int"
+_STORED = (
+    "source string, chunk_idx int, doc_id bigint, text string, embedding array<float>, added_at timestamp, bucket int"
+)
 
 
 def start_collection_updates(

@@ -10,7 +10,7 @@ from artloom.functions.pictures import model_height, model_width
 from artloom.media.edges import edge_map
 from artloom.media.pixels import resize, to_picture, value_sum
 from artloom.operators.tasks import map_rows
-from artloom.video.sampling import FRAME_FORMAT
+from artloom.video.sampling import FRAME_FORMAT, PICTURE_COLUMNS
 
 MODEL_WIDTH = 512
 
@@ -28,11 +28,17 @@ def with_new_size(frames: DataFrame, width: int | None) -> DataFrame:
 
 def prepared_picture(inputs: Sequence) -> np.ndarray:
     """The 8-bit, channels-last, resized picture of a frame's ``PICTURE_INPUTS``."""
-    return resize(to_picture(*inputs[:-2]), *inputs[-2:])
+    *stored, height, width = inputs
+    picture = to_picture(*stored)
+    return picture if picture.shape[:2] == (height, width) else resize(picture, height, width)
 
 
 def map_frames(
-    frames: DataFrame, width: int | None, function: Callable[..., Iterable[tuple]], output: str, inputs: Sequence[str] = ()
+    frames: DataFrame,
+    width: int | None,
+    function: Callable[..., Iterable[tuple]],
+    output: str,
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``function(picture, *inputs)`` on each prepared frame. The enlarged pixels never leave the task."""
     count = len(PICTURE_INPUTS)
@@ -47,9 +53,7 @@ def map_frames(
 
 def prepare_frames(frames: DataFrame, width: int | None = MODEL_WIDTH) -> DataFrame:
     """A frames table with 8-bit values, channels last and no alpha, resized to ``width`` with sides divisible by 8."""
-    prepared = map_frames(
-        frames, width, lambda picture: [(*picture.shape, picture.tobytes())], "height int, width int, channels int, data binary"
-    )
+    prepared = map_frames(frames, width, lambda picture: [(*picture.shape, picture.tobytes())], PICTURE_COLUMNS)
     return prepared.selectExpr("*", "'HWC' AS layout", "'uint8' AS dtype")
 
 

@@ -34,7 +34,9 @@ def extract_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder, videos = new_folder(spark, "frames"), read_table(spark, sf_dir, "videos")
     frames = write_table(sampling.extract_frames(videos), folder, "frames")
     write_table(sampling.videos_without_frames(videos, frames), folder, "failed_videos")
-    return frames.selectExpr("video_id", "frame_idx", "position", "bigint(length(data)) AS n_bytes", "md5(data) AS frame_md5")
+    return frames.selectExpr(
+        "video_id", "frame_idx", "position", "bigint(length(data)) AS n_bytes", "md5(data) AS frame_md5"
+    )
 
 
 def prepare_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -60,7 +62,8 @@ def stylize_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
 def assemble_clips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Regroup the sampled frames into one stored clip per video, and return each clip's length and checksum."""
     frames = sampling.extract_frames(read_table(spark, sf_dir, "videos"))
-    stored = write_table(clips.assemble_clips(frames, standins.concatenating_encoder), new_folder(spark, "clips"), "clips")
+    assembled = clips.assemble_clips(frames, standins.concatenating_encoder)
+    stored = write_table(assembled, new_folder(spark, "clips"), "clips")
     return stored.selectExpr("* EXCEPT (content)", "md5(content) AS clip_md5")
 
 

@@ -18,6 +18,7 @@ ASSUMED_FRAMES = 300
 ASSUMED_FPS = 30
 
 FRAME_FORMAT = ("height", "width", "channels", "layout", "dtype")
+PICTURE_COLUMNS = "height int, width int, channels int, data binary"
 
 # Opens encoded content as a sequence of height x width x channels arrays that are decoded on access.
 VideoDecoder = Callable[[bytes], Sequence[np.ndarray]]
@@ -38,7 +39,7 @@ def with_sampling(videos: DataFrame, fps: float = TARGET_FPS, max_frames: int |
 def plan_frames(videos: DataFrame, fps: float = TARGET_FPS, max_frames: int | None = None) -> DataFrame:
     """One row per frame to sample, from metadata alone.
 
-    Plans unfold in blocks that are shared out first, so a video that claims a billion frames is no single array or task.
+    Plans unfold in blocks that are shared out first, so a video that claims a billion frames is no single task.
     """
     sampled = with_sampling(videos, fps, max_frames).where("planned_frames > 0")
     blocks = sampled.selectExpr(
@@ -77,9 +78,9 @@ def decode_frames(
         planned = () if error else range(0, min(planned_frames * step, len(video)), step)
         decoded = ((frame_idx, attempt(video.__getitem__, frame_idx)[0]) for frame_idx in planned)
         for position, (frame_idx, frame) in enumerate(pair for pair in decoded if pair[1] is not None):
-            yield frame_idx, position, *frame.shape, "HWC", frame.dtype.name, frame.tobytes()
+            yield frame_idx, position, *frame.shape, frame.tobytes(), "HWC", frame.dtype.name
 
-    output = "frame_idx int, position int, height int, width int, channels int, layout string, dtype string, data binary"
+    output = f"frame_idx int, position int, {PICTURE_COLUMNS}, layout string, dtype string"
     sampled = with_sampling(videos, fps, max_frames).where("planned_frames > 0")
     return map_rows(sampled, decode, ["content", "step", "planned_frames"], output, keep=["video_id"])
 

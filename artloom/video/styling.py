@@ -13,7 +13,7 @@ from artloom.media.pixels import value_sum
 from artloom.operators.tasks import Loader, attempt, map_ordered_groups, per_worker
 from artloom.video.clips import ClipEncoder
 from artloom.video.preparation import MODEL_WIDTH, PICTURE_INPUTS, map_frames, prepared_picture, with_new_size
-from artloom.video.sampling import TARGET_FPS, with_sampling
+from artloom.video.sampling import PICTURE_COLUMNS, TARGET_FPS, with_sampling
 
 CLIP_FRAMES = 120
 
@@ -82,7 +82,7 @@ def clip_name(pairs: Sequence[PromptPair]) -> Column:
 def stylize_frames(
     frames: DataFrame, pairs: Sequence[PromptPair], stylist: Stylist, width: int | None = None
 ) -> DataFrame:
-    """A frames table of every frame restyled for each pair ``pos``, with its ``seed``; null ``data`` after an ``error``.
+    """A frames table of every frame restyled for each pair ``pos``, with its ``seed``; no ``data`` after an ``error``.
 
     Frames are independent of each other. Each is prepared and passed through the control step once for all pairs.
     """
@@ -94,7 +94,7 @@ def stylize_frames(
             styled, error = attempt(_generate, model(), guide, pair, seed, stylist.generation)
             yield (pos, None, None, None, None, error) if error else (pos, *styled.shape, styled.tobytes(), None)
 
-    output = "pos int, height int, width int, channels int, data binary, error string"
+    output = f"pos int, {PICTURE_COLUMNS}, error string"
     styled = map_frames(frames.withColumn("seed", stylist.frame_seed()), width, stylize, output, ["seed"])
     return styled.selectExpr("*", "'HWC' AS layout", "'uint8' AS dtype")
 

@@ -13,7 +13,9 @@ def md5(data: bytes | str) -> str:
     return hashlib.md5(data.encode() if isinstance(data, str) else data).hexdigest()
 
 
-def chunks(text: str | None, size: int = 1500, overlap: int = 32, separators: tuple = ("\n\n", "\n", " ", "")) -> list[str]:
+def chunks(
+    text: str | None, size: int = 1500, overlap: int = 32, separators: tuple = ("\n\n", "\n", " ", "")
+) -> list[str]:
     if text is None:
         return []
     level = next(level for level, separator in enumerate(separators) if separator in text)
@@ -70,7 +72,9 @@ class Library:
             if text is not None and re.match(r"/start(\Z|[\s@])", text):
                 yield conv_id, turn, None, None, "Hello"
             elif text is not None:
-                history = "\n".join(f"\nRole: {role}\n Content: {said}" for role, said in entries.setdefault(conv_id, []))
+                history = "\n".join(
+                    f"\nRole: {role}\n Content: {said}" for role, said in entries.setdefault(conv_id, [])
+                )
                 rewritten, _, reply = self.answer(history, text)
                 entries[conv_id] += [("human", text), ("assistant", reply)]
                 yield conv_id, turn, len(history), rewritten, reply

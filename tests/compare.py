@@ -67,7 +67,9 @@ def _ordered(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def _tuples(table: pa.Table) -> Iterable[tuple]:
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
     return zip(*(column.to_pylist() for column in columns))
 
 

@@ -10,12 +10,17 @@ from tests.compare import data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    # A time zone far from UTC shows any result that depends on it.
     settings = {
+        # Two cores, and two attempts per task.
+        "spark.master": "local[2,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # A time zone far from UTC shows any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = local_session(2, settings)
+    with pytest.MonkeyPatch.context() as environment:
+        # The jobs are too short for the JVM's optimising compiler to pay off.
+        environment.setenv("JDK_JAVA_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
+        session = local_session(2, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -33,7 +33,8 @@ def ppm(width: int, height: int, seed: int = 0) -> bytes:
 
 
 BROKEN_PICTURES = [
-    None, b"", ppm(4, 4)[:-1], ppm(4, 4) + b"\n", b"P6\n0 4\n255\n", b"P6\n4 4\n65535\n" + bytes(48), b"\xff\xd8\xff\xd9",
+    None, b"", ppm(4, 4)[:-1], ppm(4, 4) + b"\n",
+    b"P6\n0 4\n255\n", b"P6\n4 4\n65535\n" + bytes(48), b"\xff\xd8\xff\xd9",
     b"P6\n999999999 999999999\n255\n",
 ]
 
@@ -55,22 +56,40 @@ def _catalog(rng: random.Random) -> dict[str, list]:
     pick, works = rng.choice, [None, 99, *range(16)]
     kinds = ["Painting"] * 6 + ["Print", "Print", "Drawing", "painting", "Unknown", "NA", None]
     addresses = ["https://images.example.org/{}"] * 8 + ["no scheme/{}/", "two\nlines/{}", "", "NA", None]
-    images = [(f"u{n:02}", address and address.format(n), pick(works)) for n in range(60) for address in [pick(addresses)]]
+    images = [
+        (f"u{n:02}", address and address.format(n), pick(works)) for n in range(60) for address in [pick(addresses)]
+    ]
     files = [(f"u{n:02}.jpg", ppm(pick([1, 5, 600]), pick([1, 7]), n)) for n in range(0, 30)]
     files += [(f"u{30 + n}.jpg", content) for n, content in enumerate(BROKEN_PICTURES * 2)]
-    strays = ["u50.JPG", "u51.jpg.tmp", "u52 [copy] (1).jpg", "_a.jpg", ".b.jpg", "50%25 {x}*.jpg", "a:b.jpg.jpg", ".jpg"]
+    strays = [
+        "u50.JPG", "u51.jpg.tmp", "u52 [copy] (1).jpg", "_a.jpg", ".b.jpg", "50%25 {x}*.jpg", "a:b.jpg.jpg", ".jpg"
+    ]
     files += [(name, ppm(2, 2)) for name in strays]
     return {
         "published_images": images + images[:5] * 3,
         "art_objects": [
-            (n, AWKWARD_TEXTS[-n], pick(AWKWARD_TEXTS), pick(kinds), pick([None, "Oil", "N/A", "Archival"]), AWKWARD_TEXTS[n])
+            (
+                n,
+                AWKWARD_TEXTS[-n],
+                pick(AWKWARD_TEXTS),
+                pick(kinds),
+                pick([None, "Oil", "N/A", "Archival"]),
+                AWKWARD_TEXTS[n],
+            )
             for n in range(16)
         ],
         "constituents": [
-            (n, name, pick(AWKWARD_TEXTS), pick(AWKWARD_TEXTS), pick([1, 1, 1, 0, 2, None])) for n, name in enumerate(NAMES)
+            (
+                n, name, pick(AWKWARD_TEXTS), pick(AWKWARD_TEXTS), pick([1, 1, 1, 0, 2, None])
+            ) for n, name in enumerate(NAMES)
         ],
         "objects_constituents": [
-            (pick(works), pick([None, 77, 0, 1, *range(len(NAMES))]), pick(["artist"] * 5 + ["Artist", "donor", None]), -n)
+            (
+                pick(works),
+                pick([None, 77, 0, 1, *range(len(NAMES))]),
+                pick(["artist"] * 5 + ["Artist", "donor", None]),
+                -n,
+            )
             for n in range(70)
         ]
         + [(200, 80, "artist", 1), (201, 81, "artist", 2), (201, 82, "artist", 3), (201, 82, "artist", 4)],
@@ -91,17 +110,23 @@ def _archive(rng: random.Random) -> dict[str, list]:
     for image_id in range(56):
         people = [] if image_id % len(authors) == 0 else ["person"] * 9
         for box_idx in rng.sample([0, 1, 2, 3, 4, 5, 6, 7, 255, 256, 70_000], pick([0, 1, 3, 4, 7, 8, 11])):
-            x, y, name = pick([-3.5, -0.5, 0.0, 1.5, 2.0, 40.0]), pick([-0.5, 0.0, 1.0]), pick(people + CLASSES[1:-1] + ["Dog"])
-            corners = (x, y, x + pick([-2.0, 0.0, 0.25, 6.0, 6.0, 8.0, 12.0, 50.0]), y + pick([0.0, 6.0, 6.0, 7.0, 12.0]))
+            x, y = pick([-3.5, -0.5, 0.0, 1.5, 2.0, 40.0]), pick([-0.5, 0.0, 1.0])
+            name = pick(people + CLASSES[1:-1] + ["Dog"])
+            corners = (
+                x, y, x + pick([-2.0, 0.0, 0.25, 6.0, 6.0, 8.0, 12.0, 50.0]), y + pick([0.0, 6.0, 6.0, 7.0, 12.0])
+            )
             confidence = pick([0.0, 0.005, 0.125, 0.285, 0.615, 0.625, 0.995, 1.0])
             boxes.append((image_id, box_idx, pick([1, 2]), name, confidence, *corners, moment(rng.uniform(0, 80))))
 
     def face() -> tuple:
         scores = pick([None, {}, *[{"happy": rng.uniform(0, 100), "sad": 50.0, "fear": None, "Calm Mood": 3.0}] * 6])
-        region = pick([None, (1, None, 2, 2), (-30, 0, 5, 5), (11, 2, 3, 3), (0, 0, 4, 4), (12, 12, 90, 90), (3, 1, 0, 0)])
+        region = pick(
+            [None, (1, None, 2, 2), (-30, 0, 5, 5), (11, 2, 3, 3), (0, 0, 4, 4), (12, 12, 90, 90), (3, 1, 0, 0)]
+        )
         age = pick([None, 0.0, 0.9, 1.0, 18.9, 19.0, 30.5, 31.0, 31.5, 33.0, 35.0, 61.0, 100.9, 101.0, 150.0])
         emotion = pick([None, "happy", "happy", "sad", "sad", "fear", "Calm Mood", ""])
-        return emotion, scores, pick([None, "Man", "Man", "Woman", "Woman", "man"]), pick([None, {"Man": 60.0}]), age, region
+        gender = pick([None, "Man", "Man", "Woman", "Woman", "man"])
+        return emotion, scores, gender, pick([None, {"Man": 60.0}]), age, region
 
     analysed = [box[:2] for box in boxes if box[3] == "person"] + [(999, 0)]
     lists = (pick([None, *([face() for _ in range(size)] for size in (0, 1, 1, 2, 5))]) for _ in analysed)
@@ -125,9 +150,13 @@ def _texts(rng: random.Random) -> dict[str, list]:
     ]
     spread = np.random.default_rng(0).normal(size=(24, 64)).astype(np.float32).tolist()
     unusable = [None, [], [1.0] * 63, [1.0] * 65, *([1.0] * 63 + [bad] for bad in (None, float("nan"), float("-inf")))]
-    titles = [None, "", "<title></title>", "<TITLE>x</TITLE>", "</title><title>open", "<title>a\n</title><title>b</title>"]
+    titles = [
+        None, "", "<title></title>", "<TITLE>x</TITLE>", "</title><title>open", "<title>a\n</title><title>b</title>"
+    ]
     return {
-        "articles": [(n, f"source-{n % 6}", moment(rng.choice([3, 20, 59, 70])), text) for n, text in enumerate(texts * 2)],
+        "articles": [
+            (n, f"source-{n % 6}", moment(rng.choice([3, 20, 59, 70])), text) for n, text in enumerate(texts * 2)
+        ],
         "documents": list(enumerate(texts)),
         "pages": [(n, rng.choice([None, "https://example.org"]), html) for n, html in enumerate(titles)],
         "embeddings": list(enumerate(spread[:3] * 3 + [spread[0]] * 9 + spread + unusable + [[0.0] * 64])),
@@ -136,7 +165,9 @@ def _texts(rng: random.Random) -> dict[str, list]:
 
 def _chats(rng: random.Random) -> dict[str, list]:
     pick = rng.choice
-    texts = ["/start", "/start now", "/start@bot", "/start\nnow", f"/start{NBSP}", "/Start", "/started", " /start", "/help"]
+    texts = [
+        "/start", "/start now", "/start@bot", "/start\nnow", f"/start{NBSP}", "/Start", "/started", " /start", "/help"
+    ]
     delays = [timedelta(seconds=seconds) for seconds in (0, 1, 60, 60.000001, 3_600, 300_000)]
     messages = [
         (conv_id, turn, sent, sent + pick(delays), pick(texts + AWKWARD_TEXTS))
@@ -145,7 +176,12 @@ def _chats(rng: random.Random) -> dict[str, list]:
         for sent in [moment(turn // 2 * 0.5)]
     ]
     turns = [
-        (pick(range(4)), pick([None, -1, 0, 1, 2, 5]), pick([None, "user", "user", "User", "assistant"]), pick(AWKWARD_TEXTS))
+        (
+            pick(range(4)),
+            pick([None, -1, 0, 1, 2, 5]),
+            pick([None, "user", "user", "User", "assistant"]),
+            pick(AWKWARD_TEXTS),
+        )
         for _ in range(60)
     ]
     return {"chat_messages": messages + messages[::4], "conversations": turns + turns[::5]}
@@ -154,7 +190,9 @@ def _chats(rng: random.Random) -> dict[str, list]:
 def _videos() -> list[tuple]:
     rng = np.random.default_rng(0)
 
-    def video(claimed: int | None, fps: float | None, shape: tuple, layout: str, scale: float | None, stored: int) -> tuple:
+    def video(
+        claimed: int | None, fps: float | None, shape: tuple, layout: str, scale: float | None, stored: int
+    ) -> tuple:
         values = rng.random((stored, int(np.prod(shape))))
         frames = (values * 256).astype(np.uint8) if scale is None else (values * scale).astype("<f4")
         content = [{2: None, 4: frame.tobytes()[:-1]}.get(n, frame.tobytes()) for n, frame in enumerate(frames)]

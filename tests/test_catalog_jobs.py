@@ -1,6 +1,7 @@
 """Selecting, downloading, resuming and reconciling, on a small made-up catalog."""
 
 import io
+import os
 from functools import partial
 from urllib.error import HTTPError
 
@@ -8,11 +9,12 @@ import numpy as np
 import pytest
 
 from artloom.catalog import fetching, reconciliation
+from artloom.catalog.artists import artist_credits
 from artloom.catalog.download_folder import DownloadFolder
 from artloom.catalog.fetching import FetchLimits, http_fetcher
 from artloom.catalog.image_folder import scan_images
 from artloom.catalog.selection import Selection, plan_download
-from artloom.catalog.tables import Catalog, write_catalog_csv
+from artloom.catalog.tables import Catalog, read_catalog_csv, write_catalog_csv
 from artloom.catalog.training import TrainingForm
 from artloom.plans import catalog_jobs
 from artloom.plans.download import download_collection, resume_session, run_session
@@ -28,14 +30,24 @@ PICTURE = ppm(2, 2)
 
 @pytest.fixture(scope="module")
 def catalog(table) -> Catalog:
-    images = [("a", "h/a", 1), ("a", "h/a", 1), ("b", "h/b", 2), ("c", "h/c", 3), ("d", "h/d", 9), ("e", "h/e", None), ("f", None, 1)]
+    images = [
+        ("a", "h/a", 1),
+        ("a", "h/a", 1),
+        ("b", "h/b", 2),
+        ("c", "h/c", 3),
+        ("d", "h/d", 9),
+        ("e", "h/e", None),
+        ("f", None, 1),
+    ]
     objects = [
         (1, 'Two, "quoted"\nlines', "n.d.", "Painting", None, "oil"),
         (2, "Sketch", "N/A", "Painting", "Drawing", "ink"),
         (3, "Plate", None, "Print", "Etching", None),
     ]
     people = [(10, "Roe, Ann", None, None, 1), (11, "Poe/Bo", "1800", "Dutch", 0), (12, "Idle, Roe", None, None, 1)]
-    links = [(1, 11, "artist", 1), (1, 10, "artist", 2), (2, 10, "artist", 3), (3, 10, "donor", 4), (9, 10, "artist", 5)]
+    links = [
+        (1, 11, "artist", 1), (1, 10, "artist", 2), (2, 10, "artist", 3), (3, 10, "donor", 4), (9, 10, "artist", 5)
+    ]
     return Catalog(
         table("published_images", images),
         table("art_objects", objects),
@@ -108,7 +120,9 @@ def test_download_credits_all_artists_and_logs_its_filters(spark, exports, serve
 
 def test_sessions_upsert_images_append_to_the_log_and_replace_the_manifest(spark, catalog, server, tmp_path):
     folder = DownloadFolder(spark, str(tmp_path))
-    run_session(catalog, folder, Selection(), partial(server, b"old", refused="d", dropped="e"), FetchLimits(2, waves=3))
+    run_session(
+        catalog, folder, Selection(), partial(server, b"old", refused="d", dropped="e"), FetchLimits(2, waves=3)
+    )
     run_session(catalog, folder, Selection(["Painting"]), partial(server, b"new", refused="b"))
     assert_rows(folder.files().select("path", "content"), [("a.jpg", b"new"), ("b.jpg", b"old"), ("c.jpg", b"old")])
     assert_rows(folder.manifest().select("uuid"), [("a",)])
@@ -126,6 +140,28 @@ def test_sessions_upsert_images_append_to_the_log_and_replace_the_manifest(spark
     assert server.requests.value == 7
 
 
+def test_a_lost_worker_neither_loses_nor_repeats_an_image(spark, catalog, tmp_path):
+    died = tmp_path / "died"
+
+    def fetch(url: str, timeout: float) -> tuple[int, bytes]:
+        if url.startswith("h/c") and not died.exists():
+            died.touch()
+            os._exit(1)
+        return 200, PICTURE
+
+    folder = DownloadFolder(spark, str(tmp_path / "download"))
+    run_session(catalog, folder, load_fetcher=lambda: fetch, limits=FetchLimits(concurrency=1))
+    assert died.exists()
+    assert_rows(folder.history(), [(uuid, f"{uuid}.jpg", 1, "SUCCESS", True) for uuid in "abcde"])
+    assert folder.files().count() == 5
+
+
+def test_links_without_an_order_are_credited_in_the_order_of_their_file(spark, catalog, tmp_path):
+    (tmp_path / "objects_constituents.csv").write_text("roletype,constituentid,objectid\nartist,12,1\nartist,10,1\n")
+    links = read_catalog_csv(spark, str(tmp_path), ["links"]).links
+    assert_rows(artist_credits(links, catalog.constituents), [(1, "Idle, Roe, Roe, Ann", 2)])
+
+
 def test_resuming_fetches_only_what_is_broken_or_missing(spark, table, catalog, server, tmp_path):
     folder = DownloadFolder(spark, str(tmp_path))
     # A made-up stopped download: one complete file, one cut off, one without content and one unrelated.
@@ -161,7 +197,9 @@ def test_reconciling_a_folder_of_loose_files(spark, table, exports, tmp_path):
     result = catalog_jobs.reconcile_downloads(spark, str(tmp_path / "files"), exports, str(tmp_path / "out"))
 
     assert result.image_files == 5
-    assert_rows(result.export.drop("title"), [("a", "Poe/Bo", "n.d."), ("a", "Roe, Ann", "n.d."), ("b", "Roe, Ann", None)])
+    assert_rows(
+        result.export.drop("title"), [("a", "Poe/Bo", "n.d."), ("a", "Roe, Ann", "n.d."), ("b", "Roe, Ann", None)]
+    )
     assert_rows(result.images_per_artist, [("Poe/Bo", 1), ("Roe, Ann", 2)])
     write_files(reconciliation.lists_as_files(result.artist_lists), str(tmp_path / "lists"))
     written = {path.name: path.read_text() for path in (tmp_path / "lists").iterdir()}
@@ -176,7 +214,9 @@ def test_reconciling_a_folder_of_loose_files(spark, table, exports, tmp_path):
 
 
 def test_a_long_list_comes_in_parts_and_loses_no_line(spark):
-    entries = spark.range(1000).selectExpr("'Roe' AS preferreddisplayname", "id % 2 || '.jpg' AS filename", "id AS link_order")
+    entries = spark.range(1000).selectExpr(
+        "'Roe' AS preferreddisplayname", "id % 2 || '.jpg' AS filename", "id AS link_order"
+    )
     lists = reconciliation.artist_lists(entries, lines_per_part=100)
     assert lists.count() == 10
     assert_rows(reconciliation.listed_files(lists), [("Roe_images.txt", f"{n}.jpg", 500) for n in (0, 1)])
@@ -184,8 +224,13 @@ def test_a_long_list_comes_in_parts_and_loses_no_line(spark):
 
 def test_search_needs_the_flag_and_the_ranking_needs_a_credit(spark, exports):
     found = catalog_jobs.search_catalog(spark, exports, ["", "IDLE", "poe"])
-    assert_rows(found.select("term", "constituentid", "works_count", "rank"), [("", 10, 3, 1), ("", 12, 0, 2), ("IDLE", 12, 0, 1)])
-    assert_rows(catalog_jobs.rank_catalog_artists(spark, exports), [(1, 10, "Roe, Ann", "?", 3), (2, 11, "Poe/Bo", "1800", 1)])
+    assert_rows(
+        found.select("term", "constituentid", "works_count", "rank"),
+        [("", 10, 3, 1), ("", 12, 0, 2), ("IDLE", 12, 0, 1)],
+    )
+    assert_rows(
+        catalog_jobs.rank_catalog_artists(spark, exports), [(1, 10, "Roe, Ann", "?", 3), (2, 11, "Poe/Bo", "1800", 1)]
+    )
 
 
 def test_loading_keeps_types_and_repeated_rows(spark, catalog, exports, tmp_path):
@@ -196,8 +241,12 @@ def test_loading_keeps_types_and_repeated_rows(spark, catalog, exports, tmp_path
 
 
 def test_the_training_set_holds_only_readable_pictures(spark, table, catalog, tmp_path):
-    files = table("image_files", [("a.jpg", moment(0), PICTURE), ("b.jpg", moment(0), b""), ("c.jpg", moment(0), PICTURE)])
-    report = build_training_set(files, catalog, ["Roe, Ann", "Poe/Bo"], str(tmp_path), TrainingForm(side=4, low=-1, high=1))
+    files = table(
+        "image_files", [("a.jpg", moment(0), PICTURE), ("b.jpg", moment(0), b""), ("c.jpg", moment(0), PICTURE)]
+    )
+    report = build_training_set(
+        files, catalog, ["Roe, Ann", "Poe/Bo"], str(tmp_path), TrainingForm(side=4, low=-1, high=1)
+    )
     assert_rows(report.select("uuid", "artist", "status"), [("a", "Roe, Ann", "ok"), ("b", "Roe, Ann", "unreadable")])
     ((pixels,),) = rows_of(spark.read.parquet(str(tmp_path / "pictures" / "status=ok")), "pixels")
     expected = brute_force.resized(brute_force.picture(PICTURE), 4, 4) / 127.5 - 1

@@ -29,12 +29,14 @@ def run(spark, folders, tmp_path, capsys):
 
 def test_catalog_commands(spark, folders, tmp_path, run):
     write_catalog_csv(spark, read_catalog(spark, folders["odd"]), str(tmp_path / "csv"))
-    download = "download OUT/csv OUT/download --classification Painting --no-studies --fetcher artloom.standins:image_server"
+    options = "--classification Painting --no-studies --fetcher artloom.standins:image_server"
+    download = f"download OUT/csv OUT/download {options}"
     assert "images_final" in run(f"{download} --dry-run")
     assert ".jpg" in run(download)
-    assert "KEPT" in run(f"{download} --resume ppm")
     count = int(run("unpack OUT/download OUT/files --what images").split()[0])
     assert count == len(list((tmp_path / "files").glob("*.jpg"))) > 0
+    run("adopt OUT/files OUT/adopted")
+    assert "KEPT" in run(f"download OUT/csv OUT/adopted {options} --resume ppm")
     assert f"{count} image files" in run("reconcile OUT/download OUT/csv OUT/reconciled")
     assert "Quelvor" in run("training-set OUT/download OUT/csv OUT/training --artist 'Quelvor, Anzeth'")
     assert "Quelvor" in run("search-artists OUT/csv --term quelvor")
@@ -43,9 +45,14 @@ def test_catalog_commands(spark, folders, tmp_path, run):
 
 def test_picture_commands(spark, folders, tmp_path, run):
     write_csv(read_table(spark, folders["odd"], "paintings").drop("content"), str(tmp_path), "descriptions")
-    run("analyze IN/paintings.parquet OUT/a --detector artloom.standins:detector --face-model artloom.standins:face_model")
+    run(
+        "analyze IN/paintings.parquet OUT/a "
+        "--detector artloom.standins:detector --face-model artloom.standins:face_model"
+    )
     assert "100.0" in run("face-report OUT/a/face_results OUT/faces")
-    assert "animals" in run("composition-report OUT/descriptions.csv OUT/a/detections IN/detector_classes.parquet OUT/report")
+    assert "animals" in run(
+        "composition-report OUT/descriptions.csv OUT/a/detections IN/detector_classes.parquet OUT/report"
+    )
 
 
 def test_retrieval_commands(spark, folders, tmp_path, run):

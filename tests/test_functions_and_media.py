@@ -46,7 +46,10 @@ def test_template_values_are_inserted_literally(table):
 
 def test_confidence_in_crop_names_is_formatted_from_its_exact_value(table):
     confidences = [step / 1000 for step in range(1001)]
-    crops = table("filename string, class_name string, ordinal int, confidence double", [("p.jpg", "cat", 1, c) for c in confidences])
+    crops = table(
+        "filename string, class_name string, ordinal int, confidence double",
+        [("p.jpg", "cat", 1, c) for c in confidences],
+    )
     assert_rows(crops.select("confidence", crop_name()), [(c, f"p_cat_1_conf{c:.2f}.jpg") for c in confidences])
 
 

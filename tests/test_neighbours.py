@@ -52,17 +52,18 @@ def test_cell_search_with_fewer_vectors_than_asked_for(table):
 
 def test_cells_out_of_reach_are_skipped(table):
     points = POINTS["clustered"]
-    _, cells = partition_vectors(as_table(table, "vec_id", points), len(points), 8, cells=30, copies=1)
+    _, cells = partition_vectors(as_table(table, "vec_id", points), len(points), 8, copies=1)
     assert cells.sizes.sum() == len(points)
     assert cells.within(points, np.full(len(points), 4.0)).mean() < 0.25
 
 
 @pytest.mark.parametrize("shape", POINTS)
-def test_approximate_search_reaches_its_recall(table, shape):
+@pytest.mark.parametrize("limits", [SearchLimits(), SearchLimits(0, tile_bytes=10_000)], ids=["broadcast", "shards"])
+def test_approximate_search_reaches_its_recall(table, shape, limits):
     points = POINTS[shape]
     reach = {query: distance for query, _, _, distance in exact(points, points, 5, exclude_self=True)}
     queries, vectors = as_table(table, "query_id", points), as_table(table, "vec_id", points)
-    found = rows_of(NeighbourSearch(vectors, 5, exclude_self=True).approximate(queries, recall=0.9))
+    found = rows_of(NeighbourSearch(vectors, 5, exclude_self=True, limits=limits).approximate(queries, recall=0.9))
     assert len(found) == 5 * len(points)
     assert np.mean([distance <= reach[query] + 1e-9 for query, _, _, distance in found]) >= 0.9
 

@@ -13,13 +13,16 @@ from artloom.operators import distributions
 from artloom.operators.components import connected_components
 from artloom.operators.ranking import number_rows, sample_exact
 from artloom.operators.skew import build_side, cogroup_in_tiles, skew_join, split_groups
+from artloom.operators.summaries import MAX_LABELS, for_each_label
 from artloom.operators.tasks import OUTPUT_BATCH_BYTES, call_model, extend_batch, map_ordered_groups, per_worker
 from tests.compare import assert_rows, rows_of
 from tests.inspection import final_plan, settings
 
 
 def test_number_rows_spreads_a_hot_group_over_partitions(spark):
-    rows = spark.range(3000).selectExpr("if(id % 3 > 0, 'hot', string(id % 7)) AS name", "id * 37 % 1001 AS score", "id")
+    rows = spark.range(3000).selectExpr(
+        "if(id % 3 > 0, 'hot', string(id % 7)) AS name", "id * 37 % 1001 AS score", "id"
+    )
     seen, expected = Counter(), []
     for name, score, number in sorted(rows_of(rows), key=lambda row: (-row[1], row[2])):
         seen[name] += 1
@@ -39,7 +42,8 @@ def test_sample_is_exact_and_independent_of_partitioning(spark):
 
 
 def test_skew_join_lets_spark_split_a_hot_key_that_a_plain_join_keeps_whole(spark):
-    facts = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 4 > 0, 0, id) AS key", "md5(string(id)) AS value")
+    numbers = spark.range(0, 60_000, numPartitions=6)
+    facts = numbers.selectExpr("if(id % 4 > 0, 0, id) AS key", "md5(string(id)) AS value")
     totals = facts.groupBy("key").count()
     tight = {
         "spark.sql.shuffle.partitions": 8,
@@ -81,7 +85,14 @@ def test_tiles_meet_every_pair_of_a_key_exactly_once(spark):
 @pytest.mark.parametrize("task_edges", [10_000, 20])
 def test_components_of_a_long_chain_a_hub_and_a_pair(table, task_edges):
     chain = random.Random(0).sample(range(-50, 250), 300)
-    edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 1200)), (7001, 7000), (7000, 7001), (9, 9), (600, 600)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((1500, leaf) for leaf in range(1000, 1200)),
+        (7001, 7000),
+        (7000, 7001),
+        (9, 9),
+        (600, 600),
+    ]
     expected = [(node, -50) for node in chain] + [(node, 1000) for node in [1500, *range(1000, 1200)]]
     found = connected_components(table("a bigint, b bigint", edges), task_edges)
     assert_rows(found, [*expected, (7000, 7000), (7001, 7000)])
@@ -106,6 +117,11 @@ def test_density_is_null_without_spread(table):
     assert_rows(density.select("position", "density"), [(4, None)] * 3 + [(7, None)] * 3)
 
 
+def test_a_vocabulary_that_grows_with_the_data_is_refused(spark):
+    with pytest.raises(Exception, match="no vocabulary"):
+        for_each_label(spark.range(1).toDF("row"), spark.range(MAX_LABELS + 1)).collect()
+
+
 def test_a_failing_call_fails_only_its_row(table):
     called = call_model(table("x int", [(0,), (4,), (None,)]), lambda: lambda x: 8 // x, ["x"], "y int", ["x"])
     assert_rows(called.select("x", "y", "status"), [(0, None, "failed"), (4, 2, "ok"), (None, None, "failed")])
@@ -124,7 +140,9 @@ def test_a_loader_runs_once_per_process():
 def test_ordered_groups_arrive_whole_and_in_order_across_arrow_batches(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "-id AS place", "id").repartition(5)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        lists = map_ordered_groups(rows, ["key"], ["place"], lambda group: [([n for (n,) in group],)], ["id"], "ids array<bigint>")
+        lists = map_ordered_groups(
+            rows, ["key"], ["place"], lambda group: [([n for (n,) in group],)], ["id"], "ids array<bigint>"
+        )
         assert_rows(lists, [(0, list(range(98, -1, -2))), (1, list(range(99, 0, -2)))])
 
 

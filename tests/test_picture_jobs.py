@@ -9,12 +9,13 @@ from artloom import standins
 from artloom.faces import sql as face_sql
 from artloom.faces.analysis import analyze_crops
 from artloom.paintings import geometry, sql
+from artloom.paintings.archive import read_archive
 from artloom.paintings.attribution import AuthorModel, with_counts
+from artloom.paintings.clustering import cluster_compositions
 from artloom.paintings.composition import compare_traits
 from artloom.paintings.crops import extract_crops
 from artloom.paintings.detection import picture_status, run_detector
 from artloom.paintings.features import class_count_matrix
-from artloom.paintings.clustering import cluster_compositions
 from artloom.plans.attribution import attribute_held_out
 from artloom.plans.picture_analysis import analyze_pictures
 from artloom.plans.reports import write_composition_report, write_face_report
@@ -35,9 +36,11 @@ def crowded(spark, tmp_path_factory) -> str:
     rng, boxes = random.Random(3), []
     for box_idx in range(900):
         x, y, size = rng.uniform(-20, 40), rng.uniform(-20, 40), rng.choice([0, 0.3, 4, 11, 16, 24, 60])
-        corners = (0, 0, 8, 8) if box_idx % 9 == 0 else (x, y, x + size * rng.uniform(0.7, 1.4), y + size * rng.uniform(0.7, 1.4))
+        width, height = size * rng.uniform(0.7, 1.4), size * rng.uniform(0.7, 1.4)
+        corners = (0, 0, 8, 8) if box_idx % 9 == 0 else (x, y, x + width, y + height)
         image_id, class_name = rng.choice([0] * 12 + [1] * 6 + [2]), rng.choice(["person"] * 6 + ["dog", "dog", "cat"])
         boxes.append(box(image_id, box_idx, class_name, corners, rng.choice([0.5, 0.7, 0.9])))
+    boxes += [(3, *rest) for _, *rest in boxes[:40]]
     folder = tmp_path_factory.mktemp("crowded")
     odd_tables.write(folder)
     pq.write_table(odd_tables.to_arrow("detections", boxes + boxes[:50]), folder / "detections.parquet")
@@ -51,7 +54,20 @@ def test_overlap_groups_across_tiles(spark, crowded):
 
 def test_people_with_objects_across_tiles(spark, crowded):
     tables = read_table(spark, crowded, "detections"), read_table(spark, crowded, "detector_classes")
-    assert_matches_sql(geometry.people_with_objects(*tables, crowd=100, tile_boxes=25), crowded, sql.PEOPLE_WITH_OBJECTS)
+    assert_matches_sql(
+        geometry.people_with_objects(*tables, crowd=100, tile_boxes=25), crowded, sql.PEOPLE_WITH_OBJECTS
+    )
+
+
+def test_an_archive_is_read_from_descriptions_and_files(spark, tmp_path):
+    (tmp_path / "pictures" / "roe").mkdir(parents=True)
+    (tmp_path / "pictures" / "roe" / "a.jpg").write_bytes(ppm(2, 2))
+    names = ["roe/a.jpg", "roe/missing.jpg", "../d.csv"]
+    header = "filename,ru_title,ru_author,gpt_description,eng_title,eng_author\n"
+    (tmp_path / "d.csv").write_text(header + "".join(f"{name},,,,,NA\n" for name in names))
+    archive = read_archive(spark, str(tmp_path / "d.csv"), str(tmp_path / "pictures"))
+    expected = zip(range(3), names, ["NA"] * 3, [ppm(2, 2), None, None])
+    assert_rows(archive.select("image_id", "filename", "eng_author", "content"), expected)
 
 
 def test_a_failure_is_told_from_a_picture_without_boxes(table):
@@ -80,13 +96,18 @@ def test_the_picture_job_writes_its_stages_and_reuses_them(spark, folders, tmp_p
     options = {"sample_size": 40, "store_face_crops": True}
     summary = rows_of(analyze_pictures(archive, str(tmp_path), standins.detector, standins.face_model, **options))
     assert len(summary) == 40
-    for stage in ("crops/class_name=horse", "faces/gender=Woman/emotion=happy", "face_crops/gender=man/emotion=neutral"):
+    for stage in (
+        "crops/class_name=horse", "faces/gender=Woman/emotion=happy", "face_crops/gender=man/emotion=neutral"
+    ):
         assert (tmp_path / stage).is_dir()
 
     detections, crops = (spark.read.parquet(str(tmp_path / name)) for name in ("detections", "crops"))
     columns = ["image_id", "box_idx", "name", "content"]
-    assert_rows(crops.where("box_idx IS NOT NULL").select(columns), rows_of(extract_crops(archive, detections), *columns))
-    assert spark.read.parquet(str(tmp_path / "paintings")).selectExpr("sum(person + horse)").first()[0] == detections.count()
+    assert_rows(
+        crops.where("box_idx IS NOT NULL").select(columns), rows_of(extract_crops(archive, detections), *columns)
+    )
+    widened = spark.read.parquet(str(tmp_path / "paintings"))
+    assert widened.selectExpr("sum(person + horse)").first()[0] == detections.count()
 
     def unavailable():
         raise RuntimeError("the model must not be needed again")
@@ -130,8 +151,11 @@ def test_face_report_tables_equal_the_single_reports(spark, folders, tmp_path):
 
 
 def test_a_constant_trait_keeps_its_value(table):
-    profile = table("author string, paintings int, a_pct double, b double", [("x", 3, 10, 7), ("y", 2, 20, 7), ("z", 2, 30, 7)])
-    expected = [(trait, rank, value, 13.5) for trait, values in (("a", (0, 50, 100)), ("b", (7, 7, 7))) for rank, value in enumerate(values, 1)]
+    profile = table(
+        "author string, paintings int, a_pct double, b double", [("x", 3, 10, 7), ("y", 2, 20, 7), ("z", 2, 30, 7)]
+    )
+    scaled = {"a": (0, 50, 100), "b": (7, 7, 7)}
+    expected = [(trait, rank, value, 13.5) for trait in scaled for rank, value in enumerate(scaled[trait], start=1)]
     assert_rows(compare_traits(profile).select("trait", "author_rank", "scaled", "grand_mean"), expected)
 
 

@@ -43,7 +43,9 @@ def test_chunk_articles(spark, folder):
 
 def test_build_knowledge_base(spark, folder):
     first = brute_force.first_chunks(stored_rows(folder, "articles"))
-    expected = [(f"{doc}:{index}", doc, index, text, brute_force.embedding(text)) for text, (doc, index) in first.items()]
+    expected = [
+        (f"{doc}:{index}", doc, index, text, brute_force.embedding(text)) for text, (doc, index) in first.items()
+    ]
     assert_rows(jobs.build_knowledge_base(spark, folder), expected)
 
 
@@ -133,7 +135,9 @@ def held_out_accuracies(spark, folder: str) -> tuple[int, int, int]:
     assert all(predicted in leading and 0 <= probability <= 1 for _, _, predicted, probability in found)
     assert len({(*counts[row[0]], row[2]) for row in found}) == len({tuple(counts[row[0]]) for row in found})
     means = {author: np.mean(vectors, axis=0) for author, vectors in training.items()}
-    by_mean = sum(min(means, key=lambda name: np.square(means[name] - counts[n]).sum()) == author for n, author in held_out)
+    by_mean = sum(
+        min(means, key=lambda name: np.square(means[name] - counts[n]).sum()) == author for n, author in held_out
+    )
     return len(found), sum(row[1] == row[2] for row in found), by_mean
 
 
@@ -150,7 +154,8 @@ def test_attribute_authors_is_as_accurate_as_the_nearest_mean(spark):
 def test_prepare_training_set(spark, folder):
     selected = """
         SELECT uuid, min(preferreddisplayname) AS artist, content
-        FROM published_images JOIN image_files ON path = uuid || '.jpg' JOIN art_objects ON objectid = depictstmsobjectid
+        FROM published_images JOIN image_files ON path = uuid || '.jpg'
+        JOIN art_objects ON objectid = depictstmsobjectid
         JOIN objects_constituents USING (objectid) JOIN constituents USING (constituentid)
         WHERE classification = 'Painting' AND roletype = 'artist'
           AND preferreddisplayname IN ('Quelvor, Anzeth', 'Zostrané, Ilvok')
@@ -167,7 +172,15 @@ def test_prepare_training_set(spark, folder):
 
 def test_prepare_frames(spark, folder):
     expected = [
-        (clip["video_id"], index, 512, *frame.shape[::2], frame.mean(), frame.std(), frame[: len(frame) // 2, :256, 0].mean())
+        (
+            clip["video_id"],
+            index,
+            512,
+            *frame.shape[::2],
+            frame.mean(),
+            frame.std(),
+            frame[: len(frame) // 2, :256, 0].mean(),
+        )
         for clip in stored_rows(folder, "videos")
         for index, frame in brute_force.prepared_frames(clip)
     ]
@@ -186,7 +199,13 @@ def test_frame_edge_maps(spark, folder):
 
 def test_stylize_frames(spark, folder):
     expected = [
-        (clip["video_id"], pos, index, seed, brute_force.md5(bytes((value + seed + len(prompt)) % 256 for value in pixels)))
+        (
+            clip["video_id"],
+            pos,
+            index,
+            seed,
+            brute_force.md5(bytes((value + seed + len(prompt)) % 256 for value in pixels)),
+        )
         for clip in stored_rows(folder, "videos")
         for seed, (index, frame) in enumerate(brute_force.sampled_frames(clip), start=42)
         for pixels in [frame.tobytes()]
@@ -212,4 +231,6 @@ def test_restyle_videos(spark, folder):
     assert max(Counter(name for _, _, name in named if name).values(), default=1) == 1
     for pos, status, name in named:
         assert (name is None) == (status == "error")
-        assert name is None or (name.startswith(["atmosphere_blured_", "noir_distorted_"][pos]) and name.endswith(".mp4"))
+        assert name is None or (
+            name.startswith(["atmosphere_blured_", "noir_distorted_"][pos]) and name.endswith(".mp4")
+        )

@@ -39,7 +39,9 @@ def test_raw_documents_are_converted_and_failures_recorded(spark, table, tmp_pat
     raw = table("doc_id bigint, text binary", [(1, b"same"), (2, b"\xff"), (3, b"same")])
     indexer = Indexer(standins.letter_encoder, lambda: bytes.decode, drop_repeats=False)
     assert_rows(build_collection(raw, str(tmp_path), indexer).select("doc_id", "text"), [(1, "same"), (3, "same")])
-    assert_rows(spark.read.parquet(str(tmp_path / "last_conversion")).where("status = 'failed'").select("doc_id"), [(2,)])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "last_conversion")).where("status = 'failed'").select("doc_id"), [(2,)]
+    )
 
 
 def test_an_encoder_that_loses_a_text_fails_the_job(table):
@@ -56,7 +58,10 @@ def test_one_prompted_model_rewrites_and_answers_and_may_fail(table):
     assistant = Assistant.from_language_model(
         standins.letter_encoder, lambda: complete, "R[{history}|{question}]", "A[{context}|{question}]"
     )
-    passages = table("doc_id bigint, chunk_idx int, text string, embedding array<float>", [(1, 0, "aaa", brute_force.embedding("aaa"))])
+    passages = table(
+        "doc_id bigint, chunk_idx int, text string, embedding array<float>",
+        [(1, 0, "aaa", brute_force.embedding("aaa"))],
+    )
     questions = table("question string, history string", [("q", "h"), ("bbb", ""), ("{aaa}", "")])
     assert_rows(
         answer_questions(questions, Retriever(passages, 3), assistant),

@@ -35,7 +35,11 @@ def test_csv_without_a_needed_column_is_rejected(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("other_file", "complaint"),
-    [("name,id\n1,2\n", "does not conform"), ("id,name\nx,y\n", "CAST_INVALID_INPUT"), ("id,name\n1,a,b\n", "MALFORMED")],
+    [
+        ("name,id\n1,2\n", "does not conform"),
+        ("id,name\nx,y\n", "CAST_INVALID_INPUT"),
+        ("id,name\n1,a,b\n", "MALFORMED"),
+    ],
 )
 def test_csv_is_never_misread_in_silence(spark, tmp_path, other_file, complaint):
     (tmp_path / "a.csv").write_text("id,name\n1,2\n")

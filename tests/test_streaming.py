@@ -61,7 +61,10 @@ def test_each_message_is_routed_once(spark, tmp_path):
     output = deliver(tmp_path, "chat_messages", MESSAGES, lambda *job: routing.start_routing(spark, *job), crash=False)
     questions = [(1, 1, "first, but late"), (1, 2, "second"), (1, 3, "third"), (2, 0, "hi")]
     expected = [(conv_id, turn, "question", None, text) for conv_id, turn, text in questions]
-    assert_rows(routing.read_routed(spark, output), [*expected, (1, 0, "greeting", "Hello", None), (2, 1, "ignored", None, None)])
+    assert_rows(
+        routing.read_routed(spark, output),
+        [*expected, (1, 0, "greeting", "Hello", None), (2, 1, "ignored", None, None)],
+    )
 
 
 def test_transcripts_survive_a_restart_and_a_failing_responder(spark, tmp_path):
@@ -90,16 +93,25 @@ def test_transcripts_survive_a_restart_and_a_failing_responder(spark, tmp_path):
 
 def test_a_late_message_corrects_its_day(spark, tmp_path):
     output = deliver(tmp_path, "chat_messages", MESSAGES, lambda *job: totals.start_daily_totals(spark, *job))
-    assert_rows(totals.DAILY_TOTALS.read(spark, output), [(moment(0).date(), 4, 2, 3, 1), (moment(1).date(), 2, 2, 1, 0)])
+    assert_rows(
+        totals.DAILY_TOTALS.read(spark, output), [(moment(0).date(), 4, 2, 3, 1), (moment(1).date(), 2, 2, 1, 0)]
+    )
 
 
 def test_a_box_counts_once_and_a_painting_once_per_class(spark, table, tmp_path):
     def boxes(*entries: tuple) -> list[tuple]:
         return [(image_id, box_idx, 0, name, 0.5, 0.0, 0.0, 1.0, 1.0, moment(0)) for image_id, box_idx, name in entries]
 
-    paintings = table("image_id bigint, filename string, eng_author string", [(1, "a", "Roe"), (2, "b", "Roe"), (3, "c", None)])
-    deliveries = [boxes((1, 0, "dog"), (3, 0, "dog"), (9, 0, "dog")), boxes((1, 0, "dog"), (1, 1, "dog"), (1, 2, "cat"), (2, 0, "dog"))]
-    output = deliver(tmp_path, "detections", deliveries, lambda feed, out: totals.start_object_totals(spark, feed, paintings, out))
+    paintings = table(
+        "image_id bigint, filename string, eng_author string", [(1, "a", "Roe"), (2, "b", "Roe"), (3, "c", None)]
+    )
+    deliveries = [
+        boxes((1, 0, "dog"), (3, 0, "dog"), (9, 0, "dog")),
+        boxes((1, 0, "dog"), (1, 1, "dog"), (1, 2, "cat"), (2, 0, "dog")),
+    ]
+    output = deliver(
+        tmp_path, "detections", deliveries, lambda feed, out: totals.start_object_totals(spark, feed, paintings, out)
+    )
     assert_rows(totals.OBJECT_TOTALS.read(spark, output), [("Roe", "dog", 3, 2), ("Roe", "cat", 1, 1)])
 
 
@@ -108,7 +120,9 @@ def test_artist_totals_equal_the_batch_counts_after_more_batches_than_slots(spar
     (tmp_path / "inbox").mkdir()
     for number in range(5):
         pq.write_table(files.take(list(range(number, len(files), 5))), tmp_path / "inbox" / f"{number}.parquet")
-    stream = totals.start_artist_totals(spark, Feed(str(tmp_path / "inbox"), max_batch_bytes=1), catalog, str(tmp_path / "out"))
+    stream = totals.start_artist_totals(
+        spark, Feed(str(tmp_path / "inbox"), max_batch_bytes=1), catalog, str(tmp_path / "out")
+    )
     stream.awaitTermination()
     assert len(stream.recentProgress) == 5
     expected = rows_of(images_per_artist(read_table(spark, folders["odd"], "image_files"), catalog))
@@ -140,7 +154,9 @@ def collection(spark, folders, tmp_path_factory) -> str:
     return folder
 
 
-both_strategies = pytest.mark.parametrize("broadcast_bytes", [bot.BROADCAST_BYTES, 0], ids=["in tasks", "across the cluster"])
+both_strategies = pytest.mark.parametrize(
+    "broadcast_bytes", [bot.BROADCAST_BYTES, 0], ids=["in tasks", "across the cluster"]
+)
 
 
 @both_strategies

@@ -34,7 +34,8 @@ def test_decoding_skips_bad_frames_and_bad_videos(table):
     clip = encode_clip(FRAMES, 15)
     videos = table(ENCODED, [(1, 6, 15.0, clip[:-10]), (2, None, 30.0, clip), (3, 6, 15.0, b"no clip at all")])
     frames = decode_frames(videos, lossless_decoder).select("video_id", "frame_idx", "position", "data")
-    expected = [(1, n, n, FRAMES[n].tobytes()) for n in range(5)] + [(2, 2 * n, n, FRAMES[2 * n].tobytes()) for n in range(3)]
+    expected = [(1, n, n, FRAMES[n].tobytes()) for n in range(5)]
+    expected += [(2, 2 * n, n, FRAMES[2 * n].tobytes()) for n in range(3)]
     assert_rows(frames, expected)
 
 
@@ -43,7 +44,9 @@ def test_shuffled_frames_come_back_as_ordered_clips(spark, folders):
     clips = dict(rows_of(assemble_clips(frames, lossless_encoder), "video_id", "content"))
     for video in stored_rows(folders["odd"], "videos"):
         decoded = ClipReader(clips[video["video_id"]]) if video["video_id"] in clips else []
-        assert [frame.tolist() for frame in decoded] == [frame.tolist() for _, frame in brute_force.sampled_frames(video)]
+        assert [frame.tolist() for frame in decoded] == [
+            frame.tolist() for _, frame in brute_force.sampled_frames(video)
+        ]
 
 
 def test_the_model_gets_edge_maps_prompts_seeds_and_settings(spark, table, tmp_path):
@@ -53,8 +56,11 @@ def test_the_model_gets_edge_maps_prompts_seeds_and_settings(spark, table, tmp_p
         return control // 255 * np.uint8(seed)
 
     videos = table(ENCODED, [(1, 2, 15.0, encode_clip(FRAMES, 15)), (2, 0, 15.0, None)])
-    positives, stylist = [Prompt("soft light", "soft"), "harsh", "unpaired"], Stylist(lambda: generate, fixed_seed=False)
-    listed = write_restyled_clips(videos, positives, ["blur", "warp"], str(tmp_path), stylist, load_decoder=lossless_decoder)
+    positives = [Prompt("soft light", "soft"), "harsh", "unpaired"]
+    stylist = Stylist(lambda: generate, fixed_seed=False)
+    listed = write_restyled_clips(
+        videos, positives, ["blur", "warp"], str(tmp_path), stylist, load_decoder=lossless_decoder
+    )
     assert_rows(
         listed.select("video_id", "pos", "status", "n_frames", "name", "error"),
         [
