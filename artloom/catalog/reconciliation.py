@@ -1,6 +1,6 @@
 """Matching downloaded files to the catalog.
 
-``files`` is any table with one row per file and its name as ``path``; the content is never read. An *entry* pairs a
+``files`` has one row per file, with ``path`` and ``modified_at``; the content is never read. An *entry* pairs a
 downloaded image with one artist link of its work, so a joint work has an entry for each of its artists.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.catalog.artists import NOT_KNOWN, named_artist_links
-from artloom.catalog.tables import Catalog, artist_links, distinct_images
+from artloom.catalog.tables import IMAGE_SUFFIX, Catalog, artist_links, image_filename
 from artloom.functions.text import fill_template, safe_name
 from artloom.operators.ranking import number_rows
 from artloom.operators.skew import skew_join, split_groups
@@ -19,10 +19,8 @@ LINES_PER_PART = 100_000
 
 
 def downloaded_images(files: DataFrame, catalog: Catalog) -> DataFrame:
-    """The images that have a file and show a known work, with the file's and the work's columns."""
-    images = distinct_images(catalog.images.select("uuid", "depictstmsobjectid"))
-    present = images.join(files.drop("content").withColumnRenamed("path", "filename"), "filename")
-    return skew_join(present, catalog.objects, "objectid")
+    """The images that have a file and show a known work, with the file's time and the work's columns."""
+    return skew_join(_images_with_files(files, catalog.images), catalog.objects, "objectid")
 
 
 def entries(files: DataFrame, catalog: Catalog) -> DataFrame:
@@ -35,9 +33,9 @@ def images_per_artist(files: DataFrame, catalog: Catalog) -> DataFrame:
 
     Namesakes merge. Images are counted per work before they meet its links, so the entries are never built.
     """
-    per_work = downloaded_images(files, catalog).groupBy("objectid")
+    per_work = _images_with_files(files, catalog.images).groupBy("objectid")
     per_work = per_work.agg(F.count("*").alias("images"), F.max("modified_at").alias("last_file_at"))
-    named = _named(_with_artists(per_work, catalog))
+    named = _named(_with_artists(per_work.join(catalog.objects.select("objectid"), "objectid"), catalog))
     return named.groupBy("name").agg(F.sum("images").alias("images"), F.max("last_file_at").alias("last_file_at"))
 
 
@@ -77,6 +75,13 @@ def lists_as_files(lists: DataFrame) -> DataFrame:
     return lists.selectExpr("concat_ws('.', list_name, nullif(part, 0)) AS path", "text AS content")
 
 
+def _images_with_files(files: DataFrame, images: DataFrame) -> DataFrame:
+    """Repeated image rows are merged by file name, so that one shuffle serves both the merge and the join."""
+    named = images.groupBy(image_filename().alias("filename")).agg(F.max("depictstmsobjectid").alias("objectid"))
+    present = named.join(files.selectExpr("path AS filename", "modified_at"), "filename")
+    return present.withColumn("uuid", F.expr(f"left(filename, length(filename) - {len(IMAGE_SUFFIX)})"))
+
+
 def _with_artists(works: DataFrame, catalog: Catalog) -> DataFrame:
     return named_artist_links(skew_join(works, artist_links(catalog.links), "objectid"), catalog.constituents)
 

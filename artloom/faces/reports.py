@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from artloom.faces.flatten import MAN, WOMAN
-from artloom.functions.numbers import or_zero, percent
+from artloom.functions.numbers import percent
 from artloom.functions.text import capitalize
 from artloom.operators import distributions
 from artloom.operators.ranking import top_rows
-from artloom.operators.summaries import for_each_label, with_figures
+from artloom.operators.summaries import with_figures
 
 # The symbol shown beside each emotion, and beside any other label.
 EMOTION_SYMBOLS = {
@@ -79,11 +79,12 @@ def top_emotions(faces: DataFrame, count: int = 3) -> DataFrame:
 
 def emotion_gender_counts(faces: DataFrame) -> DataFrame:
     """Faces for every pair of an observed emotion and gender, zeros included, with each bar's ``stack_offset``."""
-    counts = _label_counts(faces, "emotion", "gender")
-    cells = for_each_label(counts.select("emotion").distinct(), counts.select("gender"))
-    filled = cells.join(counts, ["emotion", "gender"], "left").withColumn("faces", or_zero("faces"))
-    stacked = F.sum("faces").over(Window.partitionBy("emotion").orderBy("gender"))
-    return filled.withColumn("stack_offset", stacked - F.col("faces"))
+    genders = F.collect_set("gender").over(Window.partitionBy())
+    counts = _label_counts(faces, "emotion", "gender").withColumn("genders", genders)
+    cells = counts.selectExpr("emotion", "gender AS counted", "faces AS n", "explode(genders) AS gender")
+    return cells.groupBy("emotion", "gender").agg(
+        F.expr("sum(if(counted = gender, n, 0)) AS faces"), F.expr("sum(if(counted < gender, n, 0)) AS stack_offset")
+    )
 
 
 def mean_age_matrix(faces: DataFrame) -> DataFrame:

@@ -42,10 +42,10 @@ def histogram(values: DataFrame, bins: int, by: Sequence[str] = (), **overall: C
     A bin includes its lower edge, and the last one its upper edge too. A group of equal values spans that value
     plus and minus 0.5. Empty bins are kept. ``overall`` names further aggregates of the group to repeat in its rows.
     """
-    padding = "if(min(value) = max(value), 0.5D, 0D)"
-    ranged = with_group_figures(
-        values, by, F.expr(f"min(value) - {padding} AS low"), F.expr(f"max(value) + {padding} AS high")
-    )
+    # With the weights in use on both sides, Spark counts the values once and reuses the result for the range.
+    low, high = (f"{extreme}(value) FILTER (WHERE weight > 0)" for extreme in ("min", "max"))
+    padding = f"if({low} = {high}, 0.5D, 0D)"
+    ranged = with_group_figures(values, by, F.expr(f"{low} - {padding} AS low"), F.expr(f"{high} + {padding} AS high"))
 
     def edge(index: int | str) -> str:
         return f"low + {index} * ((high - low) / {bins})"

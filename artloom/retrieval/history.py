@@ -18,9 +18,14 @@ def chat_history(conversations: DataFrame, question_role: str = "user") -> DataF
     """
     complete = conversations.dropna(subset=["turn", "role", "text"])
     talks = complete.groupBy("conv_id").agg(F.expr("sort_array(collect_set((turn, role, text))) AS entries"))
-    asked = talks.select("*", F.inline(F.filter("entries", lambda entry: entry.role == question_role)))
-    earlier = F.expr("filter(entries, entry -> entry.turn < turn)")
-    history = F.array_join(F.transform(earlier, lambda entry: _entry(entry.role, entry.text)), ENTRY_SEPARATOR)
+    rendered = talks.select(
+        "conv_id",
+        F.col("entries.turn").alias("turns"),
+        F.transform("entries", lambda entry: _entry(entry.role, entry.text)).alias("lines"),
+        F.filter("entries", lambda entry: entry.role == question_role).alias("questions"),
+    )
+    history = F.array_join(F.expr("slice(lines, 1, int(array_position(turns, turn)) - 1)"), ENTRY_SEPARATOR)
+    asked = rendered.select("conv_id", "turns", "lines", F.inline("questions"))
     return asked.select("conv_id", "turn", F.col("text").alias("question"), history.alias("history"))
 
 
