@@ -15,6 +15,7 @@ from artloom.operators.summaries import with_group_figures
 from artloom.sources.scratch import checkpoint
 
 NOT_KNOWN = "?"
+LINKS_PER_PIECE = 1 << 20
 
 
 def match_names(constituents: DataFrame, patterns: Sequence[str], literal: bool = False) -> DataFrame:
@@ -82,12 +83,16 @@ def named_artist_links(links: DataFrame, constituents: DataFrame) -> DataFrame:
 def artist_credits(links: DataFrame, constituents: DataFrame) -> DataFrame:
     """Each work's credit line: the names of all its artists in link order, repeats kept, and their number.
 
-    A work's names are gathered only to become that one line, so a group is never larger than its own result.
+    Names are sorted and joined in fixed ranges of the unique ``link_order``, which bounds every group and spreads a
+    work with very many links over many tasks. Only the finished pieces of a line meet in one place.
     """
     named = named_artist_links(links, constituents).where("objectid IS NOT NULL AND preferreddisplayname IS NOT NULL")
-    return named.groupBy("objectid").agg(
-        F.expr("listagg(preferreddisplayname, ', ') WITHIN GROUP (ORDER BY link_order) AS artist"),
-        F.count("*").alias("n_names"),
+    pieces = named.groupBy("objectid", F.expr(f"link_order DIV {LINKS_PER_PIECE} AS piece")).agg(
+        F.expr("listagg(preferreddisplayname, ', ') WITHIN GROUP (ORDER BY link_order) AS names"),
+        F.expr("count(*) AS n_names"),
+    )
+    return pieces.groupBy("objectid").agg(
+        F.expr("listagg(names, ', ') WITHIN GROUP (ORDER BY piece) AS artist"), F.expr("sum(n_names) AS n_names")
     )
 
 

@@ -88,7 +88,7 @@ class DownloadFolder:
         return read_csv(self.spark, f"{self.path}/manifest.csv", _MANIFEST, header=MANIFEST_COLUMNS)
 
     def replace_manifest(self, images: DataFrame) -> None:
-        write_csv(images.select(*MANIFEST_COLUMNS), self.path, "manifest")
+        write_csv(images.select(*MANIFEST_COLUMNS), self.path, "manifest", replace=True)
 
     def history(self) -> DataFrame:
         """Per attempted image: its ``attempts`` over all sessions, the ``last_status``, and ``in_manifest``."""

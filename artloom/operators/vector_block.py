@@ -101,10 +101,8 @@ class VectorBlock:
                     kth = np.partition(scores[unbounded], self.k - 1)[:, self.k - 1]
                     bounds[visitors[unbounded]] = np.abs(kth + own[unbounded])
                 limits = bounds[visitors] * (1 + error) - own * (1 - error) + np.finfo(np.float32).tiny
-                limits = np.minimum(limits, np.finfo(scores.dtype).max).astype(scores.dtype)
-                passed = scores <= limits[:, None]
-                hopeful = passed.any(axis=1)
-                owners, places = np.divmod(np.flatnonzero(passed[hopeful]), scores.shape[1])
+                hopeful = scores.min(axis=1) <= limits
+                owners, places = np.divmod(np.flatnonzero(scores[hopeful] <= limits[hopeful, None]), scores.shape[1])
                 candidates.append((visitors[hopeful][owners], self._by_cell[start + places]))
                 waiting += len(owners)
                 if waiting > best.size:

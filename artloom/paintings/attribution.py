@@ -39,7 +39,7 @@ class AuthorModel:
         )
         side_by_side(
             spark,
-            lambda: self.regression.write().overwrite().save(f"{folder}/regression"),
+            lambda: self.regression.save(f"{folder}/regression"),
             lambda: write_table(labels, folder, "labels"),
         )
 

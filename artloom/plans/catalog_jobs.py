@@ -48,7 +48,7 @@ def rank_catalog_artists(spark: SparkSession, catalog_folder: str, count: int =
 def reconcile_downloads(
     spark: SparkSession, download_folder: str, catalog_folder: str, output_folder: str
 ) -> Reconciliation:
-    """Match downloaded files to the catalog and write ``dataset_info.csv``, ``images_per_artist`` and ``artist_lists``.
+    """Match downloaded files to the catalog and replace ``dataset_info.csv``, ``images_per_artist``, ``artist_lists``.
 
     ``download_folder`` is a folder that the download job wrote, or any folder of loose image files.
     """
@@ -60,7 +60,7 @@ def reconcile_downloads(
     counts = names.groupBy("name").agg(F.count("*").alias("images"))
 
     def write_export() -> DataFrame:
-        path = write_csv(export, output_folder, "dataset_info")
+        path = write_csv(export, output_folder, "dataset_info", replace=True)
         return read_csv(spark, path, export.schema, header=export.columns)
 
     return Reconciliation(
@@ -68,7 +68,7 @@ def reconcile_downloads(
             spark,
             files.where(F.col("path").endswith(IMAGE_SUFFIX)).count,
             write_export,
-            lambda: write_table(counts, output_folder, "images_per_artist"),
-            lambda: write_table(reconciliation.artist_lists(entries), output_folder, "artist_lists"),
+            lambda: write_table(counts, output_folder, "images_per_artist", replace=True),
+            lambda: write_table(reconciliation.artist_lists(entries), output_folder, "artist_lists", replace=True),
         )
     )

@@ -25,7 +25,10 @@ _STORED = f"chunk_id string, {PASSAGES}, text_digest binary, load_no int"
 
 @dataclass(frozen=True)
 class Indexer:
-    """How articles become vectors. Without a converter their ``text`` is taken to be Markdown already."""
+    """How articles become vectors. Without a converter their ``text`` is taken to be Markdown already.
+
+    With one, each article's outcome is recorded in the collection folder's table ``last_conversion``.
+    """
 
     load_encoder: Loader[Encoder]
     load_converter: Loader[Converter] | None = None
@@ -36,7 +39,8 @@ class Indexer:
 
 def build_collection(articles: DataFrame, folder: str, indexer: Indexer) -> DataFrame:
     """Index ``articles`` (``doc_id``, ``text``) as load 1 of a collection, replacing any earlier one, and return it."""
-    write_table(_embedded(_chunks(articles, folder, indexer), indexer, load_no=1), folder, CHUNKS, ["load_no"])
+    passages = _embedded(_chunks(articles, folder, indexer), indexer, load_no=1)
+    write_table(passages, folder, CHUNKS, ["load_no"], replace=True)
     return read_collection(articles.sparkSession, folder)
 
 
@@ -75,7 +79,8 @@ def write_answers(
 def _chunks(articles: DataFrame, folder: str, indexer: Indexer) -> DataFrame:
     texts = articles.select("doc_id", "text")
     if indexer.load_converter:
-        converted = write_table(convert_documents(texts, indexer.load_converter, "text"), folder, "last_conversion")
+        converted = convert_documents(texts, indexer.load_converter, "text")
+        converted = write_table(converted, folder, "last_conversion", replace=True)
         texts = converted.selectExpr("doc_id", "markdown AS text")
     chunks = chunk_documents(texts, indexer.chunk_size, indexer.chunk_overlap)
     if indexer.drop_repeats:

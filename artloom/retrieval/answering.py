@@ -10,6 +10,7 @@ from artloom.functions.text import fill_template
 from artloom.operators.tasks import Loader, call_model, per_worker, task_count
 from artloom.retrieval.collection import Retriever
 from artloom.retrieval.embedding import Encoder, embed_texts
+from artloom.retrieval.search import context
 from artloom.sources.scratch import checkpoint
 
 REWRITE_TEMPLATE = "Rewrite for search.\nHistory: {history}\nQuestion: {question}"
@@ -87,8 +88,7 @@ def answer_questions(
 
     searches = asked.selectExpr("query_id", "coalesce(rewritten_query, question) AS text")
     vectors = embed_texts(searches, assistant.load_encoder, keep=["query_id"])
-    informed = retriever.with_context(asked, vectors).withColumn("best_docs", F.col("hits.text"))
-
+    informed = retriever.with_passages(asked, vectors).repartition(tasks, "query_id")
+    informed = informed.withColumns({"best_docs": F.col("hits.text"), "context": context()})
     keep = [*rewritten.columns, "best_docs"]
-    informed = informed.select(*keep, "context").repartition(tasks)
     return call_model(informed, assistant.load_answerer, ["context", "question"], "answer string", keep).drop("status")

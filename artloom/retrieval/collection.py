@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from artloom.operators.neighbours import NeighbourSearch, SearchLimits
-from artloom.retrieval.search import assemble_context
+from artloom.retrieval.search import attach_passages
 
 CHUNKS = "chunks"
 PASSAGE_KEY = ("doc_id", "chunk_idx")
@@ -22,6 +22,6 @@ class Retriever:
         self._passages = passages
         self._search = NeighbourSearch(passages.select(*PASSAGE_KEY, "embedding"), count, limits=limits)
 
-    def with_context(self, queries: DataFrame, embeddings: DataFrame) -> DataFrame:
-        """Add ``hits`` and ``context`` to ``queries``, given the ``embedding`` of each ``query_id``."""
-        return assemble_context(queries, self._search.exact(embeddings), self._passages, PASSAGE_KEY)
+    def with_passages(self, queries: DataFrame, embeddings: DataFrame) -> DataFrame:
+        """Add the ``hits`` with their texts to ``queries``, given the ``embedding`` of each ``query_id``."""
+        return attach_passages(queries, self._search.exact(embeddings), self._passages, PASSAGE_KEY)

@@ -9,12 +9,15 @@ HUMAN, ASSISTANT = "human", "assistant"
 ENTRY_FORMAT = "\nRole: %s\n Content: %s"
 ENTRY_SEPARATOR = "\n"
 
+QUESTIONS_PER_PORTION = 32
+
 
 def chat_history(conversations: DataFrame, question_role: str = "user") -> DataFrame:
     """``conv_id``, ``turn``, ``question`` and the ``history`` of all earlier turns, for every row of ``question_role``.
 
-    Incomplete rows are ignored and repeated ones count once. A conversation is gathered into one row, which is no
-    more than the history of its last question holds anyway.
+    Incomplete rows are ignored and repeated ones count once. A conversation is rendered once, into a row as large as
+    the history of its last question. All its histories together grow with the square of its length, so its questions
+    are shared out in portions before any history is put together.
     """
     complete = conversations.dropna(subset=["turn", "role", "text"])
     talks = complete.groupBy("conv_id").agg(F.expr("sort_array(collect_set((turn, role, text))) AS entries"))
@@ -24,8 +27,12 @@ def chat_history(conversations: DataFrame, question_role: str = "user") -> DataF
         F.transform("entries", lambda entry: _entry(entry.role, entry.text)).alias("lines"),
         F.filter("entries", lambda entry: entry.role == question_role).alias("questions"),
     )
+    firsts = F.expr(f"explode(sequence(1, greatest(size(questions), 1), {QUESTIONS_PER_PORTION}))")
+    portions = rendered.withColumn("first", firsts).selectExpr(
+        "conv_id", "turns", "lines", "first", f"slice(questions, first, {QUESTIONS_PER_PORTION}) AS questions"
+    )
+    asked = portions.repartition("conv_id", "first").select("conv_id", "turns", "lines", F.inline("questions"))
     history = F.array_join(F.expr("slice(lines, 1, int(array_position(turns, turn)) - 1)"), ENTRY_SEPARATOR)
-    asked = rendered.select("conv_id", "turns", "lines", F.inline("questions"))
     return asked.select("conv_id", "turn", F.col("text").alias("question"), history.alias("history"))
 
 

@@ -49,7 +49,8 @@ def rerank_context(spark: SparkSession, sf_dir: str) -> DataFrame:
     passages = read_table(spark, sf_dir, "documents").where("text IS NOT NULL").withColumnRenamed("doc_id", "vec_id")
     queries, members = _queries(spark, sf_dir), _vectors(spark, sf_dir).join(passages, "vec_id", "left_semi")
     best = search.rerank(NeighbourSearch(checkpoint(members), 10, exclude_self=True).exact(queries), keep=3)
-    return search.assemble_context(queries.select("query_id"), best, passages, ["vec_id"]).selectExpr(
+    informed = search.attach_passages(queries.select("query_id"), best, passages, ["vec_id"])
+    return informed.withColumn("context", search.context()).selectExpr(
         "query_id", "hits.vec_id AS hit_ids", "get(hits.relevance, 0) AS best_relevance", "context"
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from artloom.operators.skew import build_side, skew_join
@@ -18,13 +18,17 @@ def rerank(hits: DataFrame, keep: int = 3) -> DataFrame:
     return hits.where(f"rank <= {keep}").withColumn("relevance", F.expr("1 - distance / sqrt(2)"))
 
 
-def assemble_context(queries: DataFrame, hits: DataFrame, passages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to every query its ``hits`` in rank order, each with its passage's ``text``, and their joined ``context``.
+def attach_passages(queries: DataFrame, hits: DataFrame, passages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to every query the list of its ``hits`` in rank order, possibly empty, each with its passage's ``text``.
 
-    Texts are looked up only now, so the search never carries them. A query without hits gets empty values.
+    Texts are looked up only now, so the search never carries them.
     """
     found = skew_join(passages.select(*keys, "text"), build_side(hits), keys)
     hit = F.struct("rank", *found.drop("query_id", "rank").columns)
     gathered = found.groupBy("query_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
-    answered = queries.join(gathered, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
-    return answered.withColumn("context", F.array_join("hits.text", PASSAGE_SEPARATOR))
+    return queries.join(gathered, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
+
+
+def context() -> Column:
+    """The texts of a query's ``hits``, best first, as they are put into a prompt."""
+    return F.array_join("hits.text", PASSAGE_SEPARATOR)

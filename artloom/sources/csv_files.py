@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from artloom.functions.text import sql_text
+from artloom.sources.paths import save_mode
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null. No real text
 # holds this pair of Unicode noncharacters.
@@ -49,13 +50,12 @@ def read_csv(
     return fields.selectExpr(*(typed.format(field.name, words, field.dataType.simpleString()) for field in declared))
 
 
-def write_csv(rows: DataFrame, folder: str, name: str) -> str:
-    """Write ``rows`` as the CSV table ``{folder}/{name}.csv``, replacing its earlier version, and return its path.
+def write_csv(rows: DataFrame, folder: str, name: str, replace: bool = False) -> str:
+    """Write ``rows`` as the CSV table ``{folder}/{name}.csv`` and return its path. It must be new unless ``replace``.
 
     A table without rows still gets its header.
     """
     path = f"{folder}/{name}.csv"
-    rows.write.csv(
-        path, "overwrite", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    writer = rows.write.mode(save_mode(rows.sparkSession, path, replace))
+    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return path

@@ -19,6 +19,17 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def save_mode(spark: SparkSession, path: str, replace: bool) -> str:
+    """The mode for writing a table. Even with ``replace``, only a folder that a Spark job wrote may be in the way."""
+    if not replace:
+        return "errorifexists"
+    filesystem, location = hadoop_path(spark, path)
+    is_table = is_committed(spark, path) or exists(spark, f"{path}/_temporary")
+    if not is_table and filesystem.exists(location) and filesystem.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{path} is not a table that Spark wrote, so it is not replaced.")
+    return "overwrite"
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and authority, so that it means the same on every executor."""
     filesystem, location = hadoop_path(spark, path)

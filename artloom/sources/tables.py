@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from artloom.sources.paths import exists, is_committed
+from artloom.sources.paths import exists, is_committed, save_mode
 from artloom.sources.schemas import SCHEMAS
 
 Result = TypeVar("Result")
@@ -50,19 +50,22 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**options)
 
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as the Parquet table ``{folder}/{name}``, replacing its earlier version, and read it back."""
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), replace: bool = False
+) -> DataFrame:
+    """Write ``rows`` as the Parquet table ``{folder}/{name}`` and read it back. It must be new unless ``replace``."""
     path = f"{folder}/{name}"
-    writer(rows).option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    mode = save_mode(rows.sparkSession, path, replace)
+    writer(rows).option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by))
     return _read_back(rows, path)
 
 
 def write_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like ``write_table``, but a table that an earlier run finished is reused and ``rows`` are not computed."""
+    """Reuse the table if an earlier run finished it, without computing ``rows``; otherwise write it afresh."""
     path = f"{folder}/{name}"
     if is_committed(rows.sparkSession, path):
         return _read_back(rows, path)
-    return write_table(rows, folder, name, partition_by)
+    return write_table(rows, folder, name, partition_by, replace=True)
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -51,7 +51,7 @@ class Totals:
         measures = before.drop(*self.keys).columns
         merged = (F.expr(f"{self.merge.get(name, 'sum')}({name}) AS {name}") for name in measures)
         totals = before.unionByName(figures).groupBy(*self.keys).agg(*merged, F.expr(f"{batch_id}L AS batch"))
-        write_table(totals, f"{output_folder}/totals", f"slot-{batch_id % _SLOTS}")
+        write_table(totals, f"{output_folder}/totals", f"slot-{batch_id % _SLOTS}", replace=True)
 
 
 ARTIST_TOTALS = Totals("name string, images bigint, last_file_at timestamp", ["name"], {"last_file_at": "max"})

@@ -1,7 +1,7 @@
 """A vector collection that follows a stream of uploads: each source's newest version replaces its older chunks.
 
 The collection is a plain Parquet table, partitioned into buckets by a hash of the source. A micro-batch rewrites only
-the buckets in which a source changed. Besides its chunks, every source has one row without a ``chunk_idx`` that
+the buckets of the sources it brings. Besides its chunks, every source has one row without a ``chunk_idx`` that
 records its version, so an old version cannot come back even after a blank one has removed all chunks.
 """
 
@@ -49,7 +49,8 @@ def start_collection_updates(
         # batch starts from there, so it embeds nothing again and does not depend on half-replaced buckets.
         staged = f"{folder}/staging/batch={batch_id}"
         if not (exists(spark, staged) and is_committed(spark, f"{folder}/staging")):
-            write_table(merged_buckets(batch).withColumn("batch", F.lit(batch_id)), folder, "staging", ["batch"])
+            merged = merged_buckets(batch).withColumn("batch", F.lit(batch_id))
+            write_table(merged, folder, "staging", ["batch"], replace=True)
         collection.replace_partitions(read_or_empty(spark, staged, _STORED))
 
     return uploads.for_each_batch(uploads.read(spark, "articles"), folder, update)

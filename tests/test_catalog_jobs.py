@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from artloom.catalog import fetching, reconciliation
-from artloom.catalog.artists import artist_credits
+from artloom.catalog.artists import LINKS_PER_PIECE, artist_credits
 from artloom.catalog.download_folder import DownloadFolder
 from artloom.catalog.fetching import FetchLimits, http_fetcher
 from artloom.catalog.image_folder import scan_images
@@ -162,6 +162,13 @@ def test_links_without_an_order_are_credited_in_the_order_of_their_file(spark, c
     assert_rows(artist_credits(links, catalog.constituents), [(1, "Idle, Roe, Roe, Ann", 2)])
 
 
+def test_a_credit_line_keeps_its_order_across_pieces(table, catalog):
+    people = {10: "Roe, Ann", 11: "Poe/Bo", 12: "Idle, Roe"}
+    links = [(1, 10 + n * n % 7 % 3, "artist", n * LINKS_PER_PIECE // 4) for n in range(-20, 20)]
+    credits = artist_credits(table("objects_constituents", links).repartition(3), catalog.constituents)
+    assert_rows(credits, [(1, ", ".join(people[link[1]] for link in links), 40)])
+
+
 def test_resuming_fetches_only_what_is_broken_or_missing(spark, table, catalog, server, tmp_path):
     folder = DownloadFolder(spark, str(tmp_path))
     # A made-up stopped download: one complete file, one cut off, one without content and one unrelated.

@@ -10,7 +10,7 @@ from artloom.plans.queries import STANDIN_ASSISTANT, STANDIN_INDEXER
 from artloom.retrieval.answering import Assistant, answer_questions
 from artloom.retrieval.collection import Retriever
 from artloom.retrieval.embedding import embed_texts
-from artloom.retrieval.history import chat_history
+from artloom.retrieval.history import QUESTIONS_PER_PORTION, chat_history
 from artloom.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -49,6 +49,13 @@ def test_an_encoder_that_loses_a_text_fails_the_job(table):
         embed_texts(table(ARTICLES, [(1, "a")]), lambda: lambda texts: np.zeros((0, 2))).collect()
 
 
+def test_a_long_conversation_gives_every_question_its_whole_history(table):
+    turns = [(1, turn, "user", f"q{turn}") for turn in range(3 * QUESTIONS_PER_PORTION + 1)]
+    lines = [f"\nRole: user\n Content: {text}" for *_, text in turns]
+    expected = [(1, turn, text, "\n".join(lines[:turn])) for _, turn, _, text in turns]
+    assert_rows(chat_history(table("conversations", turns)), expected)
+
+
 def test_one_prompted_model_rewrites_and_answers_and_may_fail(table):
     def complete(prompt: str) -> str:
         if prompt in ("R[|bbb]", "A[aaa|{aaa}]"):

@@ -64,7 +64,23 @@ def test_a_finished_table_is_reused_and_an_unfinished_one_is_not(spark, tmp_path
         write_once(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"), str(tmp_path), "t")
     assert_rows(write_once(spark.range(1), str(tmp_path), "t"), [(0,)])
     assert_rows(write_once(spark.range(5), str(tmp_path), "t"), [(0,)])
-    assert write_table(spark.range(5), str(tmp_path), "t").count() == 5
+    assert write_table(spark.range(5), str(tmp_path), "t", replace=True).count() == 5
+
+
+def test_nothing_is_replaced_unasked_and_foreign_files_never(spark, tmp_path):
+    write_table(spark.range(1), str(tmp_path), "t")
+    with pytest.raises(Exception, match="already exists"):
+        write_table(spark.range(1), str(tmp_path), "t")
+
+    (tmp_path / "pictures").mkdir()
+    foreign = [tmp_path / "pictures" / "mine.jpg", tmp_path / "manifest.csv"]
+    for path in foreign:
+        path.write_text("mine")
+    with pytest.raises(FileExistsError):
+        write_once(spark.range(1), str(tmp_path), "pictures")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path), "manifest", replace=True)
+    assert [path.read_text() for path in foreign] == ["mine", "mine"]
 
 
 def test_only_small_scans_are_spread(spark):
