@@ -23,6 +23,7 @@ from artloom.sources.paths import exists, next_partition
 from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import read_or_empty, writer
 
+# The first line of every session in the log.
 SESSION_HEADING = "New Download Session Started"
 
 _MANIFEST = ", ".join(f"{name} string" for name in MANIFEST_COLUMNS)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from artloom.operators.skew import skew_join
 from artloom.operators.tasks import map_batches
-from artloom.sources.scratch import checkpoint
+from artloom.sources.scratch import new_folder
+from artloom.sources.tables import write_table
 
 TASK_EDGES = 1_000_000
 
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         return labels
     for targets in reversed(merges):
         inherited = skew_join(targets, labels.toDF("target", "component"), "target", "left")
-        labels = checkpoint(inherited.selectExpr("node", "coalesce(component, target) AS component"))
+        labels = _saved(inherited.selectExpr("node", "coalesce(component, target) AS component"))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     return skew_join(labels, smallest, "component").selectExpr("node", "smallest AS component")
 
@@ -51,15 +52,20 @@ def smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a table in the shared folder. Unlike a checkpoint, it gives later joins its true size."""
+    return write_table(rows, new_folder(rows.sparkSession, "components"), "pass")
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return _saved(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.selectExpr(
         "explode(array(a, b)) AS node", f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS target"
     )
-    return checkpoint(ends.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS target")))
+    return _saved(ends.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS target")))
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

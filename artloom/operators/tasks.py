@@ -56,8 +56,10 @@ def ship_library(spark: SparkSession) -> None:
 
 def task_count(rows: DataFrame) -> int:
     """Partitions for a stage whose cost lies in Python. Adaptive execution would size it by its few bytes."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    context = rows.sparkSession.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def per_worker(load: Loader[Model]) -> Loader[Model]:

@@ -87,6 +87,11 @@ class VectorBlock:
                 yield np.flatnonzero(visiting), start, stop
 
     def _fill(self, best_rows: np.ndarray, best: np.ndarray, queries: np.ndarray, visits: Iterator[tuple]) -> None:
+        """Screen the visited members step by step against each query's ``bound``, its k-th distance so far.
+
+        A score is a squared distance less the query's own squared length. Candidates are admitted in portions, and
+        each admission tightens the bounds.
+        """
         moved = queries - self._origin
         squares = np.square(moved).sum(axis=1)
         factors = np.hstack([-2 * moved, np.ones((len(moved), 1))], dtype=_screening_type(moved))

@@ -94,6 +94,7 @@ def _groups_across_tiles(boxes: DataFrame, tile_boxes: int) -> DataFrame:
     boxes = checkpoint(boxes.withColumn("node", F.monotonically_increasing_id()))
     placed = _in_grid(_in_grid(boxes.where("x2 > x1 AND y2 > y1"), "x"), "y").drop("box_idx", "confidence")
     cell = ["image_id", "x_scale", "x_cell", "y_scale", "y_cell"]
+    # The cell meets itself, and Spark needs the two sides of a cogroup to have columns of their own.
     twin = placed.toDF(*placed.columns)
     edges = cogroup_in_tiles(placed, twin, cell, _spanning_edges, "a bigint, b bigint", tile_boxes)
     labelled = boxes.join(connected_components(edges), "node", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from artloom.functions.text import WHITE_SPACE, strip
 from artloom.operators.tasks import Loader, call_model, map_rows
 
+# The longest chunk, and the most that it repeats of the one before, in code points.
 CHUNK_SIZE = 1500
 CHUNK_OVERLAP = 32
 # Where a text may be cut, from the coarsest place to the finest: paragraphs, lines, words, characters.

@@ -68,14 +68,11 @@ def start_bot(
     outbox = BucketedTable(spark, f"{output_folder}/outbox", _OUTBOX, "conv_id", buckets)
 
     def reply(batch: DataFrame, batch_id: int) -> None:
-        sent = outbox.near(batch).where(f"batch < {batch_id}")
-        earlier = skew_join(sent, batch.select("conv_id").distinct(), "conv_id", "left_semi")
-        deliveries = earlier.select(*batch.columns, "reply", "batch")
-        deliveries = deliveries.union(batch.selectExpr("*", "NULL", f"{batch_id}L")).groupBy(*batch.columns)
-        known = deliveries.agg(F.min("batch").alias("batch"), F.max("reply").alias("reply"))
-
-        greetings = known.where(f"question IS NULL AND batch = {batch_id}").withColumn("reply", F.lit(greeting))
-        answers = answer(_waiting_chats(known.where("question IS NOT NULL"), batch_id))
+        chats = checkpoint(_waiting_chats(batch, outbox.near(batch).where(f"batch < {batch_id}")))
+        new = chats.select("conv_id", F.inline("new"))
+        greetings = new.where("question IS NULL").withColumn("reply", F.lit(greeting))
+        asking = chats.selectExpr("conv_id", "history", "filter(new, one -> one.question IS NOT NULL) AS pending")
+        answers = answer(asking.where("size(pending) > 0"))
         replies = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), answers, greetings)
         addressed = outbox.with_bucket(replies).withColumn("batch", F.lit(batch_id))
         outbox.replace_partitions(addressed.hint("rebalance", "bucket"), "batch")
@@ -90,18 +87,23 @@ def read_outbox(spark: SparkSession, output_folder: str) -> DataFrame:
     return read_or_empty(spark, f"{output_folder}/outbox", _OUTBOX)
 
 
-def _waiting_chats(questions: DataFrame, batch_id: int) -> DataFrame:
-    """One row per chat with new questions: its ``history`` so far, and the ``pending`` questions in order.
+def _waiting_chats(arrivals: DataFrame, sent: DataFrame) -> DataFrame:
+    """One row per chat that has written: its ``history`` so far, and its ``new`` messages in order, each once.
 
-    The row holds no more than the history that the model gets with the chat's last question.
+    The row holds little more than the history that the model gets with the chat's last question.
     """
-    is_new = F.col("batch") == batch_id
-    answered = F.struct("batch", "received_at", "turn", exchange("question", "reply").alias("text"))
-    chats = questions.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.when(~is_new, answered)))["text"], ENTRY_SEPARATOR).alias("history"),
-        F.sort_array(F.collect_list(F.when(is_new, F.struct("received_at", "turn", "question")))).alias("pending"),
+    earlier = skew_join(sent, arrivals.select("conv_id").distinct(), "conv_id", "left_semi")
+    entries = F.when(F.isnotnull("question"), exchange("question", "reply"))
+    messages = earlier.unionByName(arrivals, allowMissingColumns=True).withColumns(
+        {"message": F.struct("received_at", "turn", "question"), "entries": entries}
     )
-    return chats.where("size(pending) > 0")
+    chats = messages.groupBy("conv_id").agg(
+        F.expr("collect_set(message) FILTER (WHERE batch IS NULL) AS arrived"),
+        F.expr("sort_array(collect_list((batch, message, entries)) FILTER (WHERE batch IS NOT NULL)) AS answered"),
+    )
+    history = F.array_join("answered.entries", ENTRY_SEPARATOR)
+    new = F.sort_array(F.array_except("arrived", "answered.message"))
+    return chats.select("conv_id", history.alias("history"), new.alias("new")).repartition(task_count(chats), "conv_id")
 
 
 def _answering_strategy(
@@ -135,7 +137,7 @@ def _answer_in_tasks(block: Broadcast, assistant: Assistant, chats: DataFrame) -
         for batch in in_slices(batches, ENCODER_BATCH):
             yield from to_batches(converse(list(records(batch, ["conv_id", "history", "pending"]))), reply_types)
 
-    yield map_batches(chats.repartition(task_count(chats), "conv_id"), run, _REPLIES)
+    yield map_batches(chats, run, _REPLIES)
 
 
 def _answer_across_cluster(retriever: Retriever, assistant: Assistant, chats: DataFrame) -> Iterator[DataFrame]:
