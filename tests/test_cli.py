@@ -70,3 +70,15 @@ def test_video_commands(tmp_path, run):
     assert "ink_blur_0-0.mp4" in run(f"restyle IN/videos.parquet OUT/clips --positive ink --negative blur {models}")
     run("unpack OUT/clips OUT/files --what clips")
     assert (tmp_path / "files" / "ink_blur_0-0.mp4").stat().st_size > 0
+
+
+def test_loading_and_learning_commands(spark, folders, tmp_path, run):
+    write_catalog_csv(spark, read_catalog(spark, folders["odd"]), str(tmp_path / "csv"))
+    run("load-catalog OUT/csv OUT/tables")
+    assert read_catalog(spark, str(tmp_path / "tables")).objects.count() == 16
+
+    paintings = read_table(spark, folders["odd"], "paintings")
+    write_csv(paintings.drop("content"), str(tmp_path), "descriptions")
+    run("load-archive OUT/descriptions.csv OUT/no-pictures OUT/tables")
+    assert read_table(spark, str(tmp_path / "tables"), "paintings").count() == paintings.count()
+    assert "accuracy" in run("attribute OUT/tables/paintings.parquet IN/detections.parquet OUT/attribution")
