@@ -1,41 +1,37 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.operators.skew import skew_join
-from artloom.operators.tasks import map_batches
-from artloom.sources.scratch import new_folder
-from artloom.sources.tables import write_table
+from artloom.sources.tables import empty_table, saved
 
-TASK_EDGES = 1_000_000
+ORDERED_PASSES = 2
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``node`` and ``component``, the smallest node connected to it, for bigint edges ``a``-``b``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node connected to it, for edges ``a``-``b`` of one ordered type.
 
-    In each pass every node merges into the neighbour with the smallest hash, which shrinks any graph, long chains
-    included, by a constant factor. That takes a partial aggregate and two joins, so a hub is never gathered. Once
-    no more than ``task_edges`` edges are left, one task finishes them. Nodes without a neighbour get no row.
+    In each pass every node merges into its first neighbour, by a partial aggregate and two joins, so a hub is never
+    gathered. The opening passes order nodes by value, which finishes stars and cliques at once. The rest order them
+    by a fresh hash, which shrinks any graph, long chains included, by a constant factor. Nodes without a neighbour
+    get no row, and edges with a null end are ignored.
     """
     merges = []
     edges = _distinct_edges(edges)
-    while edges.count() > task_edges:
-        merges.append(_choose_targets(edges, seed=len(merges)))
+    while not edges.isEmpty():
+        merges.append(_choose_targets(edges, len(merges)))
         for end, other in ("ab", "ba"):
             edges = skew_join(edges, merges[-1].toDF(end, "target"), end).select(F.col("target").alias(end), other)
         edges = _distinct_edges(edges)
-
-    labels = map_batches(edges.coalesce(1), _label_remainder, "node bigint, component bigint")
     if not merges:
-        return labels
+        return empty_table(edges.sparkSession, edges.schema).toDF("node", "component")
+
+    labels = merges.pop().toDF("node", "component")
     for targets in reversed(merges):
         inherited = skew_join(targets, labels.toDF("target", "component"), "target", "left")
-        labels = _saved(inherited.selectExpr("node", "coalesce(component, target) AS component"))
+        labels = saved(inherited.selectExpr("node", "coalesce(component, target) AS component"), "components")
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
     return skew_join(labels, smallest, "component").selectExpr("node", "smallest AS component")
 
@@ -52,25 +48,13 @@ def smallest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _saved(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a table in the shared folder. Unlike a checkpoint, it gives later joins its true size."""
-    return write_table(rows, new_folder(rows.sparkSession, "components"), "pass")
-
-
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return _saved(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
+    return saved(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS target"
-    )
-    return _saved(ends.groupBy("node").agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS target")))
 
+def _choose_targets(edges: DataFrame, passes_done: int) -> DataFrame:
+    def order(node: str) -> str:
+        return node if passes_done < ORDERED_PASSES else f"xxhash64({node}, {passes_done})"
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if ends:
-        nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
-        labels = smallest_connected(len(nodes), *numbered.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"if({order('a')} < {order('b')}, a, b) AS target")
+    return saved(ends.groupBy("node").agg(F.expr(f"min_by(target, {order('target')}) AS target")), "merges")

@@ -30,10 +30,10 @@ def build_side(narrow: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataF
     """Prepare a table of short rows for a join with heavy ones, such as pictures or vectors.
 
     It is computed and counted. If it is small, it is broadcast and the heavy rows stay where they are; otherwise
-    the join hashes it, so that the heavy rows are shuffled but never sorted or held in memory.
+    Spark plans an ordinary join, which can spill.
     """
     narrow = checkpoint(narrow)
-    return narrow.hint("broadcast" if narrow.count() <= broadcast_rows else "shuffle_hash")
+    return narrow.hint("broadcast") if narrow.count() <= broadcast_rows else narrow
 
 
 def split_groups(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], part_rows: int) -> DataFrame:

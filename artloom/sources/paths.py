@@ -1,5 +1,8 @@
 """Questions about folders, answered by the same Hadoop file systems that Spark reads and writes."""
 
+from functools import lru_cache
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +39,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+@lru_cache
+def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
+    """How a task reaches a ``qualified`` folder: the Arrow file system and the path within it."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+
+
 def next_partition(spark: SparkSession, folder: str, column: str) -> int:
     """The number that follows the highest ``column=N`` subfolder of ``folder``, or 1 if there is none."""
     filesystem, location = hadoop_path(spark, folder)

@@ -1,24 +1,24 @@
 """Working space that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
-import atexit
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from artloom.sources.paths import hadoop_path
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder of its own,
-    which lasts until the program ends.
+    A session without that setting gets a new folder in its warehouse, which lasts until the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or _own_temporary_folder())
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/artloom-scratch")
+        if not configured:
+            filesystem, made_just_now = hadoop_path(spark, context.getCheckpointDir())
+            filesystem.deleteOnExit(made_just_now)
     return context.getCheckpointDir()
 
 
@@ -31,9 +31,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def _own_temporary_folder() -> str:
-    folder = tempfile.TemporaryDirectory(prefix="artloom-", ignore_cleanup_errors=True)
-    atexit.register(folder.cleanup)
-    return folder.name

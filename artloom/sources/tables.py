@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from artloom.sources.paths import exists, is_committed, save_mode
 from artloom.sources.schemas import SCHEMAS
+from artloom.sources.scratch import new_folder
 
 Result = TypeVar("Result")
 
@@ -60,6 +61,11 @@ def write_table(
     return _read_back(rows, path)
 
 
+def saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage with a table in the shared folder. Unlike a checkpoint, it gives later joins its true size."""
+    return write_table(rows, new_folder(rows.sparkSession, purpose), "rows")
+
+
 def write_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Reuse the table if an earlier run finished it, without computing ``rows``; otherwise write it afresh."""
     path = f"{folder}/{name}"

@@ -56,7 +56,7 @@ def test_skew_join_lets_spark_split_a_hot_key_that_a_plain_join_keeps_whole(spar
         assert "skew=true" in final_plan(skew_join(facts, totals, "key", "left").agg(F.max("value"), F.sum("count")))
 
 
-@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (99, "ShuffledHashJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(100, "BroadcastHashJoin"), (99, "SortMergeJoin")])
 def test_build_side_is_broadcast_only_up_to_its_limit(spark, limit, join):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert join in final_plan(spark.range(1000).join(build_side(spark.range(100), limit), "id"))
@@ -82,9 +82,8 @@ def test_tiles_meet_every_pair_of_a_key_exactly_once(spark):
     assert max(map(max, tiles)) < 80
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 20])
-def test_components_of_a_long_chain_a_hub_and_a_pair(table, task_edges):
-    chain = random.Random(0).sample(range(-50, 250), 300)
+@pytest.mark.parametrize("chain", [random.Random(0).sample(range(-50, 250), 300), list(range(-50, 250))])
+def test_components_of_a_long_chain_a_hub_and_a_pair(table, chain):
     edges = [
         *zip(chain, chain[1:]),
         *((1500, leaf) for leaf in range(1000, 1200)),
@@ -94,7 +93,7 @@ def test_components_of_a_long_chain_a_hub_and_a_pair(table, task_edges):
         (600, 600),
     ]
     expected = [(node, -50) for node in chain] + [(node, 1000) for node in [1500, *range(1000, 1200)]]
-    found = connected_components(table("a bigint, b bigint", edges), task_edges)
+    found = connected_components(table("a bigint, b bigint", edges))
     assert_rows(found, [*expected, (7000, 7000), (7001, 7000)])
 
 

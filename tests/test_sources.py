@@ -93,7 +93,9 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "x")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_without_a_configured_folder_scratch_space_lies_in_the_warehouse(spark, tmp_path):
+    chosen = [None]
+    context = SimpleNamespace(getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    conf = {"spark.sql.warehouse.dir": str(tmp_path)}
+    session = SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert shared_folder(session).startswith(f"{tmp_path}/")
