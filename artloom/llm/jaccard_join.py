@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word shingles with a token-group matrix (Li, Yu and Koudas, 2021).
 
-1. Documents with equal sets become one class, and similar classes share a *group*, named by a minimum hash.
+1. Documents with equal sets become one class, and similar classes share a *group*: a size band and a minimum hash.
 2. The matrix has a cell (token, group) for the union of the rarest tokens of the group's members. Two sets that reach
    the threshold share a known number of those tokens, so counting common cells shows which groups can hold links.
 3. Groups are cut into blocks of bounded size, and the blocks of qualifying groups meet in tiles. There every query is
@@ -10,7 +10,8 @@ Every step only discards what a bound rules out, so no link is lost. Texts never
 sets only for the documents that have a candidate.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -19,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from artloom.llm.arrays import GOLDEN, binary_column, counted, list_column, mix, offsets_of, owners, row_sums, spans
+from artloom.llm.arrays import binary_column, counted, list_column, mix, offsets_of, owners, row_sums, spans
 from artloom.llm.links import LINK_SUMMARY, resolve_links, summarize_links
-from artloom.llm.shingles import HASH_MASK, LEVEL_SHIFT, frequency_levels, shingle_sets
+from artloom.llm.shingles import HASH_BITS, HASH_MASK, LEVEL_SHIFT, count_frequencies, shingle_sets
 from artloom.llm.texts import annotate
 from artloom.operators.skew import build_side, skew_join
 from artloom.operators.tasks import map_batches
@@ -54,11 +55,14 @@ def jaccard_join(
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
     least = Fraction(str(threshold)).limit_denominator(10**6)
     docs = spread(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
-    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, width, sketch_bits))
+    frequencies = docs.sparkSession.sparkContext.broadcast(count_frequencies(docs, width, sketch_bits))
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
 
     def profile(texts: pa.Array) -> list:
-        return _profile(*shingle_sets(texts, width, levels.value), least)
+        return _profile(*shingle_sets(texts, width, frequencies.value), least)
+
+    def whole_sets(texts: pa.Array) -> list:
+        return [binary_column(*shingle_sets(texts, width, frequencies.value))]
 
     profiles = saved(annotate(docs, profile, _PROFILE, ["doc_id", "text_hash"]), "shingle-profiles")
     can_link = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
@@ -67,7 +71,7 @@ def jaccard_join(
     matrix = profiles.where(can_link).select(F.explode("rarest").alias("token"), "grp")
     roles = saved(_tile_roles(_qualifying_groups(matrix, groups, least)), "shingle-tiles")
 
-    summaries = _open_tiles(_sets_in_tiles(docs, classes, roles, width), least)
+    summaries = _open_tiles(_sets_in_tiles(docs, classes, roles, whole_sets), least)
     resolved = resolve_links(classes.select(*_DIGEST, "node", "copies"), summaries)
     linked = skew_join(profiles.where(can_link), resolved, _DIGEST)
     apart = profiles.where(~can_link).selectExpr("doc_id", "n_shingles", "doc_id", "0L")
@@ -104,7 +108,7 @@ def _profile(tokens: np.ndarray, offsets: np.ndarray, least: Fraction) -> list:
     levels = tokens >> LEVEL_SHIFT
     typical = np.repeat(levels[(offsets[:-1] + sizes // 2)[filled]], sizes[filled])
     smallest = np.minimum.reduceat(np.where(levels == typical, tokens & HASH_MASK, HASH_MASK), offsets[:-1][filled])
-    groups[filled] = smallest + (np.log(sizes[filled]) / np.log(SIZE_BAND)).astype(np.uint64) * GOLDEN
+    groups[filled] = (np.log(sizes[filled]) / np.log(SIZE_BAND)).astype(np.uint64) << HASH_BITS | smallest
     return [sizes, *digests, groups.view(np.int64), shared, rarest]
 
 
@@ -127,11 +131,11 @@ def _groups(classes: DataFrame, block_sets: int) -> DataFrame:
 
 def _qualifying_groups(matrix: DataFrame, groups: DataFrame, least: Fraction) -> DataFrame:
     """The pairs of groups, as structs ``query`` and ``opened``, whose common cells and sizes allow for a link."""
-    cells = matrix.distinct()
+    cells, bands_apart = matrix.distinct(), 1 + int(math.log(1 / least, SIZE_BAND) + 1e-9)
     common = (
         cells.toDF("token", "ours")
         .join(cells.toDF("token", "theirs"), "token")
-        .where("ours < theirs")
+        .where(f"ours < theirs AND (theirs >> {HASH_BITS}) - (ours >> {HASH_BITS}) <= {bands_apart}")
         .groupBy("ours", "theirs")
         .count()
     )
@@ -160,18 +164,13 @@ def _tile_roles(pairs: DataFrame) -> DataFrame:
     return both.where("is_opened OR slice(tile, 1, 2) != slice(tile, 3, 2)")
 
 
-def _sets_in_tiles(docs: DataFrame, classes: DataFrame, roles: DataFrame, width: int) -> DataFrame:
+def _sets_in_tiles(docs: DataFrame, classes: DataFrame, roles: DataFrame, whole_sets: Callable) -> DataFrame:
     """One row per tile with the whole ``sets`` of its one or two blocks."""
     wanted = skew_join(classes, roles.select("grp", "blocks").distinct(), "grp").selectExpr(
         "node AS doc_id", "text_hash", "copies", "grp", "pmod(digest_b, blocks) AS block"
     )
     texts = docs.join(build_side(wanted, BROADCAST_IDS), ["doc_id", "text_hash"])
-    sets = annotate(
-        texts,
-        lambda chunk: [binary_column(*shingle_sets(chunk, width))],
-        "tokens binary",
-        ["doc_id", "copies", "grp", "block"],
-    )
+    sets = annotate(texts, whole_sets, "tokens binary", ["doc_id", "copies", "grp", "block"])
     return (
         sets.join(build_side(roles.drop("blocks")), ["grp", "block"])
         .groupBy("tile")

@@ -1,11 +1,12 @@
 """Sets of word shingles as sorted 64-bit tokens, in an order that puts rare shingles first.
 
-From the top, a token holds 3 bits of frequency level, 6 bits of shortness and 55 bits of hash. Long shingles are rare
-unless they belong to boilerplate, and boilerplate gets a higher level. The order is the same for every document, which
-is all that an exact join needs from it; how well it guesses rarity decides only the speed.
+From the top, a token holds 3 bits of frequency level, 6 bits that say how common its words are, and 55 bits of hash.
+Shingles of rare words do not meet by chance, only as boilerplate, and boilerplate gets a higher level. The order is the
+same for every document, which is all that an exact join needs from it; how well it guesses decides only the speed.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +19,42 @@ from artloom.llm.texts import NON_SPACE, Words, text_chunks
 LEVEL_SHIFT, HASH_BITS = 61, 55
 HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
 COUNTED_TOGETHER = 1 << 22
-REPEATS_THAT_COUNT = 3
+WORD_SLOTS = 1 << 17
+RARITY_PER_BIT, RAREST = 3, 63
 
 
-def shingle_sets(texts: pa.Array, width: int, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+class Frequencies(NamedTuple):
+    """By hash slot: how rare a word is, from 0 to 63, and how widely documents share a shingle, from 0 to 7."""
+
+    rarities: np.ndarray
+    levels: np.ndarray
+
+
+def shingle_sets(texts: pa.Array, width: int, frequencies: Frequencies) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct tokens in ascending order, end to end, and the offsets of the texts.
 
     A text of fewer than ``width`` words has one shingle of them all, and a text without words has none.
     """
     words = Words.of(texts, NON_SPACE)
-    firsts = offsets_of(words.counts + width - 1)
-    hashes, lengths = np.zeros(firsts[-1] + width, np.uint64), np.zeros(firsts[-1] + width, np.int64)
-    places = spans(firsts[:-1], words.counts)
-    hashes[places], lengths[places] = words.hashes(), words.lengths
-    rolled, covered = hashes[:-width].copy(), lengths[:-width].copy()
+    return _sets(words.hashes(), words.counts, width, frequencies)
+
+
+def _sets(words: np.ndarray, lengths: np.ndarray, width: int, frequencies: Frequencies) -> tuple[np.ndarray, ...]:
+    firsts = offsets_of(lengths + width - 1)
+    hashes, rarities = np.zeros(firsts[-1] + width, np.uint64), np.zeros(firsts[-1] + width, np.uint32)
+    places = spans(firsts[:-1], lengths)
+    hashes[places], rarities[places] = words, frequencies.rarities[_slots(words, len(frequencies.rarities))]
+    rolled, rarity = hashes[:-width].copy(), rarities[:-width].copy()
     for step in range(1, width):
         rolled *= GOLDEN
         rolled += hashes[step : step - width]
-        covered += lengths[step : step - width]
+        rarity += rarities[step : step - width]
 
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
+    counts = np.maximum(lengths - width + 1, lengths > 0)
     starts, offsets = spans(firsts[:-1], counts), offsets_of(counts)
     tokens = mix(rolled[starts]) & HASH_MASK
-    if levels is not None:
-        tokens |= levels[_slots(tokens, len(levels))].astype(np.uint64) << LEVEL_SHIFT
-    tokens |= np.maximum(63 - covered[starts], 0).view(np.uint64) << HASH_BITS
+    tokens |= frequencies.levels[_slots(tokens, len(frequencies.levels))].astype(np.uint64) << LEVEL_SHIFT
+    tokens |= (RAREST - rarity[starts] // width).astype(np.uint64) << HASH_BITS
 
     for own in np.split(tokens, offsets[1:-1]):
         own.sort()
@@ -52,22 +64,31 @@ def shingle_sets(texts: pa.Array, width: int, levels: np.ndarray | None = None)
     return tokens[is_new[:-1]], offsets_of(row_sums(is_new, offsets))
 
 
-def frequency_levels(docs: DataFrame, width: int, slot_bits: int) -> np.ndarray:
-    """For each of ``2 ** slot_bits`` hash slots, from 0 to 7, how widely the documents share its shingles."""
-    slots = 1 << slot_bits
+def count_frequencies(docs: DataFrame, width: int, slot_bits: int) -> Frequencies:
+    """One pass over all documents that counts their words, and their repeated shingles in ``2 ** slot_bits`` slots."""
+    slots, unknown = 1 << slot_bits, Frequencies(*np.zeros((2, 1), np.uint8))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        counters = np.zeros(WORD_SLOTS + slots, np.uint32)
+        uses, repeats = np.split(counters, [WORD_SLOTS])
+
+        def shingles() -> Iterator[np.ndarray]:
+            for chunk in text_chunks(batches):
+                words = Words.of(chunk["text"], NON_SPACE)
+                hashes = words.hashes()
+                uses[:] += np.bincount(_slots(hashes, WORD_SLOTS), minlength=WORD_SLOTS).astype(np.uint32)
+                yield _sets(hashes, words.counts, width, unknown)[0]
 
-    def count_repeats(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        repeats = np.zeros(slots, np.int32)
-        for tokens in _pooled(shingle_sets(chunk["text"], width)[0] for chunk in text_chunks(batches)):
+        for tokens in _pooled(shingles()):
             tokens.sort()
-            earlier, later = tokens[: 1 - REPEATS_THAT_COUNT], tokens[REPEATS_THAT_COUNT - 1 :]
-            repeated, times = counted(_slots(later[later == earlier], slots))
-            repeats[repeated] += times + REPEATS_THAT_COUNT
-        return repeats
+            repeated, times = counted(_slots(tokens[1:][tokens[1:] == tokens[:-1]], slots))
+            repeats[repeated] += times.astype(np.uint32)
+        return counters
 
-    repeats = summed_counters(docs.select("text"), count_repeats, slots)
-    thresholds = max(1.0, repeats.mean()) * 4.0 ** np.arange(1, 8)
-    return np.searchsorted(thresholds, repeats, side="right").astype(np.uint8)
+    uses, repeats = np.split(summed_counters(docs.select("text"), count, WORD_SLOTS + slots), [WORD_SLOTS])
+    rarities = np.minimum(RARITY_PER_BIT * np.log2((uses.sum() + 1) / (uses + 1)), RAREST)
+    levels = np.searchsorted((1 + 2 * np.median(repeats)) * 4.0 ** np.arange(7), repeats, side="right")
+    return Frequencies(rarities.astype(np.uint8), levels.astype(np.uint8))
 
 
 def _slots(tokens: np.ndarray, slots: int) -> np.ndarray:
@@ -75,11 +96,13 @@ def _slots(tokens: np.ndarray, slots: int) -> np.ndarray:
 
 
 def _pooled(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    pool = []
+    """The tokens in pools of ``COUNTED_TOGETHER``, which all use one buffer."""
+    pool, filled = np.empty(COUNTED_TOGETHER, np.uint64), 0
     for tokens in arrays:
-        pool.append(tokens)
-        if sum(map(len, pool)) >= COUNTED_TOGETHER:
-            pool = [np.concatenate(pool)]
-            yield pool.pop()
-    if pool:
-        yield np.concatenate(pool)
+        while len(tokens):
+            taken, tokens = np.split(tokens, [len(pool) - filled])
+            pool[filled : filled + len(taken)] = taken
+            filled = (filled + len(taken)) % len(pool)
+            if not filled:
+                yield pool
+    yield pool[:filled]
