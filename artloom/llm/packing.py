@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from artloom.llm.arrays import owners, spans
 from artloom.llm.grouping_ga import Island
 from artloom.llm.texts import text_chunks
-from artloom.llm.tokenization import ENCODE_BYTES, encoder_loader
+from artloom.llm.tokenization import encoder_loader
 from artloom.operators.skew import split_groups
 from artloom.operators.tasks import map_batches, ship_library, task_count
 from artloom.sources.tables import saved, spread
@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with
     encoder = encoder_loader(tokenizer, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, ENCODE_BYTES):
+        for chunk in text_chunks(batches):
             ids, offsets = encoder().encode(chunk["text"])
             counts = -(-np.diff(offsets) // capacity)
             rows, numbers = owners(counts), spans(0, counts)

@@ -29,7 +29,7 @@ from artloom.llm.arrays import binary_column, offsets_of, runs
 from artloom.llm.gathering import bounded_sample
 from artloom.llm.store import create_folder
 from artloom.llm.texts import annotate, text_chunks
-from artloom.llm.tokenization import ENCODE_BYTES, Encoder, encoder_loader
+from artloom.llm.tokenization import Encoder, encoder_loader
 from artloom.operators.tasks import arrow_schema, map_batches, records, to_batches
 from artloom.sources.paths import arrow_path, qualified, write_bytes
 from artloom.sources.tables import write_table
@@ -77,7 +77,7 @@ def write_token_files(
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int, bytes]]:
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(LEVEL, shared, write_checksum=True, write_dict_id=False)
-        for chunk in text_chunks(batches, ENCODE_BYTES):
+        for chunk in text_chunks(batches):
             ids, offsets = encoder().encode(chunk["text"])
             for doc_id, own in zip(chunk["doc_id"].to_pylist(), np.split(ids.astype(id_type), offsets[1:-1])):
                 yield doc_id, len(own), compressor.compress(own)

@@ -1,26 +1,28 @@
-"""Token ids from a ``tokenizers`` vocabulary file, with every distinct word encoded only once per worker."""
+"""Token ids from a ``tokenizers`` vocabulary file, with the ids of words remembered in each worker."""
 
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from artloom.llm.arrays import offsets_of, spans
+from artloom.llm.arrays import binary_column, offsets_of, spans
+from artloom.llm.texts import Words
 from artloom.operators.tasks import per_worker
 
-ENCODE_BYTES = 2 << 20
-CACHED_WORDS = 600_000
+CACHE_SLOTS = 1 << 22
+CACHED_IDS = 1 << 23
 
 _PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]+)([.,]?)")
+_PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]+")
+_MARKS = b".,"
+_KEEP_CASE = bytes.maketrans(whitespace.encode(), b" " * len(whitespace))
 # Made-up text in which a tokenizer shows whether white space or a neighbour changes how a word is encoded.
 _PROBE = f" It's 1,024  naïve\tWords.\n\n(x_y) isn't\r\ncamelCase, é ́e a.b 漢字 {_PLAIN_LETTERS}. "
 
@@ -38,62 +40,89 @@ def encoder_loader(path: str, end_id: int) -> Callable[[], "Encoder"]:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` followed by ``end_id``.
 
-    A tokenizer that drops white space encodes each word alike wherever it stands, and a corpus repeats its words, so
-    their ids are remembered. Any other tokenizer is given whole texts.
+    A tokenizer that lower-cases, drops white space and splits off punctuation encodes a word alike wherever it stands,
+    and a corpus repeats its words, so their ids are remembered. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._model = self._tokenizer.model
-        self._end_id = end_id
-        self._cache: dict[str, bytes] = {}
-        self._marks = {mark: self._library_ids(mark) for mark in ("", ".", ",")}
+        self._model, self._end_id, self._cache = self._tokenizer.model, end_id, _WordCache()
         self._symbols = {ord(letter): self._model_symbols(letter) for letter in _PLAIN_LETTERS}
-        self._by_word = b"".join(map(self._word_ids, _PROBE.split())) == self._library_ids(_PROBE)
+        self._mark_ids = np.zeros(256, np.uint32)
+        self._mark_ids[list(_MARKS)] = [sum(self._library_ids(chr(mark))[:1]) for mark in _MARKS]
+        self.remembers_words = self._by_word(pa.array([_PROBE]))[0].tolist() == self._library_ids(_PROBE)
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The uint32 ids of all texts end to end, and the offsets of the texts. A null text is empty."""
-        texts = texts.fill_null("")
-        if self._by_word:
-            split = pc.ascii_split_whitespace(texts)
-            pieces, piece_offsets = split.flatten(), offsets_of(split.value_lengths().to_numpy())
+        if self.remembers_words:
+            ids, offsets = self._by_word(texts)
         else:
-            pieces, piece_offsets = texts, np.arange(len(texts) + 1)
-        pieces = pieces.dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._remembered(distinct) if self._by_word else list(map(self._library_ids, distinct))
-
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) >> 2
-        chosen = pieces.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[spans(offsets_of(lengths)[chosen], lengths[chosen])]
-        offsets = offsets_of(lengths[chosen])[piece_offsets]
+            ids, offsets = _end_to_end(map(self._library_ids, texts.fill_null("").to_pylist()))
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _remembered(self, words: list[str]) -> list[bytes]:
-        cache = self._cache
-        if len(cache) > CACHED_WORDS:
-            # Frequent words were met first, so the newest entries are the cheapest to forget.
-            for _ in range(len(cache) - CACHED_WORDS):
-                cache.popitem()
-        encoded = list(map(cache.get, words))
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            encoded[place] = cache[words[place]] = self._word_ids(words[place])
-        return encoded
-
-    def _word_ids(self, word: str) -> bytes:
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``Word``, ``word.`` and ``word,`` share the entry of their stem."""
+        words = Words.of(texts, _KEEP_CASE)
+        data, lasts = words.data.copy(), words.starts + words.lengths - 1
+        data[words.starts[(data[words.starts] - ord("A") < 26) & (data[words.starts + 1] < 128)]] += 32
+        is_marked = np.isin(data[lasts], np.frombuffer(_MARKS, np.uint8)) & (data[lasts - 1] - ord("a") < 26)
+        stems = Words(data, words.starts, words.lengths - is_marked, words.offsets)
+
+        starts, lengths = self._cache.locate(stems, self._word_ids)
+        lengths += is_marked
+        ids, ends = self._cache.ids.take(spans(starts, lengths), mode="clip"), offsets_of(lengths)
+        ids[ends[1:][is_marked] - 1] = self._mark_ids[data[lasts[is_marked]]]
+        return ids, ends[words.offsets]
+
+    def _word_ids(self, word: str) -> list[int]:
         """A run of plain letters needs no normalising or splitting and goes straight to the tokenizer's model."""
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain is None:
-            return self._library_ids(word)
-        tokens = self._model.tokenize(plain[1].translate(self._symbols))
-        return array("I", [token.id for token in tokens]).tobytes() + self._marks[plain[2]]
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._symbols))]
+        return self._library_ids(word)
 
-    def _library_ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _library_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _model_symbols(self, letter: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         letter = normalizer.normalize_str(letter) if normalizer else letter
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+
+class _WordCache:
+    """The ids of words by their 64-bit hash. A new word takes over its slot, and a full store is emptied."""
+
+    def __init__(self):
+        self._keys, self._places = np.zeros(CACHE_SLOTS, np.uint64), np.zeros(CACHE_SLOTS, np.int64)
+        self.ids, self._used = np.zeros(CACHED_IDS, np.uint32), 0
+
+    def locate(self, words: Words, encode: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids start in ``ids`` and how many they are. Unknown words are encoded first."""
+        if self._used >= CACHED_IDS:
+            self._keys[:], self._used = 0, 0
+        hashes = words.hashes()
+        slots = hashes.view(np.int64) & (CACHE_SLOTS - 1)
+        places, unknown = self._places[slots], np.flatnonzero(self._keys[slots] != hashes)
+
+        _, firsts, numbers = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        new = unknown[firsts]
+        letters = words.data[spans(words.starts[new], words.lengths[new])]
+        spelled = binary_column(letters, offsets_of(words.lengths[new])).cast(pa.string())
+        ids, offsets = _end_to_end(map(encode, spelled.to_numpy(zero_copy_only=False)))
+        if self._used + len(ids) > len(self.ids):
+            self.ids = np.pad(self.ids, (0, self._used + len(ids) - len(self.ids)))
+        self.ids[self._used : self._used + len(ids)] = ids
+        added = (self._used + offsets[:-1]) << 32 | np.diff(offsets)
+        self._keys[slots[new]], self._places[slots[new]], places[unknown] = hashes[new], added, added[numbers]
+        self._used += len(ids)
+        return places >> 32, places & 0xFFFFFFFF
+
+
+def _end_to_end(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, ends = array("I"), [0]
+    for own in encoded:
+        ids.fromlist(own)
+        ends.append(len(ids))
+    return np.frombuffer(ids, np.uint32), np.array(ends)
