@@ -67,18 +67,16 @@ def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(labels[order[start]]), order[start : start + length]
 
 
-def added_up(
-    tallies: Iterable[tuple[np.ndarray, np.ndarray]], room: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Merge tallies of sorted keys and their counts, passing the sum on whenever it holds ``room`` keys."""
+def added_up(tallies: Iterable[tuple[np.ndarray, np.ndarray]], room: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Merge tallies of sorted keys and their counts, passing the sum on before it holds much over ``room`` keys."""
     pending, merged_keys, pending_keys = [], 0, 0
     for tally in tallies:
         pending.append(tally)
         pending_keys += len(tally[0])
-        if pending_keys > 2 * merged_keys:
+        if pending_keys > min(room, 2 * merged_keys + (1 << 20)):
             pending = [_merge(pending)]
             merged_keys = pending_keys = len(pending[0][0])
-            if merged_keys >= room:
+            if 2 * merged_keys >= room:
                 yield pending.pop()
                 merged_keys = pending_keys = 0
     if pending:

@@ -7,7 +7,7 @@ parts that grow with the corpus, and neither is ever held in one place:
 - memory-mapped trie files (``ngram_trie``), one per shard of contexts, to which the trigrams travel.
 
 The tries predict one of ``2 ** 20`` hash classes of tokens, and a token's share of its class follows from the counts
-(Brown et al., 1992). That keeps the only broadcast, the table of classes, at a fixed size.
+(Brown et al., 1992). That keeps the one table that every task maps, the classes, at a fixed size.
 """
 
 import math
@@ -18,7 +18,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,21 +71,31 @@ class Classes:
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A trained model, known by the address of its folder."""
+
     folder: str
-    classes: Broadcast
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
-        folder = qualified(spark, folder)
-        return cls(folder, spark.sparkContext.broadcast(Classes(**map_arrays(folder, CLASSES_FILE))))
+        return cls(qualified(spark, folder))
+
+    def classes(self) -> Classes:
+        return Classes(**map_arrays(self.folder, CLASSES_FILE))
+
+    def trie(self, shard: int) -> TrigramTrie:
+        return TrigramTrie.from_arrays(map_arrays(self.folder, _trie_file(shard)))
 
     @property
     def train_tokens(self) -> int:
-        return int(self.classes.value.totals[0])
+        return int(self.classes().totals[0])
 
     @property
     def distinct_tokens(self) -> int:
-        return int(self.classes.value.totals[1])
+        return int(self.classes().totals[1])
+
+    @property
+    def shards(self) -> int:
+        return int(self.classes().totals[2])
 
 
 def train_language_model(
@@ -101,13 +110,13 @@ def train_language_model(
     folder = create_folder(spark, folder)
     counts = map_batches(texts, _count_tokens, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
     write_arrays(folder, CLASSES_FILE, vars(_classes(write_table(counts, folder, "tokens"), shard_tokens)))
-    model = LanguageModel.load(spark, folder)
-    classes = model.classes
+    model = LanguageModel(folder)
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = (counted(classes.value.trigrams(*_tokens(chunk["text"]))) for chunk in text_chunks(batches))
+        classes = model.classes()
+        tallies = (counted(classes.trigrams(*_tokens(chunk["text"]))) for chunk in text_chunks(batches))
         for keys, times in added_up(tallies, COUNTED_KEYS):
-            shares = groups_of(classes.value.shards(keys))
+            shares = groups_of(classes.shards(keys))
             rows = [(shard, _pack(keys[own]), _pack(np.cumsum(times[own]))) for shard, own in shares]
             yield pa.record_batch(list(zip(*rows)), names=["shard", "trigrams", "running_counts"])
 
@@ -115,13 +124,13 @@ def train_language_model(
         shard, _, _ = next(shares)
         tallies = ((_unpack(keys), np.diff(_unpack(running), prepend=0)) for _, keys, running in shares)
         keys, times = next(added_up(tallies, math.inf), np.empty((2, 0), np.int64))
-        trie = TrigramTrie.estimate(keys, times, classes.value.unigrams, smoothing)
+        trie = TrigramTrie.estimate(keys, times, model.classes().unigrams, smoothing)
         write_arrays(folder, _trie_file(shard), trie.arrays())
         yield len(keys), len(trie.bigrams.codes), len(trie.trigrams.codes)
 
     shares = map_batches(texts, count_trigrams, "shard bigint, trigrams binary, running_counts binary")
     # Every shard starts with a row without counts, so that one without trigrams gets its file too.
-    openers = spark.range(int(classes.value.totals[2])).toDF("shard")
+    openers = spark.range(model.shards).toDF("shard")
     shares = shares.unionByName(openers, allowMissingColumns=True)
     shares = shares.selectExpr("*", "shard AS number", "trigrams IS NOT NULL AS has_counts")
     sizes = "trigrams_seen bigint, bigrams_stored bigint, trigrams_stored bigint"
@@ -140,28 +149,28 @@ def score_documents(docs: DataFrame, model: LanguageModel, volume_shards: int =
     A null or blank text is the end token alone. Rows with the same id, null included, and the same text give one
     result. An empty table gives no rows. Other columns are ignored.
     """
-    classes, folder = model.classes, model.folder
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_requests(chunk, classes.value, volume_shards) for chunk in text_chunks(batches))
+        classes = model.classes()
+        return (_requests(chunk, classes, volume_shards) for chunk in text_chunks(batches))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = lru_cache(volume_shards)(lambda shard: TrigramTrie.from_arrays(map_arrays(folder, _trie_file(shard))))
+        classes, trie = model.classes(), lru_cache(volume_shards)(model.trie)
         for batch in batches:
             for first, length in zip(*runs(offsets_of(batch["n_tokens"].to_numpy())[:-1] // LOOKUP_TOKENS)):
                 asked = batch.slice(first, length)
                 keys = np.concatenate([_unpack(packed) for packed in asked["trigrams"].to_pylist()])
                 keys, places = np.unique(keys, return_inverse=True)
-                gains = -classes.value.unigrams[keys & ID_MASK].astype(np.float64)
-                for shard, own in groups_of(classes.value.shards(keys)):
-                    gains[own] += trie(shard).log_probabilities(keys[own], classes.value.unigrams)
+                gains = -classes.unigrams[keys & ID_MASK].astype(np.float64)
+                for shard, own in groups_of(classes.shards(keys)):
+                    gains[own] += trie(shard).log_probabilities(keys[own], classes.unigrams)
                 totals = np.add.reduceat(gains[places], offsets_of(asked["n_tokens"].to_numpy())[:-1])
                 yield asked.drop_columns("trigrams").append_column("gain", pa.array(totals))
 
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
     requests = map_batches(texts.withColumn("text_hash", F.xxhash64("text")), ask, f"{_PART}, trigrams binary")
     tasks = task_count(docs)
-    salts = math.ceil(16 * tasks * volume_shards / classes.value.totals[2])
+    salts = math.ceil(16 * tasks * volume_shards / model.shards)
     routed = requests.repartition(tasks, "volume", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(salts)))
     answers = map_batches(routed.sortWithinPartitions("volume"), answer, f"{_PART}, gain double")
     return _add_up(saved(answers, "trigram-answers"), model)
