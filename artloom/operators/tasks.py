@@ -57,7 +57,7 @@ def ship_library(spark: SparkSession) -> None:
 def task_count(rows: DataFrame) -> int:
     """Partitions for a stage whose cost lies in Python. Adaptive execution would size it by its few bytes."""
     context = rows.sparkSession.sparkContext
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return context.defaultParallelism
     return max(context.defaultParallelism, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
