@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from artloom.session import SETTINGS
 from artloom.sources.paths import write_bytes
 from artloom.sources.scratch import new_folder
 
@@ -32,6 +33,7 @@ OUTPUT_BATCH_ROWS = 10_000
 OUTPUT_BATCH_BYTES = 4 << 20
 MODELS_PER_WORKER = 6
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _loaded_models: dict[bytes, Any] = {}
 _supplied_contexts: WeakSet = WeakSet()
 _supply_lock = threading.Lock()
@@ -94,8 +96,10 @@ def arrow_schema(schema: str | StructType) -> pa.Schema:
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` for functions of this package."""
+    """``mapInArrow`` for functions of this package, in small batches unless the session has chosen their size."""
     ship_library(rows.sparkSession)
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
     return rows.mapInArrow(function, schema)
 
 
