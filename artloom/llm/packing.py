@@ -30,7 +30,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with
     ``with_ids``, ``token_ids`` as little-endian uint32. A null or empty text is the end id alone. Every row is cut,
     repeated ones and those without an id too. An empty table gives no rows. Other columns are ignored.
     """
-    encoder = encoder_loader(tokenizer, end_id)
+    encoder = encoder_loader(docs.sparkSession, tokenizer, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):

@@ -66,7 +66,7 @@ def write_token_files(
     empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
-    docs, encoder = docs.select(F.col("doc_id").cast("bigint"), "text"), encoder_loader(tokenizer, end_id)
+    docs, encoder = docs.select(F.col("doc_id").cast("bigint"), "text"), encoder_loader(spark, tokenizer, end_id)
     id_type = np.dtype("<u2" if encoder().largest_id < 1 << 16 else "<u4")
     dictionary = _train_dictionary(bounded_sample(docs, ["doc_id"], sample_documents), encoder, id_type)
     folder = create_folder(spark, folder)

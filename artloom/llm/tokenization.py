@@ -4,20 +4,21 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from artloom.llm.arrays import binary_column, offsets_of, spans
 from artloom.llm.texts import Words
-from artloom.operators.tasks import per_worker
 
-CACHE_SLOTS = 1 << 22
-CACHED_IDS = 1 << 23
+CACHE_SLOTS = 1 << 21
+CACHED_IDS = 1 << 22
 
 _PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]+")
@@ -32,9 +33,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def encoder_loader(path: str, end_id: int) -> Callable[[], "Encoder"]:
-    """A loader for tasks. It carries the vocabulary with it, so only the submitting machine needs the file."""
-    return per_worker(partial(Encoder, Path(path).read_text(encoding="utf-8"), end_id))
+def encoder_loader(spark: SparkSession, path: str, end_id: int) -> Callable[[], "Encoder"]:
+    """A loader for tasks. Only the submitting machine needs the vocabulary file.
+
+    The encoder lives in a broadcast, so a worker keeps it from task to task and frees it when other work arrives.
+    """
+    shipped = spark.sparkContext.broadcast(_Vocabulary(Path(path).read_text(encoding="utf-8"), end_id))
+    return lambda: shipped.value.encoder
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    definition: str
+    end_id: int
+
+    @cached_property
+    def encoder(self) -> "Encoder":
+        return Encoder(self.definition, self.end_id)
 
 
 class Encoder:

@@ -9,13 +9,13 @@ from hypothesis import strategies as st
 
 from artloom.llm import tokenization
 from artloom.llm.token_files import DICTIONARY_FILE, TokenFile, read_document, read_token_files, write_token_files
-from artloom.llm.tokenization import encoder_loader, tokenizer_file
+from artloom.llm.tokenization import Encoder, tokenizer_file
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.samples import DOCS, ODD_DOCS, ODD_TEXTS, prose, with_clashing_columns
 
 WORD_BPE = tokenizer_file("word_bpe_49k.json")
-ENCODER = encoder_loader(WORD_BPE, 1)
+ENCODER = Encoder(Path(WORD_BPE).read_text(), 1)
 TRICKY = st.sampled_from([*"aZéÖßÿ.,' \n\t1́̌\x1c\x85  Σİ", "'s", "<|endoftext|>"])
 
 
@@ -27,20 +27,20 @@ def encoded(encoder, texts):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.one_of(st.text(), st.lists(TRICKY).map("".join)), max_size=4))
 def test_remembered_words_give_the_ids_of_whole_texts(texts):
-    assert encoded(ENCODER(), texts) == list(map(brute_force.token_ids, texts))
+    assert encoded(ENCODER, texts) == list(map(brute_force.token_ids, texts))
 
 
 def test_a_full_or_crowded_cache_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenization, "CACHE_SLOTS", 64)
     monkeypatch.setattr(tokenization, "CACHED_IDS", 2000)
-    encoder = tokenization.Encoder(Path(WORD_BPE).read_text(), 1)
+    encoder = Encoder(Path(WORD_BPE).read_text(), 1)
     assert encoder.remembers_words
     for text in (prose(seed, 300) for seed in range(20)):
         assert encoded(encoder, [text]) == [brute_force.token_ids(text)]
 
 
 def test_a_tokenizer_that_encodes_white_space_gets_whole_texts():
-    encoder = encoder_loader(tokenizer_file("byte_bpe_50k.json"), 50256)()
+    encoder = Encoder(Path(tokenizer_file("byte_bpe_50k.json")).read_text(), 50256)
     expected = [brute_force.token_ids(text, "byte_bpe_50k.json", 50256) for text in ODD_TEXTS]
     assert encoded(encoder, ODD_TEXTS) == expected
 
