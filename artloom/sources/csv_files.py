@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from artloom.functions.text import sql_text
+from artloom.operators.ranking import number_rows
 from artloom.sources.paths import save_mode
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null. No real text
@@ -31,7 +32,7 @@ def read_csv(
     column is rejected at once. A malformed row, a value of the wrong type, or a file with another header fails the
     job that reads it, so that nothing is misread in silence.
 
-    Only ``order_column`` may be absent. It is then filled with unique numbers that rise in the order of the file.
+    Only ``order_column`` may be absent. It then counts the rows from 0, by file name and position in the file.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     reader = spark.read.options(
@@ -44,7 +45,9 @@ def read_csv(
     # Fields are read as text and then given their declared types, because null words occur in number columns too.
     fields = reader.schema(StructType([StructField(name, StringType()) for name in header])).csv(path)
     if order_column in declared.names and order_column not in header:
-        fields = fields.withColumn(order_column, F.expr("string(monotonically_increasing_id())"))
+        placed = fields.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _line")
+        numbered = number_rows(placed, ["_file", "_line"], order_column)
+        fields = numbered.withColumn(order_column, (F.col(order_column) - 1).cast("string"))
     words = ", ".join(map(sql_text, null_words)) or "NULL"
     typed = "CAST(if(`{0}` IN ({1}), NULL, `{0}`) AS {2}) AS `{0}`"
     return fields.selectExpr(*(typed.format(field.name, words, field.dataType.simpleString()) for field in declared))

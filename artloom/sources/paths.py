@@ -64,3 +64,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    filesystem, location = hadoop_path(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()

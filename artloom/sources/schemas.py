@@ -35,6 +35,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "chat_messages": "conv_id bigint, turn bigint, sent_at timestamp, received_at timestamp, text string",
+    "video_files": "video_id bigint, content binary",
     "videos": (
         "video_id bigint, num_frames int, average_fps double, width int, height int, channels int, "
         "layout string, dtype string, frames array<binary>"

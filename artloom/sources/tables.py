@@ -1,5 +1,7 @@
 """Parquet tables with declared schemas."""
 
+import hashlib
+import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from artloom.sources.paths import exists, is_committed, save_mode
+from artloom.sources.paths import exists, is_committed, read_bytes, save_mode, write_bytes
 from artloom.sources.schemas import SCHEMAS
 from artloom.sources.scratch import new_folder
 
@@ -52,12 +54,16 @@ def writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), replace: bool = False
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), replace: bool = False, file_rows: int = 0
 ) -> DataFrame:
-    """Write ``rows`` as the Parquet table ``{folder}/{name}`` and read it back. It must be new unless ``replace``."""
+    """Write ``rows`` as the Parquet table ``{folder}/{name}`` and read it back. It must be new unless ``replace``.
+
+    No file gets more than ``file_rows`` rows, unless that is 0.
+    """
     path = f"{folder}/{name}"
     mode = save_mode(rows.sparkSession, path, replace)
-    writer(rows).option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by))
+    options = {"partitionOverwriteMode": "static", "maxRecordsPerFile": file_rows}
+    writer(rows).options(**options).parquet(path, mode, list(partition_by))
     return _read_back(rows, path)
 
 
@@ -66,12 +72,28 @@ def saved(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose), "rows")
 
 
-def write_once(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_once(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), file_rows: int = 0
+) -> DataFrame:
     """Reuse the table if an earlier run finished it, without computing ``rows``; otherwise write it afresh."""
     path = f"{folder}/{name}"
     if is_committed(rows.sparkSession, path):
         return _read_back(rows, path)
-    return write_table(rows, folder, name, partition_by, replace=True)
+    return write_table(rows, folder, name, partition_by, replace=True, file_rows=file_rows)
+
+
+def input_fingerprint(rows: DataFrame) -> str:
+    """A name for the set of files that ``rows`` are read from."""
+    return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:32]
+
+
+def claim_folder(spark: SparkSession, folder: str, **parameters: object) -> None:
+    """Record what a job's stages in ``folder`` depend on, and refuse a folder that was started with other values."""
+    path, stated = f"{folder}/parameters.json", json.dumps(parameters, sort_keys=True).encode()
+    if not exists(spark, path):
+        write_bytes(spark, path, stated)
+    elif read_bytes(spark, path) != stated:
+        raise ValueError(f"{folder} holds a run with other parameters or inputs, see {path}. Give a new folder.")
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from artloom.sources.loose_files import list_files, read_files, write_files
 from artloom.sources.scratch import new_folder, shared_folder
 from artloom.sources.tables import read_table, spread, write_once, write_table
 from tests.compare import assert_rows, data_folder
+from tests.inspection import settings
 from tests.odd_tables import AWKWARD_TEXTS
 
 
@@ -48,6 +49,15 @@ def test_csv_is_never_misread_in_silence(spark, tmp_path, other_file, complaint)
         read_csv(spark, str(tmp_path), "id bigint, name string").collect()
 
 
+@pytest.mark.parametrize("split_bytes", [1, 1 << 30])
+def test_an_absent_order_follows_file_names_and_lines_whatever_the_partitioning(spark, tmp_path, split_bytes):
+    for part, names in enumerate(["a", "bcdefgh", "ijk"]):
+        (tmp_path / f"part-{part}.csv").write_text("\n".join(["name", *names]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = read_csv(spark, str(tmp_path), "id bigint, name string", order_column="id")
+        assert_rows(rows, enumerate("abcdefghijk"))
+
+
 def test_loose_files_keep_names_and_bytes_that_spark_would_hide(spark, table, tmp_path):
     files = [("empty.jpg", b""), ("_under", b"1"), (".dot", b"2"), ("a [1] %20 {x}*.jpg", b"3"), ("a:b.gz", b"4")]
     assert write_files(table("path string, content binary", files), str(tmp_path / "my files")) == len(files)
