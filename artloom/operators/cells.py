@@ -1,6 +1,6 @@
-"""A vector table partitioned into cells around k-means centres, and the choice of cells for a query."""
+"""Cells around k-means centres: fitting them with Spark, placing vectors in them, and choosing cells for a query."""
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,18 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from artloom.operators.ranking import top_rows_per_group
-from artloom.operators.tasks import append_columns
+from artloom.operators.tasks import append_columns, in_slices, map_batches
 from artloom.operators.vector_block import to_matrix
-from artloom.sources.scratch import checkpoint
 
-# These bound the broadcast centres and the sample that they are fitted to.
-MAX_CELLS = 4096
-SAMPLE_PER_CELL = 16
-MAX_SAMPLE_VALUES = 1 << 24
-
-_LLOYD_STEPS = 4
-_FITTING_ROWS = 1024
+_LLOYD_STEPS = 3
+_BATCH_ROWS = 1024
+_FIXED_POINT_STEPS = 1 << 20
 _SLACK = 1e-6
 
 
@@ -31,9 +25,18 @@ class Cells:
     sizes: np.ndarray
     radii: np.ndarray
 
-    def places(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, how many cells have a nearer centre."""
-        return _squared_distances(queries, self.centres).argsort(axis=1).argsort(axis=1)
+    @classmethod
+    def measure(cls, centres: np.ndarray, placed: DataFrame) -> "Cells":
+        """The cells as the rows of ``place_vectors`` fill them."""
+        sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+        for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
+            sizes[cell], radii[cell] = size, radius
+        return cls(centres, sizes, radii)
+
+    def places(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each query, how many cells have a nearer centre than its entry of ``cells``."""
+        squared = _squared_distances(queries, self.centres).astype(np.float32)
+        return (squared < squared[np.arange(len(cells)), cells, None]).sum(axis=1)
 
     def enough_for(self, members: int) -> int:
         """A number of cells that hold at least ``members`` vectors, whichever cells they are."""
@@ -41,7 +44,7 @@ class Cells:
 
     def nearest(self, queries: np.ndarray, count: int) -> np.ndarray:
         """A queries x cells mask of the ``count`` cells with the nearest centres."""
-        squared = _squared_distances(queries, self.centres)
+        squared = _squared_distances(queries, self.centres).astype(np.float32)
         return squared <= np.partition(squared, count - 1)[:, count - 1, None]
 
     def within(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
@@ -53,33 +56,61 @@ class Cells:
         squared = _squared_distances(queries, self.centres)
         lengths = np.linalg.norm(queries.astype(float), axis=1)[:, None] + np.linalg.norm(self.centres, axis=1)
         reach = reach[:, None] + _SLACK * lengths
-        between = np.sqrt(_squared_distances(self.centres[squared.argmin(axis=1)], self.centres)) + _SLACK * lengths
-        plane_in_reach = squared - squared.min(axis=1, keepdims=True) <= 2 * between * reach
+        between = np.sqrt(_squared_distances(self.centres[squared.argmin(axis=1)], self.centres))
+        plane_in_reach = squared - squared.min(axis=1, keepdims=True) <= 2 * (between + _SLACK * (1 + lengths)) * reach
         return plane_in_reach & (np.sqrt(squared) - self.radii <= reach)
 
 
-def partition_vectors(vectors: DataFrame, count: int, dimensions: int, copies: int) -> tuple[DataFrame, Cells]:
-    """The ``count`` vectors, each with the nearest of about sqrt(count) centres as its ``cell``, and those cells.
+def fit_centres(vectors: DataFrame, count: int) -> np.ndarray:
+    """Up to ``count`` centres by Lloyd's algorithm over every ``embedding``; none for an empty table.
 
-    Of equal vectors only the ``copies`` smallest keys are placed. A search for that many neighbours could never return
-    the others, and a vector that fills a third of the table would otherwise fill its cell.
+    It starts from the vectors with the smallest hashes and adds whole numbers, which no order of addition can change,
+    so the centres do not depend on the partitioning.
     """
-    cells = min(math.isqrt(count), MAX_CELLS)
-    sample_rows = min(cells * SAMPLE_PER_CELL, MAX_SAMPLE_VALUES // dimensions)
-    sample = vectors.select("embedding").sample(min(1.0, sample_rows / count), seed=0).limit(2 * sample_rows).toArrow()
-    centres = _fit_centres(to_matrix(sample["embedding"]), cells) if len(sample) else np.zeros((1, dimensions))
+    embeddings = vectors.select("embedding")
+    seeds = embeddings.distinct().orderBy(F.xxhash64("embedding")).limit(count).toArrow()
+    centres = to_matrix(seeds["embedding"]).astype(np.float64)
+    if len(centres) > 1:
+        largest = embeddings.selectExpr("max(greatest(array_max(embedding), -array_min(embedding)))").first()[0]
+        for _ in range(_LLOYD_STEPS):
+            centres = _means(embeddings, centres, largest / _FIXED_POINT_STEPS)
+    return centres
+
+
+def place_vectors(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``cell`` whose centre is nearest to each ``embedding``, and the distance from it as ``radius``."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def place(batch: pa.RecordBatch) -> list[np.ndarray]:
-        squared = _squared_distances(to_matrix(batch["embedding"]), centres)
-        return [squared.argmin(axis=1).astype(np.int32), np.sqrt(squared.min(axis=1))]
+        points = to_matrix(batch["embedding"])
+        cells = _nearest_centres(points, shared.value)
+        return [cells.astype(np.int32), np.linalg.norm(points - shared.value[cells], axis=1)]
+
+    return append_columns(vectors, place, "cell int, radius double", _BATCH_ROWS)
+
 
-    marked = vectors.selectExpr("*", "xxhash64(0, embedding) AS _hash", "xxhash64(1, embedding) AS _rehash")
-    eligible = top_rows_per_group(marked, ["_hash", "_rehash"], vectors.drop("embedding").columns, copies)
-    placed = checkpoint(append_columns(eligible.select(vectors.columns), place, "cell int, _radius double"))
-    sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
-    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("_radius")).collect():
-        sizes[cell], radii[cell] = size, radius
-    return placed.drop("_radius"), Cells(centres, sizes, radii)
+def _means(embeddings: DataFrame, centres: np.ndarray, unit: float) -> np.ndarray:
+    shared = embeddings.sparkSession.sparkContext.broadcast(centres)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.pad(np.zeros(shared.value.shape, np.int64), ((0, 0), (0, 1)))
+        for batch in in_slices(batches, _BATCH_ROWS):
+            points = to_matrix(batch["embedding"]).astype(np.float64)
+            counted = np.pad(np.rint(points / unit).astype(np.int64), ((0, 0), (0, 1)), constant_values=1)
+            np.add.at(totals, _nearest_centres(points, shared.value), counted)
+        yield pa.record_batch({"place": np.flatnonzero(totals), "total": totals[totals != 0]})
+
+    sums = map_batches(embeddings, add_up, "place bigint, total bigint").groupBy("place").sum("total").toArrow()
+    totals = np.zeros((len(centres), centres.shape[1] + 1))
+    totals.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+    totals = totals[totals[:, -1] > 0]
+    return totals[:, :-1] / totals[:, -1:] * unit
+
+
+def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Distances are compared in single precision, which hides how the rounding of a product varies with its batch."""
+    squared = _squared_distances(points, centres)
+    return (squared / (1 + squared.max(axis=1, keepdims=True))).astype(np.float32).argmin(axis=1)
 
 
 def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -88,14 +119,3 @@ def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     squared += np.square(vectors).sum(axis=1, keepdims=True)
     squared += np.square(centres).sum(axis=1)
     return np.maximum(squared, 0, out=squared)
-
-
-def _fit_centres(sample: np.ndarray, cells: int) -> np.ndarray:
-    centres = np.random.default_rng(0).permutation(np.unique(sample, axis=0))[:cells].astype(np.float64)
-    steps = np.array_split(sample, math.ceil(len(sample) / _FITTING_ROWS))
-    for _ in range(_LLOYD_STEPS):
-        owners = np.concatenate([_squared_distances(step, centres).argmin(axis=1) for step in steps])
-        sums, sizes = np.zeros_like(centres), np.bincount(owners, minlength=len(centres))
-        np.add.at(sums, owners, sample)
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres

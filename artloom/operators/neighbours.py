@@ -2,188 +2,137 @@
 
 ``queries`` has a unique ``query_id`` and an ``embedding``. ``vectors`` has an ``embedding`` and otherwise only its key
 columns, which break ties in their order. Embeddings are finite and of one length. Results have ``query_id``, ``rank``
-from 1, the key columns and ``distance``. Pairs never become rows: a task compares two bounded blocks with a matrix
-product and emits only the best ``k`` for each query.
+from 1, the key columns and ``distance``. With ``exclude_self``, a query skips the vector of its own id. Pairs never
+become rows: a task compares two blocks of about ``tile_bytes`` and emits only the best ``k`` for each query.
 """
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from artloom.operators.cells import Cells, partition_vectors
+from artloom.operators.cells import Cells, fit_centres, place_vectors
 from artloom.operators.ranking import top_rows_per_group
 from artloom.operators.skew import cogroup_in_tiles
-from artloom.operators.tasks import append_columns, in_slices, map_batches
+from artloom.operators.tasks import append_columns, arrow_schema, ship_library, task_count
 from artloom.operators.vector_block import VectorBlock, to_matrix
 from artloom.sources.scratch import checkpoint
 
-CALIBRATION_QUERIES = 400
+TILE_BYTES = 32 << 20
 
-# Takes a batch of queries and returns a queries x cells mask of where they should search.
-CellChoice = Callable[[pa.RecordBatch], np.ndarray]
-
-_ROUTING_ROWS = 2048
 _VISITS = "visits array<struct<shard: bigint, probed: binary>>"
 
 
-@dataclass(frozen=True)
-class SearchLimits:
-    """The most bytes of vectors that may be broadcast, and that each side may bring to one task otherwise."""
-
-    broadcast_bytes: int = 64 << 20
-    tile_bytes: int = 32 << 20
-
+def exact_neighbours(
+    queries: DataFrame, vectors: DataFrame, k: int, exclude_self: bool = False, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
+    """The ``k`` nearest vectors of every query: each block of queries meets each block of vectors once.
 
-class _Extent(NamedTuple):
-    rows: int
-    dimensions: int
-
-    @classmethod
-    def of(cls, vectors: DataFrame) -> "_Extent":
-        return cls(*vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first())
+    Both tables are read twice, the first time to size the blocks.
+    """
+    queries, keys = queries.select("query_id", "embedding"), vectors.drop("embedding").columns
+    sizes = queries.selectExpr("4 * size(embedding) + 32 AS asked", "0 AS held")
+    sizes = sizes.union(vectors.selectExpr("0", "4 * size(embedding) + 32")).groupBy().sum().first()
+    query_blocks, vector_blocks = (math.ceil((size or 1) / tile_bytes) for size in sizes)
+    query_blocks = max(query_blocks, math.ceil(task_count(queries) / vector_blocks))
+    schema = _hits_schema(queries, vectors.select(keys))
+    types = arrow_schema(schema)
+
+    def in_tiles(rows: DataFrame, tiles: str) -> GroupedData:
+        copies = rows.toDF(*rows.columns).withColumn("tile", F.explode(F.expr(tiles)))
+        return copies.repartitionById(query_blocks * vector_blocks, "tile").groupBy("tile")
+
+    def search(asking: pa.Table, members: pa.Table) -> pa.Table:
+        if not (len(asking) and len(members)):
+            return types.empty_table()
+        return VectorBlock(members, keys, k + exclude_self).hits(asking)
+
+    ship_library(queries.sparkSession)
+    row = f"pmod(hash(query_id), {query_blocks}) * {vector_blocks}"
+    column = f"pmod(hash({', '.join(keys)}), {vector_blocks})"
+    asking = in_tiles(queries, f"sequence({row}, {row} + {vector_blocks - 1})")
+    held = in_tiles(vectors, f"sequence({column}, {query_blocks * vector_blocks - 1}, {vector_blocks})")
+    return _best(asking.cogroup(held).applyInArrow(search, schema), keys, k, exclude_self)
 
-    def rows_in(self, size_bytes: int) -> int:
-        return size_bytes // (4 * self.dimensions + 32)
 
-    def fits(self, size_bytes: int) -> bool:
-        return self.rows <= self.rows_in(size_bytes)
+@dataclass(frozen=True)
+class VectorIndex:
+    """Vectors with the columns of ``place_vectors``, and the ``centres`` of their cells."""
 
+    centres: np.ndarray
+    members: DataFrame
 
-class NeighbourSearch:
-    """Finds ``k`` neighbours in ``vectors``. With ``exclude_self``, a query skips the vector of its own id.
+    @classmethod
+    def build(cls, vectors: DataFrame) -> "VectorIndex":
+        """Index n vectors in about sqrt(n) cells."""
+        centres = fit_centres(vectors, math.isqrt(vectors.count()))
+        return cls(centres, checkpoint(place_vectors(vectors, centres)))
 
-    What is measured, broadcast or partitioned for one table of queries is kept for the next.
-    """
+    @cached_property
+    def cells(self) -> Cells:
+        return Cells.measure(self.centres, self.members)
 
-    def __init__(self, vectors: DataFrame, k: int, exclude_self: bool = False, limits: SearchLimits = SearchLimits()):
-        self._vectors, self._keys = vectors, vectors.drop("embedding").columns
-        self._k, self._exclude_self, self._limits = k, exclude_self, limits
-        self._wanted = k + exclude_self
-        self._extent = _Extent.of(vectors)
-        self._is_small = self._extent.fits(limits.broadcast_bytes)
+    @property
+    def keys(self) -> list[str]:
+        return self.members.drop("embedding", "cell", "radius").columns
 
-    def exact(self, queries: DataFrame) -> DataFrame:
-        """The nearest vectors of every query.
+    def probes_for(
+        self, queries: DataFrame, k: int, recall: float = 0.9, exclude_self: bool = False, trial_queries: int = 400
+    ) -> int:
+        """How many of their nearest cells hold the share ``recall`` of the true neighbours of such queries.
 
-        A side that is measured to be small is broadcast and the other is scanned where it lies. If both are large,
-        the vectors are partitioned into cells. A query's nearest cells tell how far its neighbours can be at most,
-        and it then searches only the cells within that reach.
+        That depends on how clustered the vectors are, so it is measured, by an exact search for the ``trial_queries``
+        whose ids have the smallest hashes.
         """
-        queries = queries.select("query_id", "embedding")
-        if self._is_small:
-            return self._scan_queries(queries, self._shared_vectors)
-
-        queries = checkpoint(queries)
-        # Every batch of vectors answers every broadcast query, so far fewer queries than vectors may be broadcast.
-        if _Extent.of(queries).fits(self._limits.broadcast_bytes // 16):
-            return self._as_result(self._scan_vectors(self._vectors, queries.toArrow(), queries.schema))
-
-        cells = self._partitioned[1]
-        nearby = self._search_nearest_cells(queries, cells.enough_for(self._wanted)).where(f"rank = {self._k}")
-        reaching = queries.join(nearby.selectExpr("query_id", "sqrt(distance) AS reach"), "query_id", "left")
-        return self._search_cells(
-            reaching.fillna(math.inf, ["reach"]),
-            lambda batch: cells.within(to_matrix(batch["embedding"]), batch["reach"].to_numpy()),
+        cells, trial = self.cells, checkpoint(queries.orderBy(F.xxhash64("query_id")).limit(trial_queries))
+        truth = exact_neighbours(trial, self.members.select(*self.keys, "cell", "embedding"), k, exclude_self)
+        places = append_columns(
+            truth.join(trial, "query_id").select("embedding", "cell"),
+            lambda batch: [cells.places(to_matrix(batch["embedding"]), batch["cell"].to_numpy())],
+            "place bigint",
         )
+        return 1 + math.ceil(places.agg(F.percentile("place", recall)).first()[0] or 0)
 
-    def approximate(self, queries: DataFrame, recall: float = 0.9) -> DataFrame:
-        """Near vectors of every query with their true distances; about the share ``recall`` are the truly nearest.
+    def search(
+        self, queries: DataFrame, k: int, probes: int, exclude_self: bool = False, tile_bytes: int = TILE_BYTES
+    ) -> DataFrame:
+        """The ``k`` nearest vectors in each query's ``probes`` nearest cells, or in more if those could hold too few.
 
-        Each query searches only its nearest cells. How many it takes depends on how clustered the vectors are, so
-        the number is measured on a sample of the queries and not guessed.
+        Cells are grouped into shards of a tile's size. A query travels once to a shard, with a bit for each cell.
         """
-        if self._extent.rows <= self._wanted:
-            return self.exact(queries)
-        queries = queries.select("query_id", "embedding")
-        return self._search_nearest_cells(queries, self._cells_needed(queries, recall))
+        cells, keys, wanted = self.cells, self.keys, k + exclude_self
+        probes = min(max(probes, cells.enough_for(wanted)), len(cells.sizes))
+        tile_rows = max(tile_bytes // (4 * self.centres.shape[1] + 32), 1)
+        shards = max(math.ceil(2 * cells.sizes.sum() / tile_rows), task_count(queries))
+        per_shard = max(1, len(cells.sizes) // shards)
 
-    @cached_property
-    def _shared_vectors(self) -> Broadcast:
-        return self._broadcast(self._vectors)
-
-    @cached_property
-    def _partitioned(self) -> tuple[DataFrame, Cells]:
-        return partition_vectors(self._vectors, *self._extent, self._wanted)
-
-    def _broadcast(self, vectors: DataFrame) -> Broadcast:
-        return vectors.sparkSession.sparkContext.broadcast(VectorBlock(vectors.toArrow(), self._keys, self._wanted))
-
-    def _scan_queries(self, queries: DataFrame, block: Broadcast, choose: CellChoice | None = None) -> DataFrame:
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_slices(batches, _ROUTING_ROWS):
-                yield from block.value.hits(pa.table(batch), choose(batch) if choose else None).to_batches()
-
-        hits = self._without_self(map_batches(queries, search, _hits_schema(queries.schema, self._vectors)))
-        listed = hits.selectExpr("query_id", f"posexplode(slice(hits, 1, {self._k}))")
-        return self._as_result(listed.selectExpr("query_id", "pos + 1 AS rank", "col.*"))
-
-    def _scan_vectors(self, vectors: DataFrame, queries: pa.Table, query_schema: StructType) -> DataFrame:
-        shared = vectors.sparkSession.sparkContext.broadcast(queries)
-        keys, wanted = vectors.drop("embedding").columns, self._wanted
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from VectorBlock(pa.table(batch), keys, wanted).hits(shared.value).to_batches()
-
-        return self._best(map_batches(vectors, search, _hits_schema(query_schema, vectors)))
-
-    def _search_nearest_cells(self, queries: DataFrame, count: int) -> DataFrame:
-        cells = self._partitioned[1]
-        return self._search_cells(queries, lambda batch: cells.nearest(to_matrix(batch["embedding"]), count))
-
-    def _search_cells(self, queries: DataFrame, choose: CellChoice) -> DataFrame:
-        """Cells are grouped into shards of a tile's size. A query travels once to a shard, with a bit for each cell."""
-        (members, cells), keys, wanted = self._partitioned, self._keys, self._wanted
-        if self._is_small:
-            return self._scan_queries(queries, self._broadcast(members), choose)
-        tile_rows = max(self._extent.rows_in(self._limits.tile_bytes), 1)
-        per_shard = max(1, min(len(cells.sizes), len(cells.sizes) * tile_rows // int(2 * cells.sizes.sum())))
+        def route(batch: pa.RecordBatch) -> list[pa.Array]:
+            return [_visits(cells.nearest(to_matrix(batch["embedding"]), probes), per_shard)]
 
         def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             bits = np.frombuffer(b"".join(visitors["probed"].to_numpy()), np.uint8).reshape(len(visitors), -1)
             return VectorBlock(residents, keys, wanted).hits(visitors, np.unpackbits(bits, axis=1).view(bool))
 
-        routed = append_columns(queries, lambda batch: [_visits(choose(batch), per_shard)], _VISITS, _ROUTING_ROWS)
-        visits = checkpoint(routed).select("query_id", "embedding", F.inline("visits"))
-        sharded = members.withColumn("shard", F.expr(f"cell DIV {per_shard}"))
-        sharded = sharded.withColumn("cell", F.expr(f"cell - shard * {per_shard}"))
-        schema = _hits_schema(queries.schema, self._vectors)
-        return self._as_result(self._best(cogroup_in_tiles(visits, sharded, ["shard"], search, schema, tile_rows)))
-
-    def _cells_needed(self, queries: DataFrame, recall: float) -> int:
-        """How many nearest cells hold the share ``recall`` of the true neighbours of a sample of the queries."""
-        members, cells = self._partitioned
-        sample = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES).toArrow()
-        if not len(sample):
-            return 1
-        neighbours = self._scan_vectors(members, sample, queries.schema).select("query_id", "cell").toArrow()
-        owners = pc.index_in(neighbours["query_id"], sample["query_id"])
-        places = cells.places(to_matrix(sample["embedding"]))[owners, neighbours["cell"]]
-        return max(1 + int(np.quantile(places, recall, method="higher")), cells.enough_for(self._wanted))
-
-    def _without_self(self, hits: DataFrame) -> DataFrame:
-        if not self._exclude_self:
-            return hits
-        (key,) = self._keys
-        return hits.withColumn("hits", F.expr(f"filter(hits, hit -> hit.`{key}` != query_id)"))
-
-    def _best(self, hits: DataFrame) -> DataFrame:
-        """Merge the lists of hits that a query got from several tasks."""
-        listed = self._without_self(hits).select("query_id", F.inline("hits"))
-        return top_rows_per_group(listed, ["query_id"], ["distance", *self._keys], self._k)
-
-    def _as_result(self, ranked: DataFrame) -> DataFrame:
-        return ranked.select("query_id", "rank", *self._keys, "distance")
+        routed = checkpoint(append_columns(queries.select("query_id", "embedding"), route, _VISITS))
+        visits = routed.select("query_id", "embedding", F.inline("visits"))
+        sharded = self.members.selectExpr(
+            *keys, "embedding", f"cell DIV {per_shard} AS shard", f"cell % {per_shard} AS cell"
+        )
+        schema = _hits_schema(queries, self.members.select(keys))
+        return _best(cogroup_in_tiles(visits, sharded, ["shard"], search, schema, tile_rows), keys, k, exclude_self)
+
+
+def _best(hits: DataFrame, keys: list[str], k: int, exclude_self: bool) -> DataFrame:
+    """Merge the lists of hits that a query got from several tasks."""
+    listed = hits.select("query_id", F.inline("hits"))
+    others = listed.where(F.col(keys[0]) != F.col("query_id")) if exclude_self else listed
+    ranked = top_rows_per_group(others, ["query_id"], ["distance", *keys], k)
+    return ranked.select("query_id", "rank", *keys, "distance")
 
 
 def _visits(probed: np.ndarray, per_shard: int) -> pa.Array:
@@ -195,6 +144,6 @@ def _visits(probed: np.ndarray, per_shard: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32), entries)
 
 
-def _hits_schema(query_schema: StructType, vectors: DataFrame) -> StructType:
-    hit = StructType([StructField("distance", DoubleType()), *vectors.drop("embedding").schema])
-    return StructType([query_schema["query_id"], StructField("hits", ArrayType(hit))]).toNullable()
+def _hits_schema(queries: DataFrame, keys: DataFrame) -> StructType:
+    hit = StructType([StructField("distance", DoubleType()), *keys.schema])
+    return StructType([queries.schema["query_id"], StructField("hits", ArrayType(hit))]).toNullable()

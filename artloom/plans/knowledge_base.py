@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from artloom.operators.tasks import Loader, task_count
 from artloom.retrieval.answering import Assistant, answer_questions
-from artloom.retrieval.collection import CHUNKS, PASSAGE_KEY, PASSAGES, Retriever, read_passages
+from artloom.retrieval.collection import (
+    CHUNKS,
+    INDEX,
+    PASSAGE_KEY,
+    PASSAGES,
+    Retriever,
+    read_index,
+    read_passages,
+    update_index,
+)
 from artloom.retrieval.documents import (
     CHUNK_OVERLAP,
     CHUNK_SIZE,
@@ -17,7 +26,9 @@ from artloom.retrieval.documents import (
     first_of_each_text,
 )
 from artloom.retrieval.embedding import Encoder, embed_texts
+from artloom.retrieval.search import with_texts
 from artloom.sources.paths import exists, next_partition
+from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import write_table
 
 _STORED = f"chunk_id string, {PASSAGES}, text_digest binary, load_no int"
@@ -27,7 +38,8 @@ _STORED = f"chunk_id string, {PASSAGES}, text_digest binary, load_no int"
 class Indexer:
     """How articles become vectors. Without a converter their ``text`` is taken to be Markdown already.
 
-    With one, each article's outcome is recorded in the collection folder's table ``last_conversion``.
+    With one, each article's outcome is recorded in the collection folder's table ``last_conversion``. With
+    ``search_index`` a load also starts the index of ``search_collection``, which all later loads then keep up.
     """
 
     load_encoder: Loader[Encoder]
@@ -35,12 +47,15 @@ class Indexer:
     chunk_size: int = CHUNK_SIZE
     chunk_overlap: int = CHUNK_OVERLAP
     drop_repeats: bool = True
+    search_index: bool = False
 
 
 def build_collection(articles: DataFrame, folder: str, indexer: Indexer) -> DataFrame:
     """Index ``articles`` (``doc_id``, ``text``) as load 1 of a collection, replacing any earlier one, and return it."""
     passages = _embedded(_chunks(articles, folder, indexer), indexer, load_no=1)
     write_table(passages, folder, CHUNKS, ["load_no"], replace=True)
+    if indexer.search_index:
+        update_index(articles.sparkSession, folder)
     return read_collection(articles.sparkSession, folder)
 
 
@@ -56,6 +71,8 @@ def extend_collection(articles: DataFrame, folder: str, indexer: Indexer, load_n
         chunks = chunks.join(read_passages(spark, folder, _STORED), "text_digest", "left_anti")
     new = _embedded(chunks, indexer, load_no or next_partition(spark, path, "load_no"))
     new.write.parquet(path, "append", partitionBy="load_no")
+    if indexer.search_index or exists(spark, f"{folder}/{INDEX}"):
+        update_index(spark, folder)
     return read_collection(spark, folder)
 
 
@@ -64,6 +81,21 @@ def read_collection(spark: SparkSession, folder: str) -> DataFrame:
     return read_passages(spark, folder, _STORED).drop("text_digest")
 
 
+def search_collection(
+    questions: DataFrame, folder: str, load_encoder: Loader[Encoder], count: int = 5, recall: float = 0.95
+) -> DataFrame:
+    """Look up ``count`` near passages for each ``text`` in the stored index; about ``recall`` are the truly nearest.
+
+    The other columns of ``questions`` identify them, and come back with ``rank``, ``chunk_id``, ``text``, ``distance``.
+    """
+    spark, identity = questions.sparkSession, F.struct(*questions.drop("text").columns).alias("query_id")
+    queries = checkpoint(embed_texts(questions.select(identity, "text"), load_encoder, keep=["query_id"]))
+    index = read_index(spark, folder)
+    hits = index.search(queries, count, index.probes_for(queries, count, recall))
+    passages = read_collection(spark, folder).select(*PASSAGE_KEY, "chunk_id", "text")
+    return with_texts(hits, passages, PASSAGE_KEY).select("query_id.*", "rank", "chunk_id", "text", "distance")
+
+
 def write_answers(
     questions: DataFrame,
     collection_folder: str,

@@ -1,27 +1,70 @@
 """The persisted vector collection: a Parquet table of passages and their embeddings under ``{folder}/chunks``."""
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from artloom.operators.neighbours import NeighbourSearch, SearchLimits
+from artloom.operators.cells import fit_centres, place_vectors
+from artloom.operators.neighbours import TILE_BYTES, VectorIndex, exact_neighbours
+from artloom.operators.vector_block import to_matrix
 from artloom.retrieval.search import attach_passages
+from artloom.sources.paths import is_committed
+from artloom.sources.scratch import checkpoint
+from artloom.sources.tables import read_or_empty, write_table
 
 CHUNKS = "chunks"
+# The search index lies inside the table, hidden from its readers, so a rebuilt collection has no stale one.
+INDEX = f"{CHUNKS}/_index"
 PASSAGE_KEY = ("doc_id", "chunk_idx")
 PASSAGES = "doc_id bigint, chunk_idx int, text string, embedding array<float>"
 
+_INDEXED = "doc_id bigint, chunk_idx int, embedding array<float>, cell int, radius double"
+
 
 def read_passages(spark: SparkSession, folder: str, schema: str = PASSAGES) -> DataFrame:
     """The passages of a collection, whether batch loads or the upload stream wrote it."""
     return spark.read.schema(schema).parquet(f"{folder}/{CHUNKS}").where("chunk_idx IS NOT NULL")
 
 
+def stored_centres(spark: SparkSession, folder: str, fit: Callable[[], np.ndarray] | None = None) -> np.ndarray:
+    """The table ``centres`` of ``folder``. If there is none, it is written first from whatever ``fit`` finds."""
+    if fit and not is_committed(spark, f"{folder}/centres") and len(centres := fit()):
+        table = pa.table({"cell": np.arange(len(centres)), "centre": list(centres)})
+        write_table(spark.createDataFrame(table), folder, "centres", replace=True)
+    stored = read_or_empty(spark, f"{folder}/centres", "cell bigint, centre array<double>")
+    return to_matrix(stored.toArrow().sort_by("cell")["centre"])
+
+
+def update_index(spark: SparkSession, folder: str) -> None:
+    """Add the passages that the collection's search index lacks. The first ones to arrive decide the cells."""
+    vectors, members = read_passages(spark, folder).drop("text", "load_no"), f"{folder}/{INDEX}/members"
+    centres = stored_centres(spark, f"{folder}/{INDEX}", lambda: fit_centres(vectors, math.isqrt(vectors.count())))
+    new = vectors.join(read_or_empty(spark, members, _INDEXED), list(PASSAGE_KEY), "left_anti")
+    place_vectors(new, centres).hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(members, "append")
+
+
+def read_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """The search index as ``update_index`` left it. A collection with passages but no index is refused."""
+    centres = stored_centres(spark, f"{folder}/{INDEX}")
+    if not len(centres) and not read_passages(spark, folder).isEmpty():
+        raise ValueError(f"The collection in {folder} was loaded without a search index.")
+    return VectorIndex(centres, read_or_empty(spark, f"{folder}/{INDEX}/members", _INDEXED))
+
+
+@dataclass(frozen=True)
 class Retriever:
-    """Finds the ``count`` nearest passages for one table of queries after another; ties go to the earlier chunk."""
+    """Finds exactly the ``count`` nearest passages for a table of queries; ties go to the earlier chunk."""
 
-    def __init__(self, passages: DataFrame, count: int, limits: SearchLimits = SearchLimits()):
-        self._passages = passages
-        self._search = NeighbourSearch(passages.select(*PASSAGE_KEY, "embedding"), count, limits=limits)
+    passages: DataFrame
+    count: int
+    tile_bytes: int = TILE_BYTES
 
     def with_passages(self, queries: DataFrame, embeddings: DataFrame) -> DataFrame:
         """Add the ``hits`` with their texts to ``queries``, given the ``embedding`` of each ``query_id``."""
-        return attach_passages(queries, self._search.exact(embeddings), self._passages, PASSAGE_KEY)
+        vectors = self.passages.select(*PASSAGE_KEY, "embedding")
+        hits = exact_neighbours(checkpoint(embeddings), vectors, self.count, tile_bytes=self.tile_bytes)
+        return attach_passages(queries, hits, self.passages, PASSAGE_KEY)

@@ -9,30 +9,30 @@ HUMAN, ASSISTANT = "human", "assistant"
 ENTRY_FORMAT = "\nRole: %s\n Content: %s"
 ENTRY_SEPARATOR = "\n"
 
-QUESTIONS_PER_PORTION = 32
+TURNS_PER_BLOCK = 64
 
 
 def chat_history(conversations: DataFrame, question_role: str = "user") -> DataFrame:
     """``conv_id``, ``turn``, ``question`` and the ``history`` of all earlier turns, for every row of ``question_role``.
 
-    Incomplete rows are ignored and repeated ones count once. A conversation is rendered once, into a row as large as
-    the history of its last question. All its histories together grow with the square of its length, so its questions
-    are shared out in portions before any history is put together.
+    Incomplete rows are ignored and repeated ones count once. A conversation is gathered and rendered in blocks of turn
+    numbers. A history is the text of the earlier blocks and the start of its own, so a long talk is no single group.
     """
     complete = conversations.dropna(subset=["turn", "role", "text"])
-    talks = complete.groupBy("conv_id").agg(F.expr("sort_array(collect_set((turn, role, text))) AS entries"))
-    rendered = talks.select(
+    blocks = complete.groupBy("conv_id", F.expr(f"turn DIV {TURNS_PER_BLOCK} AS block"))
+    blocks = blocks.agg(F.expr("sort_array(collect_set((turn, role, text))) AS entries")).select(
         "conv_id",
+        "block",
         F.col("entries.turn").alias("turns"),
         F.transform("entries", lambda entry: _entry(entry.role, entry.text)).alias("lines"),
         F.filter("entries", lambda entry: entry.role == question_role).alias("questions"),
     )
-    firsts = F.expr(f"explode(sequence(1, greatest(size(questions), 1), {QUESTIONS_PER_PORTION}))")
-    portions = rendered.withColumn("first", firsts).selectExpr(
-        "conv_id", "turns", "lines", "first", f"slice(questions, first, {QUESTIONS_PER_PORTION}) AS questions"
-    )
-    asked = portions.repartition("conv_id", "first").select("conv_id", "turns", "lines", F.inline("questions"))
-    history = F.array_join(F.expr("slice(lines, 1, int(array_position(turns, turn)) - 1)"), ENTRY_SEPARATOR)
+    rendered = blocks.select("conv_id", "block", F.array_join("lines", ENTRY_SEPARATOR)).toDF("conv_id", "at", "text")
+    earlier = blocks.select("conv_id", "block").join(rendered, "conv_id").where("at < block")
+    earlier = earlier.groupBy("conv_id", "block").agg(F.expr("sort_array(collect_list((at, text))).text AS opening"))
+    asked = blocks.join(earlier, ["conv_id", "block"], "left").select("*", F.inline("questions"))
+    lines = F.expr("concat(coalesce(opening, array()), slice(lines, 1, int(array_position(turns, turn)) - 1))")
+    history = F.array_join(lines, ENTRY_SEPARATOR)
     return asked.select("conv_id", "turn", F.col("text").alias("question"), history.alias("history"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from artloom import standins
-from artloom.operators.neighbours import NeighbourSearch
+from artloom.operators.neighbours import VectorIndex, exact_neighbours
 from artloom.retrieval import answering, documents, embedding, history, search
 from artloom.sources.scratch import checkpoint, new_folder
 from artloom.sources.tables import read_table, spread, write_table
@@ -36,19 +36,20 @@ def embed_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def retrieve_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact five nearest other vectors of every stored vector."""
-    return NeighbourSearch(_vectors(spark, sf_dir), 5, exclude_self=True).exact(_queries(spark, sf_dir))
+    return exact_neighbours(_queries(spark, sf_dir), _vectors(spark, sf_dir), 5, exclude_self=True)
 
 
 def approx_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five near other vectors of every stored vector, about nine in ten of them the truly nearest."""
-    return NeighbourSearch(_vectors(spark, sf_dir), 5, exclude_self=True).approximate(_queries(spark, sf_dir))
+    index, queries = VectorIndex.build(_vectors(spark, sf_dir)), _queries(spark, sf_dir)
+    return index.search(queries, 5, index.probes_for(queries, 5, exclude_self=True), exclude_self=True)
 
 
 def rerank_context(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every stored vector, the best three of its ten nearest documents, joined into a prompt context."""
     passages = read_table(spark, sf_dir, "documents").where("text IS NOT NULL").withColumnRenamed("doc_id", "vec_id")
     queries, members = _queries(spark, sf_dir), _vectors(spark, sf_dir).join(passages, "vec_id", "left_semi")
-    best = search.rerank(NeighbourSearch(checkpoint(members), 10, exclude_self=True).exact(queries), keep=3)
+    best = search.rerank(exact_neighbours(queries, checkpoint(members), 10, exclude_self=True), keep=3)
     informed = search.attach_passages(queries.select("query_id"), best, passages, ["vec_id"])
     return informed.withColumn("context", search.context()).selectExpr(
         "query_id", "hits.vec_id AS hit_ids", "get(hits.relevance, 0) AS best_relevance", "context"
@@ -71,4 +72,4 @@ def _vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _queries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(_vectors(spark, sf_dir), "vec_id").withColumnRenamed("vec_id", "query_id")
+    return _vectors(spark, sf_dir).withColumnRenamed("vec_id", "query_id")

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from artloom.operators.skew import build_side, skew_join
+from artloom.sources.tables import saved
 
 PASSAGE_SEPARATOR = "\n\n"
+BROADCAST_KEYS = 2_000_000
 
 
 def rerank(hits: DataFrame, keep: int = 3) -> DataFrame:
@@ -18,12 +20,19 @@ def rerank(hits: DataFrame, keep: int = 3) -> DataFrame:
     return hits.where(f"rank <= {keep}").withColumn("relevance", F.expr("1 - distance / sqrt(2)"))
 
 
+def with_texts(hits: DataFrame, passages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join hits to their passages. The distinct keys pick the passages first, so the text of no other one moves."""
+    hits = saved(hits, "hits")
+    wanted = passages.join(build_side(hits.select(*keys).distinct(), BROADCAST_KEYS), list(keys), "left_semi")
+    return skew_join(wanted, hits, keys)
+
+
 def attach_passages(queries: DataFrame, hits: DataFrame, passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to every query the list of its ``hits`` in rank order, possibly empty, each with its passage's ``text``.
 
     Texts are looked up only now, so the search never carries them.
     """
-    found = skew_join(passages.select(*keys, "text"), build_side(hits), keys)
+    found = with_texts(hits, passages.select(*keys, "text"), keys)
     hit = F.struct("rank", *found.drop("query_id", "rank").columns)
     gathered = found.groupBy("query_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
     return queries.join(gathered, "query_id", "left").withColumn("hits", F.coalesce("hits", F.array()))

@@ -1,0 +1,76 @@
+"""One version of a collection, copied into a folder per cell, so that a task can search it while it talks.
+
+Uploads replace the files of a collection at any time. A snapshot never changes, and a search opens only the cells
+that can hold one of the nearest passages, one bounded file at a time.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import lru_cache
+
+import numpy as np
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from artloom.operators.cells import Cells, fit_centres, place_vectors
+from artloom.operators.vector_block import VectorBlock
+from artloom.retrieval.collection import PASSAGE_KEY, stored_centres
+from artloom.sources.paths import arrow_path, qualified
+from artloom.sources.tables import input_fingerprint, write_once
+
+FILE_PASSAGES = 8192
+FILES_PER_WORKER = 8
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    folder: str
+    cells: Cells
+
+    @classmethod
+    def take(cls, passages: DataFrame, folder: str, file_passages: int = FILE_PASSAGES) -> "Snapshot":
+        """The snapshot under ``folder`` of the files that ``passages`` read. It is written only if there is none."""
+        spark, count = passages.sparkSession, passages.count()
+        folder = qualified(spark, f"{folder}/{input_fingerprint(passages)}")
+        cells = min(math.ceil(count / file_passages), math.isqrt(count))
+        centres = stored_centres(spark, folder, lambda: fit_centres(passages, cells))
+        placed = place_vectors(passages, centres).hint("rebalance", "cell")
+        return cls(folder, Cells.measure(centres, write_once(placed, folder, "passages", ["cell"], file_passages)))
+
+    def nearest_texts(self, queries: np.ndarray, count: int) -> list[list[str]]:
+        """The texts of exactly the ``count`` nearest passages of each query; ties go to the earlier chunk.
+
+        A query's own cell tells how far its passages can be at most, and only cells within that reach follow.
+        """
+        best: list[list[tuple]] = [[] for _ in queries]
+        if len(self.cells.sizes):
+            own = self.cells.nearest(queries, 1)
+            self._search(queries, own, best, count)
+            reach = np.sqrt([hits[-1][0] if len(hits) == count else np.inf for hits in best])
+            self._search(queries, self.cells.within(queries, reach) & ~own, best, count)
+        return [[hit[-1] for hit in hits] for hits in best]
+
+    def _search(self, queries: np.ndarray, probed: np.ndarray, best: list[list[tuple]], count: int) -> None:
+        for cell in np.flatnonzero(probed.any(axis=0) & (self.cells.sizes > 0)):
+            asking = np.flatnonzero(probed[:, cell])
+            for path in _files(self.folder, int(cell)):
+                block = _block(self.folder, path, count)
+                rows, distances = block.search(queries[asking])
+                found = block.members.take(rows.ravel())
+                columns = (found[name].to_numpy().reshape(rows.shape).tolist() for name in (*PASSAGE_KEY, "text"))
+                for query, *hits in zip(asking, distances.tolist(), *columns):
+                    best[query] = sorted([*best[query], *zip(*hits)])[:count]
+
+
+@lru_cache(1 << 16)
+def _files(folder: str, cell: int) -> list[str]:
+    filesystem, root = arrow_path(folder)
+    entries = filesystem.get_file_info(fs.FileSelector(f"{root}/passages/cell={cell}"))
+    return [entry.path for entry in entries if entry.extension == "parquet"]
+
+
+@lru_cache(FILES_PER_WORKER)
+def _block(folder: str, path: str, count: int) -> VectorBlock:
+    with pq.ParquetFile(path, filesystem=arrow_path(folder)[0]) as file:
+        return VectorBlock(file.read([*PASSAGE_KEY, "text", "embedding"], use_threads=False), PASSAGE_KEY, count)

@@ -1,11 +1,10 @@
-"""Every search strategy gives the same exact neighbours, ties and copies included."""
+"""Neighbours do not depend on how the work is divided, ties and copies included."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from artloom.operators.cells import partition_vectors
-from artloom.operators.neighbours import NeighbourSearch, SearchLimits
+from artloom.operators.neighbours import TILE_BYTES, VectorIndex, exact_neighbours
 from artloom.operators.vector_block import VectorBlock, to_matrix
 from tests.compare import assert_rows, rows_of
 
@@ -31,40 +30,39 @@ def as_table(table, key: str, points: np.ndarray):
 
 
 @pytest.mark.parametrize("shape", POINTS)
-@pytest.mark.parametrize(
-    ("queries", "limits"),
-    [(400, SearchLimits()), (10, SearchLimits(broadcast_bytes=16_000)), (400, SearchLimits(0, tile_bytes=4_000))],
-    ids=["broadcast vectors", "broadcast queries", "cells"],
-)
-def test_exact_search(table, shape, queries, limits):
+@pytest.mark.parametrize(("queries", "tile_bytes"), [(400, TILE_BYTES), (10, 16_000), (400, 8_000)])
+def test_exact_search(table, shape, queries, tile_bytes):
     points = POINTS[shape]
-    search = NeighbourSearch(as_table(table, "vec_id", points), 4, exclude_self=True, limits=limits)
-    found = search.exact(as_table(table, "query_id", points[:queries]))
-    assert_rows(found, exact(points[:queries], points, 4, exclude_self=True))
+    sides = as_table(table, "query_id", points[:queries]), as_table(table, "vec_id", points)
+    assert_rows(exact_neighbours(*sides, 4, True, tile_bytes), exact(points[:queries], points, 4, exclude_self=True))
 
 
-def test_cell_search_with_fewer_vectors_than_asked_for(table):
+def test_searches_with_fewer_vectors_than_asked_for(table):
     queries, members = POINTS["uniform"][:20], POINTS["uniform"][20:23]
-    search = NeighbourSearch(as_table(table, "vec_id", members), 5, limits=SearchLimits(0, 64))
-    found = search.exact(as_table(table, "query_id", queries))
-    assert_rows(found, exact(queries, members, 5))
+    asking, vectors = as_table(table, "query_id", queries), as_table(table, "vec_id", members)
+    assert_rows(exact_neighbours(asking, vectors, 5, tile_bytes=128), exact(queries, members, 5))
+    assert_rows(VectorIndex.build(vectors).search(asking, 5, probes=1), exact(queries, members, 5))
 
 
 def test_cells_out_of_reach_are_skipped(table):
     points = POINTS["clustered"]
-    _, cells = partition_vectors(as_table(table, "vec_id", points), len(points), 8, copies=1)
+    cells = VectorIndex.build(as_table(table, "vec_id", points)).cells
     assert cells.sizes.sum() == len(points)
     assert cells.within(points, np.full(len(points), 4.0)).mean() < 0.25
 
 
 @pytest.mark.parametrize("shape", POINTS)
-@pytest.mark.parametrize("limits", [SearchLimits(), SearchLimits(0, tile_bytes=10_000)], ids=["broadcast", "shards"])
-def test_approximate_search_reaches_its_recall(table, shape, limits):
+def test_approximate_search_reaches_its_recall_whatever_the_partitioning(table, shape):
     points = POINTS[shape]
+
+    def search(partitions: int, tile_bytes: int) -> list[tuple]:
+        queries, vectors = (as_table(table, key, points).repartition(partitions) for key in ("query_id", "vec_id"))
+        index = VectorIndex.build(vectors)
+        return rows_of(index.search(queries, 5, index.probes_for(queries, 5, 0.9, True), True, tile_bytes))
+
     reach = {query: distance for query, _, _, distance in exact(points, points, 5, exclude_self=True)}
-    queries, vectors = as_table(table, "query_id", points), as_table(table, "vec_id", points)
-    found = rows_of(NeighbourSearch(vectors, 5, exclude_self=True, limits=limits).approximate(queries, recall=0.9))
-    assert len(found) == 5 * len(points)
+    found = search(2, TILE_BYTES)
+    assert len(found) == 5 * len(points) and found == search(7, 10_000)
     assert np.mean([distance <= reach[query] + 1e-9 for query, _, _, distance in found]) >= 0.9
 
 

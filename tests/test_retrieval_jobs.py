@@ -4,13 +4,12 @@ import numpy as np
 import pytest
 
 from artloom import standins
-from artloom.operators.neighbours import SearchLimits
-from artloom.plans.knowledge_base import Indexer, build_collection, extend_collection
+from artloom.plans.knowledge_base import Indexer, build_collection, extend_collection, search_collection
 from artloom.plans.queries import STANDIN_ASSISTANT, STANDIN_INDEXER
 from artloom.retrieval.answering import Assistant, answer_questions
 from artloom.retrieval.collection import Retriever
 from artloom.retrieval.embedding import embed_texts
-from artloom.retrieval.history import QUESTIONS_PER_PORTION, chat_history
+from artloom.retrieval.history import TURNS_PER_BLOCK, chat_history
 from artloom.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -50,7 +49,7 @@ def test_an_encoder_that_loses_a_text_fails_the_job(table):
 
 
 def test_a_long_conversation_gives_every_question_its_whole_history(table):
-    turns = [(1, turn, "user", f"q{turn}") for turn in range(3 * QUESTIONS_PER_PORTION + 1)]
+    turns = [(1, turn, "user", f"q{turn}") for turn in range(3 * TURNS_PER_BLOCK + 1)]
     lines = [f"\nRole: user\n Content: {text}" for *_, text in turns]
     expected = [(1, turn, text, "\n".join(lines[:turn])) for _, turn, _, text in turns]
     assert_rows(chat_history(table("conversations", turns)), expected)
@@ -80,8 +79,25 @@ def test_one_prompted_model_rewrites_and_answers_and_may_fail(table):
     )
 
 
-def test_answers_do_not_depend_on_whether_the_collection_is_broadcast(spark, folders, tmp_path):
+def test_answers_do_not_depend_on_the_size_of_the_blocks(spark, folders, tmp_path):
     passages = build_collection(read_table(spark, folders["odd"], "articles"), str(tmp_path), STANDIN_INDEXER)
     questions = chat_history(read_table(spark, folders["odd"], "conversations"))
-    in_cells = answer_questions(questions, Retriever(passages, 3, SearchLimits(0, tile_bytes=1_000)), STANDIN_ASSISTANT)
-    assert_rows(in_cells, rows_of(answer_questions(questions, Retriever(passages, 3), STANDIN_ASSISTANT)))
+    in_tiles = answer_questions(questions, Retriever(passages, 3, tile_bytes=1_000), STANDIN_ASSISTANT)
+    assert_rows(in_tiles, rows_of(answer_questions(questions, Retriever(passages, 3), STANDIN_ASSISTANT)))
+
+
+def test_a_later_load_adds_to_the_index_and_a_rebuild_discards_it(table, tmp_path):
+    def index_files() -> set:
+        return {(path, path.stat().st_mtime_ns) for path in (tmp_path / "chunks" / "_index").rglob("*.parquet")}
+
+    first, question = table(ARTICLES, list(enumerate("abcdefgh"))), table("id int, text string", [(1, "zz")])
+    build_collection(first, str(tmp_path), Indexer(standins.letter_encoder, search_index=True))
+    before = index_files()
+    extend_collection(table(ARTICLES, [(20, "z")]), str(tmp_path), STANDIN_INDEXER)
+    after = index_files()
+    assert_rows(search_collection(question, str(tmp_path), standins.letter_encoder, 1), [(1, 1, "20:0", "z", 0.0)])
+    assert before < after == index_files()
+
+    build_collection(first, str(tmp_path), STANDIN_INDEXER)
+    with pytest.raises(ValueError, match="without a search index"):
+        search_collection(question, str(tmp_path), standins.letter_encoder)
