@@ -11,7 +11,7 @@ from artloom.catalog.artists import NOT_KNOWN, named_artist_links
 from artloom.catalog.tables import IMAGE_SUFFIX, Catalog, artist_links, image_filename
 from artloom.functions.text import fill_template, safe_name
 from artloom.operators.ranking import number_rows
-from artloom.operators.skew import skew_join, split_groups
+from artloom.operators.skew import build_side, skew_join, split_groups
 
 EXPORT_COLUMNS = ("uuid", "preferreddisplayname", "title", "displaydate")
 LIST_SUFFIX = "_images.txt"
@@ -39,6 +39,18 @@ def images_per_artist(files: DataFrame, catalog: Catalog) -> DataFrame:
     return named.groupBy("name").agg(F.sum("images").alias("images"), F.max("last_file_at").alias("last_file_at"))
 
 
+def part_shown_by(files: DataFrame, catalog: Catalog) -> Catalog:
+    """The rows of the catalog that ``files`` lead to. A few files pick theirs during a scan, and nothing else moves."""
+
+    def picked(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+        return table.join(build_side(wanted.toDF(key).distinct()), key, "left_semi")
+
+    images = picked(catalog.images.withColumn("filename", image_filename()), "filename", files.select("path"))
+    works = build_side(images.selectExpr("depictstmsobjectid AS objectid").distinct())
+    objects, links = (table.join(works, "objectid", "left_semi") for table in (catalog.objects, catalog.links))
+    return Catalog(images, objects, picked(catalog.constituents, "constituentid", links.select("constituentid")), links)
+
+
 def works_by_artist(all_entries: DataFrame) -> DataFrame:
     """A printable listing: under each name's upper-case ``heading``, one numbered ``line`` per entry in uuid order."""
     described = _named(all_entries).fillna(NOT_KNOWN, ["title", "displaydate"])
@@ -71,8 +83,8 @@ def listed_files(lists: DataFrame) -> DataFrame:
 
 
 def lists_as_files(lists: DataFrame) -> DataFrame:
-    """The lists as ``path`` and ``content`` for ``write_files``; further parts get their number as an extension."""
-    return lists.selectExpr("concat_ws('.', list_name, nullif(part, 0)) AS path", "text AS content")
+    """The lists as ``path`` and ``content`` for ``write_files``. Every part, also an only one, ends in its number."""
+    return lists.selectExpr("format_string('%s.%05d', list_name, part) AS path", "text AS content")
 
 
 def _images_with_files(files: DataFrame, images: DataFrame) -> DataFrame:

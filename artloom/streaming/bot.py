@@ -6,8 +6,8 @@ micro-batch. A batch reads only earlier batches of the buckets it touches and ov
 that runs again repeats no reply.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial, reduce
+import time
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +27,18 @@ from artloom.operators.tasks import (
     task_count,
     to_batches,
 )
-from artloom.operators.vector_block import VectorBlock
-from artloom.retrieval.answering import Assistant, answer_questions
-from artloom.retrieval.collection import PASSAGE_KEY, Retriever, read_passages
+from artloom.retrieval.answering import Assistant
+from artloom.retrieval.collection import read_passages
 from artloom.retrieval.embedding import ENCODER_BATCH
 from artloom.retrieval.history import ENTRY_SEPARATOR, continued, exchange
 from artloom.retrieval.search import PASSAGE_SEPARATOR
+from artloom.retrieval.snapshot import FILE_PASSAGES, Snapshot
 from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import read_or_empty
 from artloom.streaming.buckets import BUCKETS, BucketedTable
 from artloom.streaming.feeds import Feed
 from artloom.streaming.routing import GREETING_REPLY, QUESTION, route
 
-BROADCAST_BYTES = 512 << 20
-
 _REPLIES = (
     "conv_id bigint, received_at timestamp, turn bigint, question string, history_length bigint, "
     "rewritten_query string, reply string, error string"
@@ -55,25 +53,34 @@ def start_bot(
     output_folder: str,
     assistant: Assistant,
     greeting: str = GREETING_REPLY,
-    broadcast_bytes: int = BROADCAST_BYTES,
     buckets: int = BUCKETS,
+    refresh_seconds: float = 3600,
+    file_passages: int = FILE_PASSAGES,
 ) -> StreamingQuery:
-    """Reply to greetings and questions, in order of arrival within each chat, from the collection as it is now.
+    """Reply to greetings and questions, in order of arrival within each chat.
 
-    An answer enters the next question's history, so all chats advance together, by one question each at a time. If
-    the collection is measured to fit ``broadcast_bytes``, it is sent to the tasks and these steps run inside them.
-    A larger one stays distributed, and each step is a distributed search.
+    An answer enters the next question's history, so the chats of a task advance together, by one question each at a
+    time. They search a ``Snapshot`` of the collection, which uploads cannot disturb. The bot moves on to the newest
+    version when it starts, and with the first micro-batch after every ``refresh_seconds``.
     """
-    answer = _answering_strategy(read_passages(spark, collection_folder), assistant, broadcast_bytes)
+
+    def newest() -> tuple[Broadcast, float]:
+        taken = Snapshot.take(read_passages(spark, collection_folder), f"{output_folder}/snapshots", file_passages)
+        return spark.sparkContext.broadcast(taken), time.monotonic() + refresh_seconds
+
+    snapshot, fresh_until = newest()
     outbox = BucketedTable(spark, f"{output_folder}/outbox", _OUTBOX, "conv_id", buckets)
 
     def reply(batch: DataFrame, batch_id: int) -> None:
+        nonlocal snapshot, fresh_until
+        if time.monotonic() >= fresh_until:
+            snapshot, fresh_until = newest()
         chats = checkpoint(_waiting_chats(batch, outbox.near(batch).where(f"batch < {batch_id}")))
         new = chats.select("conv_id", F.inline("new"))
         greetings = new.where("question IS NULL").withColumn("reply", F.lit(greeting))
         asking = chats.selectExpr("conv_id", "history", "filter(new, one -> one.question IS NOT NULL) AS pending")
-        answers = answer(asking.where("size(pending) > 0"))
-        replies = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), answers, greetings)
+        answers = _answer(asking.where("size(pending) > 0"), snapshot, assistant)
+        replies = greetings.unionByName(answers, allowMissingColumns=True)
         addressed = outbox.with_bucket(replies).withColumn("batch", F.lit(batch_id))
         outbox.replace_partitions(addressed.hint("rebalance", "bucket"), "batch")
 
@@ -106,17 +113,7 @@ def _waiting_chats(arrivals: DataFrame, sent: DataFrame) -> DataFrame:
     return chats.select("conv_id", history.alias("history"), new.alias("new")).repartition(task_count(chats), "conv_id")
 
 
-def _answering_strategy(
-    passages: DataFrame, assistant: Assistant, broadcast_bytes: int
-) -> Callable[[DataFrame], Iterator[DataFrame]]:
-    size = passages.selectExpr("coalesce(sum(octet_length(text) + 4L * size(embedding) + 32), 0)").first()[0]
-    if size > broadcast_bytes:
-        return partial(_answer_across_cluster, Retriever(passages, assistant.passages), assistant)
-    block = VectorBlock(passages.toArrow(), PASSAGE_KEY, assistant.passages)
-    return partial(_answer_in_tasks, passages.sparkSession.sparkContext.broadcast(block), assistant)
-
-
-def _answer_in_tasks(block: Broadcast, assistant: Assistant, chats: DataFrame) -> Iterator[DataFrame]:
+def _answer(chats: DataFrame, snapshot: Broadcast, assistant: Assistant) -> DataFrame:
     encoder, rewriter = per_worker(assistant.load_encoder), per_worker(assistant.load_rewriter)
     answerer, reply_types = per_worker(assistant.load_answerer), arrow_schema(_REPLIES)
 
@@ -126,8 +123,7 @@ def _answer_in_tasks(block: Broadcast, assistant: Assistant, chats: DataFrame) -
             asked = [(conv_id, *pending[step].values()) for conv_id, _, pending in waiting if step < len(pending)]
             rewritten = [attempt(rewriter(), histories[conv_id], question)[0] for conv_id, *_, question in asked]
             searches = [question if query is None else query for (*_, question), query in zip(asked, rewritten)]
-            rows, _ = block.value.search(np.asarray(encoder()(searches), np.float32))
-            found = block.value.members["text"].take(rows.ravel()).to_numpy().reshape(rows.shape)
+            found = snapshot.value.nearest_texts(np.asarray(encoder()(searches), np.float32), assistant.passages)
             for (conv_id, received_at, turn, question), query, passages in zip(asked, rewritten, found):
                 reply, error = attempt(answerer(), PASSAGE_SEPARATOR.join(passages), question)
                 yield conv_id, received_at, turn, question, len(histories[conv_id]), query, reply, error
@@ -137,18 +133,4 @@ def _answer_in_tasks(block: Broadcast, assistant: Assistant, chats: DataFrame) -
         for batch in in_slices(batches, ENCODER_BATCH):
             yield from to_batches(converse(list(records(batch, ["conv_id", "history", "pending"]))), reply_types)
 
-    yield map_batches(chats, run, _REPLIES)
-
-
-def _answer_across_cluster(retriever: Retriever, assistant: Assistant, chats: DataFrame) -> Iterator[DataFrame]:
-    chats = checkpoint(chats)
-    while not chats.isEmpty():
-        asked = chats.selectExpr("*", "history AS earlier", "inline(slice(pending, 1, 1))")
-        answered = checkpoint(answer_questions(asked, retriever, assistant).drop("best_docs"))
-        yield answered.selectExpr(
-            *("conv_id", "received_at", "turn", "question", "bigint(length(earlier)) AS history_length"),
-            *("rewritten_query", "answer AS reply", "error"),
-        )
-        history = F.concat_ws(ENTRY_SEPARATOR, F.expr("nullif(earlier, '')"), exchange("question", "answer"))
-        rest = F.expr("slice(pending, 2, size(pending)) AS pending")
-        chats = answered.where("size(pending) > 1").select("conv_id", history.alias("history"), rest)
+    return map_batches(chats, run, _REPLIES)

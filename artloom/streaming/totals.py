@@ -6,10 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from artloom.catalog.reconciliation import images_per_artist
+from artloom.catalog.reconciliation import images_per_artist, part_shown_by
 from artloom.catalog.tables import Catalog
 from artloom.functions.numbers import utc_day
+from artloom.operators.skew import build_side
 from artloom.paintings.authors import authored
 from artloom.sources.paths import is_committed
 from artloom.sources.tables import empty_table, write_table
@@ -18,40 +20,45 @@ from artloom.streaming.routing import QUESTION, route
 
 LATE_AFTER_SECONDS = 60
 
-_SLOTS = 3
-
 
 @dataclass(frozen=True)
 class Totals:
     """A table to which every micro-batch adds its own figures. Columns are summed unless ``merge`` says otherwise.
 
-    Batch N reads the totals of batch N - 1 and writes its own into the next of a few rotating slots. A batch that
-    runs again therefore starts from the same totals and counts nothing twice, and readers never see a half-written
-    table.
+    A batch writes only its own figures, into the next of some rotating slots, and readers add the slots up. Every
+    ``compact_every``-th batch also takes over all figures before it. A batch that runs again replaces its own slot, so
+    it counts nothing twice, and readers never see a half-written table.
     """
 
     schema: str
     keys: Sequence[str]
     merge: Mapping[str, str] = field(default_factory=dict)
+    compact_every: int = 32
 
     def read(self, spark: SparkSession, output_folder: str) -> DataFrame:
         """The totals after the last finished batch."""
-        slots = [f"{output_folder}/totals/slot-{slot}" for slot in range(_SLOTS)]
+        slots = (f"{output_folder}/{self._slot(batch)}" for batch in range(2 * self.compact_every))
         finished = [slot for slot in slots if is_committed(spark, slot)]
         if not finished:
             return empty_table(spark, self.schema)
-        versions = spark.read.schema(f"{self.schema}, batch bigint").parquet(*finished)
-        return versions.where(F.col("batch") == versions.agg(F.max("batch")).scalar()).drop("batch")
+        figures = spark.read.schema(f"{self.schema}, period bigint").parquet(*finished)
+        return self._merged(figures.where(F.col("period") == figures.agg(F.max("period")).scalar()))
 
     def add(self, spark: SparkSession, output_folder: str, figures: DataFrame, batch_id: int) -> None:
-        if batch_id:
-            before = spark.read.schema(self.schema).parquet(f"{output_folder}/totals/slot-{(batch_id - 1) % _SLOTS}")
-        else:
-            before = empty_table(spark, self.schema)
-        measures = before.drop(*self.keys).columns
+        period, place = divmod(batch_id, self.compact_every)
+        if period and not place:
+            earlier = (f"{output_folder}/{self._slot(batch_id - 1 - back)}" for back in range(self.compact_every))
+            figures = figures.unionByName(spark.read.schema(self.schema).parquet(*earlier))
+        own = self._merged(figures).withColumn("period", F.lit(period).cast("bigint"))
+        write_table(own, output_folder, self._slot(batch_id), replace=True)
+
+    def _slot(self, batch_id: int) -> str:
+        return f"totals/slot-{batch_id % (2 * self.compact_every)}"
+
+    def _merged(self, figures: DataFrame) -> DataFrame:
+        measures = [name for name in StructType.fromDDL(self.schema).names if name not in self.keys]
         merged = (F.expr(f"{self.merge.get(name, 'sum')}({name}) AS {name}") for name in measures)
-        totals = before.unionByName(figures).groupBy(*self.keys).agg(*merged, F.expr(f"{batch_id}L AS batch"))
-        write_table(totals, f"{output_folder}/totals", f"slot-{batch_id % _SLOTS}", replace=True)
+        return figures.groupBy(*self.keys).agg(*merged)
 
 
 ARTIST_TOTALS = Totals("name string, images bigint, last_file_at timestamp", ["name"], {"last_file_at": "max"})
@@ -63,7 +70,7 @@ def start_artist_totals(spark: SparkSession, files: Feed, catalog: Catalog, outp
     """Keep ``ARTIST_TOTALS`` equal to ``images_per_artist`` while downloaded files are reported, each once."""
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        ARTIST_TOTALS.add(spark, output_folder, images_per_artist(batch, catalog), batch_id)
+        ARTIST_TOTALS.add(spark, output_folder, images_per_artist(batch, part_shown_by(batch, catalog)), batch_id)
 
     return files.for_each_batch(files.read(spark, "image_files").drop("content"), output_folder, count)
 
@@ -81,7 +88,7 @@ def start_object_totals(
         per_painting = claims.groupBy("image_id", "class_name").agg(
             F.expr("count(box_idx) AS boxes"), F.expr("count_if(box_idx IS NULL) AS paintings")
         )
-        figures = per_painting.join(authored(paintings), "image_id").drop("image_id", "filename")
+        figures = build_side(per_painting).join(authored(paintings), "image_id").drop("image_id", "filename")
         OBJECT_TOTALS.add(spark, output_folder, figures, batch_id)
 
     boxes = detections.read(spark, "detections")

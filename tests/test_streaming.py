@@ -115,7 +115,7 @@ def test_a_box_counts_once_and_a_painting_once_per_class(spark, table, tmp_path)
     assert_rows(totals.OBJECT_TOTALS.read(spark, output), [("Roe", "dog", 3, 2), ("Roe", "cat", 1, 1)])
 
 
-def test_artist_totals_equal_the_batch_counts_after_more_batches_than_slots(spark, folders, tmp_path):
+def test_artist_totals_equal_the_batch_counts_after_several_batches(spark, folders, tmp_path):
     catalog, files = read_catalog(spark, folders["odd"]), pq.read_table(Path(folders["odd"], "image_files.parquet"))
     (tmp_path / "inbox").mkdir()
     for number in range(5):
@@ -154,30 +154,62 @@ def collection(spark, folders, tmp_path_factory) -> str:
     return folder
 
 
-both_strategies = pytest.mark.parametrize(
-    "broadcast_bytes", [bot.BROADCAST_BYTES, 0], ids=["in tasks", "across the cluster"]
-)
-
-
-@both_strategies
-def test_the_bot_replies_once_with_each_chats_own_history(spark, folders, collection, tmp_path, broadcast_bytes):
+@pytest.mark.parametrize("file_passages", [8192, 2])
+def test_the_bot_replies_once_with_each_chats_own_history(spark, folders, collection, tmp_path, file_passages):
     def start(feed, output):
-        return bot.start_bot(spark, feed, collection, output, STANDIN_ASSISTANT, broadcast_bytes=broadcast_bytes)
+        return bot.start_bot(spark, feed, collection, output, STANDIN_ASSISTANT, file_passages=file_passages)
 
     outbox = bot.read_outbox(spark, deliver(tmp_path, "chat_messages", MESSAGES, start))
     expected = brute_force.Library(stored_rows(folders["odd"], "articles")).replies(EARLY + LATER)
     assert_rows(outbox.select("conv_id", "turn", "history_length", "rewritten_query", "reply"), expected)
 
 
-@both_strategies
-def test_a_failing_model_does_not_stop_the_bot(spark, collection, tmp_path, broadcast_bytes):
+def test_a_failing_model_does_not_stop_the_bot(spark, collection, tmp_path):
     def unavailable(background: str, question: str) -> str:
         raise RuntimeError("unavailable")
 
     def start(feed, output):
         assistant = Assistant(standins.letter_encoder, lambda: unavailable, lambda: unavailable)
-        return bot.start_bot(spark, feed, collection, output, assistant, broadcast_bytes=broadcast_bytes)
+        return bot.start_bot(spark, feed, collection, output, assistant)
 
     outbox = bot.read_outbox(spark, deliver(tmp_path, "chat_messages", [LATER], start, crash=False))
     expected = [(3, 0, None, "unavailable"), (1, len("\nRole: human\n Content: third"), None, "unavailable")]
     assert_rows(outbox.select("turn", "history_length", "reply", "error"), expected)
+
+
+@pytest.mark.parametrize(("refresh_seconds", "second_reply"), [(3600, "old text"), (0, "new text")])
+def test_a_running_bot_survives_an_upload(spark, tmp_path, refresh_seconds, second_reply):
+    def arrive(table: str, number: int, row: tuple) -> None:
+        (tmp_path / table).mkdir(exist_ok=True)
+        pq.write_table(to_arrow(table, [row]), tmp_path / "arriving")
+        (tmp_path / "arriving").rename(tmp_path / table / f"{number}.parquet")
+
+    def upload(number: int, text: str) -> None:
+        arrive("articles", number, (number, "source", moment(number), text))
+        feed = Feed(str(tmp_path / "articles"))
+        uploads.start_collection_updates(spark, feed, collection, standins.letter_encoder, 1).awaitTermination()
+
+    collection, output = str(tmp_path / "collection"), str(tmp_path / "bot")
+    quoting = Assistant(standins.letter_encoder, standins.rewriter, lambda: lambda context, question: context)
+    upload(1, "old text")
+    arrive("chat_messages", 1, message(1, 1, "what", 1, 1))
+    feed = Feed(str(tmp_path / "chat_messages"), "100 milliseconds")
+    running = bot.start_bot(spark, feed, collection, output, quoting, refresh_seconds=refresh_seconds)
+    try:
+        running.processAllAvailable()
+        upload(2, "new text")
+        arrive("chat_messages", 2, message(1, 2, "and now", 2, 2))
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(bot.read_outbox(spark, output).select("turn", "reply"), [(1, "old text"), (2, second_reply)])
+
+
+def test_a_batch_of_totals_writes_only_its_own_figures_between_compactions(spark, table, tmp_path):
+    counts = totals.Totals("key int, n bigint", ["key"], compact_every=2)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4, 5, 5):
+        counts.add(spark, str(tmp_path), table(counts.schema, [(batch_id, 1), (-1, 10)]), batch_id)
+        expected = [(-1, 10 * (batch_id + 1)), *((key, 1) for key in range(batch_id + 1))]
+        assert_rows(counts.read(spark, str(tmp_path)), expected)
+    assert sorted(pq.read_table(tmp_path / "totals" / "slot-1")["key"].to_pylist()) == [-1, 5]
