@@ -1,7 +1,8 @@
 """The folder that download sessions share.
 
-``fetches/session=N``  Parquet: every attempt, with the body of each success. This is the image store.
-``log/session=N``      Parquet: the session's filters, then one outcome per attempt.
+``fetches/session=N``  Parquet: every attempt, with the body of each success. This is both the image store and the
+                       log's entries, so that an image and its log line are stored together or not at all.
+``log/session=N``      Parquet: the session's heading and filters.
 ``manifest.csv``       The described images of the latest session.
 
 Sessions only ever add files, and a file name stands for its newest stored body. Replacing an image therefore
@@ -14,21 +15,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from artloom.catalog.fetching import Fetcher, FetchLimits, fetch_urls, log_line
+from artloom.catalog.fetching import OUTCOME, Fetcher, FetchLimits, fetch_urls, log_line
 from artloom.catalog.selection import MANIFEST_COLUMNS, Selection
 from artloom.operators.skew import build_side
 from artloom.operators.tasks import Loader
 from artloom.sources.csv_files import read_csv, write_csv
 from artloom.sources.paths import exists, next_partition
-from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import read_or_empty, writer
 
 # The first line of every session in the log.
 SESSION_HEADING = "New Download Session Started"
 
 _MANIFEST = ", ".join(f"{name} string" for name in MANIFEST_COLUMNS)
-_FETCHES = f"{_MANIFEST}, url string, status string, http_code int, error string, content binary, modified_at timestamp"
-_LOG = "uuid string, filename string, url string, status string, http_code int, log_line string"
+_FETCHES = f"{_MANIFEST}, url string, {OUTCOME}"
 
 
 @dataclass(frozen=True)
@@ -47,23 +46,14 @@ class DownloadFolder:
         heading = self.spark.range(1, numPartitions=1).select(
             F.lit("\n".join([SESSION_HEADING, *selection.describe()])).alias("log_line")
         )
-        if limits.waves > 1:
-            plan = checkpoint(plan)
-        for wave in range(limits.waves):
-            due = plan if limits.waves == 1 else plan.where(f"pmod(xxhash64(uuid), {limits.waves}) = {wave}")
-            fetched = fetch_urls(due, load_fetcher, limits).withColumn("modified_at", F.current_timestamp())
-            lines = self._store(fetched, session, wave).select(
-                "uuid", "filename", "url", "status", "http_code", log_line().alias("log_line")
-            )
-            if wave == 0:
-                lines = lines.unionByName(heading, allowMissingColumns=True)
-            lines.write.parquet(f"{self.path}/log/session={session}", "append")
+        heading.write.parquet(f"{self.path}/log/session={session}")
+        fetch_urls(plan, f"{self.path}/fetches/session={session}", load_fetcher, limits)
         return self.spark.read.schema(_FETCHES).parquet(f"{self.path}/fetches/session={session}")
 
     def adopt(self, files: DataFrame) -> None:
         """Take files from elsewhere (``path``, ``modified_at``, ``content``) into the store as they are."""
         adopted = files.selectExpr("path AS filename", "'ADOPTED' AS status", "content", "modified_at")
-        self._store(adopted, self._next_session(), wave=0)
+        writer(adopted).parquet(f"{self.path}/fetches/session={self._next_session()}")
 
     def files(self) -> DataFrame:
         """``path``, ``modified_at`` and ``content`` of every stored file."""
@@ -83,7 +73,10 @@ class DownloadFolder:
 
     def log(self) -> DataFrame:
         """All sessions' log entries. A session's heading and filters are its one entry without a ``uuid``."""
-        return read_or_empty(self.spark, f"{self.path}/log", f"{_LOG}, session int")
+        attempts = self._fetches().where("status != 'ADOPTED'").withColumn("log_line", log_line())
+        entries = attempts.select("uuid", "filename", "url", "status", "http_code", "error", "log_line", "session")
+        headings = read_or_empty(self.spark, f"{self.path}/log", "log_line string, session int")
+        return entries.unionByName(headings, allowMissingColumns=True)
 
     def manifest(self) -> DataFrame:
         return read_csv(self.spark, f"{self.path}/manifest.csv", _MANIFEST, header=MANIFEST_COLUMNS)
@@ -99,13 +92,10 @@ class DownloadFolder:
         return outcomes.join(listed, "uuid", "left").fillna({"in_manifest": False})
 
     def _next_session(self) -> int:
-        return next_partition(self.spark, f"{self.path}/fetches", "session")
+        return max(next_partition(self.spark, f"{self.path}/{table}", "session") for table in ("fetches", "log"))
 
-    def _store(self, rows: DataFrame, session: int, wave: int) -> DataFrame:
-        path = f"{self.path}/fetches/session={session}/wave={wave}"
-        writer(rows).parquet(path)
-        return self.spark.read.schema(_FETCHES).parquet(path)
+    def _fetches(self) -> DataFrame:
+        return read_or_empty(self.spark, f"{self.path}/fetches", f"{_FETCHES}, session int")
 
     def _versions(self) -> DataFrame:
-        fetches = read_or_empty(self.spark, f"{self.path}/fetches", f"{_FETCHES}, session int")
-        return fetches.where("status IN ('SUCCESS', 'ADOPTED')").withColumnRenamed("filename", "path")
+        return self._fetches().where("status IN ('SUCCESS', 'ADOPTED')").withColumnRenamed("filename", "path")

@@ -1,14 +1,27 @@
-"""Fetching a table of URLs, with every outcome as a row."""
+"""Fetching a table of URLs into a folder, with every outcome as a row that is stored while the work goes on."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import groupby
 from urllib import request
 from urllib.error import HTTPError
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from artloom.operators.tasks import Loader, attempt, map_rows, per_worker
+from artloom.operators.tasks import Loader, arrow_schema, attempt, map_batches, per_worker, records, to_batches
+from artloom.sources.paths import arrow_path, qualified
+from artloom.sources.scratch import new_folder
+from artloom.sources.tables import saved, write_table
+
+OUTCOME = "status string, http_code int, error string, content binary, modified_at timestamp"
+FEWEST_UNITS_PER_TASK, MOST_UNITS_PER_TASK = 8, 64
 
 # Takes a URL and a timeout in seconds; returns the HTTP status and the body, or raises.
 Fetcher = Callable[[str, float], tuple[int, bytes | None]]
@@ -18,13 +31,13 @@ Fetcher = Callable[[str, float], tuple[int, bytes | None]]
 class FetchLimits:
     """How hard a session leans on the image server.
 
-    ``concurrency`` is the number of tasks, each with one request open at a time. A session is fetched and committed
-    in ``waves`` equal parts, so a long one that is stopped loses one part at most.
+    At most ``concurrency`` requests are open at a time. Outcomes are stored in units of up to about ``unit_images``,
+    so a session that is stopped loses at most one unit per open request, however large it is.
     """
 
     concurrency: int = 8
     timeout_seconds: float = 15.0
-    waves: int = 1
+    unit_images: int = 256
 
 
 def http_fetcher() -> Fetcher:
@@ -42,25 +55,47 @@ def http_fetcher() -> Fetcher:
     return fetch
 
 
-def fetch_urls(requests: DataFrame, load_fetcher: Loader[Fetcher], limits: FetchLimits = FetchLimits()) -> DataFrame:
-    """Request each row's ``url`` once and add ``status``, ``http_code``, ``error`` and ``content``.
+def fetch_urls(
+    requests: DataFrame, folder: str, load_fetcher: Loader[Fetcher], limits: FetchLimits = FetchLimits()
+) -> None:
+    """Request each row's ``url`` once, and store the row with its ``OUTCOME`` in the Parquet table ``folder``.
 
     HTTP 200 is a SUCCESS and the only outcome with content; any other code is a FAILURE, and an exception an ERROR.
-    Every action on the result sends the requests again, so write it once and work on what was written.
+    Every unit is a file that gets its name only when it is whole, and a retried task skips the units that have theirs.
+    Tasks of a bounded number of units run in waves of ``concurrency``, so their number grows with the table.
     """
-    fetcher = per_worker(load_fetcher)
+    spark, requests, fetcher = requests.sparkSession, saved(requests, "requests"), per_worker(load_fetcher)
+    uri, columns = qualified(spark, folder), requests.columns
+    stored = arrow_schema(StructType(requests.schema.fields + StructType.fromDDL(OUTCOME).fields))
 
-    def fetch(url: str) -> Iterator[tuple]:
+    def outcome(url: str) -> tuple:
         response, error = attempt(fetcher(), url, limits.timeout_seconds)
         if error:
-            yield "ERROR", None, error, None
-        elif response[0] == 200:
-            yield "SUCCESS", 200, None, response[1]
-        else:
-            yield "FAILURE", response[0], None, None
-
-    output = "status string, http_code int, error string, content binary"
-    return map_rows(requests.repartition(limits.concurrency, "filename"), fetch, ["url"], output, requests.columns)
+            return "ERROR", None, error, None
+        return ("SUCCESS", 200, None, response[1]) if response[0] == 200 else ("FAILURE", response[0], None, None)
+
+    def fetch_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = arrow_path(uri)
+        rows = (row for batch in batches for row in records(batch, ["unit", "url", *columns]))
+        for unit, due in groupby(rows, lambda row: row[0]):
+            path, unfinished = f"{root}/unit-{unit:09d}.parquet", f"{root}/.unfinished-{uuid4().hex}"
+            if not filesystem.get_file_info(path).is_file:
+                fetched = ((*values, *outcome(url), datetime.now(UTC)) for _, url, *values in due)
+                with pq.ParquetWriter(unfinished, stored, filesystem) as file:
+                    for portion in to_batches(fetched, stored):
+                        file.write_batch(portion)
+                filesystem.move(unfinished, path)
+            yield pa.record_batch({"unit": [unit]})
+
+    units = max(math.ceil(requests.count() / limits.unit_images), limits.concurrency * FEWEST_UNITS_PER_TASK)
+    per_wave = limits.concurrency * MOST_UNITS_PER_TASK
+    planned = requests.selectExpr("*", f"pmod(xxhash64(filename), {units}) AS unit", f"unit DIV {per_wave} AS wave")
+    planned = write_table(planned.hint("rebalance", "wave"), new_folder(spark, "requests"), "waves", ["wave"])
+    filesystem, root = arrow_path(uri)
+    filesystem.create_dir(root)
+    for wave in range(math.ceil(units / per_wave)):
+        due = planned.where(f"wave = {wave}").repartitionById(limits.concurrency, F.expr(f"int(unit % {per_wave})"))
+        map_batches(due.sortWithinPartitions("unit"), fetch_units, "unit bigint").collect()
 
 
 def log_line() -> Column:

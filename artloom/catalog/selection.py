@@ -1,7 +1,7 @@
 """Deciding which images to download, and describing them for the manifest."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +52,11 @@ class Selection:
         """Never null: a work without a subclassification is not excluded."""
         return F.col("subclassification").isin(*self.excluded_subclassifications).eqNullSafe(True)
 
+    def supported_by(self, catalog: Catalog) -> "Selection":
+        """This selection without the filters whose tables the catalog lacks."""
+        kept = replace(self, classifications=(), excluded_subclassifications=()) if catalog.objects is None else self
+        return kept if catalog.has_credits else replace(kept, artists=())
+
     def describe(self) -> list[str]:
         """One line per filter in use, for the log."""
         filters = {
@@ -108,16 +113,15 @@ def plan_download(catalog: Catalog, selection: Selection = Selection()) -> DataF
 
 
 def _described_works(catalog: Catalog, selection: Selection) -> DataFrame | None:
-    has_credits = catalog.links is not None and catalog.constituents is not None
     if selection.filters_type and catalog.objects is None:
         raise ValueError("Selecting by type needs the catalog's objects.")
-    if selection.artists and not has_credits:
+    if selection.artists and not catalog.has_credits:
         raise ValueError("Selecting by artist needs the catalog's constituents and links.")
 
     works = None
     if catalog.objects is not None:
         works = works_of_type(catalog.objects, selection).withColumnRenamed("displaydate", "date")
-    if not has_credits:
+    if not catalog.has_credits:
         return works
 
     links = catalog.links

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from artloom.sources.csv_files import read_csv, write_csv
+from artloom.sources.paths import exists
 from artloom.sources.schemas import SCHEMAS
 from artloom.sources.tables import read_table, side_by_side
 
@@ -36,6 +37,10 @@ class Catalog:
     constituents: DataFrame | None = None
     links: DataFrame | None = None
 
+    @property
+    def has_credits(self) -> bool:
+        return self.links is not None and self.constituents is not None
+
     def by_table_name(self) -> dict[str, DataFrame]:
         tables = {name: getattr(self, part) for part, name in TABLE_NAMES.items()}
         return {name: table for name, table in tables.items() if table is not None}
@@ -47,16 +52,26 @@ def read_catalog(spark: SparkSession, folder: str, parts: Iterable[str] = TABLE_
 
 
 def read_catalog_csv(spark: SparkSession, folder: str, parts: Iterable[str] = TABLE_NAMES) -> Catalog:
-    """The given parts of a catalog exported as ``{folder}/{table}.csv``, in their declared schemas.
+    """The given parts of a catalog exported as ``{folder}/{table}.csv``."""
+    return read_catalog_files(spark, **{part: export_path(spark, folder, part) for part in parts})
+
+
+def export_path(spark: SparkSession, folder: str, part: str) -> str:
+    """Where a folder of exports has one part. The museum calls the works ``objects.csv``."""
+    alias = f"{folder}/objects.csv"
+    return alias if part == "objects" and exists(spark, alias) else f"{folder}/{TABLE_NAMES[part]}.csv"
+
+
+def read_catalog_files(spark: SparkSession, **paths: str | None) -> Catalog:
+    """A catalog of the parts whose CSV path is given, in their declared schemas.
 
     Links that come without a ``link_order`` are credited in the order of their file.
     """
 
     def read(part: str) -> tuple[str, DataFrame]:
-        name = TABLE_NAMES[part]
-        return part, read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], NULL_WORDS, order_column="link_order")
+        return part, read_csv(spark, paths[part], SCHEMAS[TABLE_NAMES[part]], NULL_WORDS, order_column="link_order")
 
-    return Catalog(**dict(side_by_side(spark, *(partial(read, part) for part in parts))))
+    return Catalog(**dict(side_by_side(spark, *(partial(read, part) for part in paths if paths[part]))))
 
 
 def write_catalog_csv(spark: SparkSession, catalog: Catalog, folder: str) -> None:

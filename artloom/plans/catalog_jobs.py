@@ -1,4 +1,4 @@
-"""Jobs on the catalog's CSV exports: loading them, searching artists, and reconciling a download folder."""
+"""Jobs on the catalog's CSV exports: loading and comparing them, searching artists, and reconciling downloads."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from artloom.catalog import artists, reconciliation
+from artloom.catalog.changes import catalog_changes
 from artloom.catalog.download_folder import DownloadFolder
+from artloom.catalog.download_log import read_attempts
 from artloom.catalog.tables import IMAGE_SUFFIX, Catalog, read_catalog, read_catalog_csv
 from artloom.sources.csv_files import read_csv, write_csv
 from artloom.sources.loose_files import list_files
@@ -33,6 +35,22 @@ def load_catalog(spark: SparkSession, catalog_folder: str, output_folder: str) -
     return read_catalog(spark, output_folder)
 
 
+def compare_catalogs(spark: SparkSession, old_folder: str, new_folder: str, output_folder: str) -> DataFrame:
+    """Write the table ``changes`` of the images that differ between two folders of exports, and return it."""
+    old, new = (read_catalog_csv(spark, folder) for folder in (old_folder, new_folder))
+    return write_table(catalog_changes(old, new), output_folder, "changes")
+
+
+def load_download_log(spark: SparkSession, log_path: str, output_folder: str) -> DataFrame:
+    """Write the table ``attempts`` of a text log with any number of sessions, and return it."""
+    return write_table(read_attempts(spark, log_path), output_folder, "attempts")
+
+
+def look_up_artists(spark: SparkSession, catalog_folder: str, terms: Sequence[str], literal: bool = False) -> DataFrame:
+    """The collection's artists for each search term. Without counts, only the constituents are needed."""
+    return artists.find_artists(read_catalog_csv(spark, catalog_folder, ["constituents"]).constituents, terms, literal)
+
+
 def search_catalog(spark: SparkSession, catalog_folder: str, terms: Sequence[str], literal: bool = False) -> DataFrame:
     """The collection's artists for each search term, ranked by their number of works."""
     catalog = read_catalog_csv(spark, catalog_folder, _ARTIST_TABLES)

@@ -8,8 +8,8 @@ from artloom.catalog.audit import file_states
 from artloom.catalog.download_folder import DownloadFolder
 from artloom.catalog.fetching import Fetcher, FetchLimits, http_fetcher
 from artloom.catalog.selection import Selection, plan_download
-from artloom.catalog.tables import Catalog, read_catalog_csv
-from artloom.functions.pictures import is_complete_ppm
+from artloom.catalog.tables import Catalog, read_catalog_csv, read_catalog_files
+from artloom.functions.pictures import is_complete_picture
 from artloom.operators.tasks import Loader
 from artloom.sources.scratch import checkpoint
 
@@ -28,6 +28,27 @@ def download_collection(
     return folder.manifest()
 
 
+def download_from_files(
+    spark: SparkSession,
+    output_folder: str,
+    images: str,
+    objects: str | None = None,
+    constituents: str | None = None,
+    links: str | None = None,
+    selection: Selection = Selection(),
+    load_fetcher: Loader[Fetcher] = http_fetcher,
+    limits: FetchLimits = FetchLimits(),
+) -> DataFrame:
+    """Run a download session from whichever CSV exports there are, and return the written manifest.
+
+    A filter whose file is not given is switched off, and the descriptions from that file become placeholders.
+    """
+    catalog = read_catalog_files(spark, images=images, objects=objects, constituents=constituents, links=links)
+    folder = DownloadFolder(spark, output_folder)
+    run_session(catalog, folder, selection.supported_by(catalog), load_fetcher, limits)
+    return folder.manifest()
+
+
 def run_session(
     catalog: Catalog,
     folder: DownloadFolder,
@@ -46,7 +67,7 @@ def resume_session(
     selection: Selection = Selection(),
     load_fetcher: Loader[Fetcher] = http_fetcher,
     limits: FetchLimits = FetchLimits(),
-    is_complete: Callable[[str], Column] = is_complete_ppm,
+    is_complete: Callable[[str], Column] = is_complete_picture,
 ) -> DataFrame:
     """Fetch only the selected images whose file is missing or fails ``is_complete``.
 

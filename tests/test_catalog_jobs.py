@@ -22,7 +22,7 @@ from artloom.plans.training_set import build_training_set
 from artloom.sources.loose_files import write_files
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.inspection import Tally
+from tests.inspection import Tally, settings
 from tests.odd_tables import moment, ppm
 
 PICTURE = ppm(2, 2)
@@ -120,9 +120,7 @@ def test_download_credits_all_artists_and_logs_its_filters(spark, exports, serve
 
 def test_sessions_upsert_images_append_to_the_log_and_replace_the_manifest(spark, catalog, server, tmp_path):
     folder = DownloadFolder(spark, str(tmp_path))
-    run_session(
-        catalog, folder, Selection(), partial(server, b"old", refused="d", dropped="e"), FetchLimits(2, waves=3)
-    )
+    run_session(catalog, folder, Selection(), partial(server, b"old", refused="d", dropped="e"), FetchLimits(2))
     run_session(catalog, folder, Selection(["Painting"]), partial(server, b"new", refused="b"))
     assert_rows(folder.files().select("path", "content"), [("a.jpg", b"new"), ("b.jpg", b"old"), ("c.jpg", b"old")])
     assert_rows(folder.manifest().select("uuid"), [("a",)])
@@ -210,7 +208,7 @@ def test_reconciling_a_folder_of_loose_files(spark, table, exports, tmp_path):
     assert_rows(result.images_per_artist, [("Poe/Bo", 1), ("Roe, Ann", 2)])
     write_files(reconciliation.lists_as_files(result.artist_lists), str(tmp_path / "lists"))
     written = {path.name: path.read_text() for path in (tmp_path / "lists").iterdir()}
-    assert written == {"Poe%2FBo_images.txt": "a.jpg\n", "Roe_Ann_images.txt": "a.jpg\nb.jpg\n"}
+    assert written == {"Poe%2FBo_images.txt.00000": "a.jpg\n", "Roe_Ann_images.txt.00000": "a.jpg\nb.jpg\n"}
 
     scanned = rows_of(scan_images(spark, str(tmp_path / "files")))
     assert len(scanned) == 5
@@ -258,3 +256,40 @@ def test_the_training_set_holds_only_readable_pictures(spark, table, catalog, tm
     ((pixels,),) = rows_of(spark.read.parquet(str(tmp_path / "pictures" / "status=ok")), "pixels")
     expected = brute_force.resized(brute_force.picture(PICTURE), 4, 4) / 127.5 - 1
     assert np.allclose(np.frombuffer(pixels, "<f4"), expected.ravel(), atol=1e-6)
+
+
+@pytest.mark.parametrize("limits", [FetchLimits(), FetchLimits(2, unit_images=4)], ids=["default", "several waves"])
+def test_a_stopped_session_loses_only_its_unfinished_units(spark, tmp_path, limits):
+    requests, folder = Tally(tmp_path / "requests"), DownloadFolder(spark, str(tmp_path / "download"))
+    images = spark.range(2000).selectExpr("string(id) AS uuid", "'h/' || id AS iiifurl", "id AS depictstmsobjectid")
+
+    def load(stop_after: int):
+        def fetch(url: str, timeout: float) -> tuple[int, bytes]:
+            if requests.value >= stop_after:
+                raise KeyboardInterrupt
+            requests.add(1)
+            return 200, b"\xff\xd8 a made-up JPEG \xff\xd9"
+
+        return fetch
+
+    requests.add(0)
+    with pytest.raises(Exception, match="KeyboardInterrupt"):
+        run_session(Catalog(images), folder, load_fetcher=partial(load, 1800), limits=limits)
+    assert folder.log().where("status = 'SUCCESS'").count() == folder.files().count() > 1700
+    resume_session(Catalog(images), folder, load_fetcher=partial(load, 9999), limits=limits)
+    assert folder.files().count() == folder.manifest().count() == 2000 and requests.value < 2100
+
+
+def test_sessions_of_a_text_log_are_counted_across_its_splits(spark, tmp_path):
+    # A made-up log whose odd sessions name no classifications.
+    lines, expected = ["SUCCESS: early.jpg | URL: h"], [(0, None, "early.jpg", "h", "SUCCESS", 200, None, True)]
+    for session in range(1, 30):
+        allowed = None if session % 2 else f"Kind {session}"
+        lines += ["", "=" * 60, "New Download Session Started", "Filtering by artists: Roe"]
+        lines += [f"Allowed classifications: {allowed}"] if allowed else []
+        lines += ["=" * 60, "FAILURE (HTTP 503): early.jpg | URL: h/1", "ERROR: b.jpg | URL: h/2 | Exception: a | b"]
+        expected.append((session, allowed, "early.jpg", "h/1", "FAILURE", 503, None, True))
+        expected.append((session, allowed, "b.jpg", "h/2", "ERROR", None, "a | b", False))
+    (tmp_path / "log.txt").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        assert_rows(catalog_jobs.load_download_log(spark, str(tmp_path / "log.txt"), str(tmp_path)), expected)
