@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from artloom.operators.skew import skew_join
 
-MAX_LABELS = 10_000
+LABELS_PER_SHARE = 1024
 
 
 def with_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
@@ -25,13 +25,13 @@ def with_group_figures(rows: DataFrame, by: Sequence[str], *aggregates: Column)
 def for_each_label(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Repeat every row of a report for each distinct row of ``vocabulary``, so that empty cells get a row too.
 
-    ``vocabulary`` is a set of labels whose size does not depend on the amount of data, such as a model's classes. One
-    that turns out to be larger than ``MAX_LABELS`` fails the query before it is handed to any task.
+    The labels are dealt into shares of bounded size, and a row joins each share, so there may be any number of them.
     """
-    labels = vocabulary.agg(F.collect_set(F.struct("*")).alias("labels")).selectExpr(
-        f"if(size(labels) <= {MAX_LABELS}, labels, raise_error('More than {MAX_LABELS} labels are no vocabulary.'))"
-    )
-    return rows.withColumn("_labels", labels.scalar()).select(*rows.columns, F.inline("_labels"))
+    labels = vocabulary.distinct()
+    shares = labels.selectExpr(f"1 + count(*) DIV {LABELS_PER_SHARE}").scalar()
+    dealt = labels.withColumn("_share", F.pmod(F.xxhash64(*labels.columns), shares))
+    repeated = rows.withColumn("_shares", shares).withColumn("_share", F.expr("explode(sequence(0L, _shares - 1))"))
+    return repeated.join(dealt, "_share").drop("_share", "_shares")
 
 
 def figures_as_rows(label: str, *figures: DataFrame) -> DataFrame:

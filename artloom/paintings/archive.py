@@ -1,22 +1,36 @@
 """Reading a painting archive as it is usually delivered: a CSV of descriptions beside a folder of pictures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from artloom.catalog.tables import NULL_WORDS
 from artloom.sources.csv_files import read_csv
 from artloom.sources.loose_files import read_files
 from artloom.sources.paths import qualified
 from artloom.sources.schemas import PAINTING_DESCRIPTIONS
+from artloom.sources.tables import write_table
+
+DESCRIPTIONS_FILE = "description.csv"
 
 
-def read_descriptions(spark: SparkSession, descriptions_csv: str) -> DataFrame:
-    """The descriptions with their text unchanged. Without an ``image_id`` column, the rows' order gives the ids."""
-    return read_csv(spark, descriptions_csv, PAINTING_DESCRIPTIONS, order_column="image_id")
+def read_descriptions(spark: SparkSession, descriptions_csv: str, null_words: Sequence[str] = ()) -> DataFrame:
+    """The descriptions, unchanged but for ``null_words``. Without an ``image_id``, the rows' order gives the ids."""
+    return read_csv(spark, descriptions_csv, PAINTING_DESCRIPTIONS, null_words, order_column="image_id")
 
 
 def read_archive(spark: SparkSession, descriptions_csv: str, picture_folder: str) -> DataFrame:
     """A ``paintings`` table: each description with the ``content`` of the file it names, null if that is missing."""
-    located = read_descriptions(spark, descriptions_csv).withColumns(
+    located = read_descriptions(spark, descriptions_csv, NULL_WORDS).withColumns(
         {"folder": F.lit(qualified(spark, picture_folder)), "path": F.col("filename")}
     )
     return read_files(located).drop("folder", "path")
+
+
+def load_archive(
+    spark: SparkSession, archive_folder: str, output_folder: str, descriptions_csv: str | None = None
+) -> DataFrame:
+    """Pack an archive into the table ``paintings.parquet`` and return it. Its descriptions may lie elsewhere."""
+    archive = read_archive(spark, descriptions_csv or f"{archive_folder}/{DESCRIPTIONS_FILE}", archive_folder)
+    return write_table(archive, output_folder, "paintings.parquet")

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from artloom.functions.text import text_array
-from artloom.paintings.features import count_vectors
+from artloom.paintings.features import sparse_counts, with_sparse_features
 from artloom.sources.tables import side_by_side, write_table
 
 REGULARIZATION = 0.002
@@ -22,11 +22,11 @@ class AuthorModel:
 
     regression: LogisticRegressionModel
     authors: Sequence[str]
-    classes: Sequence[str]
+    classes: DataFrame
 
     def attribute(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted_author`` and its ``probability`` to rows of ``with_counts``."""
-        scored = self.regression.transform(examples.withColumn("features", _features()))
+        scored = self.regression.transform(_with_features(examples, self.classes))
         return scored.select(
             *examples.columns,
             F.get(text_array(self.authors), F.expr("int(prediction)")).alias("predicted_author"),
@@ -34,19 +34,18 @@ class AuthorModel:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        labels = spark.range(1, numPartitions=1).select(
-            text_array(self.authors).alias("authors"), text_array(self.classes).alias("classes")
-        )
+        authors = spark.range(1, numPartitions=1).select(text_array(self.authors).alias("authors"))
         side_by_side(
             spark,
             lambda: self.regression.save(f"{folder}/regression"),
-            lambda: write_table(labels, folder, "labels"),
+            lambda: write_table(authors, folder, "authors"),
+            lambda: write_table(self.classes, folder, "classes"),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AuthorModel":
-        authors, classes = spark.read.parquet(f"{folder}/labels").first()
-        return cls(LogisticRegressionModel.load(f"{folder}/regression"), authors, classes)
+        authors, classes = (spark.read.parquet(f"{folder}/{name}") for name in ("authors", "classes"))
+        return cls(LogisticRegressionModel.load(f"{folder}/regression"), authors.first().authors, classes)
 
 
 def is_held_out() -> Column:
@@ -54,13 +53,13 @@ def is_held_out() -> Column:
     return F.expr("md5(filename) < '4'")
 
 
-def with_counts(paintings: DataFrame, detections: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Add the box ``counts`` in the order of ``classes``; zeros for a painting without boxes."""
-    counted = paintings.join(count_vectors(detections, classes).select("image_id", "counts"), "image_id", "left")
-    return counted.withColumn("counts", F.expr(f"coalesce(counts, array_repeat(0L, {len(classes)}))"))
+def with_counts(paintings: DataFrame, detections: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add the sparse box ``counts`` of the numbered ``classes``; none for a painting without boxes."""
+    counted = paintings.join(sparse_counts(detections, classes).drop("boxes"), "image_id", "left")
+    return counted.withColumn("counts", F.coalesce("counts", F.array()))
 
 
-def train_author_model(examples: DataFrame, authors: Sequence[str], classes: Sequence[str]) -> AuthorModel:
+def train_author_model(examples: DataFrame, authors: Sequence[str], classes: DataFrame) -> AuthorModel:
     """Learn from rows of ``with_counts`` whose ``author`` is one of ``authors``.
 
     Equal examples become one weighted row. Every author also gets the weight of one empty painting, so that an
@@ -68,14 +67,12 @@ def train_author_model(examples: DataFrame, authors: Sequence[str], classes: Seq
     """
     label = F.array_position(text_array(authors), F.col("author")) - 1
     smoothing = examples.sparkSession.range(len(authors), numPartitions=1)
-    labelled = examples.select(label.alias("label"), "counts").union(
-        smoothing.selectExpr("id", f"array_repeat(0L, {len(classes)})")
-    )
-    weighted = labelled.groupBy("label", "counts").agg(F.count("*").alias("weight")).withColumn("features", _features())
+    labelled = examples.select(label.alias("label"), "counts").union(smoothing.select("id", F.array()))
+    weighted = _with_features(labelled.groupBy("label", "counts").agg(F.count("*").alias("weight")), classes)
     learner = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS
     )
-    return AuthorModel(learner.fit(weighted), list(authors), list(classes))
+    return AuthorModel(learner.fit(weighted), list(authors), classes)
 
 
 def attribution_accuracy(attributed: DataFrame) -> DataFrame:
@@ -85,6 +82,8 @@ def attribution_accuracy(attributed: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> Column:
-    total = "aggregate(counts, 0L, (total, n) -> total + n)"
-    return array_to_vector(F.expr(f"transform(array_append(counts, {total}), n -> log1p(n))"))
+def _with_features(examples: DataFrame, classes: DataFrame) -> DataFrame:
+    """The last feature is the total of all boxes."""
+    last, total = classes.count(), "aggregate(counts.n, 0L, (total, n) -> total + n)"
+    values = F.expr(f"transform(array_append(counts.n, {total}), n -> log1p(n))")
+    return with_sparse_features(examples, last + 1, F.array_append("counts.number", last), values)

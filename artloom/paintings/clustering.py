@@ -5,25 +5,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.operators.tasks import append_columns
-from artloom.operators.vector_block import to_matrix
-from artloom.paintings.features import class_names, count_vectors
-from artloom.sources.scratch import checkpoint
+from artloom.paintings.features import number_classes, sparse_counts, with_sparse_features
+from artloom.sources.tables import saved
 
 SETTLED_SHARE = 0.97
 MAX_REFINEMENTS = 100
 
-_CLUSTERS = "cluster int, paintings bigint, mean_shares map<string, double>"
-_UNSETTLED_SHARE = "sum(if(distance > least_distance, weight, 0)) / sum(weight)"
-
 
 class Compositions(NamedTuple):
-    """``members`` has each painting's cluster and squared distance to its mean; ``clusters`` the sizes and means."""
+    """``members`` has each painting's cluster and squared distance to its mean; ``clusters`` the sizes and means.
+
+    A mean lists only the classes that occur in its cluster.
+    """
 
     members: DataFrame
     clusters: DataFrame
@@ -35,51 +32,76 @@ def cluster_compositions(paintings: DataFrame, detections: DataFrame, count: int
     Most paintings repeat a few mixes, so k-means runs on the distinct mixes, weighted by their frequency. There are
     fewer clusters only if there are fewer mixes.
     """
-    classes = class_names(detections)
-    counted = count_vectors(detections, classes).join(paintings, "image_id", "left_semi")
-    described = checkpoint(counted.selectExpr("image_id", "boxes", "transform(counts, n -> n / boxes) AS shares"))
-    mixes = described.groupBy("shares").agg(F.expr("double(count(*)) AS weight"))
-    mixes = checkpoint(mixes.withColumn("features", array_to_vector(F.col("shares"))))
+    known = detections.join(paintings, "image_id", "left_semi")
+    classes = saved(number_classes(known), "classes")
+    described = sparse_counts(known, classes).selectExpr(
+        "image_id", "boxes", "counts.number AS numbers", "transform(counts.n, n -> n / boxes) AS shares"
+    )
+    described, width = saved(described, "compositions"), classes.count()
+    mixes = described.groupBy("numbers", "shares").agg(F.expr("double(count(*)) AS weight"))
+    mixes = with_sparse_features(mixes, width, F.col("numbers"), F.col("shares"))
 
-    centres = np.array([row.shares for row in mixes.select("shares").limit(count + 1).collect()])
+    centres = np.array([row.features.toArray() for row in mixes.take(count + 1)])
     count = min(count, len(centres))
     if len(centres) > count > 1:
         centres = np.array(KMeans(k=count, weightCol="weight", seed=seed, tol=0.01).fit(mixes).clusterCenters())
-    centres, means, sizes = _settle(mixes, centres[:count], count)
+    centres, means, sizes = _settle(mixes.drop("features"), np.atleast_2d(centres)[:count], count)
 
-    summary = [(cluster, size, dict(zip(classes, means[cluster].tolist()))) for cluster, size in enumerate(sizes)]
+    clusters, numbers = np.nonzero(means)
+    cells = {"cluster": clusters.astype(np.int32), "paintings": sizes[clusters], "number": numbers}
+    cells = paintings.sparkSession.createDataFrame(pa.table(cells | {"share": means[clusters, numbers]}))
+    shares = F.expr("map_from_entries(collect_list((class_name, share))) AS mean_shares")
     return Compositions(
         _placed(described, centres, means).select("image_id", "boxes", "cluster", "distance"),
-        paintings.sparkSession.createDataFrame(summary, _CLUSTERS),
+        cells.join(classes, "number").groupBy("cluster", "paintings").agg(shares),
     )
 
 
-def _settle(mixes: DataFrame, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
+def _settle(mixes: DataFrame, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Centres for ``count`` clusters in which nearly every painting is nearest to its own mean; the means; the sizes.
 
-    K-means guarantees neither the number nor the nearness. A missing cluster starts at the mix that is worst served.
+    K-means guarantees neither the number nor the nearness. One pass both counts the paintings that would leave their
+    cluster and finds the means after they have. A missing cluster starts at the mix that is worst served.
     """
-    mixes = mixes.select("shares", "weight")
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("shares")), F.col("weight")))
+    means, sizes = centres, np.zeros(0, np.int64)
     for _ in range(MAX_REFINEMENTS):
-        clusters = sorted(_placed(mixes, centres, centres).groupBy("cluster").agg(mean, F.sum("weight")).collect())
-        means = np.array([cluster[1] for cluster in clusters])
-        placed = _placed(mixes, centres[[cluster[0] for cluster in clusters]], means)
+        placed = _placed(mixes, centres, means)
+        totals = _totals(placed, means.shape)
+        if len(sizes) == count and totals[:, -2].sum() <= (1 - SETTLED_SHARE) * sizes.sum():
+            return centres, means, sizes
+        is_used = totals[:, -1] > 0
+        centres, sizes = means[is_used], totals[is_used, -1].astype(np.int64)
+        means = totals[is_used, :-2] / sizes[:, None]
         if len(means) < count:
-            means = np.vstack([means, placed.orderBy(F.desc("least_distance")).first().shares])
-        elif (placed.selectExpr(_UNSETTLED_SHARE).first()[0] or 0) <= 1 - SETTLED_SHARE:
-            return centres, means, [int(cluster[2]) for cluster in clusters]
-        centres = means
+            worst = _placed(mixes, centres, means).orderBy(F.desc("least_distance")).first()
+            means = np.vstack([means, np.bincount(worst.numbers, worst.shares, means.shape[1])])
     raise RuntimeError(f"The clusters did not settle in {MAX_REFINEMENTS} steps.")
 
 
+def _totals(placed: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Per nearest mean: the weighted sum of each share, the paintings that come from another cluster, and all."""
+    terms = "arrays_zip(concat(numbers, array(-2, -1)), concat(shares, array(double(distance > least_distance), 1D)))"
+    cells = placed.selectExpr("nearest", "weight", f"inline({terms}) AS (number, term)")
+    sums = cells.groupBy("nearest", "number").agg(F.expr("sum(weight * term) AS total")).toArrow()
+    totals = np.zeros((shape[0], shape[1] + 2))
+    totals[sums["nearest"].to_numpy(), sums["number"].to_numpy()] = sums["total"].to_numpy()
+    return totals
+
+
 def _placed(rows: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Add the nearest centre's ``cluster``, the ``distance`` to its mean, and the ``least_distance`` to any mean."""
+    """Add the nearest centre's ``cluster``, the ``distance`` to its mean, and the ``nearest`` mean with its own."""
 
     def place(batch: pa.RecordBatch) -> list[np.ndarray]:
-        shares = to_matrix(batch["shares"])
-        cluster = np.argmin([np.square(shares - centre).sum(axis=1) for centre in centres], axis=0)
-        distances = np.array([np.square(shares - mean).sum(axis=1) for mean in means])
-        return [cluster.astype(np.int32), distances[cluster, np.arange(len(shares))], distances.min(axis=0)]
+        cluster, distances = _distances(batch, centres).argmin(axis=0), _distances(batch, means)
+        own, nearest = distances[cluster, np.arange(len(batch))], distances.argmin(axis=0)
+        return [cluster.astype(np.int32), own, nearest.astype(np.int32), distances.min(axis=0)]
+
+    return append_columns(rows, place, "cluster int, distance double, nearest int, least_distance double")
+
 
-    return append_columns(rows, place, "cluster int, distance double, least_distance double")
+def _distances(mixes: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
+    """The squared distance of every sparse mix from each of the dense ``points``."""
+    numbers, shares = (mixes[name].flatten().to_numpy() for name in ("numbers", "shares"))
+    owners = np.repeat(np.arange(len(mixes)), mixes["numbers"].value_lengths())
+    squares = [point @ point + np.bincount(owners, shares * (shares - 2 * point[numbers])) for point in points]
+    return np.maximum(squares, 0)

@@ -1,7 +1,8 @@
 """Running a caller's object detector over a table of pictures."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from numbers import Integral
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,33 +16,41 @@ from artloom.operators.tasks import Loader, attempt, map_rows, per_worker, statu
 PERSON = "person"
 CORNERS = ("x1", "y1", "x2", "y2")
 
-# Takes a picture and gives (class_name, confidence, x1, y1, x2, y2) for each object that it finds.
-Detector = Callable[[np.ndarray], Iterable[tuple[str, float, float, float, float, float]]]
+# Takes a picture and gives (class, confidence, x1, y1, x2, y2) for each object; a class is a name or an id.
+Detector = Callable[[np.ndarray], Iterable[tuple[str | int, float, float, float, float, float]]]
 
 _FINDINGS = (
-    "error string, boxes bigint, box_idx int, class_name string, ordinal int, confidence double, "
+    "error string, boxes bigint, box_idx int, class_id bigint, class_name string, ordinal int, confidence double, "
     "x1 double, y1 double, x2 double, y2 double, content binary"
 )
-_NO_BOX = (None,) * 9
+_NO_BOX = (None,) * 10
 
 
 def run_detector(
-    paintings: DataFrame, load_detector: Loader[Detector], cut_crops: bool = False, codec: PictureCodec = PPM
+    paintings: DataFrame,
+    load_detector: Loader[Detector],
+    cut_crops: bool = False,
+    codec: PictureCodec = PPM,
+    classes: Sequence[str] = (),
 ) -> DataFrame:
     """The *findings*: one row per box, and one row with a null ``box_idx`` for a picture that has none or fails.
 
     With ``cut_crops`` each non-empty box comes with its crop as ``content``. It is cut while the picture is decoded
-    anyway, which spares the archive a second read and a shuffle. No confidence threshold is applied.
+    anyway, which spares the archive a second read and a shuffle. No confidence threshold is applied. ``classes`` is the
+    detector's vocabulary in the order of its ids; a name that it lacks has no ``class_id``.
     """
-    detector = per_worker(load_detector)
+    detector, names = per_worker(load_detector), dict(enumerate(classes))
+    ids = {name: class_id for class_id, name in reversed(names.items())}
 
     def boxes_in(content: bytes | None, detect: Detector) -> Iterator[tuple]:
         picture, seen = codec.decode(content), Counter()
-        for box_idx, (class_name, confidence, x1, y1, x2, y2) in enumerate(detect(picture)):
+        for box_idx, (label, confidence, x1, y1, x2, y2) in enumerate(detect(picture)):
+            is_id = isinstance(label, Integral)
+            class_id, class_name = (int(label), names[label]) if is_id else (ids.get(label), str(label))
             seen[class_name] += 1
             crop = cut(picture, x1, y1, x2, y2)
             encoded = codec.encode(crop) if cut_crops and crop.size else None
-            yield box_idx, str(class_name), seen[class_name], *map(float, (confidence, x1, y1, x2, y2)), encoded
+            yield box_idx, class_id, class_name, seen[class_name], *map(float, (confidence, x1, y1, x2, y2)), encoded
 
     def findings(content: bytes | None) -> list[tuple]:
         boxes, error = attempt(list, boxes_in(content, detector()))
@@ -51,13 +60,14 @@ def run_detector(
 
 
 def detected_boxes(findings: DataFrame) -> DataFrame:
-    return findings.where("box_idx IS NOT NULL").select("image_id", "box_idx", "class_name", "confidence", *CORNERS)
+    boxes = findings.where("box_idx IS NOT NULL")
+    return boxes.select("image_id", "box_idx", "class_id", "class_name", "confidence", *CORNERS)
 
 
 def with_class_ids(boxes: DataFrame, classes: DataFrame) -> DataFrame:
     """Add each box's ``class_id`` from the detector's vocabulary; null for a class that the vocabulary lacks."""
     ids = classes.groupBy("class_name").agg(F.min("class_id").alias("class_id"))
-    labelled = skew_join(boxes, ids, "class_name", "left")
+    labelled = skew_join(boxes.drop("class_id"), ids, "class_name", "left")
     return labelled.select("image_id", "box_idx", "class_name", "class_id", "confidence", *CORNERS)
 
 

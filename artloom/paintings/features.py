@@ -3,12 +3,16 @@
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from artloom.functions.text import text_array
-from artloom.operators.summaries import MAX_LABELS
+from artloom.operators.ranking import number_rows
+from artloom.operators.skew import skew_join
 from artloom.paintings.detection import PERSON, distinct_boxes
+from artloom.sources.scratch import new_folder
 
 # The classes that the archive's object detector knows, in the order of their ids.
 DETECTOR_CLASSES = (
@@ -18,12 +22,25 @@ DETECTOR_CLASSES = (
 )
 
 
-def class_names(rows: DataFrame) -> list[str]:
-    """The distinct values of ``class_name``, sorted. Far more than any detector knows is an error, not a result."""
-    names = [row.class_name for row in rows.select("class_name").distinct().limit(MAX_LABELS + 1).collect()]
-    if len(names) > MAX_LABELS:
-        raise ValueError(f"More than {MAX_LABELS} distinct class names; this is not a detector's vocabulary.")
-    return sorted(names)
+def number_classes(detections: DataFrame) -> DataFrame:
+    """Each distinct ``class_name`` with its ``number``, from 0 in sorted order. There may be any number of them."""
+    numbered = number_rows(detections.select("class_name").distinct(), ["class_name"], "number")
+    return numbered.selectExpr("class_name", "int(number - 1) AS number")
+
+
+def sparse_counts(detections: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per picture with a box of the numbered ``classes``: its ``boxes``, and ``counts`` of ``number`` and ``n``."""
+    counted = distinct_boxes(detections, "class_name").groupBy("image_id", "class_name").agg(F.count("*").alias("n"))
+    numbered = skew_join(counted, classes, "class_name").groupBy("image_id")
+    return numbered.agg(F.expr("sum(n) AS boxes"), F.expr("sort_array(collect_list((number, n))) AS counts"))
+
+
+def with_sparse_features(rows: DataFrame, size: int, indices: Column, values: Column) -> DataFrame:
+    """Add ``features``, a sparse vector for Spark ML. It is written in its stored form and read back as a vector."""
+    vector = F.struct(F.lit(0), F.lit(size), indices, values).cast(VectorUDT.sqlType().simpleString())
+    path = new_folder(rows.sparkSession, "features")
+    rows.withColumn("features", vector).write.parquet(path)
+    return rows.sparkSession.read.schema(StructType([*rows.schema]).add("features", VectorUDT())).parquet(path)
 
 
 def class_counts(detections: DataFrame) -> DataFrame:
@@ -32,8 +49,8 @@ def class_counts(detections: DataFrame) -> DataFrame:
     return boxes.groupBy("image_id", "class_id", "class_name").agg(F.count("*").alias("boxes"))
 
 
-def count_vectors(detections: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Per picture with a box: ``counts`` in the order of ``classes``, ``persons``, and all ``boxes`` of any class."""
+def picture_contents(detections: DataFrame, classes: Sequence[str] = ()) -> DataFrame:
+    """Per picture with a box: ``counts`` in the order of ``classes``, and its ``persons``, ``boxes`` and ``shown``."""
     place = F.array_position(text_array(classes), F.col("class_name"))
     counts = ", ".join(f"count_if(place = {number})" for number in range(1, len(classes) + 1))
     return (
@@ -44,6 +61,7 @@ def count_vectors(detections: DataFrame, classes: Sequence[str]) -> DataFrame:
             F.expr(f"CAST(array({counts}) AS array<bigint>) AS counts"),
             F.expr(f"count_if(class_name = '{PERSON}') AS persons"),
             F.expr("count(*) AS boxes"),
+            F.expr("collect_set(class_name) AS shown"),
         )
     )
 
@@ -55,8 +73,13 @@ def class_count_matrix(
 
     The total includes people, and boxes of classes that are not listed.
     """
+    return matrix_of_contents(paintings, picture_contents(detections, classes), classes)
+
+
+def matrix_of_contents(paintings: DataFrame, contents: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """``class_count_matrix`` from ``picture_contents`` that are at hand."""
     columns = _count_columns(classes, taken=[*paintings.columns, "is_person_on_image", "total_objects"])
-    counted = count_vectors(detections, classes).selectExpr("image_id", "struct(counts, persons, boxes) AS _found")
+    counted = contents.selectExpr("image_id", "struct(counts, persons, boxes) AS _found")
     return paintings.join(counted, "image_id", "left").selectExpr(
         *paintings.columns,
         *(f"coalesce(_found.counts[{place}], 0) AS `{name}`" for place, name in enumerate(columns)),
@@ -67,20 +90,16 @@ def class_count_matrix(
 
 def painting_features(paintings: DataFrame, detections: DataFrame) -> DataFrame:
     """``paintings`` with their numbers of ``persons`` and ``boxes``, and the set of ``classes`` they show."""
-    found = (
-        distinct_boxes(detections, "class_name")
-        .groupBy("image_id")
-        .agg(
-            F.expr(f"count_if(class_name = '{PERSON}') AS persons"),
-            F.expr("count(*) AS boxes"),
-            F.expr("collect_set(class_name) AS classes"),
-        )
-    )
-    return paintings.join(found, "image_id", "left").selectExpr(
+    return features_of_contents(paintings, picture_contents(detections))
+
+
+def features_of_contents(paintings: DataFrame, contents: DataFrame) -> DataFrame:
+    """``painting_features`` from ``picture_contents`` that are at hand."""
+    return paintings.join(contents, "image_id", "left").selectExpr(
         *paintings.columns,
         "coalesce(persons, 0) AS persons",
         "coalesce(boxes, 0) AS boxes",
-        "sort_array(coalesce(classes, array())) AS classes",
+        "sort_array(coalesce(shown, array())) AS classes",
     )
 
 

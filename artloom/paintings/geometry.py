@@ -24,6 +24,7 @@ CROWD = 1_000
 TILE_BOXES = 100_000
 
 _FRONTIER_STEP = 32
+_CELL = ("image_id", "side", "x_cell", "y_cell")
 
 # Whether the boxes a and b overlap, as a SQL condition.
 _SHARED_WIDTH = "(least(a.x2, b.x2) - greatest(a.x1, b.x1))"
@@ -161,10 +162,23 @@ def _held_across_tiles(boxes: DataFrame, tile_boxes: int) -> DataFrame:
     people = distinct_boxes(boxes.where(f"class_name = '{PERSON}'"), *CORNERS)
     things = _object_centres(boxes.where(f"class_name != '{PERSON}'")).select("image_id", "class_name", "x", "y")
     schema = "image_id bigint, box_idx int, class_name string"
-    held = cogroup_in_tiles(people, things.distinct(), ["image_id"], _held_in_tile, schema, tile_boxes)
+    held = cogroup_in_tiles(*_in_shared_cells(people, things.distinct()), _CELL, _held_in_tile, schema, tile_boxes)
     return held.distinct().select("class_name").union(people.select(F.lit(PERSON)))
 
 
+def _in_shared_cells(people: DataFrame, things: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A person lies in up to four cells of the finest grid that is as coarse as the box; a centre in one per grid."""
+    longest = "greatest(x2 - x1, y2 - y1, greatest(abs(x1), abs(y1)) / 1e15D, 1)"
+    scaled = people.where("x2 >= x1 AND y2 >= y1").withColumn("side", F.expr(f"pow(4, ceil(log(4, {longest})))"))
+    covering = scaled
+    for axis in "xy":
+        cells = f"explode(sequence(floor({axis}1 / side), floor({axis}2 / side)))"
+        covering = covering.withColumn(f"{axis}_cell", F.expr(cells))
+    centres = skew_join(things, scaled.select("image_id", "side").distinct(), "image_id")
+    centres = centres.selectExpr("*", "floor(x / side) AS x_cell", "floor(y / side) AS y_cell")
+    return covering.toDF(*covering.columns), centres.toDF(*centres.columns)
+
+
 def _held_in_tile(people: pa.Table, things: pa.Table) -> pa.Table:
     """For each class, every person walks through the centres between its left and right side until one lies on it."""
     x1, y1, x2, y2 = (people[name].to_numpy() for name in CORNERS)

@@ -40,8 +40,7 @@ def number_detections(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extract_crops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cut out every detected box, store the crops by class, and return their descriptions."""
     cut_out = crops.extract_crops(read_table(spark, sf_dir, "paintings"), read_table(spark, sf_dir, "detections"))
-    stored = write_table(cut_out.hint("rebalance", "class_name"), new_folder(spark, "crops"), "crops", ["class_name"])
-    return stored.drop("content")
+    return crops.store_crops(cut_out, new_folder(spark, "crops")).drop("content")
 
 
 def class_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from artloom.paintings.attribution import attribution_accuracy, is_held_out, train_author_model, with_counts
 from artloom.paintings.authors import LEADING_AUTHORS, authored, top_authors
-from artloom.paintings.features import class_names
+from artloom.paintings.features import number_classes
 from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import empty_table, side_by_side, write_table
+from artloom.sources.tables import empty_table, saved, side_by_side, write_table
 
 _PREDICTIONS = "image_id bigint, author string, predicted_author string, probability double"
 
@@ -29,7 +29,9 @@ def attribute_held_out(
         predictions = write_table(attributed.drop("filename", "counts"), output_folder, "predictions")
         return Attribution(predictions, write_table(attribution_accuracy(predictions), output_folder, "accuracy"))
 
-    leading, classes = side_by_side(spark, top_authors(paintings, authors).collect, lambda: class_names(detections))
+    leading, classes = side_by_side(
+        spark, top_authors(paintings, authors).collect, lambda: saved(number_classes(detections), "classes")
+    )
     if not leading:
         return write_results(empty_table(spark, _PREDICTIONS))
 

@@ -13,7 +13,7 @@ from artloom.paintings.authors import restrict_to_sample
 from artloom.paintings.crops import crop_name
 from artloom.paintings.detection import PERSON, Detector, detected_boxes, picture_status, run_detector
 from artloom.paintings.features import DETECTOR_CLASSES, class_count_matrix
-from artloom.sources.tables import side_by_side, write_once
+from artloom.sources.tables import claim_folder, input_fingerprint, side_by_side, write_once
 
 
 def analyze_pictures(
@@ -29,7 +29,8 @@ def analyze_pictures(
     """Analyse a ``paintings`` table, or a sample of it, and return the status and the counts of each painting.
 
     Each stage is a table in ``output_folder``, and a restart reuses those that are complete, so neither model sees
-    a picture twice. Give a new folder to analyse anew.
+    a picture twice. A folder of another archive, vocabulary or sample is refused; other models need a new one too.
+    ``classes`` is the detector's vocabulary in the order of its ids.
 
     ``crops``         the detector's findings with their cut-outs, by class
     ``detections``    one row per box
@@ -38,9 +39,11 @@ def analyze_pictures(
     ``face_crops``    the faces as pictures, by gender and emotion, if asked for
     ``paintings``     the descriptions with their status and one count per class
     """
+    run = {"archive": input_fingerprint(archive), "classes": list(classes), "sample_size": sample_size}
+    claim_folder(archive.sparkSession, output_folder, **run)
     paintings = restrict_to_sample(archive, sample_size)
-    findings = run_detector(paintings, load_detector, cut_crops=True, codec=codec).withColumn("name", crop_name())
-    crops = write_once(findings, output_folder, "crops", partition_by=["class_name"])
+    findings = run_detector(paintings, load_detector, cut_crops=True, codec=codec, classes=classes)
+    crops = write_once(findings.withColumn("name", crop_name()), output_folder, "crops", partition_by=["class_name"])
 
     def write_faces() -> DataFrame:
         people = crops.where(f"class_name = '{PERSON}'")

@@ -7,7 +7,7 @@ from artloom.faces.flatten import flatten_faces
 from artloom.paintings import composition
 from artloom.paintings.archive import read_descriptions
 from artloom.paintings.authors import LEADING_AUTHORS, by_leading_authors, restrict_to_sample
-from artloom.paintings.features import class_count_matrix, class_names, painting_features
+from artloom.paintings.features import features_of_contents, matrix_of_contents, picture_contents
 from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import write_table, write_tables
 
@@ -26,9 +26,10 @@ def write_composition_report(
     With a ``sample_size``, the paintings are sampled first and the leading authors are those of the sample.
     """
     descriptions = restrict_to_sample(read_descriptions(spark, descriptions_csv), sample_size)
-    widened = class_count_matrix(descriptions, detections, class_names(classes))
-    paintings = write_table(widened, output_folder, "paintings")
-    features = checkpoint(painting_features(by_leading_authors(paintings, authors), detections))
+    vocabulary = sorted({row.class_name for row in classes.select("class_name").collect()})
+    contents = checkpoint(picture_contents(detections, vocabulary))
+    paintings = write_table(matrix_of_contents(descriptions, contents, vocabulary), output_folder, "paintings")
+    features = checkpoint(features_of_contents(by_leading_authors(paintings, authors), contents))
     people = composition.people_by_author(features)
     return {"paintings": paintings} | write_tables(
         output_folder,

@@ -13,7 +13,7 @@ from artloom.operators import distributions
 from artloom.operators.components import connected_components
 from artloom.operators.ranking import number_rows, sample_exact
 from artloom.operators.skew import build_side, cogroup_in_tiles, skew_join, split_groups
-from artloom.operators.summaries import MAX_LABELS, for_each_label
+from artloom.operators.summaries import for_each_label
 from artloom.operators.tasks import OUTPUT_BATCH_BYTES, call_model, extend_batch, map_ordered_groups, per_worker
 from tests.compare import assert_rows, rows_of
 from tests.inspection import final_plan, settings
@@ -116,9 +116,9 @@ def test_density_is_null_without_spread(table):
     assert_rows(density.select("position", "density"), [(4, None)] * 3 + [(7, None)] * 3)
 
 
-def test_a_vocabulary_that_grows_with_the_data_is_refused(spark):
-    with pytest.raises(Exception, match="no vocabulary"):
-        for_each_label(spark.range(1).toDF("row"), spark.range(MAX_LABELS + 1)).collect()
+def test_every_row_meets_every_label_of_a_large_vocabulary(spark):
+    cells = for_each_label(spark.range(2).toDF("row"), spark.range(10_001))
+    assert_rows(cells, [(row, label) for row in range(2) for label in range(10_001)])
 
 
 def test_a_failing_call_fails_only_its_row(table):

@@ -13,7 +13,7 @@ from artloom.paintings.archive import read_archive
 from artloom.paintings.attribution import AuthorModel, with_counts
 from artloom.paintings.clustering import cluster_compositions
 from artloom.paintings.composition import compare_traits
-from artloom.paintings.crops import extract_crops
+from artloom.paintings.crops import extract_crops, store_crops
 from artloom.paintings.detection import picture_status, run_detector
 from artloom.paintings.features import class_count_matrix
 from artloom.plans.attribution import attribute_held_out
@@ -66,7 +66,7 @@ def test_an_archive_is_read_from_descriptions_and_files(spark, tmp_path):
     header = "filename,ru_title,ru_author,gpt_description,eng_title,eng_author\n"
     (tmp_path / "d.csv").write_text(header + "".join(f"{name},,,,,NA\n" for name in names))
     archive = read_archive(spark, str(tmp_path / "d.csv"), str(tmp_path / "pictures"))
-    expected = zip(range(3), names, ["NA"] * 3, [ppm(2, 2), None, None])
+    expected = zip(range(3), names, [None] * 3, [ppm(2, 2), None, None])
     assert_rows(archive.select("image_id", "filename", "eng_author", "content"), expected)
 
 
@@ -113,6 +113,11 @@ def test_the_picture_job_writes_its_stages_and_reuses_them(spark, folders, tmp_p
         raise RuntimeError("the model must not be needed again")
 
     assert_rows(analyze_pictures(archive, str(tmp_path), unavailable, unavailable, **options), summary)
+    with pytest.raises(ValueError, match="other parameters"):
+        analyze_pictures(archive, str(tmp_path), standins.detector, standins.face_model)
+    assert_rows(detections.select("class_id", "class_name").distinct(), [(0, "person"), (8, "horse")])
+    results = spark.read.parquet(str(tmp_path / "face_results"))
+    assert results.where("crop_id != image_id * 16777216 + box_idx").isEmpty()
 
 
 def test_composition_report_tables_equal_the_single_reports(spark, folders, tmp_path):
@@ -171,7 +176,7 @@ def test_fewer_mixes_than_clusters(spark, table):
     detections = table("detections", [box(n, *entry) for n, names in enumerate(shown) for entry in enumerate(names)])
     found = cluster_compositions(spark.range(9).toDF("image_id"), detections)
     assert_rows(found.members.select("image_id", "distance"), [(n, 0.0) for n in range(4)])
-    assert_rows(found.clusters.select("paintings", "mean_shares.dog"), [(2, 1.0), (1, 1 / 3), (1, 0.0)])
+    assert_rows(found.clusters.select("paintings", "mean_shares.dog"), [(2, 1.0), (1, 1 / 3), (1, None)])
 
 
 def test_a_saved_author_model_repeats_its_predictions(spark, folders, tmp_path):
@@ -189,3 +194,22 @@ def test_attribution_with_a_single_author_and_no_boxes(table, tmp_path):
     paintings = table("image_id bigint, filename string, eng_author string", [(n, str(n), "Roe") for n in range(12)])
     result = attribute_held_out(paintings, table("detections", []), str(tmp_path))
     assert_rows(result.predictions, [(6, "Roe", "Roe", 1.0)])
+
+
+def test_the_crop_store_holds_no_empty_crop_and_keeps_any_class_name(table, tmp_path):
+    paintings = table("image_id bigint, filename string, content binary", [(0, "p.jpg", ppm(2, 2))])
+    boxes = [box(0, 0, ""), box(0, 1, "a/" + "b" * 300), box(0, 2, "cat", (1, 1, 1, 1))]
+    described = store_crops(extract_crops(paintings, table("detections", boxes)), str(tmp_path))
+    assert_rows(described.select("box_idx", "class_name"), [(entry[1], entry[3]) for entry in boxes])
+    stored = pq.read_table(tmp_path / "boxes" / "table=crops")
+    assert sorted(stored["box_idx"].to_pylist()) == [0, 1] and stored["content"].null_count == 0
+
+
+def test_clustering_and_attribution_take_any_number_of_class_names(table, tmp_path):
+    rows = [(n, str(n), "AB"[n % 2]) for n in range(200)]
+    paintings = table("image_id bigint, filename string, eng_author string", rows)
+    boxes = [box(n % 200, n, f"rare {n}") for n in range(10_001)] + [box(n, -1, author) for n, _, author in rows]
+    found = cluster_compositions(paintings, table("detections", boxes))
+    assert found.members.count() == 200 and found.members.select("cluster").distinct().count() == 8
+    accuracy = attribute_held_out(paintings, table("detections", boxes), str(tmp_path)).accuracy
+    assert accuracy.where("author IS NULL").first().accuracy > 0.9
