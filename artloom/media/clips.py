@@ -37,6 +37,7 @@ class ClipReader(Sequence):
             *shape, size = _FRAME_HEADER.unpack_from(rest)
             self._frames.append((shape, rest[_FRAME_HEADER.size :][:size]))
             rest = rest[_FRAME_HEADER.size + size :]
+        self.num_frames, self.average_fps = len(self._frames), self.fps
 
     def __len__(self) -> int:
         return len(self._frames)

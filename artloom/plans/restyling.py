@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from artloom.operators.tasks import Loader
 from artloom.sources.tables import write_table
 from artloom.video.clips import ClipEncoder, lossless_encoder
+from artloom.video.preparation import MODEL_WIDTH
 from artloom.video.sampling import TARGET_FPS, VideoDecoder, decode_frames, extract_frames
-from artloom.video.styling import CLIP_FRAMES, Prompt, Stylist, prompt_pairs, restyle_clips, style_jobs
+from artloom.video.styling import CLIP_FRAMES, Prompt, Stylist, prompt_pairs, restyle_clips
 
 
 def write_restyled_clips(
@@ -20,21 +22,23 @@ def write_restyled_clips(
     load_encoder: Loader[ClipEncoder] = lossless_encoder,
     load_decoder: Loader[VideoDecoder] | None = None,
     fps: int = TARGET_FPS,
-    max_frames: int = CLIP_FRAMES,
+    max_frames: int | None = CLIP_FRAMES,
+    width: int = MODEL_WIDTH,
 ) -> DataFrame:
     """Write each clip under its ``name`` to the table ``clips``, and return the written ``clip_list``.
 
-    A clip shows the first ``max_frames`` sampled frames. The list has a row for every video and pair; its ``status``
-    is error if no frame was usable or the model failed. Videos hold decoded ``frames``, or encoded ``content`` if
-    there is a decoder.
+    A clip shows the first ``max_frames`` sampled frames, or all if that is None, resized to ``width``. The list has a
+    row for every video and pair; its ``status`` is error if no frame survived. Videos hold decoded ``frames``, or
+    encoded ``content`` if there is a decoder.
     """
     pairs = prompt_pairs(positives, negatives)
     if load_decoder:
         frames = decode_frames(videos, load_decoder, fps, max_frames)
     else:
         frames = extract_frames(videos, fps, max_frames)
-    clips = write_table(restyle_clips(frames, pairs, stylist, load_encoder, fps), output_folder, "clips")
-    outcomes = style_jobs(videos, pairs, fps, max_frames).join(clips.drop("content"), ["video_id", "pos"], "left")
+    clips = write_table(restyle_clips(frames, pairs, stylist, load_encoder, fps, width), output_folder, "clips")
+    jobs = videos.select("video_id", F.posexplode(F.array_repeat(F.lit(0), len(pairs))))
+    outcomes = jobs.join(clips.drop("content"), ["video_id", "pos"], "left")
     clip_list = outcomes.selectExpr(
         "video_id",
         "pos",

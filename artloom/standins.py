@@ -5,6 +5,7 @@ letter counts: they exercise a job, failures included, and say nothing about the
 """
 
 import hashlib
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -12,6 +13,7 @@ import numpy as np
 from artloom.media.ppm import encode_ppm
 
 GREY_PICTURE = encode_ppm(np.full((8, 8, 3), 128, np.uint8))
+NUMBERED_CLASSES = ("person", *(f"kind {number}" for number in range(1, 80)))
 
 
 def _md5(text: str) -> str:
@@ -30,6 +32,11 @@ def image_server(digit: int = 1, body: bytes = GREY_PICTURE) -> Callable:
     return fetch
 
 
+def echo_server(session: int) -> Callable:
+    """Fails like ``image_server``, and otherwise answers with the number of the session and the URL."""
+    return lambda url, timeout: image_server(body=f"{session}:{url}".encode())(url, timeout)
+
+
 def detector() -> Callable:
     """Finds up to three people or horses, standing side by side."""
 
@@ -44,6 +51,17 @@ def detector() -> Callable:
     return detect
 
 
+def numbering_detector() -> Callable:
+    """Finds up to seven objects that fill the picture, and reports their ids in ``NUMBERED_CLASSES``."""
+
+    def detect(picture: np.ndarray) -> Iterator[tuple]:
+        digest = hashlib.md5(encode_ppm(picture)).digest()
+        for byte in digest[1 : 1 + digest[0] % 8]:
+            yield byte * byte // 840, 1.0, 0, 0, picture.shape[1], picture.shape[0]
+
+    return detect
+
+
 def face_model() -> Callable:
     """Finds up to two faces, each filling the crop."""
 
@@ -121,6 +139,51 @@ def style_model() -> Callable:
     return lambda control, prompt, negative_prompt, seed, settings: control + np.uint8((seed + len(prompt)) % 256)
 
 
+def inverting_control() -> Callable:
+    """Uses the frame's negative as the control picture."""
+    return np.invert
+
+
+def brightening_model() -> Callable:
+    """Adds the length of the prompt to every value, up to 255."""
+
+    def generate(control: np.ndarray, prompt: str, negative_prompt: str, seed: int, settings: tuple) -> np.ndarray:
+        lift = min(len(prompt), 255)
+        return np.minimum(control, 255 - lift) + np.uint8(lift)
+
+    return generate
+
+
+def run_length_decoder() -> Callable:
+    """Opens the small run-length video format that stands in for MP4."""
+    return _RunLengthVideo
+
+
+class _RunLengthVideo(Sequence):
+    """After the header, each frame is a length and then runs of count, red, green and blue."""
+
+    _HEADER = struct.Struct("<4siiii")
+
+    def __init__(self, content: bytes):
+        magic, width, height, frames, rate = self._HEADER.unpack_from(content)
+        if magic != b"RLV1" or min(width, height) <= 0:
+            raise ValueError("not a run-length video")
+        self.num_frames, self.average_fps = None if frames < 0 else frames, None if rate < 0 else rate / 1000
+        self._shape, self._bodies, rest = (height, width, 3), [], memoryview(content)[self._HEADER.size :]
+        while len(rest) >= (end := 4 + int.from_bytes(rest[:4], "little")):
+            self._bodies.append(rest[4:end])
+            rest = rest[end:]
+
+    def __len__(self) -> int:
+        return len(self._bodies)
+
+    def __getitem__(self, index: int) -> np.ndarray:
+        runs = np.frombuffer(self._bodies[index], np.uint8).reshape(-1, 4)
+        if not runs[:, 0].all() or runs[:, 0].sum() != self._shape[0] * self._shape[1]:
+            raise ValueError("the runs do not fill the frame")
+        return runs[:, 1:].repeat(runs[:, 0], axis=0).reshape(self._shape)
+
+
 def concatenating_encoder() -> Callable:
     """Encodes a clip as its frames' bytes, one after the other."""
 

@@ -39,6 +39,15 @@ def extract_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def decode_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the planned frames of the encoded videos and the videos that yield none; return each frame's checksum."""
+    folder, videos = new_folder(spark, "frames"), read_table(spark, sf_dir, "video_files")
+    decoded = sampling.decode_frames(spread(videos, "video_id"), standins.run_length_decoder)
+    frames = write_table(decoded, folder, "frames")
+    write_table(sampling.videos_without_frames(videos, frames), folder, "failed_videos")
+    return frames.selectExpr("video_id", "frame_idx", "position", "width", "height", "md5(data) AS pixel_md5")
+
+
 def prepare_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size and brightness figures of every sampled frame in model input form."""
     return preparation.prepared_frame_statistics(_frames(spark, sf_dir))

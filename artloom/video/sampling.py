@@ -5,6 +5,7 @@ A *frames* table has ``video_id``, ``frame_idx``, the ``position`` among the vid
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,10 +21,12 @@ ASSUMED_FPS = 30
 FRAME_FORMAT = ("height", "width", "channels", "layout", "dtype")
 PICTURE_COLUMNS = "height int, width int, channels int, data binary"
 
-# Opens encoded content as a sequence of height x width x channels arrays that are decoded on access.
+# Opens encoded content as a sequence of height x width x channels arrays that are decoded on access. The
+# sequence may have the attributes num_frames and average_fps, with what the container claims or None.
 VideoDecoder = Callable[[bytes], Sequence[np.ndarray]]
 
 _PLAN_BLOCK = 4096
+_CLAIMS = ("num_frames", "average_fps")
 
 
 def with_sampling(videos: DataFrame, fps: float = TARGET_FPS, max_frames: int | None = None) -> DataFrame:
@@ -69,20 +72,27 @@ def decode_frames(
 ) -> DataFrame:
     """The frames table of videos whose ``content`` is still encoded. Only the planned frames are decoded.
 
-    A frame that cannot be decoded is skipped, and so is a video that cannot be opened.
+    The plan rests on the table's ``num_frames`` and ``average_fps`` if it has these columns, and otherwise on what the
+    decoder reports. A frame that cannot be decoded is skipped, and so is a video that cannot be opened.
     """
-    decoder = per_worker(load_decoder)
+    decoder, stated = per_worker(load_decoder), [name for name in _CLAIMS if name in videos.columns]
 
-    def decode(content: bytes | None, step: int, planned_frames: int) -> Iterator[tuple]:
+    def decode(content: bytes | None, *values: float | None) -> Iterator[tuple]:
         video, error = attempt(decoder(), content)
-        planned = () if error else range(0, min(planned_frames * step, len(video)), step)
+        claims = {name: getattr(video, name, None) for name in _CLAIMS} | dict(zip(stated, values))
+        planned = () if error else takewhile(lambda at: at < len(video), _planned(fps, **claims)[:max_frames])
         decoded = ((frame_idx, attempt(video.__getitem__, frame_idx)[0]) for frame_idx in planned)
         for position, (frame_idx, frame) in enumerate(pair for pair in decoded if pair[1] is not None):
             yield frame_idx, position, *frame.shape, frame.tobytes(), "HWC", frame.dtype.name
 
     output = f"frame_idx int, position int, {PICTURE_COLUMNS}, layout string, dtype string"
-    sampled = with_sampling(videos, fps, max_frames).where("planned_frames > 0")
-    return map_rows(sampled, decode, ["content", "step", "planned_frames"], output, keep=["video_id"])
+    return map_rows(videos, decode, ["content", *stated], output, keep=["video_id"])
+
+
+def _planned(fps: float, num_frames: int | None, average_fps: float | None) -> range:
+    """The frames that ``with_sampling`` plans, for claims that are known only inside a task."""
+    step = max(1, int((ASSUMED_FPS if average_fps is None else average_fps) / fps))
+    return range(0, (ASSUMED_FRAMES if num_frames is None else num_frames) // step * step, step)
 
 
 def videos_without_frames(videos: DataFrame, frames: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def prompt_pairs(positives: Sequence[Prompt | str], negatives: Sequence[Prompt |
 
 
 def style_jobs(
-    videos: DataFrame, pairs: Sequence[PromptPair], fps: int = TARGET_FPS, max_frames: int = CLIP_FRAMES
+    videos: DataFrame, pairs: Sequence[PromptPair], fps: int = TARGET_FPS, max_frames: int | None = CLIP_FRAMES
 ) -> DataFrame:
     """One row per video and prompt pair ``pos``, with the pair's labels and the ``planned_frames`` it will cost."""
     jobs = with_sampling(videos, fps, max_frames).select("video_id", "planned_frames", F.posexplode(_labels(pairs)))
@@ -89,9 +89,10 @@ def stylize_frames(
     control, model = per_worker(stylist.load_control), per_worker(stylist.load_model)
 
     def stylize(picture: np.ndarray, seed: int) -> Iterator[tuple]:
-        guide = control()(picture)
+        guide, failure = attempt(control(), picture)
         for pos, pair in enumerate(pairs):
-            styled, error = attempt(_generate, model(), guide, pair, seed, stylist.generation)
+            request = (model(), guide, pair, seed, stylist.generation)
+            styled, error = (None, failure) if failure else attempt(_generate, *request)
             yield (pos, None, None, None, None, error) if error else (pos, *styled.shape, styled.tobytes(), None)
 
     output = f"pos int, {PICTURE_COLUMNS}, error string"
@@ -110,32 +111,37 @@ def restyle_clips(
     """Per video and pair ``pos``: the clip as ``content``, its ``name``, size and ``mean_value``, or an ``error``.
 
     Preparing, restyling and encoding happen in one stage, so restyled frames are never shuffled or stored one by one.
-    A task holds the control pictures of one video, which is why ``frames`` must be sampled with a ``max_frames``.
+    Frames stream through it one at a time, and every clip is a group of its own. A frame on which the control step
+    or the model fails is left out; only a clip without any frame, or whose encoder fails, is an error.
     """
     control, model, encoder = map(per_worker, (stylist.load_control, stylist.load_model, load_encoder))
 
-    def clip_of(guides: list[tuple], pair: PromptPair, generate: StyleModel, encode: ClipEncoder) -> tuple:
-        sums, shapes = [], []
-
-        def styled_frames() -> Iterator[np.ndarray]:
-            for seed, guide in guides:
-                frame = _generate(generate, guide, pair, seed, stylist.generation)
-                sums.append(value_sum(frame))
-                shapes.append(frame.shape)
-                yield frame
-
-        content = encode(styled_frames(), fps)
-        return len(shapes), shapes[0][1], shapes[0][0], sum(sums) / int(np.prod(shapes, axis=1).sum()), content
-
     def restyle(rows: Iterator[tuple]) -> Iterator[tuple]:
-        guides = [(seed, control()(prepared_picture(inputs))) for seed, *inputs in rows]
-        for pos, pair in enumerate(pairs):
-            clip, error = attempt(clip_of, guides, pair, model(), encoder())
-            yield pos, *(clip or (0, None, None, None, None)), error
-
-    seeded = with_new_size(frames, width).withColumn("seed", stylist.frame_seed())
-    output = "pos int, n_frames bigint, width int, height int, mean_value double, content binary, error string"
-    clips = map_ordered_groups(seeded, ["video_id"], ["frame_idx"], restyle, ["seed", *PICTURE_INPUTS], output)
+        guide, generate, sums, shapes, failures = control(), model(), [], [], []
+
+        def style(pos: int, seed: int, *inputs: object) -> np.ndarray:
+            return _generate(generate, guide(prepared_picture(inputs)), pairs[pos], seed, stylist.generation)
+
+        def surviving_frames() -> Iterator[np.ndarray]:
+            for row in rows:
+                frame, failure = attempt(style, *row)
+                if failure:
+                    failures.append(failure)
+                else:
+                    sums.append(value_sum(frame))
+                    shapes.append(frame.shape)
+                    yield frame
+
+        content, error = attempt(encoder(), surviving_frames(), fps)
+        if shapes and not error:
+            yield len(shapes), shapes[0][1], shapes[0][0], sum(sums) / int(np.prod(shapes, axis=1).sum()), content, None
+        else:
+            yield 0, None, None, None, None, failures[0] if failures and not shapes else error
+
+    seeded = with_new_size(frames, width).select("*", stylist.frame_seed().alias("seed"), F.posexplode(_labels(pairs)))
+    output = "n_frames bigint, width int, height int, mean_value double, content binary, error string"
+    jobs, inputs = seeded.withColumn("pair", F.col("pos")), ["pair", "seed", *PICTURE_INPUTS]
+    clips = map_ordered_groups(jobs, ["video_id", "pos"], ["frame_idx"], restyle, inputs, output)
     return clips.withColumn("name", F.when(F.isnull("error"), clip_name(pairs)))
 
 

@@ -1,6 +1,7 @@
 """Restyling and assembling clips, checked by decoding what was stored."""
 
 import numpy as np
+import pytest
 
 from artloom import standins
 from artloom.media.clips import ClipReader, encode_clip
@@ -9,7 +10,7 @@ from artloom.sources.tables import read_table
 from artloom.video.clips import assemble_clips, lossless_decoder, lossless_encoder
 from artloom.video.preparation import prepare_frames
 from artloom.video.sampling import decode_frames, extract_frames, plan_frames, videos_without_frames
-from artloom.video.styling import Generation, Prompt, Stylist
+from artloom.video.styling import Generation, Prompt, Stylist, prompt_pairs, stylize_frames
 from tests import brute_force
 from tests.compare import assert_rows, rows_of, stored_rows
 
@@ -80,3 +81,20 @@ def test_five_seconds_take_75_frames(spark):
     frames = spark.range(149).selectExpr("id % 2 AS video_id", "int(id) AS frame_idx", *shape)
     clips = assemble_clips(frames, standins.concatenating_encoder)
     assert_rows(clips, [(0, 75, 15, 5.0, True, b"\x07" * 75), (1, 74, 15, 74 / 15, False, b"\x07" * 74)])
+
+
+@pytest.mark.parametrize("failing_step", ["load_model", "load_control"])
+def test_one_failing_frame_of_three_is_left_out(table, tmp_path, failing_step):
+    def refuse_the_second(picture, *request):
+        if picture[0, 0, 0] == 20:
+            raise RuntimeError("refused")
+        return picture
+
+    steps = {"load_model": lambda: lambda picture, *request: picture, "load_control": standins.unchanged_control}
+    stylist = Stylist(**steps | {failing_step: lambda: refuse_the_second})
+    clip = encode_clip([np.full((8, 8, 3), shade, np.uint8) for shade in (10, 20, 60)], 15)
+    videos = table("video_files", [(1, clip)])
+    listed = write_restyled_clips(videos, ["a"], ["b"], str(tmp_path), stylist, load_decoder=lossless_decoder, width=16)
+    assert_rows(listed.select("status", "n_frames", "width", "mean_value"), [("ok", 2, 16, 35.0)])
+    frames = stylize_frames(decode_frames(videos, lossless_decoder), prompt_pairs(["a"], ["b"]), stylist)
+    assert_rows(frames.select("frame_idx", "error"), [(0, None), (1, "refused"), (2, None)])
