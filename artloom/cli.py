@@ -13,13 +13,15 @@ from artloom.catalog.download_folder import DownloadFolder
 from artloom.catalog.fetching import FetchLimits, http_fetcher
 from artloom.catalog.reconciliation import lists_as_files
 from artloom.catalog.selection import STUDY_MATERIAL, Selection, selection_funnel
-from artloom.catalog.tables import read_catalog_csv
+from artloom.catalog.tables import TABLE_NAMES, export_path, read_catalog_csv, read_catalog_files
 from artloom.catalog.training import TrainingForm
-from artloom.functions.pictures import is_complete_jpeg, is_complete_ppm
+from artloom.functions.pictures import is_complete_jpeg, is_complete_picture, is_complete_ppm
 from artloom.media.ppm import PPM
-from artloom.paintings.archive import read_archive
+from artloom.paintings.archive import load_archive
+from artloom.paintings.features import DETECTOR_CLASSES
 from artloom.plans import catalog_jobs, download, knowledge_base, reports
 from artloom.plans.attribution import attribute_held_out
+from artloom.plans.inventory import take_inventory
 from artloom.plans.picture_analysis import analyze_pictures
 from artloom.plans.restyling import write_restyled_clips
 from artloom.plans.training_set import build_training_set
@@ -27,6 +29,7 @@ from artloom.retrieval.answering import Assistant
 from artloom.retrieval.history import chat_history
 from artloom.session import build_session
 from artloom.sources.loose_files import list_files, read_files, write_files
+from artloom.sources.paths import exists
 from artloom.sources.schemas import SCHEMAS
 from artloom.sources.tables import write_table
 from artloom.streaming.bot import start_bot
@@ -34,11 +37,12 @@ from artloom.streaming.buckets import BUCKETS
 from artloom.streaming.feeds import Feed
 from artloom.streaming.uploads import start_collection_updates
 from artloom.video.clips import lossless_encoder
-from artloom.video.styling import Stylist, edge_control
+from artloom.video.preparation import MODEL_WIDTH
+from artloom.video.styling import CLIP_FRAMES, Prompt, Stylist, edge_control
 
 Job = Callable[[SparkSession, Namespace], DataFrame | None]
 
-_COMPLETENESS = {"jpeg": is_complete_jpeg, "ppm": is_complete_ppm}
+_COMPLETENESS = {"any": is_complete_picture, "jpeg": is_complete_jpeg, "ppm": is_complete_ppm}
 _JOBS: list[tuple[Job, str, dict[str, dict]]] = []
 
 _FLAG = {"action": "store_true"}
@@ -101,22 +105,41 @@ def _load_catalog(spark: SparkSession, args: Namespace) -> None:
     artist=_LIST,
     literal=_FLAG,
     dry_run=_FLAG | {"help": "only count what each filter leaves"},
-    resume={"choices": list(_COMPLETENESS), "help": "keep the stored files that are complete in this format"},
+    resume={"choices": list(_COMPLETENESS), "nargs": "?", "const": "any", "help": "keep the complete stored files"},
     fetcher=_plugin(http_fetcher),
     concurrency=_number(FetchLimits.concurrency),
-    waves=_number(FetchLimits.waves),
+    unit_images=_number(FetchLimits.unit_images),
+    **{part: {"metavar": "CSV", "help": "instead of the catalog folder's file"} for part in TABLE_NAMES},
 )
 def _download(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fetch the selected catalog images and write images, log and manifest."""
+    """Fetch the selected catalog images and write images, log and manifest. Only the image list must exist."""
+    usual = {part: export_path(spark, args.catalog, part) for part in TABLE_NAMES}
+    present = {part: path for part, path in usual.items() if part == "images" or args.dry_run or exists(spark, path)}
+    catalog = read_catalog_files(spark, **{part: getattr(args, part) or present.get(part) for part in TABLE_NAMES})
     excluded = [*args.exclude, *(STUDY_MATERIAL if args.no_studies else ())]
-    selection = Selection(args.classification, excluded, args.artist, args.literal)
-    limits = FetchLimits(concurrency=args.concurrency, waves=args.waves)
+    asked = Selection(args.classification, excluded, args.artist, args.literal)
+    selection, folder = asked.supported_by(catalog), DownloadFolder(spark, args.output)
+    for line in sorted(set(asked.describe()) - set(selection.describe())):
+        print(f"Switched off, because its catalog file is missing: {line}")
+    limits = FetchLimits(concurrency=args.concurrency, unit_images=args.unit_images)
     if args.dry_run:
-        return selection_funnel(read_catalog_csv(spark, args.catalog), selection)
+        return selection_funnel(catalog, selection)
     if args.resume:
-        catalog, folder = read_catalog_csv(spark, args.catalog), DownloadFolder(spark, args.output)
         return download.resume_session(catalog, folder, selection, args.fetcher, limits, _COMPLETENESS[args.resume])
-    return download.download_collection(spark, args.catalog, args.output, selection, args.fetcher, limits)
+    download.run_session(catalog, folder, selection, args.fetcher, limits)
+    return folder.manifest()
+
+
+@_job("old_catalog new_catalog output")
+def _compare_catalogs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the images that are new, withdrawn, moved or described differently."""
+    return catalog_jobs.compare_catalogs(spark, args.old_catalog, args.new_catalog, args.output)
+
+
+@_job("log output")
+def _load_log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Turn a download log in text form into a table of attempts."""
+    return catalog_jobs.load_download_log(spark, args.log, args.output)
 
 
 @_job("files downloads")
@@ -133,9 +156,11 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return result.images_per_artist.orderBy("images", ascending=False)
 
 
-@_job("catalog", term=_LIST, literal=_FLAG)
+@_job("catalog", term=_LIST, literal=_FLAG, no_counts=_FLAG)
 def _search_artists(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the collection's artists by name; without a term, list them all."""
+    if args.no_counts:
+        return catalog_jobs.look_up_artists(spark, args.catalog, args.term or [""], args.literal)
     return catalog_jobs.search_catalog(spark, args.catalog, args.term or [""], args.literal).orderBy("rank", "term")
 
 
@@ -155,13 +180,13 @@ def _training_set(spark: SparkSession, args: Namespace) -> DataFrame:
 @_job("descriptions pictures output")
 def _load_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pack a CSV of descriptions and the picture files it names into the table paintings.parquet."""
-    archive = read_archive(spark, args.descriptions, args.pictures)
-    return write_table(archive, args.output, "paintings.parquet").drop("content")
+    return load_archive(spark, args.pictures, args.output, args.descriptions).drop("content")
 
 
 @_job(
     "paintings output",
     detector=_MODEL,
+    classes=_plugin(DETECTOR_CLASSES),
     face_model=_MODEL,
     sample=_number(None),
     face_crops=_FLAG,
@@ -171,7 +196,14 @@ def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Detect objects in the paintings and analyse the faces of the people."""
     archive = _read(spark, args.paintings, "paintings")
     options = {"sample_size": args.sample, "store_face_crops": args.face_crops, "codec": args.codec}
-    return analyze_pictures(archive, args.output, args.detector, args.face_model, **options)
+    return analyze_pictures(archive, args.output, args.detector, args.face_model, args.classes, **options)
+
+
+@_job("paintings output", detector=_MODEL, classes=_plugin(DETECTOR_CLASSES), codec=_plugin(PPM))
+def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rank the classes of a detector's vocabulary by how often they appear in the paintings."""
+    archive = _read(spark, args.paintings, "paintings")
+    return take_inventory(archive, args.output, args.detector, args.classes, args.codec).orderBy("rank")
 
 
 @_job("descriptions detections classes output", authors=_number(5), sample=_number(None))
@@ -197,14 +229,23 @@ def _attribute(spark: SparkSession, args: Namespace) -> DataFrame:
     return attribute_held_out(*tables, args.output, args.authors).accuracy
 
 
-@_job("articles collection", encoder=_MODEL, converter=_plugin(None), extend=_FLAG)
+@_job("articles collection", encoder=_MODEL, converter=_plugin(None), extend=_FLAG, search_index=_FLAG)
 def _index(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build a vector collection from a table of doc_id and text, or add to one."""
     load = knowledge_base.extend_collection if args.extend else knowledge_base.build_collection
-    indexer = knowledge_base.Indexer(args.encoder, args.converter)
+    indexer = knowledge_base.Indexer(args.encoder, args.converter, search_index=args.search_index)
     return load(spark.read.parquet(args.articles), args.collection, indexer)
 
 
+@_job("questions collection output", encoder=_MODEL, passages=_number(5))
+def _search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up passages for every text of a table in a collection's search index."""
+    hits = knowledge_base.search_collection(
+        spark.read.parquet(args.questions), args.collection, args.encoder, args.passages
+    )
+    return write_table(hits, args.output, "hits")
+
+
 @_job("conversations collection output", **_ASSISTANT, concurrency=_number(None))
 def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer every question of a table of conversations from a vector collection."""
@@ -236,11 +277,20 @@ def _bot(spark: SparkSession, args: Namespace) -> None:
     encoder=_plugin(lossless_encoder),
     decoder=_plugin(None),
     seed=_number(42),
+    width=_number(MODEL_WIDTH),
+    max_frames=_number(CLIP_FRAMES) | {"help": "0 keeps videos at their full length"},
 )
 def _restyle(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write one restyled clip for every video and pair of prompts."""
+    """Write one restyled clip for every video and pair of prompts. A prompt is its text, or LABEL=TEXT."""
     videos, stylist = spark.read.parquet(args.videos), Stylist(args.model, args.control, args.seed)
-    return write_restyled_clips(videos, args.positive, args.negative, args.output, stylist, args.encoder, args.decoder)
+    prompts = ([_prompt(given) for given in side] for side in (args.positive, args.negative))
+    size = {"max_frames": args.max_frames or None, "width": args.width}
+    return write_restyled_clips(videos, *prompts, args.output, stylist, args.encoder, args.decoder, **size)
+
+
+def _prompt(given: str) -> Prompt:
+    label, is_labelled, text = given.partition("=")
+    return Prompt(text if is_labelled else given, label)
 
 
 @_job("job_output folder", what={"choices": ["images", "lists", "clips"], "required": True})

@@ -1,5 +1,6 @@
 """The whole jobs, run with the stand-in models on a folder of input tables. Each writes into a new shared folder."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from artloom.catalog.tables import read_catalog
 from artloom.catalog.training import TrainingForm
 from artloom.plans.attribution import attribute_held_out
 from artloom.plans.download import run_session
-from artloom.plans.knowledge_base import Indexer, build_collection, extend_collection, write_answers
+from artloom.plans.inventory import take_inventory
+from artloom.plans.knowledge_base import Indexer, build_collection, extend_collection, search_collection, write_answers
 from artloom.plans.picture_analysis import analyze_pictures
 from artloom.plans.reports import write_face_report
 from artloom.plans.restyling import write_restyled_clips
@@ -21,10 +23,12 @@ from artloom.retrieval.answering import Assistant
 from artloom.retrieval.history import chat_history
 from artloom.sources.scratch import new_folder
 from artloom.sources.tables import read_table, spread
+from artloom.streaming.routing import route_messages
 from artloom.video.queries import NEGATIVE_PROMPTS, POSITIVE_PROMPTS
-from artloom.video.styling import Stylist
+from artloom.video.styling import Prompt, Stylist
 
 TRAINING_ARTISTS = ("Quelvor, Anzeth", "Zostrané, Ilvok")
+FIRST_LOAD = "added_at < TIMESTAMP '2025-03-01 00:00:00 UTC'"
 STANDIN_INDEXER = Indexer(standins.letter_encoder)
 STANDIN_ASSISTANT = Assistant(standins.letter_encoder, standins.rewriter, standins.responder)
 
@@ -33,7 +37,7 @@ def fetch_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Download every addressable image with nothing but the image list, and return the logged outcomes."""
     folder = DownloadFolder(spark, new_folder(spark, "download"))
     run_session(read_catalog(spark, sf_dir, ["images"]), folder, load_fetcher=standins.image_server)
-    return folder.log().where("uuid IS NOT NULL").drop("session")
+    return folder.log().where("uuid IS NOT NULL").drop("error", "session")
 
 
 def repeat_download_session(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,6 +65,12 @@ def analyze_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return analyze_pictures(archive, new_folder(spark, "analysis"), standins.detector, standins.face_model)
 
 
+def inventory_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run a detector with a vocabulary of its own over every painting, and rank its classes by their boxes."""
+    archive, folder = spread(read_table(spark, sf_dir, "paintings"), "image_id"), new_folder(spark, "inventory")
+    return take_inventory(archive, folder, standins.numbering_detector, standins.NUMBERED_CLASSES)
+
+
 def face_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all face reports and return the headline figures."""
     return write_face_report(read_table(spark, sf_dir, "face_results"), new_folder(spark, "face-report"))["headline"]
@@ -80,12 +90,22 @@ def build_knowledge_base(spark: SparkSession, sf_dir: str) -> DataFrame:
 def extend_knowledge_base(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the articles from before March 2025, then the others twice, and return the stored collection."""
     articles, folder = _articles(spark, sf_dir), new_folder(spark, "collection")
-    early = F.expr("added_at < TIMESTAMP '2025-03-01 00:00:00 UTC'")
+    early = F.expr(FIRST_LOAD)
     for load_no, in_load in ((1, early), (2, ~early), (2, ~early)):
         collection = extend_collection(articles.where(in_load), folder, STANDIN_INDEXER, load_no)
     return collection.select("chunk_id", "load_no", "text", "embedding")
 
 
+def index_knowledge_base(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill a collection and its search index in two loads, and look up five passages for every chat question."""
+    articles, folder = _articles(spark, sf_dir), new_folder(spark, "collection")
+    for in_load in (FIRST_LOAD, f"NOT {FIRST_LOAD}"):
+        extend_collection(articles.where(in_load), folder, replace(STANDIN_INDEXER, search_index=True))
+    routed = route_messages(read_table(spark, sf_dir, "chat_messages"))
+    questions = routed.selectExpr("conv_id", "turn", "question AS text").where("text IS NOT NULL")
+    return search_collection(questions, folder, standins.letter_encoder)
+
+
 def answer_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Index all articles, answer every question of the conversations from them, and return the written answers."""
     folder = new_folder(spark, "answers")
@@ -101,5 +121,19 @@ def restyle_videos(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_restyled_clips(videos, POSITIVE_PROMPTS, NEGATIVE_PROMPTS, folder, stylist).drop("error")
 
 
+def restyle_video_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Restyle the encoded videos at full length for two pairs of labelled prompts, and return the list of clips."""
+    return write_restyled_clips(
+        spread(read_table(spark, sf_dir, "video_files"), "video_id"),
+        [Prompt("warm evening light", "warm"), Prompt("black ink lines on rough grey paper", "ink")],
+        [Prompt("fog", "hazy"), Prompt("crooked shapes", "bent")],
+        new_folder(spark, "clips"),
+        Stylist(standins.brightening_model, standins.inverting_control),
+        load_decoder=standins.run_length_decoder,
+        max_frames=None,
+        width=260,
+    ).drop("error")
+
+
 def _articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_table(spark, sf_dir, "articles"), "doc_id")

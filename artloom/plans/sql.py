@@ -45,3 +45,16 @@ FACE_DASHBOARD = f"""
     SELECT {GENDER_SPLIT}, avg(emotion_confidence) AS mean_confidence,
            (SELECT emotion FROM ({TOP_EMOTIONS}) WHERE rank = 1) AS top_emotion
     FROM ({FLATTEN_FACES})"""
+
+INVENTORY_OBJECTS = f"""
+    WITH digests AS (
+        SELECT image_id, [('0x' || md5(content)[2 * i + 1:2 * i + 2])::INT FOR i IN range(8)] AS b
+        FROM {pictures("paintings")} WHERE pixels IS NOT NULL),
+    found AS (
+        SELECT image_id, class_id, count(*) AS n
+        FROM (SELECT image_id, unnest([x * x // 840 FOR x IN b[2:b[1] % 8 + 1]]) AS class_id FROM digests) GROUP BY ALL)
+    SELECT class_id, if(class_id = 0, 'person', 'kind ' || class_id) AS class_name,
+           coalesce(sum(n), 0)::BIGINT AS boxes, count(n) AS paintings,
+           100 * count(n) / nullif((SELECT count(*) FROM paintings), 0) AS pct, coalesce(max(n), 0) AS max_per_painting,
+           (row_number() OVER (ORDER BY boxes DESC, class_id))::INT AS rank
+    FROM range(80) classes(class_id) LEFT JOIN found USING (class_id) GROUP BY class_id"""

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 import string
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,6 +120,22 @@ def prepared_frames(video: dict, limit: int | None = None) -> list[tuple[int, np
     return [(index, np.rint(resized(frame, height, 512))) for index, frame in sampled_frames(video, limit) if height]
 
 
+def decoded_frames(content: bytes | None) -> Iterator[tuple[int, np.ndarray]]:
+    """The planned frames of a run-length video that decode, with their indices."""
+    if len(content or b"") < 20 or content[:4] != b"RLV1":
+        return
+    (width, height, total, rate), at, index = struct.unpack("<4i", content[4:20]), 20, 0
+    step = max(1, (30_000 if rate < 0 else rate) // 15_000)
+    while at + 4 <= len(content) and width > 0 < height:
+        (size,) = struct.unpack_from("<I", content, at)
+        body = content[at + 4 : at + 4 + size]
+        is_planned = index % step == 0 and index // step < (300 if total < 0 else total) // step
+        if is_planned and len(body) == size and size % 4 == 0 and all(body[::4]) and sum(body[::4]) == width * height:
+            pixels = b"".join(body[run + 1 : run + 4] * body[run] for run in range(0, size, 4))
+            yield index, np.frombuffer(pixels, np.uint8).reshape(height, width, 3)
+        at, index = at + 4 + size, index + 1
+
+
 def canny(frame: np.ndarray) -> np.ndarray:
     height, width, _ = frame.shape
     padded = np.pad(frame.astype(int), ((1, 1), (1, 1), (0, 0)), mode="edge")

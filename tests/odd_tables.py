@@ -1,6 +1,7 @@
 """Small input tables full of awkward rows. All names, chat turns and damaged files are made up for the tests."""
 
 import random
+import struct
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -47,6 +48,7 @@ def to_arrow(schema: str, rows: list) -> pa.Table:
 def write(folder: Path, empty: bool = False) -> None:
     choice = random.Random(7)
     tables = _catalog(choice) | _archive(choice) | _texts(choice) | _chats(choice) | {"videos": _videos()}
+    tables["video_files"] = _video_files()
     for name, rows in tables.items():
         choice.shuffle(rows)
         pq.write_table(to_arrow(name, [] if empty else rows), folder / f"{name}.parquet")
@@ -212,3 +214,22 @@ def _videos() -> list[tuple]:
         (5, 15.0, 2, 2, 3, "HWC", "uint8", None),
     ]
     return [(n, *row) for n, row in enumerate(videos)]
+
+
+def _video_files() -> list[tuple]:
+    def video(width: int, height: int, claimed: int, rate: int, *bodies: bytes) -> bytes:
+        records = b"".join(struct.pack("<I", len(body)) + body for body in bodies)
+        return b"RLV1" + struct.pack("<4i", width, height, claimed, rate) + records
+
+    good, other = bytes([4, 250, 0, 9, 2, 1, 2, 3]), bytes([6, 7, 8, 9])
+    bad = [b"", good[:-1], good + other, bytes(4) + good]
+    files = [
+        *(None, b"", b"RLV1", b"RIFF" + bytes(40), video(0, 2, 1, 15_000, good), video(3, 2, 0, 15_000, good)),
+        video(3, 2, 9, 29_970, good, *bad, other, other),
+        video(2, 3, -1, -1, *[good, other] * 160),
+        video(3, 2, 5, 30_000, *[good] * 9),
+        video(3, 2, 2**31 - 1, 0, good, other, good)[:-2],
+        video(3, 2, 4, 15_000, *bad),
+        video(200, 1, 1, 15_000, bytes([200, 1, 1, 1])),
+    ]
+    return list(enumerate(files))

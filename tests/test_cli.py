@@ -82,3 +82,26 @@ def test_loading_and_learning_commands(spark, folders, tmp_path, run):
     run("load-archive OUT/descriptions.csv OUT/no-pictures OUT/tables")
     assert read_table(spark, str(tmp_path / "tables"), "paintings").count() == paintings.count()
     assert "accuracy" in run("attribute OUT/tables/paintings.parquet IN/detections.parquet OUT/attribution")
+
+
+def test_commands_on_partial_catalogs(spark, folders, tmp_path, run):
+    catalog, exports = read_catalog(spark, folders["odd"]), str(tmp_path / "csv")
+    download = "download OUT/csv OUT/download --classification Print --fetcher artloom.standins:image_server"
+    write_csv(catalog.images, exports, "published_images")
+    alone = run(download)
+    assert "Switched off" in alone and "Untitled" in alone
+    write_csv(catalog.objects, exports, "objects")
+    typed = run(f"{download} --images OUT/csv/published_images.csv")
+    assert "Print" in typed and "Switched off" not in typed and "Painting" not in typed
+    write_csv(catalog.constituents, exports, "constituents")
+    assert "Quelvor" in run("search-artists OUT/csv --term quelvor --no-counts")
+
+
+def test_commands_with_the_callers_vocabulary_labels_and_sizes(run):
+    detector = "--detector artloom.standins:numbering_detector --classes artloom.standins:NUMBERED_CLASSES"
+    assert "kind 1" in run(f"inventory IN/paintings.parquet OUT/inventory {detector}")
+    assert "ok" in run(f"analyze IN/paintings.parquet OUT/a {detector} --face-model artloom.standins:face_model")
+    models = "--model artloom.standins:style_model --decoder artloom.standins:run_length_decoder"
+    options = "--positive 'ink=black lines' --negative fog --width 24 --max-frames 0"
+    listed = run(f"restyle IN/video_files.parquet OUT/clips {options} {models}").replace(" ", "")
+    assert "|ok|150|10.0|24|32|" in listed and "ink_fog_7-0.mp4" in listed

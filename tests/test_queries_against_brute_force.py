@@ -1,5 +1,6 @@
 """The queries that SQL cannot state, against brute force, error bounds or held-out accuracy."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -19,9 +20,6 @@ from tests import brute_force
 from tests.compare import assert_rows, data_folder, rows_of, run_sql, stored_rows
 from tests.odd_tables import moment
 
-# Single-precision resizing may put a value that lies exactly between two integers on the other side.
-PIXEL_TOLERANCE = 0.01
-
 
 def box_counts(folder: str) -> dict[int, np.ndarray]:
     boxes = {(row["image_id"], row["box_idx"], row["class_name"]) for row in stored_rows(folder, "detections")}
@@ -184,7 +182,7 @@ def test_prepare_frames(spark, folder):
         for clip in stored_rows(folder, "videos")
         for index, frame in brute_force.prepared_frames(clip)
     ]
-    assert_rows(video.prepare_frames(spark, folder), expected, PIXEL_TOLERANCE)
+    assert_rows(video.prepare_frames(spark, folder), expected)
 
 
 def test_frame_edge_maps(spark, folder):
@@ -225,7 +223,7 @@ def test_restyle_videos(spark, folder):
                 figures = ("ok", len(frames), len(frames) / 15, 512, len(frames[0]), mean)
             expected.append((clip["video_id"], pos, *figures))
     clips = jobs.restyle_videos(spark, folder)
-    assert_rows(clips.drop("name"), expected, PIXEL_TOLERANCE)
+    assert_rows(clips.drop("name"), expected)
 
     named = rows_of(clips, "pos", "status", "name")
     assert max(Counter(name for _, _, name in named if name).values(), default=1) == 1
@@ -234,3 +232,50 @@ def test_restyle_videos(spark, folder):
         assert name is None or (
             name.startswith(["atmosphere_blured_", "noir_distorted_"][pos]) and name.endswith(".mp4")
         )
+
+
+def test_decode_frames(spark, folder):
+    expected = [
+        (file["video_id"], index, position, frame.shape[1], frame.shape[0], brute_force.md5(frame.tobytes()))
+        for file in stored_rows(folder, "video_files")
+        for position, (index, frame) in enumerate(brute_force.decoded_frames(file["content"]))
+    ]
+    assert_rows(video.decode_frames(spark, folder), expected)
+
+
+def test_restyle_video_files(spark, folder):
+    expected = []
+    for file in stored_rows(folder, "video_files"):
+        frames = [
+            np.rint(brute_force.resized(frame, height, 256))
+            for _, frame in brute_force.decoded_frames(file["content"])
+            if (height := int(frame.shape[0] * (260 / frame.shape[1])) // 8 * 8)
+        ]
+        for pos, (labels, lift) in enumerate([("warm_hazy", 18), ("ink_bent", 35)]):
+            figures = ("error", 0, None, None, None, None, None)
+            if frames:
+                mean = np.mean([np.minimum(255 - frame + lift, 255).mean() for frame in frames])
+                name = f"{labels}_{file['video_id']}-{pos}.mp4"
+                figures = ("ok", len(frames), len(frames) / 15, 256, len(frames[0]), mean, name)
+            expected.append((file["video_id"], pos, *figures))
+    assert_rows(jobs.restyle_video_files(spark, folder), expected)
+
+
+def test_index_knowledge_base_finds_most_nearest_passages(spark, folder):
+    texts = list(brute_force.first_chunks(stored_rows(folder, "articles")))
+    vectors = np.array([brute_force.embedding(text) for text in texts])
+    asked = {(row["conv_id"], row["turn"]): row["text"] for row in stored_rows(folder, "chat_messages")}
+    asked = {key: text for key, text in asked.items() if text is not None and not re.match(r"/start(\Z|[\s@])", text)}
+    found, near = defaultdict(list), 0
+    for conv_id, turn, rank, _, text, distance in rows_of(jobs.index_knowledge_base(spark, folder)):
+        found[conv_id, turn].append((rank, text, distance))
+
+    assert set(found) == set(asked)
+    assert len({(asked[key], *hits) for key, hits in found.items()}) == len(set(asked.values()))
+    for key, hits in found.items():
+        truth = dict(zip(texts, np.square(vectors - brute_force.embedding(asked[key])).sum(axis=1)))
+        ranks, passages, distances = zip(*hits)
+        assert ranks == (1, 2, 3, 4, 5) and len(set(passages)) == 5
+        assert list(distances) == [truth[text] for text in passages] == sorted(distances)
+        near += sum(distance <= sorted(truth.values())[4] for distance in distances)
+    assert near >= 0.9 * 5 * len(asked)
