@@ -22,9 +22,10 @@ WINDOWS_AT_ONCE = 1024
 EMBEDDED_AT_ONCE = 8 * WINDOWS_AT_ONCE
 
 LEAST_TEXTS = 2
-MARKER_PRECISION, EXPECTED_MARKERS = 0.98, 30
+MARKER_PRECISION, EXPECTED_MARKERS, LEAST_EVIDENCE = 0.98, 30, 0.5
+LABEL_NOISE = 0.2
 SELECTIONS, STEPS_PER_SELECTION, BATCH = 3, 70, 48
-NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.0005
+NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.0001
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,10 @@ class WindowClassifier:
         inputs = self._inputs(windows, chosen)
         steps = self._word_vectors(inputs).take(inputs.numbers, axis=1).swapaxes(0, 1)
         run = forward(self.weights, steps, inputs.present, remember=True)
-        gradients, d_steps = backward(self.weights, run, (sigmoid(run.logits) - targets) / len(targets))
+        # A label may have a cause outside the window, or none. It counts only as far as the window can explain it.
+        chances = sigmoid(run.logits)
+        earned = targets * chances / (chances + LABEL_NOISE * (1 - chances))
+        gradients, d_steps = backward(self.weights, run, (chances - earned) / len(targets))
         optimiser.step(gradients)
         # Plain gradient steps, unlike Adam's, leave a rare word too little weight to memorise a text by.
         numbers = inputs.numbers.ravel()
@@ -206,4 +210,4 @@ def _evidence_of_keys(texts: np.ndarray, keys: np.ndarray, labels: np.ndarray, s
     support = labelled * np.log(MARKER_PRECISION / chance)
     doubt = (holders - labelled) * np.log((1 - chance) / (1 - MARKER_PRECISION))
     evidence = sigmoid(support - doubt + np.log(min(0.01, EXPECTED_MARKERS / (size + 1))))
-    return np.where(evidence > 0.5, evidence, 0)
+    return np.where(evidence > LEAST_EVIDENCE, evidence, 0)
