@@ -30,7 +30,7 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(table):
         ("a/gnu/x/y.c", prose(3, 50), "GPL-2.0", "inherited", "a/gnu/COPYING"),
         ("a/vendor/LICENSE.txt", "Ask us first.", "NOASSERTION", "license_file", "a/vendor/LICENSE.txt"),
         ("a/vendor/z.c", prose(4, 50), "NOASSERTION", "inherited", "a/vendor/LICENSE.txt"),
-        ("ab/free.txt", "The license of the driver was under the seat.", None, None, None),
+        ("ab/free.txt", "The license of the pilot was under the seat.", None, None, None),
         ("long.txt", f"{prose(5, 200_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "long.txt"),
         (None, "// SPDX-License-Identifier: GPL-3.0", "GPL-3.0", "header", None),
         (None, prose(6, 5), None, None, None),
