@@ -1,106 +1,43 @@
 """How the boxes of a picture lie on each other: repeated detections of one figure, and objects on people.
 
-A picture that is known to have at most ``crowd`` boxes is solved within one row by array expressions. The boxes of
-any other picture are spread over tiles of bounded size, whose partial answers are merged. Both ways are exact, and
-neither turns pairs of boxes into rows.
+Boxes are put into the cells of a grid, so that only neighbours meet. A task gets a tile of bounded size, which holds
+many sparse cells or a part of a crowded one, and solves all its cells at once. The tiles' answers are merged. The
+result is exact, and pairs of boxes never become rows.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.functions.numbers import or_zero, percent
 from artloom.operators.components import connected_components
-from artloom.operators.skew import build_side, cogroup_in_tiles, skew_join
+from artloom.operators.skew import cogroup_in_tiles, skew_join
 from artloom.operators.summaries import with_figures, with_group_figures
-from artloom.paintings.detection import CORNERS, PERSON, boxes_beyond, distinct_boxes
-from artloom.sources.scratch import checkpoint
+from artloom.paintings.detection import CORNERS, PERSON, distinct_boxes
+from artloom.sources.tables import saved
 
-CROWD = 1_000
-TILE_BOXES = 100_000
+TILE_BOXES = 4096
 
-_FRONTIER_STEP = 32
-_CELL = ("image_id", "side", "x_cell", "y_cell")
+_CELL = ("image_id", "x_scale", "x_cell", "y_scale", "y_cell")
 
-# Whether the boxes a and b overlap, as a SQL condition.
-_SHARED_WIDTH = "(least(a.x2, b.x2) - greatest(a.x1, b.x1))"
-_SHARED_HEIGHT = "(least(a.y2, b.y2) - greatest(a.y1, b.y1))"
-_SHARED_AREA = f"({_SHARED_WIDTH} * {_SHARED_HEIGHT})"
-_OVERLAP = (
-    f"{_SHARED_WIDTH} > 0 AND {_SHARED_HEIGHT} > 0 "
-    f"AND 2 * {_SHARED_AREA} > (a.x2 - a.x1) * (a.y2 - a.y1) + (b.x2 - b.x1) * (b.y2 - b.y1) - {_SHARED_AREA}"
-)
 
-
-def overlapping_groups(
-    detections: DataFrame, class_name: str = PERSON, crowd: int = CROWD, tile_boxes: int = TILE_BOXES
-) -> DataFrame:
+def overlapping_groups(detections: DataFrame, class_name: str = PERSON, tile_boxes: int = TILE_BOXES) -> DataFrame:
     """Group the boxes of a class that probably show one figure, and ``keep`` the most confident of each group.
 
     Two boxes overlap if their intersection is more than half of their union. A group holds all boxes connected by
     chains of overlaps, and ``group_idx`` is its smallest ``box_idx``.
     """
-    boxes = detections.where(F.col("class_name") == class_name)
-    return _by_crowding(boxes, crowd, _groups_within_rows, lambda crowded: _groups_across_tiles(crowded, tile_boxes))
-
-
-def people_with_objects(
-    detections: DataFrame, classes: DataFrame, crowd: int = CROWD, tile_boxes: int = TILE_BOXES
-) -> DataFrame:
-    """Per class: the ``people`` whose box contains the centre of such an object, and their share of all people."""
-    held = _by_crowding(detections, crowd, _held_within_rows, lambda crowded: _held_across_tiles(crowded, tile_boxes))
-    counts = checkpoint(held.groupBy("class_name").count())
-    everyone = counts.selectExpr(f"sum(count) FILTER (WHERE class_name = '{PERSON}') AS everyone")
-    report = with_figures(classes.where(f"class_name != '{PERSON}'").join(counts, "class_name", "left"), everyone)
-    people = or_zero("count")
-    return report.select("class_name", people.alias("people"), percent(people, "everyone").alias("pct"))
-
-
-def _by_crowding(
-    boxes: DataFrame, crowd: int, ordinary: Callable[[DataFrame], DataFrame], crowded: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    crowds = boxes_beyond(boxes, crowd).select("image_id")
-    if crowds.isEmpty():
-        return ordinary(boxes)
-    crowds = build_side(crowds.distinct())
-    return ordinary(skew_join(boxes, crowds, "image_id", "left_anti")).unionByName(
-        crowded(skew_join(boxes, crowds, "image_id", "left_semi"))
-    )
-
-
-def _groups_within_rows(boxes: DataFrame) -> DataFrame:
-    """Adds the boxes one by one, each time uniting all groups that the new box overlaps."""
-    touched = f"exists(members, b -> {_OVERLAP})"
-    groups = f"""
-        aggregate(boxes, slice(array(boxes), 1, 0), (groups, a) -> array_append(
-            filter(groups, members -> NOT {touched}),
-            array_append(flatten(filter(groups, members -> {touched})), a)))"""
-    pictures = boxes.groupBy("image_id").agg(F.collect_set(F.struct("box_idx", "confidence", *CORNERS)).alias("boxes"))
-    members = pictures.selectExpr("image_id", f"explode({groups}) AS members").selectExpr(
-        "image_id",
-        "explode(members.box_idx) AS box_idx",
-        "array_min(members.box_idx) AS group_idx",
-        "bigint(size(members)) AS group_size",
-        "array_min(transform(members, box -> (-box.confidence AS doubt, box.box_idx AS box_idx))).box_idx AS best",
-    )
-    return members.withColumn("keep", F.expr("box_idx = best")).drop("best")
-
-
-def _groups_across_tiles(boxes: DataFrame, tile_boxes: int) -> DataFrame:
-    boxes = distinct_boxes(boxes, "confidence", *CORNERS)
-    boxes = checkpoint(boxes.withColumn("node", F.monotonically_increasing_id()))
+    boxes = distinct_boxes(detections.where(F.col("class_name") == class_name), "confidence", *CORNERS)
+    boxes = saved(boxes.withColumn("node", F.monotonically_increasing_id()), "boxes")
     placed = _in_grid(_in_grid(boxes.where("x2 > x1 AND y2 > y1"), "x"), "y").drop("box_idx", "confidence")
-    cell = ["image_id", "x_scale", "x_cell", "y_scale", "y_cell"]
-    # The cell meets itself, and Spark needs the two sides of a cogroup to have columns of their own.
-    twin = placed.toDF(*placed.columns)
-    edges = cogroup_in_tiles(placed, twin, cell, _spanning_edges, "a bigint, b bigint", tile_boxes)
+    edges = _meet_in_cells(placed, placed, _spanning_edges, "a bigint, b bigint", tile_boxes)
     labelled = boxes.join(connected_components(edges), "node", "left")
     grouped = with_group_figures(
-        checkpoint(labelled.withColumn("component", F.coalesce("component", "node"))),
+        saved(labelled.withColumn("component", F.coalesce("component", "node")).drop(*CORNERS), "groups"),
         ["component"],
         F.expr("min(box_idx) AS group_idx"),
         F.expr("count(*) AS group_size"),
@@ -109,6 +46,36 @@ def _groups_across_tiles(boxes: DataFrame, tile_boxes: int) -> DataFrame:
     return grouped.selectExpr("image_id", "box_idx", "group_idx", "group_size", "box_idx = best AS keep")
 
 
+def people_with_objects(detections: DataFrame, classes: DataFrame, tile_boxes: int = TILE_BOXES) -> DataFrame:
+    """Per class: the ``people`` whose box contains the centre of such an object, and their share of all people."""
+    people = saved(distinct_boxes(detections.where(f"class_name = '{PERSON}'"), *CORNERS), "people")
+    things = detections.where(f"class_name != '{PERSON}'")
+    things = things.selectExpr("image_id", "class_name", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
+    schema = "image_id bigint, box_idx int, class_name string"
+    held = _meet_in_cells(*_in_shared_grids(people, things), _held_in_tile, schema, tile_boxes)
+    counts = held.distinct().groupBy("class_name").count()
+    report = classes.where(f"class_name != '{PERSON}'").join(counts, "class_name", "left")
+    report, holders = with_figures(report, people.selectExpr("count(*) AS everyone")), or_zero("count")
+    return report.select("class_name", holders.alias("people"), percent(holders, "everyone").alias("pct"))
+
+
+def _meet_in_cells(
+    left: DataFrame, right: DataFrame, solve: Callable[[pa.Table, pa.Table], pa.Table], schema: str, tile_boxes: int
+) -> DataFrame:
+    """Cells are pooled by their hash, so that an ordinary pool fills half a tile."""
+    pools = 1 + math.ceil(2 * left.select("image_id").union(right.select("image_id")).count() / tile_boxes)
+    pool = F.pmod(F.xxhash64(*_CELL), F.lit(pools))
+    # Spark needs the two sides of a cogroup to have columns of their own.
+    left, right = (side.toDF(*side.columns).withColumn("pool", pool) for side in (left, right))
+    return cogroup_in_tiles(left, right, ["pool"], solve, schema, tile_boxes)
+
+
+def _cell_numbers(*tables: pa.Table) -> list[np.ndarray]:
+    """For the rows of each table, numbers that are equal exactly where the cells are."""
+    cells = pa.concat_tables([table.select(_CELL) for table in tables], promote_options="permissive").to_pandas()
+    return np.split(cells.groupby(list(_CELL)).ngroup().to_numpy(), np.cumsum([len(table) for table in tables])[:-1])
+
+
 def _in_grid(boxes: DataFrame, axis: str) -> DataFrame:
     """Put each box into up to four cells along an axis, such that any two overlapping boxes share one.
 
@@ -123,76 +90,58 @@ def _in_grid(boxes: DataFrame, axis: str) -> DataFrame:
 
 
 def _spanning_edges(left: pa.Table, right: pa.Table) -> pa.Table:
-    """One edge from each box of a tile to the first box of its group, found by flooding through the overlaps."""
-    tile = pa.concat_tables([left, right])
-    nodes, rows = np.unique(tile["node"].to_numpy(), return_index=True)
-    x1, y1, x2, y2 = (tile[name].to_numpy()[rows] for name in CORNERS)
-    area = (x2 - x1) * (y2 - y1)
-    first, waiting = np.arange(len(nodes)), np.arange(len(nodes))
-    while len(waiting) > 1:
-        seed, frontier, waiting = waiting[0], waiting[:1], waiting[1:]
-        while len(frontier) and len(waiting):
-            a, frontier = frontier[-_FRONTIER_STEP:, None], frontier[:-_FRONTIER_STEP]
-            width = np.minimum(x2[a], x2[waiting]) - np.maximum(x1[a], x1[waiting])
-            height = np.minimum(y2[a], y2[waiting]) - np.maximum(y1[a], y1[waiting])
-            shared = width * height
-            reached = ((width > 0) & (height > 0) & (2 * shared > area[a] + area[waiting] - shared)).any(axis=0)
-            first[waiting[reached]] = seed
-            frontier, waiting = np.append(frontier, waiting[reached]), waiting[~reached]
-    return pa.table({"a": nodes, "b": nodes[first]})
-
-
-def _object_centres(boxes: DataFrame) -> DataFrame:
-    return boxes.selectExpr("*", "(x1 + x2) / 2 AS x", "(y1 + y2) / 2 AS y")
-
-
-def _held_within_rows(boxes: DataFrame) -> DataFrame:
-    """One ``class_name`` row for each person, and one for each class that lies on that person."""
-    pictures = _object_centres(boxes).groupBy("image_id")
-    pictures = pictures.agg(
-        F.expr(f"collect_set((box_idx, x1, y1, x2, y2)) FILTER (WHERE class_name = '{PERSON}') AS people"),
-        F.expr(f"collect_set((class_name, x, y)) FILTER (WHERE class_name != '{PERSON}') AS things"),
-    )
-    on_person = "filter(things, thing -> thing.x >= p.x1 AND thing.x <= p.x2 AND thing.y >= p.y1 AND thing.y <= p.y2)"
-    held = f"transform(people, p -> array_union(array('{PERSON}'), {on_person}.class_name))"
-    return pictures.selectExpr(f"explode(flatten({held})) AS class_name")
+    """One edge from each box to the first box of its group in the cell, found by flooding through the overlaps.
 
-
-def _held_across_tiles(boxes: DataFrame, tile_boxes: int) -> DataFrame:
-    people = distinct_boxes(boxes.where(f"class_name = '{PERSON}'"), *CORNERS)
-    things = _object_centres(boxes.where(f"class_name != '{PERSON}'")).select("image_id", "class_name", "x", "y")
-    schema = "image_id bigint, box_idx int, class_name string"
-    held = cogroup_in_tiles(*_in_shared_cells(people, things.distinct()), _CELL, _held_in_tile, schema, tile_boxes)
-    return held.distinct().select("class_name").union(people.select(F.lit(PERSON)))
-
-
-def _in_shared_cells(people: DataFrame, things: DataFrame) -> tuple[DataFrame, DataFrame]:
+    In every step each cell takes up one box, a reached one if it has any, and holds it against its waiting boxes.
+    """
+    tile, cells = pa.concat_tables([left, right]), np.concatenate(_cell_numbers(left, right))
+    _, rows = np.unique(np.rec.fromarrays([cells, tile["node"].to_numpy()]), return_index=True)
+    cells, (nodes, x1, y1, x2, y2) = cells[rows], (tile[name].to_numpy()[rows] for name in ("node", *CORNERS))
+    area, first, open_boxes = (x2 - x1) * (y2 - y1), np.arange(len(rows)), np.arange(len(rows))
+    while len(open_boxes):
+        starts = np.flatnonzero(np.diff(cells[open_boxes], prepend=-1))
+        sizes, is_waiting = np.diff(starts, append=len(open_boxes)), first[open_boxes] == open_boxes
+        taken = np.repeat(np.minimum.reduceat(open_boxes + is_waiting * len(rows), starts) % len(rows), sizes)
+        a, b = taken[is_waiting], open_boxes[is_waiting]
+        width = np.minimum(x2[a], x2[b]) - np.maximum(x1[a], x1[b])
+        height = np.minimum(y2[a], y2[b]) - np.maximum(y1[a], y1[b])
+        reached = (width > 0) & (height > 0) & (2 * width * height > area[a] + area[b] - width * height)
+        first[b[reached]] = first[a[reached]]
+        open_boxes = open_boxes[(open_boxes != taken) & np.repeat(np.logical_or.reduceat(is_waiting, starts), sizes)]
+    joined = np.flatnonzero(first != np.arange(len(rows)))
+    return pa.table({"a": nodes[joined], "b": nodes[first[joined]]})
+
+
+def _in_shared_grids(people: DataFrame, things: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A person lies in up to four cells of the finest grid that is as coarse as the box; a centre in one per grid."""
-    longest = "greatest(x2 - x1, y2 - y1, greatest(abs(x1), abs(y1)) / 1e15D, 1)"
-    scaled = people.where("x2 >= x1 AND y2 >= y1").withColumn("side", F.expr(f"pow(4, ceil(log(4, {longest})))"))
-    covering = scaled
+    scale = F.expr("ceil(log(4, greatest(x2 - x1, y2 - y1, greatest(abs(x1), abs(y1)) / 1e15D, 1)))")
+    covering = people.where("x2 >= x1 AND y2 >= y1").withColumns({"x_scale": scale, "y_scale": scale})
+    centres = skew_join(things, covering.select("image_id", "x_scale", "y_scale").distinct(), "image_id")
     for axis in "xy":
-        cells = f"explode(sequence(floor({axis}1 / side), floor({axis}2 / side)))"
-        covering = covering.withColumn(f"{axis}_cell", F.expr(cells))
-    centres = skew_join(things, scaled.select("image_id", "side").distinct(), "image_id")
-    centres = centres.selectExpr("*", "floor(x / side) AS x_cell", "floor(y / side) AS y_cell")
-    return covering.toDF(*covering.columns), centres.toDF(*centres.columns)
+        first, last, own = (f"floor({axis}{end} / pow(4, {axis}_scale))" for end in ("1", "2", ""))
+        covering = covering.withColumn(f"{axis}_cell", F.expr(f"explode(sequence({first}, {last}))"))
+        centres = centres.withColumn(f"{axis}_cell", F.expr(own))
+    return covering, saved(centres.distinct(), "centres")
 
 
 def _held_in_tile(people: pa.Table, things: pa.Table) -> pa.Table:
-    """For each class, every person walks through the centres between its left and right side until one lies on it."""
-    x1, y1, x2, y2 = (people[name].to_numpy() for name in CORNERS)
-    things, holders, classes = things.sort_by("x"), [], []
-    for class_name in pc.unique(things["class_name"]).to_pylist():
-        centres = things.filter(pc.field("class_name") == class_name)
-        x, y = centres["x"].to_numpy(), centres["y"].to_numpy()
-        at, end = np.searchsorted(x, x1), np.searchsorted(x, x2, side="right")
-        walking = np.flatnonzero(at < end)
-        while len(walking):
-            walking = walking[(y[at[walking]] < y1[walking]) | (y[at[walking]] > y2[walking])]
-            at[walking] += 1
-            walking = walking[at[walking] < end[walking]]
-        holders.append(np.flatnonzero(at < end))
-        classes.append(pa.repeat(class_name, len(holders[-1])))
-    found = people.select(["image_id", "box_idx"]).take(np.concatenate(holders))
-    return found.append_column("class_name", pa.concat_arrays(classes))
+    """For each class in its cell, a person walks through the centres between its sides until one lies on it."""
+    (person_cells, cells), (x1, y1, x2, y2) = _cell_numbers(people, things), (people[c].to_numpy() for c in CORNERS)
+    classes = things["class_name"].combine_chunks().dictionary_encode()
+    kinds, kind_of = np.unique(cells * len(classes.dictionary) + classes.indices.to_numpy(), return_inverse=True)
+    xs, x_ranks = np.unique(things["x"].to_numpy(), return_inverse=True)
+    order = np.argsort(kind_of * len(xs) + x_ranks)
+    places, y = (kind_of * len(xs) + x_ranks)[order], things["y"].to_numpy()[order]
+
+    first, after = (np.searchsorted(kinds, (person_cells + step) * len(classes.dictionary)) for step in (0, 1))
+    person = np.repeat(np.arange(len(people)), after - first)
+    kind = np.arange(len(person)) + (after - np.cumsum(after - first))[person]
+    at = np.searchsorted(places, kind * len(xs) + np.searchsorted(xs, x1)[person])
+    end = np.searchsorted(places, kind * len(xs) + np.searchsorted(xs, x2, side="right")[person])
+    walking = np.flatnonzero(at < end)
+    while len(walking):
+        walking = walking[(y[at[walking]] < y1[person[walking]]) | (y[at[walking]] > y2[person[walking]])]
+        at[walking] += 1
+        walking = walking[at[walking] < end[walking]]
+    found = people.select(["image_id", "box_idx"]).take(person[at < end])
+    return found.append_column("class_name", things["class_name"].take(order[at[at < end]]))

@@ -48,15 +48,13 @@ def crowded(spark, tmp_path_factory) -> str:
 
 
 def test_overlap_groups_across_tiles(spark, crowded):
-    groups = geometry.overlapping_groups(read_table(spark, crowded, "detections"), crowd=100, tile_boxes=25)
+    groups = geometry.overlapping_groups(read_table(spark, crowded, "detections"), tile_boxes=25)
     assert_matches_sql(groups, crowded, sql.OVERLAPPING_PERSON_GROUPS)
 
 
 def test_people_with_objects_across_tiles(spark, crowded):
     tables = read_table(spark, crowded, "detections"), read_table(spark, crowded, "detector_classes")
-    assert_matches_sql(
-        geometry.people_with_objects(*tables, crowd=100, tile_boxes=25), crowded, sql.PEOPLE_WITH_OBJECTS
-    )
+    assert_matches_sql(geometry.people_with_objects(*tables, tile_boxes=25), crowded, sql.PEOPLE_WITH_OBJECTS)
 
 
 def test_an_archive_is_read_from_descriptions_and_files(spark, tmp_path):
