@@ -7,18 +7,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from artloom.operators.cells import fit_centres, place_vectors
 from artloom.operators.neighbours import TILE_BYTES, VectorIndex, exact_neighbours
 from artloom.operators.vector_block import to_matrix
 from artloom.retrieval.search import attach_passages
-from artloom.sources.paths import is_committed
+from artloom.sources.paths import exists, is_committed
 from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import read_or_empty, write_table
 
 CHUNKS = "chunks"
 # The search index lies inside the table, hidden from its readers, so a rebuilt collection has no stale one.
 INDEX = f"{CHUNKS}/_index"
+# Marks a collection in which rows can name a document that they replace.
+VERSIONED = f"{CHUNKS}.versioned"
 PASSAGE_KEY = ("doc_id", "chunk_idx")
 PASSAGES = "doc_id bigint, chunk_idx int, text string, embedding array<float>"
 
@@ -27,7 +30,15 @@ _INDEXED = "doc_id bigint, chunk_idx int, embedding array<float>, cell int, radi
 
 def read_passages(spark: SparkSession, folder: str, schema: str = PASSAGES) -> DataFrame:
     """The passages of a collection, whether batch loads or the upload stream wrote it."""
-    return spark.read.schema(schema).parquet(f"{folder}/{CHUNKS}").where("chunk_idx IS NOT NULL")
+    stored = spark.read.schema(f"{schema}, replaces bigint").parquet(f"{folder}/{CHUNKS}")
+    current = without_replaced(stored) if exists(spark, f"{folder}/{VERSIONED}") else stored
+    return current.where("chunk_idx IS NOT NULL").select(StructType.fromDDL(schema).names)
+
+
+def without_replaced(stored: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` no row ``replaces``."""
+    replaced = stored.selectExpr("replaces AS doc_id").dropna()
+    return stored.join(replaced, "doc_id", "left_anti").select(stored.columns)
 
 
 def stored_centres(spark: SparkSession, folder: str, fit: Callable[[], np.ndarray] | None = None) -> np.ndarray:
@@ -41,7 +52,7 @@ def stored_centres(spark: SparkSession, folder: str, fit: Callable[[], np.ndarra
 
 def update_index(spark: SparkSession, folder: str) -> None:
     """Add the passages that the collection's search index lacks. The first ones to arrive decide the cells."""
-    vectors, members = read_passages(spark, folder).drop("text", "load_no"), f"{folder}/{INDEX}/members"
+    vectors, members = read_passages(spark, folder).drop("text"), f"{folder}/{INDEX}/members"
     centres = stored_centres(spark, f"{folder}/{INDEX}", lambda: fit_centres(vectors, math.isqrt(vectors.count())))
     new = vectors.join(read_or_empty(spark, members, _INDEXED), list(PASSAGE_KEY), "left_anti")
     place_vectors(new, centres).hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(members, "append")

@@ -1,8 +1,9 @@
 """A vector collection that follows a stream of uploads: each source's newest version replaces its older chunks.
 
-The collection is a plain Parquet table, partitioned into buckets by a hash of the source. A micro-batch rewrites only
-the buckets of the sources it brings. Besides its chunks, every source has one row without a ``chunk_idx`` that
-records its version, so an old version cannot come back even after a blank one has removed all chunks.
+The collection is a Parquet table, partitioned into buckets by a hash of the source. Besides its chunks, every version
+has one row without a ``chunk_idx``, which names the version that it ``replaces``. Readers leave those out, so a
+micro-batch only appends what it brings. A bucket is rewritten without its replaced versions once they make up a set
+share of it, which keeps that work in proportion to the uploads too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from artloom.operators.ranking import top_rows_per_group
+from artloom.operators.skew import build_side
 from artloom.operators.tasks import Loader, task_count
-from artloom.retrieval.collection import CHUNKS
+from artloom.retrieval.collection import CHUNKS, VERSIONED, without_replaced
 from artloom.retrieval.documents import CHUNK_OVERLAP, CHUNK_SIZE, chunk_documents
 from artloom.retrieval.embedding import Encoder, embed_texts
-from artloom.sources.paths import exists, is_committed
+from artloom.sources.paths import exists, is_committed, write_bytes
 from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import read_or_empty, write_table
 from artloom.streaming.buckets import BUCKETS, BucketedTable
 from artloom.streaming.feeds import Feed
 
 _STORED = (
-    "source string, chunk_idx int, doc_id bigint, text string, embedding array<float>, added_at timestamp, bucket int"
+    "source string, chunk_idx int, doc_id bigint, text string, embedding array<float>, added_at timestamp, "
+    "replaces bigint, bucket int"
 )
 
 
@@ -33,36 +36,51 @@ def start_collection_updates(
     buckets: int = BUCKETS,
     chunk_size: int = CHUNK_SIZE,
     chunk_overlap: int = CHUNK_OVERLAP,
+    replaced_share: float = 0.2,
 ) -> StreamingQuery:
-    """Keep the collection in ``folder`` current. The newest version has the latest ``added_at``, then ``doc_id``."""
+    """Keep the collection in ``folder`` current. The newest version has the latest ``added_at``, then ``doc_id``.
+
+    With a ``replaced_share`` of 0, a replaced version leaves the disk in the batch that replaces it.
+    """
     collection = BucketedTable(spark, f"{folder}/{CHUNKS}", _STORED, "source", buckets)
+    if not exists(spark, f"{folder}/{VERSIONED}"):
+        write_bytes(spark, f"{folder}/{VERSIONED}", b"")
 
-    def merged_buckets(batch: DataFrame) -> DataFrame:
-        stored = collection.near(batch)
-        changed = checkpoint(_newer_versions(batch, stored).repartition(task_count(batch), "source"))
-        chunks = embed_texts(chunk_documents(changed, chunk_size, chunk_overlap), load_encoder)
+    def append_newer(batch: DataFrame) -> None:
+        """A bucket gets one file, so a version is stored whole or not at all, and a repeated batch adds nothing."""
+        changed = checkpoint(_newer_versions(batch, collection.near(batch)).repartition(task_count(batch), "source"))
+        chunks = embed_texts(chunk_documents(changed.drop("replaces"), chunk_size, chunk_overlap), load_encoder)
         new = collection.with_bucket(chunks.unionByName(changed.drop("text"), allowMissingColumns=True))
-        return stored.join(changed, "source", "left_anti").unionByName(new).hint("rebalance", "bucket")
+        new.repartition("bucket").write.parquet(collection.path, "append", partitionBy="bucket")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # The new buckets are complete in the staging table before the first old one is replaced. After a crash the
-        # batch starts from there, so it embeds nothing again and does not depend on half-replaced buckets.
+        # Rewritten buckets are complete in the staging table before the first old one is replaced. After a crash the
+        # batch starts from there, and does not depend on half-replaced buckets.
         staged = f"{folder}/staging/batch={batch_id}"
         if not (exists(spark, staged) and is_committed(spark, f"{folder}/staging")):
-            merged = merged_buckets(batch).withColumn("batch", F.lit(batch_id))
-            write_table(merged, folder, "staging", ["batch"], replace=True)
-        collection.replace_partitions(read_or_empty(spark, staged, _STORED))
+            append_newer(batch)
+            touched = collection.near(batch)
+            shares = touched.where("chunk_idx IS NULL").groupBy("bucket").agg(F.expr("count(replaces) / count(*)"))
+            worn = [bucket for bucket, share in shares.collect() if share > replaced_share]
+            if not worn:
+                return
+            kept = without_replaced(touched.where(F.col("bucket").isin(worn))).drop("replaces")
+            write_table(kept.withColumn("batch", F.lit(batch_id)), folder, "staging", ["batch"], replace=True)
+        collection.replace_partitions(read_or_empty(spark, staged, _STORED).hint("rebalance", "bucket"))
 
     return uploads.for_each_batch(uploads.read(spark, "articles"), folder, update)
 
 
 def read_current_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """``source``, ``chunk_idx``, ``doc_id``, ``text`` and ``embedding`` of every source's current version."""
-    return read_or_empty(spark, f"{folder}/{CHUNKS}", _STORED).where("chunk_idx IS NOT NULL").drop("added_at", "bucket")
+    current = without_replaced(read_or_empty(spark, f"{folder}/{CHUNKS}", _STORED))
+    return current.where("chunk_idx IS NOT NULL").drop("added_at", "replaces", "bucket")
 
 
 def _newer_versions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    known = stored.where("chunk_idx IS NULL").selectExpr("source", "added_at", "doc_id", "true AS is_stored")
-    candidates = known.unionByName(arrivals.withColumn("is_stored", F.lit(False)), allowMissingColumns=True)
-    order = [F.desc("added_at"), F.desc("doc_id"), F.desc("is_stored")]
-    return top_rows_per_group(candidates, ["source"], order, 1).where("NOT is_stored").select(*arrivals.columns)
+    """Each source's newest arrival if it is newer than the stored version, whose ``doc_id`` it then ``replaces``."""
+    newest = top_rows_per_group(arrivals, ["source"], [F.desc("added_at"), F.desc("doc_id")], 1)
+    known = stored.where("chunk_idx IS NULL").join(build_side(arrivals.select("source")), "source", "left_semi")
+    known = known.groupBy("source").agg(F.expr("max((added_at, doc_id)) AS current"))
+    newer = newest.join(known, "source", "left").where("current IS NULL OR (added_at, doc_id) > current")
+    return newer.select(*arrivals.columns, F.col("current.doc_id").alias("replaces"))

@@ -131,7 +131,7 @@ def test_artist_totals_equal_the_batch_counts_after_several_batches(spark, folde
 
 def test_newer_versions_replace_chunks_on_disk_and_older_ones_change_nothing(spark, tmp_path):
     def start(feed, output, buckets=3):
-        return uploads.start_collection_updates(spark, feed, output, standins.letter_encoder, buckets, 6, 0)
+        return uploads.start_collection_updates(spark, feed, output, standins.letter_encoder, buckets, 6, 0, 0)
 
     deliveries = [
         [(1, "edited", moment(1), "one two three"), (2, "blanked", moment(1), "gone"), (3, "kept", moment(5), "same")],
@@ -213,3 +213,15 @@ def test_a_batch_of_totals_writes_only_its_own_figures_between_compactions(spark
         expected = [(-1, 10 * (batch_id + 1)), *((key, 1) for key in range(batch_id + 1))]
         assert_rows(counts.read(spark, str(tmp_path)), expected)
     assert sorted(pq.read_table(tmp_path / "totals" / "slot-1")["key"].to_pylist()) == [-1, 5]
+
+
+def test_a_small_batch_of_uploads_rewrites_no_stored_file(spark, tmp_path):
+    def start(feed, output):
+        listings.append({(path, path.stat().st_mtime_ns) for path in Path(output, "chunks").rglob("*.parquet")})
+        return uploads.start_collection_updates(spark, feed, output, standins.letter_encoder, 2)
+
+    listings, first = [], [(n, f"source {n}", moment(1), "old") for n in range(100)]
+    output = deliver(tmp_path, "articles", [first, [(100, "source 7", moment(2), "new")]], start)
+    ((added, _),) = listings[-1] - listings[1]
+    assert listings[1] < listings[-1] and pq.read_table(added)["doc_id"].to_pylist() == [100, 100]
+    assert_rows(read_passages(spark, output).groupBy("text").count(), [("old", 99), ("new", 1)])
