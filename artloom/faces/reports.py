@@ -55,6 +55,11 @@ def headline_figures(faces: DataFrame) -> DataFrame:
     )
 
 
+def face_counts(faces: DataFrame) -> DataFrame:
+    """The ``weight`` of each emotion, gender and age. Reports on these three take it in place of the faces."""
+    return faces.groupBy("emotion", "gender", "age").agg(F.count("*").alias("weight"))
+
+
 def gender_distribution(faces: DataFrame) -> DataFrame:
     return _with_shares(_label_counts(faces, "gender"))
 
@@ -89,12 +94,10 @@ def emotion_gender_counts(faces: DataFrame) -> DataFrame:
 
 def mean_age_matrix(faces: DataFrame) -> DataFrame:
     """Mean age per emotion, ranked from the oldest, and for men and women apart; null where there are none."""
-    means = faces.dropna(subset=["emotion", "age"]).groupBy("emotion")
-    means = means.agg(
-        F.expr("avg(age) AS mean_age"),
-        F.expr(f"avg(age) FILTER (WHERE gender = '{MAN}') AS man_mean_age"),
-        F.expr(f"avg(age) FILTER (WHERE gender = '{WOMAN}') AS woman_mean_age"),
-    )
+    among = {"mean_age": "true", "man_mean_age": f"gender = '{MAN}'", "woman_mean_age": f"gender = '{WOMAN}'"}
+    mean = "sum(double(age) * weight) FILTER (WHERE {1}) / sum(weight) FILTER (WHERE {1}) AS {0}"
+    means = distributions.weighted(faces).dropna(subset=["emotion", "age"]).groupBy("emotion")
+    means = means.agg(*(F.expr(mean.format(*column)) for column in among.items()))
     rank = F.row_number().over(Window.orderBy(F.desc("mean_age"), "emotion"))
     return means.select("emotion", "mean_age", rank.alias("rank"), "man_mean_age", "woman_mean_age")
 
@@ -143,12 +146,12 @@ def age_density(faces: DataFrame, points: int = 100) -> DataFrame:
 
 def age_bands(faces: DataFrame) -> DataFrame:
     """Faces in each of the ``AGE_BANDS``, empty ones included."""
-    return faces.agg(_band_counts()).select(F.inline("bands"))
+    return distributions.weighted(faces).agg(_band_counts()).select(F.inline("bands"))
 
 
 def emotion_by_age_band(faces: DataFrame) -> DataFrame:
     """For every age band and each emotion seen in any: its faces, zeros included, and their share of the band."""
-    emotions = faces.where("emotion IS NOT NULL").groupBy("emotion").agg(_band_counts())
+    emotions = distributions.weighted(faces).where("emotion IS NOT NULL").groupBy("emotion").agg(_band_counts())
     cells = emotions.where("array_max(bands.faces) > 0").select("emotion", F.inline("bands"))
     return _with_shares(cells.select("band", "emotion", "faces"), "band")
 
@@ -174,7 +177,8 @@ def confidence_quantiles(
 
 
 def _label_counts(faces: DataFrame, *labels: str) -> DataFrame:
-    return faces.dropna(subset=list(labels)).groupBy(*labels).agg(F.count("*").alias("faces"))
+    labelled = distributions.weighted(faces).dropna(subset=list(labels))
+    return labelled.groupBy(*labels).agg(F.sum("weight").alias("faces"))
 
 
 def _with_shares(counts: DataFrame, *within: str) -> DataFrame:
@@ -187,7 +191,8 @@ def _ages_of_men_and_women(faces: DataFrame) -> DataFrame:
 
 def _band_counts() -> Column:
     bands = (
-        f"({index} AS band_idx, '{label}' AS band, count_if(age BETWEEN {first} AND {last}) AS faces)"
+        f"({index} AS band_idx, '{label}' AS band, "
+        f"coalesce(sum(weight) FILTER (WHERE age BETWEEN {first} AND {last}), 0) AS faces)"
         for index, (label, first, last) in enumerate(AGE_BANDS)
     )
     return F.expr(f"array({', '.join(bands)}) AS bands")

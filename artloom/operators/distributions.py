@@ -17,10 +17,15 @@ WHISKER_REACH = 1.5
 NOTCH_WIDTH = 1.57
 
 
+def weighted(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``weight`` that they have from an earlier count, or else 1."""
+    return rows if "weight" in rows.columns else rows.withColumn("weight", F.lit(1))
+
+
 def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Weighted values with one row per group and distinct value. Null values and null groups are left out."""
     known = rows.dropna(subset=[*by, column]).withColumnRenamed(column, "value")
-    return known.groupBy(*by, "value").agg(F.count("*").alias("weight"))
+    return weighted(known).groupBy(*by, "value").agg(F.sum("weight").alias("weight"))
 
 
 def single_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from artloom.paintings.archive import read_descriptions
 from artloom.paintings.authors import LEADING_AUTHORS, by_leading_authors, restrict_to_sample
 from artloom.paintings.features import features_of_contents, matrix_of_contents, picture_contents
 from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import write_table, write_tables
+from artloom.sources.tables import saved, write_table, write_tables
 
 
 def write_composition_report(
@@ -45,19 +45,20 @@ def write_composition_report(
 def write_face_report(results: DataFrame, output_folder: str) -> dict[str, DataFrame]:
     """Flatten a face model's output, write the distributions of emotion, gender and age, and return the tables."""
     faces = write_table(flatten_faces(results), output_folder, "faces")
+    counts = saved(face_reports.face_counts(faces), "face-counts")
     return {"faces": faces} | write_tables(
         output_folder,
-        emotions_by_gender=face_reports.emotion_gender_counts(faces),
-        age_histogram=face_reports.age_histogram(faces),
-        age_histogram_by_gender=face_reports.age_histogram_by_gender(faces),
+        emotions_by_gender=face_reports.emotion_gender_counts(counts),
+        age_histogram=face_reports.age_histogram(counts),
+        age_histogram_by_gender=face_reports.age_histogram_by_gender(counts),
         confidence_histogram=face_reports.confidence_histogram(faces),
-        age_box_figures=face_reports.age_box_stats(faces),
-        age_density=face_reports.age_density(faces),
-        age_bands=face_reports.age_bands(faces),
-        emotions=face_reports.emotion_distribution(faces),
-        genders=face_reports.gender_distribution(faces),
-        mean_ages=face_reports.mean_age_matrix(faces),
-        top_emotions=face_reports.top_emotions(faces),
+        age_box_figures=face_reports.age_box_stats(counts),
+        age_density=face_reports.age_density(counts),
+        age_bands=face_reports.age_bands(counts),
+        emotions=face_reports.emotion_distribution(counts),
+        genders=face_reports.gender_distribution(counts),
+        mean_ages=face_reports.mean_age_matrix(counts),
+        top_emotions=face_reports.top_emotions(counts),
         faces_per_crop=face_reports.faces_per_crop(results),
         headline=face_reports.headline_figures(faces),
     )
