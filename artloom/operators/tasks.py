@@ -10,7 +10,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import batched, chain, groupby, starmap
 from pathlib import Path
 from typing import Any, TypeVar
 from weakref import WeakSet
@@ -31,6 +31,7 @@ Loader = Callable[[], Model]
 
 OUTPUT_BATCH_ROWS = 10_000
 OUTPUT_BATCH_BYTES = 4 << 20
+MODEL_BATCH_ROWS = 32
 MODELS_PER_WORKER = 6
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -85,6 +86,18 @@ def attempt(function: Callable, *arguments: Any) -> tuple[Any, str | None]:
         return None, str(error) or type(error).__name__
 
 
+def attempt_all(model: Callable, requests: Sequence[tuple]) -> list[tuple[Any, str | None]]:
+    """``attempt`` for each tuple of arguments. A model with a ``batch`` method gets them at once, a list per argument.
+
+    If that call fails or loses a row, the rows are tried one by one, so that a bad one still fails alone.
+    """
+    if requests and hasattr(model, "batch"):
+        results, error = attempt(lambda: list(model.batch(*map(list, zip(*requests)))))
+        if not error and len(results) == len(requests):
+            return [(result, None) for result in results]
+    return [attempt(model, *request) for request in requests]
+
+
 def status_of(error: str = "error") -> Column:
     return F.when(F.isnull(error), "ok").otherwise("failed")
 
@@ -123,12 +136,23 @@ def map_rows(
 
     Only ``inputs`` become Python objects; the kept columns stay in Arrow memory.
     """
+    return map_row_batches(rows, partial(starmap, function), inputs, output, keep)
+
+
+def map_row_batches(
+    rows: DataFrame,
+    function: Callable[[Sequence[tuple]], Iterable[Iterable[tuple]]],
+    inputs: Sequence[str],
+    output: str,
+    keep: Sequence[str],
+) -> DataFrame:
+    """``map_rows`` for a function that takes the inputs of up to ``MODEL_BATCH_ROWS`` rows and answers each in turn."""
     keep, added = list(keep), StructType.fromDDL(output)
     added_types = arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = (function(*values) for values in records(batch, inputs))
+            results = chain.from_iterable(map(function, batched(records(batch, inputs), MODEL_BATCH_ROWS)))
             yield from extend_batch(batch.select(keep), results, added_types)
 
     needed = rows.select(*dict.fromkeys([*keep, *inputs]))
@@ -138,12 +162,16 @@ def map_rows(
 def call_model(
     rows: DataFrame, load_model: Loader[Callable], inputs: Sequence[str], result: str, keep: Sequence[str]
 ) -> DataFrame:
-    """Call a model once per row and add the ``result`` column (``"name type"``), ``error`` and ``status``.
+    """Apply a model to every row and add the ``result`` column (``"name type"``), ``error`` and ``status``.
 
     A call that raises fails its own row only. A model that cannot be loaded fails the job.
     """
     model = per_worker(load_model)
-    called = map_rows(rows, lambda *values: [attempt(model(), *values)], inputs, f"{result}, error string", keep)
+
+    def outcomes(requests: Sequence[tuple]) -> Iterator[list[tuple]]:
+        return ([outcome] for outcome in attempt_all(model(), requests))
+
+    called = map_row_batches(rows, outcomes, inputs, f"{result}, error string", keep)
     return called.withColumn("status", status_of())
 
 

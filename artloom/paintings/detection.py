@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from artloom.media.pixels import cut
 from artloom.media.ppm import PPM, PictureCodec
 from artloom.operators.skew import skew_join
-from artloom.operators.tasks import Loader, attempt, map_rows, per_worker, status_of
+from artloom.operators.tasks import Loader, attempt, attempt_all, map_row_batches, per_worker, status_of
 
 PERSON = "person"
 CORNERS = ("x1", "y1", "x2", "y2")
@@ -42,9 +42,9 @@ def run_detector(
     detector, names = per_worker(load_detector), dict(enumerate(classes))
     ids = {name: class_id for class_id, name in reversed(names.items())}
 
-    def boxes_in(content: bytes | None, detect: Detector) -> Iterator[tuple]:
-        picture, seen = codec.decode(content), Counter()
-        for box_idx, (label, confidence, x1, y1, x2, y2) in enumerate(detect(picture)):
+    def boxes_in(picture: np.ndarray, found: Iterable[tuple]) -> Iterator[tuple]:
+        seen = Counter()
+        for box_idx, (label, confidence, x1, y1, x2, y2) in enumerate(found):
             is_id = isinstance(label, Integral)
             class_id, class_name = (int(label), names[label]) if is_id else (ids.get(label), str(label))
             seen[class_name] += 1
@@ -52,11 +52,15 @@ def run_detector(
             encoded = codec.encode(crop) if cut_crops and crop.size else None
             yield box_idx, class_id, class_name, seen[class_name], *map(float, (confidence, x1, y1, x2, y2)), encoded
 
-    def findings(content: bytes | None) -> list[tuple]:
-        boxes, error = attempt(list, boxes_in(content, detector()))
-        return [(None, len(boxes), *box) for box in boxes] if boxes else [(error, 0, *_NO_BOX)]
+    def findings(contents: Sequence[tuple]) -> Iterator[list[tuple]]:
+        pictures = [attempt(codec.decode, content) for (content,) in contents]
+        answers = iter(attempt_all(detector(), [(picture,) for picture, error in pictures if not error]))
+        for picture, error in pictures:
+            found, error = (None, error) if error else next(answers)
+            boxes, error = (None, error) if error else attempt(list, boxes_in(picture, found))
+            yield [(None, len(boxes), *box) for box in boxes] if boxes else [(error, 0, *_NO_BOX)]
 
-    return map_rows(paintings, findings, ["content"], _FINDINGS, keep=["image_id", "filename"])
+    return map_row_batches(paintings, findings, ["content"], _FINDINGS, keep=["image_id", "filename"])
 
 
 def detected_boxes(findings: DataFrame) -> DataFrame:

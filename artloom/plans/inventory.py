@@ -27,7 +27,8 @@ def take_inventory(
     ``classes`` is the detector's vocabulary in the order of its ids. Every class gets a row, ranked by its ``boxes``,
     with the ``paintings`` that show it, their ``pct`` of all, failed ones included, and its ``max_per_painting``.
     """
-    findings = write_table(run_detector(archive, load_detector, codec=codec, classes=classes), output_folder, "findings")
+    findings = run_detector(archive, load_detector, codec=codec, classes=classes)
+    findings = write_table(findings, output_folder, "findings")
     described = archive.drop("content").join(picture_status(findings).drop("boxes"), "image_id")
     boxes = detected_boxes(findings)
     written = write_tables(output_folder, detections=boxes, paintings=class_count_matrix(described, boxes, classes))

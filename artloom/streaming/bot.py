@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from artloom.operators.skew import skew_join
 from artloom.operators.tasks import (
     arrow_schema,
-    attempt,
+    attempt_all,
     in_slices,
     map_batches,
     per_worker,
@@ -121,11 +121,13 @@ def _answer(chats: DataFrame, snapshot: Broadcast, assistant: Assistant) -> Data
         histories = {conv_id: history for conv_id, history, _ in waiting}
         for step in range(max(len(pending) for _, _, pending in waiting)):
             asked = [(conv_id, *pending[step].values()) for conv_id, _, pending in waiting if step < len(pending)]
-            rewritten = [attempt(rewriter(), histories[conv_id], question)[0] for conv_id, *_, question in asked]
+            requests = [(histories[conv_id], question) for conv_id, *_, question in asked]
+            rewritten = [query for query, _ in attempt_all(rewriter(), requests)]
             searches = [question if query is None else query for (*_, question), query in zip(asked, rewritten)]
             found = snapshot.value.nearest_texts(np.asarray(encoder()(searches), np.float32), assistant.passages)
-            for (conv_id, received_at, turn, question), query, passages in zip(asked, rewritten, found):
-                reply, error = attempt(answerer(), PASSAGE_SEPARATOR.join(passages), question)
+            requests = [(PASSAGE_SEPARATOR.join(texts), question) for texts, (*_, question) in zip(found, asked)]
+            replies = attempt_all(answerer(), requests)
+            for (conv_id, received_at, turn, question), query, (reply, error) in zip(asked, rewritten, replies):
                 yield conv_id, received_at, turn, question, len(histories[conv_id]), query, reply, error
                 histories[conv_id] = continued(histories[conv_id], question, reply)
 

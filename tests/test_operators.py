@@ -121,6 +121,19 @@ def test_every_row_meets_every_label_of_a_large_vocabulary(spark):
     assert_rows(cells, [(row, label) for row in range(2) for label in range(10_001)])
 
 
+def test_a_model_with_a_batch_form_gets_many_rows_and_a_bad_row_still_fails_alone(spark):
+    def load():
+        def divide(x: int) -> int:
+            return -(100 // x)
+
+        divide.batch = lambda xs: [100 // x for x in xs]
+        return divide
+
+    called = call_model(spark.range(64, numPartitions=1), load, ["id"], "y int", ["id"])
+    expected = [(0, None), *((x, 100 // x * (-1 if x < 32 else 1)) for x in range(1, 64))]
+    assert_rows(called.select("id", "y"), expected)
+
+
 def test_a_failing_call_fails_only_its_row(table):
     called = call_model(table("x int", [(0,), (4,), (None,)]), lambda: lambda x: 8 // x, ["x"], "y int", ["x"])
     assert_rows(called.select("x", "y", "status"), [(0, None, "failed"), (4, 2, "ok"), (None, None, "failed")])
