@@ -11,7 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import Broadcast
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,7 +76,12 @@ def start_bot(
     def reply(batch: DataFrame, batch_id: int) -> None:
         nonlocal snapshot, fresh_until
         if time.monotonic() >= fresh_until:
-            snapshot, fresh_until = newest()
+            try:
+                snapshot, fresh_until = newest()
+            except (Py4JJavaError, PySparkException) as error:
+                # An upload rewrote a bucket during the copy. The snapshot at hand serves until the next batch.
+                if "FILE_NOT_EXIST" not in str(error):
+                    raise
         chats = checkpoint(_waiting_chats(batch, outbox.near(batch).where(f"batch < {batch_id}")))
         new = chats.select("conv_id", F.inline("new"))
         greetings = new.where("question IS NULL").withColumn("reply", F.lit(greeting))

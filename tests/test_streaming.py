@@ -225,3 +225,24 @@ def test_a_small_batch_of_uploads_rewrites_no_stored_file(spark, tmp_path):
     ((added, _),) = listings[-1] - listings[1]
     assert listings[1] < listings[-1] and pq.read_table(added)["doc_id"].to_pylist() == [100, 100]
     assert_rows(read_passages(spark, output).groupBy("text").count(), [("old", 99), ("new", 1)])
+
+
+def test_the_bot_keeps_its_snapshot_if_files_vanish_while_it_takes_the_next(spark, table, tmp_path, monkeypatch):
+    def build(text: str) -> None:
+        build_collection(table("documents", [(1, text)]), collection, STANDIN_INDEXER)
+
+    def read_during_a_rebuild(*location):
+        reads.append(read_passages(*location))
+        if len(reads) > 1:
+            build("new text")
+        return reads[-1]
+
+    def start(feed, output):
+        return bot.start_bot(spark, feed, collection, output, quoting, refresh_seconds=0)
+
+    collection, reads = str(tmp_path / "collection"), []
+    quoting = Assistant(standins.letter_encoder, standins.rewriter, lambda: lambda context, question: context)
+    build("old text")
+    monkeypatch.setattr(bot, "read_passages", read_during_a_rebuild)
+    output = deliver(tmp_path, "chat_messages", [[message(1, 1, "what", 1, 1)]], start, crash=False)
+    assert len(reads) == 2 and rows_of(bot.read_outbox(spark, output), "reply") == [("old text",)]
