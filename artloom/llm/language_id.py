@@ -7,6 +7,7 @@ one bit per language in each slot, so the AND of an n-gram's slots is the mask o
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -117,13 +118,17 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, keep: Sequence
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the lower-cased n-grams within a word and its two borders, and their number in each text."""
+    """The lower-cased n-grams within a word and its two borders, and their number in each text.
+
+    They come in portions, so that the arrays stay small however long a text is.
+    """
     data, offsets = joined_bytes(pc.utf8_lower(texts), LETTERS)
-    octets, is_letter = eight_bytes(data), data != SPACE
-    for size in GRAM_SIZES:
+    for first, size in product(range(0, len(data) - 7, 2 * CHUNK_BYTES), GRAM_SIZES):
+        portion = data[first : first + 2 * CHUNK_BYTES + 7]
+        octets, is_letter = eight_bytes(portion), portion != SPACE
         inner = (is_letter[place : place + len(octets)] for place in range(1, size - 1))
         starts = np.flatnonzero(reduce(np.logical_and, inner))
-        yield octets[starts] & BYTE_MASKS[size], np.diff(np.searchsorted(starts, offsets))
+        yield octets[starts] & BYTE_MASKS[size], np.diff(np.searchsorted(starts, offsets - first))
 
 
 def _slots(grams: np.ndarray, size: int) -> list[np.ndarray]:
