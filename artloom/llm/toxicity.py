@@ -41,10 +41,11 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: WindowClassifier, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row the ``keep`` columns, ``score``, ``predicted`` and ``worst_window``, from ``text`` alone.
 
-    All overlapping windows of a text of any length are scored, with no shuffle. ``score`` is that of the worst one,
-    from 0 to 1, and ``worst_window`` is the number of its first word; ties go to the earlier window. ``predicted`` is
-    1 from a score of 0.5. A null or blank text is scored as one empty window. Every row gets a result, an empty table
-    none. Other columns are ignored; a kept column with the name of a result column is replaced.
+    All overlapping windows of a text of any length are scored, with no shuffle. ``score``, from 0 to 1, is that of the
+    worst one, weighed by the other suspect windows. ``worst_window`` is the number of its first word; ties go to the
+    earlier window. ``predicted`` is 1 from a score of 0.5. A null or blank text is scored as one empty window. Every
+    row gets a result, an empty table none. Other columns are ignored; a kept column with the name of a result column is
+    replaced.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 

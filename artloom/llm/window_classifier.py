@@ -1,11 +1,13 @@
 """A text classifier that runs the recurrent network over overlapping windows of words.
 
 Each word enters as its own embedding beside the sum of the embeddings of its character n-grams, which carry unseen
-inflections and compounds. A text scores as its highest window. Labels belong to whole texts, so training alternates
-between finding each text's highest window and fitting those windows.
+inflections and compounds. Labels belong to whole texts, so training alternates between finding each text's highest
+window and fitting those windows. A text scores as its highest window, corrected by how far its other windows bear that
+one out: some words are harmless once and abusive when they recur.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -23,9 +25,11 @@ EMBEDDED_AT_ONCE = 8 * WINDOWS_AT_ONCE
 
 LEAST_TEXTS = 2
 MARKER_PRECISION, EXPECTED_MARKERS, LEAST_EVIDENCE = 0.98, 30, 0.5
-LABEL_NOISE = 0.2
+HINT_RATIO, USES_PER_TEXT = 25, 8
+LABEL_NOISE, UNEXPLAINED_TEXTS = 0.2, 0.01
 SELECTIONS, STEPS_PER_SELECTION, BATCH = 3, 70, 48
 NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.0001
+POOLING_STEPS, POOLING_RATE, POOLING_PENALTY = 300, 0.1, 0.1
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,13 @@ class Windows:
         """Each text's window with the largest value."""
         return np.lexsort((-values, owners(np.diff(self.offsets))))[self.offsets[:-1]]
 
+    def support(self, logits: np.ndarray, highest: np.ndarray) -> np.ndarray:
+        """Per text: 1, and the damped number and share of suspect windows that have no word of its highest one."""
+        counts = np.diff(self.offsets)
+        is_apart = abs(self.starts - np.repeat(self.starts[highest], counts)) >= WINDOW
+        suspect = np.bincount(owners(counts), is_apart * np.maximum(2 * sigmoid(logits) - 1, 0), len(counts))
+        return np.column_stack([np.ones(len(counts)), np.log1p(suspect), np.log1p(20 * suspect / counts)])
+
     def portions(self) -> list[np.ndarray]:
         return np.array_split(np.arange(len(self.starts)), 1 + len(self.starts) // EMBEDDED_AT_ONCE)
 
@@ -69,11 +80,18 @@ class _Inputs:
     distinct: int
     features: list[tuple[np.ndarray, np.ndarray]]
 
+    def rotated(self, random: np.random.Generator) -> "_Inputs":
+        """Each window begins at a random one of its words, so that training cannot tie a word to its place."""
+        lengths, steps = np.maximum(self.present.sum(axis=0), 1), np.arange(WINDOW)[:, None]
+        order = np.where(self.present, (steps + random.integers(lengths)) % lengths, steps)
+        return replace(self, numbers=np.take_along_axis(self.numbers, order, axis=0))
+
 
 @dataclass(frozen=True)
 class WindowClassifier:
     tables: tuple[Embeddings, Embeddings]
     weights: Weights
+    pooling: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> "WindowClassifier":
@@ -92,7 +110,8 @@ class WindowClassifier:
             pools = (highest[labels], highest[~labels], harmless)
             for _ in range(STEPS_PER_SELECTION):
                 chosen = np.concatenate([random.choice(pool, BATCH) for pool in pools])
-                model._learn(windows, chosen, targets, optimiser)
+                model._learn(model._inputs(windows, chosen).rotated(random), targets, optimiser)
+        model._learn_pooling(windows, labels)
         return model
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +119,8 @@ class WindowClassifier:
         windows = Windows.of(texts)
         logits = self._logits(windows)
         highest = windows.highest(logits)
-        return sigmoid(logits[highest].astype(np.float64)), windows.starts[highest] - windows.words.offsets[:-1]
+        pooled = logits[highest] + windows.support(logits, highest) @ self.pooling
+        return sigmoid(pooled), windows.starts[highest] - windows.words.offsets[:-1]
 
     def _logits(self, windows: Windows) -> np.ndarray:
         logits = []
@@ -117,14 +137,10 @@ class WindowClassifier:
         every = (self._inputs(windows, portion) for portion in windows.portions())
         return np.concatenate([self._word_vectors(inputs).sum(axis=0)[inputs.numbers].sum(axis=0) for inputs in every])
 
-    def _learn(self, windows: Windows, chosen: np.ndarray, targets: np.ndarray, optimiser: Adam) -> None:
-        inputs = self._inputs(windows, chosen)
+    def _learn(self, inputs: _Inputs, targets: np.ndarray, optimiser: Adam) -> None:
         steps = self._word_vectors(inputs).take(inputs.numbers, axis=1).swapaxes(0, 1)
         run = forward(self.weights, steps, inputs.present, remember=True)
-        # A label may have a cause outside the window, or none. It counts only as far as the window can explain it.
-        chances = sigmoid(run.logits)
-        earned = targets * chances / (chances + LABEL_NOISE * (1 - chances))
-        gradients, d_steps = backward(self.weights, run, (chances - earned) / len(targets))
+        gradients, d_steps = backward(self.weights, run, _errors(run.logits, targets, LABEL_NOISE) / len(targets))
         optimiser.step(gradients)
         # Plain gradient steps, unlike Adam's, leave a rare word too little weight to memorise a text by.
         numbers = inputs.numbers.ravel()
@@ -133,6 +149,19 @@ class WindowClassifier:
             for row, d_row in zip(table.vectors, d_table):
                 np.subtract.at(row, columns, EMBEDDING_RATE * d_row[words])
 
+    def _learn_pooling(self, windows: Windows, labels: np.ndarray) -> None:
+        """A logistic regression in which further suspect windows never lower a score.
+
+        Unless the labels object, its weights stay near zero, where the highest window decides alone.
+        """
+        logits = self._logits(windows)
+        highest = windows.highest(logits)
+        support, optimiser = windows.support(logits, highest), Adam({"pooling": self.pooling}, POOLING_RATE)
+        for _ in range(POOLING_STEPS):
+            errors = _errors(logits[highest] + support @ self.pooling, labels, UNEXPLAINED_TEXTS)
+            optimiser.step({"pooling": errors @ support + POOLING_PENALTY * self.pooling})
+            self.pooling[1:] = self.pooling[1:].clip(min=0)
+
     def _inputs(self, windows: Windows, chosen: np.ndarray) -> _Inputs:
         positions = windows.starts[chosen] + np.arange(WINDOW)[:, None]
         present = positions < windows.ends[chosen]
@@ -157,6 +186,12 @@ class WindowClassifier:
         )
 
 
+def _errors(logits: np.ndarray, labels: np.ndarray, noise: float) -> np.ndarray:
+    """The loss's slopes. A label may have a cause out of sight, or none, and counts only as far as it is explained."""
+    chances = sigmoid(logits)
+    return chances - labels * chances / (chances + noise * (1 - chances))
+
+
 def _features(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
     """Number the distinct chosen words, and give pairs of such a number and a key: the word's, then its n-grams'."""
     numbers, hashes = pd.factorize(words.hashes(chosen))
@@ -168,25 +203,26 @@ def _features(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, list[tuple[
 
 
 def _initial_tables(words: Words, labels: np.ndarray) -> tuple[Embeddings, Embeddings]:
-    """Tables of the keys that several texts share. The first component of a vector starts as the key's evidence."""
+    """Tables of the keys that several texts share. The first two components of a vector start as the key's evidence."""
     numbers, features = _features(words, np.arange(len(words)))
     uses, _ = counted(owners(words.counts) << 32 | numbers)
     uses = uses[_is_original(words, labels)[uses >> 32]]
-    vocabularies, holders, held = [], [], []
+    vocabularies, holders, held, forms = [], [], [], []
     for owner, keys in features:
         codes, distinct = pd.factorize(keys)
         sizes = np.bincount(owner, minlength=len(features[0][0]))
         counts, firsts = sizes[uses & 0xFFFFFFFF], offsets_of(sizes)[uses & 0xFFFFFFFF]
-        pairs, _ = counted(np.repeat(uses >> 32 << 32, counts) | codes[spans(firsts, counts)])
+        pairs, times = counted(np.repeat(uses >> 32 << 32, counts) | codes[spans(firsts, counts)])
         texts, codes = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
         is_shared = np.bincount(codes, minlength=len(distinct)) >= LEAST_TEXTS
         columns = (np.cumsum(is_shared) - 1 + sum(map(len, vocabularies))).astype(np.int32)
         holders.append(texts[is_shared[codes]])
         held.append(columns[codes[is_shared[codes]]])
+        forms.append(times[is_shared[codes]].clip(max=USES_PER_TEXT).astype(np.uint8))
         vocabularies.append(pd.Index(distinct[is_shared]))
 
     vectors = np.zeros((EMBEDDING, sum(map(len, vocabularies))), np.float32)
-    vectors[0] = _evidence_of_keys(np.concatenate(holders), np.concatenate(held), labels, vectors.shape[1])
+    vectors[:2] = _evidence_of_keys(*map(np.concatenate, (holders, held, forms)), labels, vectors.shape[1])
     by_word, by_gram = np.split(vectors, [len(vocabularies[0])], axis=1)
     return Embeddings(vocabularies[0], by_word.copy()), Embeddings(vocabularies[1], by_gram.copy())
 
@@ -199,15 +235,21 @@ def _is_original(words: Words, labels: np.ndarray) -> np.ndarray:
     return ~pd.Index(signatures + labels).duplicated()
 
 
-def _evidence_of_keys(texts: np.ndarray, keys: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """From 0 to 1, how sure it is that a key marks the label, given the pairs of a text and a key that it holds.
+def _evidence_of_keys(texts: np.ndarray, keys: np.ndarray, forms: np.ndarray, labels: np.ndarray, size: int) -> list:
+    """From 0 to 1, how sure it is that a key marks the label, and that it hints at it.
 
-    A few words decide the label of a long text, and gradients alone would need many labels to single them out. The
-    odds compare two accounts of a key: that nearly all of its holders have the label, or only as many as chance gives.
+    Text ``texts[i]`` holds ``keys[i]`` in ``forms[i]`` different words. A few words decide the label of a long text,
+    and gradients alone would need many labels to single them out. Nearly all holders of a marker have the label. A hint
+    is ``HINT_RATIO`` times as frequent with the label as without; its forms all count, so few texts reveal a stem.
     """
-    holders, labelled = np.bincount(keys, minlength=size), np.bincount(keys[labels[texts]], minlength=size)
-    chance = (labelled.sum() + 1) / (holders.sum() + 2)
-    support = labelled * np.log(MARKER_PRECISION / chance)
-    doubt = (holders - labelled) * np.log((1 - chance) / (1 - MARKER_PRECISION))
-    evidence = sigmoid(support - doubt + np.log(min(0.01, EXPECTED_MARKERS / (size + 1))))
-    return np.where(evidence > LEAST_EVIDENCE, evidence, 0)
+
+    def evidence(uses: np.ndarray | None, precision_at: Callable[[float], float]) -> np.ndarray:
+        plain, labelled = np.bincount(2 * keys + labels[texts], uses, 2 * size).reshape(-1, 2).T
+        chance = (labelled.sum() + 1) / (labelled.sum() + plain.sum() + 2)
+        precision = precision_at(chance)
+        support, doubt = labelled * np.log(precision / chance), plain * np.log((1 - chance) / (1 - precision))
+        belief = sigmoid(support - doubt + np.log(min(0.01, EXPECTED_MARKERS / (size + 1))))
+        return np.where(belief > LEAST_EVIDENCE, belief, 0)
+
+    markers = evidence(None, lambda chance: MARKER_PRECISION)
+    return [markers, evidence(forms, lambda chance: HINT_RATIO * chance / (HINT_RATIO * chance + 1 - chance))]

@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from artloom.llm.recurrent import backward, forward, initial_weights
 from artloom.llm.toxicity import score_toxicity, train_toxicity
+from artloom.llm.window_classifier import WindowClassifier
 from tests.compare import assert_rows
 from tests.llm.samples import DOCS, ODD_DOCS, prose, with_clashing_columns
 
@@ -20,6 +22,18 @@ def insulting(seed: int, words: int) -> str:
     return " ".join(text)
 
 
+def sprinkled(seed: int, words: int, extra: list[str]) -> str:
+    """Prose with the ``extra`` words at even distances."""
+    text = prose(seed, words).split()
+    for number, word in enumerate(extra):
+        text[(seed + number * words // len(extra)) % words] = word
+    return " ".join(text)
+
+
+def fitted(clean: list[str], toxic: list[str]) -> WindowClassifier:
+    return WindowClassifier.fit(pa.array(clean + toxic), np.arange(len(clean + toxic)) >= len(clean))
+
+
 def test_gradients_equal_finite_differences_and_padding_changes_nothing():
     generator = np.random.default_rng(0)
     weights = {name: generator.normal(0, 0.5, old.shape) for name, old in initial_weights(3, 2, generator).items()}
@@ -50,6 +64,26 @@ def test_unseen_texts_are_judged_by_their_worst_window(table):
     assert scores.where("NOT score BETWEEN 0 AND 1 OR doc_id = 500 AND worst_window < 59950").isEmpty()
 
 
+def test_a_word_that_is_harmless_once_is_toxic_when_it_recurs():
+    def texts(seeds: range, times: int) -> list[str]:
+        return [sprinkled(seed, 300, ["snarfle"] * times) for seed in seeds]
+
+    model = fitted(texts(range(200), 0) + texts(range(200, 210), 1), texts(range(300, 360), 4))
+    assert (model.score(pa.array(texts(range(400, 420), 1)))[0] < 0.5).all()
+    assert (model.score(pa.array(texts(range(420, 440), 4)))[0] >= 0.5).all()
+    assert model.score(pa.array([sprinkled(500, 60_000, ["snarfle"] * 40)]))[0] >= 0.5
+
+
+def test_three_texts_teach_a_stem_that_they_hold_in_many_forms():
+    def inflected(seed: int) -> str:
+        return sprinkled(seed, 200, [f"grobble{ending}" for ending in prose(seed, 5).split()])
+
+    clean = [prose(seed, 200) for seed in range(60)] + [sprinkled(seed, 200, ["grobble"]) for seed in (60, 61)]
+    model = fitted(clean, [inflected(seed) for seed in range(100, 103)])
+    assert (model.score(pa.array([inflected(seed) for seed in range(200, 220)]))[0] >= 0.5).all()
+    assert (model.score(pa.array([prose(seed, 200) for seed in range(300, 320)]))[0] < 0.5).all()
+
+
 def test_empty_tables(table):
     model = train_toxicity(table(DOCS, []), table(LABELS, []))
     assert score_toxicity(table(DOCS, [(1, "snarfle")]), model).first().predicted == 0
