@@ -98,6 +98,20 @@ def attempt_all(model: Callable, requests: Sequence[tuple]) -> list[tuple[Any, s
     return [attempt(model, *request) for request in requests]
 
 
+def attempt_in_batches(
+    model: Callable, prepared: Iterable[tuple[Any, str | None]], convert: Callable, rows: int = MODEL_BATCH_ROWS
+) -> Iterator[tuple[Any, str | None]]:
+    """The converted result or the error of each request, for which ``attempt_all`` gets ``rows`` at a time.
+
+    ``prepared`` holds the outcomes of attempts to build the arguments. An error there passes the model by.
+    """
+    for some in batched(prepared, rows if hasattr(model, "batch") else 1):
+        answers = iter(attempt_all(model, [request for request, error in some if not error]))
+        for _, error in some:
+            answer, error = (None, error) if error else next(answers)
+            yield (None, error) if error else attempt(convert, answer)
+
+
 def status_of(error: str = "error") -> Column:
     return F.when(F.isnull(error), "ok").otherwise("failed")
 

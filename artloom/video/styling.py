@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from artloom.media.edges import edge_picture
 from artloom.media.pixels import value_sum
-from artloom.operators.tasks import Loader, attempt, map_ordered_groups, per_worker
+from artloom.operators.tasks import Loader, attempt, attempt_in_batches, map_ordered_groups, map_row_batches, per_worker
 from artloom.video.clips import ClipEncoder
-from artloom.video.preparation import MODEL_WIDTH, PICTURE_INPUTS, map_frames, prepared_picture, with_new_size
+from artloom.video.preparation import MODEL_WIDTH, PICTURE_INPUTS, prepared_picture, with_new_size
 from artloom.video.sampling import PICTURE_COLUMNS, TARGET_FPS, with_sampling
 
 CLIP_FRAMES = 120
@@ -47,13 +48,17 @@ def edge_control() -> Control:
 
 @dataclass(frozen=True)
 class Stylist:
-    """How frames are restyled. A fixed seed keeps a clip's style steady; otherwise each frame takes the next seed."""
+    """How frames are restyled. A fixed seed keeps a clip's style steady; otherwise each frame takes the next seed.
+
+    A model with a ``batch`` method gets up to ``batch_frames`` frames at once.
+    """
 
     load_model: Loader[StyleModel]
     load_control: Loader[Control] = edge_control
     seed: int = 42
     fixed_seed: bool = True
     generation: Generation = Generation()
+    batch_frames: int = 8
 
     def frame_seed(self) -> Column:
         """Counts positions and not frame indices, so a skipped frame leaves no gap."""
@@ -88,15 +93,22 @@ def stylize_frames(
     """
     control, model = per_worker(stylist.load_control), per_worker(stylist.load_model)
 
-    def stylize(picture: np.ndarray, seed: int) -> Iterator[tuple]:
-        guide, failure = attempt(control(), picture)
-        for pos, pair in enumerate(pairs):
-            request = (model(), guide, pair, seed, stylist.generation)
-            styled, error = (None, failure) if failure else attempt(_generate, *request)
-            yield (pos, None, None, None, None, error) if error else (pos, *styled.shape, styled.tobytes(), None)
-
-    output = f"pos int, {PICTURE_COLUMNS}, error string"
-    styled = map_frames(frames.withColumn("seed", stylist.frame_seed()), width, stylize, output, ["seed"])
+    def requests(guide: Control, rows: Sequence[tuple]) -> Iterator[tuple]:
+        for seed, *inputs in rows:
+            picture, failure = attempt(guide, prepared_picture(inputs))
+            yield from ((_request(picture, pair, seed, stylist), failure) for pair in pairs)
+
+    def stylize(rows: Sequence[tuple]) -> Iterator[list[tuple]]:
+        outcomes = attempt_in_batches(model(), requests(control(), rows), _as_frame, stylist.batch_frames)
+        for _ in rows:
+            yield [
+                (pos, None, None, None, None, error) if error else (pos, *styled.shape, styled.tobytes(), None)
+                for pos, (styled, error) in enumerate(islice(outcomes, len(pairs)))
+            ]
+
+    seeded = with_new_size(frames.withColumn("seed", stylist.frame_seed()), width)
+    output, keep = f"pos int, {PICTURE_COLUMNS}, error string", ["video_id", "frame_idx", "position", "seed"]
+    styled = map_row_batches(seeded, stylize, ["seed", *PICTURE_INPUTS], output, keep)
     return styled.selectExpr("*", "'HWC' AS layout", "'uint8' AS dtype")
 
 
@@ -119,12 +131,12 @@ def restyle_clips(
     def restyle(rows: Iterator[tuple]) -> Iterator[tuple]:
         guide, generate, sums, shapes, failures = control(), model(), [], [], []
 
-        def style(pos: int, seed: int, *inputs: object) -> np.ndarray:
-            return _generate(generate, guide(prepared_picture(inputs)), pairs[pos], seed, stylist.generation)
+        def request(pos: int, seed: int, *inputs: object) -> tuple:
+            return _request(guide(prepared_picture(inputs)), pairs[pos], seed, stylist)
 
         def surviving_frames() -> Iterator[np.ndarray]:
-            for row in rows:
-                frame, failure = attempt(style, *row)
+            requests = (attempt(request, *row) for row in rows)
+            for frame, failure in attempt_in_batches(generate, requests, _as_frame, stylist.batch_frames):
                 if failure:
                     failures.append(failure)
                 else:
@@ -149,6 +161,10 @@ def _labels(pairs: Sequence[PromptPair]) -> Column:
     return F.lit([[positive.label, negative.label] for positive, negative in pairs]).cast("array<array<string>>")
 
 
-def _generate(model: StyleModel, guide: np.ndarray, pair: PromptPair, seed: int, generation: Generation) -> np.ndarray:
+def _request(guide: np.ndarray, pair: PromptPair, seed: int, stylist: Stylist) -> tuple:
     positive, negative = pair
-    return np.atleast_3d(np.asarray(model(guide, positive.text, negative.text, seed, generation), np.uint8))
+    return guide, positive.text, negative.text, seed, stylist.generation
+
+
+def _as_frame(generated: object) -> np.ndarray:
+    return np.atleast_3d(np.asarray(generated, np.uint8))
