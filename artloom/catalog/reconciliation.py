@@ -11,7 +11,7 @@ from artloom.catalog.artists import NOT_KNOWN, named_artist_links
 from artloom.catalog.tables import IMAGE_SUFFIX, Catalog, artist_links, image_filename
 from artloom.functions.text import fill_template, safe_name
 from artloom.operators.ranking import number_rows
-from artloom.operators.skew import build_side, skew_join, split_groups
+from artloom.operators.skew import skew_join, split_groups
 
 EXPORT_COLUMNS = ("uuid", "preferreddisplayname", "title", "displaydate")
 LIST_SUFFIX = "_images.txt"
@@ -39,16 +39,15 @@ def images_per_artist(files: DataFrame, catalog: Catalog) -> DataFrame:
     return named.groupBy("name").agg(F.sum("images").alias("images"), F.max("last_file_at").alias("last_file_at"))
 
 
-def part_shown_by(files: DataFrame, catalog: Catalog) -> Catalog:
-    """The rows of the catalog that ``files`` lead to. A few files pick theirs during a scan, and nothing else moves."""
+def works_by_filename(images: DataFrame) -> DataFrame:
+    """The ``objectid`` that each ``filename`` shows. Repeated image rows are merged."""
+    return images.groupBy(image_filename().alias("filename")).agg(F.max("depictstmsobjectid").alias("objectid"))
 
-    def picked(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-        return table.join(build_side(wanted.toDF(key).distinct()), key, "left_semi")
 
-    images = picked(catalog.images.withColumn("filename", image_filename()), "filename", files.select("path"))
-    works = build_side(images.selectExpr("depictstmsobjectid AS objectid").distinct())
-    objects, links = (table.join(works, "objectid", "left_semi") for table in (catalog.objects, catalog.links))
-    return Catalog(images, objects, picked(catalog.constituents, "constituentid", links.select("constituentid")), links)
+def credited_names(catalog: Catalog) -> DataFrame:
+    """Per known work's ``objectid`` and artist ``name``: the ``links``, each of which makes an entry of an image."""
+    named = _named(_with_artists(catalog.objects.select("objectid"), catalog))
+    return named.groupBy("objectid", "name").agg(F.count("*").alias("links"))
 
 
 def works_by_artist(all_entries: DataFrame) -> DataFrame:
@@ -88,9 +87,8 @@ def lists_as_files(lists: DataFrame) -> DataFrame:
 
 
 def _images_with_files(files: DataFrame, images: DataFrame) -> DataFrame:
-    """Repeated image rows are merged by file name, so that one shuffle serves both the merge and the join."""
-    named = images.groupBy(image_filename().alias("filename")).agg(F.max("depictstmsobjectid").alias("objectid"))
-    present = named.join(files.selectExpr("path AS filename", "modified_at"), "filename")
+    """One shuffle by file name serves both the merge of repeated images and the join."""
+    present = works_by_filename(images).join(files.selectExpr("path AS filename", "modified_at"), "filename")
     return present.withColumn("uuid", F.expr(f"left(filename, length(filename) - {len(IMAGE_SUFFIX)})"))
 
 

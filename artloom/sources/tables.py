@@ -4,7 +4,7 @@ import hashlib
 import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -87,6 +87,13 @@ def input_fingerprint(rows: DataFrame) -> str:
     return hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:32]
 
 
+def content_fingerprint(*tables: DataFrame) -> str:
+    """A name for the rows of some tables, whatever their order and their files. It costs one scan."""
+    hashes = (table.selectExpr(f"xxhash64({number}, to_json(struct(*))) AS h") for number, table in enumerate(tables))
+    total = reduce(DataFrame.union, hashes).selectExpr("sum(CAST(h AS decimal(28)))").first()[0]
+    return hashlib.sha256(str(total).encode()).hexdigest()[:32]
+
+
 def claim_folder(spark: SparkSession, folder: str, **parameters: object) -> None:
     """Record what a job's stages in ``folder`` depend on, and refuse a folder that was started with other values."""
     path, stated = f"{folder}/parameters.json", json.dumps(parameters, sort_keys=True).encode()

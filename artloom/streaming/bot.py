@@ -1,9 +1,8 @@
 """The chat bot: answers a message stream from a vector collection and appends the replies to an outbox.
 
-The outbox is also the bot's memory. It holds each question with its reply, so a chat's history and the messages that
-are already answered can be read from it after any restart. It is partitioned by a hash of the chat and then by
-micro-batch. A batch reads only earlier batches of the buckets it touches and overwrites its own partitions, so one
-that runs again repeats no reply.
+The outbox gains one folder per micro-batch, which never changes once it is complete. A batch that runs again finds its
+replies there and asks no model. What later batches need of them goes into ``memory``, a lookup table by chat that holds
+the histories and tells which messages are already answered.
 """
 
 import time
@@ -35,9 +34,10 @@ from artloom.retrieval.embedding import ENCODER_BATCH
 from artloom.retrieval.history import ENTRY_SEPARATOR, continued, exchange
 from artloom.retrieval.search import PASSAGE_SEPARATOR
 from artloom.retrieval.snapshot import FILE_PASSAGES, Snapshot
+from artloom.sources.paths import is_committed
 from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import read_or_empty
-from artloom.streaming.buckets import BUCKETS, BucketedTable
+from artloom.sources.tables import read_or_empty, write_table
+from artloom.streaming.buckets import BUCKETS, FILES_PER_BUCKET, LookupTable
 from artloom.streaming.feeds import Feed
 from artloom.streaming.routing import GREETING_REPLY, QUESTION, route
 
@@ -45,7 +45,8 @@ _REPLIES = (
     "conv_id bigint, received_at timestamp, turn bigint, question string, history_length bigint, "
     "rewritten_query string, reply string, error string"
 )
-_OUTBOX = f"{_REPLIES}, bucket int, batch bigint"
+_OUTBOX = f"{_REPLIES}, batch bigint"
+_MEMORY = "conv_id bigint, batch bigint, received_at timestamp, turn bigint, entries string, slot int, bucket int"
 
 
 def start_bot(
@@ -58,12 +59,14 @@ def start_bot(
     buckets: int = BUCKETS,
     refresh_seconds: float = 3600,
     file_passages: int = FILE_PASSAGES,
+    bucket_files: int = FILES_PER_BUCKET,
 ) -> StreamingQuery:
     """Reply to greetings and questions, in order of arrival within each chat.
 
     An answer enters the next question's history, so the chats of a task advance together, by one question each at a
     time. They search a ``Snapshot`` of the collection, which uploads cannot disturb. The bot moves on to the newest
-    version when it starts, and with the first micro-batch after every ``refresh_seconds``.
+    version when it starts, and with the first micro-batch after every ``refresh_seconds``. The memory has ``buckets``
+    buckets, and one is merged when it has more than ``bucket_files`` files.
     """
 
     def newest() -> tuple[Broadcast, float]:
@@ -71,9 +74,9 @@ def start_bot(
         return spark.sparkContext.broadcast(taken), time.monotonic() + refresh_seconds
 
     snapshot, fresh_until = newest()
-    outbox = BucketedTable(spark, f"{output_folder}/outbox", _OUTBOX, "conv_id", buckets)
+    memory = LookupTable(spark, f"{output_folder}/memory", _MEMORY, "conv_id", buckets)
 
-    def reply(batch: DataFrame, batch_id: int) -> None:
+    def current_snapshot() -> Broadcast:
         nonlocal snapshot, fresh_until
         if time.monotonic() >= fresh_until:
             try:
@@ -82,14 +85,23 @@ def start_bot(
                 # An upload rewrote a bucket during the copy. The snapshot at hand serves until the next batch.
                 if "FILE_NOT_EXIST" not in str(error):
                     raise
-        chats = checkpoint(_waiting_chats(batch, outbox.near(batch).where(f"batch < {batch_id}")))
+        return snapshot
+
+    def replies_to(batch: DataFrame) -> DataFrame:
+        chats = checkpoint(_waiting_chats(batch, memory.around(batch)))
         new = chats.select("conv_id", F.inline("new"))
         greetings = new.where("question IS NULL").withColumn("reply", F.lit(greeting))
         asking = chats.selectExpr("conv_id", "history", "filter(new, one -> one.question IS NOT NULL) AS pending")
-        answers = _answer(asking.where("size(pending) > 0"), snapshot, assistant)
-        replies = greetings.unionByName(answers, allowMissingColumns=True)
-        addressed = outbox.with_bucket(replies).withColumn("batch", F.lit(batch_id))
-        outbox.replace_partitions(addressed.hint("rebalance", "bucket"), "batch")
+        answers = _answer(asking.where("size(pending) > 0"), current_snapshot(), assistant)
+        return greetings.unionByName(answers, allowMissingColumns=True)
+
+    def reply(batch: DataFrame, batch_id: int) -> None:
+        own = f"outbox/batch={batch_id}"
+        if not is_committed(spark, f"{output_folder}/{own}"):
+            write_table(replies_to(batch).hint("rebalance", "conv_id"), output_folder, own, replace=True)
+        sent = spark.read.schema(_REPLIES).parquet(f"{output_folder}/{own}")
+        entries = F.when(F.isnotnull("question"), exchange("question", "reply"))
+        memory.add(batch_id, sent.withColumns({"batch": F.lit(batch_id), "entries": entries}), bucket_files)
 
     texts = messages.read(spark, "chat_messages").where("text IS NOT NULL")
     question = F.when(route() == QUESTION, F.col("text")).alias("question")
@@ -101,22 +113,19 @@ def read_outbox(spark: SparkSession, output_folder: str) -> DataFrame:
     return read_or_empty(spark, f"{output_folder}/outbox", _OUTBOX)
 
 
-def _waiting_chats(arrivals: DataFrame, sent: DataFrame) -> DataFrame:
+def _waiting_chats(arrivals: DataFrame, remembered: DataFrame) -> DataFrame:
     """One row per chat that has written: its ``history`` so far, and its ``new`` messages in order, each once.
 
     The row holds little more than the history that the model gets with the chat's last question.
     """
-    earlier = skew_join(sent, arrivals.select("conv_id").distinct(), "conv_id", "left_semi")
-    entries = F.when(F.isnotnull("question"), exchange("question", "reply"))
-    messages = earlier.unionByName(arrivals, allowMissingColumns=True).withColumns(
-        {"message": F.struct("received_at", "turn", "question"), "entries": entries}
-    )
+    earlier = skew_join(remembered, arrivals.select("conv_id").distinct(), "conv_id", "left_semi")
+    messages = earlier.unionByName(arrivals, allowMissingColumns=True)
     chats = messages.groupBy("conv_id").agg(
-        F.expr("collect_set(message) FILTER (WHERE batch IS NULL) AS arrived"),
-        F.expr("sort_array(collect_list((batch, message, entries)) FILTER (WHERE batch IS NOT NULL)) AS answered"),
+        F.expr("collect_set((received_at, turn, question)) FILTER (WHERE batch IS NULL) AS arrived"),
+        F.expr("collect_set((batch, received_at, turn, entries)) FILTER (WHERE batch IS NOT NULL) AS answered"),
     )
-    history = F.array_join("answered.entries", ENTRY_SEPARATOR)
-    new = F.sort_array(F.array_except("arrived", "answered.message"))
+    history = F.array_join(F.expr("sort_array(answered).entries"), ENTRY_SEPARATOR)
+    new = F.expr("sort_array(filter(arrived, one -> NOT exists(answered, old -> old.turn <=> one.turn)))")
     return chats.select("conv_id", history.alias("history"), new.alias("new")).repartition(task_count(chats), "conv_id")
 
 

@@ -1,14 +1,19 @@
-"""A growing table of which each micro-batch needs only a few keys."""
+"""Large tables of which each micro-batch needs only a few keys."""
 
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from artloom.sources.paths import exists, write_bytes
-from artloom.sources.tables import empty_table
+from artloom.sources.paths import exists, is_committed, save_mode, write_bytes
+from artloom.sources.tables import empty_table, read_or_empty, write_table
 
 BUCKETS = 256
+SLOTS_PER_BUCKET = 64
+FILES_PER_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -32,17 +37,74 @@ class BucketedTable:
             write_bytes(self.spark, marker, b"")
 
     def with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.expr(f"pmod(hash({self.key}), {self.buckets})"))
+        return rows.withColumn("bucket", self._hash(self.buckets))
 
     def near(self, rows: DataFrame) -> DataFrame:
         """All stored rows that share a bucket with one of ``rows``."""
-        touched = self.with_bucket(rows).agg(F.collect_set("bucket")).first()[0]
-        folders = [folder for bucket in touched if exists(self.spark, folder := f"{self.path}/bucket={bucket}")]
+        return self._read(self._hashes_in(rows, self.buckets))
+
+    def update(self, batch_id: int, append: Callable[[], DataFrame | None]) -> None:
+        """Call ``append``, which adds a batch's rows and returns the new content of any buckets to be rewritten.
+
+        Rewritten buckets are complete in a staging table before the first old one is replaced. After a crash the batch
+        starts from there, and does not depend on half-replaced buckets.
+        """
+        folder, _, staging = f"{self.path}-staging".rpartition("/")
+        staged = f"{folder}/{staging}/staged_by={batch_id}"
+        if not (exists(self.spark, staged) and is_committed(self.spark, f"{folder}/{staging}")):
+            rewritten = append()
+            if rewritten is None:
+                return
+            write_table(rewritten.withColumn("staged_by", F.lit(batch_id)), folder, staging, ["staged_by"], True)
+        writer = self._in_files(read_or_empty(self.spark, staged, self.schema)).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", partitionBy="bucket")
+
+    def _hash(self, values: int) -> Column:
+        """Equal numbers of different widths hash differently, so the key first takes the stored type."""
+        return F.pmod(F.hash(F.col(self.key).cast(StructType.fromDDL(self.schema)[self.key].dataType)), values)
+
+    def _hashes_in(self, rows: DataFrame, values: int) -> list[int]:
+        return rows.agg(F.collect_set(self._hash(values))).first()[0]
+
+    def _read(self, buckets: Iterable[int]) -> DataFrame:
+        folders = [folder for bucket in buckets if exists(self.spark, folder := f"{self.path}/bucket={bucket}")]
         if not folders:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
-    def replace_partitions(self, rows: DataFrame, *within_bucket: str) -> None:
-        """Overwrite the buckets, or the given partitions within them, that ``rows`` has any row for."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", partitionBy=["bucket", *within_bucket])
+    def _in_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "bucket")
+
+
+class LookupTable(BucketedTable):
+    """A bucketed table whose files are sorted by ``slot``, a finer hash, so that a reader skips most of their pages."""
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a slot with one of ``rows``: all of their keys, and a few others."""
+        slots = self._hashes_in(rows, self.buckets * SLOTS_PER_BUCKET)
+        stored = self._read({slot % self.buckets for slot in slots})
+        return stored.where(f"slot IN ({', '.join(map(str, slots)) or 'NULL'})").drop("slot", "bucket")
+
+    def fill_once(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the whole table, unless an earlier run has finished doing so."""
+        if not is_committed(self.spark, self.path):
+            writer = self._in_files(rows).write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, save_mode(self.spark, self.path, replace=True), partitionBy="bucket")
+
+    def add(self, batch_id: int, rows: DataFrame, most_files: int = FILES_PER_BUCKET) -> None:
+        """Append a batch's rows, and merge each bucket that then has over ``most_files`` files.
+
+        A batch that runs again appends its rows again, so readers must ignore repeated rows. Merging removes them.
+        """
+
+        def append() -> DataFrame | None:
+            self._in_files(rows).write.parquet(self.path, "append", partitionBy="bucket")
+            files = Counter(path.split("/")[-2] for path in self.near(rows).inputFiles())
+            crowded = [int(folder.removeprefix("bucket=")) for folder, count in files.items() if count > most_files]
+            return self._read(crowded).distinct() if crowded else None
+
+        self.update(batch_id, append)
+
+    def _in_files(self, rows: DataFrame) -> DataFrame:
+        placed = self.with_bucket(rows).withColumn("slot", self._hash(self.buckets * SLOTS_PER_BUCKET))
+        return super()._in_files(placed.to(StructType.fromDDL(self.schema))).sortWithinPartitions("bucket", "slot")

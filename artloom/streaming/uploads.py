@@ -16,9 +16,9 @@ from artloom.operators.tasks import Loader, task_count
 from artloom.retrieval.collection import CHUNKS, VERSIONED, without_replaced
 from artloom.retrieval.documents import CHUNK_OVERLAP, CHUNK_SIZE, chunk_documents
 from artloom.retrieval.embedding import Encoder, embed_texts
-from artloom.sources.paths import exists, is_committed, write_bytes
+from artloom.sources.paths import exists, write_bytes
 from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import read_or_empty, write_table
+from artloom.sources.tables import read_or_empty
 from artloom.streaming.buckets import BUCKETS, BucketedTable
 from artloom.streaming.feeds import Feed
 
@@ -46,27 +46,19 @@ def start_collection_updates(
     if not exists(spark, f"{folder}/{VERSIONED}"):
         write_bytes(spark, f"{folder}/{VERSIONED}", b"")
 
-    def append_newer(batch: DataFrame) -> None:
+    def append_newer(batch: DataFrame) -> DataFrame | None:
         """A bucket gets one file, so a version is stored whole or not at all, and a repeated batch adds nothing."""
         changed = checkpoint(_newer_versions(batch, collection.near(batch)).repartition(task_count(batch), "source"))
         chunks = embed_texts(chunk_documents(changed.drop("replaces"), chunk_size, chunk_overlap), load_encoder)
         new = collection.with_bucket(chunks.unionByName(changed.drop("text"), allowMissingColumns=True))
         new.repartition("bucket").write.parquet(collection.path, "append", partitionBy="bucket")
+        touched = collection.near(batch)
+        shares = touched.where("chunk_idx IS NULL").groupBy("bucket").agg(F.expr("count(replaces) / count(*)"))
+        worn = [bucket for bucket, share in shares.collect() if share > replaced_share]
+        return without_replaced(touched.where(F.col("bucket").isin(worn))).drop("replaces") if worn else None
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # Rewritten buckets are complete in the staging table before the first old one is replaced. After a crash the
-        # batch starts from there, and does not depend on half-replaced buckets.
-        staged = f"{folder}/staging/batch={batch_id}"
-        if not (exists(spark, staged) and is_committed(spark, f"{folder}/staging")):
-            append_newer(batch)
-            touched = collection.near(batch)
-            shares = touched.where("chunk_idx IS NULL").groupBy("bucket").agg(F.expr("count(replaces) / count(*)"))
-            worn = [bucket for bucket, share in shares.collect() if share > replaced_share]
-            if not worn:
-                return
-            kept = without_replaced(touched.where(F.col("bucket").isin(worn))).drop("replaces")
-            write_table(kept.withColumn("batch", F.lit(batch_id)), folder, "staging", ["batch"], replace=True)
-        collection.replace_partitions(read_or_empty(spark, staged, _STORED).hint("rebalance", "bucket"))
+        collection.update(batch_id, lambda: append_newer(batch))
 
     return uploads.for_each_batch(uploads.read(spark, "articles"), folder, update)
 

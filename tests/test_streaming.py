@@ -17,6 +17,7 @@ from artloom.retrieval.answering import Assistant
 from artloom.retrieval.collection import read_passages
 from artloom.sources.tables import read_table
 from artloom.streaming import bot, routing, totals, transcripts, uploads
+from artloom.streaming.buckets import LookupTable
 from artloom.streaming.feeds import Feed
 from tests import brute_force
 from tests.compare import assert_rows, rows_of, stored_rows
@@ -164,6 +165,46 @@ def test_the_bot_replies_once_with_each_chats_own_history(spark, folders, collec
     assert_rows(outbox.select("conv_id", "turn", "history_length", "rewritten_query", "reply"), expected)
 
 
+def test_a_repeated_batch_changes_no_sent_reply_and_merging_forgets_nothing(spark, folders, collection, tmp_path):
+    def files(output: str, table: str) -> set[tuple]:
+        return {(path, path.stat().st_mtime_ns) for path in Path(output, table).rglob("*.parquet")}
+
+    def start(feed, output):
+        listings.append(files(output, "outbox"))
+        return bot.start_bot(spark, feed, collection, output, STANDIN_ASSISTANT, buckets=1, bucket_files=1)
+
+    listings, last = [], [message(1, 4, "fourth", 2, 2), message(2, 2, "again", 2, 2)]
+    output = deliver(tmp_path, "chat_messages", [*MESSAGES, last + LATER], start)
+    expected = brute_force.Library(stored_rows(folders["odd"], "articles")).replies(EARLY + LATER + last)
+    outbox = bot.read_outbox(spark, output)
+    assert_rows(outbox.select("conv_id", "turn", "history_length", "rewritten_query", "reply"), expected)
+    assert listings[1] < listings[2] < listings[3] == files(output, "outbox")
+    assert len(files(output, "memory")) == 1
+
+
+def test_a_lookup_reads_the_slots_of_its_keys_from_sorted_files(spark, table, tmp_path):
+    lookup = LookupTable(spark, str(tmp_path / "lookup"), "id bigint, slot int, bucket int", "id", 4)
+    lookup.fill_once(spark.range(10_000))
+    lookup.fill_once(spark.range(1))
+    found = lookup.around(table("id int", [(77,)]))
+    (path,) = found.inputFiles()
+    slots = pq.read_table(path.removeprefix("file://"), partitioning=None)["slot"].to_pylist()
+    assert (77,) in rows_of(found) and found.count() < 100 and slots == sorted(slots)
+    assert lookup.around(table("id int", [])).isEmpty()
+
+
+def test_a_restart_writes_the_lookup_of_authors_again_only_if_they_have_changed(spark, table, tmp_path):
+    def start(feed, output):
+        paintings = table("image_id bigint, filename string, eng_author string", [(1, "a", next(authors))])
+        return totals.start_object_totals(spark, feed, paintings, output)
+
+    authors = iter(["Roe", "Roe", "Poe"])
+    deliveries = [[(1, box_idx, 0, "dog", 0.5, 0.0, 0.0, 1.0, 1.0, moment(0))] for box_idx in range(3)]
+    output = deliver(tmp_path, "detections", deliveries, start, crash=False)
+    assert_rows(totals.OBJECT_TOTALS.read(spark, output).select("author", "boxes"), [("Roe", 2), ("Poe", 1)])
+    assert len(list(Path(output, "lookups").rglob("*.parquet"))) == 2
+
+
 def test_a_failing_model_does_not_stop_the_bot(spark, collection, tmp_path):
     def unavailable(background: str, question: str) -> str:
         raise RuntimeError("unavailable")
