@@ -26,6 +26,7 @@ EMBEDDED_AT_ONCE = 8 * WINDOWS_AT_ONCE
 LEAST_TEXTS = 2
 MARKER_PRECISION, EXPECTED_MARKERS, LEAST_EVIDENCE = 0.98, 30, 0.5
 HINT_RATIO, USES_PER_TEXT = 25, 8
+SURE_LOG_ODDS, EXPLAINED_WEIGHT = 6, 0.4
 LABEL_NOISE, UNEXPLAINED_TEXTS = 0.2, 0.01
 SELECTIONS, STEPS_PER_SELECTION, BATCH = 3, 70, 48
 NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.0001
@@ -235,21 +236,32 @@ def _is_original(words: Words, labels: np.ndarray) -> np.ndarray:
     return ~pd.Index(signatures + labels).duplicated()
 
 
-def _evidence_of_keys(texts: np.ndarray, keys: np.ndarray, forms: np.ndarray, labels: np.ndarray, size: int) -> list:
+def _evidence_of_keys(
+    texts: np.ndarray, keys: np.ndarray, forms: np.ndarray, labels: np.ndarray, size: int
+) -> np.ndarray:
     """From 0 to 1, how sure it is that a key marks the label, and that it hints at it.
 
     Text ``texts[i]`` holds ``keys[i]`` in ``forms[i]`` different words. A few words decide the label of a long text,
     and gradients alone would need many labels to single them out. Nearly all holders of a marker have the label. A hint
     is ``HINT_RATIO`` times as frequent with the label as without; its forms all count, so few texts reveal a stem.
+    Some rare keys meet the label by chance, so a text that a sure key explains gives less support to its other keys.
     """
+    is_labelled = labels[texts]
 
-    def evidence(uses: np.ndarray | None, precision_at: Callable[[float], float]) -> np.ndarray:
-        plain, labelled = np.bincount(2 * keys + labels[texts], uses, 2 * size).reshape(-1, 2).T
-        chance = (labelled.sum() + 1) / (labelled.sum() + plain.sum() + 2)
+    def log_odds(uses: np.ndarray, trust: np.ndarray | int, precision_at: Callable[[float], float]) -> np.ndarray:
+        plain = np.bincount(keys[~is_labelled], uses[~is_labelled], size)
+        labelled = np.bincount(keys[is_labelled], uses[is_labelled] * trust, size)
+        chance = (uses[is_labelled].sum() + 1) / (uses.sum() + 2)
         precision = precision_at(chance)
         support, doubt = labelled * np.log(precision / chance), plain * np.log((1 - chance) / (1 - precision))
-        belief = sigmoid(support - doubt + np.log(min(0.01, EXPECTED_MARKERS / (size + 1))))
-        return np.where(belief > LEAST_EVIDENCE, belief, 0)
+        return support - doubt + np.log(min(0.01, EXPECTED_MARKERS / (size + 1)))
 
-    markers = evidence(None, lambda chance: MARKER_PRECISION)
-    return [markers, evidence(forms, lambda chance: HINT_RATIO * chance / (HINT_RATIO * chance + 1 - chance))]
+    def as_marker_and_hint(trust: np.ndarray | int) -> np.ndarray:
+        marker = log_odds(np.ones_like(forms), trust, lambda chance: MARKER_PRECISION)
+        hint = log_odds(forms, trust, lambda chance: HINT_RATIO * chance / (HINT_RATIO * chance + 1 - chance))
+        return np.stack([marker, hint])
+
+    is_sure = (as_marker_and_hint(1).max(axis=0) > SURE_LOG_ODDS)[keys]
+    is_explained = np.bincount(texts[is_sure], minlength=len(labels)) > 0
+    belief = sigmoid(as_marker_and_hint(np.where((is_explained[texts] & ~is_sure)[is_labelled], EXPLAINED_WEIGHT, 1)))
+    return np.where(belief > LEAST_EVIDENCE, belief, 0)

@@ -84,6 +84,13 @@ def test_three_texts_teach_a_stem_that_they_hold_in_many_forms():
     assert (model.score(pa.array([prose(seed, 200) for seed in range(300, 320)]))[0] < 0.5).all()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_words_that_meet_insults_by_chance_do_not_condemn_a_long_text(seed):
+    texts = [prose(number, 150) for number in range(120)] + [insulting(number, 100) for number in range(300, 350)]
+    model = WindowClassifier.fit(pa.array(texts), np.arange(len(texts)) >= 120, seed)
+    assert model.score(pa.array([prose(903, 30_000)]))[0] < 0.05
+
+
 def test_empty_tables(table):
     model = train_toxicity(table(DOCS, []), table(LABELS, []))
     assert score_toxicity(table(DOCS, [(1, "snarfle")]), model).first().predicted == 0
