@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from artloom.llm.arrays import counted, owners, spans
 from artloom.llm.gathering import bounded_sample
-from artloom.llm.links import LINK_SUMMARY, resolve_links, summarize_links
+from artloom.llm.links import LINK_SUMMARY, as_nodes, resolve_links, summarize_links
 from artloom.llm.multi_index import MultiIndex
 from artloom.operators.skew import cogroup_in_tiles, skew_join
 from artloom.operators.tasks import append_columns, in_slices, map_batches
@@ -47,7 +47,8 @@ def embedding_duplicates(
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero or holds a null or
     non-finite value; without an id its component is null and it is kept. Vectors of different lengths never link.
-    Every row gets a result; a repeated row counts as a copy. An empty table gives no rows. Other columns are ignored.
+    Every row gets a result; a repeated row counts as a copy, and different vectors under one id are judged apart. An
+    empty table gives no rows. Other columns are ignored.
     """
     rows = vectors.select(
         F.col("vec_id").cast("bigint"),
@@ -57,21 +58,22 @@ def embedding_duplicates(
     )
     apart = rows.where(f"NOT {_CAN_LINK}").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     classes = rows.where(_CAN_LINK).groupBy(*_DIGEST, "label", "embedding")
-    classes = classes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    classes = saved(classes.withColumn("width", F.size("embedding")), "vector-classes")
+    classes = classes.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    classes = as_nodes(classes.withColumn("width", F.size("embedding")), "vector-classes")
 
     results, recall = apart, None
     largest_label = classes.groupBy("label").count().agg(F.max("count")).first()[0]
     if largest_label:
-        comparable = classes.select("node", "embedding", F.xxhash64("label", "width").alias("space"))
-        sample = bounded_sample(comparable, ["node"], sample_rows).toArrow().combine_chunks().to_batches()[0]
+        comparable = classes.select("first", "embedding", F.xxhash64("label", "width").alias("space"), "node")
+        sample = bounded_sample(comparable, ["first"], sample_rows).toArrow().combine_chunks().to_batches()[0]
         width = math.ceil(np.median(sample["embedding"].value_lengths()) / 2) * 2
         points = _unit_rows(sample["embedding"], width)
         index = MultiIndex.fit(points, math.ceil(math.sqrt(largest_label / CELL_ROWS)))
         visits, recall = _calibrate(index, sample.slice(0, recall_queries), comparable, threshold, target_recall)
 
-        summaries = _search(classes.drop(*_DIGEST), index, visits, threshold, tile_rows)
-        resolved = resolve_links(classes.select(*_DIGEST, "node", "copies"), summaries)
+        summaries = _search(classes.drop(*_DIGEST, "first"), index, visits, threshold, tile_rows)
+        resolved = resolve_links(classes.select(*_DIGEST, "node", "copies", "first"), summaries)
+        resolved = resolved.withColumnRenamed("leader", "component_id")
         results = skew_join(rows.where(_CAN_LINK), resolved, _DIGEST).select(*apart.columns).union(apart)
     return results.withColumns(
         {"kept": F.expr("vec_id <=> component_id"), "measured_recall": F.lit(recall).cast("double")}

@@ -21,24 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.llm.arrays import binary_column, counted, list_column, mix, offsets_of, owners, row_sums, spans
-from artloom.llm.links import LINK_SUMMARY, resolve_links, summarize_links
+from artloom.llm.links import LINK_SUMMARY, as_nodes, resolve_links, summarize_links
 from artloom.llm.shingles import HASH_BITS, HASH_MASK, LEVEL_SHIFT, count_frequencies, shingle_sets
 from artloom.llm.texts import annotate
 from artloom.operators.skew import build_side, skew_join
 from artloom.operators.tasks import map_batches
 from artloom.sources.tables import saved, spread
 
-BLOCK_TOKENS = 1 << 18
+BLOCK_SETS, BLOCK_TOKENS = 1024, 1 << 18
 BROADCAST_IDS = 1_000_000
 COLUMNS_AT_ONCE = 4096
 SIZE_BAND = 1.25
+SKETCH_BITS = 22
 
 _PROFILE = "n_shingles bigint, digest_a bigint, digest_b bigint, grp bigint, shared bigint, rarest array<bigint>"
 _DIGEST = ["digest_a", "digest_b"]
+_ROW = ["doc_id", "text_hash"]
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = 1024, sketch_bits: int = 22
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    block_sets: int = BLOCK_SETS,
+    sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -48,9 +54,29 @@ def jaccard_join(
     compares about ``block_sets`` sets with as many; ``2 ** sketch_bits`` bytes of frequency levels are broadcast.
 
     A text with fewer words is one shingle. A null or blank text has none and links with nothing, and neither does a
-    row without an id, whose component is null. Every row gets a result; a repeated row counts as a copy. Texts of
-    any length are compared whole. An empty table gives no rows. Other columns are ignored.
+    row without an id, whose component is null. Every row gets a result; a repeated row counts as a copy, and different
+    texts under one id are judged apart. Texts of any length are compared whole. An empty table gives no rows. Other
+    columns are ignored.
     """
+    linked = _linked_rows(docs, width, threshold, block_sets, sketch_bits)
+    return linked.selectExpr("doc_id", "n_shingles", "leader.doc_id AS component_id", "n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with one row, that of the smallest id, left of each component of ``jaccard_join``.
+
+    The hash of the text breaks a tie. Rows that link with nothing all stay, whatever their id, and so do all columns.
+    """
+    linked = _linked_rows(docs, width, threshold, BLOCK_SETS, SKETCH_BITS).where("n_links > 0")
+    linked = build_side(linked.selectExpr(*_ROW, "struct(doc_id, text_hash) = leader AS leads"), BROADCAST_IDS)
+    rows, linked = docs.alias("given"), linked.alias("linked")
+    is_same = F.expr("bigint(given.doc_id) = linked.doc_id AND xxhash64(given.text) = linked.text_hash")
+    firsts = rows.join(linked.where("leads"), is_same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rows.join(linked, is_same, "left_anti").union(firsts)
+
+
+def _linked_rows(docs: DataFrame, width: int, threshold: float, block_sets: int, sketch_bits: int) -> DataFrame:
+    """Per row ``doc_id``, ``text_hash``, ``n_shingles``, ``n_links`` and its component's first row as ``leader``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
     least = Fraction(str(threshold)).limit_denominator(10**6)
@@ -64,29 +90,18 @@ def jaccard_join(
     def whole_sets(texts: pa.Array) -> list:
         return [binary_column(*shingle_sets(texts, width, frequencies.value))]
 
-    profiles = saved(annotate(docs, profile, _PROFILE, ["doc_id", "text_hash"]), "shingle-profiles")
+    profiles = saved(annotate(docs, profile, _PROFILE, _ROW), "shingle-profiles")
     can_link = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = saved(_classes(profiles.where(can_link)), "shingle-classes")
+    classes = as_nodes(_classes(profiles.where(can_link)), "shingle-classes")
     groups = saved(_groups(classes, block_sets), "shingle-groups")
     matrix = profiles.where(can_link).select(F.explode("rarest").alias("token"), "grp")
     roles = saved(_tile_roles(_qualifying_groups(matrix, groups, least)), "shingle-tiles")
 
     summaries = _open_tiles(_sets_in_tiles(docs, classes, roles, whole_sets), least)
-    resolved = resolve_links(classes.select(*_DIGEST, "node", "copies"), summaries)
+    resolved = resolve_links(classes.select(*_DIGEST, "node", "copies", F.struct(*_ROW).alias("first")), summaries)
     linked = skew_join(profiles.where(can_link), resolved, _DIGEST)
-    apart = profiles.where(~can_link).selectExpr("doc_id", "n_shingles", "doc_id", "0L")
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links").union(apart)
-
-
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one row, that of the smallest id, left of each component of ``jaccard_join``.
-
-    Rows that link with nothing all stay, and so do all columns.
-    """
-    linked = jaccard_join(docs, width, threshold).where("n_links > 0")
-    linked = build_side(linked.selectExpr("doc_id", "doc_id = component_id AS is_first"), BROADCAST_IDS)
-    firsts = docs.join(linked.where("is_first"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(linked, "doc_id", "left_anti").union(firsts).select(*(f"`{name}`" for name in docs.columns))
+    apart = profiles.where(~can_link).select(*_ROW, "n_shingles", F.lit(0), F.struct(*_ROW))
+    return linked.select(*_ROW, "n_shingles", "n_links", "leader").union(apart)
 
 
 def _profile(tokens: np.ndarray, offsets: np.ndarray, least: Fraction) -> list:
@@ -114,7 +129,9 @@ def _profile(tokens: np.ndarray, offsets: np.ndarray, least: Fraction) -> list:
 
 def _classes(profiles: DataFrame) -> DataFrame:
     return profiles.groupBy(*_DIGEST, "n_shingles", "grp", "shared").agg(
-        F.min("doc_id").alias("node"), F.min_by("text_hash", "doc_id").alias("text_hash"), F.count("*").alias("copies")
+        F.min("doc_id").alias("doc_id"),
+        F.min_by("text_hash", "doc_id").alias("text_hash"),
+        F.count("*").alias("copies"),
     )
 
 
@@ -167,14 +184,14 @@ def _tile_roles(pairs: DataFrame) -> DataFrame:
 def _sets_in_tiles(docs: DataFrame, classes: DataFrame, roles: DataFrame, whole_sets: Callable) -> DataFrame:
     """One row per tile with the whole ``sets`` of its one or two blocks."""
     wanted = skew_join(classes, roles.select("grp", "blocks").distinct(), "grp").selectExpr(
-        "node AS doc_id", "text_hash", "copies", "grp", "pmod(digest_b, blocks) AS block"
+        *_ROW, "node", "copies", "grp", "pmod(digest_b, blocks) AS block"
     )
-    texts = docs.join(build_side(wanted, BROADCAST_IDS), ["doc_id", "text_hash"])
-    sets = annotate(texts, whole_sets, "tokens binary", ["doc_id", "copies", "grp", "block"])
+    texts = docs.join(build_side(wanted, BROADCAST_IDS), _ROW)
+    sets = annotate(texts, whole_sets, "tokens binary", ["node", "copies", "grp", "block"])
     return (
         sets.join(build_side(roles.drop("blocks")), ["grp", "block"])
         .groupBy("tile")
-        .agg(F.collect_set(F.struct("is_opened", "doc_id", "copies", "tokens")).alias("sets"))
+        .agg(F.collect_set(F.struct("is_opened", "node", "copies", "tokens")).alias("sets"))
         .selectExpr("slice(tile, 1, 2) = slice(tile, 3, 2) AS is_one_block", "sets")
     )
 

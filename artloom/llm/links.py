@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.operators.components import connected_components, smallest_connected
+from artloom.operators.skew import skew_join
 from artloom.sources.tables import saved
 
 LINK_SUMMARY = "node bigint, n_links bigint, anchor bigint"
 
 
+def as_nodes(classes: DataFrame, purpose: str) -> DataFrame:
+    """Save classes of equal rows, each with a ``node`` number of its own. Unlike an id, it never repeats."""
+    return saved(classes.withColumn("node", F.monotonically_increasing_id()), purpose)
+
+
 def summarize_links(
     left: np.ndarray, right: np.ndarray, nodes: np.ndarray, copies: np.ndarray
 ) -> pa.RecordBatch:
@@ -29,16 +35,19 @@ def summarize_links(
 
 
 def resolve_links(classes: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to classes of equal rows, which have a ``node`` and ``copies``.
+    """Add ``n_links`` and ``leader`` to classes of equal rows, which have a ``node``, ``copies`` and a ``first`` row.
 
     ``summaries`` come from ``summarize_links`` and cover every link once. A row is also linked with its own copies.
+    ``leader`` is the smallest ``first`` that links lead to.
     """
     summaries = saved(summaries, "links")
     totals = summaries.groupBy("node").agg(F.sum("n_links").alias("outside"))
     components = connected_components(summaries.selectExpr("node AS a", "anchor AS b"))
+    members = saved(totals.join(components, "node").join(classes.select("node", "first"), "node"), "linked-classes")
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     return (
-        classes.join(totals.join(components, "node", "left"), "node", "left")
+        classes.join(skew_join(members.drop("first"), leaders, "component"), "node", "left")
         .withColumn("n_links", F.expr("copies - 1 + coalesce(outside, 0)"))
-        .withColumn("component_id", F.coalesce("component", "node"))
+        .withColumn("leader", F.coalesce("leader", "first"))
         .drop("outside", "component")
     )

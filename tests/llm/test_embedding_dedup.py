@@ -50,5 +50,11 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(table):
     assert_rows(embedding_duplicates(table(VECTORS, apart + linked)).drop("measured_recall"), expected)
 
 
+def test_different_vectors_under_one_id_are_judged_apart(table):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (2, [0.0, 1.0], 1), (3, [0.01, 1.0], 1), (3, [-1.0, 0.0], 1)]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (2, 1, 2, True), (3, 1, 2, False), (3, 0, 3, True)]
+    assert_rows(embedding_duplicates(table(VECTORS, rows)).drop("measured_recall"), expected)
+
+
 def test_an_empty_table(table):
     assert embedding_duplicates(table(VECTORS, [])).isEmpty()

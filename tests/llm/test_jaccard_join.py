@@ -37,6 +37,15 @@ def test_one_row_of_each_component_stays_with_all_its_columns(table):
     assert_rows(kept, [(*doc, "clash") for doc in docs[2:]])
 
 
+def test_different_texts_under_one_id_are_judged_apart(table):
+    a, b, c = (prose(seed, 300) for seed in range(3))
+    kept = [(1, a), (1, b), (5, c), (7, prose(3, 300))]
+    docs = table(DOCS, [*kept, (5, edited(a, 1, 2)), (6, edited(b, 1, 2)), (7, edited(c, 1, 2))])
+    expected = [(1, 1, 1), (1, 1, 1), (5, 5, 1), (7, 7, 0), (5, 1, 1), (6, 1, 1), (7, 5, 1)]
+    assert_rows(jaccard_join(docs).drop("n_shingles"), expected)
+    assert_rows(drop_near_duplicates(with_clashing_columns(docs, "text_hash")), [(*doc, "clash") for doc in kept])
+
+
 def test_an_empty_table_and_a_bad_threshold(table):
     assert jaccard_join(table(DOCS, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
