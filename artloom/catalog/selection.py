@@ -88,14 +88,19 @@ def images_by_classification(images: DataFrame, objects: DataFrame, selection: S
     """The rows of ``images`` whose ``objectid`` is a work of a selected type; all of them without a type filter."""
     if not selection.filters_type:
         return images
-    return skew_join(images, works_of_type(objects, selection), "objectid", "left_semi")
+    return _of_works(images, works_of_type(objects, selection), "left_semi")
 
 
 def images_by_artists(images: DataFrame, catalog: Catalog, selection: Selection) -> DataFrame:
     """The rows of ``images`` whose ``objectid`` is a work by a selected artist; all of them without such a filter."""
     if not selection.artists:
         return images
-    return skew_join(images, works_by_artists(catalog, selection), "objectid", "left_semi")
+    return _of_works(images, works_by_artists(catalog, selection), "left_semi")
+
+
+def _of_works(rows: DataFrame, works: DataFrame, how: str) -> DataFrame:
+    """Join on ``objectid``, which may be hot. Rows without one are dropped at the scan unless the join keeps them."""
+    return skew_join(rows if how == "left" else rows.where("objectid IS NOT NULL"), works, "objectid", how)
 
 
 def plan_download(catalog: Catalog, selection: Selection = Selection()) -> DataFrame:
@@ -107,7 +112,7 @@ def plan_download(catalog: Catalog, selection: Selection = Selection()) -> DataF
     images, works = fetchable_images(catalog.images), _described_works(catalog, selection)
     if works is not None:
         is_filtered = selection.filters_type or selection.artists
-        images = skew_join(images, works, "objectid", "inner" if is_filtered else "left")
+        images = _of_works(images, works, "inner" if is_filtered else "left")
     lacking = {name: F.lit(text) for name, text in UNDESCRIBED.items() if name not in images.columns}
     return images.withColumns(lacking).select(*MANIFEST_COLUMNS, "url")
 
@@ -126,7 +131,7 @@ def _described_works(catalog: Catalog, selection: Selection) -> DataFrame | None
 
     links = catalog.links
     if selection.artists:
-        links = skew_join(artist_links(links), works_by_artists(catalog, selection), "objectid", "left_semi")
+        links = _of_works(artist_links(links), works_by_artists(catalog, selection), "left_semi")
     credits = artist_credits(links, catalog.constituents)
     if works is None:
         return credits

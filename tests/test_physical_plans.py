@@ -51,6 +51,11 @@ def test_selection_filters_reach_the_scans(spark):
         assert condition in pushed
 
 
+@pytest.mark.parametrize("query", [catalog.download_plan, catalog.images_by_classification, catalog.images_by_artists])
+def test_images_without_a_work_are_dropped_at_the_scan(spark, query):
+    assert re.search(r"PushedFilters: .*IsNotNull\(depictstmsobjectid\)", plan(spark, query))
+
+
 def test_age_reports_do_not_read_the_score_maps(spark):
     (read,) = set(re.findall("ReadSchema: (.*)", plan(spark, faces.age_box_stats)))
     assert read == "struct<faces:array<struct<dominant_gender:string,age:double>>>"
