@@ -6,14 +6,18 @@ parts that grow with the corpus, and neither is ever held in one place:
 - a table with the exact count of every token, which is joined;
 - memory-mapped trie files (``ngram_trie``), one per shard of contexts, to which the trigrams travel.
 
+The contexts that end in a frequent token are salted over several shards. That token's bigram counts are summed over all
+of them and get a trie of their own, so the number of shards changes nothing but the rounding of the stored values.
+
 The tries predict one of ``2 ** 20`` hash classes of tokens, and a token's share of its class follows from the counts
 (Brown et al., 1992). That keeps the one table that every task maps, the classes, at a fixed size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from artloom.llm.arrays import added_up, counted, groups_of, list_column, mix, offsets_of, owners, row_sums, runs
-from artloom.llm.ngram_trie import ID_BITS, ID_MASK, Smoothing, TrigramTrie, trigram_keys
+from artloom.llm.ngram_trie import ID_BITS, ID_MASK, Smoothing, Tally, TrigramTrie, continuation_counts, trigram_keys
 from artloom.llm.store import create_folder, map_arrays, write_arrays
 from artloom.llm.texts import NON_SPACE, Words, text_chunks
-from artloom.operators.tasks import map_batches, map_ordered_groups, task_count
+from artloom.operators.tasks import map_batches, map_ordered_groups, records, task_count
 from artloom.sources.paths import qualified
 from artloom.sources.tables import saved, spread, write_table
 
@@ -33,7 +37,9 @@ END = 0
 CLASSES_FILE = "classes.arrow"
 COUNTED_KEYS = 1 << 20
 LOOKUP_TOKENS = 1 << 20
+SALTS_PER_SHARD = 4
 
+_NO_COUNTS = (np.empty(0, np.int64), np.empty(0, np.int64))
 _PART = (
     "doc_id bigint, text_hash bigint, volume bigint, is_first boolean, n_tokens bigint, n_known bigint, "
     "log_counts double, others array<bigint>"
@@ -68,6 +74,10 @@ class Classes:
         salts = (mix((keys >> ID_BITS).view(np.uint64)) >> 32).astype(np.uint32) % self.spreads[previous]
         return (previous * 2654435761 + salts) % self.totals[2]
 
+    def salted(self, previous: np.ndarray) -> np.ndarray:
+        """Whether the contexts that end in each id lie in more than one shard."""
+        return self.spreads[previous] > 1
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -85,6 +95,10 @@ class LanguageModel:
     def trie(self, shard: int) -> TrigramTrie:
         return TrigramTrie.from_arrays(map_arrays(self.folder, _trie_file(shard)))
 
+    def bigram_trie(self, previous: int) -> TrigramTrie:
+        """All bigrams that start with a salted id."""
+        return TrigramTrie.from_arrays(map_arrays(self.folder, _bigram_file(previous)))
+
     @property
     def train_tokens(self) -> int:
         return int(self.classes().totals[0])
@@ -117,16 +131,18 @@ def train_language_model(
         tallies = (counted(classes.trigrams(*_tokens(chunk["text"]))) for chunk in text_chunks(batches))
         for keys, times in added_up(tallies, COUNTED_KEYS):
             shares = groups_of(classes.shards(keys))
-            rows = [(shard, _pack(keys[own]), _pack(np.cumsum(times[own]))) for shard, own in shares]
+            rows = [(shard, *_pack_tally(keys[own], times[own])) for shard, own in shares]
             yield pa.record_batch(list(zip(*rows)), names=["shard", "trigrams", "running_counts"])
 
     def build_trie(shares: Iterator[tuple]) -> Iterator[tuple]:
         shard, _, _ = next(shares)
-        tallies = ((_unpack(keys), np.diff(_unpack(running), prepend=0)) for _, keys, running in shares)
-        keys, times = next(added_up(tallies, math.inf), np.empty((2, 0), np.int64))
-        trie = TrigramTrie.estimate(keys, times, model.classes().unigrams, smoothing)
+        tallies = (_unpack_tally(keys, running) for _, keys, running in shares)
+        keys, times = next(added_up(tallies, math.inf), _NO_COUNTS)
+        classes, (pairs, seen) = model.classes(), continuation_counts(keys)
+        salted = classes.salted(pairs >> ID_BITS)
+        trie = TrigramTrie.from_tallies((pairs[~salted], seen[~salted]), (keys, times), classes.unigrams, smoothing)
         write_arrays(folder, _trie_file(shard), trie.arrays())
-        yield len(keys), len(trie.bigrams.codes), len(trie.trigrams.codes)
+        yield len(keys), len(trie.bigrams.codes), len(trie.trigrams.codes), *_pack_tally(pairs[salted], seen[salted])
 
     shares = map_batches(texts, count_trigrams, "shard bigint, trigrams binary, running_counts binary")
     # Every shard starts with a row without counts, so that one without trigrams gets its file too.
@@ -135,16 +151,40 @@ def train_language_model(
     shares = shares.selectExpr("*", "shard AS number", "trigrams IS NOT NULL AS has_counts")
     sizes = "trigrams_seen bigint, bigrams_stored bigint, trigrams_stored bigint"
     inputs = ["number", "trigrams", "running_counts"]
-    write_table(map_ordered_groups(shares, ["shard"], ["has_counts"], build_trie, inputs, sizes), folder, "shards")
+    output = f"{sizes}, salted_bigrams binary, running_counts binary"
+    built = map_ordered_groups(shares, ["shard"], ["has_counts"], build_trie, inputs, output)
+    _build_salted_bigrams(write_table(built, folder, "shards"), model, smoothing)
     return model
 
 
+def _build_salted_bigrams(shards: DataFrame, model: LanguageModel, smoothing: Smoothing) -> None:
+    """Sum the shards' continuation counts, and only then discount and prune. No trigram is in two shards."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in records(batch, batch.schema.names):
+                yield pa.record_batch(list(_unpack_tally(*packed)), names=["bigram", "n"])
+
+    def build_trie(rows: Iterator[tuple]) -> Iterator[tuple]:
+        pairs, seen = np.fromiter(chain.from_iterable(rows), np.int64).reshape(-1, 2).T
+        trie = TrigramTrie.from_tallies((pairs, seen), _NO_COUNTS, model.classes().unigrams, smoothing)
+        write_arrays(model.folder, _bigram_file(pairs[0] >> ID_BITS), trie.arrays())
+        yield len(pairs), len(trie.bigrams.codes)
+
+    parts = map_batches(shards.select("salted_bigrams", "running_counts"), unpack, "bigram bigint, n bigint")
+    sums = parts.groupBy("bigram").agg(F.sum("n").alias("n")).withColumn("previous", F.shiftright("bigram", ID_BITS))
+    sizes = "bigrams_seen bigint, bigrams_stored bigint"
+    built = map_ordered_groups(sums, ["previous"], ["bigram"], build_trie, ["bigram", "n"], sizes)
+    write_table(built, model.folder, "salted")
+
+
 def score_documents(docs: DataFrame, model: LanguageModel, volume_shards: int = 128) -> DataFrame:
     """Per document ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole ``text``. ``base_score`` is that of the add-one unigram
     model to which it backs off, and ``n_known`` counts the tokens that were seen in training. A document sends its
-    trigrams to the volumes of ``volume_shards`` tries that hold them, and a task maps one volume at a time.
+    trigrams to the volumes of ``volume_shards`` tries that hold them, and a task maps one volume at a time, with the
+    bigrams of the salted tokens in it.
 
     A null or blank text is the end token alone. Rows with the same id, null included, and the same text give one
     result. An empty table gives no rows. Other columns are ignored.
@@ -156,14 +196,13 @@ def score_documents(docs: DataFrame, model: LanguageModel, volume_shards: int =
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, trie = model.classes(), lru_cache(volume_shards)(model.trie)
+        bigram_trie = lru_cache(2 * SALTS_PER_SHARD * volume_shards)(model.bigram_trie)
         for batch in batches:
             for first, length in zip(*runs(offsets_of(batch["n_tokens"].to_numpy())[:-1] // LOOKUP_TOKENS)):
                 asked = batch.slice(first, length)
                 keys = np.concatenate([_unpack(packed) for packed in asked["trigrams"].to_pylist()])
                 keys, places = np.unique(keys, return_inverse=True)
-                gains = -classes.unigrams[keys & ID_MASK].astype(np.float64)
-                for shard, own in groups_of(classes.shards(keys)):
-                    gains[own] += trie(shard).log_probabilities(keys[own], classes.unigrams)
+                gains = _log_probabilities(keys, classes, trie, bigram_trie) - classes.unigrams[keys & ID_MASK]
                 totals = np.add.reduceat(gains[places], offsets_of(asked["n_tokens"].to_numpy())[:-1])
                 yield asked.drop_columns("trigrams").append_column("gain", pa.array(totals))
 
@@ -176,6 +215,22 @@ def score_documents(docs: DataFrame, model: LanguageModel, volume_shards: int =
     return _add_up(saved(answers, "trigram-answers"), model)
 
 
+def _log_probabilities(
+    keys: np.ndarray, classes: Classes, trie: Callable[[int], TrigramTrie], bigram_trie: Callable[[int], TrigramTrie]
+) -> np.ndarray:
+    """The log10 probability of the last class of each of the sorted trigram ``keys``."""
+    logs, previous = np.empty(len(keys)), keys >> 2 * ID_BITS
+    is_salted = classes.salted(previous)
+    salted = np.flatnonzero(is_salted)
+    for frequent, own in groups_of(previous[salted]):
+        logs[salted[own]] = bigram_trie(frequent).bigram_log_probabilities(keys[salted[own]], classes.unigrams)
+    for shard, own in groups_of(classes.shards(keys)):
+        plain = own[~is_salted[own]]
+        logs[plain] = trie(shard).bigram_log_probabilities(keys[plain], classes.unigrams)
+        logs[own] = trie(shard).interpolate(keys[own], logs[own])
+    return logs
+
+
 def _add_up(answers: DataFrame, model: LanguageModel) -> DataFrame:
     """Look up the tokens that do not lead their class, and sum each document's parts."""
     counts = answers.sparkSession.read.schema("token bigint, n bigint").parquet(f"{model.folder}/tokens")
@@ -222,13 +277,14 @@ def _classes(counts: DataFrame, shard_tokens: int) -> Classes:
     shards = max(1, math.ceil(tokens / shard_tokens))
 
     by_frequency = np.argsort(-mass, kind="stable")
+    spreads = np.ceil(SALTS_PER_SHARD * mass[by_frequency] / shard_tokens).clip(1, shards)
     mass = np.maximum(mass[by_frequency], 1)
     return Classes(
         np.argsort(by_frequency).astype(np.int32),
         leaders,
         leader_counts,
         np.log10(mass / (tokens + distinct + 1)).astype(np.float32),
-        np.minimum(np.ceil(4 * mass / shard_tokens), shards).astype(np.uint32),
+        spreads.astype(np.uint32),
         np.array([tokens, distinct, shards]),
     )
 
@@ -266,6 +322,10 @@ def _trie_file(shard: int) -> str:
     return f"trie-{shard:08d}.arrow"
 
 
+def _bigram_file(previous: int) -> str:
+    return f"bigrams-{previous:08d}.arrow"
+
+
 @lru_cache
 def _codecs() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
     return zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
@@ -281,3 +341,11 @@ def _pack(ascending: np.ndarray) -> bytes:
 def _unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(_codecs()[1].decompress(packed), np.uint8).reshape(8, -1)
     return np.frombuffer(planes.T.tobytes(), np.int64).cumsum()
+
+
+def _pack_tally(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    return _pack(keys), _pack(np.cumsum(counts))
+
+
+def _unpack_tally(keys: bytes, running_counts: bytes) -> Tally:
+    return _unpack(keys), np.diff(_unpack(running_counts), prepend=0)

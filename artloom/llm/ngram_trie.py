@@ -17,6 +17,8 @@ ID_BITS = 20
 ID_MASK = (1 << ID_BITS) - 1
 ABSENT = -1
 
+Tally = tuple[np.ndarray, np.ndarray]
+
 
 def trigram_keys(earlier: np.ndarray, previous: np.ndarray, predicted: np.ndarray) -> np.ndarray:
     return (previous << ID_BITS | earlier) << ID_BITS | predicted
@@ -86,7 +88,10 @@ class Level:
 
 @dataclass(frozen=True)
 class TrigramTrie:
-    """The context levels hold log10 back-off weights, and the n-gram levels below them log10 probabilities."""
+    """The context levels hold log10 back-off weights, the bigrams log10 probabilities, the trigrams log10 masses.
+
+    A trigram is interpolated only when it is looked up, so its bigram may lie in another trie.
+    """
 
     short_contexts: Level
     bigrams: Level
@@ -98,7 +103,12 @@ class TrigramTrie:
         cls, keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, smoothing: Smoothing
     ) -> "TrigramTrie":
         """Build from distinct sorted trigram ``keys``; ``unigrams`` holds the log10 probability of every id."""
-        pairs, contexts_seen = counted(_bigram_keys(keys))
+        return cls.from_tallies(continuation_counts(keys), (keys, counts), unigrams, smoothing)
+
+    @classmethod
+    def from_tallies(cls, bigrams: Tally, trigrams: Tally, unigrams: np.ndarray, smoothing: Smoothing) -> "TrigramTrie":
+        """Build from continuation counts and trigram counts. Each must hold all n-grams of its contexts."""
+        (pairs, contexts_seen), (keys, counts) = bigrams, trigrams
         pair_mass, short, short_backoff = _discounted(pairs, contexts_seen, smoothing)
         short_of_pair = np.searchsorted(short, pairs >> ID_BITS)
         pair_probability = pair_mass + short_backoff[short_of_pair] * 10.0 ** unigrams[pairs & ID_MASK]
@@ -106,12 +116,11 @@ class TrigramTrie:
         mass, long, long_backoff = _discounted(keys, counts, smoothing)
         keys, mass = keys[mass > 0], mass[mass > 0]
         long, long_backoff = long[long_backoff < 1], long_backoff[long_backoff < 1]
-        long_of_key = np.searchsorted(long, keys >> ID_BITS)
-        probability = mass + long_backoff[long_of_key] * pair_probability[np.searchsorted(pairs, _bigram_keys(keys))]
 
-        is_needed = short_backoff < 1
-        is_needed[np.searchsorted(short, long >> ID_BITS)] = True
-        short, short_backoff = short[is_needed], short_backoff[is_needed]
+        weighted, weights = short[short_backoff < 1], short_backoff[short_backoff < 1]
+        short = np.union1d(weighted, long >> ID_BITS)
+        short_backoff = np.ones(len(short))
+        short_backoff[np.searchsorted(short, weighted)] = weights
         pairs, pair_probability = pairs[pair_mass > 0], pair_probability[pair_mass > 0]
 
         def level(entries: np.ndarray, values: np.ndarray, parents: np.ndarray) -> Level:
@@ -122,7 +131,7 @@ class TrigramTrie:
             level(short, short_backoff, np.zeros(1, np.int64)),
             level(pairs, pair_probability, short),
             level(long, long_backoff, short),
-            level(keys, probability, long),
+            level(keys, mass, long),
         )
 
     @classmethod
@@ -135,19 +144,33 @@ class TrigramTrie:
 
     def log_probabilities(self, keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
         """The log10 probability of each trigram's last token. Sorted ``keys`` are answered fastest."""
-        predicted = keys & ID_MASK
-        long_firsts, long_sizes = runs(keys >> ID_BITS)
-        contexts = keys[long_firsts] >> ID_BITS
-        short_firsts, short_sizes = runs(contexts >> ID_BITS)
-        short = self.short_contexts.find(np.zeros_like(short_firsts), contexts[short_firsts] >> ID_BITS)
-        short = np.repeat(short, short_sizes)
-        long = self.long_contexts.find(short, contexts & ID_MASK)
-        short, long = np.repeat(short, long_sizes), np.repeat(long, long_sizes)
+        return self.interpolate(keys, self.bigram_log_probabilities(keys, unigrams))
 
+    def bigram_log_probabilities(self, keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """The log10 probability of each trigram's last token, given only the token before it."""
+        short, predicted = self._short_nodes(keys >> 2 * ID_BITS), keys & ID_MASK
         backed_off = self.short_contexts.values(short, 0.0) + unigrams[predicted]
-        by_bigram = self.bigrams.values(self.bigrams.find(short, predicted), backed_off)
-        backed_off = self.long_contexts.values(long, 0.0) + by_bigram
-        return self.trigrams.values(self.trigrams.find(long, predicted), backed_off)
+        return self.bigrams.values(self.bigrams.find(short, predicted), backed_off)
+
+    def interpolate(self, keys: np.ndarray, by_bigram: np.ndarray) -> np.ndarray:
+        """``log_probabilities`` from the ``bigram_log_probabilities`` of whichever trie holds the bigrams."""
+        firsts, sizes = runs(keys >> ID_BITS)
+        contexts = keys[firsts] >> ID_BITS
+        long = np.repeat(self.long_contexts.find(self._short_nodes(contexts >> ID_BITS), contexts & ID_MASK), sizes)
+        logs = self.long_contexts.values(long, 0.0) + by_bigram
+        nodes = self.trigrams.find(long, keys & ID_MASK)
+        stored = np.flatnonzero(nodes != ABSENT)
+        logs[stored] = np.log10(10.0 ** logs[stored] + 10.0 ** self.trigrams.values(nodes[stored], 0.0))
+        return logs
+
+    def _short_nodes(self, previous: np.ndarray) -> np.ndarray:
+        firsts, sizes = runs(previous)
+        return np.repeat(self.short_contexts.find(np.zeros_like(firsts), previous[firsts]), sizes)
+
+
+def continuation_counts(keys: np.ndarray) -> Tally:
+    """The sorted bigrams in which distinct trigram ``keys`` end, and after how many different tokens each stands."""
+    return counted(_bigram_keys(keys))
 
 
 def _bigram_keys(keys: np.ndarray) -> np.ndarray:

@@ -72,6 +72,19 @@ def test_scores_of_odd_rows_with_many_shards_and_volumes(spark, table, tmp_path)
     assert all(row.score < 0 and math.isfinite(row.perplexity) for row in by_id.values())
 
 
+def test_scores_do_not_depend_on_the_size_of_the_shards(table, tmp_path):
+    # Each noun follows "the" in three contexts only, which small shards keep apart.
+    texts = [f"verb{n} the noun{n % 200}" for n in range(600)] + ["verb0 the noun0"] * 3
+    training = table(DOCS, list(enumerate(texts)))
+    docs = table(DOCS, list(enumerate([*texts[:200], "unseen the noun7", "verb1 the verb2", "the the the"])))
+    whole, split = (train_language_model(training, str(tmp_path / f"{n}"), shard_tokens=n) for n in (1 << 20, 64))
+    assert whole.shards == 1 and split.classes().spreads.max() > 30
+
+    expected, found = (score_documents(docs, model).orderBy("doc_id").collect() for model in (whole, split))
+    # Four tokens, each rounded to one byte in both models.
+    assert [row.score for row in found] == pytest.approx([row.score for row in expected], abs=4 * 0.015)
+
+
 def test_empty_tables(table, tmp_path):
     model = train_language_model(table(DOCS, []), str(tmp_path / "model"))
     assert_rows(score_documents(table(DOCS, [(1, "two words")]), model), [(1, 3, 0, 0.0, 0.0, 1.0)])
