@@ -22,6 +22,7 @@ LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst))
 TERM_BITS = 18
 TERMS = 1 << TERM_BITS
 PASSAGES_AT_ONCE = 4096
+WINDOW_WORDS_AT_ONCE = 1 << 18
 
 
 def scan_licenses(
@@ -40,6 +41,10 @@ def scan_licenses(
     the nearest directory above it that has one. A licence file that matches nothing is ``NOASSERTION``, and still hides
     those farther up. Without any of this the four columns are null.
 
+    A notice need not line up with any of these: each template is also compared with every window of as many words as
+    it has. Of a run of neighbouring windows that reach ``threshold`` the best counts, unless another template is nearer
+    to it. A window can end anywhere, so it must hold those words of the licence's name that the template uses.
+
     A null or blank text matches nothing, and long texts are searched whole. A file with a null path can only have its
     own notice. Ties go to the earlier template, passage and path. Every row gets a result, an empty table none. Other
     columns are ignored; a kept column with the name of a result column is replaced.
@@ -59,8 +64,8 @@ def scan_licenses(
         return holders
 
     holders = summed_counters(files.select("text"), count_holders, TERMS + 1)
-    matcher = _Matcher.of(wordings, vocabulary, 1 + np.log((1 + holders[TERMS]) / (1 + holders[:TERMS])))
-    shipped, names = files.sparkSession.sparkContext.broadcast(matcher), [name for name, _ in templates]
+    names, idf = [name for name, _ in templates], 1 + np.log((1 + holders[TERMS]) / (1 + holders[:TERMS]))
+    shipped = files.sparkSession.sparkContext.broadcast(_Matcher.of(names, wordings, vocabulary, idf))
 
     def match(texts: pa.Array) -> list[pa.Array]:
         found, scores = shipped.value.match(texts, threshold)
@@ -115,9 +120,41 @@ def _unit_vectors(rows: np.ndarray, terms: np.ndarray, idf: np.ndarray) -> tuple
     return rows, terms, weights / lengths[rows], lengths
 
 
+class _Windows:
+    """Every run of ``width`` words, by its first word. Its sums follow from the words that enter and leave."""
+
+    def __init__(self, terms: np.ndarray, width: int, idf: np.ndarray) -> None:
+        self.terms, self.width = terms, width
+        keys = np.sort(terms << 32 | np.arange(len(terms)))
+        places, ranks = keys & 0xFFFFFFFF, np.arange(len(keys))
+        # How often a word's term occurs in the window that ends with the word, and in the one that starts with it.
+        repeats = np.empty((2, len(keys)), np.int32)
+        repeats[0, places] = ranks + 1 - np.searchsorted(keys, keys - width, "right")
+        repeats[1, places] = np.searchsorted(keys, keys + width) - ranks
+        damped, rarity = np.append(0, 1 + np.log(np.arange(1, width + 1))), idf[terms]
+        self.steps = np.diff(damped, prepend=0)[repeats] * rarity
+        self.lengths = np.sqrt(self._sums(*(np.diff(damped**2, prepend=0)[repeats] * rarity**2)))
+
+    def cosines(self, unit_vector: np.ndarray) -> np.ndarray:
+        """The last weight of ``unit_vector`` stands for all terms beyond it."""
+        return self._sums(*(self.steps * unit_vector.take(self.terms, mode="clip"))) / self.lengths
+
+    def hold(self, term: int) -> np.ndarray:
+        is_term = (self.terms == term).astype(np.int8)
+        return self._sums(is_term, is_term) > 0
+
+    def _sums(self, entering: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+        changes = entering.copy()
+        changes[self.width :] -= leaving[: -self.width]
+        return np.cumsum(changes)[self.width - 1 :]
+
+
 @dataclass(frozen=True)
 class _Matcher:
-    """The templates' vectors as posting lists: term ``t`` has the entries ``offsets[t]`` to ``offsets[t + 1]``."""
+    """The templates' vectors as posting lists: term ``t`` has the entries ``offsets[t]`` to ``offsets[t + 1]``.
+
+    By template: the ``lengths`` of the vectors, the ``widths`` in words, and the terms ``naming`` the licence.
+    """
 
     vocabulary: pd.Index
     idf: np.ndarray
@@ -125,40 +162,89 @@ class _Matcher:
     templates: np.ndarray
     weights: np.ndarray
     lengths: np.ndarray
+    widths: np.ndarray
+    naming: list[np.ndarray]
 
     @classmethod
-    def of(cls, wordings: Words, vocabulary: pd.Index, idf: np.ndarray) -> "_Matcher":
+    def of(cls, names: Sequence[str], wordings: Words, vocabulary: pd.Index, idf: np.ndarray) -> "_Matcher":
         rows, terms, weights, lengths = _unit_vectors(owners(wordings.counts), _terms(wordings, vocabulary), idf)
-        order = np.argsort(terms, kind="stable")
-        return cls(vocabulary, idf, offsets_of(np.bincount(terms)), rows[order], weights[order], lengths)
+        titles = Words.of(pc.replace_substring_regex(pa.array(names, pa.string()), r"\b\d+\b", ""), ALPHANUMERIC)
+        titles = np.split(_terms(titles, vocabulary), titles.offsets[1:-1])
+        naming = [np.intersect1d(title, terms[rows == row]) for row, title in enumerate(titles)]
+        order, offsets = np.argsort(terms, kind="stable"), offsets_of(np.bincount(terms))
+        return cls(vocabulary, idf, offsets, rows[order], weights[order], lengths, wordings.counts, naming)
 
     def match(self, texts: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """Each text's winning template, or -1, and its cosine."""
+        winners, scores, covered = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
+        for text, template, cosine in self._all_matches(texts, threshold):
+            if cosine * self.lengths[template] > covered[text]:
+                winners[text], scores[text], covered[text] = template, cosine, cosine * self.lengths[template]
+        return winners, np.minimum(scores, 1)
+
+    def _all_matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple[int, int, float]]:
         lines = pc.split_pattern(texts.fill_null(""), "\n")
         words, text_of_line = Words.of(lines.flatten(), ALPHANUMERIC), owners(lines.value_lengths().to_numpy())
         terms, paragraph_of_line = _terms(words, self.vocabulary), np.cumsum(words.counts == 0) + text_of_line
-        winners, scores, covered = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
         for passage_of_line in (np.arange(len(text_of_line)), paragraph_of_line, text_of_line):
             for passage, template, cosine in self._matches(np.repeat(passage_of_line, words.counts), terms, threshold):
-                text = text_of_line[np.searchsorted(passage_of_line, passage)]
-                if cosine * self.lengths[template] > covered[text]:
-                    winners[text], scores[text], covered[text] = template, cosine, cosine * self.lengths[template]
-        return winners, np.minimum(scores, 1)
+                yield text_of_line[np.searchsorted(passage_of_line, passage)], template, cosine
+
+        text_of_word = np.repeat(text_of_line, words.counts)
+        for template, starts in self._best_windows(text_of_word, terms, threshold):
+            for some in np.array_split(starts, 1 + len(starts) * self.widths[template] // WINDOW_WORDS_AT_ONCE):
+                widths = np.full(len(some), self.widths[template])
+                for window, nearest, cosine in self._matches(owners(widths), terms[spans(some, widths)], threshold):
+                    if nearest == template:
+                        yield text_of_word[some[window]], template, cosine
+
+    def _best_windows(self, texts: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Per template, where the best window of each run of windows that reach ``threshold`` starts."""
+        sizes = np.bincount(texts)
+        hopeful, offsets = np.zeros((len(sizes), len(self.widths)), bool), offsets_of(sizes)
+        # No window's cosine exceeds the length of the part of the template whose terms occur in the text.
+        is_known = terms < len(self.vocabulary)
+        rows, present, _ = _term_counts(texts[is_known], terms[is_known])
+        for some, shares in self._products(rows, present, np.ones(len(rows)), self.weights**2):
+            hopeful[some] = (shares >= threshold**2 - 1e-9) & (sizes[some, None] > self.widths) & (self.widths > 0)
+
+        term_of_entry = owners(np.diff(self.offsets))
+        for width in np.unique(self.widths[hopeful.any(axis=0)]):
+            wanted = hopeful & (self.widths == width)
+            searched = np.flatnonzero(wanted.any(axis=1))
+            places = spans(offsets[searched], sizes[searched])
+            windows = _Windows(terms[places], width, self.idf)
+            in_one_text = texts[places[: len(places) - width + 1]] == texts[places[width - 1 :]]
+            for template in np.flatnonzero(wanted.any(axis=0)):
+                own = self.templates == template
+                cosines = windows.cosines(np.bincount(term_of_entry[own], self.weights[own], len(self.vocabulary) + 1))
+                reached = in_one_text & (cosines >= threshold)
+                for term in self.naming[template] if reached.any() else ():
+                    reached &= windows.hold(term)
+                if len(starts := np.flatnonzero(reached)):
+                    run = starts - np.arange(len(starts))
+                    yield template, places[starts[np.lexsort((-cosines[starts], run))[runs(run)[0]]]]
 
     def _matches(self, rows: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         rows, terms, weights, _ = _unit_vectors(rows, terms, self.idf)
         # No cosine exceeds the length of the part of a vector that lies in the templates' vocabulary.
         is_known = terms < len(self.vocabulary)
         hopeful = is_known & (np.bincount(rows, weights**2 * is_known) >= threshold**2 - 1e-9)[rows]
-        rows, terms, weights = rows[hopeful], terms[hopeful], weights[hopeful]
+        for some, cosines in self._products(rows[hopeful], terms[hopeful], weights[hopeful], self.weights):
+            matched = cosines.max(axis=1) >= threshold
+            yield from zip(some[matched], cosines[matched].argmax(axis=1), cosines[matched].max(axis=1))
+
+    def _products(
+        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, posted: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some rows at a time, and their dot products with all templates, whose entries have the ``posted`` weights."""
         firsts, sizes = runs(rows)
         for start in range(0, len(firsts), PASSAGES_AT_ONCE):
             some = slice(start, start + PASSAGES_AT_ONCE)
             cells = spans(firsts[some], sizes[some])
             postings = np.diff(self.offsets)[terms[cells]]
             entries = spans(self.offsets[terms[cells]], postings)
-            pairs = np.repeat(owners(sizes[some]), postings) * len(self.lengths) + self.templates[entries]
-            products = np.repeat(weights[cells], postings) * self.weights[entries]
-            cosines = np.bincount(pairs, products, len(sizes[some]) * len(self.lengths)).reshape(len(sizes[some]), -1)
-            matched = cosines.max(axis=1) >= threshold
-            yield from zip(rows[firsts[some]][matched], cosines[matched].argmax(axis=1), cosines[matched].max(axis=1))
+            pairs = np.repeat(owners(sizes[some]), postings) * len(self.widths) + self.templates[entries]
+            products = np.repeat(weights[cells], postings) * posted[entries]
+            sums = np.bincount(pairs, products, len(sizes[some]) * len(self.widths))
+            yield rows[firsts[some]], sums.reshape(len(sizes[some]), -1)

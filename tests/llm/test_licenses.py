@@ -1,6 +1,7 @@
 import math
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.compare import assert_rows
 from tests.llm.samples import prose, with_clashing_columns
 
 FILES = "doc_id bigint, path string, text string"
+LICENSE_FILES = Path(__file__).parent / "license_files"
 
 
 def longest_wording(name: str) -> str:
@@ -55,5 +57,53 @@ def test_the_score_is_the_tf_idf_cosine(table):
     assert [row.score for row in found.orderBy("doc_id").collect()] == [pytest.approx(cosine), None, None]
 
 
+def test_whole_licences_and_notices_are_found_wherever_they_stand(table):
+    # The text around the licences and notices is made up, and so is the Acme License.
+    lesser = (
+        "# This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser\n"
+        "# General Public License as published by the Free Software Foundation; either version 2.1 of the License,\n"
+        "# or (at your option) any later version."
+    )
+    cases = [
+        ("LGPL-2.1", f"{prose(0, 40)}\n{lesser}\n{prose(1, 40)}"),
+        ("MIT", f"{prose(1, 10)} Released under the MIT License. {prose(2, 10)}"),
+        ("CC-BY-4.0", f"{prose(3, 30)} Licensed under CC\nBY 4.0. {prose(4, 30)}"),
+        ("CC-BY-NC-4.0", f"{prose(5, 30)} Licensed under CC BY-NC 4.0."),
+        (None, f"{prose(6, 30)} Released under the Acme License. {prose(7, 30)}"),
+        (None, f"{prose(8, 30)} was released under the license of {prose(9, 30)}"),
+    ]
+    wholes = [(path.stem, path.read_text()) for path in sorted(LICENSE_FILES.iterdir())]
+    wholes += [(name, longest_wording(name)) for name in dict(TEMPLATES)]
+    for seed, (name, whole) in enumerate(wholes):
+        dense = "\n".join(line for line in ["All rights reserved.", *whole.splitlines()] if line.strip())
+        commented = f"{prose(seed, 400)}\n/*\n{textwrap.indent(dense, ' * ')}\n */\n{prose(-seed, 400, 'lo')}"
+        cases += [(name, whole), (name, dense), (name, commented), (name, commented.replace("\n", " "))]
+    found = scan_licenses(table(FILES, [(i, "f", text) for i, (_, text) in enumerate(cases)]))
+    assert [row.license for row in found.orderBy("doc_id").collect()] == [name for name, _ in cases]
+
+
+def test_the_score_inside_a_line_is_that_of_the_best_window(table):
+    template = "use it and share it as you like it"
+    notices = [template, "use it and share it as we like it", "share it it and use it as you", "use it", "and share as"]
+    texts = [f"{prose(seed, 7 * seed)} {notice} {prose(seed, 60, 'lo')}" for seed, notice in enumerate(notices * 2)]
+    texts += [prose(seed, 300, language) for seed in range(20, 60) for language in ("ka", "lo")]
+    holders = Counter(word for text in texts for word in set(text.split()))
+
+    def vector(words: list[str]) -> Counter:
+        idf = {word: 1 + math.log((1 + len(texts)) / (1 + holders[word])) for word in words}
+        weights = {word: (1 + math.log(n)) * idf[word] for word, n in Counter(words).items()}
+        return Counter({word: weight / math.hypot(*weights.values()) for word, weight in weights.items()})
+
+    def best(words: list[str], sought: list[str]) -> float:
+        windows, wanted = (vector(words[start : start + len(sought)]) for start in range(len(words))), vector(sought)
+        return max(sum(weight * wanted[word] for word, weight in window.items()) for window in windows)
+
+    expected = [best(text.split(), template.split()) for text in texts]
+    found = scan_licenses(table(FILES, [(i, "f", text) for i, text in enumerate(texts)]), [("Free", template)])
+    scores = [row.score for row in found.orderBy("doc_id").collect()]
+    assert scores == [pytest.approx(cosine) if cosine >= 0.8 else None for cosine in expected]
+    assert any(0.8 <= cosine < 0.99 for cosine in expected)
+
+
 def test_an_empty_table(table):
     assert scan_licenses(table(FILES, [])).isEmpty()
