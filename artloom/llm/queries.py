@@ -9,12 +9,17 @@ from artloom.llm.jaccard_join import jaccard_join
 from artloom.llm.language_id import identify_languages, train_language_filters
 from artloom.llm.language_model import score_documents, train_language_model
 from artloom.llm.packing import cut_pieces, pack_pieces
+from artloom.llm.pii import find_pii, train_pii_model
+from artloom.llm.pii_candidates import KINDS
+from artloom.llm.pii_examples import planted_examples
+from artloom.llm.token_alignment import align_tokens, count_links, link_agreement
 from artloom.llm.token_files import read_token_files, write_token_files
+from artloom.llm.token_pairs import TokenizerPair
 from artloom.llm.tokenization import tokenizer_file
 from artloom.llm.toxicity import score_toxicity, train_toxicity
 from artloom.llm.url_filter import filter_urls, rule_table
 from artloom.sources.scratch import new_folder
-from artloom.sources.tables import spread
+from artloom.sources.tables import saved, spread
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -25,6 +30,7 @@ SCHEMAS = {
 }
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SEQUENCE_TOKENS = 4096
 
 # Action, host and path of the rules for the pages table.
@@ -115,3 +121,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     fold = held_out(5, 0)
     model = train_toxicity(docs, labels.where(~fold))
     return score_toxicity(spread(docs, "doc_id"), model).select("doc_id", fold, "score", "predicted", "worst_window")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the personal data of every document: counts and a digest of the rules' spans, and the list of all spans."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')"
+
+    docs = read_corpus_table(spark, folder, "documents")
+    return find_pii(spread(docs, "doc_id"), train_pii_model(planted_examples(docs))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, one -> one.by_rule AND one.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('filter(spans, one -> one.by_rule)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        "bigint(size(filter(spans, one -> NOT one.by_rule))) AS n_added",
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align every document's tokens in two vocabularies, and hold its links against those of the whole corpus."""
+    docs = spread(read_corpus_table(spark, folder, "documents"), "doc_id")
+    aligned = align_tokens(docs, TokenizerPair.from_files(*map(tokenizer_file, ALIGNED_TOKENIZERS)))
+    digest = "if(n_groups > 0, sha2(groups, 256), '') AS groups_sha256"
+    aligned = saved(aligned.selectExpr("* EXCEPT (groups)", digest), "token-links")
+    return link_agreement(aligned, count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
