@@ -1,7 +1,9 @@
 """Cells around k-means centres: fitting them with Spark, placing vectors in them, and choosing cells for a query."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,70 +13,122 @@ from pyspark.sql import functions as F
 from artloom.operators.tasks import append_columns, in_slices, map_batches
 from artloom.operators.vector_block import to_matrix
 
-_LLOYD_STEPS = 3
-_BATCH_ROWS = 1024
+# The centres of an index are broadcast, so together they take no more than this, however many vectors there are.
+CENTRE_BYTES = 128 << 20
+
+_DISTANCES_PER_BATCH = 1 << 20
 _FIXED_POINT_STEPS = 1 << 20
-_SLACK = 1e-6
+# Relative to the squared lengths involved: distances closer than the first count as equal, and the second covers
+# that and every rounding error.
+_TIE, _MARGIN = 1e-12, 1e-10
 
 
 @dataclass(frozen=True)
 class Cells:
-    """Each cell's centre, number of members, and distance from the centre to the farthest member."""
+    """Each cell's centre, number of members, distance from the centre to the farthest member, and segment.
+
+    A *segment* is a run of cells that were fitted together. A vector lies in the nearest cell of its own segment.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
+    segments: np.ndarray
 
     @classmethod
     def measure(cls, centres: np.ndarray, placed: DataFrame) -> "Cells":
-        """The cells as the rows of ``place_vectors`` fill them."""
+        """One segment, as the rows of ``place_vectors`` fill it."""
         sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
         for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
             sizes[cell], radii[cell] = size, radius
-        return cls(centres, sizes, radii)
+        return cls(centres, sizes, radii, np.zeros(len(centres), np.int64))
 
-    def places(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """For each query, how many cells have a nearer centre than its entry of ``cells``."""
-        squared = _squared_distances(queries, self.centres).astype(np.float32)
-        return (squared < squared[np.arange(len(cells)), cells, None]).sum(axis=1)
+    def __len__(self) -> int:
+        return len(self.sizes)
 
-    def enough_for(self, members: int) -> int:
-        """A number of cells that hold at least ``members`` vectors, whichever cells they are."""
-        return min(1 + int(np.searchsorted(np.sort(self.sizes).cumsum(), members)), len(self.sizes))
+    @property
+    def runs(self) -> list[slice]:
+        """The cells of each segment."""
+        starts = np.unique(self.segments, return_index=True)[1]
+        return [slice(*ends) for ends in pairwise([*starts, len(self)])]
 
-    def nearest(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """A queries x cells mask of the ``count`` cells with the nearest centres."""
+    def home(self, queries: np.ndarray, members: int) -> np.ndarray:
+        """Each query's nearest cell among those that hold that many ``members``, or else the most."""
+        eligible = np.flatnonzero(self.sizes >= min(members, self.sizes.max()))
+        return eligible[_nearest_centres(queries, self.centres[eligible])]
+
+    def places(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each query, how many cells of the same segment have a nearer centre than its entry of ``cells``."""
         squared = _squared_distances(queries, self.centres).astype(np.float32)
-        return squared <= np.partition(squared, count - 1)[:, count - 1, None]
+        is_nearer = squared < squared[np.arange(len(cells)), cells, None]
+        return (is_nearer & (self.segments == self.segments[cells, None])).sum(axis=1)
+
+    def nearest(self, queries: np.ndarray, probes: int | Sequence[int], members: int) -> np.ndarray:
+        """A queries x cells mask of each segment's ``probes`` nearest cells, or more if those may lack ``members``."""
+        squared, runs = _squared_distances(queries, self.centres).astype(np.float32), self.runs
+        probed = np.zeros(squared.shape, bool)
+        for run, count in zip(runs, np.broadcast_to(probes, len(runs))):
+            enough = 1 + np.searchsorted(np.sort(self.sizes[run]).cumsum(), members)
+            last = min(max(count, enough), run.stop - run.start) - 1
+            probed[:, run] = squared[:, run] <= np.partition(squared[:, run], last)[:, last, None]
+        return probed
+
+    def floors(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and cell, a Euclidean distance that no member of the cell falls below.
+
+        It is the distance to the cell's ball, or to the plane that bisects the cell's centre and the query's nearest
+        centre in the same segment, whichever is larger (Lu, Shen, Chen and Ooi, 2012).
+        """
+        squared = _squared_distances(queries, self.centres)
+        extents = np.linalg.norm(self.centres, axis=1) + self.radii
+        margin = _MARGIN * np.square(np.linalg.norm(queries.astype(float), axis=1)[:, None] + extents) + 1e-300
+        floors = np.sqrt(np.maximum(squared - margin, 0)) - self.radii
+        for run in self.runs:
+            own, places = np.unique(squared[:, run].argmin(axis=1), return_inverse=True)
+            between = _squared_distances(self.centres[run][own], self.centres[run])[places] + margin[:, run]
+            lead = squared[:, run] - squared[:, run].min(axis=1, keepdims=True) - margin[:, run]
+            np.maximum(floors[:, run], lead / (2 * np.sqrt(between)), out=floors[:, run])
+        return np.maximum(floors, 0, out=floors)
 
     def within(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """A queries x cells mask of the cells that could hold a vector within each query's Euclidean ``reach``.
+        """A queries x cells mask of the cells that could hold a vector within each query's Euclidean ``reach``."""
+        return (self.floors(queries) <= reach[:, None]) & (self.sizes > 0)
 
-        A cell is ruled out if its ball is too far away, or if the plane that bisects its centre and the query's
-        nearest centre is (Lu, Shen, Chen and Ooi, 2012).
-        """
-        squared = _squared_distances(queries, self.centres)
-        lengths = np.linalg.norm(queries.astype(float), axis=1)[:, None] + np.linalg.norm(self.centres, axis=1)
-        reach = reach[:, None] + _SLACK * lengths
-        between = np.sqrt(_squared_distances(self.centres[squared.argmin(axis=1)], self.centres))
-        plane_in_reach = squared - squared.min(axis=1, keepdims=True) <= 2 * (between + _SLACK * (1 + lengths)) * reach
-        return plane_in_reach & (np.sqrt(squared) - self.radii <= reach)
+
+def batch_rows(centres: np.ndarray) -> int:
+    """How many vectors may meet all ``centres`` at once."""
+    return max(16, _DISTANCES_PER_BATCH // max(len(centres), 256))
 
 
-def fit_centres(vectors: DataFrame, count: int) -> np.ndarray:
-    """Up to ``count`` centres by Lloyd's algorithm over every ``embedding``; none for an empty table.
+def cell_count(rows: int, dimensions: int, beside: Cells | None = None) -> int:
+    """How many cells a segment of ``rows`` vectors gets, so that an index of n vectors has cells of about sqrt(n).
 
-    It starts from the vectors with the smallest hashes and adds whole numbers, which no order of addition can change,
-    so the centres do not depend on the partitioning.
+    That holds however the index grew to its size. A segment takes at most half of what the cells ``beside`` it have
+    left of ``CENTRE_BYTES``.
     """
-    embeddings = vectors.select("embedding")
-    seeds = embeddings.distinct().orderBy(F.xxhash64("embedding")).limit(count).toArrow()
-    centres = to_matrix(seeds["embedding"]).astype(np.float64)
-    if len(centres) > 1:
-        largest = embeddings.selectExpr("max(greatest(array_max(embedding), -array_min(embedding)))").first()[0]
-        for _ in range(_LLOYD_STEPS):
-            centres = _means(embeddings, centres, largest / _FIXED_POINT_STEPS)
-    return centres
+    held, taken = (int(beside.sizes.sum()), len(beside)) if beside else (0, 0)
+    room = (CENTRE_BYTES // (8 * max(dimensions, 1)) - taken) // 2
+    return max(1, min(round(rows / math.sqrt(max(held + rows, 1))), room))
+
+
+def fit_centres(vectors: DataFrame, lloyd_steps: int, beside: Cells | None = None) -> np.ndarray:
+    """Up to ``cell_count`` centres for distinct rows with an ``embedding``, near ones next to each other.
+
+    Lloyd's algorithm starts from rows that are drawn by hash, and runs over every row. It adds whole numbers, which no
+    order of addition can change, so the centres do not depend on the partitioning. An empty table has none.
+    """
+    extreme = "max(greatest(array_max(embedding), -array_min(embedding)))"
+    rows, dimensions, largest = vectors.selectExpr("count(*)", "max(size(embedding))", extreme).first()
+    if not rows:
+        return np.zeros((0, 0))
+    count = cell_count(rows, dimensions, beside)
+    draw = F.shiftrightunsigned(F.xxhash64(*vectors.columns), 11) / 2.0**53
+    drawn = vectors.where(draw < (3 * count + 100) / rows).orderBy(draw).limit(2 * count).select("embedding")
+    seeds = to_matrix(drawn.toArrow()["embedding"])
+    centres = seeds[np.sort(np.unique(seeds, axis=0, return_index=True)[1])[:count]].astype(np.float64)
+    for _ in range(lloyd_steps if len(centres) > 1 else 0):
+        centres = _means(vectors.select("embedding"), centres, largest / _FIXED_POINT_STEPS)
+    return _in_neighbourly_order(centres)
 
 
 def place_vectors(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -86,7 +140,7 @@ def place_vectors(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
         cells = _nearest_centres(points, shared.value)
         return [cells.astype(np.int32), np.linalg.norm(points - shared.value[cells], axis=1)]
 
-    return append_columns(vectors, place, "cell int, radius double", _BATCH_ROWS)
+    return append_columns(vectors, place, "cell int, radius double", batch_rows(centres))
 
 
 def _means(embeddings: DataFrame, centres: np.ndarray, unit: float) -> np.ndarray:
@@ -94,7 +148,7 @@ def _means(embeddings: DataFrame, centres: np.ndarray, unit: float) -> np.ndarra
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.pad(np.zeros(shared.value.shape, np.int64), ((0, 0), (0, 1)))
-        for batch in in_slices(batches, _BATCH_ROWS):
+        for batch in in_slices(batches, batch_rows(shared.value)):
             points = to_matrix(batch["embedding"]).astype(np.float64)
             counted = np.pad(np.rint(points / unit).astype(np.int64), ((0, 0), (0, 1)), constant_values=1)
             np.add.at(totals, _nearest_centres(points, shared.value), counted)
@@ -107,15 +161,28 @@ def _means(embeddings: DataFrame, centres: np.ndarray, unit: float) -> np.ndarra
     return totals[:, :-1] / totals[:, -1:] * unit
 
 
+def _in_neighbourly_order(centres: np.ndarray) -> np.ndarray:
+    """Halve again and again along the line between two distant centres, at the widest gap near the middle."""
+    if len(centres) < 4:
+        return centres
+    one = centres[np.square(centres - centres[0]).sum(axis=1).argmax()]
+    other = centres[np.square(centres - one).sum(axis=1).argmax()]
+    along, quarter = (centres - one) @ (other - one), len(centres) // 4
+    order = np.argsort(along, kind="stable")
+    cut = quarter + 1 + np.diff(along[order][quarter : len(centres) - quarter]).argmax()
+    return np.vstack([_in_neighbourly_order(centres[half]) for half in np.split(order, [cut])])
+
+
 def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Distances are compared in single precision, which hides how the rounding of a product varies with its batch."""
+    """Of centres that tie within rounding the first wins, which hides how a product varies with its batch."""
     squared = _squared_distances(points, centres)
-    return (squared / (1 + squared.max(axis=1, keepdims=True))).astype(np.float32).argmin(axis=1)
+    least = squared.min(axis=1, keepdims=True)
+    return (squared <= least + _TIE * (least + np.square(points, dtype=float).sum(axis=1, keepdims=True))).argmax(axis=1)
 
 
 def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
-    squared = -2 * vectors @ centres.T
+    squared = -2 * vectors @ centres.reshape(len(centres), vectors.shape[1]).T
     squared += np.square(vectors).sum(axis=1, keepdims=True)
     squared += np.square(centres).sum(axis=1)
     return np.maximum(squared, 0, out=squared)

@@ -1,149 +1,114 @@
 """Nearest neighbours by squared Euclidean distance for a whole table of queries.
 
-``queries`` has a unique ``query_id`` and an ``embedding``. ``vectors`` has an ``embedding`` and otherwise only its key
-columns, which break ties in their order. Embeddings are finite and of one length. Results have ``query_id``, ``rank``
-from 1, the key columns and ``distance``. With ``exclude_self``, a query skips the vector of its own id. Pairs never
-become rows: a task compares two blocks of about ``tile_bytes`` and emits only the best ``k`` for each query.
+``queries`` has a unique ``query_id`` and an ``embedding``. ``vectors`` has an ``embedding`` and its key columns, which
+break ties in their order. Embeddings are finite and of one length. Results have ``query_id``, ``rank`` from 1, the key
+columns and ``distance``. With ``exclude_self``, a query skips the vector of its own id. Pairs never become rows: a task
+compares two blocks of about ``tile_bytes`` and emits only the best ``k`` for each query.
 """
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from artloom.operators.cells import Cells, fit_centres, place_vectors
-from artloom.operators.ranking import top_rows_per_group
-from artloom.operators.skew import cogroup_in_tiles
-from artloom.operators.tasks import append_columns, arrow_schema, ship_library, task_count
-from artloom.operators.vector_block import VectorBlock, to_matrix
+from artloom.operators.cell_join import TILE_BYTES, CellJoin
+from artloom.operators.cells import Cells, batch_rows, fit_centres, place_vectors
+from artloom.operators.ranking import top_rows, top_rows_per_group
+from artloom.operators.vector_block import to_matrix
 from artloom.sources.scratch import checkpoint
 
-TILE_BYTES = 32 << 20
-
-_VISITS = "visits array<struct<shard: bigint, probed: binary>>"
+LLOYD_STEPS = 3
+TRIAL_QUERIES = 400
 
 
 def exact_neighbours(
     queries: DataFrame, vectors: DataFrame, k: int, exclude_self: bool = False, tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
-    """The ``k`` nearest vectors of every query: each block of queries meets each block of vectors once.
+    """The ``k`` nearest vectors of every query, through cells that are made for this one search.
 
-    Both tables are read twice, the first time to size the blocks.
+    Their centres are simply drawn from the vectors, because fitting them would cost more passes than it saves.
     """
-    queries, keys = queries.select("query_id", "embedding"), vectors.drop("embedding").columns
-    sizes = queries.selectExpr("4 * size(embedding) + 32 AS asked", "0 AS held")
-    sizes = sizes.union(vectors.selectExpr("0", "4 * size(embedding) + 32")).groupBy().sum().first()
-    query_blocks, vector_blocks = (math.ceil((size or 1) / tile_bytes) for size in sizes)
-    query_blocks = max(query_blocks, math.ceil(task_count(queries) / vector_blocks))
-    schema = _hits_schema(queries, vectors.select(keys))
-    types = arrow_schema(schema)
-
-    def in_tiles(rows: DataFrame, tiles: str) -> GroupedData:
-        copies = rows.toDF(*rows.columns).withColumn("tile", F.explode(F.expr(tiles)))
-        return copies.repartitionById(query_blocks * vector_blocks, "tile").groupBy("tile")
-
-    def search(asking: pa.Table, members: pa.Table) -> pa.Table:
-        if not (len(asking) and len(members)):
-            return types.empty_table()
-        return VectorBlock(members, keys, k + exclude_self).hits(asking)
-
-    ship_library(queries.sparkSession)
-    row = f"pmod(hash(query_id), {query_blocks}) * {vector_blocks}"
-    column = f"pmod(hash({', '.join(keys)}), {vector_blocks})"
-    asking = in_tiles(queries, f"sequence({row}, {row} + {vector_blocks - 1})")
-    held = in_tiles(vectors, f"sequence({column}, {query_blocks * vector_blocks - 1}, {vector_blocks})")
-    return _best(asking.cogroup(held).applyInArrow(search, schema), keys, k, exclude_self)
+    return VectorIndex.build(vectors, lloyd_steps=0).nearest(queries, k, exclude_self, tile_bytes)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Vectors with the columns of ``place_vectors``, and the ``centres`` of their cells."""
+    """Vectors with their ``keys`` and the columns of ``place_vectors``, and the ``cells`` that they fill."""
 
-    centres: np.ndarray
+    cells: Cells
     members: DataFrame
+    keys: Sequence[str]
 
     @classmethod
-    def build(cls, vectors: DataFrame) -> "VectorIndex":
-        """Index n vectors in about sqrt(n) cells."""
-        centres = fit_centres(vectors, math.isqrt(vectors.count()))
-        return cls(centres, checkpoint(place_vectors(vectors, centres)))
-
-    @cached_property
-    def cells(self) -> Cells:
-        return Cells.measure(self.centres, self.members)
+    def build(
+        cls,
+        vectors: DataFrame,
+        keys: Sequence[str] | None = None,
+        lloyd_steps: int = LLOYD_STEPS,
+        beside: Cells | None = None,
+    ) -> "VectorIndex":
+        """Index n vectors in about sqrt(n) cells, or in fewer if they are to join those ``beside`` them as a segment.
+
+        By default all columns but the embedding are keys. The members are a copy, which later changes do not touch.
+        """
+        keys = list(keys or vectors.drop("embedding").columns)
+        centres = fit_centres(vectors.select(*keys, "embedding"), lloyd_steps, beside)
+        members = checkpoint(place_vectors(vectors, centres))
+        return cls(Cells.measure(centres, members), members, keys)
 
-    @property
-    def keys(self) -> list[str]:
-        return self.members.drop("embedding", "cell", "radius").columns
+    def join(self, k: int, tile_bytes: int = TILE_BYTES, payload_bytes: int = 0) -> CellJoin:
+        return CellJoin(self.cells, self.members, self.keys, k, tile_bytes, payload_bytes)
 
-    def probes_for(
-        self, queries: DataFrame, k: int, recall: float = 0.9, exclude_self: bool = False, trial_queries: int = 400
-    ) -> int:
-        """How many of their nearest cells hold the share ``recall`` of the true neighbours of such queries.
+    def nearest(
+        self, queries: DataFrame, k: int, exclude_self: bool = False, tile_bytes: int = TILE_BYTES
+    ) -> DataFrame:
+        """Exactly the ``k`` nearest vectors. A query meets only the cells that could hold one of them.
 
-        That depends on how clustered the vectors are, so it is measured, by an exact search for the ``trial_queries``
-        whose ids have the smallest hashes.
+        On clustered vectors those are few. On vectors without any structure they are all, which costs queries x vectors.
         """
-        cells, trial = self.cells, checkpoint(queries.orderBy(F.xxhash64("query_id")).limit(trial_queries))
-        truth = exact_neighbours(trial, self.members.select(*self.keys, "cell", "embedding"), k, exclude_self)
-        places = append_columns(
-            truth.join(trial, "query_id").select("embedding", "cell"),
-            lambda batch: [cells.places(to_matrix(batch["embedding"]), batch["cell"].to_numpy())],
-            "place bigint",
-        )
-        return 1 + math.ceil(places.agg(F.percentile("place", recall)).first()[0] or 0)
+        hits = self.join(k + exclude_self, tile_bytes).exact(queries)
+        return best_hits(hits, self.keys, k, exclude_self).drop("cell")
 
     def search(
-        self, queries: DataFrame, k: int, probes: int, exclude_self: bool = False, tile_bytes: int = TILE_BYTES
+        self,
+        queries: DataFrame,
+        k: int,
+        probes: int | Sequence[int],
+        exclude_self: bool = False,
+        tile_bytes: int = TILE_BYTES,
     ) -> DataFrame:
-        """The ``k`` nearest vectors in each query's ``probes`` nearest cells, or in more if those could hold too few.
+        """The ``k`` nearest vectors in each query's ``probes`` nearest cells, or in more if those could hold too few."""
+        hits = self.join(k + exclude_self, tile_bytes).probe(queries, probes)
+        return best_hits(hits, self.keys, k, exclude_self).drop("cell")
+
+    def recall_by_probes(
+        self, queries: DataFrame, k: int, exclude_self: bool = False, trial_queries: int = TRIAL_QUERIES
+    ) -> np.ndarray:
+        """The share of their true neighbours that such queries find in their nearest cell, their nearest two, and so on.
 
-        Cells are grouped into shards of a tile's size. A query travels once to a shard, with a bit for each cell.
+        That depends on how clustered the vectors are, so it is measured, by an exact search for the ``trial_queries``
+        whose ids have the smallest hashes.
         """
-        cells, keys, wanted = self.cells, self.keys, k + exclude_self
-        probes = min(max(probes, cells.enough_for(wanted)), len(cells.sizes))
-        tile_rows = max(tile_bytes // (4 * self.centres.shape[1] + 32), 1)
-        shards = max(math.ceil(2 * cells.sizes.sum() / tile_rows), task_count(queries))
-        per_shard = max(1, len(cells.sizes) // shards)
-
-        def route(batch: pa.RecordBatch) -> list[pa.Array]:
-            return [_visits(cells.nearest(to_matrix(batch["embedding"]), probes), per_shard)]
-
-        def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            bits = np.frombuffer(b"".join(visitors["probed"].to_numpy()), np.uint8).reshape(len(visitors), -1)
-            return VectorBlock(residents, keys, wanted).hits(visitors, np.unpackbits(bits, axis=1).view(bool))
-
-        routed = checkpoint(append_columns(queries.select("query_id", "embedding"), route, _VISITS))
-        visits = routed.select("query_id", "embedding", F.inline("visits"))
-        sharded = self.members.selectExpr(
-            *keys, "embedding", f"cell DIV {per_shard} AS shard", f"cell % {per_shard} AS cell"
-        )
-        schema = _hits_schema(queries, self.members.select(keys))
-        return _best(cogroup_in_tiles(visits, sharded, ["shard"], search, schema, tile_rows), keys, k, exclude_self)
-
-
-def _best(hits: DataFrame, keys: list[str], k: int, exclude_self: bool) -> DataFrame:
-    """Merge the lists of hits that a query got from several tasks."""
+        trial = checkpoint(top_rows(queries.select("query_id", "embedding"), [F.xxhash64("query_id")], trial_queries))
+        truth = best_hits(self.join(k + exclude_self).exact(trial), self.keys, k, exclude_self)
+        truth, trial = truth.select("query_id", "cell").toArrow(), trial.toArrow()
+        asked = to_matrix(trial["embedding"].take(pc.index_in(truth["query_id"], trial["query_id"].combine_chunks())))
+        cells, step, found = truth["cell"].to_numpy(), batch_rows(self.cells.centres), np.zeros(len(self.cells))
+        for at in range(0, len(cells), step):
+            np.add.at(found, self.cells.places(asked[at : at + step], cells[at : at + step]), 1)
+        return found.cumsum() / len(cells) if len(cells) else np.ones(len(self.cells))
+
+    def probes_for(self, queries: DataFrame, k: int, recall: float = 0.9, exclude_self: bool = False) -> int:
+        """How many of their nearest cells hold the share ``recall`` of the true neighbours of such queries."""
+        return 1 + int(np.searchsorted(self.recall_by_probes(queries, k, exclude_self), recall))
+
+
+def best_hits(hits: DataFrame, keys: Sequence[str], k: int, exclude_self: bool = False) -> DataFrame:
+    """Merge the lists that a query got from the tiles of a ``CellJoin``. Each result also names its ``cell``."""
     listed = hits.select("query_id", F.inline("hits"))
     others = listed.where(F.col(keys[0]) != F.col("query_id")) if exclude_self else listed
     ranked = top_rows_per_group(others, ["query_id"], ["distance", *keys], k)
-    return ranked.select("query_id", "rank", *keys, "distance")
-
-
-def _visits(probed: np.ndarray, per_shard: int) -> pa.Array:
-    """For each query, the shards in which it searches any cell, each with its part of the mask as bits."""
-    by_shard = np.pad(probed, ((0, 0), (0, -probed.shape[1] % per_shard))).reshape(len(probed), -1, per_shard)
-    visited = by_shard.any(axis=2)
-    bits = pa.array(map(bytes, np.packbits(by_shard[visited], axis=1)), pa.binary())
-    entries = pa.StructArray.from_arrays([pa.array(np.nonzero(visited)[1]), bits], ["shard", "probed"])
-    return pa.ListArray.from_arrays(np.append(0, visited.sum(axis=1).cumsum()).astype(np.int32), entries)
-
-
-def _hits_schema(queries: DataFrame, keys: DataFrame) -> StructType:
-    hit = StructType([StructField("distance", DoubleType()), *keys.schema])
-    return StructType([queries.schema["query_id"], StructField("hits", ArrayType(hit))]).toNullable()
+    return ranked.select("query_id", "rank", *keys, "distance", "cell")

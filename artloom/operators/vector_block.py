@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,16 @@ def to_matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(embeddings).to_numpy(zero_copy_only=False).reshape(len(embeddings), sum(lengths))
 
 
+class Found(NamedTuple):
+    """Row numbers in a block's members and their distances, nearest first, as two arrays of shape queries x k.
+
+    A place that is not filled has an infinite distance.
+    """
+
+    rows: np.ndarray
+    distances: np.ndarray
+
+
 class VectorBlock:
     """Finds the ``k`` nearest rows of ``members`` by squared Euclidean distance; ties go to the smaller ``keys``.
 
@@ -31,39 +42,48 @@ class VectorBlock:
     depends on its two vectors alone and not on how the work was divided.
     """
 
-    def __init__(self, members: pa.Table, keys: Sequence[str], k: int):
+    def __init__(self, members: pa.Table, keys: Sequence[str], k: int, first_cell: int = 0):
         members = members.sort_by([(key, "ascending") for key in keys])
-        vectors = to_matrix(members["embedding"])
-        eligible = _first_copies(vectors, k)
+        vectors, has_cells = to_matrix(members["embedding"]), "cell" in members.column_names
+        cells = members["cell"].to_numpy() - first_cell if has_cells else np.zeros(len(members), int)
+        eligible = _first_copies(vectors, cells, k)
         self.members = members.drop_columns("embedding").take(eligible)
-        self._keys = list(keys)
-        self.k = min(k, len(eligible))
+        self.k, self._has_enough = min(k, len(eligible)), 0 < k <= len(eligible)
         self._vectors = vectors[eligible]
-        cells = self.members["cell"].to_numpy() if "cell" in members.column_names else np.zeros(len(eligible), int)
-        self._by_cell = np.argsort(cells, kind="stable")
-        self._cells, self._cell_starts = np.unique(cells[self._by_cell], return_index=True)
-
-    def search(self, queries: np.ndarray, probed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers in ``members`` and distances, nearest first, as two arrays of shape queries x k.
-
-        ``probed`` is a queries x cells mask that confines each query to some values of the members' ``cell`` column.
-        Places that it leaves unfilled have an infinite distance.
+        self._by_cell = np.argsort(cells[eligible], kind="stable")
+        self._cells, self._cell_starts = np.unique(cells[eligible][self._by_cell], return_index=True)
+
+    def search(
+        self,
+        queries: np.ndarray,
+        probed: np.ndarray | None = None,
+        reach: np.ndarray | float = np.inf,
+        found: Found | None = None,
+    ) -> Found:
+        """The nearest members within each query's ``reach``, a squared distance.
+
+        ``probed`` is a queries x cells mask that confines each query to some values of the members' ``cell`` column,
+        counted from ``first_cell``. What was ``found`` in other cells before is improved in place.
         """
-        rows, distances = np.zeros((len(queries), self.k), np.intp), np.full((len(queries), self.k), np.inf)
+        shape, reach = (len(queries), self.k), np.broadcast_to(reach, len(queries))
+        rows, distances = found or (np.zeros(shape, np.intp), np.full(shape, np.inf))
         for start in range(0, len(queries) if self.k else 0, _QUERY_STEP):
             step = slice(start, start + _QUERY_STEP)
             visits = self._visits(len(queries[step]), None if probed is None else probed[step])
-            self._fill(rows[step], distances[step], queries[step].astype(np.float64), visits)
-        return rows, distances
-
-    def hits(self, queries: pa.Table, probed: np.ndarray | None = None) -> pa.Table:
-        """``query_id`` and ``hits``, a list of ``distance`` and the keys, for a table of queries."""
-        rows, distances = self.search(to_matrix(queries["embedding"]), probed)
-        filled = np.isfinite(distances)
-        found = self.members.select(self._keys).take(rows[filled]).add_column(0, "distance", [distances[filled]])
-        entries = pa.StructArray.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
-        offsets = np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32)
-        return pa.table({"query_id": queries["query_id"], "hits": pa.ListArray.from_arrays(offsets, entries)})
+            self._fill(rows[step], distances[step], queries[step].astype(np.float64), reach[step], visits)
+        distances[distances > reach[:, None]] = np.inf
+        return Found(rows, distances)
+
+    def reach(self, found: Found) -> np.ndarray:
+        """Each query's k-th squared distance, beyond which no vector can be among its nearest; infinite if unknown."""
+        return found.distances[:, -1].copy() if self._has_enough else np.full(len(found.rows), np.inf)
+
+    def listed(self, found: Found, columns: Sequence[str]) -> pa.Array:
+        """Each query's hits as a list of the ``distance`` and the given columns of the members."""
+        filled = np.isfinite(found.distances)
+        hits = self.members.select(columns).take(found.rows[filled]).add_column(0, "distance", [found.distances[filled]])
+        entries = pa.StructArray.from_arrays([column.combine_chunks() for column in hits.columns], hits.column_names)
+        return pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32), entries)
 
     @cached_property
     def _origin(self) -> np.ndarray:
@@ -72,7 +92,7 @@ class VectorBlock:
 
     @cached_property
     def _terms(self) -> np.ndarray:
-        """Each vector with its squared length. It is built where it is used, so a broadcast does not carry it."""
+        """Each vector with its squared length, in the order of the cells."""
         moved = self._vectors[self._by_cell] - self._origin
         return np.hstack([moved, np.einsum("ij,ij->i", moved, moved)[:, None]], dtype=_screening_type(moved))
 
@@ -86,7 +106,9 @@ class VectorBlock:
             if visiting.any():
                 yield np.flatnonzero(visiting), start, stop
 
-    def _fill(self, best_rows: np.ndarray, best: np.ndarray, queries: np.ndarray, visits: Iterator[tuple]) -> None:
+    def _fill(
+        self, best_rows: np.ndarray, best: np.ndarray, queries: np.ndarray, reach: np.ndarray, visits: Iterator[tuple]
+    ) -> None:
         """Screen the visited members step by step against each query's ``bound``, its k-th distance so far.
 
         A score is a squared distance less the query's own squared length. Candidates are admitted in portions, and
@@ -96,7 +118,7 @@ class VectorBlock:
         squares = np.square(moved).sum(axis=1)
         factors = np.hstack([-2 * moved, np.ones((len(moved), 1))], dtype=_screening_type(moved))
         error = 8 * (moved.shape[1] + 4) * float(np.finfo(np.float32).eps)
-        bounds, candidates, waiting = best[:, -1].copy(), [], 0
+        bounds, candidates, waiting = np.minimum(best[:, -1], reach), [], 0
         for visitors, first, last in visits:
             left, own, width = factors[visitors], squares[visitors], max(_SCORES_PER_STEP // len(visitors), self.k)
             for start in range(first, last, width):
@@ -112,7 +134,7 @@ class VectorBlock:
                 waiting += len(owners)
                 if waiting > best.size:
                     self._admit(best_rows, best, queries, *np.hstack(candidates))
-                    bounds, candidates, waiting = best[:, -1].copy(), [], 0
+                    bounds, candidates, waiting = np.minimum(best[:, -1], reach), [], 0
         if waiting:
             self._admit(best_rows, best, queries, *np.hstack(candidates))
 
@@ -137,11 +159,13 @@ def _screening_type(values: np.ndarray) -> type:
     return np.float32 if max(values.max(), -values.min()) < _SINGLE_PRECISION_LIMIT else np.float64
 
 
-def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Row numbers without the copies of a vector beyond its first ``count``, which could never win a tie."""
-    if len(vectors) <= count:
+def _first_copies(vectors: np.ndarray, cells: np.ndarray, count: int) -> np.ndarray:
+    """Row numbers without a cell's copies of a vector beyond its first ``count``, which could never win a tie."""
+    if not 0 < count < len(vectors):
         return np.arange(len(vectors))
     whole_rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
-    order = np.argsort(whole_rows, kind="stable")
-    surplus = order[count:][whole_rows[order[count:]] == whole_rows[order[:-count]]]
+    by_cell = np.argsort(cells, kind="stable")
+    order = by_cell[np.argsort(whole_rows[by_cell], kind="stable")]
+    later, earlier = order[count:], order[:-count]
+    surplus = later[(whole_rows[later] == whole_rows[earlier]) & (cells[later] == cells[earlier])]
     return np.delete(np.arange(len(vectors)), surplus)

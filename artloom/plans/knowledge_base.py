@@ -2,21 +2,15 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from artloom.operators.neighbours import best_hits
 from artloom.operators.tasks import Loader, task_count
+from artloom.operators.vector_block import to_matrix
 from artloom.retrieval.answering import Assistant, answer_questions
-from artloom.retrieval.collection import (
-    CHUNKS,
-    INDEX,
-    PASSAGE_KEY,
-    PASSAGES,
-    Retriever,
-    read_index,
-    read_passages,
-    update_index,
-)
+from artloom.retrieval.collection import CHUNK_ID, CHUNKS, PASSAGE_KEY, PASSAGES, Retriever, read_passages
 from artloom.retrieval.documents import (
     CHUNK_OVERLAP,
     CHUNK_SIZE,
@@ -27,8 +21,8 @@ from artloom.retrieval.documents import (
 )
 from artloom.retrieval.embedding import Encoder, embed_texts
 from artloom.retrieval.search import with_texts
+from artloom.retrieval.search_index import SearchIndex, has_index
 from artloom.sources.paths import exists, next_partition
-from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import write_table
 
 _STORED = f"chunk_id string, {PASSAGES}, text_digest binary, load_no int"
@@ -39,7 +33,7 @@ class Indexer:
     """How articles become vectors. Without a converter their ``text`` is taken to be Markdown already.
 
     With one, each article's outcome is recorded in the collection folder's table ``last_conversion``. With
-    ``search_index`` a load also starts the index of ``search_collection``, which all later loads then keep up.
+    ``search_index`` a load also starts the ``SearchIndex``, which all later loads then keep up.
     """
 
     load_encoder: Loader[Encoder]
@@ -55,7 +49,7 @@ def build_collection(articles: DataFrame, folder: str, indexer: Indexer) -> Data
     passages = _embedded(_chunks(articles, folder, indexer), indexer, load_no=1)
     write_table(passages, folder, CHUNKS, ["load_no"], replace=True)
     if indexer.search_index:
-        update_index(articles.sparkSession, folder)
+        SearchIndex.update(articles.sparkSession, folder, indexer.load_encoder)
     return read_collection(articles.sparkSession, folder)
 
 
@@ -71,8 +65,8 @@ def extend_collection(articles: DataFrame, folder: str, indexer: Indexer, load_n
         chunks = chunks.join(read_passages(spark, folder, _STORED), "text_digest", "left_anti")
     new = _embedded(chunks, indexer, load_no or next_partition(spark, path, "load_no"))
     new.write.parquet(path, "append", partitionBy="load_no")
-    if indexer.search_index or exists(spark, f"{folder}/{INDEX}"):
-        update_index(spark, folder)
+    if indexer.search_index or has_index(spark, folder):
+        SearchIndex.update(spark, folder, indexer.load_encoder)
     return read_collection(spark, folder)
 
 
@@ -89,11 +83,25 @@ def search_collection(
     The other columns of ``questions`` identify them, and come back with ``rank``, ``chunk_id``, ``text``, ``distance``.
     """
     spark, identity = questions.sparkSession, F.struct(*questions.drop("text").columns).alias("query_id")
-    queries = checkpoint(embed_texts(questions.select(identity, "text"), load_encoder, keep=["query_id"]))
-    index = read_index(spark, folder)
-    hits = index.search(queries, count, index.probes_for(queries, count, recall))
-    passages = read_collection(spark, folder).select(*PASSAGE_KEY, "chunk_id", "text")
-    return with_texts(hits, passages, PASSAGE_KEY).select("query_id.*", "rank", "chunk_id", "text", "distance")
+    queries = embed_texts(questions.select(identity, "text"), load_encoder, keep=["query_id"])
+    index, located_by = SearchIndex.open(spark, folder), [*PASSAGE_KEY, "cell"]
+    hits = best_hits(index.vectors.join(count).probe(queries, index.probes(recall)), PASSAGE_KEY, count)
+    found = with_texts(hits, index.vectors.members.select(*located_by, "text"), located_by)
+    return found.selectExpr("query_id.*", "rank", CHUNK_ID, "text", "distance")
+
+
+def look_up(
+    spark: SparkSession, folder: str, load_encoder: Loader[Encoder], question: str, count: int = 5, slack: float = 1.25
+) -> DataFrame:
+    """``rank``, ``chunk_id``, ``text`` and ``distance`` of ``count`` near passages for one question.
+
+    At every rank the squared distance is at most ``slack`` times the smallest possible. Only those folders of the stored
+    index are read that could break this promise, and nothing is written.
+    """
+    asked = embed_texts(spark.range(1, numPartitions=1).select(F.lit(question).alias("text")), load_encoder)
+    hits, _ = SearchIndex.open(spark, folder).look_up(to_matrix(asked.toArrow()["embedding"])[0], count, slack)
+    ranked = spark.createDataFrame(hits.append_column("rank", pa.array(range(1, len(hits) + 1), pa.int32())))
+    return ranked.selectExpr("rank", CHUNK_ID, "text", "distance")
 
 
 def write_answers(
@@ -103,8 +111,15 @@ def write_answers(
     assistant: Assistant,
     concurrency: int | None = None,
 ) -> DataFrame:
-    """Answer rows of ``question`` and ``history`` from a collection, and return the written ``answers`` table."""
-    retriever = Retriever(read_passages(questions.sparkSession, collection_folder), assistant.passages)
+    """Answer rows of ``question`` and ``history`` from a collection, and return the written ``answers`` table.
+
+    The search is exact. It uses the cells of the collection's search index, if there is one.
+    """
+    spark = questions.sparkSession
+    if has_index(spark, collection_folder):
+        retriever = Retriever.of(SearchIndex.open(spark, collection_folder).vectors, assistant.passages)
+    else:
+        retriever = Retriever(read_passages(spark, collection_folder), assistant.passages)
     return write_table(answer_questions(questions, retriever, assistant, concurrency), output_folder, "answers")
 
 
@@ -117,9 +132,7 @@ def _chunks(articles: DataFrame, folder: str, indexer: Indexer) -> DataFrame:
     chunks = chunk_documents(texts, indexer.chunk_size, indexer.chunk_overlap)
     if indexer.drop_repeats:
         chunks = first_of_each_text(chunks, PASSAGE_KEY)
-    return chunks.selectExpr(
-        "concat(doc_id, ':', chunk_idx) AS chunk_id", *PASSAGE_KEY, "text", "unhex(sha2(text, 256)) AS text_digest"
-    )
+    return chunks.selectExpr(CHUNK_ID, *PASSAGE_KEY, "text", "unhex(sha2(text, 256)) AS text_digest")
 
 
 def _embedded(chunks: DataFrame, indexer: Indexer, load_no: int) -> DataFrame:

@@ -1,38 +1,31 @@
 """The persisted vector collection: a Parquet table of passages and their embeddings under ``{folder}/chunks``."""
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from artloom.operators.cells import fit_centres, place_vectors
-from artloom.operators.neighbours import TILE_BYTES, VectorIndex, exact_neighbours
-from artloom.operators.vector_block import to_matrix
+from artloom.operators.cell_join import TILE_BYTES, CellJoin
+from artloom.operators.cells import Cells
+from artloom.operators.neighbours import VectorIndex, best_hits
 from artloom.retrieval.search import attach_passages
-from artloom.sources.paths import exists, is_committed
-from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import read_or_empty, write_table
+from artloom.sources.paths import exists
 
 CHUNKS = "chunks"
-# The search index lies inside the table, hidden from its readers, so a rebuilt collection has no stale one.
-INDEX = f"{CHUNKS}/_index"
 # Marks a collection in which rows can name a document that they replace.
 VERSIONED = f"{CHUNKS}.versioned"
 PASSAGE_KEY = ("doc_id", "chunk_idx")
 PASSAGES = "doc_id bigint, chunk_idx int, text string, embedding array<float>"
-
-_INDEXED = "doc_id bigint, chunk_idx int, embedding array<float>, cell int, radius double"
+CHUNK_ID = "concat(doc_id, ':', chunk_idx) AS chunk_id"
 
 
 def read_passages(spark: SparkSession, folder: str, schema: str = PASSAGES) -> DataFrame:
     """The passages of a collection, whether batch loads or the upload stream wrote it."""
     stored = spark.read.schema(f"{schema}, replaces bigint").parquet(f"{folder}/{CHUNKS}")
-    current = without_replaced(stored) if exists(spark, f"{folder}/{VERSIONED}") else stored
-    return current.where("chunk_idx IS NOT NULL").select(StructType.fromDDL(schema).names)
+    if exists(spark, f"{folder}/{VERSIONED}"):
+        stored = without_replaced(stored).where("chunk_idx IS NOT NULL")
+    return stored.select(StructType.fromDDL(schema).names)
 
 
 def without_replaced(stored: DataFrame) -> DataFrame:
@@ -41,41 +34,31 @@ def without_replaced(stored: DataFrame) -> DataFrame:
     return stored.join(replaced, "doc_id", "left_anti").select(stored.columns)
 
 
-def stored_centres(spark: SparkSession, folder: str, fit: Callable[[], np.ndarray] | None = None) -> np.ndarray:
-    """The table ``centres`` of ``folder``. If there is none, it is written first from whatever ``fit`` finds."""
-    if fit and not is_committed(spark, f"{folder}/centres") and len(centres := fit()):
-        table = pa.table({"cell": np.arange(len(centres)), "centre": list(centres)})
-        write_table(spark.createDataFrame(table), folder, "centres", replace=True)
-    stored = read_or_empty(spark, f"{folder}/centres", "cell bigint, centre array<double>")
-    return to_matrix(stored.toArrow().sort_by("cell")["centre"])
-
-
-def update_index(spark: SparkSession, folder: str) -> None:
-    """Add the passages that the collection's search index lacks. The first ones to arrive decide the cells."""
-    vectors, members = read_passages(spark, folder).drop("text"), f"{folder}/{INDEX}/members"
-    centres = stored_centres(spark, f"{folder}/{INDEX}", lambda: fit_centres(vectors, math.isqrt(vectors.count())))
-    new = vectors.join(read_or_empty(spark, members, _INDEXED), list(PASSAGE_KEY), "left_anti")
-    place_vectors(new, centres).hint("rebalance", "cell").sortWithinPartitions("cell").write.parquet(members, "append")
-
-
-def read_index(spark: SparkSession, folder: str) -> VectorIndex:
-    """The search index as ``update_index`` left it. A collection with passages but no index is refused."""
-    centres = stored_centres(spark, f"{folder}/{INDEX}")
-    if not len(centres) and not read_passages(spark, folder).isEmpty():
-        raise ValueError(f"The collection in {folder} was loaded without a search index.")
-    return VectorIndex(centres, read_or_empty(spark, f"{folder}/{INDEX}/members", _INDEXED))
-
-
 @dataclass(frozen=True)
 class Retriever:
-    """Finds exactly the ``count`` nearest passages for a table of queries; ties go to the earlier chunk."""
+    """Finds exactly the ``count`` nearest passages for a table of queries; ties go to the earlier chunk.
+
+    Passages that come without their ``cells`` are put into some at the first search.
+    """
 
     passages: DataFrame
     count: int
     tile_bytes: int = TILE_BYTES
+    cells: Cells | None = None
+
+    @classmethod
+    def of(cls, index: VectorIndex, count: int, tile_bytes: int = TILE_BYTES) -> "Retriever":
+        """A retriever for an index whose members have their ``text``."""
+        return cls(index.members, count, tile_bytes, index.cells)
 
     def with_passages(self, queries: DataFrame, embeddings: DataFrame) -> DataFrame:
         """Add the ``hits`` with their texts to ``queries``, given the ``embedding`` of each ``query_id``."""
-        vectors = self.passages.select(*PASSAGE_KEY, "embedding")
-        hits = exact_neighbours(checkpoint(embeddings), vectors, self.count, tile_bytes=self.tile_bytes)
-        return attach_passages(queries, hits, self.passages, PASSAGE_KEY)
+        hits = best_hits(self._join.exact(embeddings), PASSAGE_KEY, self.count)
+        return attach_passages(queries, hits, self.passages, [*PASSAGE_KEY, *([] if self.cells is None else ["cell"])])
+
+    @cached_property
+    def _join(self) -> CellJoin:
+        if self.cells is not None:
+            return CellJoin(self.cells, self.passages, PASSAGE_KEY, self.count, self.tile_bytes)
+        index = VectorIndex.build(self.passages.select(*PASSAGE_KEY, "embedding"), lloyd_steps=0)
+        return index.join(self.count, self.tile_bytes)

@@ -1,8 +1,15 @@
 """The conversation that came before a question, rendered for a prompt."""
 
+from collections import deque
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from artloom.operators.ranking import number_rows
+from artloom.operators.skew import build_side, skew_join
+from artloom.operators.tasks import task_count
+from artloom.sources.scratch import checkpoint
+
 HUMAN, ASSISTANT = "human", "assistant"
 
 # How one entry of a history is rendered, from its role and its text, and what stands between entries.
@@ -10,41 +17,83 @@ ENTRY_FORMAT = "\nRole: %s\n Content: %s"
 ENTRY_SEPARATOR = "\n"
 
 TURNS_PER_BLOCK = 64
+BLOCKS_PER_CHAPTER = 16
 
 
-def chat_history(conversations: DataFrame, question_role: str = "user") -> DataFrame:
+def chat_history(
+    conversations: DataFrame, question_role: str = "user", turns_per_block: int = TURNS_PER_BLOCK
+) -> DataFrame:
     """``conv_id``, ``turn``, ``question`` and the ``history`` of all earlier turns, for every row of ``question_role``.
 
-    Incomplete rows are ignored and repeated ones count once. A conversation is gathered and rendered in blocks of turn
-    numbers. A history is the text of the earlier blocks and the start of its own, so a long talk is no single group.
+    Incomplete rows are ignored and repeated ones count once. A conversation of up to ``turns_per_block`` rows is one
+    block. A longer one is cut into blocks of that many turns, however they are numbered, and its blocks are rendered by
+    different tasks: a history is the text before its block, and the start of the block.
     """
-    complete = conversations.dropna(subset=["turn", "role", "text"])
-    blocks = complete.groupBy("conv_id", F.expr(f"turn DIV {TURNS_PER_BLOCK} AS block"))
-    blocks = blocks.agg(F.expr("sort_array(collect_set((turn, role, text))) AS entries")).select(
+    complete = conversations.dropna(subset=["conv_id", "turn", "role", "text"])
+    long = checkpoint(complete.groupBy("conv_id").count().where(F.col("count") > turns_per_block))
+    if long.isEmpty():
+        blocks = _blocks(complete.withColumn("block", F.lit(0)), question_role).withColumn("opening", F.array())
+    else:
+        turns = skew_join(complete.select("conv_id", "turn"), long, "conv_id", "left_semi").distinct()
+        ranked = number_rows(turns, [F.desc("turn")], "from_end", within=["conv_id"])
+        ranked = build_side(ranked.selectExpr("conv_id", "turn", f"(from_end - 1) DIV {turns_per_block} AS block"))
+        placed = complete.join(ranked, ["conv_id", "turn"], "left").fillna(0, "block")
+        blocks = _with_openings(checkpoint(_blocks(placed, question_role)))
+    asked = blocks.select("*", F.inline("questions"))
+    lines = F.expr("concat(opening, slice(lines, 1, int(array_position(turns, turn)) - 1))")
+    history = F.array_join(lines, ENTRY_SEPARATOR)
+    return asked.select("conv_id", "turn", F.col("text").alias("question"), history.alias("history"))
+
+
+def exchange(question: str, answer: str) -> Column:
+    """A question and its answer as history entries; the question alone if the answer is null."""
+    return F.concat_ws(ENTRY_SEPARATOR, _entry(F.lit(HUMAN), question), _entry(F.lit(ASSISTANT), answer))
+
+
+class Memory(deque):
+    """What ``exchange`` renders, oldest first, for code that walks through a chat in a task. It keeps ``maxlen``."""
+
+    @property
+    def history(self) -> str:
+        return ENTRY_SEPARATOR.join(self)
+
+    def add(self, question: str, answer: str | None = None) -> None:
+        entries = ((HUMAN, question), (ASSISTANT, answer))
+        self.append(ENTRY_SEPARATOR.join(ENTRY_FORMAT % entry for entry in entries if entry[1] is not None))
+
+
+def _blocks(rows: DataFrame, question_role: str) -> DataFrame:
+    gathered = rows.groupBy("conv_id", "block").agg(F.expr("sort_array(collect_set((turn, role, text))) AS entries"))
+    return gathered.select(
         "conv_id",
         "block",
         F.col("entries.turn").alias("turns"),
         F.transform("entries", lambda entry: _entry(entry.role, entry.text)).alias("lines"),
         F.filter("entries", lambda entry: entry.role == question_role).alias("questions"),
     )
-    rendered = blocks.select("conv_id", "block", F.array_join("lines", ENTRY_SEPARATOR)).toDF("conv_id", "at", "text")
-    earlier = blocks.select("conv_id", "block").join(rendered, "conv_id").where("at < block")
-    earlier = earlier.groupBy("conv_id", "block").agg(F.expr("sort_array(collect_list((at, text))).text AS opening"))
-    asked = blocks.join(earlier, ["conv_id", "block"], "left").select("*", F.inline("questions"))
-    lines = F.expr("concat(coalesce(opening, array()), slice(lines, 1, int(array_position(turns, turn)) - 1))")
-    history = F.array_join(lines, ENTRY_SEPARATOR)
-    return asked.select("conv_id", "turn", F.col("text").alias("question"), history.alias("history"))
 
 
-def exchange(question: str, answer: str) -> Column:
-    """A question and its answer as history entries; the question alone if the answer is null."""
-    return F.concat_ws(ENTRY_SEPARATOR, _entry(F.lit(HUMAN), question), _entry(F.lit(ASSISTANT), answer))
+def _with_openings(blocks: DataFrame) -> DataFrame:
+    """Add the ``opening``, the texts that precede each block, by a prefix scan on two levels.
+
+    A block sends its text to the later blocks of its chapter, and a chapter sends its own to the blocks of all later
+    chapters. Blocks count down to 0 at a conversation's end, so a sender knows its receivers without looking for them.
+    """
+    per_chapter = BLOCKS_PER_CHAPTER
+    texts = blocks.where("block > 0").select("conv_id", "block", F.array_join("lines", ENTRY_SEPARATOR).alias("text"))
+    texts = texts.selectExpr("conv_id", "-block AS sender", "text", f"block DIV {per_chapter} * {per_chapter} AS last")
+    nearby = texts.where("-sender > last").withColumn("block", F.expr("explode(sequence(last, -sender - 1))"))
 
+    in_order = F.expr("sort_array(collect_list((sender, text))).text")
+    chapters = texts.where("last > 0").repartition(task_count(texts), "conv_id", "last").groupBy("conv_id", "last")
+    chapters = chapters.agg(F.min("sender").alias("sender"), F.array_join(in_order, ENTRY_SEPARATOR).alias("text"))
+    distant = chapters.withColumn("block", F.expr("explode(sequence(0L, last - 1))"))
 
-def continued(history: str, question: str, answer: str | None) -> str:
-    """``history`` followed by what ``exchange`` renders, for code that walks through one chat inside a task."""
-    entries = [ENTRY_FORMAT % entry for entry in ((HUMAN, question), (ASSISTANT, answer)) if entry[1] is not None]
-    return ENTRY_SEPARATOR.join([history, *entries] if history else entries)
+    received = nearby.unionByName(distant).repartition(task_count(texts), "conv_id", "block")
+    openings = received.groupBy("conv_id", "block").agg(in_order.alias("opening"))
+    shared_out = blocks.repartition(task_count(blocks), "conv_id", "block")
+    opened = shared_out.join(openings.hint("merge"), ["conv_id", "block"], "left")
+    return opened.withColumn("opening", F.coalesce("opening", F.array()))
 
 
 def _entry(role: Column, text: Column | str) -> Column:

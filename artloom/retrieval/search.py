@@ -23,8 +23,11 @@ def rerank(hits: DataFrame, keep: int = 3) -> DataFrame:
 def with_texts(hits: DataFrame, passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join hits to their passages. The distinct keys pick the passages first, so the text of no other one moves."""
     hits = saved(hits, "hits")
-    wanted = passages.join(build_side(hits.select(*keys).distinct(), BROADCAST_KEYS), list(keys), "left_semi")
-    return skew_join(wanted, hits, keys)
+    wanted = build_side(hits.select(*keys).distinct(), BROADCAST_KEYS)
+    if "cell" in keys:
+        # Spark skips the partitions of cells without a hit only if this side of the join has a filter of its own.
+        wanted = wanted.where("cell >= 0")
+    return skew_join(passages.join(wanted, list(keys), "left_semi"), hits, keys)
 
 
 def attach_passages(queries: DataFrame, hits: DataFrame, passages: DataFrame, keys: Sequence[str]) -> DataFrame:

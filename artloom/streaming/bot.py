@@ -1,52 +1,29 @@
-"""The chat bot: answers a message stream from a vector collection and appends the replies to an outbox.
-
-The outbox gains one folder per micro-batch, which never changes once it is complete. A batch that runs again finds its
-replies there and asks no model. What later batches need of them goes into ``memory``, a lookup table by chat that holds
-the histories and tells which messages are already answered.
-"""
+"""The chat bot: answers a message stream from a vector collection and appends the replies to an outbox."""
 
 import time
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark import Broadcast
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from artloom.operators.skew import skew_join
-from artloom.operators.tasks import (
-    arrow_schema,
-    attempt_all,
-    in_slices,
-    map_batches,
-    per_worker,
-    records,
-    task_count,
-    to_batches,
-)
+from artloom.operators.cell_join import TILE_BYTES
+from artloom.operators.neighbours import VectorIndex
 from artloom.retrieval.answering import Assistant
-from artloom.retrieval.collection import read_passages
-from artloom.retrieval.embedding import ENCODER_BATCH
-from artloom.retrieval.history import ENTRY_SEPARATOR, continued, exchange
-from artloom.retrieval.search import PASSAGE_SEPARATOR
-from artloom.retrieval.snapshot import FILE_PASSAGES, Snapshot
-from artloom.sources.paths import is_committed
-from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import read_or_empty, write_table
-from artloom.streaming.buckets import BUCKETS, FILES_PER_BUCKET, LookupTable
+from artloom.retrieval.collection import PASSAGE_KEY, read_passages
+from artloom.retrieval.dialogue import answer_in_turn
+from artloom.retrieval.search_index import SearchIndex, has_index
+from artloom.sources.tables import input_fingerprint
+from artloom.streaming.chats import ChatTable
 from artloom.streaming.feeds import Feed
 from artloom.streaming.routing import GREETING_REPLY, QUESTION, route
 
-_REPLIES = (
+_OUTBOX = ChatTable(
+    "outbox",
     "conv_id bigint, received_at timestamp, turn bigint, question string, history_length bigint, "
-    "rewritten_query string, reply string, error string"
+    "rewritten_query string, reply string, error string",
 )
-_OUTBOX = f"{_REPLIES}, batch bigint"
-_MEMORY = "conv_id bigint, batch bigint, received_at timestamp, turn bigint, entries string, slot int, bucket int"
 
 
 def start_bot(
@@ -56,99 +33,56 @@ def start_bot(
     output_folder: str,
     assistant: Assistant,
     greeting: str = GREETING_REPLY,
-    buckets: int = BUCKETS,
+    history_turns: int | None = None,
     refresh_seconds: float = 3600,
-    file_passages: int = FILE_PASSAGES,
-    bucket_files: int = FILES_PER_BUCKET,
+    tile_bytes: int = TILE_BYTES,
 ) -> StreamingQuery:
     """Reply to greetings and questions, in order of arrival within each chat.
 
-    An answer enters the next question's history, so the chats of a task advance together, by one question each at a
-    time. They search a ``Snapshot`` of the collection, which uploads cannot disturb. The bot moves on to the newest
-    version when it starts, and with the first micro-batch after every ``refresh_seconds``. The memory has ``buckets``
-    buckets, and one is merged when it has more than ``bucket_files`` files.
+    The outbox is also the chats' history, of which the rewriter sees the last ``history_turns`` exchanges, or all. Each
+    micro-batch searches the collection's stored index as it then is. For a collection without one, the bot indexes a
+    copy, which uploads cannot disturb, and renews it if it finds the collection changed after ``refresh_seconds``.
     """
+    copy = _IndexedCopy(spark, collection_folder, refresh_seconds)
+    if not has_index(spark, collection_folder):
+        copy.current()
 
-    def newest() -> tuple[Broadcast, float]:
-        taken = Snapshot.take(read_passages(spark, collection_folder), f"{output_folder}/snapshots", file_passages)
-        return spark.sparkContext.broadcast(taken), time.monotonic() + refresh_seconds
-
-    snapshot, fresh_until = newest()
-    memory = LookupTable(spark, f"{output_folder}/memory", _MEMORY, "conv_id", buckets)
-
-    def current_snapshot() -> Broadcast:
-        nonlocal snapshot, fresh_until
-        if time.monotonic() >= fresh_until:
-            try:
-                snapshot, fresh_until = newest()
-            except (Py4JJavaError, PySparkException) as error:
-                # An upload rewrote a bucket during the copy. The snapshot at hand serves until the next batch.
-                if "FILE_NOT_EXIST" not in str(error):
-                    raise
-        return snapshot
-
-    def replies_to(batch: DataFrame) -> DataFrame:
-        chats = checkpoint(_waiting_chats(batch, memory.around(batch)))
-        new = chats.select("conv_id", F.inline("new"))
-        greetings = new.where("question IS NULL").withColumn("reply", F.lit(greeting))
-        asking = chats.selectExpr("conv_id", "history", "filter(new, one -> one.question IS NOT NULL) AS pending")
-        answers = _answer(asking.where("size(pending) > 0"), current_snapshot(), assistant)
-        return greetings.unionByName(answers, allowMissingColumns=True)
-
-    def reply(batch: DataFrame, batch_id: int) -> None:
-        own = f"outbox/batch={batch_id}"
-        if not is_committed(spark, f"{output_folder}/{own}"):
-            write_table(replies_to(batch).hint("rebalance", "conv_id"), output_folder, own, replace=True)
-        sent = spark.read.schema(_REPLIES).parquet(f"{output_folder}/{own}")
-        entries = F.when(F.isnotnull("question"), exchange("question", "reply"))
-        memory.add(batch_id, sent.withColumns({"batch": F.lit(batch_id), "entries": entries}), bucket_files)
+    def respond(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        is_indexed, is_question = has_index(spark, collection_folder), F.isnotnull("question")
+        passages = SearchIndex.open(spark, collection_folder).vectors if is_indexed else copy.current()
+        asked = new.where(is_question), earlier.where(is_question)
+        answers = answer_in_turn(*asked, passages, assistant, history_turns, tile_bytes)
+        return answers.unionByName(new.where(~is_question).withColumn("reply", F.lit(greeting)), allowMissingColumns=True)
 
     texts = messages.read(spark, "chat_messages").where("text IS NOT NULL")
     question = F.when(route() == QUESTION, F.col("text")).alias("question")
-    return messages.for_each_batch(texts.select("conv_id", "received_at", "turn", question), output_folder, reply)
+    return _OUTBOX.follow(messages, texts.select("conv_id", "received_at", "turn", question), output_folder, respond)
 
 
 def read_outbox(spark: SparkSession, output_folder: str) -> DataFrame:
     """One ``reply`` per message, addressed by ``conv_id``. A greeting has no ``question``; a failure an ``error``."""
-    return read_or_empty(spark, f"{output_folder}/outbox", _OUTBOX)
+    return _OUTBOX.read(spark, output_folder)
 
 
-def _waiting_chats(arrivals: DataFrame, remembered: DataFrame) -> DataFrame:
-    """One row per chat that has written: its ``history`` so far, and its ``new`` messages in order, each once.
+class _IndexedCopy:
+    """The passages of a collection in cells, kept in the shared scratch folder."""
 
-    The row holds little more than the history that the model gets with the chat's last question.
-    """
-    earlier = skew_join(remembered, arrivals.select("conv_id").distinct(), "conv_id", "left_semi")
-    messages = earlier.unionByName(arrivals, allowMissingColumns=True)
-    chats = messages.groupBy("conv_id").agg(
-        F.expr("collect_set((received_at, turn, question)) FILTER (WHERE batch IS NULL) AS arrived"),
-        F.expr("collect_set((batch, received_at, turn, entries)) FILTER (WHERE batch IS NOT NULL) AS answered"),
-    )
-    history = F.array_join(F.expr("sort_array(answered).entries"), ENTRY_SEPARATOR)
-    new = F.expr("sort_array(filter(arrived, one -> NOT exists(answered, old -> old.turn <=> one.turn)))")
-    return chats.select("conv_id", history.alias("history"), new.alias("new")).repartition(task_count(chats), "conv_id")
-
-
-def _answer(chats: DataFrame, snapshot: Broadcast, assistant: Assistant) -> DataFrame:
-    encoder, rewriter = per_worker(assistant.load_encoder), per_worker(assistant.load_rewriter)
-    answerer, reply_types = per_worker(assistant.load_answerer), arrow_schema(_REPLIES)
-
-    def converse(waiting: list[tuple]) -> Iterator[tuple]:
-        histories = {conv_id: history for conv_id, history, _ in waiting}
-        for step in range(max(len(pending) for _, _, pending in waiting)):
-            asked = [(conv_id, *pending[step].values()) for conv_id, _, pending in waiting if step < len(pending)]
-            requests = [(histories[conv_id], question) for conv_id, *_, question in asked]
-            rewritten = [query for query, _ in attempt_all(rewriter(), requests)]
-            searches = [question if query is None else query for (*_, question), query in zip(asked, rewritten)]
-            found = snapshot.value.nearest_texts(np.asarray(encoder()(searches), np.float32), assistant.passages)
-            requests = [(PASSAGE_SEPARATOR.join(texts), question) for texts, (*_, question) in zip(found, asked)]
-            replies = attempt_all(answerer(), requests)
-            for (conv_id, received_at, turn, question), query, (reply, error) in zip(asked, rewritten, replies):
-                yield conv_id, received_at, turn, question, len(histories[conv_id]), query, reply, error
-                histories[conv_id] = continued(histories[conv_id], question, reply)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, ENCODER_BATCH):
-            yield from to_batches(converse(list(records(batch, ["conv_id", "history", "pending"]))), reply_types)
-
-    return map_batches(chats, run, _REPLIES)
+    def __init__(self, spark: SparkSession, folder: str, refresh_seconds: float):
+        self._spark, self._folder, self._refresh_seconds = spark, folder, refresh_seconds
+        self._index, self._version, self._fresh_until = None, None, time.monotonic()
+
+    def current(self) -> VectorIndex:
+        if time.monotonic() >= self._fresh_until:
+            try:
+                self._refresh()
+            except (Py4JJavaError, PySparkException) as error:
+                # Files were replaced while they were read. The copy at hand serves until the next micro-batch.
+                if self._index is None or "FILE_NOT_EXIST" not in str(error):
+                    raise
+        return self._index
+
+    def _refresh(self) -> None:
+        passages = read_passages(self._spark, self._folder)
+        if (version := input_fingerprint(passages)) != self._version:
+            self._index, self._version = VectorIndex.build(passages, PASSAGE_KEY, lloyd_steps=0), version
+        self._fresh_until = time.monotonic() + self._refresh_seconds

@@ -11,21 +11,15 @@ from pyspark.sql.types import StructType
 from artloom.catalog.reconciliation import credited_names, works_by_filename
 from artloom.catalog.tables import Catalog
 from artloom.functions.numbers import utc_day
-from artloom.operators.skew import skew_join
+from artloom.operators.skew import build_side
 from artloom.paintings.authors import authored
 from artloom.sources.paths import is_committed
-from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import content_fingerprint, empty_table, write_table
-from artloom.streaming.buckets import BUCKETS, LookupTable
+from artloom.sources.tables import content_fingerprint, empty_table, write_once, write_table
 from artloom.streaming.feeds import Feed
 from artloom.streaming.routing import QUESTION, route
 
 LATE_AFTER_SECONDS = 60
 
-_WORKS = "filename string, objectid bigint, slot int, bucket int"
-_CREDITS = "objectid bigint, name string, links bigint, slot int, bucket int"
-_AUTHORS = "image_id bigint, author string, slot int, bucket int"
-
 
 @dataclass(frozen=True)
 class Totals:
@@ -72,50 +66,43 @@ OBJECT_TOTALS = Totals("author string, class_name string, boxes bigint, painting
 DAILY_TOTALS = Totals("day date, messages bigint, chats bigint, questions bigint, late bigint", ["day"])
 
 
-def start_artist_totals(
-    spark: SparkSession, files: Feed, catalog: Catalog, output_folder: str, buckets: int = BUCKETS
-) -> StreamingQuery:
+def start_artist_totals(spark: SparkSession, files: Feed, catalog: Catalog, output_folder: str) -> StreamingQuery:
     """Keep ``ARTIST_TOTALS`` equal to ``images_per_artist`` while downloaded files are reported, each once.
 
-    A batch reads its own part of two lookup tables. A start scans the catalog, and writes them only if it has changed.
+    The catalog is joined and reduced once, to two narrow Parquet tables; a start writes them only if it has changed.
+    A batch that is small enough is broadcast to them, so they are scanned and not shuffled.
     """
     lookups = f"{output_folder}/lookups/{content_fingerprint(*catalog.by_table_name().values())}"
-    works = LookupTable(spark, f"{lookups}/works", _WORKS, "filename", buckets)
-    credits = LookupTable(spark, f"{lookups}/credits", _CREDITS, "objectid", buckets)
-    works.fill_once(works_by_filename(catalog.images))
-    credits.fill_once(credited_names(catalog))
+    works = write_once(works_by_filename(catalog.images), lookups, "works")
+    credits = write_once(credited_names(catalog), lookups, "credits")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.selectExpr("path AS filename", "modified_at")
-        per_work = arrived.join(works.around(arrived), "filename").groupBy("objectid")
-        per_work = checkpoint(per_work.agg(F.count("*").alias("files"), F.max("modified_at").alias("last_file_at")))
-        named = skew_join(credits.around(per_work), per_work, "objectid")
-        figures = named.selectExpr("name", "files * links AS images", "last_file_at")
+        arrived = works.join(build_side(batch.selectExpr("path AS filename", "modified_at")), "filename")
+        per_work = arrived.groupBy("objectid").agg(F.count("*").alias("files"), F.max("modified_at").alias("latest"))
+        named = credits.join(build_side(per_work), "objectid")
+        figures = named.selectExpr("name", "files * links AS images", "latest AS last_file_at")
         ARTIST_TOTALS.add(spark, output_folder, figures, batch_id)
 
     return files.for_each_batch(files.read(spark, "image_files").drop("content"), output_folder, count)
 
 
 def start_object_totals(
-    spark: SparkSession, detections: Feed, paintings: DataFrame, output_folder: str, buckets: int = BUCKETS
+    spark: SparkSession, detections: Feed, paintings: DataFrame, output_folder: str
 ) -> StreamingQuery:
     """Keep ``OBJECT_TOTALS`` current: per author and class, the boxes and the paintings that have any.
 
     Every row makes two claims, "this box exists" and "this painting shows this class". Only the first arrival of a
-    claim passes, so both counts are plain sums, however late or often a box is delivered. A batch reads its own part
-    of a lookup table of authors. A start scans the authors, and writes that table only if they have changed.
+    claim passes, so both counts are plain sums, however late or often a box is delivered. Batches are joined with a
+    narrow Parquet table of the paintings' authors, which a start writes only if they have changed.
     """
     known = authored(paintings).select("image_id", "author")
-    lookups = f"{output_folder}/lookups/{content_fingerprint(known)}"
-    authors = LookupTable(spark, f"{lookups}/authors", _AUTHORS, "image_id", buckets)
-    authors.fill_once(known)
+    authors = write_once(known, f"{output_folder}/lookups/{content_fingerprint(known)}", "authors")
 
     def count(claims: DataFrame, batch_id: int) -> None:
         per_painting = claims.groupBy("image_id", "class_name").agg(
             F.expr("count(box_idx) AS boxes"), F.expr("count_if(box_idx IS NULL) AS paintings")
         )
-        per_painting = checkpoint(per_painting)
-        figures = per_painting.join(authors.around(per_painting), "image_id").drop("image_id")
+        figures = authors.join(build_side(per_painting), "image_id").drop("image_id")
         OBJECT_TOTALS.add(spark, output_folder, figures, batch_id)
 
     boxes = detections.read(spark, "detections")

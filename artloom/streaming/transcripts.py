@@ -1,55 +1,62 @@
-"""Each chat's transcript, kept in streaming state so that every answer enters the next question's history."""
+"""Each chat's transcript, from which every answer enters the next question's history."""
 
 from collections.abc import Iterator
+from itertools import groupby
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from artloom.operators.tasks import Loader, attempt, per_worker, ship_library
+from artloom.operators.ranking import top_rows_per_group
+from artloom.operators.tasks import Loader, attempt, map_ordered_groups, per_worker
 from artloom.retrieval.answering import Responder
-from artloom.retrieval.history import ASSISTANT, HUMAN, continued
-from artloom.sources.tables import read_or_empty
+from artloom.retrieval.history import ASSISTANT, HUMAN, Memory
+from artloom.streaming.chats import ChatTable
 from artloom.streaming.feeds import Feed
 from artloom.streaming.routing import QUESTION, route
 
-_ENTRIES = "conv_id bigint, position bigint, turn bigint, role string, content string"
-_STATE = "history string, entries bigint, handled_turns array<bigint>"
+_ENTRY = "position bigint, turn bigint, role string, content string"
+_TRANSCRIPTS = ChatTable("transcripts", f"conv_id bigint, {_ENTRY}")
 
 
 def start_transcripts(
-    spark: SparkSession, messages: Feed, output_folder: str, load_responder: Loader[Responder]
+    spark: SparkSession,
+    messages: Feed,
+    output_folder: str,
+    load_responder: Loader[Responder],
+    history_turns: int | None = None,
 ) -> StreamingQuery:
     """Append each question, and the responder's answer to it and the chat's history, to the ``transcripts`` table.
 
-    Chats run in parallel, but one chat's questions depend on each other and are taken in order of arrival. A
+    Chats run in parallel, but one chat's questions depend on each other and pass through a task in order of arrival. A
     redelivered message is skipped. If the responder raises, the question stays in the transcript without an answer.
+    With ``history_turns``, the responder sees only that many of the latest questions with their answers, and no more
+    of a chat's past is shuffled. The transcript stays whole.
     """
     responder = per_worker(load_responder)
 
-    def converse(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        history, position, turns = state.get if state.exists else ("", 0, [])
-        handled, arrived, entries = set(turns), set(), []
-        for batch in batches:
-            arrived.update(zip(batch["arrival"].tolist(), batch["turn"].tolist(), batch["text"].tolist()))
-        for _, turn, question in sorted(arrived):
-            if turn not in handled:
-                handled.add(turn)
-                answer, _ = attempt(responder(), history, question)
-                history = continued(history, question, answer)
-                entries += [(turn, HUMAN, question)] + ([] if answer is None else [(turn, ASSISTANT, answer)])
-        if entries:
-            state.update((history, position + len(entries), list(handled)))
-            rows = [(*key, number, *entry) for number, entry in enumerate(entries, position)]
-            yield pd.DataFrame(rows, columns=["conv_id", "position", "turn", "role", "content"])
-
-    ship_library(spark)
+    def converse(rows: Iterator[tuple]) -> Iterator[tuple]:
+        memory, position = Memory((), history_turns), 0
+        for turn, entries in groupby(rows, lambda row: row[0]):
+            _, positions, (question, *answered) = zip(*entries)
+            if positions[0] is None:
+                answer, _ = attempt(responder(), memory.history, question)
+                answered = [] if answer is None else [answer]
+                positions = range(position, position + 1 + len(answered))
+                yield from zip(positions, (turn, turn), (HUMAN, ASSISTANT), (question, *answered))
+            memory.add(question, *answered)
+            position = positions[-1] + 1
+
+    def respond(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        if history_turns is not None:
+            earlier = top_rows_per_group(earlier, ["conv_id"], [F.desc("position")], 2 * history_turns + 1)
+        rows, order = earlier.unionByName(new, allowMissingColumns=True), ["received_at", "position", "turn"]
+        return map_ordered_groups(rows, ["conv_id"], order, converse, ["turn", "position", "content"], _ENTRY)
+
     questions = messages.read(spark, "chat_messages").where(route() == QUESTION)
-    chats = questions.selectExpr("conv_id", "unix_micros(received_at) AS arrival", "turn", "text").groupBy("conv_id")
-    transcripts = chats.applyInPandasWithState(converse, _ENTRIES, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return messages.append_to(transcripts, output_folder, "transcripts")
+    questions = questions.selectExpr("conv_id", "received_at", "turn", "text AS content")
+    return _TRANSCRIPTS.follow(messages, questions, output_folder, respond)
 
 
 def read_transcripts(spark: SparkSession, output_folder: str) -> DataFrame:
-    return read_or_empty(spark, f"{output_folder}/transcripts", _ENTRIES)
+    return _TRANSCRIPTS.read(spark, output_folder).drop("batch")

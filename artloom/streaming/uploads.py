@@ -1,9 +1,8 @@
 """A vector collection that follows a stream of uploads: each source's newest version replaces its older chunks.
 
-The collection is a Parquet table, partitioned into buckets by a hash of the source. Besides its chunks, every version
-has one row without a ``chunk_idx``, which names the version that it ``replaces``. Readers leave those out, so a
-micro-batch only appends what it brings. A bucket is rewritten without its replaced versions once they make up a set
-share of it, which keeps that work in proportion to the uploads too.
+The collection is a Parquet table, partitioned by a hash of the source. Besides its chunks, every version has one row
+without a ``chunk_idx``, which names the version that it ``replaces``. Readers leave replaced versions out, so a
+micro-batch only appends what it brings. When a run ends, the partitions that hold any are written anew without them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +17,26 @@ from artloom.retrieval.documents import CHUNK_OVERLAP, CHUNK_SIZE, chunk_documen
 from artloom.retrieval.embedding import Encoder, embed_texts
 from artloom.sources.paths import exists, write_bytes
 from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import read_or_empty
-from artloom.streaming.buckets import BUCKETS, BucketedTable
+from artloom.sources.tables import claim_folder, read_or_empty
 from artloom.streaming.feeds import Feed
 
+BUCKETS = 256
+
 _STORED = (
     "source string, chunk_idx int, doc_id bigint, text string, embedding array<float>, added_at timestamp, "
     "replaces bigint, bucket int"
 )
 
 
+def follow_uploads(
+    spark: SparkSession, uploads: Feed, folder: str, load_encoder: Loader[Encoder], **options: int
+) -> DataFrame:
+    """Run ``start_collection_updates`` to its end. Returns the current chunks, which are then all that is stored."""
+    start_collection_updates(spark, uploads, folder, load_encoder, **options).awaitTermination()
+    drop_replaced(spark, folder)
+    return read_current_chunks(spark, folder)
+
+
 def start_collection_updates(
     spark: SparkSession,
     uploads: Feed,
@@ -36,39 +45,50 @@ def start_collection_updates(
     buckets: int = BUCKETS,
     chunk_size: int = CHUNK_SIZE,
     chunk_overlap: int = CHUNK_OVERLAP,
-    replaced_share: float = 0.2,
+    drop_every: int = 100,
 ) -> StreamingQuery:
     """Keep the collection in ``folder`` current. The newest version has the latest ``added_at``, then ``doc_id``.
 
-    With a ``replaced_share`` of 0, a replaced version leaves the disk in the batch that replaces it.
+    A stream that never ends still calls ``drop_replaced`` after every ``drop_every`` micro-batches. Choose the number
+    of ``buckets`` so that a partition holds a few hundred megabytes; it cannot change later.
     """
-    collection = BucketedTable(spark, f"{folder}/{CHUNKS}", _STORED, "source", buckets)
+    claim_folder(spark, folder, buckets=buckets)
     if not exists(spark, f"{folder}/{VERSIONED}"):
         write_bytes(spark, f"{folder}/{VERSIONED}", b"")
 
-    def append_newer(batch: DataFrame) -> DataFrame | None:
+    def append_newer(batch: DataFrame, batch_id: int) -> None:
         """A bucket gets one file, so a version is stored whole or not at all, and a repeated batch adds nothing."""
-        changed = checkpoint(_newer_versions(batch, collection.near(batch)).repartition(task_count(batch), "source"))
+        changed = checkpoint(_newer_versions(batch, _stored(spark, folder)).repartition(task_count(batch), "source"))
         chunks = embed_texts(chunk_documents(changed.drop("replaces"), chunk_size, chunk_overlap), load_encoder)
-        new = collection.with_bucket(chunks.unionByName(changed.drop("text"), allowMissingColumns=True))
-        new.repartition("bucket").write.parquet(collection.path, "append", partitionBy="bucket")
-        touched = collection.near(batch)
-        shares = touched.where("chunk_idx IS NULL").groupBy("bucket").agg(F.expr("count(replaces) / count(*)"))
-        worn = [bucket for bucket, share in shares.collect() if share > replaced_share]
-        return without_replaced(touched.where(F.col("bucket").isin(worn))).drop("replaces") if worn else None
+        new = chunks.unionByName(changed.drop("text"), allowMissingColumns=True)
+        new = new.withColumn("bucket", F.pmod(F.hash("source"), buckets)).repartition("bucket")
+        new.write.parquet(f"{folder}/{CHUNKS}", "append", partitionBy="bucket")
+        if (batch_id + 1) % drop_every == 0:
+            drop_replaced(spark, folder)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        collection.update(batch_id, lambda: append_newer(batch))
+    return uploads.for_each_batch(uploads.read(spark, "articles"), folder, append_newer)
 
-    return uploads.for_each_batch(uploads.read(spark, "articles"), folder, update)
+
+def drop_replaced(spark: SparkSession, folder: str) -> None:
+    """Overwrite the partitions that hold replaced versions with their current rows. No stream may append meanwhile."""
+    stored = _stored(spark, folder)
+    outdated = stored.where("replaces IS NOT NULL").agg(F.collect_set("bucket")).first()[0]
+    if outdated:
+        current = without_replaced(stored.where(F.col("bucket").isin(outdated))).drop("replaces")
+        writer = current.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{folder}/{CHUNKS}", "overwrite", partitionBy="bucket")
 
 
 def read_current_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """``source``, ``chunk_idx``, ``doc_id``, ``text`` and ``embedding`` of every source's current version."""
-    current = without_replaced(read_or_empty(spark, f"{folder}/{CHUNKS}", _STORED))
+    current = without_replaced(_stored(spark, folder))
     return current.where("chunk_idx IS NOT NULL").drop("added_at", "replaces", "bucket")
 
 
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    return read_or_empty(spark, f"{folder}/{CHUNKS}", _STORED)
+
+
 def _newer_versions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """Each source's newest arrival if it is newer than the stored version, whose ``doc_id`` it then ``replaces``."""
     newest = top_rows_per_group(arrivals, ["source"], [F.desc("added_at"), F.desc("doc_id")], 1)

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from pathlib import Path
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,3 +47,18 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def stages_of(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that afterwards holds Spark's own record of each stage that ran in the block."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "inspected")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages += map(store.lastStageAttempt, numbers)

@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from artloom.operators.cells import CENTRE_BYTES, Cells, cell_count
 from artloom.operators.neighbours import TILE_BYTES, VectorIndex, exact_neighbours
 from artloom.operators.vector_block import VectorBlock, to_matrix
 from tests.compare import assert_rows, rows_of
+from tests.inspection import stages_of
 
 RNG = np.random.default_rng(1)
 POINTS = {
@@ -78,3 +80,50 @@ def test_block_is_exact_far_from_the_origin_and_beside_an_outlier():
 def test_embeddings_of_different_lengths_are_refused():
     with pytest.raises(ValueError, match="one length"):
         to_matrix(pa.array([[1.0], [1.0, 2.0, 3.0]]))
+
+
+@pytest.mark.parametrize("scale", [1e-20, 1.0, 1e30])
+def test_the_bounds_hold_for_tiny_and_huge_values_and_beside_outliers(table, scale):
+    rng = np.random.default_rng(2)
+    points = np.vstack([scale * (1e4 + rng.integers(0, 40, size=(150, 2))), rng.choice([-3e38, 0, 3e38], size=(30, 2))])
+    sides = as_table(table, "query_id", points), as_table(table, "vec_id", points)
+    assert_rows(exact_neighbours(*sides, 3, tile_bytes=1_000), exact(points, points, 3), tolerance=0)
+
+
+def shuffled_rows(spark, table, points: np.ndarray) -> int:
+    """Searches every point among all, in tiles of 250, and checks the first hundred."""
+    sides = as_table(table, "query_id", points), as_table(table, "vec_id", points)
+    with stages_of(spark) as stages:
+        found = rows_of(exact_neighbours(*sides, 2, True, tile_bytes=16_000))
+    assert [row[:3] for row in found[:200]] == [row[:3] for row in exact(points[:100], points, 2, exclude_self=True)]
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def test_on_clustered_vectors_the_shuffle_grows_almost_in_proportion(spark, table):
+    def clusters(count: int) -> np.ndarray:
+        rng = np.random.default_rng(count)
+        return rng.permutation(rng.normal(size=(100 * count, 8)) + 50 * rng.normal(size=(count, 8)).repeat(100, axis=0))
+
+    assert shuffled_rows(spark, table, clusters(160)) < 8**1.2 * shuffled_rows(spark, table, clusters(20))
+
+
+def test_copies_of_one_vector_do_not_all_meet(spark, table):
+    points = np.vstack([np.ones((10_000, 8)), POINTS["clustered"]])
+    assert shuffled_rows(spark, table, points) < 10 * len(points)
+
+
+@pytest.mark.parametrize("loads", [[1, 10**6], [10**4] * 100, [2**n for n in range(20)]])
+def test_cells_follow_the_root_of_the_size_however_an_index_grows(loads):
+    assert 0.95 <= len(grown(loads, dimensions=8)) / sum(loads) ** 0.5 <= 2
+
+
+def test_the_centres_of_a_huge_index_stay_within_their_budget():
+    assert 8 * 1024 * len(grown([10**12] * 10, dimensions=1024)) <= CENTRE_BYTES
+
+
+def grown(loads: list[int], dimensions: int) -> Cells:
+    cells = Cells(None, np.zeros(0), None, None)
+    for rows in loads:
+        count = cell_count(rows, dimensions, cells)
+        cells = Cells(None, np.append(cells.sizes, np.full(count, rows / count)), None, None)
+    return cells

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from artloom import standins
 from artloom.plans.knowledge_base import Indexer, build_collection, extend_collection, search_collection
@@ -13,7 +14,7 @@ from artloom.retrieval.history import TURNS_PER_BLOCK, chat_history
 from artloom.sources.tables import read_table
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.inspection import Tally
+from tests.inspection import Tally, stages_of
 
 ARTICLES = "doc_id bigint, text string"
 
@@ -55,6 +56,31 @@ def test_a_long_conversation_gives_every_question_its_whole_history(table):
     assert_rows(chat_history(table("conversations", turns)), expected)
 
 
+@pytest.mark.parametrize("turns_per_block", [1, 3, 1000])
+def test_histories_do_not_depend_on_the_blocks(table, turns_per_block):
+    turns = [(1, turn**7, role, f"{role} {turn}") for turn in range(-60, 60) for role in ("user", "bot")[: 1 + turn % 2]]
+    turns += [(1, 0, "user", ""), (2, 5, "user", "alone")]
+
+    def history(conv_id: int, turn: int) -> str:
+        earlier = (row[2:] for row in sorted(turns) if row[0] == conv_id and row[1] < turn)
+        return "\n".join(f"\nRole: {role}\n Content: {text}" for role, text in earlier)
+
+    given = table("conversations", [*turns, *turns[:9], (1, None, "user", "lost"), (1, 3, "user", None)])
+    expected = [(conv_id, turn, text, history(conv_id, turn)) for conv_id, turn, role, text in turns if role == "user"]
+    assert_rows(chat_history(given, turns_per_block=turns_per_block), expected)
+
+
+def test_a_long_chat_with_sparse_turns_is_shared_by_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr("artloom.retrieval.history.task_count", lambda rows: 16)
+    chat = spark.range(4000).selectExpr("1L AS conv_id", "id * 1000 AS turn", "'user' AS role", "'made up' AS text")
+    with stages_of(spark) as stages:
+        rendered = chat_history(chat).select(F.spark_partition_id().alias("task"), F.length("history").alias("length"))
+        lengths = [length for _, length in rendered.groupBy("task").sum("length").collect()]
+    assert sum(lengths) == len("\n\nRole: user\n Content: made up") * 4000 * 3999 // 2 - 3999
+    assert max(lengths) < 0.2 * sum(lengths)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 5 * 4000
+
+
 def test_one_prompted_model_rewrites_and_answers_and_may_fail(table):
     def complete(prompt: str) -> str:
         if prompt in ("R[|bbb]", "A[aaa|{aaa}]"):

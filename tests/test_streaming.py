@@ -1,6 +1,7 @@
 """Streams give the batch result across micro-batches, restarts, redeliveries and crashes. All chats are made up."""
 
 import os
+import re
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -11,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 from artloom import standins
 from artloom.catalog.reconciliation import images_per_artist
 from artloom.catalog.tables import read_catalog
-from artloom.plans.knowledge_base import build_collection
+from artloom.operators.neighbours import TILE_BYTES, VectorIndex
+from artloom.plans.knowledge_base import Indexer, build_collection, extend_collection
 from artloom.plans.queries import STANDIN_ASSISTANT, STANDIN_INDEXER
 from artloom.retrieval.answering import Assistant
-from artloom.retrieval.collection import read_passages
+from artloom.retrieval.collection import PASSAGE_KEY, read_passages
+from artloom.retrieval.dialogue import answer_in_turn
 from artloom.sources.tables import read_table
 from artloom.streaming import bot, routing, totals, transcripts, uploads
-from artloom.streaming.buckets import LookupTable
 from artloom.streaming.feeds import Feed
 from tests import brute_force
 from tests.compare import assert_rows, rows_of, stored_rows
@@ -79,7 +81,7 @@ def test_transcripts_survive_a_restart_and_a_failing_responder(spark, tmp_path):
 
     history = "\nRole: human\n Content: second\n\nRole: assistant\n Content: <>\n\nRole: human\n Content: third"
     assert_rows(
-        transcripts.read_transcripts(spark, deliver(tmp_path, "chat_messages", MESSAGES, start, crash=False)),
+        transcripts.read_transcripts(spark, deliver(tmp_path, "chat_messages", MESSAGES, start)),
         [
             (1, 0, 2, "human", "second"),
             (1, 1, 2, "assistant", "<>"),
@@ -132,7 +134,7 @@ def test_artist_totals_equal_the_batch_counts_after_several_batches(spark, folde
 
 def test_newer_versions_replace_chunks_on_disk_and_older_ones_change_nothing(spark, tmp_path):
     def start(feed, output, buckets=3):
-        return uploads.start_collection_updates(spark, feed, output, standins.letter_encoder, buckets, 6, 0, 0)
+        return uploads.start_collection_updates(spark, feed, output, standins.letter_encoder, buckets, 6, 0, 1)
 
     deliveries = [
         [(1, "edited", moment(1), "one two three"), (2, "blanked", moment(1), "gone"), (3, "kept", moment(5), "same")],
@@ -144,7 +146,7 @@ def test_newer_versions_replace_chunks_on_disk_and_older_ones_change_nothing(spa
     assert_rows(uploads.read_current_chunks(spark, output), [(*row, brute_force.embedding(row[-1])) for row in current])
     assert read_passages(spark, output).count() == 3
     assert set(pq.read_table(os.path.join(output, "chunks"))["text"].to_pylist()) == {None, "same", "fresh"}
-    with pytest.raises(ValueError, match="4 buckets"):
+    with pytest.raises(ValueError, match="other parameters"):
         start(Feed(str(tmp_path / "inbox")), output, buckets=4)
 
 
@@ -155,42 +157,86 @@ def collection(spark, folders, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.mark.parametrize("file_passages", [8192, 2])
-def test_the_bot_replies_once_with_each_chats_own_history(spark, folders, collection, tmp_path, file_passages):
+@pytest.mark.parametrize("tile_bytes", [TILE_BYTES, 10_000])
+def test_the_bot_replies_once_with_each_chats_own_history(spark, folders, collection, tmp_path, tile_bytes):
     def start(feed, output):
-        return bot.start_bot(spark, feed, collection, output, STANDIN_ASSISTANT, file_passages=file_passages)
+        return bot.start_bot(spark, feed, collection, output, STANDIN_ASSISTANT, tile_bytes=tile_bytes)
 
     outbox = bot.read_outbox(spark, deliver(tmp_path, "chat_messages", MESSAGES, start))
     expected = brute_force.Library(stored_rows(folders["odd"], "articles")).replies(EARLY + LATER)
     assert_rows(outbox.select("conv_id", "turn", "history_length", "rewritten_query", "reply"), expected)
 
 
-def test_a_repeated_batch_changes_no_sent_reply_and_merging_forgets_nothing(spark, folders, collection, tmp_path):
-    def files(output: str, table: str) -> set[tuple]:
-        return {(path, path.stat().st_mtime_ns) for path in Path(output, table).rglob("*.parquet")}
+def test_no_message_and_no_repeated_batch_rewrites_a_history(spark, folders, collection, tmp_path):
+    def files(output: str) -> set[tuple]:
+        return {(path, path.stat().st_mtime_ns) for path in Path(output).rglob("*.parquet")}
 
     def start(feed, output):
-        listings.append(files(output, "outbox"))
-        return bot.start_bot(spark, feed, collection, output, STANDIN_ASSISTANT, buckets=1, bucket_files=1)
+        listings.append(files(output))
+        return bot.start_bot(spark, feed, collection, output, STANDIN_ASSISTANT)
 
     listings, last = [], [message(1, 4, "fourth", 2, 2), message(2, 2, "again", 2, 2)]
     output = deliver(tmp_path, "chat_messages", [*MESSAGES, last + LATER], start)
     expected = brute_force.Library(stored_rows(folders["odd"], "articles")).replies(EARLY + LATER + last)
     outbox = bot.read_outbox(spark, output)
     assert_rows(outbox.select("conv_id", "turn", "history_length", "rewritten_query", "reply"), expected)
-    assert listings[1] < listings[2] < listings[3] == files(output, "outbox")
-    assert len(files(output, "memory")) == 1
+    assert listings[1] < listings[2] < listings[3] == files(output)
+
+
+def test_chats_travel_between_shards_and_take_long_backlogs_in_several_trips(spark, table, tmp_path):
+    topics = ["aaaaaaaa", "mmmmmmmm", "zzzzzzzz"]
+    articles = list(enumerate(topic + extra for topic in topics for extra in "bcdefghij"))
+    passages = build_collection(table("documents", articles), str(tmp_path), STANDIN_INDEXER)
+    asked = [(1, topics[0]), (1, topics[0]), (1, topics[2]), (1, topics[1]), (2, topics[1]), (2, "what else")]
+    messages = [message(conv_id, turn, 50 * text, turn, turn) for turn, (conv_id, text) in enumerate(asked)]
+    replies = answer_in_turn(
+        table("chat_messages", messages).withColumnRenamed("text", "question"),
+        bot.read_outbox(spark, str(tmp_path)),
+        VectorIndex.build(passages, PASSAGE_KEY),
+        STANDIN_ASSISTANT,
+        tile_bytes=36_000,
+        questions_per_trip=3,
+    )
+    expected = brute_force.Library([{"doc_id": doc_id, "text": text} for doc_id, text in articles]).replies(messages)
+    assert_rows(replies.select("conv_id", "turn", "history_length", "rewritten_query", "reply"), expected)
+
+
+@pytest.mark.parametrize("turns", [0, 2])
+def test_a_capped_history_shows_the_latest_exchanges_across_batches(spark, collection, tmp_path, turns):
+    def recall(history: str, question: str) -> str:
+        if question == "b":
+            raise RuntimeError("unavailable")
+        return "".join(re.findall("human\n Content: (.)", history))
+
+    def start_bot(feed, output):
+        assistant = Assistant(standins.letter_encoder, lambda: recall, standins.responder)
+        return bot.start_bot(spark, feed, collection, output, assistant, history_turns=turns)
+
+    def start_transcripts(feed, output):
+        return transcripts.start_transcripts(spark, feed, output, lambda: recall, turns)
 
+    def run(start) -> str:
+        (tmp_path / start.__name__).mkdir()
+        return deliver(tmp_path / start.__name__, "chat_messages", [chat[:4], chat[3:]], start, crash=False)
 
-def test_a_lookup_reads_the_slots_of_its_keys_from_sorted_files(spark, table, tmp_path):
-    lookup = LookupTable(spark, str(tmp_path / "lookup"), "id bigint, slot int, bucket int", "id", 4)
-    lookup.fill_once(spark.range(10_000))
-    lookup.fill_once(spark.range(1))
-    found = lookup.around(table("id int", [(77,)]))
-    (path,) = found.inputFiles()
-    slots = pq.read_table(path.removeprefix("file://"), partitioning=None)["slot"].to_pylist()
-    assert (77,) in rows_of(found) and found.count() < 100 and slots == sorted(slots)
-    assert lookup.around(table("id int", [])).isEmpty()
+    chat = [message(1, turn, text, turn, turn) for turn, text in enumerate("abcdef")]
+    expected = [(turn, "abcdef"[max(turn - turns, 0) : turn]) for turn in (0, 2, 3, 4, 5)]
+    assert_rows(bot.read_outbox(spark, run(start_bot)).select("turn", "rewritten_query").dropna(), expected)
+    entries = transcripts.read_transcripts(spark, run(start_transcripts))
+    assert_rows(entries.where("role = 'assistant'").select("turn", "content"), expected)
+    assert_rows(entries.select("position"), zip(range(11)))
+
+
+def test_the_bot_searches_a_stored_index_as_it_grows(spark, table, tmp_path):
+    def start(feed, output):
+        extend_collection(table("documents", [next(loads)]), collection, indexer)
+        return bot.start_bot(spark, feed, collection, output, quoting)
+
+    collection, indexer = str(tmp_path / "collection"), Indexer(standins.letter_encoder, search_index=True)
+    quoting = Assistant(standins.letter_encoder, standins.rewriter, lambda: lambda context, question: context, 1)
+    loads, deliveries = iter([(1, "aaa"), (2, "zzz")]), [[message(chat, 1, "zz", 1, 1)] for chat in (1, 2)]
+    outbox = bot.read_outbox(spark, deliver(tmp_path, "chat_messages", deliveries, start, crash=False))
+    assert_rows(outbox.select("conv_id", "reply"), [(1, "aaa"), (2, "zzz")])
 
 
 def test_a_restart_writes_the_lookup_of_authors_again_only_if_they_have_changed(spark, table, tmp_path):
@@ -228,7 +274,7 @@ def test_a_running_bot_survives_an_upload(spark, tmp_path, refresh_seconds, seco
     def upload(number: int, text: str) -> None:
         arrive("articles", number, (number, "source", moment(number), text))
         feed = Feed(str(tmp_path / "articles"))
-        uploads.start_collection_updates(spark, feed, collection, standins.letter_encoder, 1).awaitTermination()
+        uploads.follow_uploads(spark, feed, collection, standins.letter_encoder, buckets=1)
 
     collection, output = str(tmp_path / "collection"), str(tmp_path / "bot")
     quoting = Assistant(standins.letter_encoder, standins.rewriter, lambda: lambda context, question: context)
@@ -267,12 +313,19 @@ def test_a_small_batch_of_uploads_rewrites_no_stored_file(spark, tmp_path):
     assert listings[1] < listings[-1] and pq.read_table(added)["doc_id"].to_pylist() == [100, 100]
     assert_rows(read_passages(spark, output).groupBy("text").count(), [("old", 99), ("new", 1)])
 
+    uploads.follow_uploads(spark, Feed(str(tmp_path / "inbox")), output, standins.letter_encoder, buckets=2)
+    stored = spark.read.parquet(f"{output}/chunks").where("text IS NOT NULL")
+    assert_rows(stored.groupBy("text").count(), [("old", 99), ("new", 1)])
+    assert sum(path.exists() for path, _ in listings[1]) == 1
+
 
-def test_the_bot_keeps_its_snapshot_if_files_vanish_while_it_takes_the_next(spark, table, tmp_path, monkeypatch):
+def test_the_bot_keeps_its_copy_if_files_vanish_while_it_takes_the_next(spark, table, tmp_path, monkeypatch):
     def build(text: str) -> None:
         build_collection(table("documents", [(1, text)]), collection, STANDIN_INDEXER)
 
     def read_during_a_rebuild(*location):
+        if reads:
+            build("interim text")
         reads.append(read_passages(*location))
         if len(reads) > 1:
             build("new text")
