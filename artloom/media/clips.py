@@ -24,6 +24,11 @@ def encode_clip(frames: Iterable[np.ndarray], fps: float) -> bytes:
     return b"".join(parts)
 
 
+def join_clips(clips: Iterable[bytes], fps: float) -> bytes:
+    """One clip with the frames of all ``clips``, none of which is decoded."""
+    return b"".join([_CLIP_HEADER.pack(_MAGIC, fps), *(memoryview(clip)[_CLIP_HEADER.size :] for clip in clips)])
+
+
 class ClipReader(Sequence):
     """The frames of an encoded clip, each decoded when it is asked for."""
 

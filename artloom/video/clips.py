@@ -5,19 +5,24 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 from pyspark.sql import DataFrame
 
-from artloom.media.clips import ClipReader, encode_clip
+from artloom.media.clips import ClipReader, encode_clip, join_clips
 from artloom.operators.tasks import Loader, map_ordered_groups, per_worker
 from artloom.video.sampling import FRAME_FORMAT, TARGET_FPS, VideoDecoder
 
 MIN_SECONDS = 5
 
-# Takes the frames in order, once, and the frame rate; returns the encoded clip.
+# Takes the frames in order, once, and the frame rate; returns the encoded clip. It may have a method
+# join(clips, fps) that puts clips of its own format end to end without encoding them again.
 ClipEncoder = Callable[[Iterable[np.ndarray], float], bytes]
 
 
+class _LosslessEncoder:
+    __call__, join = staticmethod(encode_clip), staticmethod(join_clips)
+
+
 def lossless_encoder() -> ClipEncoder:
     """The built-in clip format for prepared frames, which needs no video codec."""
-    return encode_clip
+    return _LosslessEncoder()
 
 
 def lossless_decoder() -> VideoDecoder:

@@ -4,6 +4,7 @@ A *frames* table has ``video_id``, ``frame_idx``, the ``position`` among the vid
 ``data`` with the ``FRAME_FORMAT`` columns that describe it.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 
@@ -73,26 +74,39 @@ def decode_frames(
     """The frames table of videos whose ``content`` is still encoded. Only the planned frames are decoded.
 
     The plan rests on the table's ``num_frames`` and ``average_fps`` if it has these columns, and otherwise on what the
-    decoder reports. A frame that cannot be decoded is skipped, and so is a video that cannot be opened.
+    decoder reports. A claim that cannot be had or is no finite number counts as unknown. A frame that cannot be decoded
+    to a picture is skipped, and so is a video that cannot be opened or cannot tell how many frames it holds.
     """
     decoder, stated = per_worker(load_decoder), [name for name in _CLAIMS if name in videos.columns]
 
     def decode(content: bytes | None, *values: float | None) -> Iterator[tuple]:
-        video, error = attempt(decoder(), content)
-        claims = {name: getattr(video, name, None) for name in _CLAIMS} | dict(zip(stated, values))
-        planned = () if error else takewhile(lambda at: at < len(video), _planned(fps, **claims)[:max_frames])
-        decoded = ((frame_idx, attempt(video.__getitem__, frame_idx)[0]) for frame_idx in planned)
-        for position, (frame_idx, frame) in enumerate(pair for pair in decoded if pair[1] is not None):
-            yield frame_idx, position, *frame.shape, frame.tobytes(), "HWC", frame.dtype.name
+        video, _ = attempt(decoder(), content)
+        claims = {name: attempt(getattr, video, name)[0] for name in _CLAIMS} | dict(zip(stated, values))
+        held, plan = attempt(len, video)[0] or 0, _planned(fps, *map(_finite, claims.values()))
+        planned = takewhile(lambda frame_idx: frame_idx < held, plan[:max_frames])
+        decoded = ((frame_idx, attempt(_picture_columns, video, frame_idx)[0]) for frame_idx in planned)
+        for position, (frame_idx, picture) in enumerate(pair for pair in decoded if pair[1]):
+            yield frame_idx, position, *picture
 
     output = f"frame_idx int, position int, {PICTURE_COLUMNS}, layout string, dtype string"
     return map_rows(videos, decode, ["content", *stated], output, keep=["video_id"])
 
 
-def _planned(fps: float, num_frames: int | None, average_fps: float | None) -> range:
+def _finite(claim: object) -> float | None:
+    number, error = attempt(float, claim)
+    return None if error or not math.isfinite(number) else number
+
+
+def _planned(fps: float, num_frames: float | None, average_fps: float | None) -> range:
     """The frames that ``with_sampling`` plans, for claims that are known only inside a task."""
     step = max(1, int((ASSUMED_FPS if average_fps is None else average_fps) / fps))
-    return range(0, (ASSUMED_FRAMES if num_frames is None else num_frames) // step * step, step)
+    return range(0, (ASSUMED_FRAMES if num_frames is None else int(num_frames)) // step * step, step)
+
+
+def _picture_columns(video: Sequence[np.ndarray], frame_idx: int) -> tuple:
+    frame = video[frame_idx]
+    height, width, channels = (*frame.shape, 1) if frame.ndim == 2 else frame.shape
+    return height, width, channels, frame.tobytes(), "HWC", frame.dtype.name
 
 
 def videos_without_frames(videos: DataFrame, frames: DataFrame) -> DataFrame:

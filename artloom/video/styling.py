@@ -1,14 +1,16 @@
 """Restyling frames with a caller's model, guided by a control picture and a pair of prompts."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice, starmap
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from artloom.media.clips import ClipReader, encode_clip
 from artloom.media.edges import edge_picture
 from artloom.media.pixels import value_sum
 from artloom.operators.tasks import Loader, attempt, attempt_in_batches, map_ordered_groups, map_row_batches, per_worker
@@ -34,6 +36,20 @@ class Generation(NamedTuple):
     conditioning: float = 1.0
 
 
+class _Segment(NamedTuple):
+    """The ``error`` of a segment with frames is the encoder's; that of one without is its first frame's."""
+
+    n_frames: int
+    width: int | None
+    height: int | None
+    value_sum: int
+    n_values: int
+    content: bytes | None
+    error: str | None
+
+
+_SEGMENT = "n_frames int, width int, height int, value_sum bigint, n_values bigint, content binary, error string"
+
 PromptPair = tuple[Prompt, Prompt]
 # Turns a frame into the picture that guides the model.
 Control = Callable[[np.ndarray], np.ndarray]
@@ -50,7 +66,8 @@ def edge_control() -> Control:
 class Stylist:
     """How frames are restyled. A fixed seed keeps a clip's style steady; otherwise each frame takes the next seed.
 
-    A model with a ``batch`` method gets up to ``batch_frames`` frames at once.
+    A model with a ``batch`` method gets up to ``batch_frames`` frames at once. One task restyles no more than
+    ``segment_frames`` consecutive frames of a clip in one go.
     """
 
     load_model: Loader[StyleModel]
@@ -59,6 +76,7 @@ class Stylist:
     fixed_seed: bool = True
     generation: Generation = Generation()
     batch_frames: int = 8
+    segment_frames: int = 32
 
     def frame_seed(self) -> Column:
         """Counts positions and not frame indices, so a skipped frame leaves no gap."""
@@ -122,13 +140,30 @@ def restyle_clips(
 ) -> DataFrame:
     """Per video and pair ``pos``: the clip as ``content``, its ``name``, size and ``mean_value``, or an ``error``.
 
-    Preparing, restyling and encoding happen in one stage, so restyled frames are never shuffled or stored one by one.
-    Frames stream through it one at a time, and every clip is a group of its own. A frame on which the control step
-    or the model fails is left out; only a clip without any frame, or whose encoder fails, is an error.
+    The clips are made by ``restyle_segments`` and ``join_segments``, so the model calls of a long video are shared by
+    many tasks. A frame on which the control step or the model fails is left out; only a clip without any frame, or
+    whose encoder fails, is an error.
+    """
+    clips = join_segments(restyle_segments(frames, pairs, stylist, load_encoder, fps, width), load_encoder, fps)
+    return clips.withColumn("name", F.when(F.isnull("error"), clip_name(pairs)))
+
+
+def restyle_segments(
+    frames: DataFrame,
+    pairs: Sequence[PromptPair],
+    stylist: Stylist,
+    load_encoder: Loader[ClipEncoder],
+    fps: int = TARGET_FPS,
+    width: int = MODEL_WIDTH,
+) -> DataFrame:
+    """One short clip per video, pair ``pos`` and ``segment``, which is a run of the stylist's ``segment_frames``.
+
+    Preparing, restyling and encoding happen in one stage, through which the frames stream, so enlarged frames are never
+    shuffled or stored uncompressed. Segments are in the encoder's format if it can ``join`` them, and else lossless.
     """
     control, model, encoder = map(per_worker, (stylist.load_control, stylist.load_model, load_encoder))
 
-    def restyle(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def restyle(rows: Iterator[tuple]) -> Iterator[_Segment]:
         guide, generate, sums, shapes, failures = control(), model(), [], [], []
 
         def request(pos: int, seed: int, *inputs: object) -> tuple:
@@ -144,17 +179,48 @@ def restyle_clips(
                     shapes.append(frame.shape)
                     yield frame
 
-        content, error = attempt(encoder(), surviving_frames(), fps)
-        if shapes and not error:
-            yield len(shapes), shapes[0][1], shapes[0][0], sum(sums) / int(np.prod(shapes, axis=1).sum()), content, None
+        content, error = attempt(encoder() if hasattr(encoder(), "join") else encode_clip, surviving_frames(), fps)
+        if shapes:
+            height, new_width = shapes[0][:2]
+            yield _Segment(len(shapes), new_width, height, sum(sums), sum(map(math.prod, shapes)), content, error)
         else:
-            yield 0, None, None, None, None, failures[0] if failures and not shapes else error
+            yield _Segment(0, None, None, 0, 0, None, failures[0] if failures else error)
 
     seeded = with_new_size(frames, width).select("*", stylist.frame_seed().alias("seed"), F.posexplode(_labels(pairs)))
+    jobs = seeded.selectExpr("*", "pos AS pair", f"position DIV {stylist.segment_frames} AS segment")
+    inputs = ["pair", "seed", *PICTURE_INPUTS]
+    return map_ordered_groups(jobs, ["video_id", "pos", "segment"], ["position"], restyle, inputs, _SEGMENT)
+
+
+def join_segments(segments: DataFrame, load_encoder: Loader[ClipEncoder], fps: int = TARGET_FPS) -> DataFrame:
+    """Put the rows of ``restyle_segments`` end to end. They stream to the encoder in order, and no model is called."""
+    encoder = per_worker(load_encoder)
+
+    def join(rows: Iterator[tuple]) -> Iterator[tuple]:
+        filled, failures = [], []
+
+        def contents() -> Iterator[bytes]:
+            for segment in starmap(_Segment, rows):
+                if not segment.n_frames:
+                    failures.append(segment.error)
+                    continue
+                filled.append(segment._replace(content=None))
+                if segment.error:
+                    raise RuntimeError(segment.error)
+                yield segment.content
+
+        if hasattr(encoder(), "join"):
+            content, error = attempt(encoder().join, contents(), fps)
+        else:
+            content, error = attempt(encoder(), chain.from_iterable(map(ClipReader, contents())), fps)
+        if filled and not error:
+            frames, widths, heights, sums, values, _, _ = zip(*filled)
+            yield sum(frames), widths[0], heights[0], sum(sums) / sum(values), content, None
+        else:
+            yield 0, None, None, None, None, failures[0] if failures and not filled else error
+
     output = "n_frames bigint, width int, height int, mean_value double, content binary, error string"
-    jobs, inputs = seeded.withColumn("pair", F.col("pos")), ["pair", "seed", *PICTURE_INPUTS]
-    clips = map_ordered_groups(jobs, ["video_id", "pos"], ["frame_idx"], restyle, inputs, output)
-    return clips.withColumn("name", F.when(F.isnull("error"), clip_name(pairs)))
+    return map_ordered_groups(segments, ["video_id", "pos"], ["segment"], join, _Segment._fields, output)
 
 
 def _labels(pairs: Sequence[PromptPair]) -> Column:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from artloom import standins
 from artloom.media.clips import ClipReader, encode_clip
@@ -10,7 +11,15 @@ from artloom.sources.tables import read_table
 from artloom.video.clips import assemble_clips, lossless_decoder, lossless_encoder
 from artloom.video.preparation import prepare_frames
 from artloom.video.sampling import decode_frames, extract_frames, plan_frames, videos_without_frames
-from artloom.video.styling import Generation, Prompt, Stylist, prompt_pairs, stylize_frames
+from artloom.video.styling import (
+    Generation,
+    Prompt,
+    Stylist,
+    prompt_pairs,
+    restyle_clips,
+    restyle_segments,
+    stylize_frames,
+)
 from tests import brute_force
 from tests.compare import assert_rows, rows_of, stored_rows
 
@@ -98,3 +107,57 @@ def test_one_failing_frame_of_three_is_left_out(table, tmp_path, failing_step):
     assert_rows(listed.select("status", "n_frames", "width", "mean_value"), [("ok", 2, 16, 35.0)])
     frames = stylize_frames(decode_frames(videos, lossless_decoder), prompt_pairs(["a"], ["b"]), stylist)
     assert_rows(frames.select("frame_idx", "error"), [(0, None), (1, "refused"), (2, None)])
+
+
+def long_video(table):
+    clip = encode_clip([np.full((8, 8, 3), shade, np.uint8) for shade in range(200)], 15)
+    return decode_frames(table("video_files", [(1, clip)]), lossless_decoder)
+
+
+def test_a_long_video_is_restyled_by_many_tasks_in_rows_of_bounded_size(table, monkeypatch):
+    monkeypatch.setattr("artloom.operators.tasks.task_count", lambda rows: 8)
+    stylist = Stylist(standins.style_model, standins.unchanged_control, segment_frames=5)
+    segments = restyle_segments(long_video(table), prompt_pairs(["a"], ["b"]), stylist, lossless_encoder, width=8)
+    per_task = rows_of(segments.groupBy(F.spark_partition_id()).agg(F.sum("n_frames"), F.max("n_frames")))
+    assert len(per_task) >= 6 and all(frames <= 60 and longest == 5 for _, frames, longest in per_task)
+
+
+@pytest.mark.parametrize("segment_frames", [7, 1000])
+def test_segments_join_to_the_same_clip_with_any_encoder(table, segment_frames):
+    def generate(control, prompt, negative_prompt, seed, settings):
+        if control[0, 0, 0] in (*range(10), 100):
+            raise RuntimeError("refused")
+        return control + np.uint8(seed)
+
+    def restyled(load_encoder) -> list[tuple]:
+        clips = restyle_clips(long_video(table), prompt_pairs(["a"], ["b"]), stylist, load_encoder, width=8)
+        return rows_of(clips, "n_frames", "mean_value", "content", "error")
+
+    stylist = Stylist(lambda: generate, standins.unchanged_control, fixed_seed=False, segment_frames=segment_frames)
+    frames = [np.full((8, 8, 3), (2 * shade + 42) % 256, np.uint8) for shade in range(10, 200) if shade != 100]
+    assert restyled(lossless_encoder) == [(189, np.mean(frames), encode_clip(frames, 15), None)]
+    assert restyled(standins.concatenating_encoder) == [(189, np.mean(frames), np.stack(frames).tobytes(), None)]
+    assert restyled(lambda: lambda pictures, fps: list(pictures)[500]) == [(0, None, None, "list index out of range")]
+
+
+def test_unusable_metadata_never_stops_the_decoding(table):
+    class Video:
+        """A made-up container of two frames that is broken in the way its content says."""
+
+        def __init__(self, content: bytes):
+            self.fault = content.decode()
+            self.num_frames = {"wordy": "many", "endless": float("inf"), "fractional": 1.5}.get(self.fault, 2)
+
+        @property
+        def average_fps(self) -> float:
+            return float("nan") if self.fault == "nan" else 15 / (self.fault != "raising")
+
+        def __len__(self) -> int:
+            return -1 if self.fault == "no length" else 2
+
+        def __getitem__(self, index: int) -> object:
+            return {"grey": np.zeros((1, 1), np.uint8), "no picture": "text"}.get(self.fault, np.zeros((1, 1, 3), "u1"))
+
+    counts = {"nan": 1, "raising": 1, "wordy": 2, "endless": 2, "fractional": 1, "grey": 2, "no length": 0, "no picture": 0}
+    frames = decode_frames(table("video_files", list(enumerate(map(str.encode, counts)))), lambda: Video)
+    assert_rows(frames.groupBy("video_id").count(), [pair for pair in enumerate(counts.values()) if pair[1]])
