@@ -19,7 +19,7 @@ CORNERS = ("x1", "y1", "x2", "y2")
 # Takes a picture and gives (class, confidence, x1, y1, x2, y2) for each object; a class is a name or an id.
 Detector = Callable[[np.ndarray], Iterable[tuple[str | int, float, float, float, float, float]]]
 
-_FINDINGS = (
+FINDINGS = (
     "error string, boxes bigint, box_idx int, class_id bigint, class_name string, ordinal int, confidence double, "
     "x1 double, y1 double, x2 double, y2 double, content binary"
 )
@@ -32,6 +32,7 @@ def run_detector(
     cut_crops: bool = False,
     codec: PictureCodec = PPM,
     classes: Sequence[str] = (),
+    keep: Sequence[str] = ("image_id", "filename"),
 ) -> DataFrame:
     """The *findings*: one row per box, and one row with a null ``box_idx`` for a picture that has none or fails.
 
@@ -60,12 +61,12 @@ def run_detector(
             boxes, error = (None, error) if error else attempt(list, boxes_in(picture, found))
             yield [(None, len(boxes), *box) for box in boxes] if boxes else [(error, 0, *_NO_BOX)]
 
-    return map_row_batches(paintings, findings, ["content"], _FINDINGS, keep=["image_id", "filename"])
+    return map_row_batches(paintings, findings, ["content"], FINDINGS, keep)
 
 
-def detected_boxes(findings: DataFrame) -> DataFrame:
+def detected_boxes(findings: DataFrame, key: str = "image_id") -> DataFrame:
     boxes = findings.where("box_idx IS NOT NULL")
-    return boxes.select("image_id", "box_idx", "class_id", "class_name", "confidence", *CORNERS)
+    return boxes.select(key, "box_idx", "class_id", "class_name", "confidence", *CORNERS)
 
 
 def with_class_ids(boxes: DataFrame, classes: DataFrame) -> DataFrame:
@@ -75,10 +76,10 @@ def with_class_ids(boxes: DataFrame, classes: DataFrame) -> DataFrame:
     return labelled.select("image_id", "box_idx", "class_name", "class_id", "confidence", *CORNERS)
 
 
-def picture_status(findings: DataFrame) -> DataFrame:
+def picture_status(findings: DataFrame, keep: Sequence[str] = ("image_id",)) -> DataFrame:
     """One row per picture, so that a failure can be told from a picture in which there is nothing to find."""
     first_rows = findings.where("coalesce(box_idx, 0) = 0")
-    return first_rows.select("image_id", status_of().alias("status"), "boxes", "error")
+    return first_rows.select(*keep, status_of().alias("status"), "boxes", "error")
 
 
 def distinct_boxes(detections: DataFrame, *columns: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Headered RFC 4180 CSV that keeps commas, quotes, backslashes, outer spaces and line breaks intact.
 
-A file whose fields may hold line breaks cannot be split, so a large export should come as a folder of files.
+Spark's own reader gives such a file to a single task. Files that are too large for that are split by ``csv_records``.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from artloom.functions.text import sql_text
 from artloom.operators.ranking import number_rows
-from artloom.sources.paths import save_mode
+from artloom.sources.csv_records import split_records
+from artloom.sources.paths import hadoop_path, save_mode
+
+SMALLEST_SPLIT_BYTES = 16 << 20
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null. No real text
 # holds this pair of Unicode noncharacters.
@@ -35,18 +38,24 @@ def read_csv(
     Only ``order_column`` may be absent. It then counts the rows from 0, by file name and position in the file.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.options(
-        header=True, multiLine=True, escape='"', nullValue=_UNUSED_TEXT, enforceSchema=False, mode="FAILFAST"
-    )
+    dialect = {"escape": '"', "nullValue": _UNUSED_TEXT, "mode": "FAILFAST"}
+    reader = spark.read.options(header=True, multiLine=True, enforceSchema=False, **dialect)
     header = header or reader.csv(path).columns
     lacking = [name for name in declared.names if name not in header and name != order_column]
     if lacking:
         raise ValueError(f"The header of {path} lacks the column(s) {', '.join(lacking)}.")
     # Fields are read as text and then given their declared types, because null words occur in number columns too.
-    fields = reader.schema(StructType([StructField(name, StringType()) for name in header])).csv(path)
+    texts = StructType([StructField(name, StringType()) for name in header])
+    records = split_records(spark, path, header) if _exceeds_a_task(spark, path) else None
+    if records is None:
+        fields = reader.schema(texts).csv(path)
+        places = "_metadata.file_path AS _file", "monotonically_increasing_id() AS _line"
+    else:
+        # As the output of a generator, a record is parsed once however many filters look at its fields.
+        parsed = F.inline(F.array(F.from_csv("value", texts.toDDL(), dialect)))
+        fields, places = records.select(F.col("file").alias("_file"), F.col("line").alias("_line"), parsed), ()
     if order_column in declared.names and order_column not in header:
-        placed = fields.selectExpr("*", "_metadata.file_path AS _file", "monotonically_increasing_id() AS _line")
-        numbered = number_rows(placed, ["_file", "_line"], order_column)
+        numbered = number_rows(fields.selectExpr("*", *places), ["_file", "_line"], order_column)
         fields = numbered.withColumn(order_column, (F.col(order_column) - 1).cast("string"))
     words = ", ".join(map(sql_text, null_words)) or "NULL"
     typed = "CAST(if(`{0}` IN ({1}), NULL, `{0}`) AS {2}) AS `{0}`"
@@ -62,3 +71,13 @@ def write_csv(rows: DataFrame, folder: str, name: str, replace: bool = False) ->
     writer = rows.write.mode(save_mode(rows.sparkSession, path, replace))
     writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return path
+
+
+def _exceeds_a_task(spark: SparkSession, path: str) -> bool:
+    """Whether some file is clearly larger than one task's share of the input, and worth the splitting."""
+    filesystem, location = hadoop_path(spark, path)
+    total = sum(filesystem.getContentSummary(one.getPath()).getLength() for one in filesystem.globStatus(location) or ())
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    most = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+    share = max(SMALLEST_SPLIT_BYTES, min(most, 3 * total // (2 * spark.sparkContext.defaultParallelism)))
+    return total > share and not spark.read.format("binaryFile").load(path).where(f"length > {share}").isEmpty()

@@ -10,12 +10,13 @@ from artloom.sources.paths import hadoop_path
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    A session without that setting gets a new folder in its warehouse, which lasts until the program ends.
+    A session without that setting gets a new folder in its warehouse, which lasts until the program ends. On a
+    cluster that warehouse must not be the default one, which every machine would take for a folder of its own.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/artloom-scratch")
+        context.setCheckpointDir(configured or f"{_shared_warehouse(spark)}/artloom-scratch")
         if not configured:
             filesystem, made_just_now = hadoop_path(spark, context.getCheckpointDir())
             filesystem.deleteOnExit(made_just_now)
@@ -31,3 +32,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _shared_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    is_default = warehouse.startswith("file:") and warehouse.rstrip("/").endswith("/spark-warehouse")
+    if is_default and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("On a cluster, set spark.checkpoint.dir to a folder that all executors share.")
+    return warehouse

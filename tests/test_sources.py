@@ -1,17 +1,24 @@
 """Files and tables come back as they were written, and bad ones are refused."""
 
+import csv
 import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from artloom.paintings.detection import run_detector
+from artloom.paintings.folders import read_picture_folders
 from artloom.sources.csv_files import read_csv, write_csv
-from artloom.sources.loose_files import list_files, read_files, write_files
+from artloom.sources.csv_records import split_records
+from artloom.sources.loose_files import find_files, list_files, read_files, write_files
+from artloom.sources.path_patterns import may_hold_match
 from artloom.sources.scratch import new_folder, shared_folder
 from artloom.sources.tables import read_table, spread, write_once, write_table
-from tests.compare import assert_rows, data_folder
+from artloom.sources.text_files import append_parts
+from tests.compare import assert_rows, data_folder, rows_of
 from tests.inspection import settings
-from tests.odd_tables import AWKWARD_TEXTS
+from tests.odd_tables import AWKWARD_TEXTS, ppm
 
 
 def test_csv_keeps_any_text(spark, table, tmp_path):
@@ -58,6 +65,82 @@ def test_an_absent_order_follows_file_names_and_lines_whatever_the_partitioning(
         assert_rows(rows, enumerate("abcdefghijk"))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_csv_gives_the_same_rows_in_many_tasks(spark, tmp_path, monkeypatch, line_end):
+    rng, path = random.Random(1), tmp_path / "t.csv"
+    texts = ["".join(rng.choices("ab,\"\\ \n\n\t#'é", k=rng.randint(0, 12))) for _ in range(1500)]
+    texts += [*filter(None, AWKWARD_TEXTS), "a field longer than several splits,\n" * 400, '"\n1,2,3\n"']
+    with path.open("w", newline="") as file:
+        rows = [(text, number, rng.choice(texts)) for number, text in enumerate(texts)]
+        csv.writer(file, lineterminator=line_end).writerows([("first", "number", "last"), *rows[:9], (), *rows[9:]])
+
+    def read():
+        return read_csv(spark, str(path), "first string, number int, last string, place bigint", order_column="place")
+
+    whole = rows_of(read())
+    monkeypatch.setattr("artloom.sources.csv_files.SMALLEST_SPLIT_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        assert rows_of(read()) == whole and all(number == place for _, number, _, place in whole)
+        records = split_records(spark, str(path), ["first", "number", "last"])
+        assert records.count() == len(whole) == len(rows)
+        assert records.select(F.spark_partition_id()).distinct().count() >= 8
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        'id,name\n1,5" disk\n2,b\n3,8" disk\n',
+        'id,name\n5" a,"two\nlines"\n2,b',
+        "id,name\r1,a\r2,b\r",
+        "id,name\n1,a\r\n2,b\n",
+        '\ufeffid,name\n1,"a\uffffb"\n',
+        '\nid,name\n1,"never closed\n2,b\n',
+    ],
+)
+def test_an_irregular_csv_reads_alike_at_any_size(spark, tmp_path, monkeypatch, content):
+    # Made-up damage: stray quotes, unusual and mixed line ends, a noncharacter, and a quote that stays open.
+    (tmp_path / "t.csv").write_bytes(content.encode())
+    whole = rows_of(read_csv(spark, str(tmp_path), "id string, name string"))
+    monkeypatch.setattr("artloom.sources.csv_files.SMALLEST_SPLIT_BYTES", 0)
+    assert whole and rows_of(read_csv(spark, str(tmp_path), "id string, name string")) == whole
+
+
+def test_an_interrupted_append_adds_only_the_rest(spark, tmp_path):
+    spark.range(0, 30, numPartitions=3).selectExpr("string(id)").write.text(str(tmp_path / "parts"))
+    whole = "earlier\n" + "".join(f"{number}\n" for number in range(30))
+    for present in (len("earlier\n"), 40, len(whole)):
+        (tmp_path / "log.txt").write_text(whole[:present])
+        append_parts(spark, str(tmp_path / "parts"), str(tmp_path / "log.txt"))
+        assert (tmp_path / "log.txt").read_text() == whole
+
+
+def test_nested_class_folders_load_as_one_table(spark, tmp_path):
+    paths = ["top.jpg", "a/x.y.jpg", "a/X.JPG", "_b é/.c [1]/_.jpg", "a/deep/er/still/z.jpg", "a/folder.jpg/n.txt"]
+    for number, path in enumerate(paths):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(ppm(number, 2) if number else b"")
+    (tmp_path / "a" / "loop").symlink_to(tmp_path)
+    pictures = read_picture_folders(spark, str(tmp_path), ["**/*.jpg", "a/*.jpg", "*/.c [1]/*", "absent/*", "a/**/er/*/z*"])
+    rows = {
+        0: ("top.jpg", [], "top", None),
+        1: ("a/x.y.jpg", ["a"], "x.y", 1),
+        3: ("_b é/.c [1]/_.jpg", ["_b é", ".c [1]"], "_", 3),
+        4: ("a/deep/er/still/z.jpg", ["a", "deep", "er", "still"], "z", 4),
+    }
+    matches = [*(("**/*.jpg", number) for number in rows), ("a/*.jpg", 1), ("*/.c [1]/*", 3), ("a/**/er/*/z*", 4)]
+    assert_rows(pictures.drop("height", "content"), [(pattern, *rows[number]) for pattern, number in matches])
+    found = run_detector(pictures.where("pattern = 'a/*.jpg'"), lambda: lambda _: [("cat", 1, 0, 0, 1, 1)], keep=["path"])
+    assert_rows(found.select("path", "class_name"), [("a/x.y.jpg", "cat")])
+    flat = str(tmp_path / "a")
+    assert_rows(find_files(spark, flat, ["*"]).drop("patterns"), rows_of(list_files(spark, flat)))
+
+
+def test_only_folders_that_could_hold_a_match_are_entered(table):
+    folders = table("path string", [("faces",), ("faces/man",), ("faces/man/happy",), ("faces/man/sad",), ("crops",)])
+    entered = folders.where(may_hold_match("path", ["faces/*/happy/*.jpg", "*.jpg"]))
+    assert_rows(entered, [("faces",), ("faces/man",), ("faces/man/happy",)])
+
+
 def test_loose_files_keep_names_and_bytes_that_spark_would_hide(spark, table, tmp_path):
     files = [("empty.jpg", b""), ("_under", b"1"), (".dot", b"2"), ("a [1] %20 {x}*.jpg", b"3"), ("a:b.gz", b"4")]
     assert write_files(table("path string, content binary", files), str(tmp_path / "my files")) == len(files)
@@ -109,3 +192,10 @@ def test_without_a_configured_folder_scratch_space_lies_in_the_warehouse(spark,
     conf = {"spark.sql.warehouse.dir": str(tmp_path)}
     session = SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
     assert shared_folder(session).startswith(f"{tmp_path}/")
+
+
+def test_a_cluster_is_refused_the_default_warehouse_as_scratch_space():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, setCheckpointDir=None, master="yarn")
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/user/spark-warehouse"}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(session)
