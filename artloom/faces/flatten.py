@@ -1,7 +1,7 @@
 """From a face model's nested output, one row per person crop, to one flat row per face."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,11 +18,12 @@ FACE_COLUMNS = {
     **{f"emotion_{emotion}": f"try_element_at(face.emotion, '{emotion}')" for emotion in EMOTIONS},
 }
 _ALL_COLUMNS = {**FACE_COLUMNS, "region": "face.region", "box_idx": "box_idx"}
-_CROP_KEYS = ("crop_id", "image_id", "box_idx")
 
 
-def flatten_faces(results: DataFrame, columns: Iterable[str] = FACE_COLUMNS) -> DataFrame:
-    """``crop_id``, ``face_id`` from 1, ``image_id`` and the given ``FACE_COLUMNS``, ``region`` or ``box_idx``.
+def flatten_faces(
+    results: DataFrame, columns: Iterable[str] = FACE_COLUMNS, keys: Sequence[str] = ("crop_id", "image_id")
+) -> DataFrame:
+    """The crop's ``keys``, ``face_id`` from 1, and the given ``FACE_COLUMNS``, ``region`` or ``box_idx``.
 
     Ages are truncated to whole years, and a confidence is the score of the dominant label. Crops without faces give
     no row. Spark reads every field of an exploded struct unless only one is used, so the needed fields are zipped
@@ -30,8 +31,9 @@ def flatten_faces(results: DataFrame, columns: Iterable[str] = FACE_COLUMNS) ->
     """
     expressions = {name: _ALL_COLUMNS[name] for name in columns}
     fields = sorted(set(re.findall(r"\bface\.(\w+)", " ".join(expressions.values()))))
-    lists = results.selectExpr(*_CROP_KEYS, *(f"faces.{field} AS {field}" for field in fields))
-    faces = lists.selectExpr(*_CROP_KEYS, f"posexplode(arrays_zip({', '.join(fields)})) AS (at, face)")
+    carried = dict.fromkeys([*keys, "box_idx"])
+    lists = results.selectExpr(*carried, *(f"faces.{field} AS {field}" for field in fields))
+    faces = lists.selectExpr(*carried, f"posexplode(arrays_zip({', '.join(fields)})) AS (at, face)")
     return faces.selectExpr(
-        "crop_id", "at + 1 AS face_id", "image_id", *(f"{text} AS {name}" for name, text in expressions.items())
+        keys[0], "at + 1 AS face_id", *keys[1:], *(f"{text} AS {name}" for name, text in expressions.items())
     )

@@ -1,19 +1,40 @@
 """The picture job: detect objects, crop them, analyse the faces of the people, and summarise each painting."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from artloom.faces.analysis import FaceModel, analyze_crops, extract_face_crops
+from artloom.faces.analysis import FaceModel, extract_face_crops, face_results, with_faces
 from artloom.faces.flatten import WOMAN, flatten_faces
 from artloom.media.ppm import PPM, PictureCodec
 from artloom.operators.tasks import Loader
 from artloom.paintings.authors import restrict_to_sample
 from artloom.paintings.crops import crop_name
-from artloom.paintings.detection import PERSON, Detector, detected_boxes, picture_status, run_detector
+from artloom.paintings.detection import Detector, detected_boxes, picture_status, run_detector
 from artloom.paintings.features import DETECTOR_CLASSES, class_count_matrix
-from artloom.sources.tables import claim_folder, input_fingerprint, side_by_side, write_once
+from artloom.paintings.findings import INSTALMENT_PICTURES, FindingsTable, content_digest
+from artloom.sources.runs import Run
+from artloom.sources.tables import claim_folder, content_fingerprint, saved, side_by_side
+
+
+@dataclass(frozen=True)
+class PictureModels:
+    """Both models, the detector's vocabulary in the order of its ids, and the format of the pictures."""
+
+    load_detector: Loader[Detector]
+    load_face_model: Loader[FaceModel]
+    classes: Sequence[str] = DETECTOR_CLASSES
+    codec: PictureCodec = PPM
+
+    def findings(self, pictures: DataFrame, key: str, run: Run) -> DataFrame:
+        """The rows of a ``FindingsTable``. Crops pass from one model to the other without being stored or shuffled."""
+        keep = [key, "filename", "digest"]
+        boxes = run_detector(pictures, self.load_detector, True, self.codec, self.classes, keep)
+        analyzed = with_faces(boxes, self.load_face_model, self.codec)
+        return analyzed.withColumns({"name": crop_name(), "analyzed_in": F.lit(run.number)})
 
 
 def analyze_pictures(
@@ -25,44 +46,45 @@ def analyze_pictures(
     sample_size: int | None = None,
     store_face_crops: bool = False,
     codec: PictureCodec = PPM,
+    instalment_pictures: int = INSTALMENT_PICTURES,
 ) -> DataFrame:
-    """Analyse a ``paintings`` table, or a sample of it, and return the status and the counts of each painting.
+    """Make ``output_folder`` the analysis of a ``paintings`` table, or of a sample of it, whatever it held before.
 
-    Each stage is a table in ``output_folder``, and a restart reuses those that are complete, so neither model sees
-    a picture twice. A folder of another archive, vocabulary or sample is refused; other models need a new one too.
-    ``classes`` is the detector's vocabulary in the order of its ids.
+    Returns each painting's status and counts, and the number of the run that it was ``analyzed_in``. The models see only
+    pictures that are new or whose content has changed, so the same call starts an analysis, resumes a stopped one and
+    follows a changed archive. A failure is a result like any other. A folder of another vocabulary is refused; other
+    models need a new one too. ``classes`` is the detector's vocabulary in the order of its ids.
 
-    ``crops``         the detector's findings with their cut-outs, by class
+    ``crops``         the findings of both models with the cut-outs, by instalment and class; the rest derives from it
     ``detections``    one row per box
     ``face_results``  the face model's output for each person crop
     ``faces``         one row per face, by gender and emotion
-    ``face_crops``    the faces as pictures, by gender and emotion, if asked for
+    ``face_crops``    the faces as pictures, by gender and emotion, once a run has asked for them
     ``paintings``     the descriptions with their status and one count per class
     """
-    run = {"archive": input_fingerprint(archive), "classes": list(classes), "sample_size": sample_size}
-    claim_folder(archive.sparkSession, output_folder, **run)
-    paintings = restrict_to_sample(archive, sample_size)
-    findings = run_detector(paintings, load_detector, cut_crops=True, codec=codec, classes=classes)
-    crops = write_once(findings.withColumn("name", crop_name()), output_folder, "crops", partition_by=["class_name"])
-
-    def write_faces() -> DataFrame:
-        people = crops.where(f"class_name = '{PERSON}'")
-        results = write_once(analyze_crops(people, load_face_model, codec), output_folder, "face_results")
-        by_label = ["gender", "emotion"]
-        write_once(flatten_faces(results).hint("rebalance", *by_label), output_folder, "faces", by_label)
-        if store_face_crops:
-            cut_out = extract_face_crops(results, detected_boxes(crops), paintings, codec=codec)
-            write_once(cut_out, output_folder, "face_crops", by_label)
-        return results
+    spark, paintings = archive.sparkSession, restrict_to_sample(archive, sample_size)
+    claim_folder(spark, output_folder, classes=list(classes))
+    described = saved(paintings.withColumn("digest", content_digest()).drop("content"), "descriptions")
+    with Run.on(spark, output_folder, content_fingerprint(described)) as run:
+        table = FindingsTable(spark, f"{output_folder}/crops", instalment_pictures=instalment_pictures)
+        models = PictureModels(load_detector, load_face_model, classes, codec)
+        pictures = paintings.select("image_id", "filename", "content")
+        table.update(pictures, described, partial(models.findings, key="image_id", run=run))
 
-    described = paintings.drop("content").join(picture_status(crops).drop("boxes"), "image_id")
-    results, counted, _ = side_by_side(
-        archive.sparkSession,
-        write_faces,
-        lambda: write_once(class_count_matrix(described, detected_boxes(crops), classes), output_folder, "paintings"),
-        lambda: write_once(detected_boxes(crops), output_folder, "detections"),
-    )
-    return _summary(counted, results)
+        findings, by_label = table.read(), ["gender", "emotion"]
+        boxes, results = detected_boxes(findings), face_results(findings)
+        status = picture_status(findings, ["image_id", "analyzed_in"]).drop("boxes")
+        counted = class_count_matrix(described.drop("digest").join(status, "image_id"), boxes, classes)
+        writes = [
+            partial(run.publish, counted, "paintings"),
+            partial(run.publish, results, "face_results"),
+            partial(run.publish, flatten_faces(results).hint("rebalance", *by_label), "faces", by_label),
+            partial(run.publish, boxes, "detections"),
+        ]
+        if store_face_crops or run.has("face_crops"):
+            cut_out = extract_face_crops(results, boxes, paintings, codec=codec)
+            writes.append(partial(run.publish, cut_out, "face_crops", by_label))
+        return _summary(*side_by_side(spark, *writes)[:2])
 
 
 def _summary(paintings: DataFrame, results: DataFrame) -> DataFrame:
@@ -74,6 +96,7 @@ def _summary(paintings: DataFrame, results: DataFrame) -> DataFrame:
         F.expr("count_if(emotion = 'happy') AS happy"),
         F.expr("avg(age) AS mean_age"),
     )
-    described = paintings.selectExpr("image_id", "eng_author", "status", "total_objects AS objects")
+    described = paintings.selectExpr("image_id", "eng_author", "status", "total_objects AS objects", "analyzed_in")
     counted = described.join(people, "image_id", "left").join(faces, "image_id", "left")
-    return counted.fillna(0, ["persons", "faces", "women", "happy"])
+    filled = counted.fillna(0, ["persons", "faces", "women", "happy"])
+    return filled.select(*filled.drop("analyzed_in").columns, "analyzed_in")

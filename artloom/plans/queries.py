@@ -1,7 +1,7 @@
 """The whole jobs, run with the stand-in models on a folder of input tables. Each writes into a new shared folder."""
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,14 @@ from artloom.catalog.training import TrainingForm
 from artloom.plans.attribution import attribute_held_out
 from artloom.plans.download import run_session
 from artloom.plans.inventory import take_inventory
-from artloom.plans.knowledge_base import Indexer, build_collection, extend_collection, search_collection, write_answers
+from artloom.plans.knowledge_base import (
+    Indexer,
+    build_collection,
+    extend_collection,
+    look_up,
+    search_collection,
+    write_answers,
+)
 from artloom.plans.picture_analysis import analyze_pictures
 from artloom.plans.reports import write_face_report
 from artloom.plans.restyling import write_restyled_clips
@@ -29,6 +36,7 @@ from artloom.video.styling import Prompt, Stylist
 
 TRAINING_ARTISTS = ("Quelvor, Anzeth", "Zostrané, Ilvok")
 FIRST_LOAD = "added_at < TIMESTAMP '2025-03-01 00:00:00 UTC'"
+SAMPLE_QUESTIONS = ("What role do the interviews play?", "What is this article about?", "How are you doing?", "")
 STANDIN_INDEXER = Indexer(standins.letter_encoder)
 STANDIN_ASSISTANT = Assistant(standins.letter_encoder, standins.rewriter, standins.responder)
 
@@ -61,8 +69,8 @@ def prepare_training_set(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def analyze_collection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Detect objects and analyse faces in every painting, and return each painting's counts."""
-    archive = spread(read_table(spark, sf_dir, "paintings"), "image_id")
-    return analyze_pictures(archive, new_folder(spark, "analysis"), standins.detector, standins.face_model)
+    archive, folder = spread(read_table(spark, sf_dir, "paintings"), "image_id"), new_folder(spark, "analysis")
+    return analyze_pictures(archive, folder, standins.detector, standins.face_model).drop("analyzed_in")
 
 
 def inventory_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,6 +114,18 @@ def index_knowledge_base(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search_collection(questions, folder, standins.letter_encoder)
 
 
+def lookup_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index all articles once, then look up five passages for each of the ``SAMPLE_QUESTIONS`` on its own."""
+    folder = new_folder(spark, "collection")
+    build_collection(_articles(spark, sf_dir), folder, replace(STANDIN_INDEXER, search_index=True))
+
+    def ask(number: int, question: str) -> DataFrame:
+        hits = look_up(spark, folder, standins.letter_encoder, question)
+        return hits.select(F.lit(number).alias("lookup_no"), F.lit(question).alias("question"), "*")
+
+    return reduce(DataFrame.union, (ask(*numbered) for numbered in enumerate(SAMPLE_QUESTIONS, start=1)))
+
+
 def answer_questions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Index all articles, answer every question of the conversations from them, and return the written answers."""
     folder = new_folder(spark, "answers")

@@ -95,7 +95,9 @@ def test_the_picture_job_writes_its_stages_and_reuses_them(spark, folders, tmp_p
     summary = rows_of(analyze_pictures(archive, str(tmp_path), standins.detector, standins.face_model, **options))
     assert len(summary) == 40
     for stage in (
-        "crops/class_name=horse", "faces/gender=Woman/emotion=happy", "face_crops/gender=man/emotion=neutral"
+        "crops/instalment=1/class_name=horse",
+        "faces/gender=Woman/emotion=happy",
+        "face_crops/gender=man/emotion=neutral",
     ):
         assert (tmp_path / stage).is_dir()
 
@@ -112,7 +114,7 @@ def test_the_picture_job_writes_its_stages_and_reuses_them(spark, folders, tmp_p
 
     assert_rows(analyze_pictures(archive, str(tmp_path), unavailable, unavailable, **options), summary)
     with pytest.raises(ValueError, match="other parameters"):
-        analyze_pictures(archive, str(tmp_path), standins.detector, standins.face_model)
+        analyze_pictures(archive, str(tmp_path), standins.detector, standins.face_model, ["horse", "person"])
     assert_rows(detections.select("class_id", "class_name").distinct(), [(0, "person"), (8, "horse")])
     results = spark.read.parquet(str(tmp_path / "face_results"))
     assert results.where("crop_id != image_id * 16777216 + box_idx").isEmpty()

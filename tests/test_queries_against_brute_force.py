@@ -279,3 +279,16 @@ def test_index_knowledge_base_finds_most_nearest_passages(spark, folder):
         assert list(distances) == [truth[text] for text in passages] == sorted(distances)
         near += sum(distance <= sorted(truth.values())[4] for distance in distances)
     assert near >= 0.9 * 5 * len(asked)
+
+
+def test_lookup_passages_stay_within_their_bound(spark, folder):
+    chunks = brute_force.first_chunks(stored_rows(folder, "articles"))
+    vectors, found = np.array([brute_force.embedding(text) for text in chunks]).reshape(-1, 26), defaultdict(list)
+    for lookup_no, question, *hit in rows_of(jobs.lookup_passages(spark, folder)):
+        found[lookup_no, question].append(hit)
+    assert list(found) == list(enumerate(jobs.SAMPLE_QUESTIONS if chunks else (), start=1))
+    for (_, question), hits in found.items():
+        truth = dict(zip(chunks, np.square(vectors - brute_force.embedding(question)).sum(axis=1)))
+        in_order = sorted((truth[text], chunks[text], text) for text in {text for _, _, text, _ in hits})
+        assert hits == [[rank, "%d:%d" % key, text, far] for rank, (far, key, text) in enumerate(in_order, start=1)]
+        assert len(hits) == 5 and all(hit[-1] <= 1.25 * best for hit, best in zip(hits, sorted(truth.values())))
