@@ -3,6 +3,7 @@
 ``fetches/session=N``  Parquet: every attempt, with the body of each success. This is both the image store and the
                        log's entries, so that an image and its log line are stored together or not at all.
 ``log/session=N``      Parquet: the session's heading and filters.
+``download_log.txt``   The same log for people to read. Every session adds its heading and one line per attempt.
 ``manifest.csv``       The described images of the latest session.
 
 Sessions only ever add files, and a file name stands for its newest stored body. Replacing an image therefore
@@ -20,11 +21,14 @@ from artloom.catalog.selection import MANIFEST_COLUMNS, Selection
 from artloom.operators.skew import build_side
 from artloom.operators.tasks import Loader
 from artloom.sources.csv_files import read_csv, write_csv
-from artloom.sources.paths import exists, next_partition
-from artloom.sources.tables import read_or_empty, writer
+from artloom.sources.paths import exists, is_committed, next_partition, write_bytes
+from artloom.sources.tables import read_or_empty, side_by_side, writer
+from artloom.sources.text_files import append_parts
 
-# The first line of every session in the log.
+TEXT_LOG = "download_log.txt"
+# The first line of every session in the log, and the rule above and below its heading in the text.
 SESSION_HEADING = "New Download Session Started"
+HEADING_RULE = "=" * 60
 
 _MANIFEST = ", ".join(f"{name} string" for name in MANIFEST_COLUMNS)
 _FETCHES = f"{_MANIFEST}, url string, {OUTCOME}"
@@ -78,12 +82,29 @@ class DownloadFolder:
         headings = read_or_empty(self.spark, f"{self.path}/log", "log_line string, session int")
         return entries.unionByName(headings, allowMissingColumns=True)
 
+    def update_text_log(self) -> None:
+        """Add the sessions that the text log lacks, stopped ones included. Its earlier lines stay as they are.
+
+        The tasks render the lines side by side. A session with filters that attempted nothing adds nothing.
+        """
+        for session in range(1, self._next_session()):
+            heading = f"{self.path}/log/session={session}"
+            if is_committed(self.spark, heading) and not exists(self.spark, f"{heading}/_appended"):
+                if not is_committed(self.spark, f"{heading}/_text"):
+                    self._text_of(session).write.mode("overwrite").text(f"{heading}/_text", lineSep="\n")
+                append_parts(self.spark, f"{heading}/_text", f"{self.path}/{TEXT_LOG}")
+                write_bytes(self.spark, f"{heading}/_appended", b"")
+
     def manifest(self) -> DataFrame:
         return read_csv(self.spark, f"{self.path}/manifest.csv", _MANIFEST, header=MANIFEST_COLUMNS)
 
     def replace_manifest(self, images: DataFrame) -> None:
         write_csv(images.select(*MANIFEST_COLUMNS), self.path, "manifest", replace=True)
 
+    def close_session(self, images: DataFrame) -> None:
+        """Bring the text log up to date, and make the manifest list ``images``."""
+        side_by_side(self.spark, self.update_text_log, lambda: self.replace_manifest(images))
+
     def history(self) -> DataFrame:
         """Per attempted image: its ``attempts`` over all sessions, the ``last_status``, and ``in_manifest``."""
         attempted = self.log().where("uuid IS NOT NULL").groupBy("uuid", "filename")
@@ -94,6 +115,15 @@ class DownloadFolder:
     def _next_session(self) -> int:
         return max(next_partition(self.spark, f"{self.path}/{table}", "session") for table in ("fetches", "log"))
 
+    def _text_of(self, session: int) -> DataFrame:
+        """The heading is the first partition, and so the first file."""
+        attempts = read_or_empty(self.spark, f"{self.path}/fetches/session={session}", _FETCHES)
+        heading = self.spark.read.schema("log_line string").parquet(f"{self.path}/log/session={session}")
+        if not attempts.inputFiles():
+            heading = heading.where(F.col("log_line") == SESSION_HEADING)
+        ruled = heading.select(F.concat_ws("\n", F.lit(HEADING_RULE), "log_line", F.lit(HEADING_RULE)))
+        return ruled.union(attempts.select(F.regexp_replace(log_line(), r"[\r\n]", "")))
+
     def _fetches(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.path}/fetches", f"{_FETCHES}, session int")
 

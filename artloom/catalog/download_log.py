@@ -1,15 +1,17 @@
-"""A download log in text form, as other tools keep it, turned into a table of attempts."""
+"""A download log in text form, as the download job and other tools keep it, turned into tables."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from artloom.catalog.download_folder import SESSION_HEADING
-from artloom.operators.skew import skew_join
+from artloom.operators.skew import build_side, skew_join
 from artloom.operators.summaries import with_group_figures
 from artloom.sources.tables import saved
+from artloom.sources.text_files import numbered_lines
 
 ALLOWED_LABEL = "Allowed classifications: "
 
+_STRETCH_LINES = 100_000
 _ATTEMPT = r"(?s)\A(SUCCESS|ERROR|FAILURE)(?: \(HTTP (\d+)\))?: (.*?) \| URL: (.*?)(?: \| Exception: (.*))?\z"
 
 
@@ -38,6 +40,27 @@ def read_attempts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` of a log file with its ``line_no`` from 1, its ``session_no`` and its ``heading_no``.
+
+    A session begins with the rule above its heading. ``heading_no`` counts from there, and is 0 for attempts. Each
+    session claims the stretches of the file that it overlaps, so the lines find theirs by an equi-join.
+    """
+    value, in_order = F.col("value"), Window.partitionBy("file").orderBy("line")
+    lines = numbered_lines(spark, path, is_heading=value == SESSION_HEADING, is_attempt=value.rlike(_ATTEMPT))
+    end = F.coalesce(F.lead("line").over(in_order) - 2, lines.agg(F.max("line")).scalar())
+    sessions = lines.where("is_heading").select(F.row_number().over(in_order), F.col("line") - 1, end)
+    stretches = f"explode(sequence(first DIV {_STRETCH_LINES}, last DIV {_STRETCH_LINES})) AS stretch"
+    sessions = build_side(sessions.toDF("session_no", "first", "last").selectExpr("*", stretches))
+    placed = lines.join(sessions, F.expr(f"line DIV {_STRETCH_LINES} = stretch AND line BETWEEN first AND last"), "left")
+    return placed.selectExpr(
+        "line AS line_no",
+        "coalesce(session_no, 0) AS session_no",
+        "int(if(is_attempt OR first IS NULL, 0, line - first + 1)) AS heading_no",
+        "value AS line",
+    )
+
+
 def _with_sessions(text: DataFrame) -> DataFrame:
     """Headings are counted within each split of the file, and the counts of the splits before it are added."""
     is_heading = (F.col("value") == SESSION_HEADING).cast("int").alias("is_heading")

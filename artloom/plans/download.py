@@ -58,7 +58,7 @@ def run_session(
 ) -> None:
     """Fetch every selected image, stored already or not, and replace the manifest by this session's successes."""
     attempts = folder.fetch(plan_download(catalog, selection), selection, load_fetcher, limits)
-    folder.replace_manifest(attempts.where("status = 'SUCCESS'"))
+    folder.close_session(attempts.where("status = 'SUCCESS'"))
 
 
 def resume_session(
@@ -78,5 +78,5 @@ def resume_session(
     due = plan.where("found != 'complete'").drop("found", "complete", "modified_at")
     attempts = folder.fetch(due, selection, load_fetcher, limits)
     outcomes = plan.join(attempts.select("uuid", "status"), "uuid", "left").fillna({"status": "KEPT"})
-    folder.replace_manifest(outcomes.where("status IN ('KEPT', 'SUCCESS')"))
+    folder.close_session(outcomes.where("status IN ('KEPT', 'SUCCESS')"))
     return outcomes.select("uuid", "found", "status")

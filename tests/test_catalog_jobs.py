@@ -10,7 +10,8 @@ import pytest
 
 from artloom.catalog import fetching, reconciliation
 from artloom.catalog.artists import LINKS_PER_PIECE, artist_credits
-from artloom.catalog.download_folder import DownloadFolder
+from artloom.catalog.download_folder import HEADING_RULE, SESSION_HEADING, TEXT_LOG, DownloadFolder
+from artloom.catalog.download_log import read_lines
 from artloom.catalog.fetching import FetchLimits, http_fetcher
 from artloom.catalog.image_folder import scan_images
 from artloom.catalog.selection import Selection, plan_download
@@ -293,3 +294,28 @@ def test_sessions_of_a_text_log_are_counted_across_its_splits(spark, tmp_path):
     (tmp_path / "log.txt").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
         assert_rows(catalog_jobs.load_download_log(spark, str(tmp_path / "log.txt"), str(tmp_path)), expected)
+
+
+def test_the_text_log_grows_by_session_and_loads_back(spark, catalog, tmp_path):
+    def fetch(url: str, timeout: float) -> tuple:
+        if url.startswith("h/a"):
+            raise OSError("made-up\r\n failure")
+        return 200, PICTURE
+
+    folder, log = DownloadFolder(spark, str(tmp_path)), tmp_path / TEXT_LOG
+    log.write_text("a line from another tool\n")
+    folder.fetch(plan_download(catalog, Selection()).where("uuid = 'a'"), Selection(artists=["x", "y"]), lambda: fetch)
+    run_session(catalog, folder, Selection(["no such type"]), lambda: fetch)
+    failure = "ERROR: a.jpg | URL: h/a/full/full/360/default.jpg | Exception: made-up failure"
+    stopped = [HEADING_RULE, SESSION_HEADING, "Filtering by artists: x, y", HEADING_RULE, failure]
+    assert (earlier := log.read_text()) == "\n".join(["a line from another tool", *stopped, ""])
+
+    run_session(catalog, folder, load_fetcher=lambda: fetch)
+    lines, attempts = log.read_text().splitlines(), folder.log().where("session = 3 AND uuid IS NOT NULL").count()
+    assert log.read_text().startswith(earlier) and len(lines) == 9 + attempts
+    places = [(0, 0), (1, 1), (1, 2), (1, 3), (1, 4), (1, 0), (2, 1), (2, 2), (2, 3), *[(2, 0)] * attempts]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 256}):
+        expected = [(number, *place, line) for number, (place, line) in enumerate(zip(places, lines), start=1)]
+        assert_rows(read_lines(spark, str(log)), expected)
+    loaded = catalog_jobs.load_download_log(spark, str(log), str(tmp_path / "loaded"))
+    assert_rows(loaded.groupBy("session_no").count(), [(1, 1), (2, attempts)])
