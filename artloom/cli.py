@@ -19,7 +19,10 @@ from artloom.functions.pictures import is_complete_jpeg, is_complete_picture, is
 from artloom.media.ppm import PPM
 from artloom.paintings.archive import load_archive
 from artloom.paintings.features import DETECTOR_CLASSES
+from artloom.paintings.findings import INSTALMENT_PICTURES
+from artloom.paintings.folders import load_picture_folders
 from artloom.plans import catalog_jobs, download, knowledge_base, reports
+from artloom.plans.artist_comparison import compare_downloaded_artists
 from artloom.plans.attribution import attribute_held_out
 from artloom.plans.inventory import take_inventory
 from artloom.plans.picture_analysis import analyze_pictures
@@ -33,9 +36,8 @@ from artloom.sources.paths import exists
 from artloom.sources.schemas import SCHEMAS
 from artloom.sources.tables import write_table
 from artloom.streaming.bot import start_bot
-from artloom.streaming.buckets import BUCKETS
 from artloom.streaming.feeds import Feed
-from artloom.streaming.uploads import start_collection_updates
+from artloom.streaming.uploads import BUCKETS, follow_uploads
 from artloom.video.clips import lossless_encoder
 from artloom.video.preparation import MODEL_WIDTH
 from artloom.video.styling import CLIP_FRAMES, Prompt, Stylist, edge_control
@@ -183,6 +185,12 @@ def _load_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return load_archive(spark, args.pictures, args.output, args.descriptions).drop("content")
 
 
+@_job("root output", pattern=_REQUIRED_LIST | {"help": "such as 'faces/*/happy/*.jpg' or '**/*.jpg'"})
+def _load_pictures(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Pack the pictures of nested class folders into the table pictures, with the folder names as labels."""
+    return load_picture_folders(spark, args.root, args.pattern, args.output).drop("content")
+
+
 @_job(
     "paintings output",
     detector=_MODEL,
@@ -190,13 +198,25 @@ def _load_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     face_model=_MODEL,
     sample=_number(None),
     face_crops=_FLAG,
+    instalment=_number(INSTALMENT_PICTURES) | {"help": "how many pictures are analysed between two commits"},
     codec=_plugin(PPM),
 )
 def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Detect objects in the paintings and analyse the faces of the people."""
+    """Detect objects in the paintings and analyse the faces of the people. A later run does only what has changed."""
     archive = _read(spark, args.paintings, "paintings")
     options = {"sample_size": args.sample, "store_face_crops": args.face_crops, "codec": args.codec}
-    return analyze_pictures(archive, args.output, args.detector, args.face_model, args.classes, **options)
+    models = args.detector, args.face_model, args.classes
+    return analyze_pictures(archive, args.output, *models, instalment_pictures=args.instalment, **options)
+
+
+@_job(
+    "downloads catalog output", detector=_MODEL, classes=_plugin(DETECTOR_CLASSES), face_model=_MODEL, codec=_plugin(PPM)
+)
+def _compare_artists(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find people and faces in the downloaded pictures, and sum them up for each artist of the catalog."""
+    models = args.detector, args.face_model, args.classes, args.codec
+    artists = compare_downloaded_artists(spark, args.downloads, args.catalog, args.output, *models)
+    return artists.orderBy("pictures", ascending=False)
 
 
 @_job("paintings output", detector=_MODEL, classes=_plugin(DETECTOR_CLASSES), codec=_plugin(PPM))
@@ -246,6 +266,12 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(hits, args.output, "hits")
 
 
+@_job("collection question", encoder=_MODEL, passages=_number(5), slack={"type": float, "default": 1.25})
+def _look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up passages for one question, each at most SLACK times as distant as the best possible."""
+    return knowledge_base.look_up(spark, args.collection, args.encoder, args.question, args.passages, args.slack)
+
+
 @_job("conversations collection output", **_ASSISTANT, concurrency=_number(None))
 def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer every question of a table of conversations from a vector collection."""
@@ -255,17 +281,16 @@ def _answer(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_job("uploads collection", encoder=_MODEL, buckets=_number(BUCKETS), every={"metavar": "INTERVAL"})
-def _follow_uploads(spark: SparkSession, args: Namespace) -> None:
+def _follow_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a vector collection current from a folder into which uploads arrive."""
-    feed = Feed(args.uploads, args.every)
-    start_collection_updates(spark, feed, args.collection, args.encoder, args.buckets).awaitTermination()
+    return follow_uploads(spark, Feed(args.uploads, args.every), args.collection, args.encoder, buckets=args.buckets)
 
 
-@_job("messages collection output", **_ASSISTANT, buckets=_number(BUCKETS), every={"metavar": "INTERVAL"})
+@_job("messages collection output", **_ASSISTANT, history_turns=_number(None), every={"metavar": "INTERVAL"})
 def _bot(spark: SparkSession, args: Namespace) -> None:
     """Answer the chat messages that arrive in a folder, and append the replies to an outbox."""
     feed, assistant = Feed(args.messages, args.every), Assistant(args.encoder, args.rewriter, args.answerer)
-    start_bot(spark, feed, args.collection, args.output, assistant, buckets=args.buckets).awaitTermination()
+    start_bot(spark, feed, args.collection, args.output, assistant, history_turns=args.history_turns).awaitTermination()
 
 
 @_job(

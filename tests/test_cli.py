@@ -41,6 +41,10 @@ def test_catalog_commands(spark, folders, tmp_path, run):
     assert "Quelvor" in run("training-set OUT/download OUT/csv OUT/training --artist 'Quelvor, Anzeth'")
     assert "Quelvor" in run("search-artists OUT/csv --term quelvor")
     assert "works_count" in run("--show 3 top-artists OUT/csv")
+    assert "SUCCESS" in run("load-log OUT/download/download_log.txt OUT/attempts")
+    assert ".jpg" in run("load-pictures OUT/files OUT/packed --pattern '**/*.jpg'")
+    models = "--detector artloom.standins:detector --face-model artloom.standins:face_model"
+    assert "Quelvor" in run(f"compare-artists OUT/download OUT/csv OUT/compared {models}")
 
 
 def test_picture_commands(spark, folders, tmp_path, run):
@@ -56,7 +60,8 @@ def test_picture_commands(spark, folders, tmp_path, run):
 
 
 def test_retrieval_commands(spark, folders, tmp_path, run):
-    assert "chunk_id" in run(f"index IN/articles.parquet OUT/collection {ENCODER}")
+    assert "chunk_id" in run(f"index IN/articles.parquet OUT/collection {ENCODER} --search-index")
+    assert "distance" in run(f"look-up OUT/collection 'What is this about?' {ENCODER}")
     assert "best_docs" in run(f"answer IN/conversations.parquet OUT/collection OUT/answers {ASSISTANT}")
     for name in ("articles", "chat_messages"):
         read_table(spark, folders["odd"], name).write.parquet(str(tmp_path / name))
