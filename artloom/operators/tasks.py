@@ -196,13 +196,14 @@ def map_ordered_groups(
     function: Callable[[Iterator[tuple]], Iterable[tuple]],
     inputs: Sequence[str],
     output: str,
+    least_tasks: int = 1,
 ) -> DataFrame:
     """Stream each group's ``inputs`` through ``function`` in ``order``; rows are ``keys``, then ``output``.
 
     Spark's external sort does the ordering and the function gets an iterator, so no group is held in memory.
     """
-    width = len(keys)
-    arranged = rows.repartition(task_count(rows), *keys).sortWithinPartitions(*keys, *order).select(*keys, *inputs)
+    width, tasks = len(keys), max(task_count(rows), least_tasks)
+    arranged = rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order).select(*keys, *inputs)
     schema = StructType(arranged.schema.fields[:width] + StructType.fromDDL(output).fields)
     types = arrow_schema(schema)
 
