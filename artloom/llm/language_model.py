@@ -1,82 +1,65 @@
-"""Training a trigram language model on a whole corpus and scoring documents with it.
+"""Training a trigram language model of exact words on a whole corpus, and scoring documents with it.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per document. The model has two
-parts that grow with the corpus, and neither is ever held in one place:
+Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per document; they are known by
+64-bit hashes. The model grows with the corpus, and none of its parts is ever held in one place:
 
-- a table with the exact count of every token, which is joined;
-- memory-mapped trie files (``ngram_trie``), one per shard of contexts, to which the trigrams travel.
+- Memory-mapped tries (``ngram_trie``), one per shard of contexts, to which the trigrams travel.
+- The contexts that end in a very frequent token are salted over several shards. That token's bigrams are summed over
+  all of them and split by the predicted token into *stripes*, each a mapped file too.
+- Tables that are joined: the count of every token, and the *strays*, which are the n-grams of a salted token and a rare
+  one. There is no bound on their number in one context, so they are counted by Spark and not in the context's shard.
 
-The contexts that end in a frequent token are salted over several shards. That token's bigram counts are summed over all
-of them and get a trie of their own, so the number of shards changes nothing but the rounding of the stored values.
-
-The tries predict one of ``2 ** 20`` hash classes of tokens, and a token's share of its class follows from the counts
-(Brown et al., 1992). That keeps the one table that every task maps, the classes, at a fixed size.
+How the model is divided changes nothing but the rounding of the stored values.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from artloom.llm.arrays import added_up, counted, groups_of, list_column, mix, offsets_of, owners, row_sums, runs
-from artloom.llm.ngram_trie import ID_BITS, ID_MASK, Smoothing, Tally, TrigramTrie, continuation_counts, trigram_keys
+from artloom.llm.arrays import added_up, counted, groups_of, list_column, offsets_of, owners, row_sums, runs
+from artloom.llm.ngram_trie import Level, Smoothing, TrigramTrie, continuation_counts
 from artloom.llm.store import create_folder, map_arrays, write_arrays
 from artloom.llm.texts import NON_SPACE, Words, text_chunks
-from artloom.operators.tasks import map_batches, map_ordered_groups, records, task_count
+from artloom.llm.trigrams import (
+    ELSEWHERE,
+    END,
+    FIRST_LOCAL,
+    FREQUENT_TOKENS,
+    ID_BITS,
+    ID_MASK,
+    KEPT_ELSEWHERE,
+    KINDS_ELSEWHERE,
+    NO_TRIGRAMS,
+    PORTION_TOKENS,
+    SALTS_PER_SHARD,
+    Trigrams,
+    Vocabulary,
+    summed,
+    trigram_keys,
+)
+from artloom.operators.skew import skew_join
+from artloom.operators.tasks import in_slices, map_batches, map_ordered_groups, records, task_count
 from artloom.sources.paths import qualified
 from artloom.sources.tables import saved, spread, write_table
 
-END = 0
-CLASSES_FILE = "classes.arrow"
 COUNTED_KEYS = 1 << 20
 LOOKUP_TOKENS = 1 << 20
-SALTS_PER_SHARD = 4
-
-_NO_COUNTS = (np.empty(0, np.int64), np.empty(0, np.int64))
-_PART = (
-    "doc_id bigint, text_hash bigint, volume bigint, is_first boolean, n_tokens bigint, n_known bigint, "
-    "log_counts double, others array<bigint>"
-)
-
-
-@dataclass(frozen=True)
-class Classes:
-    """By the low bits of a token's hash: the class's ``ids``, and its most frequent token with that token's count.
-
-    By id, which descends in frequency: the log10 probability of the class, and over how many shards the contexts that
-    end in it are spread. ``totals`` are the numbers of training tokens, of distinct ones, and of shards.
-    """
-
-    ids: np.ndarray
-    leaders: np.ndarray
-    leader_counts: np.ndarray
-    unigrams: np.ndarray
-    spreads: np.ndarray
-    totals: np.ndarray
-
-    def trigrams(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The key of every token with the two before it. End tokens stand before the start of a text."""
-        predicted = self.ids[tokens & ID_MASK].astype(np.int64)
-        previous, earlier = np.roll(predicted, 1), np.roll(predicted, 2)
-        earlier[offsets[:-1]] = self.ids[END]
-        return trigram_keys(earlier, previous, predicted)
-
-    def shards(self, keys: np.ndarray) -> np.ndarray:
-        """A frequent previous token is salted by the token before it, so every long context stays in one shard."""
-        previous = keys >> 2 * ID_BITS
-        salts = (mix((keys >> ID_BITS).view(np.uint64)) >> 32).astype(np.uint32) % self.spreads[previous]
-        return (previous * 2654435761 + salts) % self.totals[2]
+SCORED_BYTES_PER_TASK = 8 << 20
+STRIPES = 4
 
-    def salted(self, previous: np.ndarray) -> np.ndarray:
-        """Whether the contexts that end in each id lie in more than one shard."""
-        return self.spreads[previous] > 1
+_VOCABULARY_FILE, _SALTED_FILE = "vocabulary.arrow", "salted.arrow"
+_TALLY = "trigrams binary, rare binary, running_counts binary"
+_PART = "doc_id bigint, text_hash bigint, is_first boolean, n_tokens bigint"
+_ANSWER = """n_known bigint, log_counts double, gain double,
+    others array<struct<token: bigint, previous: int, earlier: bigint, lift: float, bigram_lift: float>>"""
 
 
 @dataclass(frozen=True)
@@ -89,168 +72,91 @@ class LanguageModel:
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         return cls(qualified(spark, folder))
 
-    def classes(self) -> Classes:
-        return Classes(**map_arrays(self.folder, CLASSES_FILE))
+    def vocabulary(self) -> Vocabulary:
+        return Vocabulary(**map_arrays(self.folder, _VOCABULARY_FILE))
 
     def trie(self, shard: int) -> TrigramTrie:
-        return TrigramTrie.from_arrays(map_arrays(self.folder, _trie_file(shard)))
+        return TrigramTrie.from_arrays(map_arrays(self.folder, f"trie-{shard:08d}.arrow"))
 
-    def bigram_trie(self, previous: int) -> TrigramTrie:
-        """All bigrams that start with a salted id."""
-        return TrigramTrie.from_arrays(map_arrays(self.folder, _bigram_file(previous)))
+    def stripe(self, number: int) -> tuple[Level, int]:
+        """The discounted counts of some of a salted token's followers, as log10 shares of the count returned."""
+        arrays = map_arrays(self.folder, f"stripe-{number:08d}.arrow")
+        return Level.from_arrays(arrays), arrays["seen"][0]
 
     @property
     def train_tokens(self) -> int:
-        return int(self.classes().totals[0])
+        return int(self.vocabulary().totals[0])
 
     @property
     def distinct_tokens(self) -> int:
-        return int(self.classes().totals[1])
+        return int(self.vocabulary().totals[1])
 
     @property
     def shards(self) -> int:
-        return int(self.classes().totals[2])
+        return int(self.vocabulary().totals[2])
 
 
 def train_language_model(
-    docs: DataFrame, folder: str, smoothing: Smoothing = Smoothing(), shard_tokens: int = 1 << 20
+    docs: DataFrame,
+    folder: str,
+    smoothing: Smoothing = Smoothing(),
+    shard_tokens: int = 1 << 20,
+    frequent_tokens: int = FREQUENT_TOKENS,
 ) -> LanguageModel:
     """Count every token and trigram of every ``text``, and write the model into the new ``folder``.
 
-    A task builds one trie at a time from about ``shard_tokens`` tokens. A null or blank text is the end token alone,
-    and repeated rows count each time. An empty table gives a model that knows nothing. Other columns are ignored.
+    A task builds one trie at a time from about ``shard_tokens`` tokens. Up to ``frequent_tokens`` tokens are shuffled as
+    short ids and the others as hashes; neither number changes what is learned. A null or blank text is the end token
+    alone, texts of any length are read whole, and repeated rows count each time. An empty table gives a model that
+    knows nothing. Other columns are ignored.
     """
     spark, texts = docs.sparkSession, spread(docs.select("text"))
-    folder = create_folder(spark, folder)
+    model = LanguageModel(create_folder(spark, folder))
     counts = map_batches(texts, _count_tokens, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    write_arrays(folder, CLASSES_FILE, vars(_classes(write_table(counts, folder, "tokens"), shard_tokens)))
-    model = LanguageModel(folder)
-
-    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = model.classes()
-        tallies = (counted(classes.trigrams(*_tokens(chunk["text"]))) for chunk in text_chunks(batches))
-        for keys, times in added_up(tallies, COUNTED_KEYS):
-            shares = groups_of(classes.shards(keys))
-            rows = [(shard, *_pack_tally(keys[own], times[own])) for shard, own in shares]
-            yield pa.record_batch(list(zip(*rows)), names=["shard", "trigrams", "running_counts"])
-
-    def build_trie(shares: Iterator[tuple]) -> Iterator[tuple]:
-        shard, _, _ = next(shares)
-        tallies = (_unpack_tally(keys, running) for _, keys, running in shares)
-        keys, times = next(added_up(tallies, math.inf), _NO_COUNTS)
-        classes, (pairs, seen) = model.classes(), continuation_counts(keys)
-        salted = classes.salted(pairs >> ID_BITS)
-        trie = TrigramTrie.from_tallies((pairs[~salted], seen[~salted]), (keys, times), classes.unigrams, smoothing)
-        write_arrays(folder, _trie_file(shard), trie.arrays())
-        yield len(keys), len(trie.bigrams.codes), len(trie.trigrams.codes), *_pack_tally(pairs[salted], seen[salted])
-
-    shares = map_batches(texts, count_trigrams, "shard bigint, trigrams binary, running_counts binary")
-    # Every shard starts with a row without counts, so that one without trigrams gets its file too.
-    openers = spark.range(model.shards).toDF("shard")
-    shares = shares.unionByName(openers, allowMissingColumns=True)
-    shares = shares.selectExpr("*", "shard AS number", "trigrams IS NOT NULL AS has_counts")
-    sizes = "trigrams_seen bigint, bigrams_stored bigint, trigrams_stored bigint"
-    inputs = ["number", "trigrams", "running_counts"]
-    output = f"{sizes}, salted_bigrams binary, running_counts binary"
-    built = map_ordered_groups(shares, ["shard"], ["has_counts"], build_trie, inputs, output)
-    _build_salted_bigrams(write_table(built, folder, "shards"), model, smoothing)
+    vocabulary = Vocabulary.of(write_table(counts, model.folder, "tokens"), shard_tokens, frequent_tokens)
+    write_arrays(model.folder, _VOCABULARY_FILE, vars(vocabulary))
+
+    kept = F.when(F.col("n") >= smoothing.least_count, F.col("n") - float(smoothing.discount))
+    strays = _strays(texts if vocabulary.salted else texts.limit(0), model)
+    strays = saved(strays.groupBy(*strays.columns).agg(F.count("*").alias("n")), "stray-trigrams")
+    bigrams = strays.groupBy("token", "previous").agg(F.count("*").alias("n")).withColumn("kept", kept)
+    trigrams = strays.withColumn("kept", kept).where("kept IS NOT NULL")
+    shares = _build_tries(texts, write_table(trigrams, model.folder, "stray_trigrams"), model, smoothing)
+    _build_stripes(shares, write_table(bigrams, model.folder, "stray_bigrams"), model, smoothing)
     return model
 
 
-def _build_salted_bigrams(shards: DataFrame, model: LanguageModel, smoothing: Smoothing) -> None:
-    """Sum the shards' continuation counts, and only then discount and prune. No trigram is in two shards."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in records(batch, batch.schema.names):
-                yield pa.record_batch(list(_unpack_tally(*packed)), names=["bigram", "n"])
-
-    def build_trie(rows: Iterator[tuple]) -> Iterator[tuple]:
-        pairs, seen = np.fromiter(chain.from_iterable(rows), np.int64).reshape(-1, 2).T
-        trie = TrigramTrie.from_tallies((pairs, seen), _NO_COUNTS, model.classes().unigrams, smoothing)
-        write_arrays(model.folder, _bigram_file(pairs[0] >> ID_BITS), trie.arrays())
-        yield len(pairs), len(trie.bigrams.codes)
-
-    parts = map_batches(shards.select("salted_bigrams", "running_counts"), unpack, "bigram bigint, n bigint")
-    sums = parts.groupBy("bigram").agg(F.sum("n").alias("n")).withColumn("previous", F.shiftright("bigram", ID_BITS))
-    sizes = "bigrams_seen bigint, bigrams_stored bigint"
-    built = map_ordered_groups(sums, ["previous"], ["bigram"], build_trie, ["bigram", "n"], sizes)
-    write_table(built, model.folder, "salted")
-
-
 def score_documents(docs: DataFrame, model: LanguageModel, volume_shards: int = 128) -> DataFrame:
-    """Per document ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
+    """Per row ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole ``text``. ``base_score`` is that of the add-one unigram
     model to which it backs off, and ``n_known`` counts the tokens that were seen in training. A document sends its
-    trigrams to the volumes of ``volume_shards`` tries that hold them, and a task maps one volume at a time, with the
-    bigrams of the salted tokens in it.
+    trigrams to the volumes of up to ``volume_shards`` tries that hold them, and a task maps one volume at a time. The
+    number of tasks grows with the amount of text.
 
-    A null or blank text is the end token alone. Rows with the same id, null included, and the same text give one
-    result. An empty table gives no rows. Other columns are ignored.
+    A null or blank text is the end token alone, and texts of any length are scored whole. Every row gets a result,
+    repeated rows and null ids included, and an empty table none. Other columns are ignored.
     """
+    volumes = math.ceil(model.shards / volume_shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = model.classes()
-        return (_requests(chunk, classes, volume_shards) for chunk in text_chunks(batches))
+        vocabulary = model.vocabulary()
+        return chain.from_iterable(_requests(chunk, vocabulary, volumes) for chunk in text_chunks(batches))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, trie = model.classes(), lru_cache(volume_shards)(model.trie)
-        bigram_trie = lru_cache(2 * SALTS_PER_SHARD * volume_shards)(model.bigram_trie)
+        scorer = _Scorer(model, volume_shards)
         for batch in batches:
-            for first, length in zip(*runs(offsets_of(batch["n_tokens"].to_numpy())[:-1] // LOOKUP_TOKENS)):
-                asked = batch.slice(first, length)
-                keys = np.concatenate([_unpack(packed) for packed in asked["trigrams"].to_pylist()])
-                keys, places = np.unique(keys, return_inverse=True)
-                gains = _log_probabilities(keys, classes, trie, bigram_trie) - classes.unigrams[keys & ID_MASK]
-                totals = np.add.reduceat(gains[places], offsets_of(asked["n_tokens"].to_numpy())[:-1])
-                yield asked.drop_columns("trigrams").append_column("gain", pa.array(totals))
-
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id")
-    requests = map_batches(texts.withColumn("text_hash", F.xxhash64("text")), ask, f"{_PART}, trigrams binary")
-    tasks = task_count(docs)
-    salts = math.ceil(16 * tasks * volume_shards / model.shards)
-    routed = requests.repartition(tasks, "volume", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(salts)))
-    answers = map_batches(routed.sortWithinPartitions("volume"), answer, f"{_PART}, gain double")
-    return _add_up(saved(answers, "trigram-answers"), model)
-
-
-def _log_probabilities(
-    keys: np.ndarray, classes: Classes, trie: Callable[[int], TrigramTrie], bigram_trie: Callable[[int], TrigramTrie]
-) -> np.ndarray:
-    """The log10 probability of the last class of each of the sorted trigram ``keys``."""
-    logs, previous = np.empty(len(keys)), keys >> 2 * ID_BITS
-    is_salted = classes.salted(previous)
-    salted = np.flatnonzero(is_salted)
-    for frequent, own in groups_of(previous[salted]):
-        logs[salted[own]] = bigram_trie(frequent).bigram_log_probabilities(keys[salted[own]], classes.unigrams)
-    for shard, own in groups_of(classes.shards(keys)):
-        plain = own[~is_salted[own]]
-        logs[plain] = trie(shard).bigram_log_probabilities(keys[plain], classes.unigrams)
-        logs[own] = trie(shard).interpolate(keys[own], logs[own])
-    return logs
+            for first, length in zip(*runs(offsets_of(batch["size"].to_numpy())[:-1] // LOOKUP_TOKENS)):
+                yield scorer.answers(batch.slice(first, length))
 
-
-def _add_up(answers: DataFrame, model: LanguageModel) -> DataFrame:
-    """Look up the tokens that do not lead their class, and sum each document's parts."""
-    counts = answers.sparkSession.read.schema("token bigint, n bigint").parquet(f"{model.folder}/tokens")
-    looked_up = answers.select("doc_id", "text_hash", F.explode("others").alias("token")).join(counts, "token")
-    looked_up = looked_up.selectExpr("doc_id", "text_hash", "1L AS n_known", "log10(n + 1) AS log_counts")
-    parts = answers.drop("others").unionByName(looked_up, allowMissingColumns=True)
-    sums = parts.groupBy("doc_id", "text_hash").agg(
-        *(F.expr(f"sum({name}) DIV count_if(is_first) AS {name}") for name in ("n_tokens", "n_known")),
-        *(F.expr(f"sum({name}) / count_if(is_first) AS {name}") for name in ("log_counts", "gain")),
-    )
-    base = F.col("log_counts") - F.col("n_tokens") * math.log10(model.train_tokens + model.distinct_tokens + 1)
-    score = base + F.col("gain")
-    return sums.select(
-        "doc_id",
-        "n_tokens",
-        "n_known",
-        base.alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
-    )
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = spread(docs, "doc_id").withColumn("text_hash", F.xxhash64("doc_id", "text"))
+    requests = map_batches(texts, ask, f"{_PART}, volume bigint, size bigint, trigrams binary, rare binary")
+    tasks = max(task_count(docs), (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SCORED_BYTES_PER_TASK)
+    # Each volume gets its own run of tasks, so that a task needs one volume, or a few in turn.
+    task = F.expr(f"int((volume * {tasks} + pmod(text_hash + size, {tasks})) DIV {volumes})")
+    routed = requests.repartitionById(tasks, task).sortWithinPartitions("volume")
+    return _add_up(saved(map_batches(routed, answer, f"{_PART}, {_ANSWER}"), "trigram-answers"), model)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -260,92 +166,211 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, words.offsets + np.arange(len(words.offsets))
 
 
+def _portions(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Trigrams]:
+    return chain.from_iterable(vocabulary.portions(_tokens(chunk["text"])[0]) for chunk in text_chunks(batches))
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tallies = (counted(_tokens(chunk["text"])[0]) for chunk in text_chunks(batches))
     return (pa.record_batch(list(tally), names=["token", "n"]) for tally in added_up(tallies, COUNTED_KEYS))
 
 
-def _classes(counts: DataFrame, shard_tokens: int) -> Classes:
-    used = counts.groupBy(F.expr(f"int(token & {ID_MASK}) AS slot")).agg(
-        F.sum(F.col("n") + 1).alias("mass"), F.max_by("token", "n").alias("leader"), F.max("n").alias("count")
-    )
-    used, (mass, leaders, leader_counts) = used.toArrow(), np.zeros((3, 1 << ID_BITS), np.int64)
-    slots = used["slot"].to_numpy()
-    mass[slots], leaders[slots], leader_counts[slots] = (used[name].to_numpy() for name in ("mass", "leader", "count"))
-    distinct = counts.count()
-    tokens = int(mass.sum()) - distinct
-    shards = max(1, math.ceil(tokens / shard_tokens))
-
-    by_frequency = np.argsort(-mass, kind="stable")
-    spreads = np.ceil(SALTS_PER_SHARD * mass[by_frequency] / shard_tokens).clip(1, shards)
-    mass = np.maximum(mass[by_frequency], 1)
-    return Classes(
-        np.argsort(by_frequency).astype(np.int32),
-        leaders,
-        leader_counts,
-        np.log10(mass / (tokens + distinct + 1)).astype(np.float32),
-        spreads.astype(np.uint32),
-        np.array([tokens, distinct, shards]),
-    )
+def _strays(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = model.vocabulary()
+        for portion in _portions(batches, vocabulary):
+            keys = portion.keys[vocabulary.are_strays(portion.keys)]
+            token, earlier = (vocabulary.hashes(keys >> shift & ID_MASK, portion.rare) for shift in (0, ID_BITS))
+            yield pa.record_batch({"token": token, "previous": np.int32(keys >> 2 * ID_BITS), "earlier": earlier})
 
+    return map_batches(texts, find, "token bigint, previous int, earlier bigint")
 
-def _requests(chunk: pa.RecordBatch, classes: Classes, volume_shards: int) -> pa.RecordBatch:
-    """One row per text and volume: its trigrams there, what the classes know of their tokens, and the other tokens."""
-    tokens, offsets = _tokens(chunk["text"])
-    keys = classes.trigrams(tokens, offsets)
-    destinations = owners(np.diff(offsets)) << 32 | classes.shards(keys) // volume_shards
-    order = np.argsort(destinations, kind="stable")
-    tokens, keys, destinations = tokens[order], keys[order], destinations[order]
-    firsts, sizes = runs(destinations)
-    rows, offsets = destinations[firsts] >> 32, offsets_of(sizes)
-
-    slots = tokens & ID_MASK
-    leads, counts = classes.leaders[slots] == tokens, classes.leader_counts[slots]
-    is_other = ~leads & (counts > 0)
-    counts *= leads
-    return pa.record_batch(
-        {
-            "doc_id": chunk["doc_id"].take(rows),
-            "text_hash": chunk["text_hash"].take(rows),
-            "volume": destinations[firsts] & 0xFFFFFFFF,
-            "is_first": np.diff(rows, prepend=-1) > 0,
-            "n_tokens": sizes,
-            "n_known": row_sums(counts > 0, offsets),
-            "log_counts": np.add.reduceat(np.log10(counts + 1.0), firsts),
-            "others": list_column(tokens[is_other], offsets_of(row_sums(is_other, offsets))),
-            "trigrams": [_pack(np.sort(own)) for own in np.split(keys, firsts[1:])],
-        }
-    )
 
+def _build_tries(texts: DataFrame, kept_strays: DataFrame, model: LanguageModel, smoothing: Smoothing) -> DataFrame:
+    """Write every shard's trie, and return each shard's share of the continuation counts of every ``stripe``."""
 
-def _trie_file(shard: int) -> str:
-    return f"trie-{shard:08d}.arrow"
+    def addressed(tallies: Iterator[Trigrams], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+        for tally in summed(tallies, COUNTED_KEYS):
+            shards, _, columns = tally.messages(vocabulary.shards(tally))
+            yield pa.record_batch({"shard": shards, **columns})
 
+    def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tally(keys: np.ndarray, rare: np.ndarray, _: None) -> Trigrams:
+            keys, counts = counted(np.where(vocabulary.are_strays(keys), keys & ~ID_MASK | ELSEWHERE, keys))
+            return Trigrams(keys, rare, counts)
+
+        vocabulary = model.vocabulary()
+        return addressed(starmap(tally, _portions(batches, vocabulary)), vocabulary)
+
+    def report_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def tally(batch: pa.RecordBatch) -> Trigrams:
+            earlier, previous, counts = (batch[name].to_numpy().astype("i8") for name in ("earlier", "previous", "n"))
+            earlier, rare = vocabulary.ids(earlier)
+            keys = [trigram_keys(earlier, previous, stand_in) for stand_in in (KEPT_ELSEWHERE, KINDS_ELSEWHERE)]
+            return Trigrams(np.concatenate(keys), rare, np.append(counts, np.ones_like(counts)))
+
+        vocabulary = model.vocabulary()
+        return addressed(map(tally, in_slices(batches, PORTION_TOKENS)), vocabulary)
+
+    def build(messages: Iterator[tuple]) -> Iterator[tuple]:
+        shard, *_ = next(messages)
+        (tally,) = summed(Trigrams.unpacked(*message) for _, *message in messages)
+        pairs, seen = continuation_counts(tally.keys)
+        is_salted = pairs >> ID_BITS < model.vocabulary().salted
+        trie = TrigramTrie.estimate((pairs[~is_salted], seen[~is_salted]), tally, smoothing)
+        write_arrays(model.folder, f"trie-{shard:08d}.arrow", trie.arrays())
+        salted = NO_TRIGRAMS._replace(keys=pairs[is_salted], counts=seen[is_salted])
+        stripes, _, columns = salted.messages(_stripes(salted.keys))
+        return zip(stripes.tolist(), *(column.to_pylist() for column in columns.values()))
+
+    messages = map_batches(texts, count_trigrams, f"shard bigint, {_TALLY}")
+    messages = messages.union(map_batches(kept_strays, report_strays, messages.schema))
+    shares = _for_each_file(messages, model.shards, build, f"stripe bigint, {_TALLY}")
+    return saved(shares.drop("shard"), "continuation-counts")
+
+
+def _build_stripes(shares: DataFrame, stray_bigrams: DataFrame, model: LanguageModel, smoothing: Smoothing) -> None:
+    """Sum the shards' continuation counts, and only then discount and prune. No trigram is in two shards."""
 
-def _bigram_file(previous: int) -> str:
-    return f"bigrams-{previous:08d}.arrow"
+    def build(messages: Iterator[tuple]) -> Iterator[tuple]:
+        stripe, *_ = next(messages)
+        ((pairs, _, counts),) = summed(Trigrams.unpacked(*message) for _, *message in messages)
+        kept, seen = smoothing.kept(counts), counts.sum(keepdims=True)
+        followers = pairs[kept > 0] & ID_MASK
+        level = Level.build(np.zeros_like(followers), followers, np.log10(kept[kept > 0] / seen), 1)
+        write_arrays(model.folder, f"stripe-{stripe:08d}.arrow", level.arrays() | {"seen": seen})
+        yield stripe // STRIPES, int(seen[0]), float(kept.sum())
 
+    salted = model.vocabulary().salted
+    sums = _for_each_file(shares, salted * STRIPES, build, "previous int, n bigint, kept double")
+    sums = sums.unionByName(stray_bigrams, allowMissingColumns=True).groupBy("previous").sum("n", "kept")
+    _, seen, kept = (column.to_numpy() for column in sums.toArrow().sort_by("previous").columns)
+    totals = seen + smoothing.strength
+    write_arrays(model.folder, _SALTED_FILE, {"totals": totals, "backoffs": 1 - kept / totals})
 
-@lru_cache
-def _codecs() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
-    return zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
 
+def _for_each_file(messages: DataFrame, files: int, build: Callable, output: str) -> DataFrame:
+    """Stream the messages of each file, whose number is their first column, through ``build``.
+
+    A row with nothing but the number comes first, so that a file without messages is written too.
+    """
+    key, *tally = messages.columns
+    rows = messages.unionByName(messages.sparkSession.range(files).toDF(key), allowMissingColumns=True)
+    rows = rows.selectExpr("*", f"{key} AS number", "trigrams IS NOT NULL AS has_counts")
+    return map_ordered_groups(rows, [key], ["has_counts"], build, ["number", *tally], output, least_tasks=files // 4)
 
-def _pack(ascending: np.ndarray) -> bytes:
-    """Shrink sorted keys for the shuffle: their differences, byte plane after byte plane, compressed."""
-    steps = ascending.copy()
-    steps[1:] -= ascending[:-1]
-    return _codecs()[0].compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
 
+def _stripes(pairs: np.ndarray) -> np.ndarray:
+    return (pairs >> ID_BITS) * STRIPES + (pairs & ID_MASK) % STRIPES
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(_codecs()[1].decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), np.int64).cumsum()
 
+def _requests(chunk: pa.RecordBatch, vocabulary: Vocabulary, volumes: int) -> Iterator[pa.RecordBatch]:
+    """One row for the trigrams that a text, or a portion of a long one, has in a volume."""
+    tokens, offsets = _tokens(chunk["text"])
+    texts, last_row = owners(np.diff(offsets)), -1
+    for start, portion in zip(range(0, len(tokens), PORTION_TOKENS), vocabulary.portions(tokens)):
+        destinations = vocabulary.shards(portion) * volumes // vocabulary.totals[2] if volumes > 1 else 0
+        addresses, sizes, columns = portion.messages(texts[start : start + PORTION_TOKENS] * volumes + destinations)
+        rows = addresses // volumes
+        part = {name: chunk[name].take(rows) for name in ("doc_id", "text_hash")}
+        part |= {"is_first": np.diff(rows, prepend=last_row) > 0, "n_tokens": sizes, "volume": addresses % volumes}
+        rare_tokens = pc.binary_length(columns["rare"]).to_numpy() // 8
+        yield pa.record_batch(part | {"size": np.maximum(sizes, rare_tokens)} | columns)
+        last_row = rows[-1]
+
+
+class _Scorer:
+    """Looks trigrams up in the files of one volume after another.
+
+    A token's probability is ``weight * (lift + unigram)``. The weight is the product of both back-off weights, and the
+    lift is what the stored n-grams add. A rare token's unigram is in a table, so its term is finished by ``_add_up``.
+    """
 
-def _pack_tally(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
-    return _pack(keys), _pack(np.cumsum(counts))
+    def __init__(self, model: LanguageModel, volume_shards: int):
+        self._vocabulary, self._salted = model.vocabulary(), map_arrays(model.folder, _SALTED_FILE)
+        self._trie = lru_cache(volume_shards)(model.trie)
+        self._stripe = lru_cache(SALTS_PER_SHARD * STRIPES * volume_shards)(model.stripe)
+
+    def answers(self, requests: pa.RecordBatch) -> pa.RecordBatch:
+        keys, rare, _ = Trigrams.pooled(list(starmap(Trigrams.unpacked, records(requests, ["trigrams", "rare"]))))
+        keys, places = np.unique(keys, return_inverse=True)
+        asked, offsets = Trigrams(keys, rare), offsets_of(requests["n_tokens"].to_numpy())
+        log_weights, lifts = self._look_up(asked)
+        is_rare, counts = keys & ID_MASK >= FIRST_LOCAL, np.ones(len(keys))
+        counts[~is_rare] += self._vocabulary.counts[keys[~is_rare] & ID_MASK]
+        gains = log_weights + np.log10(1 + ~is_rare * lifts * (self._vocabulary.totals[:2].sum() + 1) / counts)
+        is_other = is_rare[places]
+        other_counts = row_sums(is_other, offsets)
+        columns = {
+            "n_known": np.diff(offsets) - other_counts,
+            "log_counts": np.add.reduceat(np.log10(counts)[places], offsets[:-1]),
+            "gain": np.add.reduceat(gains[places], offsets[:-1]),
+            "others": list_column(self._others(asked, lifts, places[is_other]), offsets_of(other_counts)),
+        }
+        return pa.record_batch({name: requests[name] for name in requests.schema.names[:4]} | columns)
+
+    def _look_up(self, asked: Trigrams) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 weight and the lift of each of the sorted keys. A stray gets the lift of one kept occurrence."""
+        vocabulary, found = self._vocabulary, np.empty((4, len(asked.keys)))
+        keys = np.where(vocabulary.are_strays(asked.keys), asked.keys & ~ID_MASK | KINDS_ELSEWHERE, asked.keys)
+        for shard, own in groups_of(vocabulary.shards(asked)):
+            found[:, own] = self._trie(shard).look_up(Trigrams(keys[own], asked.rare), vocabulary.salted)
+        short_backoffs, bigram_masses, long_backoffs, trigram_masses = found
+
+        salted = slice(np.searchsorted(asked.keys, vocabulary.salted << 2 * ID_BITS))
+        previous = keys[salted] >> 2 * ID_BITS
+        pairs, places = np.unique(previous << ID_BITS | keys[salted] & ID_MASK, return_inverse=True)
+        kept = np.empty(len(pairs))
+        for stripe, own in groups_of(_stripes(pairs)):
+            level, seen = self._stripe(stripe)
+            kept[own] = seen * level.powers(level.find(np.zeros_like(own), pairs[own] & ID_MASK), 0)
+        short_backoffs[salted] = self._salted["backoffs"][previous]
+        bigram_masses[salted] = kept[places] / self._salted["totals"][previous]
+        lifts = (trigram_masses / long_backoffs + bigram_masses) / short_backoffs
+        return np.log10(short_backoffs * long_backoffs), lifts
+
+    def _others(self, asked: Trigrams, lifts: np.ndarray, chosen: np.ndarray) -> pa.Array:
+        """The rare tokens, each with its lift. A stray names its context, and has the lifts of one kept occurrence."""
+        keys, lifts = asked.keys[chosen], lifts[chosen].astype(np.float32)
+        is_stray, previous = self._vocabulary.are_strays(keys), keys >> 2 * ID_BITS
+        bigram_lifts, salted = np.zeros(len(keys), np.float32), previous[is_stray]
+        bigram_lifts[is_stray] = 1 / (self._salted["totals"][salted] * self._salted["backoffs"][salted])
+        fields = {
+            "token": self._vocabulary.hashes(keys & ID_MASK, asked.rare),
+            "previous": np.where(is_stray, previous, -1).astype(np.int32),
+            "earlier": self._vocabulary.hashes(keys >> ID_BITS & ID_MASK, asked.rare) * (is_stray & (lifts > 0)),
+            "lift": lifts,
+            "bigram_lift": bigram_lifts,
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _unpack_tally(keys: bytes, running_counts: bytes) -> Tally:
-    return _unpack(keys), np.diff(_unpack(running_counts), prepend=0)
+def _add_up(answers: DataFrame, model: LanguageModel) -> DataFrame:
+    """Finish the terms of the rare tokens from the model's tables, and sum each document's parts."""
+
+    def table(name: str, schema: str) -> DataFrame:
+        return answers.sparkSession.read.schema(f"token bigint, {schema}").parquet(f"{model.folder}/{name}").dropna()
+
+    mass = model.train_tokens + model.distinct_tokens + 1
+    answers, row = answers.withColumn("row_id", F.coalesce("doc_id", F.lit(0))), ["row_id", "text_hash"]
+    bigrams = table("stray_bigrams", "previous int, kept double").withColumnRenamed("kept", "bigram_kept")
+    trigrams = table("stray_trigrams", "previous int, earlier bigint, kept double")
+    known = answers.select(*row, F.inline("others")).join(table("tokens", "n bigint"), "token")
+    known = known.join(bigrams, ["token", "previous"], "left").join(trigrams, ["token", "previous", "earlier"], "left")
+    lift = "if(previous < 0, lift, lift * coalesce(kept, 0) + bigram_lift * coalesce(bigram_kept, 0))"
+    terms = "1L AS n_known", "log10(n + 1) AS log_counts", f"log10(1 + {lift} * {mass} / (n + 1)) AS gain"
+    parts = answers.drop("others").unionByName(known.selectExpr(*row, *terms), allowMissingColumns=True)
+    sums = parts.groupBy(*row).agg(
+        *(F.expr(f"sum({name}) DIV count_if(is_first) AS {name}") for name in ("n_tokens", "n_known")),
+        *(F.expr(f"sum({name}) / count_if(is_first) AS {name}") for name in ("log_counts", "gain")),
+    )
+    base = F.col("log_counts") - F.col("n_tokens") * math.log10(mass)
+    score = base + F.col("gain")
+    return skew_join(answers.where("is_first").select("doc_id", *row), sums, row).select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        base.alias("base_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+    )

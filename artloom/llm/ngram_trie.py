@@ -1,7 +1,7 @@
 """A smoothed trigram model in an Elias-Fano trie (Pibiri and Venturini, 2017).
 
-A trigram is one 60-bit key: the id of the previous token, of the token before that, and of the predicted token. So the
-trie branches on the context from its nearest token backwards, and every context leads on to the tokens seen after it.
+The trie branches on the context from its nearest token backwards, as the keys of ``trigrams`` do, and every context
+leads on to the tokens seen after it.
 """
 
 from collections.abc import Mapping
@@ -12,16 +12,22 @@ import numpy as np
 from artloom.llm.arrays import counted, offsets_of, runs
 from artloom.llm.elias_fano import EliasFano
 from artloom.llm.store import part, prefixed
+from artloom.llm.trigrams import (
+    ELSEWHERE,
+    FIRST_LOCAL,
+    ID_BITS,
+    ID_MASK,
+    KEPT_ELSEWHERE,
+    KINDS_ELSEWHERE,
+    LocalIds,
+    Trigrams,
+)
 
-ID_BITS = 20
-ID_MASK = (1 << ID_BITS) - 1
 ABSENT = -1
 
 Tally = tuple[np.ndarray, np.ndarray]
 
-
-def trigram_keys(earlier: np.ndarray, previous: np.ndarray, predicted: np.ndarray) -> np.ndarray:
-    return (previous << ID_BITS | earlier) << ID_BITS | predicted
+_LEVELS = ("short_contexts", "bigrams", "long_contexts", "trigrams")
 
 
 @dataclass(frozen=True)
@@ -34,6 +40,9 @@ class Smoothing:
     strength: float = 30.0
     least_count: int = 2
 
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts >= self.least_count, counts - self.discount, 0.0)
+
 
 @dataclass(frozen=True)
 class Level:
@@ -80,106 +89,108 @@ class Level:
         nodes[asked[found]] = positions[found] - 1
         return nodes
 
-    def values(self, nodes: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-        values, found = np.full(len(nodes), otherwise), np.flatnonzero(nodes != ABSENT)
-        values[found] = self.codebook[self.codes[nodes[found]]]
-        return values
+    def powers(self, nodes: np.ndarray, otherwise: float) -> np.ndarray:
+        """Ten to the power of each node's value."""
+        powers, found = np.full(len(nodes), float(otherwise)), np.flatnonzero(nodes != ABSENT)
+        powers[found] = (10.0**self.codebook)[self.codes[nodes[found]]]
+        return powers
 
 
 @dataclass(frozen=True)
 class TrigramTrie:
-    """The context levels hold log10 back-off weights, the bigrams log10 probabilities, the trigrams log10 masses.
+    """The context levels hold log10 back-off weights, the other two the log10 of each n-gram's own probability mass.
 
-    A trigram is interpolated only when it is looked up, so its bigram may lie in another trie.
+    The orders are interpolated only when they are looked up, so a bigram may lie in another file. ``rare`` are the
+    sorted hashes of the tokens that have local ids here, and ``rare_numbers`` their numbers.
     """
 
     short_contexts: Level
     bigrams: Level
     long_contexts: Level
     trigrams: Level
+    rare: np.ndarray
+    rare_numbers: np.ndarray
 
     @classmethod
-    def estimate(
-        cls, keys: np.ndarray, counts: np.ndarray, unigrams: np.ndarray, smoothing: Smoothing
-    ) -> "TrigramTrie":
-        """Build from distinct sorted trigram ``keys``; ``unigrams`` holds the log10 probability of every id."""
-        return cls.from_tallies(continuation_counts(keys), (keys, counts), unigrams, smoothing)
-
-    @classmethod
-    def from_tallies(cls, bigrams: Tally, trigrams: Tally, unigrams: np.ndarray, smoothing: Smoothing) -> "TrigramTrie":
-        """Build from continuation counts and trigram counts. Each must hold all n-grams of its contexts."""
-        (pairs, contexts_seen), (keys, counts) = bigrams, trigrams
-        pair_mass, short, short_backoff = _discounted(pairs, contexts_seen, smoothing)
-        short_of_pair = np.searchsorted(short, pairs >> ID_BITS)
-        pair_probability = pair_mass + short_backoff[short_of_pair] * 10.0 ** unigrams[pairs & ID_MASK]
-
-        mass, long, long_backoff = _discounted(keys, counts, smoothing)
-        keys, mass = keys[mass > 0], mass[mass > 0]
-        long, long_backoff = long[long_backoff < 1], long_backoff[long_backoff < 1]
-
-        weighted, weights = short[short_backoff < 1], short_backoff[short_backoff < 1]
+    def estimate(cls, bigrams: Tally, trigrams: Trigrams, smoothing: Smoothing) -> "TrigramTrie":
+        """Build from continuation counts and a tally of trigrams. Each must hold all n-grams of its contexts."""
+        pairs, pair_masses, weighted, weights = _discounted(*bigrams, smoothing)
+        keys, masses, long, long_backoffs = _discounted(trigrams.keys, trigrams.counts, smoothing)
         short = np.union1d(weighted, long >> ID_BITS)
-        short_backoff = np.ones(len(short))
-        short_backoff[np.searchsorted(short, weighted)] = weights
-        pairs, pair_probability = pairs[pair_mass > 0], pair_probability[pair_mass > 0]
+        short_backoffs = np.ones(len(short))
+        short_backoffs[np.searchsorted(short, weighted)] = weights
+        used = np.unique(LocalIds(np.append(pairs, keys)).numbers)
 
         def level(entries: np.ndarray, values: np.ndarray, parents: np.ndarray) -> Level:
             above = np.searchsorted(parents, entries >> ID_BITS)
             return Level.build(above, entries & ID_MASK, np.log10(values), len(parents))
 
         return cls(
-            level(short, short_backoff, np.zeros(1, np.int64)),
-            level(pairs, pair_probability, short),
-            level(long, long_backoff, short),
-            level(keys, mass, long),
+            level(short, short_backoffs, np.zeros(1, np.int64)),
+            level(pairs, pair_masses, short),
+            level(long, long_backoffs, short),
+            level(keys, masses, long),
+            trigrams.rare[used],
+            used.astype(np.int32),
         )
 
     @classmethod
     def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> "TrigramTrie":
-        return cls(*(Level.from_arrays(part(name, arrays)) for name in cls.__dataclass_fields__))
+        return cls(*(Level.from_arrays(part(name, arrays)) for name in _LEVELS), arrays["rare"], arrays["rare_numbers"])
 
     def arrays(self) -> dict[str, np.ndarray]:
-        named = (prefixed(name, level.arrays()) for name, level in vars(self).items())
-        return {key: values for arrays in named for key, values in arrays.items()}
+        levels = (prefixed(name, getattr(self, name).arrays()) for name in _LEVELS)
+        tokens = {"rare": self.rare, "rare_numbers": self.rare_numbers}
+        return {key: values for arrays in (*levels, tokens) for key, values in arrays.items()}
 
-    def log_probabilities(self, keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each trigram's last token. Sorted ``keys`` are answered fastest."""
-        return self.interpolate(keys, self.bigram_log_probabilities(keys, unigrams))
+    def look_up(self, asked: Trigrams, salted: int = 0) -> list[np.ndarray]:
+        """For each key the back-off weight and the mass of its bigram, and then those of the trigram.
 
-    def bigram_log_probabilities(self, keys: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each trigram's last token, given only the token before it."""
-        short, predicted = self._short_nodes(keys >> 2 * ID_BITS), keys & ID_MASK
-        backed_off = self.short_contexts.values(short, 0.0) + unigrams[predicted]
-        return self.bigrams.values(self.bigrams.find(short, predicted), backed_off)
-
-    def interpolate(self, keys: np.ndarray, by_bigram: np.ndarray) -> np.ndarray:
-        """``log_probabilities`` from the ``bigram_log_probabilities`` of whichever trie holds the bigrams."""
+        The bigrams of the ids below ``salted`` are not sought. Sorted keys are answered fastest.
+        """
+        keys = self._in_own_ids(asked)
         firsts, sizes = runs(keys >> ID_BITS)
-        contexts = keys[firsts] >> ID_BITS
-        long = np.repeat(self.long_contexts.find(self._short_nodes(contexts >> ID_BITS), contexts & ID_MASK), sizes)
-        logs = self.long_contexts.values(long, 0.0) + by_bigram
-        nodes = self.trigrams.find(long, keys & ID_MASK)
-        stored = np.flatnonzero(nodes != ABSENT)
-        logs[stored] = np.log10(10.0 ** logs[stored] + 10.0 ** self.trigrams.values(nodes[stored], 0.0))
-        return logs
-
-    def _short_nodes(self, previous: np.ndarray) -> np.ndarray:
-        firsts, sizes = runs(previous)
-        return np.repeat(self.short_contexts.find(np.zeros_like(firsts), previous[firsts]), sizes)
+        contexts, predicted = keys[firsts] >> ID_BITS, keys & ID_MASK
+        starts, lengths = runs(contexts >> ID_BITS)
+        short = np.repeat(self.short_contexts.find(np.zeros_like(starts), contexts[starts] >> ID_BITS), lengths)
+        long = self.long_contexts.find(short, contexts & ID_MASK)
+        short[contexts >> ID_BITS < salted] = ABSENT
+        return [
+            np.repeat(self.short_contexts.powers(short, 1), sizes),
+            self.bigrams.powers(self.bigrams.find(np.repeat(short, sizes), predicted), 0),
+            np.repeat(self.long_contexts.powers(long, 1), sizes),
+            self.trigrams.powers(self.trigrams.find(np.repeat(long, sizes), predicted), 0),
+        ]
+
+    def _in_own_ids(self, asked: Trigrams) -> np.ndarray:
+        """A rare token that the trie does not hold gets the highest id, which no node has."""
+        local = LocalIds(asked.keys)
+        tokens, numbers = asked.rare[local.numbers], np.full(len(local.numbers), ID_MASK - FIRST_LOCAL)
+        if len(self.rare):
+            places = np.searchsorted(self.rare[:-1], tokens)
+            numbers = np.where(self.rare[places] == tokens, self.rare_numbers[places], numbers)
+        return local.renumbered(numbers)
 
 
 def continuation_counts(keys: np.ndarray) -> Tally:
     """The sorted bigrams in which distinct trigram ``keys`` end, and after how many different tokens each stands."""
-    return counted(_bigram_keys(keys))
+    keys = keys[_are_tokens(keys & ID_MASK)]
+    return counted(keys >> 2 * ID_BITS << ID_BITS | keys & ID_MASK)
 
 
-def _bigram_keys(keys: np.ndarray) -> np.ndarray:
-    return keys >> 2 * ID_BITS << ID_BITS | keys & ID_MASK
+def _are_tokens(ids: np.ndarray) -> np.ndarray:
+    return (ids < ELSEWHERE) | (ids >= FIRST_LOCAL)
 
 
 def _discounted(keys: np.ndarray, counts: np.ndarray, smoothing: Smoothing) -> tuple[np.ndarray, ...]:
-    """The mass of each n-gram, and the distinct contexts with the mass that each has left."""
-    firsts, sizes = runs(keys >> ID_BITS)
-    mass = np.where(counts >= smoothing.least_count, counts - smoothing.discount, 0.0)
-    mass /= np.repeat(np.add.reduceat(counts, firsts) + smoothing.strength, sizes)
-    return mass, keys[firsts] >> ID_BITS, 1 - np.add.reduceat(mass, firsts)
+    """The n-grams that are kept with their masses, and their distinct contexts with the mass that each has left.
+
+    A context with followers that are kept elsewhere holds the mass of one occurrence under ``KINDS_ELSEWHERE``.
+    """
+    ids, (firsts, sizes) = keys & ID_MASK, runs(keys >> ID_BITS)
+    is_token, is_kinds = _are_tokens(ids), ids == KINDS_ELSEWHERE
+    kept = is_token * smoothing.kept(counts)
+    totals = np.add.reduceat(counts * (is_token | (ids == ELSEWHERE)), firsts) + smoothing.strength
+    spent = np.add.reduceat(kept + counts * ((ids == KEPT_ELSEWHERE) - is_kinds * smoothing.discount), firsts)
+    masses, is_used = (kept + is_kinds) / np.repeat(totals, sizes), spent > 0
+    return keys[masses > 0], masses[masses > 0], keys[firsts[is_used]] >> ID_BITS, (1 - spent / totals)[is_used]

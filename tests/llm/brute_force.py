@@ -109,3 +109,32 @@ def unigram_scores(training: Iterable[str | None], docs: Iterable[tuple]) -> lis
         seen = np.array([counts[token] for token in [*words(text), None]])
         results.append((doc_id, len(seen), int((seen > 0).sum()), float(np.log10((seen + 1) / mass).sum())))
     return results
+
+
+def smoothed(counts: Counter, token: object, lower: float) -> float:
+    """Kneser-Ney with a discount of 0.9 and a prior of 30, where what was seen once backs off too."""
+    kept = counts[token] - 0.9 if counts[token] >= 2 else 0
+    spent = sum(n - 0.9 for n in counts.values() if n >= 2)
+    return lower + (kept - spent * lower) / (counts.total() + 30)
+
+
+def trigram_scores(training: Iterable[str | None], texts: Iterable[str | None]) -> list[float]:
+    """The log10 probability of each text under a trigram model of exact words."""
+
+    def trigrams(text: str | None) -> Iterable[tuple]:
+        tokens = [None, None, *words(text), None]
+        return zip(tokens, tokens[1:], tokens[2:])
+
+    counts, after_one, after_two = Counter(), defaultdict(Counter), defaultdict(Counter)
+    for (earlier, previous, token), n in Counter(gram for text in training for gram in trigrams(text)).items():
+        counts[token] += n
+        after_one[previous][token] += 1
+        after_two[earlier, previous][token] = n
+    mass = counts.total() + len(counts) + 1
+
+    @cache
+    def probability(earlier: str | None, previous: str | None, token: str | None) -> float:
+        by_bigram = smoothed(after_one[previous], token, (counts[token] + 1) / mass)
+        return smoothed(after_two[earlier, previous], token, by_bigram)
+
+    return [float(np.log10([probability(*gram) for gram in trigrams(text)]).sum()) for text in texts]

@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from artloom.llm.arrays import counted
 from artloom.llm.elias_fano import EliasFano
 from artloom.llm.language_model import LanguageModel, score_documents, train_language_model
-from artloom.llm.ngram_trie import Smoothing, TrigramTrie, trigram_keys
+from artloom.llm.ngram_trie import Smoothing, TrigramTrie, continuation_counts
 from artloom.llm.store import map_arrays, write_arrays
+from artloom.llm.trigrams import FREQUENT_TOKENS, NO_TRIGRAMS, trigram_keys
 from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force
+from tests.llm.brute_force import smoothed
 from tests.llm.samples import DOCS, ODD_DOCS, prose, with_clashing_columns
 
 NUMBERS = st.lists(st.one_of(st.integers(0, 200), st.integers(0, 2**50)), max_size=300)
@@ -29,12 +31,6 @@ def test_elias_fano_equals_a_sorted_array(values, sought):
     assert is_equal.tolist() == np.isin(sought, values).tolist()
 
 
-def smoothed(counts: Counter, token: int, lower: float) -> float:
-    rule = Smoothing()
-    masses = {key: (n - rule.discount) / (counts.total() + rule.strength) for key, n in counts.items() if n >= 2}
-    return masses.get(token, 0) + (1 - sum(masses.values())) * lower
-
-
 def test_the_mapped_trie_gives_the_smoothed_probabilities(tmp_path):
     shares = 1 / np.arange(1, 21) ** 1.5
     shares /= shares.sum()
@@ -44,13 +40,15 @@ def test_the_mapped_trie_gives_the_smoothed_probabilities(tmp_path):
         after_two[earlier, previous][token] += times
         after_one[previous][token] += 1
 
-    seen = counted(trigram_keys(stream[:-2], stream[1:-1], stream[2:]))
-    write_arrays(f"file:{tmp_path}", "trie", TrigramTrie.estimate(*seen, np.log10(shares), Smoothing()).arrays())
+    keys, counts = counted(trigram_keys(stream[:-2], stream[1:-1], stream[2:]))
+    trie = TrigramTrie.estimate(continuation_counts(keys), NO_TRIGRAMS._replace(keys=keys, counts=counts), Smoothing())
+    write_arrays(f"file:{tmp_path}", "trie", trie.arrays())
     arrays = map_arrays(f"file:{tmp_path}", "trie")
     assert not any(values.flags.owndata for values in arrays.values())
 
     every = np.indices((20, 20, 20)).reshape(3, -1)
-    found = TrigramTrie.from_arrays(arrays).log_probabilities(trigram_keys(*every), np.log10(shares))
+    short, bigram, long, trigram = TrigramTrie.from_arrays(arrays).look_up(NO_TRIGRAMS._replace(keys=trigram_keys(*every)))
+    found = np.log10(trigram + long * (bigram + short * shares[every[2]]))
     expected = [smoothed(after_two[u, v], w, smoothed(after_one[v], w, shares[w])) for u, v, w in every.T]
     assert found == pytest.approx(np.log10(expected), abs=0.015)
     assert (10**found).reshape(400, 20).sum(axis=1) == pytest.approx(1, abs=0.02)
@@ -63,7 +61,7 @@ def test_scores_of_odd_rows_with_many_shards_and_volumes(spark, table, tmp_path)
     assert model.train_tokens == sum(len(brute_force.words(text)) + 1 for _, text in training)
 
     docs = [*ODD_DOCS, (None, "The cat sat on the mat"), (1, "mat the on sat cat the"), (2, prose(9, 5000, "lo"))]
-    given = with_clashing_columns(table(DOCS, docs + docs[-3:]), "n_tokens", "text_hash")
+    given = with_clashing_columns(table(DOCS, docs := docs + docs[-3:]), "n_tokens", "text_hash")
     scores = score_documents(given, LanguageModel.load(spark, str(tmp_path / "model")), volume_shards=3)
     assert_rows(scores.drop("score", "perplexity"), brute_force.unigram_scores((text for _, text in training), docs))
     assert_rows(score_documents(given, model), rows_of(scores), tolerance=1e-6)
@@ -78,13 +76,36 @@ def test_scores_do_not_depend_on_the_size_of_the_shards(table, tmp_path):
     training = table(DOCS, list(enumerate(texts)))
     docs = table(DOCS, list(enumerate([*texts[:200], "unseen the noun7", "verb1 the verb2", "the the the"])))
     whole, split = (train_language_model(training, str(tmp_path / f"{n}"), shard_tokens=n) for n in (1 << 20, 64))
-    assert whole.shards == 1 and split.classes().spreads.max() > 30
+    assert whole.shards == 1 and split.vocabulary().spreads.max() > 30
 
     expected, found = (score_documents(docs, model).orderBy("doc_id").collect() for model in (whole, split))
     # Four tokens, each rounded to one byte in both models.
     assert [row.score for row in found] == pytest.approx([row.score for row in expected], abs=4 * 0.015)
 
 
+@pytest.mark.parametrize(("shard_tokens", "frequent_tokens"), [(1 << 20, FREQUENT_TOKENS), (1500, 14), (5000, 0)])
+def test_scores_equal_a_plain_model_of_exact_words(table, tmp_path, shard_tokens, frequent_tokens):
+    training = [prose(seed % 400, 30) for seed in range(900)] + [f"{prose(seed, 1)} ka kakakaka" for seed in range(3)]
+    stream = " ".join([*training[:40], prose(5000, 200), "ki ka kakakaka unheard of"]).split()
+    texts = [" ".join(stream[at : at + 3]) for at in range(len(stream))]
+    rows, sizes = table(DOCS, list(enumerate(training))), (shard_tokens, frequent_tokens)
+    model = train_language_model(rows, str(tmp_path / "model"), Smoothing(), *sizes)
+    scores = score_documents(table(DOCS, list(enumerate(texts))), model, volume_shards=16).select("doc_id", "score")
+    # Four tokens, whose values are rounded to one byte.
+    assert_rows(scores, enumerate(brute_force.trigram_scores(training, texts)), tolerance=4 * 0.008)
+
+
+def test_a_text_with_more_distinct_words_than_there_are_short_ids(spark, tmp_path):
+    text = "array_join(transform(sequence(1, 530000), n -> 'w' || n), ' ')"
+    docs = spark.range(2).selectExpr("id AS doc_id", f"if(id = 0, {text}, 'w7 w8 w9 w10') AS text")
+    model = train_language_model(docs, str(tmp_path / "model"))
+    long, short = score_documents(docs, model).orderBy("doc_id").collect()
+    assert model.distinct_tokens == long.n_tokens == long.n_known == 530_001
+    # Only "w7 w8 w9" and "w8 w9 w10" were seen twice, and only "w7 w8" after two different tokens.
+    gain = math.log10(1 - 1.1 / 32 + 1.1 / 32 * (model.train_tokens + model.distinct_tokens + 1) / 3)
+    assert [row.score - row.base_score for row in (long, short)] == pytest.approx([3 * gain] * 2, abs=0.03)
+
+
 def test_empty_tables(table, tmp_path):
     model = train_language_model(table(DOCS, []), str(tmp_path / "model"))
     assert_rows(score_documents(table(DOCS, [(1, "two words")]), model), [(1, 3, 0, 0.0, 0.0, 1.0)])

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from artloom.llm import queries, sql
-from tests.compare import assert_rows, data_folder, stored_rows
+from tests.compare import assert_rows, data_folder, rows_of, stored_rows
 from tests.llm import brute_force
 from tests.llm.test_packing import count_sequences
 
@@ -71,6 +71,10 @@ def test_document_probabilities(spark, docs):
     expected = [(doc_id, fold(doc_id, 7) == 2, tokens, known, total, base) for doc_id, tokens, known, base in scores]
     assert_rows(found.drop("score", "perplexity"), expected)
     assert found.where("held_out").selectExpr("avg(int(score > base_score))").first()[0] > 0.9
+    short = [doc for doc in docs if len(doc[1]) < 600]
+    plain = zip((doc_id for doc_id, _ in short), brute_force.trigram_scores(training, (text for _, text in short)))
+    by_id = dict(rows_of(found, "doc_id", "score"))
+    assert len(short) > 100 and all(by_id[doc_id] == pytest.approx(score, rel=0.005, abs=0.02) for doc_id, score in plain)
 
 
 def test_url_verdicts(spark):
