@@ -14,6 +14,7 @@ order. Only listed files count, so what a lost task leaves behind does no harm.
 
 import hashlib
 import struct
+import warnings
 from collections.abc import Callable, Iterator
 from itertools import chain, count
 from uuid import uuid4
@@ -36,7 +37,8 @@ from artloom.sources.tables import write_table
 
 DICTIONARY_FILE = "dictionary.zstd"
 DICTIONARY_BYTES = 110 << 10
-SHORT_DOCUMENT_BYTES = 16 << 10
+# A sampled text lends the dictionary this many code points at most, in examples of this many bytes of ids.
+EXCERPT_LENGTH, EXAMPLE_BYTES = 8 << 10, 1 << 10
 READ_TOKENS = 1 << 20
 LEVEL = 3
 
@@ -57,9 +59,10 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenize every ``text`` with the vocabulary file ``tokenizer``, write the new ``folder``, return its manifest.
 
-    Documents are written in ascending ``doc_id`` order, each followed by ``end_id``. The dictionary is trained on the
-    short ones among ``sample_documents`` documents. One range shuffle orders the texts; each task then writes files of
-    about ``file_bytes`` at most.
+    Documents are written in ascending ``doc_id`` order, each followed by ``end_id``. The dictionary is trained on
+    ``sample_documents`` documents, of which a long one lends an excerpt. If that is too little to train on, there is a
+    warning and the ids themselves serve. One range shuffle orders the texts; each task then writes files of about
+    ``file_bytes`` at most.
 
     A null or empty text is the end id alone, and a text of any length is one frame. Every row is written, repeated
     ones too; rows with equal ids follow the hash of their text, and null ids come first. An empty table gives an
@@ -68,8 +71,8 @@ def write_token_files(
     spark = docs.sparkSession
     docs, encoder = docs.select(F.col("doc_id").cast("bigint"), "text"), encoder_loader(spark, tokenizer, end_id)
     id_type = np.dtype("<u2" if encoder().largest_id < 1 << 16 else "<u4")
-    dictionary = _train_dictionary(bounded_sample(docs, ["doc_id"], sample_documents), encoder, id_type)
     folder = create_folder(spark, folder)
+    dictionary = _train_dictionary(docs, sample_documents, encoder, id_type)
     write_bytes(spark, f"{folder}/{DICTIONARY_FILE}", dictionary)
     header = _HEADER.pack(_MAGIC, id_type.itemsize, hashlib.sha256(dictionary).digest())
     listing = arrow_schema(_FILES)
@@ -159,18 +162,21 @@ class TokenFile:
         return self.read(entry)
 
 
-def _train_dictionary(sample: DataFrame, encoder: Callable[[], Encoder], id_type: np.dtype) -> bytes:
+def _train_dictionary(docs: DataFrame, sample_documents: int, encoder: Callable[[], Encoder], id_type: np.dtype) -> bytes:
     def serialize(texts: pa.Array) -> list[pa.Array]:
         ids, offsets = encoder().encode(texts)
         return [binary_column(ids.astype(id_type), offsets)]
 
-    short = sample.where(F.octet_length("text") <= SHORT_DOCUMENT_BYTES)
-    arrays = annotate(short, serialize, "ids binary", []).toArrow()["ids"].to_pylist()
+    start = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {EXCERPT_LENGTH} + 1, 1)))"
+    excerpts = docs.selectExpr("doc_id", f"substring(text, {start}, {EXCERPT_LENGTH}) AS text")
+    sample = bounded_sample(excerpts, ["doc_id"], sample_documents)
+    arrays = annotate(sample, serialize, "ids binary", []).toArrow()["ids"].to_pylist()
+    examples = [ids[at : at + EXAMPLE_BYTES] for ids in arrays for at in range(0, len(ids), EXAMPLE_BYTES)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, arrays, k=200, d=6, level=LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        # Too little to train on: zstandard also takes plain content as a dictionary.
-        return bytes(8) + b"".join(arrays)[-DICTIONARY_BYTES:]
+        return zstandard.train_dictionary(DICTIONARY_BYTES, examples, k=200, d=6, level=LEVEL).as_bytes()
+    except zstandard.ZstdError as refusal:
+        warnings.warn(f"No dictionary can be trained on {len(examples)} examples, so they serve as one: {refusal}")
+        return bytes(8) + b"".join(examples)[-DICTIONARY_BYTES:]
 
 
 def _write_file(

@@ -1,6 +1,7 @@
 from itertools import accumulate
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
@@ -74,9 +75,18 @@ def test_the_dictionary_shrinks_short_documents_and_cannot_be_swapped(table, tmp
         TokenFile(f"file:{tmp_path}/corpus", listed.file)
 
 
+def test_a_corpus_of_long_texts_gets_a_trained_dictionary(table, tmp_path):
+    write_token_files(table(DOCS, [(n, prose(n, 6000)) for n in range(20)]), str(tmp_path / "corpus"), WORD_BPE, 1)
+    dictionary = zstandard.ZstdCompressionDict(Path(tmp_path, "corpus", DICTIONARY_FILE).read_bytes())
+    unseen = np.array(brute_force.token_ids(prose(99, 100)), "<u2").tobytes()
+    assert dictionary.dict_id() and len(dictionary) > 10_000
+    assert len(zstandard.ZstdCompressor(dict_data=dictionary).compress(unseen)) < 0.8 * len(zstandard.compress(unseen))
+
+
 def test_an_empty_corpus_reads_back_empty_and_is_never_overwritten(spark, table, tmp_path):
     folder = str(tmp_path / "corpus")
-    assert write_token_files(table(DOCS, []), folder, WORD_BPE, 1).isEmpty()
+    with pytest.warns(UserWarning, match="No dictionary can be trained"):
+        assert write_token_files(table(DOCS, []), folder, WORD_BPE, 1).isEmpty()
     assert read_token_files(spark, folder).isEmpty()
     with pytest.raises(FileExistsError):
         write_token_files(table(DOCS, []), folder, WORD_BPE, 1)
