@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.llm.arrays import binary_column, counted, list_column, offsets_of, row_sums, runs, spans
-from artloom.llm.store import create_folder, map_arrays, part, prefixed, write_arrays
+from artloom.llm.store import create_folder, kept_arrays, part, prefixed, write_arrays
 from artloom.llm.texts import ALPHANUMERIC, Words, annotate
 from artloom.llm.wu_manber import PatternTable
 from artloom.operators.tasks import ship_library
@@ -34,8 +34,8 @@ def find_contamination(
     with the end excluded, and ``item_ids`` are the items found, sorted as strings. A document is ``contaminated`` if
     it has a hit and at least ``one_in`` of its words is one.
 
-    Tasks compile about ``table_bytes`` of benchmark text each into a file in the shared folder. The searching tasks
-    map one file after another, so a benchmark of any size takes bounded memory.
+    Tasks compile about ``table_bytes`` of benchmark text each into a file in the shared folder. A searching worker
+    keeps as many of them as fit a fixed budget and maps the rest in turn, so any benchmark takes bounded memory.
 
     A null or blank text has no words, as a document or as an item. Texts of any length are searched whole. Items that
     share an id count as one; an item without an id hits words but is not listed. Every document row gets a result, and
@@ -48,7 +48,7 @@ def find_contamination(
         words = Words.of(texts, ALPHANUMERIC)
         is_hit, items = np.zeros(len(words), bool), [set() for _ in range(len(texts))]
         for name in files:
-            for hit_words, rows, item_ids in _occurrences(map_arrays(folder, name), words):
+            for hit_words, rows, item_ids in _occurrences(kept_arrays(folder, name), words):
                 is_hit[hit_words] = True
                 for row, item_id in zip(rows, item_ids):
                     items[row].add(item_id)

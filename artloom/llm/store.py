@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 from artloom.llm.arrays import list_column
 from artloom.sources.paths import arrow_path, hadoop_path, qualified
 
+KEPT_BYTES = 256 << 20
+
+_kept: dict[tuple[str, str], tuple[dict[str, np.ndarray], int]] = {}
+
 
 def create_folder(spark: SparkSession, folder: str) -> str:
     """Make a folder that does not exist yet and return the address under which tasks reach it."""
@@ -40,6 +44,23 @@ def map_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
     return {key: row[key].values.to_numpy() for key in row.schema.names}
 
 
+def kept_arrays(folder: str, name: str) -> dict[str, np.ndarray]:
+    """``map_arrays`` for a file that every text needs: a worker keeps up to ``KEPT_BYTES`` of them from task to task.
+
+    The files of other folders make room. Those of one folder are used in a cycle, so the first ones stay and the rest
+    are opened each time; evicting the oldest would open them all each time.
+    """
+    if (folder, name) not in _kept:
+        arrays = map_arrays(folder, name)
+        for other in [key for key in _kept if key[0] != folder]:
+            del _kept[other]
+        size = sum(values.nbytes for values in arrays.values())
+        if size + sum(taken for _, taken in _kept.values()) > KEPT_BYTES:
+            return arrays
+        _kept[folder, name] = arrays, size
+    return _kept[folder, name][0]
+
+
 def prefixed(prefix: str, arrays: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Name the arrays of one part of a structure, so that ``part`` finds them again."""
     return {f"{prefix}.{key}": values for key, values in arrays.items()}

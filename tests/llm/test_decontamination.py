@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from artloom.llm import store
 from artloom.llm.decontamination import find_contamination
 from tests.compare import assert_rows
 from tests.inspection import plan_of
@@ -43,3 +45,16 @@ def test_spans_and_the_share_that_contaminates(table):
 def test_empty_tables(table, items):
     assert_rows(find_contamination(table(DOCS, [(1, "a b")]), table(ITEMS, items)), [(1, 2, 0, [], [], False)])
     assert find_contamination(table(DOCS, []), table(ITEMS, items)).isEmpty()
+
+
+def test_a_worker_opens_the_tables_within_its_budget_only_once(tmp_path, monkeypatch):
+    def counting(*file: str) -> dict:
+        opened.append(file[1])
+        return {"values": np.zeros(100, np.uint8)}
+
+    opened = []
+    monkeypatch.setattr(store, "map_arrays", counting)
+    monkeypatch.setattr(store, "KEPT_BYTES", 250)
+    for name in "abcabcabc":
+        store.kept_arrays(f"file:{tmp_path}", name)
+    assert "".join(opened) == "abccc"
