@@ -6,8 +6,8 @@ one bit per language in each slot, so the AND of an n-gram's slots is the mask o
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import product
+from functools import reduce
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from artloom.llm.arrays import added_up, counted, mix
+from artloom.llm.arrays import added_up, binary_column, counted, mix, offsets_of
+from artloom.llm.store import create_folder, kept_arrays, write_arrays
 from artloom.llm.texts import BYTE_MASKS, LETTERS, SPACE, annotate, eight_bytes, joined_bytes, text_chunks
+from artloom.operators.ranking import number_rows
+from artloom.operators.skew import build_side, skew_join
 from artloom.operators.tasks import map_batches
+from artloom.sources.scratch import new_folder
 from artloom.sources.tables import saved, spread
 
 UNDETERMINED = "und"
@@ -25,76 +29,99 @@ GRAM_SIZES = (3, 5)
 HASHES = 2
 COUNTED_GRAMS = 1 << 21
 CHUNK_BYTES = 1 << 18
+PLANES_AT_ONCE = 16
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``i % 8`` of ``masks[i // 8]`` is the filter of ``languages[i]``. The best-attested language is first."""
+    """The filters of eight languages are one *plane*, a file in ``folder``. The best-attested language is first.
 
-    languages: tuple[str, ...]
-    masks: np.ndarray
+    Tasks map the planes and score them one by one, so there may be any number of languages.
+    """
+
+    folder: str
+    planes: int
+
+    @property
+    def languages(self) -> list[str]:
+        return [name for plane in range(self.planes) for name in _names(self._plane(plane))]
 
-    @cached_property
+    @property
     def false_positive_rates(self) -> np.ndarray:
-        filled = [np.bincount(plane, minlength=256) @ _BITS_OF_BYTE / len(plane) for plane in self.masks]
-        return np.concatenate(filled)[: len(self.languages)] ** HASHES
+        return np.concatenate([self._plane(plane)["false_positive_rates"] for plane in range(self.planes)])
 
     def shares(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, the estimated share of the text's n-grams that the language truly contains.
+        """Per text and language, the estimated share of the text's n-grams that the language truly contains."""
+        return np.hstack([shares for _, shares in self.shares_by_plane(texts)])
+
+    def shares_by_plane(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The names of each plane's languages, and their columns of ``shares``.
 
         A filter with false positive rate f answers yes for a share s + (1 - s) f, which is solved for s.
         """
-        hits, totals = np.zeros((len(texts), 8 * len(self.masks))), np.zeros((len(texts), 1))
-        for grams, counts in _grams(texts):
-            slots, rows = _slots(grams, self.masks.shape[1]), np.repeat(np.arange(len(texts)) << 8, counts)
-            totals[:, 0] += counts
-            for place, plane in enumerate(self.masks):
-                masks = reduce(np.bitwise_and, (plane[slot] for slot in slots))
-                histograms = np.bincount(rows + masks, minlength=len(texts) << 8).reshape(-1, 256)
-                hits[:, 8 * place : 8 * place + 8] += histograms @ _BITS_OF_BYTE
-        observed, chance = hits[:, : len(self.languages)] / np.maximum(totals, 1), self.false_positive_rates
-        return np.clip((observed - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
+        for numbers in batched(range(self.planes), PLANES_AT_ONCE):
+            planes = list(map(self._plane, numbers))
+            hits, totals = np.zeros((len(planes), len(texts), 8)), np.zeros((len(texts), 1))
+            for grams, counts in _grams(texts):
+                slots, rows = _slots(grams, len(planes[0]["masks"])), np.repeat(np.arange(len(texts)) << 8, counts)
+                totals[:, 0] += counts
+                for own_hits, plane in zip(hits, planes):
+                    masks = reduce(np.bitwise_and, (plane["masks"][slot] for slot in slots))
+                    own_hits += np.bincount(rows + masks, minlength=len(texts) << 8).reshape(-1, 256) @ _BITS_OF_BYTE
+            for own_hits, plane in zip(hits, planes):
+                chance = plane["false_positive_rates"]
+                observed = own_hits[:, : len(chance)] / np.maximum(totals, 1)
+                yield _names(plane), np.clip((observed - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
+
+    def _plane(self, number: int) -> dict[str, np.ndarray]:
+        return kept_arrays(self.folder, _plane_file(number))
 
 
 def train_language_filters(
-    docs: DataFrame, slot_bits: int = 22, least_rate: float = 1e-6, rivalry: float = 4.0, most_languages: int = 512
+    docs: DataFrame, slot_bits: int = 22, least_rate: float = 1e-6, rivalry: float = 4.0
 ) -> LanguageFilters:
-    """Learn from the ``text`` of all rows with a non-null ``lang``. Repeated rows count each time.
+    """Learn from the ``text`` of all rows with a non-null ``lang``, and write the filters into the shared folder.
 
     A language contains an n-gram that makes up ``least_rate`` of its n-grams or more, unless another language uses it
     over ``rivalry`` times as often: quotations and boilerplate put every common n-gram into every large corpus. Each
-    language takes ``2 ** slot_bits`` bits. More than ``most_languages`` labels are refused, which bounds the broadcast.
+    language takes ``2 ** slot_bits`` bits. Languages with equally much text are ordered by their labels.
+
+    Texts of any length are read whole, and repeated rows count each time. A null or empty text teaches nothing, and a
+    label with only such texts is not learned. An empty table gives no filters. Other columns are ignored.
     """
     labelled = spread(docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text"))
     counts = map_batches(labelled, _count_grams, "lang string, gram bigint, n bigint")
     counts = saved(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-grams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    attested = totals.orderBy(F.desc("total"), "lang").take(most_languages + 1)
-    if len(attested) > most_languages:
-        raise ValueError(f"The lang column holds more than most_languages={most_languages} different labels.")
-
-    languages, size = tuple(row.lang for row in attested), 1 << slot_bits
-    masks = np.zeros((max(1, -(-len(languages) // 8)), size), np.uint8)
-    if not languages:
-        return LanguageFilters(languages, masks)
-    number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
-    total = F.get(F.lit([row.total for row in attested]), number)
-    rates = counts.withColumns({"number": number, "rate": F.col("n") / total})
+    languages = number_rows(totals, [F.desc("total"), "lang"], "number")
+    languages = build_side(languages.selectExpr("lang", "total", "(number - 1) DIV 8 plane", "int(number - 1) % 8 bit"))
+    rates = skew_join(counts, languages, "lang").withColumn("rate", F.col("n") / F.col("total"))
     floor = F.greatest(F.lit(least_rate), F.max("rate").over(Window.partitionBy("gram")) / rivalry)
-    contained = rates.withColumn("floor", floor).where("rate >= floor").select("gram", "number")
+    contained = rates.withColumn("floor", floor).where("rate >= floor").select("gram", "plane", "bit")
+    folder, size = create_folder(docs.sparkSession, new_folder(docs.sparkSession, "language-filters")), 1 << slot_bits
 
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = batch["number"].to_numpy().astype(np.int64)
             for slots in _slots(batch["gram"].to_numpy().view(np.uint64), size):
-                yield pa.record_batch({"byte": (numbers >> 3) * size + slots, "bit": 1 << (numbers & 7)})
+                yield batch.drop_columns("gram").append_column("slot", pa.array(slots))
 
-    bits = map_batches(contained, set_bits, "byte bigint, bit bigint")
-    filled = bits.groupBy("byte").agg(F.bit_or("bit").cast("short").alias("mask")).toArrow()
-    masks.flat[filled["byte"].to_numpy()] = filled["mask"].to_numpy()
-    return LanguageFilters(languages, masks)
+    def write_plane(key: tuple, filled: pa.Table, named: pa.Table) -> pa.Table:
+        words, names = np.zeros(size // 8, "<i8"), [name.encode() for name in named.sort_by("bit")["lang"].to_pylist()]
+        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        filled_shares = np.bincount(words.view(np.uint8), minlength=256) @ _BITS_OF_BYTE / size
+        arrays = {"masks": words.view(np.uint8), "false_positive_rates": filled_shares[: len(names)] ** HASHES}
+        arrays |= {"names": np.frombuffer(b"".join(names), np.uint8), "name_offsets": offsets_of(list(map(len, names)))}
+        write_arrays(folder, _plane_file(key[0].as_py()), arrays)
+        return pa.table({"plane": [key[0]]})
+
+    # Eight slots of a plane are one 64-bit word, so a plane's task gets no more rows than an eighth of its slots.
+    slots = map_batches(contained, hash_grams, "plane bigint, bit int, slot bigint")
+    words = slots.groupBy("plane", F.expr("slot >> 3 AS word"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int(slot & 7) * 8 + bit)) AS bits")).groupBy("plane")
+    written = words.cogroup(languages.toDF(*languages.columns).groupBy("plane")).applyInArrow(write_plane, "plane bigint")
+    return LanguageFilters(folder, written.count())
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -105,18 +132,26 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, keep: Sequence
     ``und`` with score 0, as is every text if nothing was learned. Every row gets a result, an empty table none. Other
     columns are ignored; a kept column with the name of a result column is replaced.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(filters)
 
     def identify(texts: pa.Array) -> list:
-        model = shipped.value
-        shares = np.pad(model.shares(texts), ((0, 0), (0, 1)))
+        best, scores = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), -1.0)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, shares.argmax(axis=1), len(model.languages))
-        return [pa.array([*model.languages, UNDETERMINED]).take(best), shares[np.arange(len(best)), best]]
+        for names, shares in filters.shares_by_plane(texts):
+            is_better = has_letter & (shares.max(axis=1) > scores)
+            best[is_better], scores[is_better] = names[shares[is_better].argmax(axis=1)], shares[is_better].max(axis=1)
+        return [pa.array(best, pa.string()), np.maximum(scores, 0)]
 
     return annotate(docs, identify, "lang_pred string, score double", keep, CHUNK_BYTES)
 
 
+def _plane_file(number: int) -> str:
+    return f"plane-{number:06d}.arrow"
+
+
+def _names(plane: dict[str, np.ndarray]) -> np.ndarray:
+    return binary_column(plane["names"], plane["name_offsets"]).cast(pa.string()).to_numpy(zero_copy_only=False)
+
+
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The lower-cased n-grams within a word and its two borders, and their number in each text.
 

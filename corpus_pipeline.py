@@ -34,7 +34,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     filters = train_language_filters(docs)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     identified = identify_languages(docs, filters, COLUMNS)
-    return identified.where(is_known if filters.languages else F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    return identified.where(is_known if filters.planes else F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
+from collections import Counter
+from statistics import mean
+from string import ascii_lowercase
+
 import pyarrow as pa
 import pytest
 
 from artloom.llm.language_id import identify_languages, train_language_filters
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm.samples import DOCS, SYLLABLES, prose, with_clashing_columns
 
 LABELLED = "text string, lang string"
@@ -32,12 +36,30 @@ def test_shares_are_corrected_for_the_false_positives_of_crowded_filters(example
     assert shares["ре"] > 0.95 and shares["ka"] < 0.15 and shares["lo"] < 0.15
 
 
-def test_more_languages_than_one_byte_has_bits(table):
-    rows = [(f"{letter * 3} {letter * 5}", letter) for letter in "abcdefghijklmnopqrst"]
-    filters = train_language_filters(table(LABELLED, rows))
+def test_any_number_of_languages(table):
+    rows = [(f"{one}{other}{one}{other}{one}", one + other) for one in ascii_lowercase for other in ascii_lowercase]
+    filters = train_language_filters(table(LABELLED, rows), slot_bits=12)
+    assert filters.planes == 85 and len(filters.languages) == 676
     assert identify_languages(table(LABELLED, rows), filters, ["lang"]).where("lang != lang_pred").isEmpty()
-    with pytest.raises(ValueError, match="most_languages"):
-        train_language_filters(table(LABELLED, rows), most_languages=19)
+
+
+def test_the_filters_agree_with_exact_sets_of_n_grams(table, examples):
+    def grams(text: str) -> list[bytes]:
+        words = [b" %s " % word for word in text.encode().split()]
+        return [word[at : at + size] for word in words for size in (3, 5) for at in range(len(word) - size + 1)]
+
+    rows = [*rows_of(examples.where("text != '' AND lang IS NOT NULL")), (prose(50, 40), "lo"), (prose(51, 5, "lo"), "ре")]
+    counts = {lang: Counter(gram for text, own in rows if own == lang for gram in grams(text)) for lang in SYLLABLES}
+    totals = {lang: own.total() for lang, own in counts.items()}
+
+    def identified(text: str) -> tuple[str, float]:
+        rates = [{lang: own[gram] / totals[lang] for lang, own in counts.items()} for gram in grams(text)]
+        shares = {lang: mean(0 < rate[lang] >= max(rate.values()) / 4 for rate in rates) for lang in counts}
+        return max(shares.items(), key=lambda entry: (entry[1], totals[entry[0]]))
+
+    mixed = [f"{prose(n, n)} {prose(n, 31 - n, 'lo')} {prose(n, n % 9, 'ре')} unheard" for n in range(30)]
+    found = identify_languages(table(DOCS, list(enumerate(mixed))), train_language_filters(table(LABELLED, rows)))
+    assert_rows(found, [(doc_id, *identified(text)) for doc_id, text in enumerate(mixed)], tolerance=1e-4)
 
 
 def test_empty_tables(table):
