@@ -4,6 +4,13 @@ import re
 
 from artloom.llm import license_texts
 
+RESERVED = "LicenseRef-Proprietary"
+# Besides the words of the identifiers, these tell one licence's name from another's.
+QUALIFIERS = (
+    "1 2 3 4 5 6 7 8 9 affero attribution commercial derivatives gnu lesser library mozilla noderivatives noderivs "
+    "noncommercial sharealike"
+)
+
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
@@ -126,6 +133,9 @@ _WORDINGS = {
     ),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": (*_named("CC0 1.0 Universal"), license_texts.CC0_1),
     "GPL-2.0": (
@@ -158,5 +168,5 @@ _WORDINGS = {
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *((name, text) for name, texts in _WORDINGS.items() for text in (*texts, f"SPDX-License-Identifier: {name}")),
-    ("LicenseRef-Proprietary", "All rights reserved."),
+    (RESERVED, "All rights reserved."),
 )

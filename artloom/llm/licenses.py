@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -12,13 +13,24 @@ from pyspark.sql import functions as F
 
 from artloom.llm.arrays import counted, offsets_of, owners, runs, spans
 from artloom.llm.gathering import summed_counters
-from artloom.llm.license_templates import TEMPLATES
+from artloom.llm.license_templates import QUALIFIERS, RESERVED, TEMPLATES
 from artloom.llm.texts import ALPHANUMERIC, Words, annotate, text_chunks
 from artloom.operators.skew import skew_join
 from artloom.sources.tables import saved, spread
 
 UNRECOGNISED = "NOASSERTION"
-LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst))?$"
+_FAMILY = "(?i:mit|bsd|apache|[al]?gpl|mpl|isc|lesser)"
+# Such as LICENSE, COPYING.LESSER, LICENSE-2.0.txt, LICENSE.MIT and MIT-LICENSE, but not license.py.
+LICENSE_FILE = (
+    rf"(^|/)((?i:(un)?licen[cs]e|copying)|[^/]+[-_.]LICEN[CS]E|{_FAMILY}[^/]*[-_.](?i:licen[cs]e))([-_\d][^/.]*)?"
+    rf"(\.([A-Z]{{3}}|\d|{_FAMILY})[^/.]*)*(?i:\.(txt|md|rst))?$"
+)
+# The lesser GNU licences are added permissions, which come in a file beside that of the licence they relax.
+ADDED_PERMISSIONS = r"(?i)[-_.](lesser|lib)(\.[^/.]*)?$"
+# What an SPDX tag states, which may be an expression over several identifiers.
+SPDX_TAG = r"SPDX-License-Identifier:[ \t(]*(?P<stated>[\w.+-]*\w(?:[+) ]+(?:AND|OR|WITH)\b)?)"
+# A template of up to this many words does little more than name its licence.
+NAMING_WORDS = 16
 TERM_BITS = 18
 TERMS = 1 << TERM_BITS
 PASSAGES_AT_ONCE = 4096
@@ -45,6 +57,11 @@ def scan_licenses(
     it has. Of a run of neighbouring windows that reach ``threshold`` the best counts, unless another template is nearer
     to it. A window can end anywhere, so it must hold those words of the licence's name that the template uses.
 
+    A cosine hardly notices the one word that makes a licence another. So a text is ``NOASSERTION`` too if it resembles a
+    short notice but gives another name or version, or if its SPDX tag does not state the licence that was matched. A
+    bare "All rights reserved" yields to any other notice and to a recognised licence file. ``COPYING.LESSER`` outranks
+    the licence files beside it.
+
     A null or blank text matches nothing, and long texts are searched whole. A file with a null path can only have its
     own notice. Ties go to the earlier template, passage and path. Every row gets a result, an empty table none. Other
     columns are ignored; a kept column with the name of a result column is replaced.
@@ -69,11 +86,19 @@ def scan_licenses(
 
     def match(texts: pa.Array) -> list[pa.Array]:
         found, scores = shipped.value.match(texts, threshold)
-        return [pa.array(names, pa.string()).take(pa.array(found, mask=found < 0)), pa.array(scores, mask=found < 0)]
+        licenses = pa.array([*names, UNRECOGNISED]).take(pa.array(found, mask=found < 0))
+        licenses = pc.if_else(_states_another(texts, licenses), UNRECOGNISED, licenses)
+        return [licenses, pc.if_else(pc.not_equal(licenses, UNRECOGNISED), scores, None)]
 
     return _inherit(saved(annotate(files, match, "license string, score double", ["file"]), "license-matches"))
 
 
+def _states_another(texts: pa.Array, licenses: pa.Array) -> pa.Array:
+    stated = pc.struct_field(pc.extract_regex(texts, SPDX_TAG), "stated")
+    plain = pc.ascii_lower(pc.replace_substring_regex(stated, "-(only|or-later)$", ""))
+    return pc.not_equal(plain, pc.ascii_lower(licenses.fill_null(""))).fill_null(False)
+
+
 def _inherit(matches: DataFrame) -> DataFrame:
     """Join each distinct directory with its ancestors, so that the number of files in it does not matter."""
     files = matches.withColumns(
@@ -83,14 +108,17 @@ def _inherit(matches: DataFrame) -> DataFrame:
         }
     )
     files = files.withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED)))
-    best = F.expr("min(struct(-coalesce(score, 0), file.path, license, score)) AS granted")
+    preferred = ~F.col("file.path").rlike(ADDED_PERMISSIONS), -F.coalesce("score", F.lit(0))
+    best = F.min(F.struct(*preferred, "file.path", "license", "score")).alias("granted")
     grants = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(best)
     ancestors = files.select("directory").distinct()
     ancestors = ancestors.withColumn("depth", F.expr("explode(sequence(0, array_size(directory)))"))
     ancestors = ancestors.withColumn("ancestor", F.expr("slice(directory, 1, depth)"))
     nearest = skew_join(ancestors, grants, "ancestor").groupBy("directory")
     nearest = nearest.agg(F.max_by("granted", "depth").alias("granted"))
-    return skew_join(files, nearest, "directory", "left").selectExpr(
+    yields = f"license = '{RESERVED}' AND NOT is_license_file AND granted.license != '{UNRECOGNISED}'"
+    files = skew_join(files, nearest, "directory", "left").withColumn("license", F.expr(f"if({yields}, NULL, license)"))
+    return files.selectExpr(
         "file.*",
         "coalesce(license, granted.license) AS license",
         "if(license IS NULL, granted.score, score) AS score",
@@ -149,11 +177,19 @@ class _Windows:
         return np.cumsum(changes)[self.width - 1 :]
 
 
+class _Match(NamedTuple):
+    row: int
+    template: int
+    cosine: float
+    is_misnamed: bool
+
+
 @dataclass(frozen=True)
 class _Matcher:
     """The templates' vectors as posting lists: term ``t`` has the entries ``offsets[t]`` to ``offsets[t + 1]``.
 
-    By template: the ``lengths`` of the vectors, the ``widths`` in words, and the terms ``naming`` the licence.
+    By template: the ``lengths`` of the vectors, the ``widths`` in words, the terms ``naming`` the licence, and whether
+    it ``is_reservation``. ``telling`` are all terms that tell names apart, and ``own_telling`` those of a short template.
     """
 
     vocabulary: pd.Index
@@ -164,6 +200,9 @@ class _Matcher:
     lengths: np.ndarray
     widths: np.ndarray
     naming: list[np.ndarray]
+    is_reservation: list[bool]
+    telling: frozenset[int]
+    own_telling: list[frozenset[int]]
 
     @classmethod
     def of(cls, names: Sequence[str], wordings: Words, vocabulary: pd.Index, idf: np.ndarray) -> "_Matcher":
@@ -172,31 +211,37 @@ class _Matcher:
         titles = np.split(_terms(titles, vocabulary), titles.offsets[1:-1])
         naming = [np.intersect1d(title, terms[rows == row]) for row, title in enumerate(titles)]
         order, offsets = np.argsort(terms, kind="stable"), offsets_of(np.bincount(terms))
-        return cls(vocabulary, idf, offsets, rows[order], weights[order], lengths, wordings.counts, naming)
+        qualifiers = _terms(Words.of(pa.array([QUALIFIERS]), ALPHANUMERIC), vocabulary)
+        telling = frozenset(np.concatenate([qualifiers, *naming]).tolist())
+        is_short = wordings.counts[rows] <= NAMING_WORDS
+        own_telling = [telling.intersection(terms[is_short & (rows == row)].tolist()) for row in range(len(names))]
+        by_template = lengths, wordings.counts, naming, [name == RESERVED for name in names]
+        return cls(vocabulary, idf, offsets, rows[order], weights[order], *by_template, telling, own_telling)
 
     def match(self, texts: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's winning template, or -1, and its cosine."""
-        winners, scores, covered = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
-        for text, template, cosine in self._all_matches(texts, threshold):
-            if cosine * self.lengths[template] > covered[text]:
-                winners[text], scores[text], covered[text] = template, cosine, cosine * self.lengths[template]
+        """Each text's winning template and its cosine: -1 for none, and one past the last for a misnamed one."""
+        winners, scores, best = np.full(len(texts), -1), np.zeros(len(texts)), {}
+        for text, template, cosine, is_misnamed in self._all_matches(texts, threshold):
+            standing = not self.is_reservation[template], not is_misnamed, cosine * self.lengths[template]
+            if standing > best.get(text, ()):
+                winners[text], scores[text], best[text] = len(self.widths) if is_misnamed else template, cosine, standing
         return winners, np.minimum(scores, 1)
 
-    def _all_matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple[int, int, float]]:
+    def _all_matches(self, texts: pa.Array, threshold: float) -> Iterator[_Match]:
         lines = pc.split_pattern(texts.fill_null(""), "\n")
         words, text_of_line = Words.of(lines.flatten(), ALPHANUMERIC), owners(lines.value_lengths().to_numpy())
         terms, paragraph_of_line = _terms(words, self.vocabulary), np.cumsum(words.counts == 0) + text_of_line
         for passage_of_line in (np.arange(len(text_of_line)), paragraph_of_line, text_of_line):
-            for passage, template, cosine in self._matches(np.repeat(passage_of_line, words.counts), terms, threshold):
-                yield text_of_line[np.searchsorted(passage_of_line, passage)], template, cosine
+            for match in self._matches(np.repeat(passage_of_line, words.counts), terms, threshold):
+                yield match._replace(row=text_of_line[np.searchsorted(passage_of_line, match.row)])
 
         text_of_word = np.repeat(text_of_line, words.counts)
         for template, starts in self._best_windows(text_of_word, terms, threshold):
             for some in np.array_split(starts, 1 + len(starts) * self.widths[template] // WINDOW_WORDS_AT_ONCE):
                 widths = np.full(len(some), self.widths[template])
-                for window, nearest, cosine in self._matches(owners(widths), terms[spans(some, widths)], threshold):
-                    if nearest == template:
-                        yield text_of_word[some[window]], template, cosine
+                for match in self._matches(owners(widths), terms[spans(some, widths)], threshold):
+                    if match.template == template:
+                        yield match._replace(row=text_of_word[some[match.row]])
 
     def _best_windows(self, texts: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
         """Per template, where the best window of each run of windows that reach ``threshold`` starts."""
@@ -225,14 +270,17 @@ class _Matcher:
                     run = starts - np.arange(len(starts))
                     yield template, places[starts[np.lexsort((-cosines[starts], run))[runs(run)[0]]]]
 
-    def _matches(self, rows: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+    def _matches(self, rows: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[_Match]:
         rows, terms, weights, _ = _unit_vectors(rows, terms, self.idf)
         # No cosine exceeds the length of the part of a vector that lies in the templates' vocabulary.
         is_known = terms < len(self.vocabulary)
         hopeful = is_known & (np.bincount(rows, weights**2 * is_known) >= threshold**2 - 1e-9)[rows]
         for some, cosines in self._products(rows[hopeful], terms[hopeful], weights[hopeful], self.weights):
             matched = cosines.max(axis=1) >= threshold
-            yield from zip(some[matched], cosines[matched].argmax(axis=1), cosines[matched].max(axis=1))
+            for row, own in zip(some[matched], cosines[matched]):
+                expected, held = self.own_telling[own.argmax()], terms[slice(*np.searchsorted(rows, [row, row + 1]))]
+                is_misnamed = bool(expected) and self.telling.intersection(held.tolist()) != expected
+                yield _Match(row, own.argmax(), own.max(), is_misnamed)
 
     def _products(
         self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, posted: np.ndarray

@@ -105,5 +105,34 @@ def test_the_score_inside_a_line_is_that_of_the_best_window(table):
     assert any(0.8 <= cosine < 0.99 for cosine in expected)
 
 
+def test_a_restricted_or_unknown_licence_never_passes_for_its_relative(table):
+    cases = {
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-NC-ND 3.0.\nAll rights reserved.": "NOASSERTION",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 4.0 International License.": "NOASSERTION",
+        "This work is licensed under the Eclipse Public License 2.0.": "NOASSERTION",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "CC-BY-NC-SA-4.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0",
+        "SPDX-License-Identifier: EPL-2.0": "NOASSERTION",
+        "SPDX-License-Identifier: MIT AND SSPL-1.0": "NOASSERTION",
+        "All rights reserved.\nUse of this source code is governed by the LICENSE file.": "MIT",
+    }
+    files = [(number, f"a/{number}.c", f"{text}\n\n{prose(number, 30)}") for number, text in enumerate(cases)]
+    files += [(None, "a/LICENSE", longest_wording("MIT")), *((None, "b/plain", prose(n, 30)) for n in range(200))]
+    assert_rows(scan_licenses(table(FILES, files)).select("doc_id", "license").dropna(), enumerate(cases.values()))
+
+
+def test_licence_files_are_known_by_their_usual_names(table):
+    mit, full, lesser = map(longest_wording, ("MIT", "GPL-3.0", "LGPL-3.0"))
+    usual = ["LICENSE-2.0.txt", "LICENSE.MIT", "MIT-LICENSE", "mit-license.md", "COPYING3", "LICENSE.apache2"]
+    folders = [*(({name: mit}, "MIT") for name in usual), ({"COPYING": full, "COPYING.LESSER": lesser}, "LGPL-3.0")]
+    folders += [({name: mit}, None) for name in ("license.py", "check_license.sh", "driving-licence.txt")]
+    files = [(None, f"{n}/{name}", text) for n, (held, _) in enumerate(folders) for name, text in held.items()]
+    found = scan_licenses(table(FILES, files + [(n, f"{n}/main.c", "") for n in range(len(folders))]))
+    assert_rows(found.where("doc_id >= 0").select("doc_id", "license"), enumerate(name for _, name in folders))
+
+
 def test_an_empty_table(table):
     assert scan_licenses(table(FILES, [])).isEmpty()
