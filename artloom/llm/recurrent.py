@@ -12,15 +12,17 @@ Weights = dict[str, np.ndarray]
 
 
 def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> Weights:
+    """Random weights under which every input raises the output, so that the first gradients of the inputs agree."""
+
     def normal(*shape: int) -> np.ndarray:
         return (random.standard_normal(shape) / np.sqrt(shape[-1])).astype(np.float32)
 
     return {
-        "input": normal(2, 3 * hidden, inputs),
-        "recurrent": normal(2, 3 * hidden, hidden),
+        "input": np.hstack([normal(2, 2 * hidden, inputs), abs(normal(2, hidden, inputs))]),
+        "recurrent": normal(2, 3 * hidden, hidden) / 4,
         "bias": np.zeros((2, 3 * hidden, 1), np.float32),
-        "attention": normal(2 * hidden),
-        "output": normal(2 * hidden),
+        "attention": abs(normal(2 * hidden)),
+        "output": abs(normal(2 * hidden)),
         "offset": np.zeros(1, np.float32),
     }
 
@@ -95,12 +97,12 @@ class Adam:
     """Kingma and Ba's optimiser (2015); it changes the weights in place."""
 
     def __init__(self, weights: Weights, rate: float):
-        self._weights, self._rate, self._steps = weights, rate, 0
+        self._weights, self.rate, self._steps = weights, rate, 0
         self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
 
     def step(self, gradients: Weights) -> None:
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = self.rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, (mean, square) in self._moments.items():
             mean += 0.1 * (gradients[name] - mean)
             square += 0.001 * (gradients[name] ** 2 - square)

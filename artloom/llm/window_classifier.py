@@ -1,12 +1,12 @@
 """A text classifier that runs the recurrent network over overlapping windows of words.
 
 Each word enters as its own embedding beside the sum of the embeddings of its character n-grams, which carry unseen
-inflections and compounds. Labels belong to whole texts, so training alternates between finding each text's highest
-window and fitting those windows. A text scores as its highest window, corrected by how far its other windows bear that
-one out: some words are harmless once and abusive when they recur.
+inflections and compounds. Embeddings and network start at random and are trained together by back-propagation. Labels
+belong to whole texts, so the loss pools a text's windows, and each is blamed as far as it stands out. A text scores as
+its highest window, corrected by how far its other windows bear that one out: some words are harmless once and abusive
+when they recur.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -22,14 +22,18 @@ GRAM_BYTES = 5
 EMBEDDING, HIDDEN = 4, 12
 WINDOWS_AT_ONCE = 1024
 EMBEDDED_AT_ONCE = 8 * WINDOWS_AT_ONCE
+ROUNDING = 1e-5
 
 LEAST_TEXTS = 2
-MARKER_PRECISION, EXPECTED_MARKERS, LEAST_EVIDENCE = 0.98, 30, 0.5
-HINT_RATIO, USES_PER_TEXT = 25, 8
-SURE_LOG_ODDS, EXPLAINED_WEIGHT = 6, 0.4
+STEPS, TEXTS_PER_CLASS, WINDOWS_PER_TEXT = 160, 16, 24
+NETWORK_RATE, EMBEDDING_RATE, LONGEST_RISE, LONGEST_FALL = 0.02, 0.12, 1.5, 3.0
+# Each component of an embedding is the logistic function of a trained value, which starts near the first of these.
+SILENT, QUIETEST, LOUDEST = -6.0, -9.0, 3.0
+# What an embedding costs for each use in a text without the label, and what it costs anyway.
+USE_PENALTY, KEY_PENALTY = 2.0, 1.2
+# The embeddings keep learning from texts that are judged rightly already, and from more than their highest window.
+LEAST_ERROR, BLAME_POWER = 0.4, 0.1
 LABEL_NOISE, UNEXPLAINED_TEXTS = 0.2, 0.01
-SELECTIONS, STEPS_PER_SELECTION, BATCH = 3, 70, 48
-NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.0001
 POOLING_STEPS, POOLING_RATE, POOLING_PENALTY = 300, 0.1, 0.1
 
 
@@ -50,8 +54,10 @@ class Windows:
         return cls(words, starts, np.repeat(words.offsets[1:], counts), offsets_of(counts))
 
     def highest(self, values: np.ndarray) -> np.ndarray:
-        """Each text's window with the largest value."""
-        return np.lexsort((-values, owners(np.diff(self.offsets))))[self.offsets[:-1]]
+        """Each text's window with the largest value. Of those that differ only by rounding, the first."""
+        peaks = np.repeat(np.maximum.reduceat(values, self.offsets[:-1]), np.diff(self.offsets))
+        tied = np.flatnonzero(values >= peaks - ROUNDING)
+        return tied[np.searchsorted(tied, self.offsets[:-1])]
 
     def support(self, logits: np.ndarray, highest: np.ndarray) -> np.ndarray:
         """Per text: 1, and the damped number and share of suspect windows that have no word of its highest one."""
@@ -60,6 +66,13 @@ class Windows:
         suspect = np.bincount(owners(counts), is_apart * np.maximum(2 * sigmoid(logits) - 1, 0), len(counts))
         return np.column_stack([np.ones(len(counts)), np.log1p(suspect), np.log1p(20 * suspect / counts)])
 
+    def drawn(self, texts: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """The windows of some texts for one step of training, and how many each gave. A long text gives a random run."""
+        held = np.diff(self.offsets)[texts]
+        counts = np.minimum(held, WINDOWS_PER_TEXT)
+        places = spans(random.integers(held), counts) % np.repeat(held, counts)
+        return np.repeat(self.offsets[texts], counts) + places, counts
+
     def portions(self) -> list[np.ndarray]:
         return np.array_split(np.arange(len(self.starts)), 1 + len(self.starts) // EMBEDDED_AT_ONCE)
 
@@ -98,20 +111,29 @@ class WindowClassifier:
     def fit(cls, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> "WindowClassifier":
         """Learn from boolean ``labels``. Unless both values occur there is nothing to learn, and all texts pass."""
         random, windows = np.random.default_rng(seed), Windows.of(texts)
-        model = cls(_initial_tables(windows.words, labels), initial_weights(2 * EMBEDDING, HIDDEN, random))
+        keys = _shared_keys(windows.words)
+        loudness = [random.normal(SILENT, 0.1, (EMBEDDING, len(own))).astype(np.float32) for own in keys]
+        tables = tuple(map(Embeddings, keys, map(sigmoid, loudness)))
+        model = cls(tables, initial_weights(2 * EMBEDDING, HIDDEN, random))
         if labels.all() or not labels.any():
             model.weights["output"][:], model.weights["offset"][:] = 0, -10
             return model
 
-        optimiser = Adam(model.weights, NETWORK_RATE)
-        harmless = np.flatnonzero(np.repeat(~labels, np.diff(windows.offsets)))
-        targets = np.repeat(np.float32([1, 0, 0]), BATCH)
-        for selection in range(SELECTIONS):
-            highest = windows.highest(model._logits(windows) if selection else model._evidence(windows))
-            pools = (highest[labels], highest[~labels], harmless)
-            for _ in range(STEPS_PER_SELECTION):
-                chosen = np.concatenate([random.choice(pool, BATCH) for pool in pools])
-                model._learn(model._inputs(windows, chosen).rotated(random), targets, optimiser)
+        optimiser, is_original = Adam(model.weights, NETWORK_RATE), _is_original(windows.words, labels)
+        classes = np.flatnonzero(labels & is_original), np.flatnonzero(~labels & is_original)
+        key_penalty = KEY_PENALTY * (1 + USE_PENALTY * min(len(classes[0]) / len(classes[1]), 1))
+        for done in np.arange(STEPS) / STEPS:
+            # The network starts slowly, or it would amplify the noise of embeddings that are still silent.
+            optimiser.rate = NETWORK_RATE * min(2 * done, 1) ** 2 * min(5 * (1 - done), 1)
+            texts = np.concatenate([random.choice(own, TEXTS_PER_CLASS) for own in classes])
+            chosen, counts = windows.drawn(texts, random)
+            slopes = model._learn(model._inputs(windows, chosen).rotated(random), counts, optimiser)
+            # Steps on the log-odds (exponentiated gradient; Kivinen and Warmuth, 1997) single out the few keys that
+            # matter from few labels, where additive steps would spread a text's label over all of its words.
+            for table, values, slope in zip(tables, loudness, slopes):
+                step = EMBEDDING_RATE * (1 - done) ** 2 * (slope * (len(classes[0]) / TEXTS_PER_CLASS) + key_penalty)
+                values -= (1 - table.vectors) * step.clip(-LONGEST_RISE, LONGEST_FALL)
+                table.vectors[:] = sigmoid(values.clip(QUIETEST, LOUDEST, out=values))
         model._learn_pooling(windows, labels)
         return model
 
@@ -134,21 +156,31 @@ class WindowClassifier:
                 logits.append(forward(self.weights, steps, inputs.present[some]).logits)
         return np.concatenate(logits)
 
-    def _evidence(self, windows: Windows) -> np.ndarray:
-        every = (self._inputs(windows, portion) for portion in windows.portions())
-        return np.concatenate([self._word_vectors(inputs).sum(axis=0)[inputs.numbers].sum(axis=0) for inputs in every])
+    def _learn(self, inputs: _Inputs, counts: np.ndarray, optimiser: Adam) -> list[np.ndarray]:
+        """One step of the network on texts of ``counts`` windows, of which the first half has the label.
 
-    def _learn(self, inputs: _Inputs, targets: np.ndarray, optimiser: Adam) -> None:
+        Returns the slopes of both tables, scaled so that a word of a wholly misjudged text weighs up to 1, however long
+        the text is and however often the word recurs in it.
+        """
         steps = self._word_vectors(inputs).take(inputs.numbers, axis=1).swapaxes(0, 1)
-        run = forward(self.weights, steps, inputs.present, remember=True)
-        gradients, d_steps = backward(self.weights, run, _errors(run.logits, targets, LABEL_NOISE) / len(targets))
+        run, texts = forward(self.weights, steps, inputs.present, remember=True), owners(counts)
+        peaks = np.maximum.reduceat(run.logits, offsets_of(counts)[:-1])
+        labels, blame = np.arange(len(counts)) < len(counts) // 2, np.exp(run.logits - peaks[texts])
+        pooled = peaks + np.log(np.bincount(texts, blame) / counts)
+        d_pooled = _errors(pooled, labels, LABEL_NOISE) / (np.bincount(texts, blame) * len(counts))
+        gradients, d_steps = backward(self.weights, run, np.float32(d_pooled[texts] * blame))
         optimiser.step(gradients)
-        # Plain gradient steps, unlike Adam's, leave a rare word too little weight to memorise a text by.
-        numbers = inputs.numbers.ravel()
-        d_words = [np.bincount(numbers, row.ravel(), inputs.distinct + 1) for row in d_steps.swapaxes(0, 1)]
-        for table, (words, columns), d_table in zip(self.tables, inputs.features, np.split(np.float32(d_words), 2)):
-            for row, d_row in zip(table.vectors, d_table):
-                np.subtract.at(row, columns, EMBEDDING_RATE * d_row[words])
+
+        errors = np.maximum(abs(labels - sigmoid(pooled)), LEAST_ERROR)[texts] * blame**BLAME_POWER
+        d_steps *= np.float32(errors) / (abs(d_steps).max(axis=0) + 1e-30)
+        d_steps += np.float32(USE_PENALTY * ~labels[texts])
+        numbers, (uses, _) = inputs.numbers.ravel(), pd.factorize((texts << 32 | inputs.numbers).ravel())
+        d_steps /= np.bincount(uses)[uses].reshape(WINDOW, 1, -1)
+        d_words = np.array([np.bincount(numbers, row.ravel(), inputs.distinct + 1) for row in d_steps.swapaxes(0, 1)])
+        return [
+            np.float32([np.bincount(columns, d_row[words], len(table.keys)) for d_row in d_table])
+            for table, (words, columns), d_table in zip(self.tables, inputs.features, np.split(d_words, 2))
+        ]
 
     def _learn_pooling(self, windows: Windows, labels: np.ndarray) -> None:
         """A logistic regression in which further suspect windows never lower a score.
@@ -203,29 +235,14 @@ def _features(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, list[tuple[
     return numbers, [(np.arange(len(hashes)), hashes), (owners(counts), grams)]
 
 
-def _initial_tables(words: Words, labels: np.ndarray) -> tuple[Embeddings, Embeddings]:
-    """Tables of the keys that several texts share. The first two components of a vector start as the key's evidence."""
+def _shared_keys(words: Words) -> list[pd.Index]:
+    """The words, and the n-grams, that are used often enough to get an embedding. A word counts once in a text."""
     numbers, features = _features(words, np.arange(len(words)))
-    uses, _ = counted(owners(words.counts) << 32 | numbers)
-    uses = uses[_is_original(words, labels)[uses >> 32]]
-    vocabularies, holders, held, forms = [], [], [], []
+    holders, shared = np.bincount(counted(owners(words.counts) << 32 | numbers)[0] & 0xFFFFFFFF), []
     for owner, keys in features:
         codes, distinct = pd.factorize(keys)
-        sizes = np.bincount(owner, minlength=len(features[0][0]))
-        counts, firsts = sizes[uses & 0xFFFFFFFF], offsets_of(sizes)[uses & 0xFFFFFFFF]
-        pairs, times = counted(np.repeat(uses >> 32 << 32, counts) | codes[spans(firsts, counts)])
-        texts, codes = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        is_shared = np.bincount(codes, minlength=len(distinct)) >= LEAST_TEXTS
-        columns = (np.cumsum(is_shared) - 1 + sum(map(len, vocabularies))).astype(np.int32)
-        holders.append(texts[is_shared[codes]])
-        held.append(columns[codes[is_shared[codes]]])
-        forms.append(times[is_shared[codes]].clip(max=USES_PER_TEXT).astype(np.uint8))
-        vocabularies.append(pd.Index(distinct[is_shared]))
-
-    vectors = np.zeros((EMBEDDING, sum(map(len, vocabularies))), np.float32)
-    vectors[:2] = _evidence_of_keys(*map(np.concatenate, (holders, held, forms)), labels, vectors.shape[1])
-    by_word, by_gram = np.split(vectors, [len(vocabularies[0])], axis=1)
-    return Embeddings(vocabularies[0], by_word.copy()), Embeddings(vocabularies[1], by_gram.copy())
+        shared.append(pd.Index(distinct[np.bincount(codes, holders[owner]) >= LEAST_TEXTS]))
+    return shared
 
 
 def _is_original(words: Words, labels: np.ndarray) -> np.ndarray:
@@ -234,34 +251,3 @@ def _is_original(words: Words, labels: np.ndarray) -> np.ndarray:
     signatures = np.zeros(len(labels), np.uint64)
     signatures[filled] = np.minimum.reduceat(mix(hashes * GOLDEN + np.roll(hashes, 1)), words.offsets[:-1][filled])
     return ~pd.Index(signatures + labels).duplicated()
-
-
-def _evidence_of_keys(
-    texts: np.ndarray, keys: np.ndarray, forms: np.ndarray, labels: np.ndarray, size: int
-) -> np.ndarray:
-    """From 0 to 1, how sure it is that a key marks the label, and that it hints at it.
-
-    Text ``texts[i]`` holds ``keys[i]`` in ``forms[i]`` different words. A few words decide the label of a long text,
-    and gradients alone would need many labels to single them out. Nearly all holders of a marker have the label. A hint
-    is ``HINT_RATIO`` times as frequent with the label as without; its forms all count, so few texts reveal a stem.
-    Some rare keys meet the label by chance, so a text that a sure key explains gives less support to its other keys.
-    """
-    is_labelled = labels[texts]
-
-    def log_odds(uses: np.ndarray, trust: np.ndarray | int, precision_at: Callable[[float], float]) -> np.ndarray:
-        plain = np.bincount(keys[~is_labelled], uses[~is_labelled], size)
-        labelled = np.bincount(keys[is_labelled], uses[is_labelled] * trust, size)
-        chance = (uses[is_labelled].sum() + 1) / (uses.sum() + 2)
-        precision = precision_at(chance)
-        support, doubt = labelled * np.log(precision / chance), plain * np.log((1 - chance) / (1 - precision))
-        return support - doubt + np.log(min(0.01, EXPECTED_MARKERS / (size + 1)))
-
-    def as_marker_and_hint(trust: np.ndarray | int) -> np.ndarray:
-        marker = log_odds(np.ones_like(forms), trust, lambda chance: MARKER_PRECISION)
-        hint = log_odds(forms, trust, lambda chance: HINT_RATIO * chance / (HINT_RATIO * chance + 1 - chance))
-        return np.stack([marker, hint])
-
-    is_sure = (as_marker_and_hint(1).max(axis=0) > SURE_LOG_ODDS)[keys]
-    is_explained = np.bincount(texts[is_sure], minlength=len(labels)) > 0
-    belief = sigmoid(as_marker_and_hint(np.where((is_explained[texts] & ~is_sure)[is_labelled], EXPLAINED_WEIGHT, 1)))
-    return np.where(belief > LEAST_EVIDENCE, belief, 0)

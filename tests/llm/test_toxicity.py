@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from artloom.llm.recurrent import backward, forward, initial_weights
+from artloom.llm.texts import ALPHANUMERIC, Words
 from artloom.llm.toxicity import score_toxicity, train_toxicity
 from artloom.llm.window_classifier import WindowClassifier
 from tests.compare import assert_rows
@@ -91,6 +92,41 @@ def test_words_that_meet_insults_by_chance_do_not_condemn_a_long_text(seed):
     assert model.score(pa.array([prose(903, 30_000)]))[0] < 0.05
 
 
+def test_scores_equal_a_plain_network_over_every_window():
+    def vector(word: str) -> np.ndarray:
+        spaced = f" {word} ".encode()
+        grams = [int.from_bytes(spaced[at : at + 5], "little") for at in range(len(spaced) - 4)]
+        keys = Words.of(pa.array([word]), ALPHANUMERIC).hashes().tolist(), grams
+        found = [[t.keys.get_loc(key) for key in own if key in t.keys] for t, own in zip(model.tables, keys)]
+        return np.concatenate([table.vectors[:, columns].sum(axis=1) for table, columns in zip(model.tables, found)])
+
+    def states(words: list[str], way: int) -> list[np.ndarray]:
+        history = [np.zeros(weights["recurrent"].shape[2])]
+        for word in words:
+            driven = np.split(weights["input"][way] @ vector(word) + weights["bias"][way, :, 0], 3)
+            recalled = np.split(weights["recurrent"][way] @ history[-1], 3)
+            reset, update = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+            history.append((1 - update) * history[-1] + update * np.tanh(driven[2] + reset * recalled[2]))
+        return history[1:]
+
+    def logit(words: list[str]) -> float:
+        both = np.hstack([states(words, 0), states(words[::-1], 1)[::-1]])
+        return np.average(both @ weights["output"], weights=np.exp(both @ weights["attention"])) + weights["offset"][0]
+
+    def scored(words: list[str]) -> float:
+        logits = {start: logit(words[start : start + 32]) for start in range(0, max(len(words) - 8, 1), 24)}
+        worst = max(logits, key=logits.get)
+        suspect = sum(max(np.tanh(value / 2), 0) for start, value in logits.items() if abs(start - worst) >= 32)
+        support = [1, np.log1p(suspect), np.log1p(20 * suspect / len(logits))]
+        return 1 / (1 + np.exp(-logits[worst] - model.pooling @ support))
+
+    model = fitted([prose(seed, 60) for seed in range(60)], [insulting(seed, 60) for seed in range(100, 130)])
+    weights, texts = model.weights, [make(200 + n, n) for make in (prose, insulting) for n in (1, 32, 33, 56, 57, 300)]
+    assert model.score(pa.array(texts))[0] == pytest.approx([scored(text.split()) for text in texts], abs=1e-4)
+    tied = " ".join(["ka"] * 48 + (["ka"] * 16 + ["snarfle"] + ["ka"] * 31) * 3)
+    assert model.score(pa.array([tied]))[1] == 48
+
+
 def test_empty_tables(table):
     model = train_toxicity(table(DOCS, []), table(LABELS, []))
     assert score_toxicity(table(DOCS, [(1, "snarfle")]), model).first().predicted == 0
