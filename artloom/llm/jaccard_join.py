@@ -1,8 +1,10 @@
 """An exact Jaccard self-join on word shingles with a token-group matrix (Li, Yu and Koudas, 2021).
 
 1. Documents with equal sets become one class, and similar classes share a *group*: a size band and a minimum hash.
+   A group whose members have little else in common is split by further minimum hashes.
 2. The matrix has a cell (token, group) for the union of the rarest tokens of the group's members. Two sets that reach
    the threshold share a known number of those tokens, so counting common cells shows which groups can hold links.
+   Frequent tokens get no cells. A set that has too few others gets cells for its ``compound_tokens`` instead.
 3. Groups are cut into blocks of bounded size, and the blocks of qualifying groups meet in tiles. There every query is
    held against the block's whole token union, and only queries that pass this bound open the block.
 
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from artloom.llm.arrays import binary_column, counted, list_column, mix, offsets_of, owners, row_sums, spans
+from artloom.llm.compound_tokens import LOWEST_THRESHOLD, SHARED, SIZE_BAND, compound_tokens, size_bands
 from artloom.llm.links import LINK_SUMMARY, as_nodes, resolve_links, summarize_links
 from artloom.llm.shingles import HASH_BITS, HASH_MASK, LEVEL_SHIFT, count_frequencies, shingle_sets
 from artloom.llm.texts import annotate
@@ -31,10 +34,14 @@ from artloom.sources.tables import saved, spread
 BLOCK_SETS, BLOCK_TOKENS = 1024, 1 << 18
 BROADCAST_IDS = 1_000_000
 COLUMNS_AT_ONCE = 4096
-SIZE_BAND = 1.25
+FREQUENT_LEVEL = 3
+FINE_HASHES = 6
 SKETCH_BITS = 22
 
-_PROFILE = "n_shingles bigint, digest_a bigint, digest_b bigint, grp bigint, shared bigint, rarest array<bigint>"
+_PROFILE = (
+    "n_shingles bigint, digest_a bigint, digest_b bigint, grp bigint, fine_grp bigint, shared bigint, "
+    "rarest array<bigint>, compounds array<bigint>"
+)
 _DIGEST = ["digest_a", "digest_b"]
 _ROW = ["doc_id", "text_hash"]
 
@@ -92,9 +99,10 @@ def _linked_rows(docs: DataFrame, width: int, threshold: float, block_sets: int,
 
     profiles = saved(annotate(docs, profile, _PROFILE, _ROW), "shingle-profiles")
     can_link = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = as_nodes(_classes(profiles.where(can_link)), "shingle-classes")
+    grouped = _in_tight_groups(profiles.where(can_link))
+    classes = as_nodes(_classes(grouped), "shingle-classes")
     groups = saved(_groups(classes, block_sets), "shingle-groups")
-    matrix = profiles.where(can_link).select(F.explode("rarest").alias("token"), "grp")
+    matrix = grouped.select(F.explode(F.concat("rarest", "compounds")).alias("token"), "grp")
     roles = saved(_tile_roles(_qualifying_groups(matrix, groups, least)), "shingle-tiles")
 
     summaries = _open_tiles(_sets_in_tiles(docs, classes, roles, whole_sets), least)
@@ -105,26 +113,43 @@ def _linked_rows(docs: DataFrame, width: int, threshold: float, block_sets: int,
 
 
 def _profile(tokens: np.ndarray, offsets: np.ndarray, least: Fraction) -> list:
-    """Size, 128-bit digest and group of each set, its rarest tokens, and how many of those a partner must share.
+    """Size, 128-bit digest and groups of each set, how many of its rarest tokens a partner must share, and its cells.
 
     A partner has at least ``overlap`` of the set's tokens. Leaving out only the last ``overlap - shared`` tokens of
-    each set therefore leaves the smaller of the two sets' ``shared`` in common.
+    each set therefore leaves the smaller of the two sets' ``shared`` in common. If any of those is frequent, both sets
+    have compound tokens.
     """
     sizes = np.diff(offsets)
     overlap = -(-sizes * least.numerator // least.denominator)
     shared = np.minimum(overlap, 2 + sizes // 50)
     kept = sizes - overlap + shared
-    rarest = list_column(tokens[spans(offsets[:-1], kept)].view(np.int64), offsets_of(kept))
+    rarest, levels = tokens[spans(offsets[:-1], kept)], tokens >> LEVEL_SHIFT
+    has_cell = (rarest >> LEVEL_SHIFT < FREQUENT_LEVEL) | (least < LOWEST_THRESHOLD)
+    cells = row_sums(has_cell, offsets_of(kept))
+    compounds = list_column(*compound_tokens(tokens, offsets, np.flatnonzero(cells < kept), least))
     digests = [row_sums(values, offsets).view(np.int64) for values in (tokens, mix(tokens))]
 
     # The group comes from the tokens of the set's own median level: neither a copy's edits nor the boilerplate
     # around a text decide it.
-    filled, groups = sizes > 0, np.zeros(len(sizes), np.uint64)
-    levels = tokens >> LEVEL_SHIFT
+    filled, (groups, fine_groups) = sizes > 0, np.zeros((2, len(sizes)), np.uint64)
     typical = np.repeat(levels[(offsets[:-1] + sizes // 2)[filled]], sizes[filled])
-    smallest = np.minimum.reduceat(np.where(levels == typical, tokens & HASH_MASK, HASH_MASK), offsets[:-1][filled])
-    groups[filled] = (np.log(sizes[filled]) / np.log(SIZE_BAND)).astype(np.uint64) << HASH_BITS | smallest
-    return [sizes, *digests, groups.view(np.int64), shared, rarest]
+    hashes = np.where(levels == typical, tokens & HASH_MASK, HASH_MASK)
+    bands = size_bands(sizes[filled]).view(np.uint64) << HASH_BITS
+    groups[filled] = bands | np.minimum.reduceat(hashes, offsets[:-1][filled])
+    fine_groups[filled] = bands
+    for row in np.flatnonzero(cells < kept):
+        fine_groups[row] |= mix(np.sort(hashes[offsets[row] : offsets[row + 1]])[:FINE_HASHES]).sum() & HASH_MASK
+    groups = groups.view(np.int64), pa.array(fine_groups.view(np.int64), mask=cells == kept)
+    return [sizes, *digests, *groups, shared, list_column((rarest[has_cell] >> 1).view("i8"), offsets_of(cells)), compounds]
+
+
+def _in_tight_groups(profiles: DataFrame) -> DataFrame:
+    """Sets of frequent tokens can share a minimum hash by chance. Near copies mostly share the next ones too."""
+    classes = profiles.where("fine_grp IS NOT NULL").select("grp", "fine_grp", "digest_a").distinct()
+    fine = classes.groupBy("grp", "fine_grp").count().groupBy("grp").agg(F.avg("count").alias("members"))
+    loose = build_side(fine.where("members < 2").selectExpr("grp", "true AS is_loose"), BROADCAST_IDS)
+    group = F.expr("if(is_loose, coalesce(fine_grp, grp), grp)")
+    return skew_join(profiles, loose, "grp", "left").withColumn("grp", group)
 
 
 def _classes(profiles: DataFrame) -> DataFrame:
@@ -154,12 +179,12 @@ def _qualifying_groups(matrix: DataFrame, groups: DataFrame, least: Fraction) ->
         .join(cells.toDF("token", "theirs"), "token")
         .where(f"ours < theirs AND (theirs >> {HASH_BITS}) - (ours >> {HASH_BITS}) <= {bands_apart}")
         .groupBy("ours", "theirs")
-        .count()
+        .agg(F.expr("count_if(token >= 0) AS tokens"), F.expr("count_if(token < 0) AS compounds"))
     )
     for key, side in (("ours", "query"), ("theirs", "opened")):
         common = common.join(groups.select(F.col("grp").alias(key), F.struct("*").alias(side)), key)
     others = common.where(
-        f"""count >= least(query.shared, opened.shared)
+        f"""(tokens >= least(query.shared, opened.shared) OR compounds >= {SHARED})
         AND query.largest * {least.denominator} >= opened.smallest * {least.numerator}
         AND opened.largest * {least.denominator} >= query.smallest * {least.numerator}"""
     )

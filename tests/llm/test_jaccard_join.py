@@ -1,7 +1,10 @@
+import random
+
 import pytest
 
 from artloom.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.compare import assert_rows
+from tests.inspection import stages_of
 from tests.llm import brute_force
 from tests.llm.samples import DOCS, ODD_DOCS, edited, prose, with_clashing_columns
 
@@ -24,6 +27,29 @@ def test_the_join_finds_exactly_the_links_of_brute_force(table, width, threshold
     assert_rows(found, brute_force.jaccard_join(corpus(), width, threshold))
 
 
+def records(count: int) -> list[str]:
+    """Forms of thirty fields with four values each, so that every shingle is frequent."""
+    draw = random.Random(count)
+    return [" ".join(f"field{field}={draw.randrange(4)}" for field in range(30)) for _ in range(count)]
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(3, "0.9"), (2, "0.8"), (1, "0.75")])
+def test_no_link_is_lost_between_texts_of_frequent_shingles(table, width, threshold):
+    texts = records(1200)
+    for number, fields in enumerate(map(str.split, texts[:240])):
+        fields[number % 30] = fields[number % 30][:-1] + str(number % 5)
+        texts.append(" ".join(fields[number % 7 :]))
+    docs = list(enumerate(texts))
+    found = jaccard_join(table(DOCS, docs), width, float(threshold), sketch_bits=16)
+    assert_rows(found, brute_force.jaccard_join(docs, width, threshold))
+
+
+def test_forms_that_share_all_their_shingles_with_others_do_not_all_meet(spark, table):
+    with stages_of(spark) as stages:
+        assert jaccard_join(table(DOCS, list(enumerate(records(20_000)))), 3, 0.9).where("n_links > 0").count() == 0
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 15 * 20_000
+
+
 def test_repeated_rows_are_copies_and_rows_without_an_id_stay_apart(table):
     docs = table(DOCS, [(2, "a b c"), (2, "a b c"), (1, "A  B C"), (None, "a b c"), (3, None), (4, None)])
     expected = [(1, 1, 1, 2), (2, 1, 1, 2), (2, 1, 1, 2), (None, 1, None, 0), (3, 0, 3, 0), (4, 0, 4, 0)]
