@@ -94,7 +94,9 @@ def pack_pieces(
 def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
     """Per sequence ``sequence_id``, ``token_ids`` as little-endian uint32, and the ``doc_ids`` and ``offsets`` in it.
 
-    ``pieces`` come from ``cut_pieces`` with their ids, and ``placements`` from ``pack_pieces``.
+    ``pieces`` come from ``cut_pieces`` with their ids, and ``placements`` from ``pack_pieces``. A null or empty text is
+    its end id alone, a long one lies in several sequences, and a row without an id keeps its null. Each of several
+    repeated rows has its own place. Empty tables give no rows. Other columns are ignored.
     """
     key = F.struct(*_PIECE).alias("key")
     ids = pieces.select(key, "token_ids").dropDuplicates(["key"])

@@ -29,7 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that ``docs`` are labelled with.
 
-    A row's own ``lang`` may be null. If no row has one, every text with a letter stays.
+    A row's own ``lang`` may be null. If no row has one, every text with a letter stays. Repeated rows all stay or
+    all go, and a tie between languages changes nothing.
     """
     filters = train_language_filters(docs)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
@@ -38,18 +39,27 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies. Rows without words or without an id all stay."""
+    """Keep one row of each group of copies and near copies: that of the smallest id, and on a tie the smaller text hash.
+
+    Repeated rows are copies. Rows without words or without an id all stay.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), width=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which a twentieth of the words or more repeat benchmark items. Texts without words stay."""
+    """Drop documents in which a twentieth of the words or more repeat benchmark items.
+
+    Null texts and texts without words stay. Repeated rows all stay or all go.
+    """
     findings = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"), keep=COLUMNS)
     return findings.where("NOT contaminated").select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null text is the end token alone."""
+    """Place every piece of every row in a training sequence, repeated rows and those without an id included.
+
+    A null or empty text is the end token alone. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
     return pack_documents(docs)
 
 

@@ -45,5 +45,15 @@ def test_without_language_labels_every_text_with_a_letter_stays(spark, tmp_path)
     assert rows_of(kept, "doc_id") == [(1,)]
 
 
+def test_the_later_stages_take_odd_rows_that_the_earlier_ones_would_drop(spark, table, tmp_path):
+    folder, text, item = write_tables(tmp_path, benchmark=[(1, prose(1, 20))]), prose(2, 20), prose(1, 20)
+    docs = [(1, None), (2, ""), (2, ""), (None, None), (3, text), (4, item), (3, text), (4, item)]
+    rows = [(*doc, None, None, None) for doc in docs]
+    given = with_clashing_columns(table(SCHEMAS["documents"], rows), "length", "offset", "n_hit", "grp")
+    assert_rows(corpus_pipeline.drop_duplicates(spark, given, folder), rows[:6])
+    assert_rows(corpus_pipeline.drop_contaminated(spark, given, folder), [row for row in rows if row[0] != 4])
+    assert_rows(corpus_pipeline.pack(spark, given, folder).drop("sequence_id", "offset"), brute_force.pieces(docs, 4096))
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).isEmpty()
