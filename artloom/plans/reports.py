@@ -1,5 +1,8 @@
 """The report jobs: each reduces its input once and then writes its tables side by side."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from artloom.faces import reports as face_reports
@@ -9,7 +12,7 @@ from artloom.paintings.archive import read_descriptions
 from artloom.paintings.authors import LEADING_AUTHORS, by_leading_authors, restrict_to_sample
 from artloom.paintings.features import features_of_contents, matrix_of_contents, picture_contents
 from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import saved, write_table, write_tables
+from artloom.sources.tables import side_by_side, write_table
 
 
 def write_composition_report(
@@ -29,36 +32,54 @@ def write_composition_report(
     vocabulary = sorted({row.class_name for row in classes.select("class_name").collect()})
     contents = checkpoint(picture_contents(detections, vocabulary))
     paintings = write_table(matrix_of_contents(descriptions, contents, vocabulary), output_folder, "paintings")
-    features = checkpoint(features_of_contents(by_leading_authors(paintings, authors), contents))
+    features = _reduced(features_of_contents(by_leading_authors(paintings, authors), contents))
     people = composition.people_by_author(features)
-    return {"paintings": paintings} | write_tables(
+    subjects = people.select("author", "portraits", "landscapes")
+    return {"paintings": paintings} | _write_reports(
+        spark,
         output_folder,
-        people=people,
-        top_objects=composition.top_objects_per_author(composition.object_cooccurrence(features, classes)),
-        subjects=people.select("author", "portraits", "landscapes").join(composition.category_hits(features), "author"),
-        complexity=composition.complexity_by_author(features),
-        animals=composition.animal_matrix(features),
-        traits=composition.compare_traits(composition.style_profile(features)),
+        top_objects=lambda: composition.top_objects_per_author(composition.object_cooccurrence(features, classes)),
+        traits=lambda: composition.compare_traits(composition.style_profile(features)),
+        people=lambda: people,
+        subjects=lambda: subjects.join(composition.category_hits(features), "author"),
+        complexity=partial(composition.complexity_by_author, features),
+        animals=partial(composition.animal_matrix, features),
     )
 
 
 def write_face_report(results: DataFrame, output_folder: str) -> dict[str, DataFrame]:
     """Flatten a face model's output, write the distributions of emotion, gender and age, and return the tables."""
     faces = write_table(flatten_faces(results), output_folder, "faces")
-    counts = saved(face_reports.face_counts(faces), "face-counts")
-    return {"faces": faces} | write_tables(
+    counts = _reduced(face_reports.face_counts(faces))
+    return {"faces": faces} | _write_reports(
+        results.sparkSession,
         output_folder,
-        emotions_by_gender=face_reports.emotion_gender_counts(counts),
-        age_histogram=face_reports.age_histogram(counts),
-        age_histogram_by_gender=face_reports.age_histogram_by_gender(counts),
-        confidence_histogram=face_reports.confidence_histogram(faces),
-        age_box_figures=face_reports.age_box_stats(counts),
-        age_density=face_reports.age_density(counts),
-        age_bands=face_reports.age_bands(counts),
-        emotions=face_reports.emotion_distribution(counts),
-        genders=face_reports.gender_distribution(counts),
-        mean_ages=face_reports.mean_age_matrix(counts),
-        top_emotions=face_reports.top_emotions(counts),
-        faces_per_crop=face_reports.faces_per_crop(results),
-        headline=face_reports.headline_figures(faces),
+        confidence_histogram=partial(face_reports.confidence_histogram, faces),
+        age_histogram=partial(face_reports.age_histogram, counts),
+        age_histogram_by_gender=partial(face_reports.age_histogram_by_gender, counts),
+        faces_per_crop=partial(face_reports.faces_per_crop, results),
+        headline=partial(face_reports.headline_figures, faces),
+        emotions_by_gender=partial(face_reports.emotion_gender_counts, counts),
+        age_box_figures=partial(face_reports.age_box_stats, counts),
+        age_density=partial(face_reports.age_density, counts),
+        age_bands=partial(face_reports.age_bands, counts),
+        emotions=partial(face_reports.emotion_distribution, counts),
+        genders=partial(face_reports.gender_distribution, counts),
+        mean_ages=partial(face_reports.mean_age_matrix, counts),
+        top_emotions=partial(face_reports.top_emotions, counts),
     )
+
+
+def _reduced(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows. If they came out as one partition, Spark is told so and plans no shuffles for them."""
+    rows = checkpoint(rows)
+    return rows.coalesce(1) if rows.rdd.getNumPartitions() == 1 else rows
+
+
+def _write_reports(spark: SparkSession, folder: str, **reports: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Building a small report's plan takes as long as running it, so that happens side by side too."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(reports[name](), folder, name)
+
+    return dict(zip(reports, side_by_side(spark, *(partial(write, name) for name in reports))))
