@@ -34,9 +34,11 @@ def save_mode(spark: SparkSession, path: str, replace: bool) -> str:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and authority, so that it means the same on every executor."""
+    """``path`` with its scheme and authority, for tasks that open it themselves. One that they cannot is refused."""
     filesystem, location = hadoop_path(spark, path)
-    return filesystem.makeQualified(location).toString()
+    uri = filesystem.makeQualified(location).toString()
+    arrow_path(uri)
+    return uri
 
 
 @lru_cache
@@ -45,7 +47,15 @@ def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    try:
+        filesystem, path = fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+        filesystem.get_file_info(path)
+    except (OSError, ValueError) as error:
+        raise ValueError(
+            f"This job's tasks open {uri} through PyArrow, which does not read Hadoop's settings and cannot reach it. "
+            "Give a mounted folder, or one on HDFS, S3 or GCS with credentials in the environment."
+        ) from error
+    return filesystem, path
 
 
 def next_partition(spark: SparkSession, folder: str, column: str) -> int:

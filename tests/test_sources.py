@@ -13,6 +13,7 @@ from artloom.sources.csv_files import read_csv, write_csv
 from artloom.sources.csv_records import split_records
 from artloom.sources.loose_files import find_files, list_files, read_files, write_files
 from artloom.sources.path_patterns import may_hold_match
+from artloom.sources.paths import arrow_path
 from artloom.sources.scratch import new_folder, shared_folder
 from artloom.sources.tables import read_table, spread, write_once, write_table
 from artloom.sources.text_files import append_parts
@@ -120,7 +121,8 @@ def test_nested_class_folders_load_as_one_table(spark, tmp_path):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(ppm(number, 2) if number else b"")
     (tmp_path / "a" / "loop").symlink_to(tmp_path)
-    pictures = read_picture_folders(spark, str(tmp_path), ["**/*.jpg", "a/*.jpg", "*/.c [1]/*", "absent/*", "a/**/er/*/z*"])
+    patterns = ["**/*.jpg", "a/*.jpg", "*/.c [1]/*", "absent/*", "a/**/er/*/z*"]
+    pictures = read_picture_folders(spark, str(tmp_path), patterns)
     rows = {
         0: ("top.jpg", [], "top", None),
         1: ("a/x.y.jpg", ["a"], "x.y", 1),
@@ -129,7 +131,8 @@ def test_nested_class_folders_load_as_one_table(spark, tmp_path):
     }
     matches = [*(("**/*.jpg", number) for number in rows), ("a/*.jpg", 1), ("*/.c [1]/*", 3), ("a/**/er/*/z*", 4)]
     assert_rows(pictures.drop("height", "content"), [(pattern, *rows[number]) for pattern, number in matches])
-    found = run_detector(pictures.where("pattern = 'a/*.jpg'"), lambda: lambda _: [("cat", 1, 0, 0, 1, 1)], keep=["path"])
+    chosen = pictures.where("pattern = 'a/*.jpg'")
+    found = run_detector(chosen, lambda: lambda _: [("cat", 1, 0, 0, 1, 1)], keep=["path"])
     assert_rows(found.select("path", "class_name"), [("a/x.y.jpg", "cat")])
     flat = str(tmp_path / "a")
     assert_rows(find_files(spark, flat, ["*"]).drop("patterns"), rows_of(list_files(spark, flat)))
@@ -199,3 +202,8 @@ def test_a_cluster_is_refused_the_default_warehouse_as_scratch_space():
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/home/user/spark-warehouse"}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_store_that_only_spark_can_open_is_refused_with_a_reason():
+    with pytest.raises(ValueError, match="through PyArrow"):
+        arrow_path("madeup://bucket/folder")
