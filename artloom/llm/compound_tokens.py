@@ -1,8 +1,8 @@
 """Rare tokens for sets that have none, such as forms and log lines, in which only the combinations are rare.
 
 All tokens are dealt into parts by their hash, and the tokens that a set has in one part are one *compound token*. Two
-sets that differ in d tokens differ in d parts at most (Arasu, Ganti and Kaushik, 2006). So they share ``SHARED`` of their
-d + ``SHARED`` rarest compounds.
+sets that differ in d tokens differ in d parts at most (Arasu, Ganti and Kaushik, 2006). So they share ``SHARED`` of
+their d + ``SHARED`` rarest compounds.
 """
 
 import math

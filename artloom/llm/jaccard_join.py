@@ -140,7 +140,9 @@ def _profile(tokens: np.ndarray, offsets: np.ndarray, least: Fraction) -> list:
     for row in np.flatnonzero(cells < kept):
         fine_groups[row] |= mix(np.sort(hashes[offsets[row] : offsets[row + 1]])[:FINE_HASHES]).sum() & HASH_MASK
     groups = groups.view(np.int64), pa.array(fine_groups.view(np.int64), mask=cells == kept)
-    return [sizes, *digests, *groups, shared, list_column((rarest[has_cell] >> 1).view("i8"), offsets_of(cells)), compounds]
+    # Halved, no token is negative like a compound.
+    plain = list_column((rarest[has_cell] >> 1).view(np.int64), offsets_of(cells))
+    return [sizes, *digests, *groups, shared, plain, compounds]
 
 
 def _in_tight_groups(profiles: DataFrame) -> DataFrame:

@@ -120,8 +120,8 @@ def train_language_filters(
     slots = map_batches(contained, hash_grams, "plane bigint, bit int, slot bigint")
     words = slots.groupBy("plane", F.expr("slot >> 3 AS word"))
     words = words.agg(F.expr("bit_or(shiftleft(1L, int(slot & 7) * 8 + bit)) AS bits")).groupBy("plane")
-    written = words.cogroup(languages.toDF(*languages.columns).groupBy("plane")).applyInArrow(write_plane, "plane bigint")
-    return LanguageFilters(folder, written.count())
+    planes = words.cogroup(languages.toDF(*languages.columns).groupBy("plane"))
+    return LanguageFilters(folder, planes.applyInArrow(write_plane, "plane bigint").count())
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -57,8 +57,8 @@ def scan_licenses(
     it has. Of a run of neighbouring windows that reach ``threshold`` the best counts, unless another template is nearer
     to it. A window can end anywhere, so it must hold those words of the licence's name that the template uses.
 
-    A cosine hardly notices the one word that makes a licence another. So a text is ``NOASSERTION`` too if it resembles a
-    short notice but gives another name or version, or if its SPDX tag does not state the licence that was matched. A
+    A cosine hardly notices the one word that makes a licence another. So a text is ``NOASSERTION`` too if it resembles
+    a short notice but gives another name or version, or if its SPDX tag does not state the licence that was matched. A
     bare "All rights reserved" yields to any other notice and to a recognised licence file. ``COPYING.LESSER`` outranks
     the licence files beside it.
 
@@ -189,7 +189,7 @@ class _Matcher:
     """The templates' vectors as posting lists: term ``t`` has the entries ``offsets[t]`` to ``offsets[t + 1]``.
 
     By template: the ``lengths`` of the vectors, the ``widths`` in words, the terms ``naming`` the licence, and whether
-    it ``is_reservation``. ``telling`` are all terms that tell names apart, and ``own_telling`` those of a short template.
+    it ``is_reservation``. ``telling`` terms tell names apart, and ``own_telling`` are those of a short template.
     """
 
     vocabulary: pd.Index
@@ -224,7 +224,8 @@ class _Matcher:
         for text, template, cosine, is_misnamed in self._all_matches(texts, threshold):
             standing = not self.is_reservation[template], not is_misnamed, cosine * self.lengths[template]
             if standing > best.get(text, ()):
-                winners[text], scores[text], best[text] = len(self.widths) if is_misnamed else template, cosine, standing
+                winners[text] = len(self.widths) if is_misnamed else template
+                scores[text], best[text] = cosine, standing
         return winners, np.minimum(scores, 1)
 
     def _all_matches(self, texts: pa.Array, threshold: float) -> Iterator[_Match]:

@@ -95,7 +95,7 @@ def find_pii(docs: DataFrame, model: PiiModel, keep: Sequence[str] = ("doc_id",)
 
 
 def redact_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
-    """``docs`` with every span of ``find_pii`` in ``text`` replaced by its kind, as in ``[EMAIL]``, and these ``spans``.
+    """``docs`` with the ``spans`` of ``find_pii``, each of them replaced in ``text`` by its kind, as in ``[EMAIL]``.
 
     Overlapping spans leave one mark. A null text stays null, and all other columns but ``spans`` stay as they are.
     """

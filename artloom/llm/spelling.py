@@ -1,4 +1,4 @@
-"""Grouping rare spellings under the frequent word that they probably stand for, through a variable-length gram index."""
+"""Grouping rare spellings under the frequent word they probably stand for, through a variable-length gram index."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame

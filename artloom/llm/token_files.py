@@ -162,7 +162,9 @@ class TokenFile:
         return self.read(entry)
 
 
-def _train_dictionary(docs: DataFrame, sample_documents: int, encoder: Callable[[], Encoder], id_type: np.dtype) -> bytes:
+def _train_dictionary(
+    docs: DataFrame, sample_documents: int, encoder: Callable[[], Encoder], id_type: np.dtype
+) -> bytes:
     def serialize(texts: pa.Array) -> list[pa.Array]:
         ids, offsets = encoder().encode(texts)
         return [binary_column(ids.astype(id_type), offsets)]

@@ -67,7 +67,7 @@ class Windows:
         return np.column_stack([np.ones(len(counts)), np.log1p(suspect), np.log1p(20 * suspect / counts)])
 
     def drawn(self, texts: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """The windows of some texts for one step of training, and how many each gave. A long text gives a random run."""
+        """Some texts' windows for one step of training, and how many each gave. A long text gives a random run."""
         held = np.diff(self.offsets)[texts]
         counts = np.minimum(held, WINDOWS_PER_TEXT)
         places = spans(random.integers(held), counts) % np.repeat(held, counts)

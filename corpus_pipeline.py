@@ -39,9 +39,9 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: that of the smallest id, and on a tie the smaller text hash.
+    """Keep one row of each group of copies and near copies, that of the smallest id.
 
-    Repeated rows are copies. Rows without words or without an id all stay.
+    The hash of the text breaks a tie. Repeated rows are copies. Rows without words or without an id all stay.
     """
     return drop_near_duplicates(docs.select(*COLUMNS), width=5, threshold=0.8)
 

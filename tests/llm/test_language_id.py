@@ -48,7 +48,8 @@ def test_the_filters_agree_with_exact_sets_of_n_grams(table, examples):
         words = [b" %s " % word for word in text.encode().split()]
         return [word[at : at + size] for word in words for size in (3, 5) for at in range(len(word) - size + 1)]
 
-    rows = [*rows_of(examples.where("text != '' AND lang IS NOT NULL")), (prose(50, 40), "lo"), (prose(51, 5, "lo"), "ре")]
+    rows = rows_of(examples.where("text != '' AND lang IS NOT NULL"))
+    rows += [(prose(50, 40), "lo"), (prose(51, 5, "lo"), "ре")]
     counts = {lang: Counter(gram for text, own in rows if own == lang for gram in grams(text)) for lang in SYLLABLES}
     totals = {lang: own.total() for lang, own in counts.items()}
 

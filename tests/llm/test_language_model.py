@@ -47,7 +47,8 @@ def test_the_mapped_trie_gives_the_smoothed_probabilities(tmp_path):
     assert not any(values.flags.owndata for values in arrays.values())
 
     every = np.indices((20, 20, 20)).reshape(3, -1)
-    short, bigram, long, trigram = TrigramTrie.from_arrays(arrays).look_up(NO_TRIGRAMS._replace(keys=trigram_keys(*every)))
+    asked = NO_TRIGRAMS._replace(keys=trigram_keys(*every))
+    short, bigram, long, trigram = TrigramTrie.from_arrays(arrays).look_up(asked)
     found = np.log10(trigram + long * (bigram + short * shares[every[2]]))
     expected = [smoothed(after_two[u, v], w, smoothed(after_one[v], w, shares[w])) for u, v, w in every.T]
     assert found == pytest.approx(np.log10(expected), abs=0.015)

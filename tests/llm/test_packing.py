@@ -1,5 +1,6 @@
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 
@@ -63,5 +64,18 @@ def test_every_piece_of_every_row_is_placed_once_and_can_be_assembled(table):
         assert zlib.crc32(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32
 
 
+def test_a_small_packing_reaches_the_exhaustive_optimum(table):
+    @cache
+    def best(left: frozenset[int]) -> tuple[int, int]:
+        """The fewest bins for these pieces, and the least that the last bin then holds."""
+        options = ((best(left - {piece}), lengths[piece]) for piece in left)
+        after = ((bins, held + size) if held + size <= 1000 else (bins + 1, size) for (bins, held), size in options)
+        return min(after, default=(1, 0))
+
+    lengths = [440, 440, 240, 240, 220, 210, 170, 80, 80, 60, 60, 410, 350]
+    pieces = table(PIECES, [(doc_id, 0, 0, length, 0) for doc_id, length in enumerate(lengths)])
+    assert count_sequences(pack_pieces(pieces, 1000), 1000) == best(frozenset(range(len(lengths))))[0]
+
+
 def test_an_empty_table(table):
     assert pack_pieces(cut_pieces(table(DOCS, []), WORD_BPE, 1, 16), 16).isEmpty()

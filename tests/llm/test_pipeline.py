@@ -52,7 +52,8 @@ def test_the_later_stages_take_odd_rows_that_the_earlier_ones_would_drop(spark,
     given = with_clashing_columns(table(SCHEMAS["documents"], rows), "length", "offset", "n_hit", "grp")
     assert_rows(corpus_pipeline.drop_duplicates(spark, given, folder), rows[:6])
     assert_rows(corpus_pipeline.drop_contaminated(spark, given, folder), [row for row in rows if row[0] != 4])
-    assert_rows(corpus_pipeline.pack(spark, given, folder).drop("sequence_id", "offset"), brute_force.pieces(docs, 4096))
+    packed = corpus_pipeline.pack(spark, given, folder)
+    assert_rows(packed.drop("sequence_id", "offset"), brute_force.pieces(docs, 4096))
 
 
 def test_empty_tables(spark, tmp_path):

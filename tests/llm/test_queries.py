@@ -4,12 +4,14 @@ import zlib
 from itertools import accumulate
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from artloom.llm import queries, sql
 from tests.compare import assert_rows, data_folder, rows_of, stored_rows
 from tests.llm import brute_force
 from tests.llm.test_packing import count_sequences
+from tests.odd_tables import to_arrow
 
 FOLDER = data_folder("sf0.01")
 
@@ -43,10 +45,15 @@ def test_token_file_digests(spark, docs):
     assert_rows(queries.token_file_digests(spark, FOLDER), [(row[0], at, *row[3:]) for row, at in zip(whole, starts)])
 
 
-def test_similar_embeddings(spark):
-    truth = brute_force.embedding_links([tuple(row.values()) for row in stored_rows(FOLDER, "embeddings")], 0.98)
+def test_similar_embeddings(spark, tmp_path):
+    """The given vectors have no links, so every fifth gets a longer and slightly turned copy."""
+    rows = [tuple(row.values()) for row in stored_rows(FOLDER, "embeddings")]
+    rows += [(-1 - vec_id, [3 * value + 1e-4 for value in vector], label) for vec_id, vector, label in rows[::5]]
+    pq.write_table(to_arrow(queries.SCHEMAS["embeddings"], rows), tmp_path / "embeddings.parquet")
+    truth = brute_force.embedding_links(rows, 0.98)
+    assert sum(links for links, _ in truth.values()) >= len(rows) / 4
     expected = [(vec_id, links, component, vec_id == component) for vec_id, (links, component) in truth.items()]
-    assert_rows(queries.similar_embeddings(spark, FOLDER).drop("measured_recall"), expected)
+    assert_rows(queries.similar_embeddings(spark, str(tmp_path)).drop("measured_recall"), expected)
 
 
 def test_document_languages(spark):
@@ -74,7 +81,8 @@ def test_document_probabilities(spark, docs):
     short = [doc for doc in docs if len(doc[1]) < 600]
     plain = zip((doc_id for doc_id, _ in short), brute_force.trigram_scores(training, (text for _, text in short)))
     by_id = dict(rows_of(found, "doc_id", "score"))
-    assert len(short) > 100 and all(by_id[doc_id] == pytest.approx(score, rel=0.005, abs=0.02) for doc_id, score in plain)
+    assert len(short) > 100
+    assert all(by_id[doc_id] == pytest.approx(score, rel=0.005, abs=0.02) for doc_id, score in plain)
 
 
 def test_url_verdicts(spark):

@@ -123,7 +123,7 @@ def test_scores_equal_a_plain_network_over_every_window():
     model = fitted([prose(seed, 60) for seed in range(60)], [insulting(seed, 60) for seed in range(100, 130)])
     weights, texts = model.weights, [make(200 + n, n) for make in (prose, insulting) for n in (1, 32, 33, 56, 57, 300)]
     assert model.score(pa.array(texts))[0] == pytest.approx([scored(text.split()) for text in texts], abs=1e-4)
-    tied = " ".join(["ka"] * 48 + (["ka"] * 16 + ["snarfle"] + ["ka"] * 31) * 3)
+    tied = " ".join(["ka"] * 48 + (["ka"] * 16 + ["grobblewart"] + ["ka"] * 31) * 3)
     assert model.score(pa.array([tied]))[1] == 48
 
 

@@ -1,9 +1,11 @@
+import random
 import re
 
 from artloom.llm.queries import URL_RULES
 from artloom.llm.url_filter import filter_urls, rule_table
 from tests.compare import assert_rows
 from tests.inspection import plan_of
+from tests.llm import brute_force
 from tests.llm.samples import with_clashing_columns
 
 # All addresses in this file are made up.
@@ -55,6 +57,22 @@ def test_blocks_spread_to_aliases_unless_a_rule_allows_them(table):
     assert_rows(found.select("page_id", "verdict", "blocked_by"), expected)
 
 
+def test_propagation_equals_a_walk_through_a_random_graph(spark, table):
+    draw = random.Random(5)
+    urls = [f"http://{draw.choices(['bad', 'good', 'plain'], [1, 2, 20])[0]}.org/{page}" for page in range(400)]
+    canonical, moved = ({page: draw.randrange(400) for page in draw.sample(range(400), 90)} for _ in range(2))
+    html = {page: f'<link rel="canonical" href="{urls[target]}">' for page, target in canonical.items()}
+    pages = table(PAGES, [(page, url, html.get(page)) for page, url in enumerate(urls)])
+    redirects = table("source string, target string", [(urls[page], urls[target]) for page, target in moved.items()])
+    found = filter_urls(pages, rule_table(spark, [("block", "bad.org", "/"), ("allow", "good.org", "/")]), redirects)
+
+    reached = brute_force.links_and_components(range(400), [*canonical.items(), *moved.items()])
+    tainted = {reached[page][1] for page, url in enumerate(urls) if "bad" in url}
+    blocked = [(page,) for page, url in enumerate(urls) if reached[page][1] in tainted and "good" not in url]
+    assert len(blocked) > 1.5 * sum("bad" in url for url in urls)
+    assert_rows(found.where("verdict = 'block'").select("page_id"), blocked)
+
+
 def test_empty_tables(spark, table):
     assert filter_urls(table(PAGES, []), rule_table(spark, URL_RULES)).isEmpty()
     assert filter_urls(table(PAGES, [(1, "http://x.net/es/", "")]), rule_table(spark, [])).first().verdict == "allow"
