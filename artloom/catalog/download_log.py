@@ -52,8 +52,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     sessions = lines.where("is_heading").select(F.row_number().over(in_order), F.col("line") - 1, end)
     stretches = f"explode(sequence(first DIV {_STRETCH_LINES}, last DIV {_STRETCH_LINES})) AS stretch"
     sessions = build_side(sessions.toDF("session_no", "first", "last").selectExpr("*", stretches))
-    placed = lines.join(sessions, F.expr(f"line DIV {_STRETCH_LINES} = stretch AND line BETWEEN first AND last"), "left")
-    return placed.selectExpr(
+    is_within = F.expr(f"line DIV {_STRETCH_LINES} = stretch AND line BETWEEN first AND last")
+    return lines.join(sessions, is_within, "left").selectExpr(
         "line AS line_no",
         "coalesce(session_no, 0) AS session_no",
         "int(if(is_attempt OR first IS NULL, 0, line - first + 1)) AS heading_no",

@@ -210,7 +210,11 @@ def _analyze(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_job(
-    "downloads catalog output", detector=_MODEL, classes=_plugin(DETECTOR_CLASSES), face_model=_MODEL, codec=_plugin(PPM)
+    "downloads catalog output",
+    detector=_MODEL,
+    classes=_plugin(DETECTOR_CLASSES),
+    face_model=_MODEL,
+    codec=_plugin(PPM),
 )
 def _compare_artists(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find people and faces in the downloaded pictures, and sum them up for each artist of the catalog."""

@@ -216,7 +216,7 @@ class CellJoin:
         return next(sides).groupBy("tile").cogroup(next(sides).groupBy("tile")).applyInArrow(in_tile, schema)
 
     def _without_surplus_copies(self, cells: Cells, members: DataFrame) -> tuple[Cells, DataFrame]:
-        """Only the first ``k`` copies of a vector can win a tie. The others would all have to meet all their queries."""
+        """Only the first ``k`` copies of a vector can win a tie. The others would meet all their queries in vain."""
         crowded = cells.sizes > max(self._tile_rows, CROWDED * cells.sizes.sum() / max(len(cells), 3 * CROWDED))
         if not crowded.any():
             return cells, members

@@ -176,8 +176,8 @@ def _in_neighbourly_order(centres: np.ndarray) -> np.ndarray:
 def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Of centres that tie within rounding the first wins, which hides how a product varies with its batch."""
     squared = _squared_distances(points, centres)
-    least = squared.min(axis=1, keepdims=True)
-    return (squared <= least + _TIE * (least + np.square(points, dtype=float).sum(axis=1, keepdims=True))).argmax(axis=1)
+    least, lengths = squared.min(axis=1), np.square(points, dtype=float).sum(axis=1)
+    return (squared <= (least + _TIE * (least + lengths))[:, None]).argmax(axis=1)
 
 
 def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ class VectorIndex:
     ) -> DataFrame:
         """Exactly the ``k`` nearest vectors. A query meets only the cells that could hold one of them.
 
-        On clustered vectors those are few. On vectors without any structure they are all, which costs queries x vectors.
+        On clustered vectors those are few. On vectors without structure they are all, which costs queries x vectors.
         """
         hits = self.join(k + exclude_self, tile_bytes).exact(queries)
         return best_hits(hits, self.keys, k, exclude_self).drop("cell")
@@ -80,14 +80,14 @@ class VectorIndex:
         exclude_self: bool = False,
         tile_bytes: int = TILE_BYTES,
     ) -> DataFrame:
-        """The ``k`` nearest vectors in each query's ``probes`` nearest cells, or in more if those could hold too few."""
+        """The ``k`` nearest vectors in each query's ``probes`` nearest cells, or more if those could hold too few."""
         hits = self.join(k + exclude_self, tile_bytes).probe(queries, probes)
         return best_hits(hits, self.keys, k, exclude_self).drop("cell")
 
     def recall_by_probes(
         self, queries: DataFrame, k: int, exclude_self: bool = False, trial_queries: int = TRIAL_QUERIES
     ) -> np.ndarray:
-        """The share of their true neighbours that such queries find in their nearest cell, their nearest two, and so on.
+        """The share of their true neighbours that such queries find in their nearest cell, in two, and so on.
 
         That depends on how clustered the vectors are, so it is measured, by an exact search for the ``trial_queries``
         whose ids have the smallest hashes.

@@ -81,7 +81,8 @@ class VectorBlock:
     def listed(self, found: Found, columns: Sequence[str]) -> pa.Array:
         """Each query's hits as a list of the ``distance`` and the given columns of the members."""
         filled = np.isfinite(found.distances)
-        hits = self.members.select(columns).take(found.rows[filled]).add_column(0, "distance", [found.distances[filled]])
+        hits = self.members.select(columns).take(found.rows[filled])
+        hits = hits.add_column(0, "distance", [found.distances[filled]])
         entries = pa.StructArray.from_arrays([column.combine_chunks() for column in hits.columns], hits.column_names)
         return pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32), entries)
 

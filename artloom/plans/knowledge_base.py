@@ -95,8 +95,8 @@ def look_up(
 ) -> DataFrame:
     """``rank``, ``chunk_id``, ``text`` and ``distance`` of ``count`` near passages for one question.
 
-    At every rank the squared distance is at most ``slack`` times the smallest possible. Only those folders of the stored
-    index are read that could break this promise, and nothing is written.
+    At every rank the squared distance is at most ``slack`` times the smallest possible. Only those folders of the
+    stored index are read that could break this promise, and nothing is written.
     """
     asked = embed_texts(spark.range(1, numPartitions=1).select(F.lit(question).alias("text")), load_encoder)
     hits, _ = SearchIndex.open(spark, folder).look_up(to_matrix(asked.toArrow()["embedding"])[0], count, slack)

@@ -50,10 +50,10 @@ def analyze_pictures(
 ) -> DataFrame:
     """Make ``output_folder`` the analysis of a ``paintings`` table, or of a sample of it, whatever it held before.
 
-    Returns each painting's status and counts, and the number of the run that it was ``analyzed_in``. The models see only
-    pictures that are new or whose content has changed, so the same call starts an analysis, resumes a stopped one and
-    follows a changed archive. A failure is a result like any other. A folder of another vocabulary is refused; other
-    models need a new one too. ``classes`` is the detector's vocabulary in the order of its ids.
+    Returns each painting's status and counts, and the number of the run that it was ``analyzed_in``. The models see
+    only pictures that are new or whose content has changed, so the same call starts an analysis, resumes a stopped one
+    and follows a changed archive. A failure is a result like any other. A folder of another vocabulary is refused;
+    other models need a new one too. ``classes`` is the detector's vocabulary in the order of its ids.
 
     ``crops``         the findings of both models with the cut-outs, by instalment and class; the rest derives from it
     ``detections``    one row per box

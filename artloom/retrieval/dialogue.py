@@ -72,7 +72,7 @@ def answer_in_turn(
                 chats = chats.where("size(pending) > 0").drop("replies")
                 chats = retriever.with_passages(chats, chats).withColumn("context", context()).drop("hits")
         replies = spark.read.schema(_CHAT).parquet(folder).selectExpr("query_id AS conv_id", "inline(replies)")
-        replies = replies.withColumn("arrival", F.timestamp_micros("arrival")).withColumnRenamed("arrival", "received_at")
+        replies = replies.withColumn("received_at", F.timestamp_micros("arrival")).drop("arrival")
         unanswered = questions.join(replies, ["conv_id", "turn"], "left_anti")
         known = earlier.unionByName(replies, allowMissingColumns=True)
     return replies
@@ -127,7 +127,8 @@ class _Speaker:
             chat.exchanges = Memory(chat.exchanges, self._history_turns)
         texts, staying = tile.block.members["text"].to_numpy(), chats
         while staying:
-            for some in batched((chat for chat in staying if chat.context is None), batch_rows(tile.shards.cells.centres)):
+            searching = [chat for chat in staying if chat.context is None]
+            for some in batched(searching, batch_rows(tile.shards.cells.centres)):
                 found, unsearched = tile.search(np.array([chat.embedding for chat in some], np.float32))
                 for place in np.flatnonzero(~unsearched.any(axis=1)):
                     rows = found.rows[place, np.isfinite(found.distances[place])]
@@ -152,7 +153,7 @@ class _Speaker:
             chat.rewritten_query, chat.embedding = search
 
     def _searches(self, requests: Sequence[tuple[str, str]]) -> Iterator[tuple]:
-        """The rewritten query and its embedding for each history and question. If the rewriter fails, the question's."""
+        """Each history and question as a query with its embedding. If the rewriter fails, the question is embedded."""
         rewritten = [query for query, _ in attempt_all(self._rewriter(), requests)]
         texts = [question if query is None else query for (_, question), query in zip(requests, rewritten)]
         return zip(rewritten, np.asarray(self._encoder()(texts) if texts else [], np.float32), strict=True)

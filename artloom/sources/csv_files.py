@@ -76,7 +76,8 @@ def write_csv(rows: DataFrame, folder: str, name: str, replace: bool = False) ->
 def _exceeds_a_task(spark: SparkSession, path: str) -> bool:
     """Whether some file is clearly larger than one task's share of the input, and worth the splitting."""
     filesystem, location = hadoop_path(spark, path)
-    total = sum(filesystem.getContentSummary(one.getPath()).getLength() for one in filesystem.globStatus(location) or ())
+    entries = filesystem.globStatus(location) or ()
+    total = sum(filesystem.getContentSummary(entry.getPath()).getLength() for entry in entries)
     setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
     most = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
     share = max(SMALLEST_SPLIT_BYTES, min(most, 3 * total // (2 * spark.sparkContext.defaultParallelism)))

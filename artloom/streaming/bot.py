@@ -52,7 +52,8 @@ def start_bot(
         passages = SearchIndex.open(spark, collection_folder).vectors if is_indexed else copy.current()
         asked = new.where(is_question), earlier.where(is_question)
         answers = answer_in_turn(*asked, passages, assistant, history_turns, tile_bytes)
-        return answers.unionByName(new.where(~is_question).withColumn("reply", F.lit(greeting)), allowMissingColumns=True)
+        greetings = new.where(~is_question).withColumn("reply", F.lit(greeting))
+        return answers.unionByName(greetings, allowMissingColumns=True)
 
     texts = messages.read(spark, "chat_messages").where("text IS NOT NULL")
     question = F.when(route() == QUESTION, F.col("text")).alias("question")

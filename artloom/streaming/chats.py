@@ -17,7 +17,7 @@ from artloom.streaming.feeds import Feed
 
 @dataclass(frozen=True)
 class ChatTable:
-    """A Parquet table with ``conv_id`` and ``turn``, and one folder per micro-batch that never changes once it is whole.
+    """A Parquet table with ``conv_id`` and ``turn``, and a folder per micro-batch that never changes once it is whole.
 
     It is a stream's result and its memory at once, so the two cannot disagree, and a message rewrites no history.
     """
@@ -46,7 +46,8 @@ class ChatTable:
             earlier = empty_table(spark, f"{self.schema}, batch bigint")
             if batch_id:
                 stored = self.read(spark, output_folder).where(F.col("batch") < batch_id)
-                earlier = checkpoint(stored.join(build_side(batch.select("conv_id").distinct()), "conv_id", "left_semi"))
+                chats = build_side(batch.select("conv_id").distinct())
+                earlier = checkpoint(stored.join(chats, "conv_id", "left_semi"))
             once = top_rows_per_group(batch, ["conv_id", "turn"], batch.columns, 1).drop("rank")
             rows = respond(once.join(earlier, ["conv_id", "turn"], "left_anti"), earlier)
             write_table(rows.hint("rebalance", "conv_id"), output_folder, own, replace=True)

@@ -49,7 +49,8 @@ def test_a_changed_archive_gives_the_tables_of_a_fresh_analysis(spark, table, tm
     detector = counting_detector(seen := Tally(tmp_path / "seen"))
     # Made-up damage: no content, empty content, and content that is no picture.
     first = [*PICTURES[:16], (30, "a", None, None), (31, "b", None, None), (32, "c", None, b"junk")]
-    replaced, twin, redescribed = (4, "4.jpg", "Roe", ppm(9, 9)), (40, *PICTURES[7][1:]), (5, "5.jpg", "Poe", ppm(11, 5))
+    replaced, redescribed = (4, "4.jpg", "Roe", ppm(9, 9)), (5, "5.jpg", "Poe", ppm(11, 5))
+    twin = (40, *PICTURES[7][1:])
     second = [replaced, twin, redescribed, *PICTURES[6:], first[16], (31, "b", None, b""), first[18]]
 
     assert set(analyze(first, "kept").values()) == {1} and seen.value == 16
@@ -93,7 +94,8 @@ def test_artists_are_compared_on_pictures_that_are_analysed_once(spark, table, t
         links=table("objects_constituents", [(*link, order) for order, link in enumerate(links)]),
     )
     write_catalog_csv(spark, catalog, str(tmp_path / "catalog"))
-    files = {"a.jpg": ppm(2, 2), "b.jpg": b"made-up junk", "c.jpg": ppm(4, 1), "d.jpg": ppm(1, 1), "stray.jpg": ppm(1, 1)}
+    files = {"a.jpg": ppm(2, 2), "b.jpg": b"made-up junk", "c.jpg": ppm(4, 1)}
+    files |= {"d.jpg": ppm(1, 1), "stray.jpg": ppm(1, 1)}
     (downloads := tmp_path / "downloads").mkdir()
     if is_loose:
         for name, content in files.items():

@@ -58,7 +58,7 @@ def test_a_long_conversation_gives_every_question_its_whole_history(table):
 
 @pytest.mark.parametrize("turns_per_block", [1, 3, 1000])
 def test_histories_do_not_depend_on_the_blocks(table, turns_per_block):
-    turns = [(1, turn**7, role, f"{role} {turn}") for turn in range(-60, 60) for role in ("user", "bot")[: 1 + turn % 2]]
+    turns = [(1, n**7, role, f"{role} {n}") for n in range(-60, 60) for role in ("user", "bot")[: 1 + n % 2]]
     turns += [(1, 0, "user", ""), (2, 5, "user", "alone")]
 
     def history(conv_id: int, turn: int) -> str:

@@ -58,7 +58,8 @@ def test_a_tiny_first_load_does_not_fix_the_cells(spark, collection):
 
 def test_a_search_reaches_its_recall_with_the_stored_probes(spark, table, collection, monkeypatch):
     monkeypatch.delattr(CellJoin, "exact")
-    found = search_collection(table("id int, text string", list(enumerate(QUESTIONS))), collection, INDEXER.load_encoder)
+    questions = table("id int, text string", list(enumerate(QUESTIONS)))
+    found = search_collection(questions, collection, INDEXER.load_encoder)
     hits = rows_of(found, "id", "distance")
     assert len(hits) == 5 * len(QUESTIONS)
     assert np.mean([distance <= true_distances(QUESTIONS[number])[4] for number, distance in hits]) >= 0.9
@@ -89,4 +90,5 @@ def test_a_load_that_stopped_before_its_cells_were_written_is_indexed_by_the_nex
     shutil.rmtree(tmp_path / "chunks" / "_index" / "cells" / "segment=2")
     assert_rows(look_up(spark, str(tmp_path), INDEXER.load_encoder, "z"), [(1, "1:0", "aaa", 2e6)])
     extend_collection(table(ARTICLES, []), str(tmp_path), INDEXER)
-    assert_rows(look_up(spark, str(tmp_path), INDEXER.load_encoder, "z"), [(1, "2:0", "zzz", 0), (2, "1:0", "aaa", 2e6)])
+    found = look_up(spark, str(tmp_path), INDEXER.load_encoder, "z")
+    assert_rows(found, [(1, "2:0", "zzz", 0), (2, "1:0", "aaa", 2e6)])

@@ -158,6 +158,7 @@ def test_unusable_metadata_never_stops_the_decoding(table):
         def __getitem__(self, index: int) -> object:
             return {"grey": np.zeros((1, 1), np.uint8), "no picture": "text"}.get(self.fault, np.zeros((1, 1, 3), "u1"))
 
-    counts = {"nan": 1, "raising": 1, "wordy": 2, "endless": 2, "fractional": 1, "grey": 2, "no length": 0, "no picture": 0}
+    counts = {"nan": 1, "raising": 1, "wordy": 2, "endless": 2, "fractional": 1, "grey": 2}
+    counts |= {"no length": 0, "no picture": 0}
     frames = decode_frames(table("video_files", list(enumerate(map(str.encode, counts)))), lambda: Video)
     assert_rows(frames.groupBy("video_id").count(), [pair for pair in enumerate(counts.values()) if pair[1]])
