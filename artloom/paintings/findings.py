@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from artloom.operators.skew import build_side
+from artloom.paintings.crops import crop_name
 from artloom.paintings.detection import FINDINGS
 from artloom.sources.paths import is_committed, next_partition
 from artloom.sources.schemas import FACE
@@ -40,30 +42,30 @@ class FindingsTable:
         return read_or_empty(self.spark, self.path, f"{self._schema}, instalment int")
 
     def update(self, pictures: DataFrame, digests: DataFrame, analyze: Callable[[DataFrame], DataFrame]) -> None:
-        """Leave exactly the findings of ``pictures``, whose keys and ``content_digest`` are at hand as ``digests``.
+        """Leave exactly the findings of ``pictures``, of which ``digests`` has key, ``filename`` and digest at hand.
 
         Only those without stored findings for the same key and content are passed to ``analyze``. Only instalments
-        that hold a withdrawn or replaced picture are rewritten.
+        that hold a withdrawn, replaced or renamed picture are rewritten.
         """
         first = next_partition(self.spark, self.path, "instalment")
         for number in range(1, first):
             if not is_committed(self.spark, f"{self.path}/instalment={number}"):
                 self._write(empty_table(self.spark, self._schema), number)
         if first > 1:
-            stored = self.read().where("coalesce(box_idx, 0) = 0").select(self.key, "digest", "instalment")
-            wanted = digests.selectExpr(self.key, "digest", "true AS is_wanted")
-            changes = wanted.join(stored, [self.key, "digest"], "full").where("is_wanted IS NULL OR instalment IS NULL")
-            changes = checkpoint(changes)
-            self._remove(changes.where("is_wanted IS NULL"))
-            digests = changes.where("is_wanted")
+            stored = self.read().where("coalesce(box_idx, 0) = 0").select(self.key, "digest", "filename", "instalment")
+            wanted = digests.selectExpr(self.key, "digest", "filename AS new_filename", "true AS is_wanted")
+            compared = wanted.join(stored, [self.key, "digest"], "full").fillna(False, "is_wanted")
+            changes = checkpoint(compared.where("NOT is_wanted OR instalment IS NULL OR filename != new_filename"))
+            self._revise(changes.where("instalment IS NOT NULL"))
+            digests = changes.where("instalment IS NULL")
             pictures = pictures.join(build_side(digests.select(self.key)), self.key, "left_semi")
         for number, due in enumerate(self._in_instalments(pictures, digests.count()), start=first):
             self._write(analyze(due.withColumn("digest", content_digest())), number)
 
     @property
     def _schema(self) -> str:
-        faces = f"faces array<{FACE}>, face_error string"
-        return f"{self.key} {self.key_type}, digest string, analyzed_in int, name string, {FINDINGS}, {faces}"
+        picture = f"{self.key} {self.key_type}, filename string, digest string, analyzed_in int"
+        return f"{picture}, name string, {FINDINGS}, faces array<{FACE}>, face_error string"
 
     def _in_instalments(self, pictures: DataFrame, count: int) -> list[DataFrame]:
         """Several instalments are sorted into scratch folders in one pass, or each would scan all pictures."""
@@ -75,13 +77,15 @@ class FindingsTable:
         dealt = write_table(dealt, new_folder(self.spark, "instalments"), "pictures", ["turn"])
         return [spread(dealt.where(f"turn = {turn}").drop("turn"), self.key) for turn in range(instalments)]
 
-    def _remove(self, outdated: DataFrame) -> None:
+    def _revise(self, outdated: DataFrame) -> None:
         """If a rewrite is cut short, the instalment counts as unfinished and its pictures are analysed again."""
         for number in outdated.agg(F.collect_set("instalment")).first()[0]:
-            leaving = build_side(outdated.where(f"instalment = {number}").select(self.key))
+            own = build_side(outdated.where(f"instalment = {number}").select(self.key, "is_wanted", "new_filename"))
             held = self.spark.read.schema(self._schema).parquet(f"{self.path}/instalment={number}")
-            self._write(saved(held.join(leaving, self.key, "left_anti"), "findings"), number)
+            staying = held.join(own, self.key, "left").where("is_wanted IS NOT FALSE")
+            renamed = staying.withColumn("filename", F.coalesce("new_filename", "filename"))
+            self._write(saved(renamed.withColumn("name", crop_name()), "findings"), number)
 
     def _write(self, findings: DataFrame, number: int) -> None:
-        columns = empty_table(self.spark, self._schema).columns
+        columns = StructType.fromDDL(self._schema).names
         write_table(findings.select(columns), self.path, f"instalment={number}", ["class_name"], replace=True)

@@ -47,7 +47,7 @@ def compare_downloaded_artists(
     catalog = read_catalog_csv(spark, catalog_folder, ["images", "constituents", "links"])
     files = _image_files(spark, download_folder)
     shown = distinct_images(catalog.images).selectExpr("uuid", "objectid", "true AS is_known")
-    listed = saved(files.select("uuid", content_digest()).join(shown, "uuid", "left"), "downloads")
+    listed = saved(files.select("uuid", "filename", content_digest()).join(shown, "uuid", "left"), "downloads")
     known, strays = listed.where("is_known"), listed.where("is_known IS NULL").select("uuid")
     with Run.on(spark, output_folder, content_fingerprint(known)) as run:
         table = FindingsTable(spark, f"{output_folder}/crops", "uuid", "string")

@@ -49,9 +49,9 @@ def test_a_changed_archive_gives_the_tables_of_a_fresh_analysis(spark, table, tm
     detector = counting_detector(seen := Tally(tmp_path / "seen"))
     # Made-up damage: no content, empty content, and content that is no picture.
     first = [*PICTURES[:16], (30, "a", None, None), (31, "b", None, None), (32, "c", None, b"junk")]
-    replaced, redescribed = (4, "4.jpg", "Roe", ppm(9, 9)), (5, "5.jpg", "Poe", ppm(11, 5))
-    twin = (40, *PICTURES[7][1:])
-    second = [replaced, twin, redescribed, *PICTURES[6:], first[16], (31, "b", None, b""), first[18]]
+    replaced, redescribed = (4, "4.jpg", "Roe", ppm(9, 9)), (5, "renamed.jpg", "Poe", ppm(11, 5))
+    twin, moved = (40, *PICTURES[7][1:]), [(n, f"new/no. {n}.jpg", *rest) for n, _, *rest in PICTURES[6:10]]
+    second = [replaced, twin, redescribed, *moved, *PICTURES[10:], first[16], (31, "b", None, b""), first[18]]
 
     assert set(analyze(first, "kept").values()) == {1} and seen.value == 16
     runs = analyze(second, "kept")
