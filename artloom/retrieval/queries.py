@@ -39,6 +39,12 @@ def retrieve_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_neighbours(_queries(spark, sf_dir), _vectors(spark, sf_dir), 5, exclude_self=True)
 
 
+def nearest_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact five nearest other documents of every document with a text, by the stand-in encoder."""
+    vectors = checkpoint(embed_texts(spark, sf_dir).where("embedding IS NOT NULL"))
+    return exact_neighbours(vectors.withColumnRenamed("doc_id", "query_id"), vectors, 5, exclude_self=True)
+
+
 def approx_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five near other vectors of every stored vector, about nine in ten of them the truly nearest."""
     index, queries = VectorIndex.build(_vectors(spark, sf_dir)), _queries(spark, sf_dir)

@@ -34,6 +34,12 @@ RETRIEVE_NEAREST = f"""
     SELECT *, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INT AS rank
     FROM {_DISTANCES} QUALIFY rank <= 5"""
 
+NEAREST_DOCUMENTS = f"""
+    WITH embedded AS (SELECT doc_id, embedding::DOUBLE[] AS v FROM ({EMBED_TEXTS}) WHERE embedding IS NOT NULL)
+    SELECT q.doc_id AS query_id, d.doc_id, round(list_distance(q.v, d.v) ** 2) AS distance,
+           (row_number() OVER (PARTITION BY q.doc_id ORDER BY distance, d.doc_id))::INT AS rank
+    FROM embedded q JOIN embedded d ON q.doc_id != d.doc_id QUALIFY rank <= 5"""
+
 RERANK_CONTEXT = f"""
     WITH best AS (
         SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id) AS rank

@@ -28,6 +28,7 @@ def read_csv(
     null_words: Sequence[str] = (),
     header: Sequence[str] | None = None,
     order_column: str | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """The columns that ``schema`` declares, found by name in ``header``, by default the first file's.
 
@@ -35,7 +36,8 @@ def read_csv(
     column is rejected at once. A malformed row, a value of the wrong type, or a file with another header fails the
     job that reads it, so that nothing is misread in silence.
 
-    Only ``order_column`` may be absent. It then counts the rows from 0, by file name and position in the file.
+    Only ``order_column`` may be absent. It then counts the rows from 0, by file name and position in the file. Files
+    are ``split`` between tasks if one is too large for a single task, unless you decide; the rows are the same.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     dialect = {"escape": '"', "nullValue": _UNUSED_TEXT, "mode": "FAILFAST"}
@@ -46,7 +48,8 @@ def read_csv(
         raise ValueError(f"The header of {path} lacks the column(s) {', '.join(lacking)}.")
     # Fields are read as text and then given their declared types, because null words occur in number columns too.
     texts = StructType([StructField(name, StringType()) for name in header])
-    records = split_records(spark, path, header) if _exceeds_a_task(spark, path) else None
+    split = _exceeds_a_task(spark, path) if split is None else split
+    records = split_records(spark, path, header) if split else None
     if records is None:
         fields = reader.schema(texts).csv(path)
         places = "_metadata.file_path AS _file", "monotonically_increasing_id() AS _line"

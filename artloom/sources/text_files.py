@@ -29,11 +29,13 @@ def append_parts(spark: SparkSession, folder: str, path: str) -> None:
     """Add the text that Spark has written into ``folder`` to the end of the file ``path``, in the order of its parts.
 
     The folder records where its text begins in the file, so a call that follows an interrupted one adds just the rest.
-    The bytes are streamed through a small buffer.
+    The bytes are streamed through a small buffer. A local file that has Hadoop's checksums beside it is refused.
     """
     filesystem, target = hadoop_path(spark, path)
     if spark._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem").isInstance(filesystem):
-        filesystem = filesystem.getRawFileSystem()
+        checksums, filesystem = filesystem.getChecksumFile(target), filesystem.getRawFileSystem()
+        if filesystem.exists(checksums):
+            raise FileExistsError(f"Hadoop cannot extend {checksums.toString()}. Remove it, so that {path} can grow.")
     length = filesystem.getFileStatus(target).getLen() if filesystem.exists(target) else 0
     if not exists(spark, f"{folder}/_begins_at"):
         write_bytes(spark, f"{folder}/_begins_at", str(length).encode())

@@ -13,7 +13,7 @@ from artloom.sources.csv_files import read_csv, write_csv
 from artloom.sources.csv_records import split_records
 from artloom.sources.loose_files import find_files, list_files, read_files, write_files
 from artloom.sources.path_patterns import may_hold_match
-from artloom.sources.paths import arrow_path
+from artloom.sources.paths import arrow_path, write_bytes
 from artloom.sources.scratch import new_folder, shared_folder
 from artloom.sources.tables import read_table, spread, write_once, write_table
 from artloom.sources.text_files import append_parts
@@ -98,12 +98,11 @@ def test_one_large_csv_gives_the_same_rows_in_many_tasks(spark, tmp_path, monkey
         '\nid,name\n1,"never closed\n2,b\n',
     ],
 )
-def test_an_irregular_csv_reads_alike_at_any_size(spark, tmp_path, monkeypatch, content):
+def test_an_irregular_csv_reads_alike_at_any_size(spark, tmp_path, content):
     # Made-up damage: stray quotes, unusual and mixed line ends, a noncharacter, and a quote that stays open.
     (tmp_path / "t.csv").write_bytes(content.encode())
     whole = rows_of(read_csv(spark, str(tmp_path), "id string, name string"))
-    monkeypatch.setattr("artloom.sources.csv_files.SMALLEST_SPLIT_BYTES", 0)
-    assert whole and rows_of(read_csv(spark, str(tmp_path), "id string, name string")) == whole
+    assert whole and rows_of(read_csv(spark, str(tmp_path), "id string, name string", split=True)) == whole
 
 
 def test_an_interrupted_append_adds_only_the_rest(spark, tmp_path):
@@ -113,6 +112,9 @@ def test_an_interrupted_append_adds_only_the_rest(spark, tmp_path):
         (tmp_path / "log.txt").write_text(whole[:present])
         append_parts(spark, str(tmp_path / "parts"), str(tmp_path / "log.txt"))
         assert (tmp_path / "log.txt").read_text() == whole
+    write_bytes(spark, str(tmp_path / "checked.txt"), b"earlier\n")
+    with pytest.raises(FileExistsError, match="checked.txt.crc"):
+        append_parts(spark, str(tmp_path / "parts"), str(tmp_path / "checked.txt"))
 
 
 def test_nested_class_folders_load_as_one_table(spark, tmp_path):
