@@ -22,7 +22,7 @@ FORMATS = {
     ),
     "card": (
         "4##############L", "5##############L", "N##############L", "4### #### #### ###L", "5###-####-####-###L",
-        "4###.####.####.###L", "37############L", "34## ###### ####L", "4### #### #### ####", "5###############",
+        "4###.####.####.###L", "37############L", "34## ###### ####L", "4### #### #### ####",
     ),
     "phone": (
         "+1 (N##) N##-####", "+1 N## N## ####", "(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####",

@@ -71,6 +71,7 @@ def test_the_model_adds_what_the_rules_miss_and_leaves_look_alikes(table, model)
         "from 2001:db8::8a2e:7334 and 203[.]0[.]113[.]7": "from [IP] and [IP]",
     }
     harmless = ["order 7536784127813051 shipped", "on 2024-03-15 12:30:45", "ISBN 978-0-306-40615-7", None, ""]
+    harmless += ["neither 5500005555555550 nor this", "and 4111111111111110 fails the check digit too"]
     cases |= {text: text for text in [*harmless, "look at setup.py first", "it took 2147483647 bytes", "pi is 3.14159"]}
     docs = with_clashing_columns(table("given string, text string", [(text, text) for text in cases]), "spans", "one")
     assert_rows(redact_pii(docs, model).select("given", "text"), cases.items())
