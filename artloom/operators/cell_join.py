@@ -152,14 +152,14 @@ class CellJoin:
         shipped, k = self._shipped, self.k
 
         def route(batch: pa.RecordBatch) -> list[np.ndarray]:
-            shards = shipped.value
-            if len(shards.parts) == 1:
-                return [np.zeros(len(batch), np.int32)]
-            return [shards.of_cell[shards.cells.home(to_matrix(batch["embedding"]), k)]]
+            return [shipped.value.of_cell[shipped.value.cells.home(to_matrix(batch["embedding"]), k)]]
 
-        routed = checkpoint(append_columns(queries, route, "shard int", self._batch_rows))
+        if len(self._shards.parts) > 1:
+            routed = append_columns(queries, route, "shard int", self._batch_rows)
+        else:
+            routed = queries.withColumn("shard", F.lit(0))
         part = F.pmod(F.hash("query_id"), _of_shard(self._shards.parts))
-        return self._in_tiles(routed.withColumn("part", part), function, schema, payload)
+        return self._in_tiles(checkpoint(routed).withColumn("part", part), function, schema, payload)
 
     def _visit(self, visits: DataFrame) -> DataFrame:
         hit_columns = [*self.keys, "cell"]

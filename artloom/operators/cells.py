@@ -17,6 +17,7 @@ from artloom.operators.vector_block import to_matrix
 CENTRE_BYTES = 128 << 20
 
 _DISTANCES_PER_BATCH = 1 << 20
+_SEEDS_AT_ONCE = 2048
 _FIXED_POINT_STEPS = 1 << 20
 # Relative to the squared lengths involved: distances closer than the first count as equal, and the second covers
 # that and every rounding error.
@@ -123,12 +124,13 @@ def fit_centres(vectors: DataFrame, lloyd_steps: int, beside: Cells | None = Non
         return np.zeros((0, 0))
     count = cell_count(rows, dimensions, beside)
     draw = F.shiftrightunsigned(F.xxhash64(*vectors.columns), 11) / 2.0**53
-    drawn = vectors.where(draw < (3 * count + 100) / rows).orderBy(draw).limit(2 * count).select("embedding")
+    drawn = vectors.where(draw < (5 * count + 100) / rows).orderBy(draw).limit(4 * count).select("embedding")
     seeds = to_matrix(drawn.toArrow()["embedding"])
-    centres = seeds[np.sort(np.unique(seeds, axis=0, return_index=True)[1])[:count]].astype(np.float64)
+    seeds = seeds[np.sort(np.unique(seeds, axis=0, return_index=True)[1])]
+    centres = (seeds[:count] if lloyd_steps else _spread_out(seeds, count)).astype(np.float64)
     for _ in range(lloyd_steps if len(centres) > 1 else 0):
         centres = _means(vectors.select("embedding"), centres, largest / _FIXED_POINT_STEPS)
-    return _in_neighbourly_order(centres)
+    return centres[_neighbourly_order(centres)]
 
 
 def place_vectors(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -161,16 +163,29 @@ def _means(embeddings: DataFrame, centres: np.ndarray, unit: float) -> np.ndarra
     return totals[:, :-1] / totals[:, -1:] * unit
 
 
-def _in_neighbourly_order(centres: np.ndarray) -> np.ndarray:
-    """Halve again and again along the line between two distant centres, at the widest gap near the middle."""
-    if len(centres) < 4:
-        return centres
-    one = centres[np.square(centres - centres[0]).sum(axis=1).argmax()]
-    other = centres[np.square(centres - one).sum(axis=1).argmax()]
-    along, quarter = (centres - one) @ (other - one), len(centres) // 4
+def _spread_out(seeds: np.ndarray, count: int) -> np.ndarray:
+    """A quarter as they were drawn, then those farthest from the seeds before them, so that no cluster is left out.
+
+    The queries of a cluster without a centre are about equally far from all cells, and can rule out few of them.
+    """
+    novelty = np.empty(len(seeds))
+    for near in map(np.sort, np.array_split(_neighbourly_order(seeds), 1 + len(seeds) // _SEEDS_AT_ONCE)):
+        squared = _squared_distances(seeds[near], seeds[near].astype(float))
+        novelty[near] = squared.min(axis=1, initial=np.inf, where=np.tri(len(near), k=-1, dtype=bool))
+    novelty[: count // 4] = np.inf
+    return seeds[np.argsort(-novelty, kind="stable")[:count]]
+
+
+def _neighbourly_order(points: np.ndarray) -> np.ndarray:
+    """Halve again and again along the line between two distant points, at the widest gap near the middle."""
+    if len(points) < 4:
+        return np.arange(len(points))
+    one = points[np.square(points - points[0].astype(float)).sum(axis=1).argmax()].astype(float)
+    other = points[np.square(points - one).sum(axis=1).argmax()]
+    along, quarter = (points - one) @ (other - one), len(points) // 4
     order = np.argsort(along, kind="stable")
-    cut = quarter + 1 + np.diff(along[order][quarter : len(centres) - quarter]).argmax()
-    return np.vstack([_in_neighbourly_order(centres[half]) for half in np.split(order, [cut])])
+    cut = quarter + 1 + np.diff(along[order][quarter : len(points) - quarter]).argmax()
+    return np.concatenate([half[_neighbourly_order(points[half])] for half in np.split(order, [cut])])
 
 
 def _nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ def chat_history(
 
     Incomplete rows are ignored and repeated ones count once. A conversation of up to ``turns_per_block`` rows is one
     block. A longer one is cut into blocks of that many turns, however they are numbered, and its blocks are rendered by
-    different tasks: a history is the text before its block, and the start of the block.
+    different tasks: a history is the text before its block, and the start of the block. Rows of one turn share a block.
     """
     complete = conversations.dropna(subset=["conv_id", "turn", "role", "text"])
     long = checkpoint(complete.groupBy("conv_id").count().where(F.col("count") > turns_per_block))
