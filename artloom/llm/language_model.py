@@ -56,7 +56,7 @@ SCORED_BYTES_PER_TASK = 8 << 20
 STRIPES = 4
 
 _VOCABULARY_FILE, _SALTED_FILE = "vocabulary.arrow", "salted.arrow"
-_TALLY = "trigrams binary, rare binary, running_counts binary"
+_TALLY = "trigrams binary, rare binary, counts binary"
 _PART = "doc_id bigint, text_hash bigint, is_first boolean, n_tokens bigint"
 _ANSWER = """n_known bigint, log_counts double, gain double,
     others array<struct<token: bigint, previous: int, earlier: bigint, lift: float, bigram_lift: float>>"""
@@ -105,8 +105,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every token and trigram of every ``text``, and write the model into the new ``folder``.
 
-    A task builds one trie at a time from about ``shard_tokens`` tokens. Up to ``frequent_tokens`` tokens are shuffled as
-    short ids and the others as hashes; neither number changes what is learned. A null or blank text is the end token
+    A task builds one trie at a time from about ``shard_tokens`` tokens. Up to ``frequent_tokens`` tokens are shuffled
+    as short ids and the others as hashes; neither number changes what is learned. A null or blank text is the end token
     alone, texts of any length are read whole, and repeated rows count each time. An empty table gives a model that
     knows nothing. Other columns are ignored.
     """

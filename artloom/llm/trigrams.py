@@ -65,9 +65,10 @@ class Trigrams(NamedTuple):
     counts: np.ndarray | None = None
 
     @classmethod
-    def unpacked(cls, keys: bytes, rare: bytes, running_counts: bytes | None = None) -> "Trigrams":
-        counts = None if running_counts is None else np.diff(unpack(running_counts), prepend=0)
-        return cls(unpack(keys), np.frombuffer(rare, np.int64), counts)
+    def unpacked(cls, keys: bytes, rare: bytes, counts: bytes | None = None) -> "Trigrams":
+        if counts is None:
+            return cls(_with_contexts(_unpack(keys)), np.frombuffer(rare, np.int64))
+        return cls(_unpack(keys).cumsum(), np.frombuffer(rare, np.int64), _unpack(counts))
 
     @classmethod
     def pooled(cls, parts: Sequence["Trigrams"]) -> "Trigrams":
@@ -87,13 +88,17 @@ class Trigrams(NamedTuple):
         used, numbers = np.unique(owners << ID_BITS | local.numbers, return_inverse=True)
         list_offsets = np.searchsorted(used, np.arange(len(offsets)) << ID_BITS)
         keys, stretches = local.renumbered(numbers - list_offsets[owners]), list(map(slice, offsets, offsets[1:]))
+        # Each key is told by how it differs from the one before it: in a tally the next smaller, else its neighbour.
+        before = np.roll(keys, 1)
+        before[firsts] = 0
+        changes = keys ^ _context_after(before) if self.counts is None else keys - before
         columns = {
-            "trigrams": pa.array([pack(np.sort(keys[own])) for own in stretches], pa.binary()),
+            "trigrams": pa.array([_pack(changes[own]) for own in stretches], pa.binary()),
             "rare": binary_column(self.rare[used & ID_MASK], list_offsets),
         }
         if self.counts is not None:
             counts = self.counts[order]
-            columns["running_counts"] = pa.array([pack(np.cumsum(counts[own])) for own in stretches], pa.binary())
+            columns["counts"] = pa.array([_pack(counts[own]) for own in stretches], pa.binary())
         return addresses[order[firsts]], sizes, columns
 
 
@@ -127,8 +132,8 @@ def _merged(tallies: Sequence[Trigrams]) -> Trigrams:
 class Vocabulary:
     """By id, which descends in frequency: the hashes of the frequent ``tokens``, and their ``counts``.
 
-    The contexts that end in one of the first few are *salted* over as many shards as ``spreads`` says; its last entry is
-    1. ``totals`` are the numbers of training tokens, of distinct ones, and of shards.
+    The contexts that end in one of the first few are *salted* over as many shards as ``spreads`` says; its last entry
+    is 1. ``totals`` are the numbers of training tokens, of distinct ones, and of shards.
     """
 
     tokens: np.ndarray
@@ -138,7 +143,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame, shard_tokens: int, frequent_tokens: int) -> "Vocabulary":
-        """From the count ``n`` of every ``token``. Whole octaves of counts are frequent, as many as there are ids for."""
+        """From the count ``n`` of every ``token``. Whole octaves of counts are frequent, as long as the ids last."""
         octave = F.expr("length(bin(n))")
         octaves = counts.groupBy(octave).agg(F.count("*"), F.sum("n")).collect()
         levels, kinds, uses = np.array(sorted(octaves, reverse=True), np.int64).reshape(-1, 3).T
@@ -200,13 +205,23 @@ def _codecs() -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
     return zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
 
 
-def pack(ascending: np.ndarray) -> bytes:
-    """Shrink sorted keys for the shuffle: their differences, byte plane after byte plane, compressed."""
-    steps = ascending.copy()
-    steps[1:] -= ascending[:-1]
-    return _codecs()[0].compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+def _pack(values: np.ndarray) -> bytes:
+    """Shrink small numbers for the shuffle: byte plane after byte plane, compressed."""
+    return _codecs()[0].compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
-def unpack(packed: bytes) -> np.ndarray:
+def _unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(_codecs()[1].decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), np.int64).cumsum()
+    return np.frombuffer(planes.T.tobytes(), np.int64)
+
+
+def _context_after(keys: np.ndarray) -> np.ndarray:
+    return trigram_keys(keys >> 2 * ID_BITS, keys & ID_MASK, 0)
+
+
+def _with_contexts(changes: np.ndarray) -> np.ndarray:
+    """The keys from how each differs from the ``_context_after`` the one before it."""
+    keys = changes.copy()
+    keys[1:] ^= (keys[:-1] & ID_MASK) << 2 * ID_BITS
+    keys[1:] ^= keys[:-1] >> 2 * ID_BITS << ID_BITS
+    return keys
