@@ -4,11 +4,14 @@ The dictionary is a trie that is pruned by frequency: only a frequent gram has c
 nodes, the frequent grams. A word's gram at some place is the longest match in the trie, so it ends at a leaf. Of
 several grams that end at the same letter only the shortest is kept. Whether a gram is chosen then depends on its own
 letters alone, and an edit affects only the grams that it touches.
+
+The trie is broadcast, so its size is bounded. Where a vocabulary is so large that even the leaves are common, every
+gram runs on for a few letters beyond its leaf, as if the trie had further levels that are complete and need no storage.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -24,6 +27,7 @@ from artloom.operators.tasks import map_batches
 
 CHUNK_BYTES = 1 << 17
 COUNTED_GRAMS = 1 << 21
+LONGEST_RANGE = 6, 16
 
 # Stands before and after every word. It is no code point.
 _BORDER = 0x110000
@@ -43,12 +47,16 @@ class Decomposition:
 
 @dataclass(frozen=True)
 class GramDictionary:
-    """For each length from ``shortest`` on, the hashes of the ``frequent`` grams and their ``counts``."""
+    """For each length from ``shortest`` on, the hashes of the ``frequent`` grams and their ``counts``.
+
+    A gram takes ``overhang`` letters beyond its leaf, as far as ``longest`` allows.
+    """
 
     shortest: int
     longest: int
     frequent: tuple[np.ndarray, ...] = ()
     counts: tuple[np.ndarray, ...] = ()
+    overhang: int = 0
 
     @cached_property
     def _lookups(self) -> list[tuple[pd.Index, np.ndarray]]:
@@ -64,6 +72,12 @@ class GramDictionary:
         """A word that is at most ``edits`` away lacks no more than ``affected`` of a word's grams."""
         letters, starts, borders = self._padded(words)
         grams, sizes, counts = self._longest_matches(letters, starts)
+        for _ in range(self.overhang):
+            growing = np.flatnonzero(sizes < self.longest)
+            following = letters[starts[growing] + sizes[growing]]
+            grams[growing], sizes[growing] = _extended(grams[growing], following), sizes[growing] + 1
+            # Leaves have no count, but each further letter makes a gram rarer.
+            counts[growing] -= following != _BORDER
         word_of, ends = owners(np.diff(borders)), starts + sizes
         kept = np.append(ends[:-1] != ends[1:], True)
         grams, counts, starts, ends = grams[kept], counts[kept], starts[kept], ends[kept]
@@ -99,7 +113,7 @@ class GramDictionary:
         grams, sizes, counts = np.zeros((3, len(starts)), np.int64)
         growing = np.arange(len(starts))
         for size in range(1, self.longest + 1):
-            grams[growing] = mix(grams[growing].view(np.uint64) + GOLDEN + letters[starts[growing] + size - 1])
+            grams[growing] = _extended(grams[growing], letters[starts[growing] + size - 1])
             sizes[growing], counts[growing] = size, 0
             if size >= self.shortest + len(self.frequent):
                 break
@@ -111,27 +125,50 @@ class GramDictionary:
 
 
 def build_dictionary(
-    words: DataFrame, shortest: int = 2, longest: int = 6, rare_count: int = 64, grams_per_length: int = 1 << 18
+    words: DataFrame,
+    shortest: int = 2,
+    longest: int | None = None,
+    rare_count: int = 64,
+    grams_per_length: int = 1 << 18,
 ) -> GramDictionary:
     """Count the grams of every ``text``, length by length, and extend those that occur over ``rare_count`` times.
 
-    For a large vocabulary that count rises so far that no length can have more than ``grams_per_length`` frequent
-    grams, which bounds the broadcast. The dictionary decides only how long the lists get, never what is found.
+    By default ``longest`` is the length at which a typical gram is that rare, within ``LONGEST_RANGE``: it grows with
+    the vocabulary, and faster for a small alphabet. No length has more than ``grams_per_length`` frequent grams, which
+    bounds the broadcast; the overhang makes up for the others. The dictionary decides only how long the lists get,
+    never what is found.
     """
+    count, letters, variety = _measure(words)
+    if longest is None:
+        longest = int(np.clip(math.ceil(math.log(max(letters / rare_count, 1), variety)), *LONGEST_RANGE))
     if not 1 <= shortest < longest:
         raise ValueError("The shortest gram needs a letter, and the longest must be longer.")
-    occurrences = words.agg(F.sum(F.length("text") + longest)).first()[0] or 0
-    least = max(rare_count, math.ceil(occurrences / grams_per_length))
-    dictionary = GramDictionary(shortest, longest)
+    least = max(rare_count, math.ceil((letters + count * longest) / grams_per_length))
+    dictionary = GramDictionary(shortest, longest, overhang=int(math.log(least / rare_count, variety)))
     for _ in range(shortest, longest + 1):
         level = _count_children(words, dictionary).where(F.col("n") > least).toArrow()
         if not len(level):
             break
         frequent, counts = (*dictionary.frequent, level["gram"].to_numpy()), (*dictionary.counts, level["n"].to_numpy())
-        dictionary = GramDictionary(shortest, longest, frequent, counts)
+        dictionary = replace(dictionary, frequent=frequent, counts=counts)
     return dictionary
 
 
+def _measure(words: DataFrame) -> tuple[int, int, float]:
+    """The numbers of words and of their letters, and by what factor one more letter makes a gram rarer, at least 2.
+
+    That factor is the inverse of the chance that two letters agree, each drawn by hash from a word.
+    """
+    drawn = F.expr("substring(text, 1 + pmod(hash(text), greatest(length(text), 1)), 1)")
+    by_letter = words.groupBy(drawn).agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("letters"))
+    count, letters, variety = by_letter.selectExpr("sum(n)", "sum(letters)", "pow(sum(n), 2) / sum(pow(n, 2))").first()
+    return count or 0, letters or 0, max(variety or 0, 2)
+
+
+def _extended(grams: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    return mix(grams.view(np.uint64) + GOLDEN + letters)
+
+
 def _count_children(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
     shipped = words.sparkSession.sparkContext.broadcast(dictionary)
 

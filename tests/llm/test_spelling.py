@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import combinations
 
 import pyarrow as pa
@@ -46,12 +47,21 @@ def spelling_groups(occurrences: list[str], least_length: int = 7) -> list[tuple
     return [(word, forms[word], root(word), n, len(near[word]), counts.get(forms[word])) for word, n in counts.items()]
 
 
-@pytest.mark.parametrize(("edits", "rare_count", "list_words"), [(1, 3, 2048), (1, 10_000, 7), (2, 20, 50)])
-def test_no_near_pair_is_lost_whatever_the_dictionary(table, edits, rare_count, list_words):
+@pytest.mark.parametrize(
+    ("edits", "options", "list_words"),
+    [
+        (1, {"rare_count": 3}, 2048),
+        (1, {"rare_count": 10_000}, 7),
+        (2, {"rare_count": 20}, 50),
+        (1, {"rare_count": 1, "grams_per_length": 100}, 2048),
+        (2, {"rare_count": 2, "grams_per_length": 400, "longest": 9}, 2048),
+    ],
+)
+def test_no_near_pair_is_lost_whatever_the_dictionary(table, edits, options, list_words):
     draw = random.Random(edits)
     words = sorted({"".join(draw.choices("aaabbé🙂", k=draw.randrange(11))) for _ in range(600)})
     counted = table("word string, n bigint", [(word, 1) for word in words])
-    dictionary = build_dictionary(counted.selectExpr("word AS text"), rare_count=rare_count)
+    dictionary = build_dictionary(counted.selectExpr("word AS text"), **options)
     found = rows_of(near_words(counted, edits, dictionary, list_words), "a", "b")
     close = (pair for pair in combinations(words, 2) if abs(len(pair[0]) - len(pair[1])) <= edits)
     assert sorted(tuple(sorted(pair)) for pair in found) == [pair for pair in close if distance(*pair) <= edits]
@@ -68,6 +78,22 @@ def test_frequent_grams_are_extended_which_shortens_the_lists(table):
     assert max(map(len, build_dictionary(texts, rare_count=1, grams_per_length=100).frequent)) <= 100
 
 
+def test_lists_stay_short_for_a_small_alphabet_and_for_a_dictionary_that_is_full(table):
+    draw = random.Random(0)
+    words = sorted({"".join(draw.choices("acgt", k=24)) for _ in range(20_000)})
+    texts = table("text string", [(word,) for word in words])
+
+    def partners_per_word(dictionary: GramDictionary) -> float:
+        lists = Counter(dictionary.decompose(pa.array(words), 1).rarest.tolist())
+        return sum(n * (n - 1) for n in lists.values()) / len(words)
+
+    grown, fixed = (build_dictionary(texts, longest=longest, rare_count=4) for longest in (None, 6))
+    assert partners_per_word(grown) < 50 and partners_per_word(fixed) > 300
+    full = build_dictionary(texts, rare_count=4, grams_per_length=1000)
+    assert max(map(len, full.frequent)) <= 1000
+    assert partners_per_word(full) < 0.1 * partners_per_word(replace(full, overhang=0))
+
+
 def test_chains_ties_and_odd_rows(table):
     # Deliberately misspelled words.
     chain = {"abcdefgh": 20_000, "abcdefgx": 2000, "abcdefyx": 200, "abcdezyx": 20, "abcdezyxw": 2}
