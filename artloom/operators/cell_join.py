@@ -127,7 +127,11 @@ class CellJoin:
         def first_round(tile: Tile, asking: pa.Table) -> pa.Table:
             return pa.concat_tables(bound(tile, asking.slice(at, step)) for at in range(0, len(asking), step))
 
-        bounded = checkpoint(self.at_home(queries.select("query_id", "embedding"), first_round, schema))
+        bounded = self.at_home(queries.select("query_id", "embedding"), first_round, schema)
+        if self._shards.parts.sum() == 1:
+            # Home is the only part, so there is nowhere left to go.
+            return bounded.select(hits.names)
+        bounded = checkpoint(bounded)
         visits = self._in_every_part(bounded.drop("hits")).where("shard != home OR part != home_part")
         return bounded.select(hits.names).union(self._visit(visits.drop("home", "home_part")))
 

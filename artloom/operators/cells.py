@@ -47,6 +47,15 @@ class Cells:
     def __len__(self) -> int:
         return len(self.sizes)
 
+    def followed_by(self, later: "Cells") -> "Cells":
+        """These segments and then the ``later`` ones, whose cells are numbered on from here."""
+        return Cells(
+            np.concatenate([self.centres, later.centres]),
+            np.append(self.sizes, later.sizes),
+            np.append(self.radii, later.radii),
+            np.append(self.segments, self.segments[-1] + 1 + later.segments),
+        )
+
     @property
     def runs(self) -> list[slice]:
         """The cells of each segment."""

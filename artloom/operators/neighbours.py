@@ -7,7 +7,7 @@ compares two blocks of about ``tile_bytes`` and emits only the best ``k`` for ea
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow.compute as pc
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from artloom.operators.cell_join import TILE_BYTES, CellJoin
 from artloom.operators.cells import Cells, batch_rows, fit_centres, place_vectors
 from artloom.operators.ranking import top_rows, top_rows_per_group
+from artloom.operators.skew import build_side
 from artloom.operators.vector_block import to_matrix
 from artloom.sources.scratch import checkpoint
 
 LLOYD_STEPS = 3
 TRIAL_QUERIES = 400
+# Each update lengthens the plan by which the members are read.
+MOST_UPDATES = 8
 
 
 def exact_neighbours(
@@ -41,6 +44,7 @@ class VectorIndex:
     cells: Cells
     members: DataFrame
     keys: Sequence[str]
+    updates: int = 0
 
     @classmethod
     def build(
@@ -59,6 +63,36 @@ class VectorIndex:
         members = checkpoint(place_vectors(vectors, centres))
         return cls(Cells.measure(centres, members), members, keys)
 
+    def updated(self, vectors: DataFrame, lloyd_steps: int = LLOYD_STEPS) -> "VectorIndex":
+        """The index of ``vectors``, a later state of the same table, for which only the new rows are copied and placed.
+
+        They become a segment of their own, and members that have gone or changed are skipped from now on. Finding both
+        shuffles keys and digests alone. The index is built anew after ``MOST_UPDATES``, or if half of it has gone.
+        """
+        if self.updates >= MOST_UPDATES:
+            return self.build(vectors, self.keys, lloyd_steps)
+        identity = [*self.keys, "_digest"]
+        held, wanted = (rows.withColumn("_digest", F.xxhash64(*vectors.columns)) for rows in (self.members, vectors))
+        both = held.select(*identity, "cell").unionByName(wanted.select(identity), allowMissingColumns=True)
+        changes = checkpoint(both.groupBy(identity).agg(F.expr("max(cell) cell"), F.expr("count(*) n")).where("n = 1"))
+        counts, sizes = dict(changes.groupBy("cell").count().collect()), self.cells.sizes.copy()
+        added = counts.pop(None, 0)
+        for cell, count in counts.items():
+            sizes[cell] -= count
+        if 2 * sizes.sum() <= self.cells.sizes.sum():
+            return self.build(vectors, self.keys, lloyd_steps)
+
+        cells, members = replace(self.cells, sizes=sizes), self.members
+        if counts:
+            gone = build_side(changes.where("cell IS NOT NULL").select(identity))
+            members = held.join(gone, identity, "left_anti").select(members.columns)
+        if added:
+            new = wanted.join(build_side(changes.where("cell IS NULL").select(identity)), identity, "left_semi")
+            segment = self.build(checkpoint(new.select(vectors.columns)), self.keys, lloyd_steps, cells)
+            members = members.unionByName(segment.members.withColumn("cell", F.col("cell") + len(cells)))
+            cells = cells.followed_by(segment.cells)
+        return VectorIndex(cells, members, self.keys, self.updates + 1)
+
     def join(self, k: int, tile_bytes: int = TILE_BYTES, payload_bytes: int = 0) -> CellJoin:
         return CellJoin(self.cells, self.members, self.keys, k, tile_bytes, payload_bytes)
 

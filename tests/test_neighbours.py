@@ -1,11 +1,13 @@
 """Neighbours do not depend on how the work is divided, ties and copies included."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from artloom.operators.cells import CENTRE_BYTES, Cells, cell_count
-from artloom.operators.neighbours import TILE_BYTES, VectorIndex, exact_neighbours
+from artloom.operators.neighbours import MOST_UPDATES, TILE_BYTES, VectorIndex, exact_neighbours
 from artloom.operators.vector_block import VectorBlock, to_matrix
 from tests.compare import assert_rows, rows_of
 from tests.inspection import stages_of
@@ -46,6 +48,27 @@ def test_searches_with_fewer_vectors_than_asked_for(table):
     assert_rows(VectorIndex.build(vectors).search(asking, 5, probes=1), exact(queries, members, 5))
 
 
+@pytest.mark.parametrize(("shape", "tile_bytes"), [("clustered", 4_000), ("ties and copies", TILE_BYTES)])
+def test_an_updated_index_keeps_its_cells_and_finds_only_the_present_vectors(table, shape, tile_bytes):
+    points = POINTS[shape]
+    first = VectorIndex.build(as_table(table, "vec_id", points[:300]), lloyd_steps=0)
+    # The table grows. Then whole cells are emptied: some vectors change under their ids and others are withdrawn.
+    changed = np.vstack([points[:60] + 1000, points[60:350]])
+    index = first.updated(as_table(table, "vec_id", points), 0).updated(as_table(table, "vec_id", changed), 0)
+    assert (index.cells.centres[: len(first.cells)] == first.cells.centres).all()
+    assert [index.cells.sizes[run].sum() for run in index.cells.runs] == [240, 50, 60]
+    queries = np.vstack([points[::5], changed[:10]])
+    assert_rows(index.nearest(as_table(table, "query_id", queries), 4, False, tile_bytes), exact(queries, changed, 4))
+
+
+def test_an_index_is_built_anew_if_it_was_empty_or_is_worn_out(table):
+    nothing, vectors = (as_table(table, "vec_id", POINTS["uniform"][:count]) for count in (0, 50))
+    filled = VectorIndex.build(nothing).updated(vectors, 0)
+    renewed = replace(filled, updates=MOST_UPDATES).updated(vectors, 0)
+    assert [(index.updates, index.cells.sizes.sum()) for index in (filled, renewed)] == [(0, 50), (0, 50)]
+    assert filled.updated(nothing, 0).members.isEmpty()
+
+
 def test_cells_out_of_reach_are_skipped(table):
     points = POINTS["clustered"]
     cells = VectorIndex.build(as_table(table, "vec_id", points)).cells
