@@ -1,6 +1,7 @@
 """The chat bot: answers a message stream from a vector collection and appends the replies to an outbox."""
 
 import time
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -41,7 +42,8 @@ def start_bot(
 
     The outbox is also the chats' history, of which the rewriter sees the last ``history_turns`` exchanges, or all. Each
     micro-batch searches the collection's stored index as it then is. For a collection without one, the bot indexes a
-    copy, which uploads cannot disturb, and renews it if it finds the collection changed after ``refresh_seconds``.
+    copy, which uploads cannot disturb. If it finds the collection changed after ``refresh_seconds``, it adds the new
+    passages to that copy and stops finding the replaced ones.
     """
     copy = _IndexedCopy(spark, collection_folder, refresh_seconds)
     if not has_index(spark, collection_folder):
@@ -85,5 +87,6 @@ class _IndexedCopy:
     def _refresh(self) -> None:
         passages = read_passages(self._spark, self._folder)
         if (version := input_fingerprint(passages)) != self._version:
-            self._index, self._version = VectorIndex.build(passages, PASSAGE_KEY, lloyd_steps=0), version
+            renew = self._index.updated if self._index else partial(VectorIndex.build, keys=PASSAGE_KEY)
+            self._index, self._version = renew(passages, lloyd_steps=0), version
         self._fresh_until = time.monotonic() + self._refresh_seconds

@@ -34,22 +34,21 @@ class ChatTable:
     ) -> StreamingQuery:
         """Append ``respond(new, earlier)`` for each micro-batch of ``messages``.
 
-        ``new`` are its messages that have no row yet, each once. ``earlier`` are the stored rows of its chats: one scan
-        finds them, and shuffles nothing if the batch is small enough to be broadcast. A batch that runs again after a
-        crash finds its folder and asks no model.
+        ``new`` are its messages that have no row yet, each once. ``earlier`` are the stored rows of its chats, which
+        are read where they lie, without a shuffle if the batch is small enough to be broadcast. A batch that runs again
+        after a crash finds its folder and asks no model.
         """
 
         def append(batch: DataFrame, batch_id: int) -> None:
             spark, own = batch.sparkSession, f"{self.name}/batch={batch_id}"
             if is_committed(spark, f"{output_folder}/{own}"):
                 return
+            new = top_rows_per_group(batch, ["conv_id", "turn"], batch.columns, 1).drop("rank")
             earlier = empty_table(spark, f"{self.schema}, batch bigint")
             if batch_id:
                 stored = self.read(spark, output_folder).where(F.col("batch") < batch_id)
-                chats = build_side(batch.select("conv_id").distinct())
-                earlier = checkpoint(stored.join(chats, "conv_id", "left_semi"))
-            once = top_rows_per_group(batch, ["conv_id", "turn"], batch.columns, 1).drop("rank")
-            rows = respond(once.join(earlier, ["conv_id", "turn"], "left_anti"), earlier)
-            write_table(rows.hint("rebalance", "conv_id"), output_folder, own, replace=True)
+                earlier = stored.join(build_side(batch.select("conv_id").distinct()), "conv_id", "left_semi")
+                new = checkpoint(new.join(earlier, ["conv_id", "turn"], "left_anti"))
+            write_table(respond(new, earlier).hint("rebalance", "conv_id"), output_folder, own, replace=True)
 
         return feed.for_each_batch(messages, output_folder, append)

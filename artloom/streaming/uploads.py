@@ -15,13 +15,14 @@ from artloom.operators.tasks import Loader, task_count
 from artloom.retrieval.collection import CHUNKS, VERSIONED, without_replaced
 from artloom.retrieval.documents import CHUNK_OVERLAP, CHUNK_SIZE, chunk_documents
 from artloom.retrieval.embedding import Encoder, embed_texts
-from artloom.sources.paths import exists, write_bytes
+from artloom.sources.paths import exists, hadoop_path, is_committed, next_partition, write_bytes
 from artloom.sources.scratch import checkpoint
-from artloom.sources.tables import claim_folder, read_or_empty
+from artloom.sources.tables import claim_folder, read_or_empty, write_table
 from artloom.streaming.feeds import Feed
 
 BUCKETS = 256
 
+_REWRITES = f"{CHUNKS}.rewrites"
 _STORED = (
     "source string, chunk_idx int, doc_id bigint, text string, embedding array<float>, added_at timestamp, "
     "replaces bigint, bucket int"
@@ -55,6 +56,7 @@ def start_collection_updates(
     claim_folder(spark, folder, buckets=buckets)
     if not exists(spark, f"{folder}/{VERSIONED}"):
         write_bytes(spark, f"{folder}/{VERSIONED}", b"")
+    _finish_rewrite(spark, folder)
 
     def append_newer(batch: DataFrame, batch_id: int) -> None:
         """A bucket gets one file, so a version is stored whole or not at all, and a repeated batch adds nothing."""
@@ -70,13 +72,20 @@ def start_collection_updates(
 
 
 def drop_replaced(spark: SparkSession, folder: str) -> None:
-    """Overwrite the partitions that hold replaced versions with their current rows. No stream may append meanwhile."""
+    """Overwrite the partitions that hold replaced versions with their current rows. No stream may append meanwhile.
+
+    Spark removes a partition before it moves the successor in. So the rows are first copied beside the collection, and
+    after a crash the next call or stream finishes from that copy, which it then leaves in ``chunks.rewrites``.
+    """
+    rewrite = _finish_rewrite(spark, folder)
     stored = _stored(spark, folder)
     outdated = stored.where("replaces IS NOT NULL").agg(F.collect_set("bucket")).first()[0]
     if outdated:
         current = without_replaced(stored.where(F.col("bucket").isin(outdated))).drop("replaces")
-        writer = current.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{folder}/{CHUNKS}", "overwrite", partitionBy="bucket")
+        write_table(current, rewrite, "rows")
+        _finish_rewrite(spark, folder)
+        filesystem, made_just_now = hadoop_path(spark, f"{rewrite}/rows")
+        filesystem.delete(made_just_now, True)
 
 
 def read_current_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +98,21 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return read_or_empty(spark, f"{folder}/{CHUNKS}", _STORED)
 
 
+def _finish_rewrite(spark: SparkSession, folder: str) -> str:
+    """Put the latest copy in place if it is whole and still waits for that. Returns the folder for the next one."""
+    number = next_partition(spark, f"{folder}/{_REWRITES}", "number")
+    latest, following = (f"{folder}/{_REWRITES}/number={own}" for own in (number - 1, number))
+    if not exists(spark, f"{latest}/done") and is_committed(spark, f"{latest}/rows"):
+        _overwrite_buckets(spark.read.parquet(f"{latest}/rows"), folder)
+        write_bytes(spark, f"{latest}/done", b"")
+    return following
+
+
+def _overwrite_buckets(rows: DataFrame, folder: str) -> None:
+    writer = rows.hint("rebalance", "bucket").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(f"{folder}/{CHUNKS}", "overwrite", partitionBy="bucket")
+
+
 def _newer_versions(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """Each source's newest arrival if it is newer than the stored version, whose ``doc_id`` it then ``replaces``."""
     newest = top_rows_per_group(arrivals, ["source"], [F.desc("added_at"), F.desc("doc_id")], 1)

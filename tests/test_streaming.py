@@ -2,6 +2,7 @@
 
 import os
 import re
+import shutil
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -18,6 +19,7 @@ from artloom.plans.queries import STANDIN_ASSISTANT, STANDIN_INDEXER
 from artloom.retrieval.answering import Assistant
 from artloom.retrieval.collection import PASSAGE_KEY, read_passages
 from artloom.retrieval.dialogue import answer_in_turn
+from artloom.sources.scratch import shared_folder
 from artloom.sources.tables import read_table
 from artloom.streaming import bot, routing, totals, transcripts, uploads
 from artloom.streaming.feeds import Feed
@@ -183,6 +185,21 @@ def test_no_message_and_no_repeated_batch_rewrites_a_history(spark, folders, col
     assert listings[1] < listings[2] < listings[3] == files(output)
 
 
+def test_a_message_leaves_no_copy_of_its_chats_transcript_in_the_scratch_folder(spark, tmp_path):
+    def scratch_files() -> set[Path]:
+        walked = Path(shared_folder(spark).removeprefix("file:")).walk()
+        return {folder / name for folder, _, names in walked for name in names}
+
+    def start(feed, output):
+        listings.append(scratch_files())
+        return transcripts.start_transcripts(spark, feed, output, lambda: lambda history, _: str(len(history) > 10**6))
+
+    listings, past = [], [message(1, turn, os.urandom(50_000).hex(), turn, turn) for turn in range(10)]
+    output = deliver(tmp_path, "chat_messages", [past, [message(1, 10, "and now", 10, 10)]], start, crash=False)
+    assert sum(path.stat().st_size for path in scratch_files() - listings[-1] if path.exists()) < 50_000
+    assert_rows(transcripts.read_transcripts(spark, output).where("position = 21").select("content"), [("True",)])
+
+
 def test_chats_travel_between_shards_and_take_long_backlogs_in_several_trips(spark, table, tmp_path):
     topics = ["aaaaaaaa", "mmmmmmmm", "zzzzzzzz"]
     articles = list(enumerate(topic + extra for topic in topics for extra in "bcdefghij"))
@@ -319,6 +336,28 @@ def test_a_small_batch_of_uploads_rewrites_no_stored_file(spark, tmp_path):
     assert sum(path.exists() for path, _ in listings[1]) == 1
 
 
+def test_a_crash_while_replaced_versions_are_dropped_loses_no_chunk(spark, tmp_path, monkeypatch):
+    def remove_and_crash(rows, folder):
+        shutil.rmtree(Path(folder, "chunks", f"bucket={rows.first().bucket}"))
+        raise RuntimeError("simulated crash")
+
+    def upload(number: int, rows: list[tuple]):
+        pq.write_table(to_arrow("articles", rows), inbox / f"{number}.parquet")
+        return uploads.follow_uploads(spark, Feed(str(inbox)), output, standins.letter_encoder, buckets=2)
+
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    upload(0, [(n, f"source {n}", moment(1), "old") for n in range(20)])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
+        patch.setattr(uploads, "_overwrite_buckets", remove_and_crash)
+        upload(1, [(20, "source 7", moment(2), "new")])
+    current = upload(2, [(21, "source 7", moment(0), "late"), (22, "source 8", moment(3), "new")])
+    stored = spark.read.parquet(f"{output}/chunks").where("text IS NOT NULL")
+    for chunks in (current, stored):
+        assert_rows(chunks.groupBy("text").count(), [("old", 18), ("new", 2)])
+    assert [path.parent.name for path in Path(output).glob("chunks.rewrites/*/rows")] == ["number=1"]
+
+
 def test_the_bot_keeps_its_copy_if_files_vanish_while_it_takes_the_next(spark, table, tmp_path, monkeypatch):
     def build(text: str) -> None:
         build_collection(table("documents", [(1, text)]), collection, STANDIN_INDEXER)
