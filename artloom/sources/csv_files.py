@@ -56,7 +56,7 @@ def read_csv(
     else:
         # As the output of a generator, a record is parsed once however many filters look at its fields.
         parsed = F.inline(F.array(F.from_csv("value", texts.toDDL(), dialect)))
-        fields, places = records.select(F.col("file").alias("_file"), F.col("line").alias("_line"), parsed), ()
+        fields, places = records.select(F.col("file").alias("_file"), F.col("number").alias("_line"), parsed), ()
     if order_column in declared.names and order_column not in header:
         numbered = number_rows(fields.selectExpr("*", *places), ["_file", "_line"], order_column)
         fields = numbered.withColumn(order_column, (F.col(order_column) - 1).cast("string"))

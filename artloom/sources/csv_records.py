@@ -1,55 +1,133 @@
 """Finding the records of a large CSV file in parallel, although quoted fields may hold line breaks.
 
-A line break lies inside a field if an odd number of quotes precede it. So only the lines with an odd number of quotes
-matter: counted through the file, the first opens a record, the second closes it, and so on. The lines from an opening
-to its closing one are joined. All others are records as they stand, and are neither shuffled nor sorted.
+A line begins inside a field if an odd number of quotes precede it. A task cannot know that of its first line, so it
+counts the quotes from there and notes what follows in either case. A prefix sum over the splits then picks the case.
+Lines that are whole records are neither shuffled nor sorted; only the lines of a longer record are brought together.
 """
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from artloom.operators.ranking import number_rows
 from artloom.operators.skew import build_side
+from artloom.operators.tasks import map_batches
 from artloom.sources.tables import saved
-from artloom.sources.text_files import numbered_lines
+from artloom.sources.text_files import BROADCAST_SPLITS
 
-# Lines that lie further apart are not joined and so fail the check: two stray quotes might enclose most of a file.
-RECORD_LINES = 100_000
+_QUOTED = r'(?:[^"]|"")*'
+# A field in quotes, or one that does not begin with a quote.
+_FIELD = rf'(?:"{_QUOTED}"|(?:[^",\r][^,\r]*)?)'
+# What a line must look like, by whether it begins inside a field and whether it ends inside one.
+_GRAMMAR = {
+    (False, False): rf"\A{_FIELD}(?:,{_FIELD})*\r?\z",
+    (False, True): rf'\A(?:{_FIELD},)*"{_QUOTED}\z',
+    (True, False): rf'\A{_QUOTED}"(?:,{_FIELD})*\r?\z',
+    (True, True): rf'\A{_QUOTED}(?:",(?:{_FIELD},)*"{_QUOTED})?\z',
+}
+# The parser has uses of its own for U+0000 and U+FFFF. These are their bytes.
+_RESERVED = r"\x00|\xEF\xBF\xBF"
 
-# A field in quotes, or one that does not begin with a quote. The parser has uses of its own for U+0000 and U+FFFF.
-_FIELD = r'(?:"[^"\x00￿]*+(?:""[^"\x00￿]*+)*+"|(?!")[^,\r\n\x00￿]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_FACTS = (
+    "is_odd boolean, is_flipped boolean, flipped bigint, unflipped bigint, "
+    "fits_outside boolean, fits_inside boolean, has_return boolean"
+)
 
 
 def split_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame | None:
-    """The text of each record below the header as ``value``, with its ``file`` and its first ``line``.
+    """The text of each record below the header as ``value``, with its ``file`` and its ``number`` there.
 
-    Every record is checked against the grammar, which proves that a reader going through the file would find the same.
-    Returns None if one fails, as after a stray quote, or if a file has another ``header`` or mixed line ends.
+    Every line is checked against the grammar, which proves that a reader going through the file would find the same.
+    Returns None if one fails, as after a stray quote, or if a file has another ``header`` or mixed line ends. The lines
+    are saved once, because another scan might cut the files elsewhere.
     """
-    value = F.col("value")
-    facts = {"is_record": value.rlike(_RECORD), "has_return": value.endswith("\r")}
-    is_odd = (F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))) % 2 == 1
-    lines = numbered_lines(spark, path, is_odd=is_odd, **facts)
-    headings = [text for (text,) in lines.where("line = 1").select("value").distinct().take(2)]
+    places = "_metadata.file_path AS file", "_metadata.file_block_start AS split"
+    lines = saved(_with_facts(spark.read.text(path, lineSep="\n").selectExpr("value", *places)), "lines")
+    splits = build_side(_splits(lines), BROADCAST_SPLITS)
+    lines = lines.join(splits, ["file", "split"]).selectExpr(
+        "*",
+        "is_flipped != is_inverted AS begins_inside",
+        "(is_flipped != is_inverted) != is_odd AS ends_inside",
+        "if(is_inverted, flipped, unflipped) + shift AS number",
+    )
+    headings = lines.where("split = 0 AND number = 1 AND NOT begins_inside").select("value").distinct().take(2)
+    headings = [text for (text,) in headings]
     if len(headings) != 1 or "\r" in headings[0][:-1] or next(csv.reader(headings)) != list(header):
         return None
 
-    odd = number_rows(lines.where("is_odd").select("file", "line"), ["line"], "number", within=["file"])
-    pairs = odd.groupBy("file", F.expr("(number - 1) DIV 2"))
-    spans = pairs.agg(F.min("line").alias("first"), F.max("line").alias("last")).where(f"last - first < {RECORD_LINES}")
-    covered = build_side(spans.selectExpr("file", "first", "explode(sequence(first, last)) AS line"))
-    text = F.array_join(F.expr("sort_array(collect_list((line, value))).value"), "\n")
-    joined = lines.join(covered, ["file", "line"]).groupBy("file", "first").agg(text.alias("value"))
-    joined = saved(joined.selectExpr("file", "first AS line", "value").withColumns(facts), "long-records")
-    records = lines.join(covered, ["file", "line"], "left_anti").drop("is_odd").unionByName(joined)
-
     ends_in_returns = headings[0].endswith("\r")
-    if records.where(~F.col("is_record") | (F.col("has_return") & (not ends_in_returns))).count():
+    is_faulty = F.expr("stays_open OR NOT if(begins_inside, fits_inside, fits_outside)")
+    if lines.where(is_faulty | (F.expr("has_return AND NOT ends_inside") & (not ends_in_returns))).count():
         return None
     if ends_in_returns:
-        records = records.withColumn("value", F.regexp_replace(value, r"\r(?=\n|\z)", ""))
-    return records.where("line > 1 AND value != ''").select("file", "line", "value")
+        shortened = "substring(binary(value), 1, octet_length(value) - int(has_return))"
+        lines = lines.withColumn("value", F.expr(f"string({shortened})"))
+
+    is_part = F.expr("begins_inside OR ends_inside")
+    text = F.array_join(F.expr("sort_array(collect_list((split, flipped + unflipped AS place, value))).value"), "\n")
+    joined = lines.where(is_part).groupBy("file", "number").agg(text.alias("value"))
+    return lines.where(~is_part & (F.col("value") != "")).select(joined.columns).union(joined).where("number > 1")
+
+
+def _with_facts(lines: DataFrame) -> DataFrame:
+    """Add what a task can tell of each line without knowing what comes before its first.
+
+    A line ``is_odd`` by its own quotes, and ``is_flipped`` if the quotes before it in the task are odd. ``flipped`` and
+    ``unflipped`` count such lines up to this one: one of the two kinds begins the records.
+    """
+    schema = StructType([*lines.schema, *StructType.fromDDL(_FACTS)]).toNullable()
+    names = schema.names
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines_before = odd_before = flipped_before = 0
+        for batch in filter(len, batches):
+            texts = batch["value"].cast(pa.large_binary())
+            is_odd = pc.count_substring(texts, '"').to_numpy() % 2 == 1
+            odd = odd_before + is_odd.cumsum()
+            is_flipped = (odd - is_odd) % 2 == 1
+            flipped = flipped_before + is_flipped.cumsum()
+            unflipped = lines_before + np.arange(1, len(batch) + 1) - flipped
+            is_plain = ~_matches(texts, _RESERVED)
+            fits = [is_plain & _fits(texts, is_odd, inside) for inside in (False, True)]
+            facts = [is_odd, is_flipped, flipped, unflipped, *fits, pc.ends_with(texts, "\r")]
+            yield pa.record_batch([*batch.columns, *facts], names=names)
+            lines_before, odd_before, flipped_before = lines_before + len(batch), odd[-1], flipped[-1]
+
+    return map_batches(lines, describe, schema)
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: whether flipped lines begin its records (``is_inverted``), the ``shift`` from their count to their
+    number in the file, and whether the file's last quote ``stays_open``.
+    """
+    totals = {
+        "odd": "count_if(is_odd)",
+        "begins_flipped": "min_by(is_flipped, flipped + unflipped)",
+        "beginnings": "array(count_if(NOT is_flipped), count_if(is_flipped))",
+        "lasts": "array(max(unflipped), max(flipped))",
+    }
+    splits = lines.groupBy("file", "split").agg(*(F.expr(total).alias(name) for name, total in totals.items()))
+    so_far = "OVER (PARTITION BY file ORDER BY split)"
+    splits = splits.withColumn("is_inverted", F.expr(f"((sum(odd) {so_far} - odd) % 2 = 1) != begins_flipped"))
+    return splits.selectExpr(
+        "file",
+        "split",
+        "is_inverted",
+        f"sum(beginnings[int(is_inverted)]) {so_far} - lasts[int(is_inverted)] AS shift",
+        "sum(odd) OVER (PARTITION BY file) % 2 = 1 AS stays_open",
+    )
+
+
+def _fits(texts: pa.Array, is_odd: np.ndarray, begins_inside: bool) -> np.ndarray:
+    fits = _matches(texts, _GRAMMAR[begins_inside, begins_inside])
+    fits[is_odd] = _matches(texts.filter(is_odd), _GRAMMAR[begins_inside, not begins_inside])
+    return fits
+
+
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False, writable=True)

@@ -105,6 +105,30 @@ def test_an_irregular_csv_reads_alike_at_any_size(spark, tmp_path, content):
     assert whole and rows_of(read_csv(spark, str(tmp_path), "id string, name string", split=True)) == whole
 
 
+@pytest.mark.parametrize("split_bytes", [23, 1 << 20])
+def test_split_csv_files_may_share_a_task_and_span_its_batches(spark, tmp_path, split_bytes):
+    rng, rows = random.Random(2), []
+    for part in range(3):
+        own = [(len(rows) + n, "x" + "".join(rng.choices('a,"\n', k=rng.randrange(9)))) for n in range(12)]
+        with (tmp_path / f"part-{part}.csv").open("w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([("id", "name"), *own])
+        rows += own
+    limits = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+    }
+    with settings(spark, limits):
+        records = split_records(spark, str(tmp_path), ["id", "name"]).orderBy("file", "number").collect()
+    assert [(int(number), name) for number, name in csv.reader(row.value for row in records)] == rows
+
+
+def test_a_quote_that_stays_open_is_left_to_the_sequential_reader(spark, tmp_path):
+    # Made-up damage: the file is cut off inside a field.
+    (tmp_path / "t.csv").write_text('id,name\n1,"cut\noff')
+    assert split_records(spark, str(tmp_path), ["id", "name"]) is None
+
+
 def test_an_interrupted_append_adds_only_the_rest(spark, tmp_path):
     spark.range(0, 30, numPartitions=3).selectExpr("string(id)").write.text(str(tmp_path / "parts"))
     whole = "earlier\n" + "".join(f"{number}\n" for number in range(30))
