@@ -3,10 +3,15 @@
 A chat travels to the shard of the collection that its next question is nearest to. The task there answers it, and goes
 on with the following questions for as long as it can prove that no other shard has a nearer passage. The chats whose
 question reaches further are then searched together by a join with the whole collection, and travel on with its result.
+
+A long chat can need a step for each of its questions, so steps must be cheap. As soon as the waiting questions fit into
+one tile, they are sent to the passages instead: such a step scans the collection where it lies and shuffles only hits.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import batched, count
 
 import numpy as np
@@ -19,18 +24,30 @@ from artloom.operators.cell_join import TILE_BYTES, Tile
 from artloom.operators.cells import batch_rows
 from artloom.operators.neighbours import VectorIndex
 from artloom.operators.ranking import top_rows_per_group
-from artloom.operators.tasks import MODEL_BATCH_ROWS, arrow_schema, attempt_all, map_row_batches, per_worker, task_count
+from artloom.operators.tasks import (
+    MODEL_BATCH_ROWS,
+    arrow_schema,
+    attempt_all,
+    in_slices,
+    map_batches,
+    map_row_batches,
+    per_worker,
+    task_count,
+)
+from artloom.operators.vector_scan import scan_neighbours
 from artloom.retrieval.answering import Assistant
 from artloom.retrieval.collection import Retriever
 from artloom.retrieval.history import Memory, exchange
 from artloom.retrieval.search import PASSAGE_SEPARATOR, context
 from artloom.sources.scratch import new_folder
-from artloom.sources.tables import write_table
+from artloom.sources.tables import saved
 
 # A chat takes no more questions than this on its travels. Further ones wait for its next trip.
 QUESTIONS_PER_TRIP = 512
 # The room that a tile leaves for the text of a passage.
 PASSAGE_BYTES = 2048
+# Up to this many questions, every task of a scan sends texts with its hits. For more, only the winners get theirs.
+FEW_QUESTIONS = 1024
 
 _SEARCH = "rewritten_query string, embedding array<float>"
 _CHAT = f"""
@@ -38,6 +55,7 @@ _CHAT = f"""
     pending array<struct<arrival: bigint, turn: bigint, question: string>>, {_SEARCH},
     replies array<struct<arrival: bigint, turn: bigint, question: string, history_length: bigint,
         rewritten_query: string, reply: string, error: string>>"""
+_IS_WAITING = "size(pending) > 0"
 
 
 def answer_in_turn(
@@ -59,18 +77,28 @@ def answer_in_turn(
     speaker, schema = _Speaker(assistant, history_turns), StructType.fromDDL(_CHAT)
     shards = passages.join(assistant.passages, tile_bytes, PASSAGE_BYTES)
     retriever, known = Retriever.of(passages, assistant.passages, tile_bytes), earlier
+    scanner = _Scanner(passages, assistant.passages, tile_bytes)
+
+    def stored(chats: DataFrame) -> DataFrame:
+        path = f"{folder}/step={next(steps)}"
+        chats.write.parquet(path)
+        return spark.read.schema(schema).parquet(path)
+
     unanswered, may_have_more = questions, True
     while may_have_more:
         chats = _packed(unanswered, known, history_turns, questions_per_trip)
         chats = map_row_batches(chats, speaker.first_searches, ["exchanges", "pending"], _SEARCH, chats.columns)
-        is_waiting, may_have_more = True, False
-        while is_waiting:
-            chats = write_table(shards.at_home(chats, speaker.talk, schema, ["text"]), folder, f"step={next(steps)}")
-            is_waiting, is_full = chats.selectExpr("bool_or(size(pending) > 0)", "bool_or(may_have_more)").first()
+        may_have_more = False
+        while True:
+            chats = stored(shards.at_home(chats, speaker.talk, schema, ["text"]))
+            waiting, is_full = chats.selectExpr(f"count_if({_IS_WAITING})", "bool_or(may_have_more)").first()
             may_have_more = may_have_more or is_full
-            if is_waiting:
-                chats = chats.where("size(pending) > 0").drop("replies")
-                chats = retriever.with_passages(chats, chats).withColumn("context", context()).drop("hits")
+            if waiting <= scanner.most_questions:
+                break
+            chats = chats.where(_IS_WAITING).drop("replies")
+            chats = retriever.with_passages(chats, chats).withColumn("context", context()).drop("hits")
+        while waiting and len(searches := chats.where(_IS_WAITING).selectExpr("query_id", "embedding").toArrow()):
+            chats = stored(map_batches(scanner.with_contexts(chats, searches), speaker.answer_one, schema))
         replies = spark.read.schema(_CHAT).parquet(folder).selectExpr("query_id AS conv_id", "inline(replies)")
         replies = replies.withColumn("received_at", F.timestamp_micros("arrival")).drop("arrival")
         unanswered = questions.join(replies, ["conv_id", "turn"], "left_anti")
@@ -91,7 +119,38 @@ def _packed(questions: DataFrame, known: DataFrame, history_turns: int | None, m
         F.expr("sort_array(collect_list((when, said)) FILTER (WHERE due IS NULL)).said AS exchanges"),
         F.expr("sort_array(collect_list(due)) AS pending"),
     )
-    return chats.where("size(pending) > 0").withColumn("may_have_more", F.size("pending") == most)
+    return chats.where(_IS_WAITING).withColumn("may_have_more", F.size("pending") == most)
+
+
+class _Scanner:
+    """Finds the contexts of up to ``most_questions`` chats in one pass over the passages, none of which is shuffled."""
+
+    def __init__(self, passages: VectorIndex, count: int, tile_bytes: int):
+        self.most_questions = tile_bytes // (4 * passages.cells.centres.shape[1] + 32 * (count + 1))
+        self._keys, self._count = list(passages.keys), count
+        self._passages = passages.members.select(*self._keys, "embedding", "text")
+        self._tasks = task_count(self._passages)
+        hits = f"slice(sort_array(collect_list(hit)), 1, {count})"
+        self._context = F.array_join(F.expr(f"{hits}.text"), PASSAGE_SEPARATOR).alias("context")
+
+    def with_contexts(self, chats: DataFrame, searches: pa.Table) -> DataFrame:
+        """The waiting ``chats``, each with the ``context`` for the ``embedding`` that it has in ``searches``."""
+        if len(searches) <= FEW_QUESTIONS:
+            hits = scan_neighbours(searches, self._passages, self._keys, self._count)
+        else:
+            hits = scan_neighbours(searches, self._vectors, self._keys, self._count)
+            hits = top_rows_per_group(hits, ["query_id"], ["distance", *self._keys], self._count)
+            hits = self._passages.join(hits.hint("broadcast"), self._keys)
+        hits = hits.selectExpr("query_id", f"(distance, {', '.join(self._keys)}, text) AS hit", "NULL AS chat")
+        chats = chats.where(_IS_WAITING).selectExpr("query_id", "NULL", "struct(* EXCEPT (query_id, replies))")
+        tasks = min(self._tasks, math.ceil(len(searches) / MODEL_BATCH_ROWS))
+        met = hits.union(chats).repartition(tasks, "query_id").groupBy("query_id")
+        met = met.agg(F.expr("any_value(chat, true) AS chat"), self._context)
+        return met.selectExpr("query_id", "chat.*", "context")
+
+    @cached_property
+    def _vectors(self) -> DataFrame:
+        return saved(self._passages.drop("text"), "vectors")
 
 
 @dataclass
@@ -122,9 +181,7 @@ class _Speaker:
 
     def talk(self, tile: Tile, guests: pa.Table) -> pa.Table:
         """Take the chats through their questions, one each at a time, until all are done or have to travel on."""
-        chats = [_Chat(**row) for row in guests.drop_columns(["shard", "part", "tile"]).to_pylist()]
-        for chat in chats:
-            chat.exchanges = Memory(chat.exchanges, self._history_turns)
+        chats = self._unpacked(guests.drop_columns(["shard", "part", "tile"]))
         texts, staying = tile.block.members["text"].to_numpy(), chats
         while staying:
             searching = [chat for chat in staying if chat.context is None]
@@ -137,6 +194,18 @@ class _Speaker:
             for some in batched(informed, MODEL_BATCH_ROWS):
                 self._advance(some)
             staying = [chat for chat in informed if chat.pending]
+        return self._repacked(chats)
+
+    def answer_one(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take chats that have their ``context`` one question further."""
+        for chats in map(self._unpacked, in_slices(batches, MODEL_BATCH_ROWS)):
+            self._advance(chats)
+            yield from self._repacked(chats).to_batches()
+
+    def _unpacked(self, rows: pa.Table | pa.RecordBatch) -> list[_Chat]:
+        return [_Chat(**row | {"exchanges": Memory(row["exchanges"], self._history_turns)}) for row in rows.to_pylist()]
+
+    def _repacked(self, chats: Sequence[_Chat]) -> pa.Table:
         rows = [vars(chat) | {"exchanges": list(chat.exchanges) if chat.pending else None} for chat in chats]
         return pa.Table.from_pylist(rows, self._types)
 
