@@ -80,7 +80,8 @@ def matrix_of_contents(paintings: DataFrame, contents: DataFrame, classes: Seque
     """``class_count_matrix`` from ``picture_contents`` that are at hand."""
     columns = _count_columns(classes, taken=[*paintings.columns, "is_person_on_image", "total_objects"])
     counted = contents.selectExpr("image_id", "struct(counts, persons, boxes) AS _found")
-    return paintings.join(counted, "image_id", "left").selectExpr(
+    # Spark takes an array for one value, and so would broadcast a count for every painting and class.
+    return paintings.join(counted.hint("merge"), "image_id", "left").selectExpr(
         *paintings.columns,
         *(f"coalesce(_found.counts[{place}], 0) AS `{name}`" for place, name in enumerate(columns)),
         "coalesce(_found.persons > 0, false) AS is_person_on_image",

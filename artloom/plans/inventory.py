@@ -29,7 +29,7 @@ def take_inventory(
     """
     findings = run_detector(archive, load_detector, codec=codec, classes=classes)
     findings = write_table(findings, output_folder, "findings")
-    described = archive.drop("content").join(picture_status(findings).drop("boxes"), "image_id")
+    described = archive.drop("content").join(picture_status(findings).drop("boxes").hint("merge"), "image_id")
     boxes = detected_boxes(findings)
     written = write_tables(output_folder, detections=boxes, paintings=class_count_matrix(described, boxes, classes))
 
