@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from artloom.operators.cells import Cells, batch_rows
 from artloom.operators.ranking import top_rows_per_group
-from artloom.operators.tasks import append_columns, arrow_schema, ship_library, task_count
+from artloom.operators.tasks import append_columns, arrow_schema, release_memory, ship_library, task_count
 from artloom.operators.vector_block import Found, VectorBlock, to_matrix
 from artloom.sources.scratch import checkpoint
 from artloom.sources.tables import empty_table
@@ -212,7 +212,10 @@ class CellJoin:
         def in_tile(guests: pa.Table, members: pa.Table) -> pa.Table:
             if not len(guests):
                 return types.empty_table()
-            return function(Tile(shipped.value, guests["shard"][0].as_py(), members, keys, k), guests).cast(types)
+            release_memory()
+            result = function(Tile(shipped.value, guests["shard"][0].as_py(), members, keys, k), guests).cast(types)
+            release_memory()
+            return result
 
         ship_library(visits.sparkSession)
         partitions = int(min(firsts[-1], _PARTITIONS_PER_TASK * tasks))

@@ -17,6 +17,7 @@ from artloom.operators.vector_block import to_matrix
 CENTRE_BYTES = 128 << 20
 
 _DISTANCES_PER_BATCH = 1 << 20
+_FLOORS_PER_STEP = 1 << 17
 _SEEDS_AT_ONCE = 2048
 _FIXED_POINT_STEPS = 1 << 20
 # Relative to the squared lengths involved: distances closer than the first count as equal, and the second covers
@@ -89,6 +90,16 @@ class Cells:
         It is the distance to the cell's ball, or to the plane that bisects the cell's centre and the query's nearest
         centre in the same segment, whichever is larger (Lu, Shen, Chen and Ooi, 2012).
         """
+        floors, step = np.empty((len(queries), len(self))), max(16, _FLOORS_PER_STEP // max(len(self), 1))
+        for at in range(0, len(queries), step):
+            floors[at : at + step] = self._floors(queries[at : at + step])
+        return floors
+
+    def within(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """A queries x cells mask of the cells that could hold a vector within each query's Euclidean ``reach``."""
+        return (self.floors(queries) <= reach[:, None]) & (self.sizes > 0)
+
+    def _floors(self, queries: np.ndarray) -> np.ndarray:
         squared = _squared_distances(queries, self.centres)
         extents = np.linalg.norm(self.centres, axis=1) + self.radii
         margin = _MARGIN * np.square(np.linalg.norm(queries.astype(float), axis=1)[:, None] + extents) + 1e-300
@@ -100,10 +111,6 @@ class Cells:
             np.maximum(floors[:, run], lead / (2 * np.sqrt(between)), out=floors[:, run])
         return np.maximum(floors, 0, out=floors)
 
-    def within(self, queries: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """A queries x cells mask of the cells that could hold a vector within each query's Euclidean ``reach``."""
-        return (self.floors(queries) <= reach[:, None]) & (self.sizes > 0)
-
 
 def batch_rows(centres: np.ndarray) -> int:
     """How many vectors may meet all ``centres`` at once."""

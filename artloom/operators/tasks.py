@@ -78,6 +78,12 @@ def _load_once(fingerprint: bytes, load: Loader[Model]) -> Model:
     return _loaded_models[fingerprint]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle workers, and each would hold the most it has used."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def attempt(function: Callable, *arguments: Any) -> tuple[Any, str | None]:
     """``(result, None)``, or ``(None, message)`` if the call raises, so that a bad row fails alone."""
     try:

@@ -43,13 +43,13 @@ class VectorBlock:
     """
 
     def __init__(self, members: pa.Table, keys: Sequence[str], k: int, first_cell: int = 0):
-        members = members.sort_by([(key, "ascending") for key in keys])
-        vectors, has_cells = to_matrix(members["embedding"]), "cell" in members.column_names
+        # The vectors are copied once and stay in the order in which they came; ``_places`` leads there from a member.
+        self._vectors, has_cells = to_matrix(members["embedding"]), "cell" in members.column_names
+        order = pc.sort_indices(members, [(key, "ascending") for key in keys]).to_numpy().astype(np.intp)
         cells = members["cell"].to_numpy() - first_cell if has_cells else np.zeros(len(members), int)
-        eligible = _first_copies(vectors, cells, k)
+        self._places = eligible = _first_copies(self._vectors, cells, order, k)
         self.members = members.drop_columns("embedding").take(eligible)
         self.k, self._has_enough = min(k, len(eligible)), 0 < k <= len(eligible)
-        self._vectors = vectors[eligible]
         self._by_cell = np.argsort(cells[eligible], kind="stable")
         self._cells, self._cell_starts = np.unique(cells[eligible][self._by_cell], return_index=True)
 
@@ -89,20 +89,25 @@ class VectorBlock:
     @cached_property
     def _origin(self) -> np.ndarray:
         """Rounding errors grow with the distance from the origin, so it is moved into the middle of the members."""
-        return np.median(self._vectors[:: 1 + len(self._vectors) // 256].astype(np.float64), axis=0)
+        return np.median(self._vectors[self._places[:: 1 + len(self._places) // 256]].astype(np.float64), axis=0)
 
     @cached_property
     def _terms(self) -> np.ndarray:
         """Each vector with its squared length, in the order of the cells."""
-        moved = self._vectors[self._by_cell] - self._origin
-        return np.hstack([moved, np.einsum("ij,ij->i", moved, moved)[:, None]], dtype=_screening_type(moved))
+        places, dimensions = self._places[self._by_cell], self._vectors.shape[1]
+        extremes = np.stack([self._vectors.min(axis=0), self._vectors.max(axis=0)]) - self._origin
+        terms = np.empty((len(places), dimensions + 1), _screening_type(extremes))
+        for step in _steps(len(places), dimensions):
+            moved = self._vectors[places[step]] - self._origin
+            terms[step, :-1], terms[step, -1] = moved, np.einsum("ij,ij->i", moved, moved)
+        return terms
 
     def _visits(self, count: int, probed: np.ndarray | None) -> Iterator[tuple[np.ndarray, int, int]]:
         """The queries that meet each range of ``_terms``."""
         if probed is None:
-            yield np.arange(count), 0, len(self._vectors)
+            yield np.arange(count), 0, len(self._places)
             return
-        ranges = pairwise([*self._cell_starts, len(self._vectors)])
+        ranges = pairwise([*self._cell_starts, len(self._places)])
         for visiting, (start, stop) in zip(np.ascontiguousarray(probed.T)[self._cells], ranges):
             if visiting.any():
                 yield np.flatnonzero(visiting), start, stop
@@ -143,10 +148,9 @@ class VectorBlock:
         self, best_rows: np.ndarray, best: np.ndarray, queries: np.ndarray, owners: np.ndarray, rows: np.ndarray
     ) -> None:
         """Compute the distances of the candidate pairs and merge them into the best so far."""
-        step = 1 + _VALUES_PER_STEP // queries.shape[1]
         exact = [
-            np.square(queries[owners[at : at + step]] - self._vectors[rows[at : at + step]]).sum(axis=1)
-            for at in range(0, len(rows), step)
+            np.square(queries[owners[step]] - self._vectors[self._places[rows[step]]]).sum(axis=1)
+            for step in _steps(len(rows), queries.shape[1])
         ]
         everyone = np.arange(len(queries))
         owners, rows = np.append(everyone.repeat(self.k), owners), np.append(best_rows, rows)
@@ -160,13 +164,27 @@ def _screening_type(values: np.ndarray) -> type:
     return np.float32 if max(values.max(), -values.min()) < _SINGLE_PRECISION_LIMIT else np.float64
 
 
-def _first_copies(vectors: np.ndarray, cells: np.ndarray, count: int) -> np.ndarray:
-    """Row numbers without a cell's copies of a vector beyond its first ``count``, which could never win a tie."""
+def _steps(rows: int, dimensions: int) -> Iterator[slice]:
+    step = 1 + _VALUES_PER_STEP // max(dimensions, 1)
+    return (slice(at, at + step) for at in range(0, rows, step))
+
+
+def _first_copies(vectors: np.ndarray, cells: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:
+    """The rows in ``order``, without a cell's copies of a vector beyond its first ``count``, which never win a tie.
+
+    A checksum brings copies together, and only neighbours with the same one are compared.
+    """
     if not 0 < count < len(vectors):
-        return np.arange(len(vectors))
-    whole_rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
-    by_cell = np.argsort(cells, kind="stable")
-    order = by_cell[np.argsort(whole_rows[by_cell], kind="stable")]
-    later, earlier = order[count:], order[:-count]
-    surplus = later[(whole_rows[later] == whole_rows[earlier]) & (cells[later] == cells[earlier])]
-    return np.delete(np.arange(len(vectors)), surplus)
+        return order
+    words, sums = vectors.view(f"u{vectors.itemsize}"), np.empty(len(vectors), np.uint64)
+    weights = np.random.default_rng(0).integers(1 << 63, size=words.shape[1], dtype=np.uint64) | np.uint64(1)
+    for step in _steps(*words.shape):
+        sums[step] = words[step].astype(np.uint64) @ weights
+    together = np.lexsort((sums[order], cells[order]))
+    rows, is_copy = order[together], np.zeros(len(order), bool)
+    suspects = 1 + np.flatnonzero((np.diff(sums[rows]) == 0) & (np.diff(cells[rows]) == 0))
+    for some in (suspects[step] for step in _steps(len(suspects), words.shape[1])):
+        is_copy[some] = (words[rows[some]] == words[rows[some - 1]]).all(axis=1)
+    places = np.arange(len(order))
+    earlier_copies = places - np.maximum.accumulate(np.where(is_copy, 0, places))
+    return np.delete(order, together[earlier_copies >= count])
