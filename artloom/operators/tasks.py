@@ -32,6 +32,8 @@ Loader = Callable[[], Model]
 OUTPUT_BATCH_ROWS = 10_000
 OUTPUT_BATCH_BYTES = 4 << 20
 MODEL_BATCH_ROWS = 32
+# No more rows than this exist as Python objects at a time, together with their results.
+CONVERTED_ROWS = 16 * MODEL_BATCH_ROWS
 MODELS_PER_WORKER = 6
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -133,7 +135,12 @@ def map_batches(
     ship_library(rows.sparkSession)
     if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
         rows.sparkSession.conf.set(_BATCH_BYTES, SETTINGS[_BATCH_BYTES])
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def append_columns(
@@ -171,7 +178,7 @@ def map_row_batches(
     added_types = arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, CONVERTED_ROWS):
             results = chain.from_iterable(map(function, batched(records(batch, inputs), MODEL_BATCH_ROWS)))
             yield from extend_batch(batch.select(keep), results, added_types)
 
