@@ -29,6 +29,7 @@ CROWDED = 8
 
 _VISITS = "visits array<struct<shard: int, probed: binary>>"
 _PARTITIONS_PER_TASK = 4
+_VISITORS_PER_STEP = 8192
 
 
 @dataclass(frozen=True)
@@ -175,7 +176,11 @@ class CellJoin:
             hits = pa.table({"query_id": asking["query_id"], "hits": tile.block.listed(found, hit_columns)})
             return hits.filter(np.isfinite(found.distances).any(axis=1))
 
-        return self._in_tiles(visits, search, self._hits_schema(visits))
+        def search_in_steps(tile: Tile, asking: pa.Table) -> pa.Table:
+            steps = range(0, len(asking), _VISITORS_PER_STEP)
+            return pa.concat_tables(search(tile, asking.slice(at, _VISITORS_PER_STEP)) for at in steps)
+
+        return self._in_tiles(visits, search_in_steps, self._hits_schema(visits))
 
     def _in_every_part(self, routed: DataFrame) -> DataFrame:
         visits = routed.select(*routed.drop("visits").columns, F.inline("visits"))
