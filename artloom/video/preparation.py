@@ -1,5 +1,6 @@
 """Bringing frames into the form that models take, and computing what guides them."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -13,6 +14,9 @@ from artloom.operators.tasks import map_rows
 from artloom.video.sampling import FRAME_FORMAT, PICTURE_COLUMNS
 
 MODEL_WIDTH = 512
+# What one task prepares. However small a frame is, it costs about as much as one of ``LEAST_PIXELS``.
+PIXELS_PER_TASK = 1 << 30
+LEAST_PIXELS = 1 << 15
 
 # The columns that ``prepared_picture`` takes.
 PICTURE_INPUTS = ("data", *FRAME_FORMAT, "new_height", "new_width")
@@ -26,6 +30,12 @@ def with_new_size(frames: DataFrame, width: int | None) -> DataFrame:
     return frames.withColumns(size).where("new_height > 0")
 
 
+def preparation_tasks(frames: DataFrame, width: int | None) -> int:
+    """How many tasks it takes to give each about ``PIXELS_PER_TASK`` prepared pixels. It costs a scan of ``frames``."""
+    pixels = F.sum(F.expr(f"greatest(bigint(new_height) * new_width, {LEAST_PIXELS})"))
+    return math.ceil((with_new_size(frames, width).agg(pixels).first()[0] or 0) / PIXELS_PER_TASK)
+
+
 def prepared_picture(inputs: Sequence) -> np.ndarray:
     """The 8-bit, channels-last, resized picture of a frame's ``PICTURE_INPUTS``."""
     *stored, height, width = inputs

@@ -14,9 +14,10 @@ from artloom.media.clips import ClipReader, encode_clip
 from artloom.media.edges import edge_picture
 from artloom.media.pixels import value_sum
 from artloom.operators.tasks import Loader, attempt, attempt_in_batches, map_ordered_groups, map_row_batches, per_worker
+from artloom.sources.tables import saved
 from artloom.video.clips import ClipEncoder
-from artloom.video.preparation import MODEL_WIDTH, PICTURE_INPUTS, prepared_picture, with_new_size
-from artloom.video.sampling import PICTURE_COLUMNS, TARGET_FPS, with_sampling
+from artloom.video.preparation import MODEL_WIDTH, PICTURE_INPUTS, preparation_tasks, prepared_picture, with_new_size
+from artloom.video.sampling import FRAME_FORMAT, PICTURE_COLUMNS, TARGET_FPS, with_sampling
 
 CLIP_FRAMES = 120
 
@@ -49,6 +50,8 @@ class _Segment(NamedTuple):
 
 
 _SEGMENT = "n_frames int, width int, height int, value_sum bigint, n_values bigint, content binary, error string"
+_CLIP = "n_frames bigint, width int, height int, mean_value double, content binary, error string"
+_JOB_INPUTS = ("pair", "seed", *PICTURE_INPUTS)
 
 PromptPair = tuple[Prompt, Prompt]
 # Turns a frame into the picture that guides the model.
@@ -140,11 +143,25 @@ def restyle_clips(
 ) -> DataFrame:
     """Per video and pair ``pos``: the clip as ``content``, its ``name``, size and ``mean_value``, or an ``error``.
 
-    The clips are made by ``restyle_segments`` and ``join_segments``, so the model calls of a long video are shared by
-    many tasks. A frame on which the control step or the model fails is left out; only a clip without any frame, or
-    whose encoder fails, is an error.
+    A long video's clips are made by ``restyle_segments`` and ``join_segments``, so its model calls are shared by many
+    tasks. A video of one segment takes both steps in one task, so its clips are never shuffled. A frame on which the
+    control step or the model fails is left out; only a clip without any frame, or whose encoder fails, is an error.
+    ``frames`` is computed once, into the scratch folder.
     """
-    clips = join_segments(restyle_segments(frames, pairs, stylist, load_encoder, fps, width), load_encoder, fps)
+    frames = saved(frames.select("video_id", "position", "data", *FRAME_FORMAT), "frames")
+    lengthy = frames.where(f"position DIV {stylist.segment_frames} != 0").select("video_id").distinct()
+    short, long = (frames.join(lengthy, "video_id", how) for how in ("left_anti", "left_semi"))
+    short_tasks, long_tasks = (len(pairs) * preparation_tasks(some, width) for some in (short, long))
+    restyle, join = _restyler(pairs, stylist, load_encoder, fps), _joiner(load_encoder, fps)
+
+    def whole_clip(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return join(iter(list(restyle(rows))))
+
+    jobs = _frame_jobs(short, pairs, stylist, width)
+    clips = map_ordered_groups(jobs, ["video_id", "pos"], ["position"], whole_clip, _JOB_INPUTS, _CLIP, short_tasks)
+    if long_tasks:
+        segments = restyle_segments(long, pairs, stylist, load_encoder, fps, width, long_tasks)
+        clips = join_segments(segments, load_encoder, fps, long_tasks).union(clips)
     return clips.withColumn("name", F.when(F.isnull("error"), clip_name(pairs)))
 
 
@@ -155,12 +172,33 @@ def restyle_segments(
     load_encoder: Loader[ClipEncoder],
     fps: int = TARGET_FPS,
     width: int = MODEL_WIDTH,
+    least_tasks: int = 1,
 ) -> DataFrame:
     """One short clip per video, pair ``pos`` and ``segment``, which is a run of the stylist's ``segment_frames``.
 
     Preparing, restyling and encoding happen in one stage, through which the frames stream, so enlarged frames are never
     shuffled or stored uncompressed. Segments are in the encoder's format if it can ``join`` them, and else lossless.
     """
+    jobs, restyle = _frame_jobs(frames, pairs, stylist, width), _restyler(pairs, stylist, load_encoder, fps)
+    keys = ["video_id", "pos", "segment"]
+    return map_ordered_groups(jobs, keys, ["position"], restyle, _JOB_INPUTS, _SEGMENT, least_tasks)
+
+
+def join_segments(
+    segments: DataFrame, load_encoder: Loader[ClipEncoder], fps: int = TARGET_FPS, least_tasks: int = 1
+) -> DataFrame:
+    """Put the rows of ``restyle_segments`` end to end. They stream to the encoder in order, and no model is called."""
+    join = _joiner(load_encoder, fps)
+    return map_ordered_groups(segments, ["video_id", "pos"], ["segment"], join, _Segment._fields, _CLIP, least_tasks)
+
+
+def _frame_jobs(frames: DataFrame, pairs: Sequence[PromptPair], stylist: Stylist, width: int) -> DataFrame:
+    seeded = with_new_size(frames, width).select("*", stylist.frame_seed().alias("seed"), F.posexplode(_labels(pairs)))
+    return seeded.selectExpr("*", "pos AS pair", f"position DIV {stylist.segment_frames} AS segment")
+
+
+def _restyler(pairs: Sequence[PromptPair], stylist: Stylist, load_encoder: Loader[ClipEncoder], fps: int) -> Callable:
+    """Turns the ``_JOB_INPUTS`` of consecutive frames into their segment."""
     control, model, encoder = map(per_worker, (stylist.load_control, stylist.load_model, load_encoder))
 
     def restyle(rows: Iterator[tuple]) -> Iterator[_Segment]:
@@ -186,14 +224,11 @@ def restyle_segments(
         else:
             yield _Segment(0, None, None, 0, 0, None, failures[0] if failures else error)
 
-    seeded = with_new_size(frames, width).select("*", stylist.frame_seed().alias("seed"), F.posexplode(_labels(pairs)))
-    jobs = seeded.selectExpr("*", "pos AS pair", f"position DIV {stylist.segment_frames} AS segment")
-    inputs = ["pair", "seed", *PICTURE_INPUTS]
-    return map_ordered_groups(jobs, ["video_id", "pos", "segment"], ["position"], restyle, inputs, _SEGMENT)
+    return restyle
 
 
-def join_segments(segments: DataFrame, load_encoder: Loader[ClipEncoder], fps: int = TARGET_FPS) -> DataFrame:
-    """Put the rows of ``restyle_segments`` end to end. They stream to the encoder in order, and no model is called."""
+def _joiner(load_encoder: Loader[ClipEncoder], fps: int) -> Callable:
+    """Turns the segments of a clip into its row."""
     encoder = per_worker(load_encoder)
 
     def join(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -219,8 +254,7 @@ def join_segments(segments: DataFrame, load_encoder: Loader[ClipEncoder], fps: i
         else:
             yield 0, None, None, None, None, failures[0] if failures and not filled else error
 
-    output = "n_frames bigint, width int, height int, mean_value double, content binary, error string"
-    return map_ordered_groups(segments, ["video_id", "pos"], ["segment"], join, _Segment._fields, output)
+    return join
 
 
 def _labels(pairs: Sequence[PromptPair]) -> Column:
