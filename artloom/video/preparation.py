@@ -11,6 +11,7 @@ from artloom.functions.pictures import model_height, model_width
 from artloom.media.edges import edge_map
 from artloom.media.pixels import resize, to_picture, value_sum
 from artloom.operators.tasks import map_rows
+from artloom.sources.tables import spread
 from artloom.video.sampling import FRAME_FORMAT, PICTURE_COLUMNS
 
 MODEL_WIDTH = 512
@@ -36,6 +37,17 @@ def preparation_tasks(frames: DataFrame, width: int | None) -> int:
     return math.ceil((with_new_size(frames, width).agg(pixels).first()[0] or 0) / PIXELS_PER_TASK)
 
 
+def spread_frames(frames: DataFrame, width: int | None = MODEL_WIDTH) -> DataFrame:
+    """Share frames out by the work of preparing them, of which their stored size says little if they are enlarged.
+
+    Frames that are already read by enough tasks are not shuffled.
+    """
+    cores, tasks = frames.sparkSession.sparkContext.defaultParallelism, preparation_tasks(frames, width)
+    if tasks <= frames.rdd.getNumPartitions():
+        return spread(frames, "video_id", "frame_idx")
+    return frames.repartition(math.ceil(tasks / cores) * cores, "video_id", "frame_idx")
+
+
 def prepared_picture(inputs: Sequence) -> np.ndarray:
     """The 8-bit, channels-last, resized picture of a frame's ``PICTURE_INPUTS``."""
     *stored, height, width = inputs

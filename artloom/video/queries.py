@@ -50,7 +50,7 @@ def decode_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def prepare_frames(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size and brightness figures of every sampled frame in model input form."""
-    return preparation.prepared_frame_statistics(_frames(spark, sf_dir))
+    return preparation.prepared_frame_statistics(_frames(spark, sf_dir, preparation.MODEL_WIDTH))
 
 
 def frame_edge_maps(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,5 +76,5 @@ def assemble_clips(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.selectExpr("* EXCEPT (content)", "md5(content) AS clip_md5")
 
 
-def _frames(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(sampling.extract_frames(read_table(spark, sf_dir, "videos")), "video_id", "frame_idx")
+def _frames(spark: SparkSession, sf_dir: str, width: int | None = None) -> DataFrame:
+    return preparation.spread_frames(sampling.extract_frames(read_table(spark, sf_dir, "videos")), width)
