@@ -9,4 +9,5 @@ def test_tasks_follow_the_prepared_pixels_and_not_the_stored_bytes(spark):
         frames = frames.selectExpr("id DIV 100 AS video_id", "id % 100 AS frame_idx", "8 AS height", "8 AS width")
         return spread_frames(frames, width).rdd.getNumPartitions()
 
-    assert [tasks(40_960, 512), tasks(409_600, 512), tasks(40_960, None), tasks(0, 512)] == [10, 100, 3, 3]
+    assert [tasks(40_960, 512), tasks(409_600, 512), tasks(40_960, None)] == [10, 100, 3]
+    assert tasks(0, 512) == spark.sparkContext.defaultParallelism
