@@ -14,6 +14,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Two cores, and two attempts per task.
         "spark.master": "local[2,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Tests read Spark's records of their stages, which it would start to drop after a thousand.
+        "spark.ui.retainedStages": "100000",
         # A time zone far from UTC shows any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
