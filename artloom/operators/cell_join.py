@@ -143,7 +143,7 @@ class CellJoin:
         def route(batch: pa.RecordBatch) -> list[pa.Array]:
             return [shipped.value.visits(shipped.value.cells.nearest(to_matrix(batch["embedding"]), probes, k))]
 
-        routed = checkpoint(append_columns(queries.select("query_id", "embedding"), route, _VISITS, self._batch_rows))
+        routed = checkpoint(self._routed(queries.select("query_id", "embedding"), route, _VISITS))
         return self._visit(self._in_every_part(routed).withColumn("reach", F.lit(math.inf)))
 
     def at_home(
@@ -160,12 +160,19 @@ class CellJoin:
             return [shipped.value.of_cell[shipped.value.cells.home(to_matrix(batch["embedding"]), k)]]
 
         if len(self._shards.parts) > 1:
-            routed = append_columns(queries, route, "shard int", self._batch_rows)
+            routed = self._routed(queries, route, "shard int")
         else:
             routed = queries.withColumn("shard", F.lit(0))
         part = F.pmod(F.hash("query_id"), _of_shard(self._shards.parts))
         return self._in_tiles(checkpoint(routed).withColumn("part", part), function, schema, payload)
 
+    def _routed(self, queries: DataFrame, route: Callable[[pa.RecordBatch], list], output: str) -> DataFrame:
+        """Route in a stage of its own, because queries often come straight from an encoder.
+
+        Two Python steps in one stage take two workers per core, and Spark keeps them all, with their memory.
+        """
+        return append_columns(checkpoint(queries), route, output, self._batch_rows)
+
     def _visit(self, visits: DataFrame) -> DataFrame:
         hit_columns = [*self.keys, "cell"]
 

@@ -27,8 +27,8 @@ def embed_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = values_of(batch["text"].drop_null())
-            parts = [encoder()(texts[start : start + batch_size]) for start in range(0, len(texts), batch_size)]
+            texts = batch["text"].drop_null()
+            parts = [encoder()(values_of(texts.slice(start, batch_size))) for start in range(0, len(texts), batch_size)]
             vectors = np.vstack(parts).astype(np.float32) if parts else np.zeros((0, 0), np.float32)
             if len(vectors) != len(texts):
                 raise ValueError(f"The encoder returned {len(vectors)} vectors for {len(texts)} texts.")

@@ -5,9 +5,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from artloom import standins
 from artloom.operators.cells import Cells
+from artloom.operators.neighbours import VectorIndex
 from artloom.operators.vector_block import VectorBlock
+from artloom.retrieval.embedding import embed_texts
+from artloom.sources.scratch import checkpoint
+from tests.compare import assert_rows
+from tests.inspection import plan_of
 
 
 def peak_bytes(action: Callable) -> int:
@@ -30,3 +37,27 @@ def test_bounds_for_many_queries_need_little_more_than_their_result():
     cells = Cells(random.random((500, 8)), np.ones(500, int), np.ones(500), np.zeros(500, int))
     queries = random.random((4000, 8), np.float32)
     assert peak_bytes(lambda: cells.floors(queries)) < 2 * 8 * len(queries) * len(cells)
+
+
+def test_only_the_texts_of_one_encoder_call_become_python_objects(table, monkeypatch):
+    monkeypatch.setattr("artloom.retrieval.embedding.map_batches", lambda rows, in_task, schema: in_task)
+    embed = embed_texts(table("text string", []), standins.letter_encoder)
+    batch, results = pa.record_batch({"text": ["a" * 2000, None, "b" * 2000] * 2000}), []
+    assert peak_bytes(lambda: results.extend(embed([batch]))) < batch.nbytes / 2
+    assert results[0]["embedding"].to_pylist() == [[1000] + [0] * 25, None, [0, 1000] + [0] * 24] * 2000
+
+
+@pytest.mark.parametrize("is_exact", [False, True])
+def test_embedding_and_routing_never_take_two_workers_in_one_task(table, monkeypatch, is_exact):
+    texts = table("query_id bigint, text string", [(n, "a" * n + "b" * (40 - n)) for n in range(40)])
+    queries, python_steps = embed_texts(texts, standins.letter_encoder, keep=["query_id"]), []
+    index = VectorIndex.build(queries.withColumnRenamed("query_id", "vec_id"), lloyd_steps=0)
+
+    def recorded(rows):
+        python_steps.append(plan_of(rows).count("MapInArrow"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr("artloom.operators.cell_join.checkpoint", recorded)
+    found = index.nearest(queries, 1, tile_bytes=2_000) if is_exact else index.search(queries, 1, probes=1)
+    assert_rows(found, [(n, 1, n, 0) for n in range(40)])
+    assert max(python_steps) == 1
