restyle_videos: join a clip's segments in the task that makes them

Symptom: The job shuffled 287 MB to restyle 3,000 videos that take under 0.01 GB.
Evidence: Every video over 32 frames counted as long; 246 MB were its enlarged, restyled segments on their way to be joined, and 20 MB were frames shuffled to tell long videos from short ones.
Fix: Tasks now share only a clip that is over a quarter of a task's work, and any other is restyled and joined in one task, still 32 frames to a segment; the ids of the long videos are broadcast only after they are counted and found few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1273 -> 1202 s, shuffle 2.70 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.17 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 5842 -> 5450 s, shuffle 17.45 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.93 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 475 -> 646 MB; with hot keys, at 1 GB of input CPU 1397 -> 1110 s, shuffle 2.70 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from artloom.functions.pictures import model_height, model_width
@@ -31,10 +31,14 @@ def with_new_size(frames: DataFrame, width: int | None) -> DataFrame:
     return frames.withColumns(size).where("new_height > 0")
 
 
+def prepared_pixels() -> Column:
+    """The work of preparing a group of the frames of ``with_new_size``."""
+    return F.sum(F.expr(f"greatest(bigint(new_height) * new_width, {LEAST_PIXELS})"))
+
+
 def preparation_tasks(frames: DataFrame, width: int | None) -> int:
     """How many tasks it takes to give each about ``PIXELS_PER_TASK`` prepared pixels. It costs a scan of ``frames``."""
-    pixels = F.sum(F.expr(f"greatest(bigint(new_height) * new_width, {LEAST_PIXELS})"))
-    return math.ceil((with_new_size(frames, width).agg(pixels).first()[0] or 0) / PIXELS_PER_TASK)
+    return math.ceil((with_new_size(frames, width).agg(prepared_pixels()).first()[0] or 0) / PIXELS_PER_TASK)
 
 
 def spread_frames(frames: DataFrame, width: int | None = MODEL_WIDTH) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, islice, starmap
+from itertools import chain, groupby, islice, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +13,24 @@ from pyspark.sql import functions as F
 from artloom.media.clips import ClipReader, encode_clip
 from artloom.media.edges import edge_picture
 from artloom.media.pixels import value_sum
+from artloom.operators.skew import build_side
 from artloom.operators.tasks import Loader, attempt, attempt_in_batches, map_ordered_groups, map_row_batches, per_worker
 from artloom.sources.tables import saved
 from artloom.video.clips import ClipEncoder
-from artloom.video.preparation import MODEL_WIDTH, PICTURE_INPUTS, preparation_tasks, prepared_picture, with_new_size
+from artloom.video.preparation import (
+    MODEL_WIDTH,
+    PICTURE_INPUTS,
+    PIXELS_PER_TASK,
+    preparation_tasks,
+    prepared_picture,
+    prepared_pixels,
+    with_new_size,
+)
 from artloom.video.sampling import FRAME_FORMAT, PICTURE_COLUMNS, TARGET_FPS, with_sampling
 
 CLIP_FRAMES = 120
+# A clip is made in one task only if this many like it fit into a task's share of the work, so that tasks stay even.
+FEWEST_CLIPS_PER_TASK = 4
 
 
 class Prompt(NamedTuple):
@@ -69,8 +80,8 @@ def edge_control() -> Control:
 class Stylist:
     """How frames are restyled. A fixed seed keeps a clip's style steady; otherwise each frame takes the next seed.
 
-    A model with a ``batch`` method gets up to ``batch_frames`` frames at once. One task restyles no more than
-    ``segment_frames`` consecutive frames of a clip in one go.
+    A model with a ``batch`` method gets up to ``batch_frames`` frames at once. A clip is restyled and encoded in
+    segments of no more than ``segment_frames`` consecutive frames.
     """
 
     load_model: Loader[StyleModel]
@@ -143,22 +154,18 @@ def restyle_clips(
 ) -> DataFrame:
     """Per video and pair ``pos``: the clip as ``content``, its ``name``, size and ``mean_value``, or an ``error``.
 
-    A long video's clips are made by ``restyle_segments`` and ``join_segments``, so its model calls are shared by many
-    tasks. A video of one segment takes both steps in one task, so its clips are never shuffled. A frame on which the
-    control step or the model fails is left out; only a clip without any frame, or whose encoder fails, is an error.
-    ``frames`` is computed once, into the scratch folder.
+    A clip that is long enough to hold up the job is made by ``restyle_segments`` and ``join_segments``, so its model
+    calls are shared by many tasks. Any other takes both steps in one task, so its segments are never shuffled. A frame
+    on which the control step or the model fails is left out; only a clip without any frame, or whose encoder fails, is
+    an error. ``frames`` is computed once, into the scratch folder.
     """
     frames = saved(frames.select("video_id", "position", "data", *FRAME_FORMAT), "frames")
-    lengthy = frames.where(f"position DIV {stylist.segment_frames} != 0").select("video_id").distinct()
+    lengthy = build_side(_long_videos(frames, pairs, stylist, width))
     short, long = (frames.join(lengthy, "video_id", how) for how in ("left_anti", "left_semi"))
     short_tasks, long_tasks = (len(pairs) * preparation_tasks(some, width) for some in (short, long))
-    restyle, join = _restyler(pairs, stylist, load_encoder, fps), _joiner(load_encoder, fps)
-
-    def whole_clip(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return join(iter(list(restyle(rows))))
-
-    jobs = _frame_jobs(short, pairs, stylist, width)
-    clips = map_ordered_groups(jobs, ["video_id", "pos"], ["position"], whole_clip, _JOB_INPUTS, _CLIP, short_tasks)
+    jobs, whole_clip = _frame_jobs(short, pairs, stylist, width), _clip_maker(pairs, stylist, load_encoder, fps)
+    inputs = ["segment", *_JOB_INPUTS]
+    clips = map_ordered_groups(jobs, ["video_id", "pos"], ["position"], whole_clip, inputs, _CLIP, short_tasks)
     if long_tasks:
         segments = restyle_segments(long, pairs, stylist, load_encoder, fps, width, long_tasks)
         clips = join_segments(segments, load_encoder, fps, long_tasks).union(clips)
@@ -192,11 +199,37 @@ def join_segments(
     return map_ordered_groups(segments, ["video_id", "pos"], ["segment"], join, _Segment._fields, _CLIP, least_tasks)
 
 
+def _long_videos(frames: DataFrame, pairs: Sequence[PromptPair], stylist: Stylist, width: int) -> DataFrame:
+    """The ``video_id`` of each video whose clips have several segments and are too much work for one task."""
+    videos = with_new_size(frames, width).groupBy("video_id")
+    sizes = videos.agg(prepared_pixels().alias("pixels"), F.max("position").alias("last"))
+    sizes, cores = saved(sizes, "video-sizes"), frames.sparkSession.sparkContext.defaultParallelism
+    share = sizes.select(F.least(F.sum("pixels") / cores * len(pairs), F.lit(PIXELS_PER_TASK))).scalar()
+    is_long = (F.col("last") >= stylist.segment_frames) & (F.col("pixels") * FEWEST_CLIPS_PER_TASK > share)
+    return sizes.where(is_long).select("video_id")
+
+
 def _frame_jobs(frames: DataFrame, pairs: Sequence[PromptPair], stylist: Stylist, width: int) -> DataFrame:
     seeded = with_new_size(frames, width).select("*", stylist.frame_seed().alias("seed"), F.posexplode(_labels(pairs)))
     return seeded.selectExpr("*", "pos AS pair", f"position DIV {stylist.segment_frames} AS segment")
 
 
+def _clip_maker(pairs: Sequence[PromptPair], stylist: Stylist, load_encoder: Loader[ClipEncoder], fps: int) -> Callable:
+    """Turns the ``segment`` and the ``_JOB_INPUTS`` of all frames of a clip into its row."""
+    restyle, join = _restyler(pairs, stylist, load_encoder, fps), _joiner(load_encoder, fps)
+    encoder = per_worker(load_encoder)
+
+    def whole_clip(rows: Iterator[tuple]) -> Iterator[tuple]:
+        runs = groupby(rows, lambda row: row[0])
+        segments = chain.from_iterable(restyle(row[1:] for row in run) for _, run in runs)
+        # An encoder finishes its own segments before it joins them. Lossless ones stream to it, but the first is made
+        # here, where a model that cannot be loaded fails the job and not just the clip.
+        ready = list(segments) if hasattr(encoder(), "join") else [next(segments)]
+        return join(chain(ready, segments))
+
+    return whole_clip
+
+
 def _restyler(pairs: Sequence[PromptPair], stylist: Stylist, load_encoder: Loader[ClipEncoder], fps: int) -> Callable:
     """Turns the ``_JOB_INPUTS`` of consecutive frames into their segment."""
     control, model, encoder = map(per_worker, (stylist.load_control, stylist.load_model, load_encoder))

@@ -1,12 +1,15 @@
 """What restyling moves between tasks."""
 
 import numpy as np
+import pytest
+from pyspark import TaskContext
 
 from artloom import standins
+from artloom.media.clips import encode_clip
 from artloom.video.clips import lossless_encoder
 from artloom.video.styling import Stylist, prompt_pairs, restyle_clips
-from tests.compare import rows_of
-from tests.inspection import stages_of
+from tests.compare import assert_rows, rows_of
+from tests.inspection import settings, stages_of
 
 FRAMES = """
     video_id bigint, position int, height int, width int, channels int, layout string, dtype string, data binary"""
@@ -21,3 +24,63 @@ def test_the_clips_of_short_videos_are_not_shuffled(spark, table):
         clips = rows_of(clips, "video_id", "n_frames", "content")
     assert sorted(clip[:2] for clip in clips) == sorted(counts.items())
     assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(len(clip[2]) for clip in clips) / 2
+
+
+def noise(counts: dict[int, int], side: int) -> list[tuple]:
+    random, shape = np.random.default_rng(5), (side, side, 3, "HWC", "uint8")
+    return [(video, at, *shape, random.bytes(3 * side**2)) for video in counts for at in range(counts[video])]
+
+
+def test_among_many_videos_the_frames_are_shuffled_once_and_the_segments_never(spark, table):
+    rows = noise(dict.fromkeys(range(20), 6), side=64)
+    stylist = Stylist(standins.style_model, standins.unchanged_control, segment_frames=2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), stages_of(spark) as stages:
+        clips = restyle_clips(table(FRAMES, rows), prompt_pairs(["a"], ["b"]), stylist, lossless_encoder, width=64)
+        assert_rows(clips.select("video_id", "n_frames"), [(video, 6) for video in range(20)])
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.2 * sum(len(row[-1]) for row in rows)
+
+
+@pytest.mark.parametrize(("others", "pixels_per_task"), [(20, 1 << 30), (100, 1 << 21)], ids=["few", "many"])
+def test_only_a_video_that_would_hold_up_the_job_is_shared_by_tasks(table, monkeypatch, others, pixels_per_task):
+    def paint_the_task(control, *request):
+        return np.full_like(control, TaskContext.get().partitionId())
+
+    monkeypatch.setattr("artloom.video.styling.PIXELS_PER_TASK", pixels_per_task)
+    frames = table(FRAMES, noise(dict.fromkeys(range(others), 6) | {-1: 40}, side=8))
+    stylist = Stylist(lambda: paint_the_task, standins.unchanged_control, segment_frames=2)
+    clips = restyle_clips(frames, prompt_pairs(["a"], ["b"]), stylist, standins.concatenating_encoder, width=8)
+    assert [video for video, content in rows_of(clips, "video_id", "content") if len(set(content)) > 1] == [-1]
+
+
+@pytest.mark.parametrize("load_encoder", [lossless_encoder, lambda: encode_clip], ids=["joining", "plain"])
+def test_clips_made_in_one_task_keep_null_ids_repeats_and_failures(table, load_encoder):
+    def generate(control, *request):
+        if control[0, 0, 0] >= 100:
+            raise RuntimeError(f"refused {control[0, 0, 0]}")
+        return control
+
+    def clip(*shades: int) -> tuple:
+        return len(shades), encode_clip([np.full((8, 8, 3), shade, np.uint8) for shade in shades], 15), None
+
+    plain = [(video, [1, 2, 3, 4, 5]) for video in (None, *range(10, 30))]
+    videos = [*plain, (1, [1, 2, 3]), (1, [1, 2, 3]), (2, [100, 101, 3, 102, 5]), (3, [100, 101, 102])]
+    rows = [
+        (video, at, 8, 8, 3, "HWC", "uint8", bytes([shade]) * 192)
+        for video, shades in videos
+        for at, shade in enumerate(shades)
+    ]
+    stylist = Stylist(lambda: generate, standins.unchanged_control, segment_frames=2)
+    clips = restyle_clips(table(FRAMES, rows[::-1]), prompt_pairs(["a"], ["b"]), stylist, load_encoder, width=8)
+    expected = [(video, *clip(*shades)) for video, shades in plain]
+    expected += [(1, *clip(1, 1, 2, 2, 3, 3)), (2, *clip(3, 5)), (3, 0, None, "refused 100")]
+    assert_rows(clips.select("video_id", "n_frames", "content", "error"), expected)
+
+
+@pytest.mark.parametrize("load_encoder", [lossless_encoder, standins.concatenating_encoder], ids=["joining", "plain"])
+def test_a_model_that_cannot_be_loaded_fails_the_job(table, load_encoder):
+    def load_model():
+        raise OSError("no weights")
+
+    frames, stylist = table(FRAMES, noise({1: 2}, side=8)), Stylist(load_model, standins.unchanged_control)
+    with pytest.raises(Exception, match="no weights"):
+        restyle_clips(frames, prompt_pairs(["a"], ["b"]), stylist, load_encoder, width=8).collect()
