load_download_log: read and parse the text log once

Symptom: Loading a log read its whole text twice and parsed every attempt twice.
Evidence: Two stages each scanned the 39 MB of text, and two more matched the line pattern against all 249,482 saved lines; those two were the slowest of the job, at 9 and 7 task seconds.
Fix: The one pass that counts the session headings also takes each line apart and saves its fields, and the headings per split come from each split's last saved line.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1216 -> 901 s, shuffle 2.01 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.44 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 143 -> 113 MB; at 6 GB of input CPU 3892 -> 2941 s, shuffle 12.05 -> 10.08 GB, spill 0.04 -> 0.04 GB, read 24.73 -> 20.60 GB, longest task 51 -> 21 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 990 -> 829 s, shuffle 2.00 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.44 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 218 -> 113 MB.

@@ -1,18 +1,20 @@
 """A download log in text form, as the download job and other tools keep it, turned into tables."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from artloom.catalog.download_folder import SESSION_HEADING
 from artloom.operators.skew import build_side, skew_join
 from artloom.operators.summaries import with_group_figures
 from artloom.sources.tables import saved
-from artloom.sources.text_files import numbered_lines
+from artloom.sources.text_files import BROADCAST_SPLITS, numbered_lines
 
 ALLOWED_LABEL = "Allowed classifications: "
 
 _STRETCH_LINES = 100_000
-_ATTEMPT = r"(?s)\A(SUCCESS|ERROR|FAILURE)(?: \(HTTP (\d+)\))?: (.*?) \| URL: (.*?)(?: \| Exception: (.*))?\z"
+# Any line that starts like an attempt is one, so status and file name need no look at the rest.
+_ATTEMPT_START = r"(?s)\A(SUCCESS|ERROR|FAILURE)(?: \(HTTP (\d+)\))?: (.*?) \| URL: "
+_ATTEMPT = rf"{_ATTEMPT_START}(.*?)(?: \| Exception: (.*))?\z"
 
 
 def read_attempts(spark: SparkSession, path: str) -> DataFrame:
@@ -21,19 +23,21 @@ def read_attempts(spark: SparkSession, path: str) -> DataFrame:
     ``session_no`` counts the session headings above the line, and ``allowed`` is that session's list of
     classifications, if it has one. ``ever_fetched`` says whether any line reports a success for the file name.
     """
-    lines = saved(_with_sessions(spark.read.text(path)), "download-log")
-    allowed = F.min_by(F.substr("value", F.lit(len(ALLOWED_LABEL) + 1)), F.struct("split", "place")).alias("allowed")
-    filters = lines.where(F.col("value").startswith(ALLOWED_LABEL)).groupBy("session_no").agg(allowed)
-
-    status, code, filename, url, error = (F.regexp_extract("value", _ATTEMPT, group) for group in range(1, 6))
-    attempts = lines.where(F.col("value").rlike(_ATTEMPT)).select(
-        "session_no",
-        filename.alias("filename"),
-        url.alias("url"),
-        status.alias("status"),
-        F.when(status == "SUCCESS", 200).when(status == "FAILURE", code.try_cast("int")).alias("http_code"),
-        F.when(status == "ERROR", error).alias("error"),
+    status, code, filename = (F.regexp_extract("value", _ATTEMPT_START, group) for group in (1, 2, 3))
+    url, error = (F.regexp_extract("value", _ATTEMPT, group) for group in (4, 5))
+    lines = _with_sessions(
+        spark.read.text(path),
+        allowed=F.when(F.col("value").startswith(ALLOWED_LABEL), F.substr("value", F.lit(len(ALLOWED_LABEL) + 1))),
+        filename=filename,
+        url=url,
+        status=status,
+        http_code=F.when(status == "SUCCESS", 200).when(status == "FAILURE", code.try_cast("int")),
+        error=F.when(status == "ERROR", error),
     )
+    allowed = F.min_by("allowed", F.struct("split", "place")).alias("allowed")
+    filters = lines.where("allowed IS NOT NULL").groupBy("session_no").agg(allowed)
+
+    attempts = lines.where("status != ''").drop("allowed")
     attempts = with_group_figures(attempts, ["filename"], F.expr("bool_or(status = 'SUCCESS') AS ever_fetched"))
     return skew_join(attempts, filters, "session_no", "left").select(
         "session_no", "allowed", "filename", "url", "status", "http_code", "error", "ever_fetched"
@@ -61,12 +65,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _with_sessions(text: DataFrame) -> DataFrame:
-    """Headings are counted within each split of the file, and the counts of the splits before it are added."""
-    is_heading = (F.col("value") == SESSION_HEADING).cast("int").alias("is_heading")
+def _with_sessions(text: DataFrame, **facts: Column) -> DataFrame:
+    """Each line's ``session_no`` and ``facts``. The text is read and its facts taken once, into the scratch folder.
+
+    Headings are counted within each split of the file, and the counts at the ends of the splits before it are added.
+    """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    lines = text.select("value", split, F.monotonically_increasing_id().alias("place"), is_heading)
-    splits = lines.groupBy("split").agg(F.sum("is_heading").alias("own"))
-    earlier = splits.select("split", (F.sum("own").over(Window.orderBy("split")) - F.col("own")).alias("earlier"))
-    counted = lines.withColumn("own", F.sum("is_heading").over(Window.partitionBy("split").orderBy("place")))
-    return counted.join(earlier, "split").selectExpr("value", "split", "place", "int(earlier + own) AS session_no")
+    lines = text.select("value", split, F.monotonically_increasing_id().alias("place"))
+    in_split = Window.partitionBy("split").orderBy("place")
+    own, is_last = F.count_if(F.col("value") == SESSION_HEADING).over(in_split), F.lead("place").over(in_split).isNull()
+    counted = lines.withColumns({"own": own, "is_last": is_last})
+    counted = saved(counted.withColumns(facts).drop("value"), "download-log")
+    earlier = (F.sum("own").over(Window.orderBy("split")) - F.col("own")).alias("earlier")
+    splits = build_side(counted.where("is_last").select("split", earlier), BROADCAST_SPLITS)
+    return counted.join(splits, "split").selectExpr("split", "place", "int(earlier + own) AS session_no", *facts)
