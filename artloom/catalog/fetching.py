load_download_log: save a download session's requests only once

Symptom: Every download session read its list of requests three times and wrote it twice.
Evidence: After the list was saved, one job scanned it for a count, a second shuffled it and wrote it again in waves, and each wave then read its part of that copy.
Fix: The requests are counted while they are saved, in files of an eighth of a wave at most, and these files are dealt evenly to the waves; concurrency and unit size stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1216 -> 901 s, shuffle 2.01 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.44 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 143 -> 113 MB; at 6 GB of input CPU 3892 -> 2941 s, shuffle 12.05 -> 10.08 GB, spill 0.04 -> 0.04 GB, read 24.73 -> 20.60 GB, longest task 51 -> 21 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 990 -> 829 s, shuffle 2.00 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.44 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 218 -> 113 MB.

@@ -11,14 +11,13 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from artloom.operators.tasks import Loader, arrow_schema, attempt, map_batches, per_worker, records, to_batches
 from artloom.sources.paths import arrow_path, qualified
-from artloom.sources.scratch import new_folder
-from artloom.sources.tables import saved, write_table
+from artloom.sources.tables import deal_files, saved
 
 OUTCOME = "status string, http_code int, error string, content binary, modified_at timestamp"
 FEWEST_UNITS_PER_TASK, MOST_UNITS_PER_TASK = 8, 64
@@ -62,9 +61,13 @@ def fetch_urls(
 
     HTTP 200 is a SUCCESS and the only outcome with content; any other code is a FAILURE, and an exception an ERROR.
     Every unit is a file that gets its name only when it is whole, and a retried task skips the units that have theirs.
-    Tasks of a bounded number of units run in waves of ``concurrency``, so their number grows with the table.
+    Tasks of a bounded number of units run in waves of ``concurrency``, so their number grows with the table. The
+    requests are saved and counted in one pass, in files much smaller than a wave, and each wave reads its own files.
     """
-    spark, requests, fetcher = requests.sparkSession, saved(requests, "requests"), per_worker(load_fetcher)
+    spark, fetcher, counted = requests.sparkSession, per_worker(load_fetcher), Observation()
+    fewest_units, most_units = limits.concurrency * FEWEST_UNITS_PER_TASK, limits.concurrency * MOST_UNITS_PER_TASK
+    requests = requests.observe(counted, F.count("*").alias("requests"))
+    requests = saved(requests, "requests", file_rows=fewest_units * limits.unit_images)
     uri, columns = qualified(spark, folder), requests.columns
     stored = arrow_schema(StructType(requests.schema.fields + StructType.fromDDL(OUTCOME).fields))
 
@@ -87,14 +90,14 @@ def fetch_urls(
                 filesystem.move(unfinished, path)
             yield pa.record_batch({"unit": [unit]})
 
-    units = max(math.ceil(requests.count() / limits.unit_images), limits.concurrency * FEWEST_UNITS_PER_TASK)
-    per_wave = limits.concurrency * MOST_UNITS_PER_TASK
-    planned = requests.selectExpr("*", f"pmod(xxhash64(filename), {units}) AS unit", f"unit DIV {per_wave} AS wave")
-    planned = write_table(planned.hint("rebalance", "wave"), new_folder(spark, "requests"), "waves", ["wave"])
+    units = max(math.ceil(counted.get["requests"] / limits.unit_images), fewest_units)
+    waves = deal_files(requests, math.ceil(units / most_units))
+    per_wave = math.ceil(units / len(waves))
     filesystem, root = arrow_path(uri)
     filesystem.create_dir(root)
-    for wave in range(math.ceil(units / per_wave)):
-        due = planned.where(f"wave = {wave}").repartitionById(limits.concurrency, F.expr(f"int(unit % {per_wave})"))
+    for number, wave in enumerate(waves):
+        planned = wave.selectExpr("*", f"{number * per_wave} + pmod(xxhash64(filename), {per_wave}) AS unit")
+        due = planned.repartitionById(limits.concurrency, F.expr(f"int(unit % {per_wave})"))
         map_batches(due.sortWithinPartitions("unit"), fetch_units, "unit bigint").collect()
 
 

@@ -6,13 +6,14 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from artloom.sources.paths import exists, is_committed, read_bytes, save_mode, write_bytes
+from artloom.sources.paths import exists, hadoop_path, is_committed, read_bytes, save_mode, write_bytes
 from artloom.sources.schemas import SCHEMAS
 from artloom.sources.scratch import new_folder
 
@@ -67,9 +68,21 @@ def write_table(
     return _read_back(rows, path)
 
 
-def saved(rows: DataFrame, purpose: str) -> DataFrame:
+def saved(rows: DataFrame, purpose: str, file_rows: int = 0) -> DataFrame:
     """Cut the lineage with a table in the shared folder. Unlike a checkpoint, it gives later joins its true size."""
-    return write_table(rows, new_folder(rows.sparkSession, purpose), "rows")
+    return write_table(rows, new_folder(rows.sparkSession, purpose), "rows", file_rows=file_rows)
+
+
+def deal_files(table: DataFrame, shares: int) -> list[DataFrame]:
+    """Deal the files of a ``saved`` table into up to ``shares`` tables of about equal size, without reading a row."""
+    spark = table.sparkSession
+
+    def size(path: str) -> int:
+        filesystem, location = hadoop_path(spark, path)
+        return filesystem.getFileStatus(location).getLen()
+
+    files = sorted(map(unquote, table.inputFiles()), key=size, reverse=True)
+    return [spark.read.schema(table.schema).parquet(*files[first::shares]) for first in range(min(shares, len(files)))]
 
 
 def write_once(

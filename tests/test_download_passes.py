@@ -1,9 +1,12 @@
 """How often the download jobs go over their input, and what they make of odd rows."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from artloom.catalog.download_folder import SESSION_HEADING
 from artloom.catalog.download_log import ALLOWED_LABEL, read_attempts
+from artloom.catalog.fetching import FetchLimits, fetch_urls
+from artloom.sources.tables import deal_files, write_table
 from tests.compare import assert_rows
 from tests.inspection import plan_of, settings, stages_of
 
@@ -46,3 +49,36 @@ def test_odd_lines_and_parts_without_a_heading(spark, tmp_path, split_bytes):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         assert_rows(read_attempts(spark, str(tmp_path)), expected)
         assert_rows(read_attempts(spark, str(tmp_path / "part-1.txt")), [])
+
+
+def echo():
+    return lambda url, timeout: (200, url.encode())
+
+
+def test_requests_are_saved_once_and_read_back_once_in_units_of_bounded_size(spark, tmp_path):
+    # The first of twelve tasks has nearly all requests, so the saved files are of very different sizes.
+    ids = spark.range(24_000, numPartitions=12).where("id < 2000 OR id % 1000 = 0")
+    requests, limits = ids.selectExpr("id || '.jpg' AS filename", "'h/' || id AS url"), FetchLimits(1, unit_images=10)
+    with stages_of(spark) as stages:
+        fetch_urls(requests, str(tmp_path), echo, limits)
+    expected = [(f"{n}.jpg", f"h/{n}".encode()) for n in (*range(2000), *range(2000, 24_000, 1000))]
+    assert_rows(spark.read.parquet(str(tmp_path)).select("filename", "content"), expected)
+    assert max(pq.read_metadata(unit).num_rows for unit in tmp_path.glob("unit-*")) < 3 * limits.unit_images
+    assert sum(stage.inputRecords() for stage in stages) == 24_000 + len(expected)
+    assert sum(stage.outputRecords() for stage in stages) == len(expected)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == len(expected)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 50], ids=["no request", "one wave", "several waves"])
+def test_null_and_repeated_requests_all_get_an_outcome(table, tmp_path, copies):
+    rows = [("a.jpg", "h/a", "SUCCESS"), (None, "h/b", "SUCCESS"), ("c.jpg", None, "ERROR")] * copies
+    requests = table("filename string, url string", [row[:2] for row in rows])
+    fetch_urls(requests, str(tmp_path), echo, FetchLimits(1, unit_images=1))
+    stored = [(row["filename"], row["url"], row["status"]) for row in pq.read_table(tmp_path).to_pylist()]
+    assert sorted(stored, key=str) == sorted(rows, key=str)
+
+
+def test_full_and_nearly_empty_files_are_dealt_evenly_from_any_folder(spark, tmp_path):
+    rows = write_table(spark.range(404, numPartitions=4), str(tmp_path / "50% é+a%20b"), "rows", file_rows=100)
+    assert [share.count() for share in deal_files(rows, 2)] == [202, 202]
+    assert len(deal_files(rows, 20)) == 8
