@@ -1,6 +1,7 @@
 """The download job: select catalog images, fetch them, and keep images, log and manifest in one folder."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -8,10 +9,11 @@ from artloom.catalog.audit import file_states
 from artloom.catalog.download_folder import DownloadFolder
 from artloom.catalog.fetching import Fetcher, FetchLimits, http_fetcher
 from artloom.catalog.selection import Selection, plan_download
-from artloom.catalog.tables import Catalog, read_catalog_csv, read_catalog_files
+from artloom.catalog.tables import Catalog, artist_links, read_catalog_csv, read_catalog_files
 from artloom.functions.pictures import is_complete_picture
 from artloom.operators.tasks import Loader
 from artloom.sources.scratch import checkpoint
+from artloom.sources.tables import saved
 
 
 def download_collection(
@@ -44,8 +46,12 @@ def download_from_files(
     A filter whose file is not given is switched off, and the descriptions from that file become placeholders.
     """
     catalog = read_catalog_files(spark, images=images, objects=objects, constituents=constituents, links=links)
-    folder = DownloadFolder(spark, output_folder)
-    run_session(catalog, folder, selection.supported_by(catalog), load_fetcher, limits)
+    folder, selection = DownloadFolder(spark, output_folder), selection.supported_by(catalog)
+    if selection.artists:
+        # The links are used twice, to find the works and to credit them, and each use would parse the whole CSV.
+        usable = artist_links(catalog.links).where("objectid IS NOT NULL AND constituentid IS NOT NULL")
+        catalog = replace(catalog, links=saved(usable, "artist-links"))
+    run_session(catalog, folder, selection, load_fetcher, limits)
     return folder.manifest()
 
 

@@ -6,6 +6,8 @@ import pytest
 from artloom.catalog.download_folder import SESSION_HEADING
 from artloom.catalog.download_log import ALLOWED_LABEL, read_attempts
 from artloom.catalog.fetching import FetchLimits, fetch_urls
+from artloom.catalog.selection import Selection
+from artloom.plans.download import download_from_files
 from artloom.sources.tables import deal_files, write_table
 from tests.compare import assert_rows
 from tests.inspection import plan_of, settings, stages_of
@@ -82,3 +84,37 @@ def test_full_and_nearly_empty_files_are_dealt_evenly_from_any_folder(spark, tmp
     rows = write_table(spark.range(404, numPartitions=4), str(tmp_path / "50% é+a%20b"), "rows", file_rows=100)
     assert [share.count() for share in deal_files(rows, 2)] == [202, 202]
     assert len(deal_files(rows, 20)) == 8
+
+
+def download_by_roe(spark, folder, links: list[str]):
+    """The manifest of a made-up catalog with the given links. Some of its rows are repeated or lack a value."""
+    people = "constituentid,preferreddisplayname,displaydate,nationality,artistofngaobject"
+    exports = {
+        "images": ["uuid,iiifurl,depictstmsobjectid", "a,h/a,1", "a,h/a,1", "b,h/b,2", "c,h/c,3", "d,h/d,NA"],
+        "constituents": [people, "10,Roe,,,1", "11,Poe,,,1", "12,None,,,1", "NA,Roe,,,1"],
+        "links": links,
+    }
+    for part, lines in exports.items():
+        (folder / f"{part}.csv").write_text("\n".join(lines))
+    paths = {part: str(folder / f"{part}.csv") for part in exports}
+    options = {"selection": Selection(artists=["roe"]), "load_fetcher": echo}
+    return download_from_files(spark, str(folder / "download"), **paths, **options).select("uuid", "artist")
+
+
+def test_an_artist_filter_parses_the_links_once(spark, tmp_path):
+    links = ["objectid,constituentid,roletype,link_order", "1,10,artist,0"]
+    with stages_of(spark) as stages:
+        manifest = download_by_roe(spark, tmp_path, links + [f"2,10,donor,{n}" for n in range(1, 20_000)])
+    assert_rows(manifest, [("a", "Roe")])
+    assert sum(stage.inputRecords() >= 20_000 for stage in stages) == 1
+
+
+ODD_LINKS = [
+    *("1,11,artist", "1,10,artist", "1,10,artist", "1,12,artist", "1,NA,artist", "1,99,artist"),
+    *("2,11,artist", "2,10,", "3,,artist", "N/A,10,artist"),
+]
+
+
+@pytest.mark.parametrize(("links", "expected"), [(ODD_LINKS, [("a", "Poe, Roe, Roe")]), ([], [])], ids=["odd", "none"])
+def test_links_keep_their_repeats_and_file_order_and_null_ids_match_nothing(spark, tmp_path, links, expected):
+    assert_rows(download_by_roe(spark, tmp_path, ["objectid,constituentid,roletype", *links]), expected)
